@@ -1 +1,5 @@
-"""Row-level expressions: exact shares, validation of lots and parsing of site lines."""
+"""Expressions: exact shares, validation of lots, parsing of site lines and UTC dates.
+
+They are SQL text rather than ``Column`` objects, which cost a call into the JVM for every operator
+and would dominate the time that a loop spends on planning its steps.
+"""

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stakegraph.functions.shares import SHARE, as_share, share_text
+from stakegraph.functions.grouping import summarize
+from stakegraph.functions.shares import LOT_SCHEMA, SHARE, as_share, share_text
 
 # Kinds of lot: N, both companies are local; V, the held company is remote; I, the holder is remote.
 KNOWN_KIND = "kind IN ('N', 'V', 'I')"
 
-SITE_ROW_SCHEMA = f"site string, src bigint, dst bigint, share {SHARE}, kind string"
+SITE_ROW_SCHEMA = f"site string, {LOT_SCHEMA}, kind string"
 QUARANTINE_SCHEMA = "site string, line string, reason string, copies bigint"
 
 # Possessive quantifiers keep matching linear on very long fields.
@@ -54,7 +54,7 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Return each site's distinct invalid lines, unchanged, with their reason and number of copies."""
-    return parsed.where("reason IS NOT NULL").groupBy("site", "line", "reason").agg(F.expr("count(*) AS copies"))
+    return summarize(parsed.where("reason IS NOT NULL"), ["site", "line", "reason"], copies="count(*)")
 
 
 def format_lines(site_rows: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from decimal import Decimal
 SHARE = "decimal(18,9)"
 HALF = Decimal("0.5")
 SMALLEST_SHARE = "0.000000001"
+BILLION = 1_000_000_000
 
+LOT_SCHEMA = f"src bigint, dst bigint, share {SHARE}"
 # What makes a row of src, dst and share a usable lot; it is null for a row with a null.
 USABLE_LOT = "src <> dst AND share BETWEEN 0 AND 1"
 
@@ -30,9 +32,15 @@ def total(expression: str) -> str:
     return as_share(f"coalesce(sum({expression}), 0)")
 
 
+def billionths(expression: str) -> str:
+    """SQL for a share as a whole number."""
+    return f"bigint({expression} * {BILLION})"
+
+
 def share_text(expression: str) -> str:
-    """SQL that spells a share without exponent or trailing zeros, as in 0.25 and 1.0."""
-    return f"format_number({expression}, '0.0########')"
+    """SQL that spells a share of 0 or more without exponent or trailing zeros, as in 0.25 and 1.0."""
+    units, fraction = f"{billionths(expression)} DIV {BILLION}", f"lpad({billionths(expression)} % {BILLION}, 9, '0')"
+    return f"concat({units}, '.', left({fraction}, 1), trim(TRAILING '0' FROM substring({fraction}, 2)))"
 
 
 def majority(threshold: Threshold) -> Decimal:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakegraph.functions.lines import QUARANTINE_SCHEMA, SITE_ROW_SCHEMA, parse_lines, rejected_lines, valid_rows
-from stakegraph.functions.shares import SHARE
+from stakegraph.functions.shares import LOT_SCHEMA
 from stakegraph.operators.control import DEFAULT_SOURCE, DEFAULT_TARGET, control_pairs
 from stakegraph.operators.sites import merge_sites, questioned_companies, reduce_for_merge
 from stakegraph.sources.site_files import delivery_fingerprint, read_site_lines
@@ -35,7 +35,7 @@ class SiteFolderJob:
         self._output = output
         self.site_rows = Table(spark, f"{output}/site_rows", SITE_ROW_SCHEMA)
         self.quarantine = Table(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
-        self.reduced_sites = Table(spark, f"{output}/reduced_sites", f"site string, src bigint, dst bigint, share {SHARE}")
+        self.reduced_sites = Table(spark, f"{output}/reduced_sites", f"site string, {LOT_SCHEMA}")
 
     def answer(self, questions: DataFrame, skip_pruning: bool = False) -> DataFrame:
         """Publish and return the ``questions``, rows with a ``source`` and a ``target``, with ``controls``."""
@@ -56,12 +56,15 @@ class SiteFolderJob:
             verdicts.replace(control_pairs(merge_sites(self.reduced_sites.read()), questions), run)
         return verdicts.read()
 
-    def decide(self, source: int = DEFAULT_SOURCE, target: int = DEFAULT_TARGET, skip_pruning: bool = False) -> DataFrame:
+    def decide(
+        self, source: int = DEFAULT_SOURCE, target: int = DEFAULT_TARGET, skip_pruning: bool = False
+    ) -> DataFrame:
         """Return one row: whether ``source`` controls ``target``, and how many lines were valid and not."""
         question = self._spark.range(1, numPartitions=1).select(
             F.lit(source).cast("bigint").alias("source"), F.lit(target).cast("bigint").alias("target")
         )
         verdict = self.answer(question, skip_pruning)
         logger.info("%d %s %d", source, "controls" if verdict.first().controls else "does not control", target)
+        valid = self.site_rows.read().count()
         rejected = self.quarantine.read().selectExpr("coalesce(sum(copies), 0)").first()[0]
-        return verdict.selectExpr("*", f"{self.site_rows.read().count()}L AS valid_lines", f"{rejected}L AS rejected_lines")
+        return verdict.selectExpr("*", f"{valid}L AS valid_lines", f"{rejected}L AS rejected_lines")

@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF
 from stakegraph.learning.training import Learned, fit_probability
 from stakegraph.operators.control import control_pairs, distinct_pairs
@@ -14,8 +15,8 @@ from stakegraph.plans.sized import Rows, Sized, save, saved
 
 HELD_OUT = "target % 5 = 0"
 FEATURES = (
-    "least(direct, 1)",
-    f"direct > {HALF}",
+    "least(in_target, 1)",
+    f"in_target > {HALF}",
     "least(in_largest_holder, 1)",
     f"in_largest_holder > {HALF} AND largest_share > {HALF}",
     "log1p(holdings)",
@@ -32,29 +33,36 @@ def learn_control_screen(stakes: Rows, pairs: DataFrame) -> Learned:
     stakes = saved(stakes)
     asked = save(distinct_pairs(pairs), stakes)
     labelled = save(control_pairs(stakes, asked).selectExpr("*", f"{HELD_OUT} AS held_out"), asked)
-    examples = save(pair_features(stakes, labelled), labelled, flags=["held_out"], positives="count_if(held_out AND controls)")
+    examples = save(
+        pair_features(stakes, labelled),
+        labelled,
+        can_be_judged="bool_or(held_out AND controls) AND bool_or(held_out AND NOT controls)",
+    )
     score = fit_probability(examples.df.where("NOT held_out"), FEATURES, "controls")
     scored = examples.df.select("source", "target", "held_out", "controls", score.alias("score"))
 
     held_out = scored.where("held_out").selectExpr("score AS rawPrediction", "double(controls) AS label")
-    has_both_labels = 0 < examples.totals["positives"] < examples.totals["held_out"]
-    area = BinaryClassificationEvaluator().evaluate(held_out) if has_both_labels else None
-    return Learned(scored, held_out.select(F.expr("count(*) AS held_out_pairs"), F.lit(area).cast("double").alias("roc_area")))
+    area = BinaryClassificationEvaluator().evaluate(held_out) if examples.totals["can_be_judged"] else None
+    quality = held_out.select(F.count("*").alias("held_out_pairs"), F.lit(area).cast("double").alias("roc_area"))
+    return Learned(scored, quality)
 
 
 def pair_features(stakes: Sized, pairs: Sized) -> DataFrame:
     """Describe each pair by the source's holdings, the target's holders and the stakes between them."""
-    as_holder = lookup(stakes, pairs.narrowed(pairs.df.selectExpr("source AS src").distinct()), ["src"], "semi")
-    as_held = lookup(stakes, pairs.narrowed(pairs.df.selectExpr("target AS dst").distinct()), ["dst"], "semi")
-    own = save(as_holder.withColumnRenamed("src", "source"), stakes)
-    sources = own.df.groupBy("source").agg(F.expr("count(*) AS holdings"), F.expr(f"count_if(share > {HALF}) AS majorities"))
-    targets = as_held.groupBy(F.expr("dst AS target")).agg(
-        F.expr("count(*) AS holders"),
-        F.expr("sum(share) AS in_share"),
-        F.expr("max(share) AS largest_share"),
-        F.expr("max_by(src, struct(share, src)) AS largest_holder"),
+    as_holder = lookup(stakes, pairs.distinct("source AS src"), ["src"], "semi")
+    holdings = save(as_holder.withColumnRenamed("src", "source"), stakes)
+    sources = summarize(holdings.df, ["source"], holdings="count(*)", majorities=f"count_if(share > {HALF})")
+    targets = summarize(
+        lookup(stakes, pairs.distinct("target AS dst"), ["dst"], "semi"),
+        ["dst AS target"],
+        holders="count(*)",
+        in_share="sum(share)",
+        largest_share="max(share)",
+        largest_holder="max_by(src, struct(share, src))",
     )
-    described = lookup(lookup(pairs, pairs.narrowed(sources), ["source"], "left"), pairs.narrowed(targets), ["target"], "left")
-    for company, name in (("target", "direct"), ("largest_holder", "in_largest_holder")):
-        described = lookup(described, own.select("source", f"dst AS {company}", f"share AS {name}"), ["source", company], "left")
+    described = lookup(pairs, pairs.narrowed(sources), ["source"], "left")
+    described = lookup(described, pairs.narrowed(targets), ["target"], "left")
+    for company in ("target", "largest_holder"):
+        own_stake = holdings.select("source", f"dst AS {company}", f"share AS in_{company}")
+        described = lookup(described, own_stake, ["source", company], "left")
     return described.drop("largest_holder").fillna(0)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import as_share
 from stakegraph.learning.training import Learned, fit_probability
 from stakegraph.operators.sites import UNASSIGNED
@@ -44,7 +45,8 @@ def suggest_missing_holdings(
     examples = save(labelled.fillna(False, ["hidden"])).df
     score = fit_probability(examples.where(f"NOT {HELD_OUT}"), FEATURES, "hidden").alias("score")
 
-    short = save(placed.df.groupBy("dst").agg(F.sum("share").alias("held")).where(F.col("held") <= max_recorded), placed)
+    recorded = summarize(placed.df, ["dst"], recorded="sum(share)")
+    short = save(recorded.where(F.col("recorded") <= max_recorded), placed)
     best = _best(_candidates(placed, short.select("dst")).select("*", score), "score", suggestions)
     predictions = best.selectExpr(
         "dst AS company", "rank", "src AS holder", "score", f"{as_share('1 - in_share')} AS unreported_share"
@@ -70,10 +72,12 @@ def _best(candidates: DataFrame, by: str, count: int) -> DataFrame:
 def _candidates(stakes: Sized, wanted: Sized) -> DataFrame:
     """One row per wanted ``dst`` and ``src`` that has a lead but no stake, with the strength of each lead."""
     profiles = save(
-        stakes.df.groupBy("dst", "site").agg(
-            F.expr("count(*) AS holders"),
-            F.expr("sum(share) AS in_share"),
-            F.expr("max_by(src, struct(share, src)) AS largest"),
+        summarize(
+            stakes.df,
+            ["dst", "site"],
+            holders="count(*)",
+            in_share="sum(share)",
+            largest="max_by(src, struct(share, src))",
         ),
         stakes,
     )
@@ -81,10 +85,10 @@ def _candidates(stakes: Sized, wanted: Sized) -> DataFrame:
     owners = profiles.df.selectExpr("dst AS src", "largest AS candidate", "'owner' AS lead", "1D AS strength")
     via_holders = fan_out(known, save(owners.union(_partners(stakes, profiles)), stakes), ["src"])
     at_site = profiles.narrowed(lookup(profiles, wanted, ["dst"], "semi"))
-    leads = via_holders.drop("src").unionByName(fan_out(at_site.select("dst", "site"), _regulars(stakes), ["site"]).drop("site"))
-    strengths = leads.groupBy("dst", F.expr("candidate AS src")).agg(
-        *(F.expr(f"sum(if(lead = '{lead}', strength, 0)) AS {lead}") for lead in LEADS)
-    )
+    via_site = fan_out(at_site.select("dst", "site"), _regulars(stakes), ["site"])
+    leads = via_holders.drop("src").unionByName(via_site.drop("site"))
+    sums = {lead: f"sum(if(lead = '{lead}', strength, 0))" for lead in LEADS}
+    strengths = summarize(leads, ["dst", "candidate AS src"], **sums)
     return lookup(lookup(strengths.where("src <> dst"), known, ["src", "dst"], "anti"), at_site, ["dst"])
 
 
@@ -92,15 +96,16 @@ def _partners(stakes: Sized, profiles: Sized) -> DataFrame:
     """Pair each holder with its company's largest holder, rather than with all, and keep the habits."""
     pairs = lookup(stakes, profiles.select("dst", "largest"), ["dst"]).where("src <> largest")
     both_ways = pairs.selectExpr("stack(2, src, largest, largest, src) AS (src, candidate)")
-    repeated = both_ways.groupBy("src", "candidate").agg(F.expr("count(*) AS together")).where("together > 1")
-    activity = stakes.narrowed(stakes.df.groupBy("src").agg(F.expr("count(*) AS holdings")))
-    habits = lookup(repeated, activity, ["src"]).selectExpr("src", "candidate", "'partner'", "together / holdings AS strength")
+    repeated = summarize(both_ways, ["src", "candidate"], together="count(*)").where("together > 1")
+    habits = lookup(repeated, stakes.summarize(["src"], holdings="count(*)"), ["src"]).selectExpr(
+        "src", "candidate", "'partner' AS lead", "together / holdings AS strength"
+    )
     return habits.where(f"strength >= {PARTNER_FRACTION}")
 
 
 def _regulars(stakes: Sized) -> Sized:
-    activity = stakes.df.groupBy("site", "src").agg(F.expr("count(*) AS holdings")).where("holdings > 1")
-    per_site = save(stakes.df.groupBy("site").agg(F.expr("count(*) AS site_stakes")), stakes)
+    activity = summarize(stakes.df, ["site", "src"], holdings="count(*)").where("holdings > 1")
+    per_site = save(summarize(stakes.df, ["site"], site_stakes="count(*)"), stakes)
     shares = lookup(activity, per_site, ["site"]).selectExpr(
         "site", "src AS candidate", "'regular' AS lead", "holdings / site_stakes AS strength"
     )

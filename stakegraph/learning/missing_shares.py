@@ -6,6 +6,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, as_share
 from stakegraph.learning.training import SEED, Learned, feature_vector
 from stakegraph.plans.joins import lookup
@@ -32,7 +33,7 @@ def learn_missing_shares(lots: DataFrame) -> Learned:
     minimises the absolute error. Held-out shares are hidden from the training and from every feature.
     """
     listed = lots.where("src <> dst AND (share IS NULL OR share BETWEEN 0 AND 1)")
-    pairs = listed.groupBy("src", "dst").agg(F.expr(f"{as_share('sum(share)')} AS share"))
+    pairs = summarize(listed, ["src", "dst"], share=as_share("sum(share)"))
     pairs = save(pairs.selectExpr("*", f"if({HELD_OUT} OR share IS NULL, NULL, least(double(share), 1)) AS label"))
     examples = save(_surroundings(pairs), median="percentile_approx(label, 0.5)")
     median = examples.totals["median"]
@@ -43,7 +44,7 @@ def learn_missing_shares(lots: DataFrame) -> Learned:
         featured = examples.df.select("src", "dst", "share", "label", feature_vector(FEATURES))
         known = featured.where("label IS NOT NULL")
         tree = DecisionTreeRegressor(maxDepth=TREE_DEPTH, maxBins=64, minInstancesPerNode=20, seed=SEED).fit(known)
-        leaves = tree.transform(known).groupBy("prediction").agg(F.expr("percentile_approx(label, 0.5) AS estimate"))
+        leaves = summarize(tree.transform(known), ["prediction"], estimate="percentile_approx(label, 0.5)")
         estimated = lookup(tree.transform(featured.where("label IS NULL")), save(leaves), ["prediction"])
 
     predictions = save(estimated.select("src", "dst", "share", "estimate"), examples).df
@@ -65,7 +66,7 @@ def _surroundings(pairs: Sized) -> DataFrame:
     }
     described = pairs
     for end in ("dst", "src"):
-        totals = pairs.df.groupBy(end).agg(*(F.expr(f"sum({part}) AS {end}_{name}") for name, part in own.items()))
+        totals = summarize(pairs.df, [end], **{f"{end}_{name}": f"sum({part})" for name, part in own.items()})
         others = {f"{end}_{name}": F.expr(f"double({end}_{name} - {part})") for name, part in own.items()}
         described = lookup(described, save(totals, pairs), [end]).withColumns(others)
     return described.selectExpr("*", "1 - dst_total AS rest")

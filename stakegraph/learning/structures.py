@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import as_share
 from stakegraph.learning.training import SEED, feature_vector
 from stakegraph.plans.sized import Rows, save, saved
@@ -18,10 +19,17 @@ def ownership_structures(stakes: Rows) -> DataFrame:
     stakes = saved(stakes).df
     # Spark applies a rank limit before the shuffle, so a widely held company sends two rows per task.
     ranked = stakes.selectExpr("dst", "share", "row_number() OVER (PARTITION BY dst ORDER BY share DESC) AS place")
-    parts = ranked.where("place <= 2").union(stakes.selectExpr("dst", "share", "0"))
-    sums = ("if(place = 1, share, 0)", "if(place = 2, share, 0)", "if(place = 0, share, -share)")
-    return parts.groupBy(F.expr("dst AS id")).agg(
-        *(F.expr(f"{as_share(f'least(sum({part}), 1)')} AS {name}") for part, name in zip(sums, FEATURES, strict=True))
+    parts = ranked.where("place <= 2").union(stakes.selectExpr("dst", "share", "NULL AS place"))
+
+    def capped_sum(part: str) -> str:
+        return as_share(f"least(sum({part}), 1)")
+
+    return summarize(
+        parts,
+        ["dst AS id"],
+        top_share=capped_sum("if(place = 1, share, 0)"),
+        second_share=capped_sum("if(place = 2, share, 0)"),
+        other_share=capped_sum("if(place IS NULL, share, -share)"),
     )
 
 

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stakegraph.functions.shares import HALF
+from stakegraph.functions.grouping import summarize
 from stakegraph.operators.groups import CorporateGroups
 from stakegraph.operators.growth import MEMBER, grow, own_groups
+from stakegraph.operators.stakes import majority_holdings
 from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import Rows, Sized, measure, save
-from stakegraph.plans.windows import OrderedGroups
+from stakegraph.plans.windows import row_numbers
 
 # A majority made of pooled stakes is thin up to this share.
 THIN_MAJORITY = "0.55"
-TRAITS = ("depth", "ring_companies", "thin_majorities", "site_count")
+TRAITS = {
+    "depth": "bigint(max(round))",
+    "ring_companies": "count(ring)",
+    "thin_majorities": f"count_if(round > 0 AND has_majority_holder IS NULL AND pooled <= {THIN_MAJORITY})",
+    "site_count": "count(DISTINCT site)",
+}
 
 
 def score_unusual_groups(stakes: Rows, companies: DataFrame) -> DataFrame:
@@ -23,36 +28,33 @@ def score_unusual_groups(stakes: Rows, companies: DataFrame) -> DataFrame:
     A trait adds one bit to the score for every halving of the part of all groups that have at least as
     much of it. The scale is thus learned from the data, and no trait needs a weight or a threshold.
     """
-    groups = save(group_traits(CorporateGroups.of(stakes), companies))
-    scores = _surprise(groups).groupBy("head").agg(
-        F.expr("round(sum(bits), 6) AS score"),
-        F.expr("if(max(bits) > 0, max_by(trait, struct(bits, trait)), 'none') AS main_trait"),
+    groups = save(group_traits(CorporateGroups(stakes), companies))
+    scores = summarize(
+        _surprise(groups),
+        ["head"],
+        score="round(sum(bits), 6)",
+        main_trait="if(max(bits) > 0, max_by(trait, struct(bits, trait)), 'none')",
     )
-    scored = save(lookup(groups, groups.narrowed(scores), ["head"]).selectExpr("*", "0 AS list", "-score AS place"), groups)
-    ranking = OrderedGroups(scored, ["list"], ["place", "head"])
-    return ranking.running_sum(ranking.df, "1", "rank").select("head", "rank", "score", "main_trait", "companies", *TRAITS)
+    scored = lookup(groups, groups.narrowed(scores), ["head"]).selectExpr("*", "0 AS ranking", "-score AS usualness")
+    ranked = row_numbers(save(scored, groups), ["ranking"], ["usualness", "head"], "rank")
+    return ranked.select("head", "rank", "score", "main_trait", "companies", *TRAITS)
 
 
 def group_traits(groups: CorporateGroups, companies: DataFrame) -> DataFrame:
     """Measure each head's group: its layers, companies in rings, thin pooled majorities and sites."""
-    heads = groups.members().df.where("head <> id")
-    members = grow(own_groups(heads, "head"), groups.stakes).where(MEMBER).select("controller AS head", "company AS id", "*")
-    with_majority_holder = groups.stakes.df.where(f"share > {HALF}").selectExpr("dst AS id", "true AS direct").distinct()
-    facts = lookup(members, measure(companies.select("id", "site")), ["id"], "left")
-    facts = lookup(facts, groups.companies.narrowed(with_majority_holder), ["id"], "left")
-    facts = lookup(facts, groups.companies.narrowed(groups.rings()), ["id"], "left")
-    return facts.groupBy("head").agg(
-        F.expr("count(*) AS companies"),
-        F.expr("bigint(max(round)) AS depth"),
-        F.expr("count(ring) AS ring_companies"),
-        F.expr(f"count_if(round > 0 AND direct IS NULL AND pooled <= {THIN_MAJORITY}) AS thin_majorities"),
-        F.expr("count(DISTINCT site) AS site_count"),
-    )
+    seeds = own_groups(majority_holdings(groups.stakes.df), "src").distinct()
+    heads = save(groups.heads().where("head = id").selectExpr("id AS controller"))
+    positions = grow(lookup(seeds, heads, ["controller"], "semi"), groups.stakes)
+    members = positions.where(MEMBER).select("controller AS head", "company AS id", "round", "pooled")
+    majority_held = majority_holdings(groups.stakes.df).selectExpr("dst AS id", "true AS has_majority_holder")
+    for facts in (measure(companies.select("id", "site")), save(majority_held.distinct()), save(groups.rings())):
+        members = lookup(members, facts, ["id"], "left")
+    return summarize(members, ["head"], companies="count(*)", **TRAITS)
 
 
 def _surprise(groups: Sized) -> DataFrame:
     """The window runs over a histogram of counts, which has far fewer rows than there are groups."""
     values = groups.df.unpivot("head", list(TRAITS), "trait", "value")
-    at_least = "sum(count) OVER (PARTITION BY trait ORDER BY value DESC)"
-    tails = values.groupBy("trait", "value").count().selectExpr("trait", "value", f"log2({groups.rows} / {at_least}) AS bits")
-    return lookup(values, save(tails, groups), ["trait", "value"])
+    histogram = summarize(values, ["trait", "value"], groups="count(*)")
+    bits = f"log2({groups.rows} / sum(groups) OVER (PARTITION BY trait ORDER BY value DESC)) AS bits"
+    return lookup(values, save(histogram.selectExpr("trait", "value", bits), groups), ["trait", "value"])

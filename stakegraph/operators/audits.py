@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, USABLE_LOT, as_share
 from stakegraph.operators.sites import counted_rows, usable_rows
 from stakegraph.operators.stakes import triplets
@@ -14,9 +14,7 @@ from stakegraph.plans.sized import measure
 def twin_counts(site_rows: DataFrame) -> DataFrame:
     """Count the ``V`` and the ``I`` reports of each cross-site lot, over all sites. Works on streams."""
     crossing = usable_rows(site_rows).where("kind <> 'N'")
-    return crossing.groupBy("src", "dst", "share").agg(
-        F.expr("count_if(kind = 'V') AS v_rows"), F.expr("count_if(kind = 'I') AS i_rows")
-    )
+    return summarize(crossing, ["src", "dst", "share"], v_rows="count_if(kind = 'V')", i_rows="count_if(kind = 'I')")
 
 
 def twin_audit(site_rows: DataFrame) -> DataFrame:
@@ -26,27 +24,27 @@ def twin_audit(site_rows: DataFrame) -> DataFrame:
 
 def placement_audit(site_rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Find the rows whose site or kind contradicts where their companies are registered."""
-    rows = usable_rows(site_rows).groupBy("site", "src", "dst", "kind").agg(F.expr("count(*) AS row_count"))
+    rows = summarize(usable_rows(site_rows), ["site", "src", "dst", "kind"], row_count="count(*)")
     problem = """
         CASE WHEN src_site IS NULL OR dst_site IS NULL THEN 'unknown_home'
              WHEN (site = src_site) <> (kind <> 'I') OR (site = dst_site) <> (kind <> 'V') THEN 'misplaced' END"""
     placed = triplets(rows, measure(companies.select("id", "site")))
-    return placed.selectExpr("site", "src", "dst", "kind", f"{problem} AS problem", "row_count").where(
-        "problem IS NOT NULL"
-    )
+    judged = placed.selectExpr("site", "src", "dst", "kind", f"{problem} AS problem", "row_count")
+    return judged.where("problem IS NOT NULL")
 
 
 def delivery_report(parsed_lines: DataFrame, sites: DataFrame) -> DataFrame:
     """Show which of the listed ``sites`` delivered, who else did, and how many lines are usable."""
-    delivered = parsed_lines.groupBy("site").agg(
-        F.expr("count_if(reason IS NULL) AS valid_lines"), F.expr("count(reason) AS rejected_lines")
+    delivered = summarize(
+        parsed_lines, ["site"], valid_lines="count_if(reason IS NULL)", rejected_lines="count(reason)"
     )
+    status = "CASE WHEN listed IS NULL THEN 'unlisted' WHEN valid_lines IS NULL THEN 'missing' ELSE 'delivered' END"
     return delivered.join(sites.selectExpr("site", "office", "true AS listed"), "site", "full").selectExpr(
         "site",
         "office",
         "coalesce(valid_lines, 0) AS valid_lines",
         "coalesce(rejected_lines, 0) AS rejected_lines",
-        "CASE WHEN listed IS NULL THEN 'unlisted' WHEN valid_lines IS NULL THEN 'missing' ELSE 'delivered' END AS status",
+        f"{status} AS status",
     )
 
 
@@ -54,8 +52,11 @@ def reconcile_with_register(lots: DataFrame, site_rows: DataFrame) -> DataFrame:
     """List the pairs whose stake differs between the register and the sites, in a single aggregation."""
     registered = lots.where(USABLE_LOT).selectExpr("src", "dst", "share AS registered", "NULL AS reported")
     reported = counted_rows(site_rows).selectExpr("src", "dst", "NULL", "share")
-    stakes = registered.union(reported).groupBy("src", "dst").agg(
-        F.expr(f"{as_share('sum(registered)')} AS register_share"), F.expr(f"{as_share('sum(reported)')} AS site_share")
+    stakes = summarize(
+        registered.union(reported),
+        ["src", "dst"],
+        register_share=as_share("sum(registered)"),
+        site_share=as_share("sum(reported)"),
     )
     return stakes.where("register_share IS DISTINCT FROM site_share").selectExpr(
         "*", f"(coalesce(register_share, 0) > {HALF}) <> (coalesce(site_share, 0) > {HALF}) AS majority_differs"

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import total
 from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.control import distinct_pairs
 from stakegraph.operators.growth import reach
 from stakegraph.operators.stakes import induced_subgraph, triplets
-from stakegraph.plans.joins import fan_out, lookup
+from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import Pile, Rows, Sized, save, saved
 
 # Trimming goes on while it removes at least this fraction of the links.
 TRIM_GAIN = 0.3
-# A holder with more than this fraction of all stakes is a hub, so there are fewer than 200 of them.
-HUB_FRACTION = 0.005
+# A holder with more than this fraction of all stakes is a hub, so there are fewer than 50 of them.
+HUB_FRACTION = 0.02
+# Companies are ranked by the hash of their id, which is different for every 64-bit id.
+FIRST_RANKED = "min_by(pivot, xxhash64(pivot))"
 
 
 def ownership_components(stakes: Rows) -> DataFrame:
@@ -29,16 +32,16 @@ def ownership_components(stakes: Rows) -> DataFrame:
     merges: list[Sized] = []
     while links.rows or not merges:
         neighbours = links.df.selectExpr("stack(2, src, dst, dst, src) AS (id, other)")
-        merges.append(chain_tops(save(neighbours.groupBy("id").agg(F.expr("min(other) AS parent")), links)))
-        between = triplets(links, merges[-1]).where("src_top <> dst_top")
+        tops = chain_tops(save(summarize(neighbours, ["id"], parent="min(other)"), links))
+        merges.append(tops)
+        between = triplets(links, tops).where("src_top <> dst_top")
         merged = between.selectExpr("least(src_top, dst_top) AS src", "greatest(src_top, dst_top) AS dst")
         links = save(merged.distinct())
     labels = merges.pop()
-    while merges:
-        finer = merges.pop()
+    for finer in reversed(merges):
         relabelled = lookup(finer, labels.select("id AS top", "top AS label"), ["top"], "left")
         labels = save(relabelled.selectExpr("id", "coalesce(label, top) AS top"), finer)
-    sizes = labels.narrowed(labels.df.groupBy("top").agg(F.expr("count(*) AS component_size")))
+    sizes = labels.summarize(["top"], component_size="count(*)")
     return lookup(labels, sizes, ["top"]).selectExpr("id", "top AS component", "component_size")
 
 
@@ -49,10 +52,10 @@ def circular_ownership(stakes: Rows) -> DataFrame:
     """
     stakes = saved(stakes)
     members = save(_strong_components(stakes.select("src", "dst")), stakes)
-    circles = members.df.groupBy("pivot").agg(F.expr("min(id) AS circle"), F.expr("count(*) AS circle_size"))
     inside = triplets(stakes, members).where("src_pivot = dst_pivot")
-    held = inside.groupBy(F.expr("dst AS id"), F.expr("dst_pivot AS pivot")).agg(F.expr(f"{total('share')} AS inside_share"))
-    return lookup(held, members.narrowed(circles), ["pivot"]).select("id", "circle", "circle_size", "inside_share")
+    held = summarize(inside, ["dst AS id", "dst_pivot AS pivot"], inside_share=total("share"))
+    circles = members.summarize(["pivot"], circle="min(id)", circle_size="count(*)")
+    return lookup(held, circles, ["pivot"]).select("id", "circle", "circle_size", "inside_share")
 
 
 def _strong_components(links: Sized) -> DataFrame:
@@ -77,8 +80,8 @@ def _trim(links: Sized) -> Sized:
     """Drop the companies that lack holders or holdings, for as long as that pays."""
     while True:
         ends = links.df.selectExpr("stack(2, src, true, dst, false) AS (id, holds)")
-        inner = ends.groupBy("id").agg(F.expr("min(holds) <> max(holds) AS passes")).where("passes")
-        before, links = links.rows, save(induced_subgraph(links, links.narrowed(inner)), links)
+        inner = summarize(ends, ["id"], has_both="min(holds) <> max(holds)").where("has_both")
+        before, links = links.rows, save(induced_subgraph(links, save(inner, links)), links)
         if not links.rows or links.rows > (1 - TRIM_GAIN) * before:
             return links
 
@@ -86,24 +89,22 @@ def _trim(links: Sized) -> Sized:
 def _pivots(links: Sized) -> Sized:
     """Return each company's first-ranked ancestor (``above``) and descendant (``below``), itself included.
 
-    Ranks are hashes, which are distinct for 64-bit ids. A company hears from its neighbours and from its
-    current pivot, so news crosses a long ring in far fewer steps than it has links.
+    A company hears from its neighbours and from its current pivot, so news crosses a long ring in far
+    fewer steps than the ring has links.
     """
-    both_ways = links.df.selectExpr("stack(2, true, src, dst, false, dst, src) AS (downwards, speaker, id)")
-    ids = links.df.selectExpr("explode(array(src, dst)) AS id").selectExpr("explode(array(true, false)) AS downwards", "id")
-    first = F.expr("min_by(pivot, xxhash64(pivot)) AS pivot")
-    nearby = ids.selectExpr("*", "id AS pivot").union(both_ways.select("downwards", "id", "speaker"))
-    state = save(nearby.groupBy("downwards", "id").agg(first).selectExpr("*", "true AS fresh"), links, flags=["fresh"])
-    changed = F.expr("min_by(pivot, xxhash64(pivot)) <> max(old) AS fresh")
+    key = ["downwards", "id"]
+    neighbours = links.df.selectExpr("stack(2, true, dst, src, false, src, dst) AS (downwards, id, speaker)")
+    nearby = neighbours.selectExpr("downwards", "stack(3, id, id, id, speaker, speaker, speaker) AS (id, pivot)")
+    state = save(summarize(nearby, key, pivot=FIRST_RANKED, fresh="true"), links, flags=["fresh"])
     while state.totals["fresh"]:
-        channels = both_ways.union(state.df.select("downwards", "pivot", "id"))
-        heard = lookup(channels, state.only("fresh").select("downwards", "id AS speaker", "pivot"), ["downwards", "speaker"])
-        offers = state.df.selectExpr("downwards", "id", "pivot", "pivot AS old").union(
-            heard.selectExpr("downwards", "id", "pivot", "NULL")
-        )
-        state = save(offers.groupBy("downwards", "id").agg(first, changed), state, flags=["fresh"])
-    sides = [F.expr("max(if(downwards, pivot, NULL)) AS above"), F.expr("max(if(downwards, NULL, pivot)) AS below")]
-    return save(state.df.groupBy("id").agg(*sides), state)
+        listeners = neighbours.union(state.df.select(*key, "pivot"))
+        news = state.only("fresh").select("downwards", "id AS speaker", "pivot")
+        heard = lookup(listeners, news, ["downwards", "speaker"]).selectExpr(*key, "pivot", "NULL AS old")
+        offers = heard.union(state.df.selectExpr(*key, "pivot", "pivot AS old"))
+        updated = summarize(offers, key, pivot=FIRST_RANKED, fresh=f"{FIRST_RANKED} <> max(old)")
+        state = save(updated, state, flags=["fresh"])
+    sides = summarize(state.df, ["id"], above="max_by(pivot, downwards)", below="min_by(pivot, downwards)")
+    return save(sides, state)
 
 
 def ownership_distance(stakes: Rows, pairs: DataFrame) -> DataFrame:
@@ -114,23 +115,27 @@ def ownership_distance(stakes: Rows, pairs: DataFrame) -> DataFrame:
     """
     links = saved(stakes).select("src", "dst")
     asked = save(distinct_pairs(pairs), links)
-    large = links.df.groupBy("src").count().where(f"count > {max(HUB_FRACTION * links.rows, 1)}")
-    hubs = f"CAST(array({', '.join(f'{row.src}L' for row in large.collect())}) AS array<bigint>)"
-    targets = asked.df.union(asked.df.select("target").distinct().selectExpr(f"explode({hubs})", "target"))
+    hubs = _hub_array(links)
+    searches = asked.df.union(asked.df.select("target").distinct().selectExpr(f"explode({hubs})", "target"))
     reached = reach(
-        targets.selectExpr("source", "source AS company"),
+        searches.selectExpr("source", "source AS company"),
         links,
         ["source"],
-        targets=targets.selectExpr("source", "target AS company"),
+        targets=searches.selectExpr("source", "target AS company"),
         dead_end=f"array_contains({hubs}, company) AND NOT array_contains({hubs}, source)",
     )
     reached = save(reached.df)
-    to_hubs = reached.df.where(f"array_contains({hubs}, company)").selectExpr("source", "company AS hub", "hops AS lead")
-    routes = asked.df.selectExpr("source", "target", "source AS hub", "0 AS lead").unionByName(
-        fan_out(asked, save(to_hubs, asked), ["source"])
-    )
-    paths = fan_out(save(routes, asked), reached.select("source AS hub", "company AS target", "hops"), ["hub", "target"])
-    shortest = asked.narrowed(paths.groupBy("source", "target").agg(F.expr("min(lead + hops) AS links")))
-    return lookup(pairs, shortest, ["source", "target"], "left").select(
-        *pairs.columns, F.expr("if(source = target, 0, links) AS links")
-    )
+
+    to_hubs = reached.where(f"array_contains({hubs}, company)").select("source", "company AS via", "hops AS to_via")
+    hubless = asked.df.selectExpr("source", "target", "source AS via", "0 AS to_via")
+    routes = save(hubless.unionByName(lookup(asked, to_hubs, ["source"])), asked)
+    paths = lookup(routes, reached.select("source AS via", "company AS target", "hops"), ["via", "target"])
+    shortest = asked.narrowed(summarize(paths, ["source", "target"], links="min(to_via + hops)"))
+    answered = lookup(pairs, shortest, ["source", "target"], "left")
+    return answered.select(*pairs.columns, F.expr("if(source = target, 0, links) AS links"))
+
+
+def _hub_array(links: Sized) -> str:
+    """SQL for the array of the hubs' ids."""
+    hubs = links.df.groupBy("src").count().where(F.col("count") > max(HUB_FRACTION * links.rows, 1)).collect()
+    return f"CAST(array({', '.join(f'{hub.src}L' for hub in hubs)}) AS array<bigint>)"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, as_share, majority, total
 from stakegraph.operators.growth import MEMBER, grow, own_groups, reach
-from stakegraph.operators.stakes import company_set, majority_holdings, ownership_profile
-from stakegraph.plans.joins import fan_out, lookup
+from stakegraph.operators.stakes import company_set, majority_holdings
+from stakegraph.plans.joins import can_broadcast, fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, frame, save, saved
 
 DEFAULT_SOURCE = 1
@@ -23,11 +24,11 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
 def screen_pairs(stakes: Rows, pairs: DataFrame, threshold: Threshold = HALF) -> DataFrame:
     """Add ``decided``, ``controls`` and ``reason`` to the pairs, judging by direct stakes alone."""
     limit, stakes = majority(threshold), saved(stakes)
-    profile = save(ownership_profile(stakes.df, threshold=limit).drop("max_share", "has_holdings"), stakes)
-    direct = save(majority_holdings(stakes.df, limit), stakes)
-    facts = lookup(pairs, direct.select("src AS source", "dst AS target", "true AS direct"), ["source", "target"], "left")
-    facts = lookup(facts, profile.where(f"in_share > {limit}").select("id AS target", "in_share"), ["target"], "left")
-    has_majority = direct.narrowed(direct.df.selectExpr("src AS source", "true AS has_majority").distinct())
+    direct = save(majority_holdings(stakes.df, limit).selectExpr("src AS source", "dst AS target"), stakes)
+    held = summarize(stakes.df, ["dst AS target"], in_share="sum(share)")
+    facts = lookup(pairs, direct.select("source", "target", "true AS direct"), ["source", "target"], "left")
+    facts = lookup(facts, direct.distinct("source", "true AS has_majority"), ["source"], "left")
+    facts = lookup(facts, stakes.narrowed(held.where(f"in_share > {limit}")), ["target"], "left")
     reason = """
         CASE WHEN source IS NULL OR target IS NULL THEN 'invalid'
              WHEN source = target THEN 'self'
@@ -35,8 +36,7 @@ def screen_pairs(stakes: Rows, pairs: DataFrame, threshold: Threshold = HALF) ->
              WHEN has_majority IS NULL THEN 'no_majority'
              WHEN in_share IS NULL THEN 'uncontrollable'
              ELSE 'open' END"""
-    screened = lookup(facts, has_majority, ["source"], "left").withColumn("reason", F.expr(reason))
-    return screened.select(
+    return facts.withColumn("reason", F.expr(reason)).select(
         *pairs.columns,
         F.expr("reason NOT IN ('invalid', 'open') AS decided"),
         F.expr("if(reason = 'invalid', NULL, reason IN ('self', 'direct')) AS controls"),
@@ -101,8 +101,8 @@ def control_closure(stakes: Rows) -> DataFrame:
     positions = grow(
         seeds, stakes, ["controller", "pooling"], adjust=lambda offered: offered.where(f"pooling OR share > {HALF}")
     )
-    basis = "CASE WHEN min(round) = 1 THEN 'direct' WHEN bool_and(pooling) THEN 'pooled' ELSE 'chain' END AS basis"
-    return positions.df.where("round > 0").groupBy("controller", "company").agg(F.expr(basis))
+    basis = "CASE WHEN min(round) = 1 THEN 'direct' WHEN bool_and(pooling) THEN 'pooled' ELSE 'chain' END"
+    return summarize(positions.df.where("round > 0"), ["controller", "company"], basis=basis)
 
 
 def controllers_of(stakes: Rows, companies: DataFrame) -> DataFrame:
@@ -126,10 +126,15 @@ def common_controllers(stakes: Rows, pairs: DataFrame) -> DataFrame:
 
 
 def _controllers(stakes: Sized, companies: DataFrame) -> Sized:
-    """Find the groups that contain each company, its own included, using only the stakes above them."""
+    """Find the groups that contain each company, its own included.
+
+    Only the stakes above these companies matter. A large graph is cut down to them first; on a small
+    one the extra steps would cost more than they save.
+    """
     wanted = save(company_set(companies), stakes)
-    above = reach(wanted.df.selectExpr("id AS company"), stakes.select("dst AS src", "src AS dst"))
-    relevant = save(lookup(stakes, above.select("company AS dst"), ["dst"], "semi"), stakes)
-    seeds = own_groups(majority_holdings(relevant.df), "src").union(own_groups(wanted.df))
-    members = grow(seeds, relevant).where(MEMBER).select("controller", "company", "pooled")
+    if not can_broadcast(stakes):
+        above = reach(wanted.df.selectExpr("id AS company"), stakes.select("dst AS src", "src AS dst"))
+        stakes = save(lookup(stakes, above.select("company AS dst"), ["dst"], "semi"))
+    seeds = own_groups(majority_holdings(stakes.df), "src").union(own_groups(wanted.df))
+    members = grow(seeds, stakes).where(MEMBER).select("controller", "company", "pooled")
     return save(lookup(members, wanted.select("id AS company"), ["company"], "semi"), members)

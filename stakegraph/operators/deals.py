@@ -43,8 +43,8 @@ def _buyer_gains(stakes: Sized, deals: Sized, positions: Sized) -> DataFrame:
     tipping = with_position.where(f"NOT ({MEMBER}) AND coalesce(pooled, 0) + share > {HALF}")
     takeovers = save(tipping.selectExpr("deal_id", "controller", "company AS bought"), deals)
 
-    buyers = takeovers.narrowed(takeovers.df.select("controller").distinct())
-    held = lookup(positions, buyers, ["controller"], "semi")
+    # The bought company grows a group of its own, helped by what the buyer's group holds already.
+    held = lookup(positions, takeovers.distinct("controller"), ["controller"], "semi")
     head_start = save(held.selectExpr("controller", "company AS dst", "pooled AS held", "member"), positions)
     gained = grow(
         takeovers.df.selectExpr("controller", "bought", "bought AS company"),
@@ -63,11 +63,11 @@ def _seller_losses(stakes: Sized, deals: Sized, members: Sized) -> DataFrame:
     of_members = lookup(sales, members.select("controller", "company AS cut"), ["controller", "cut"], "semi")
     exposed = save(of_members, deals)
     lost = losses(members, inner_stakes(members, stakes), exposed.df)
-    lost = save(lost.df, lost)
 
-    judged = lookup(exposed, lost.where("company = cut").select("controller", "cut", "remaining"), ["controller", "cut"])
+    remaining = lost.where("company = cut").select("controller", "cut", "remaining")
     inside = members.select("controller", "company AS buyer", "true AS buyer_inside")
     leaving = lost.select("controller", "cut", "company AS buyer", "true AS buyer_leaves")
+    judged = lookup(exposed, remaining, ["controller", "cut"])
     judged = lookup(judged, inside, ["controller", "buyer"], "left")
     judged = lookup(judged, leaving, ["controller", "cut", "buyer"], "left")
     tipping = judged.where(f"remaining - if(buyer_inside AND buyer_leaves IS NULL, 0, share) <= {HALF}")

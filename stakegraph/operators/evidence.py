@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, SMALLEST_SHARE, as_share, total
 from stakegraph.operators.control import distinct_pairs, grow_towards
 from stakegraph.operators.growth import MEMBER, grow, own_groups, reach
 from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, save, saved
 
+CUT = ("controller", "cut")
+
 
 def inner_stakes(members: Sized, stakes: Sized) -> Sized:
     """Return the stakes between members of each ``controller``'s group, with the ``round`` of ``dst``.
@@ -42,7 +44,7 @@ def critical_intermediaries(stakes: Rows, pairs: DataFrame) -> DataFrame:
     asked = distinct_pairs(pairs).selectExpr("source AS controller", "target AS company")
     positions = grow(own_groups(asked, "controller"), stakes).where(MEMBER)
     indirect = save(lookup(asked, positions.where("round > 1"), ["controller", "company"]), positions)
-    deepest = indirect.narrowed(indirect.df.groupBy("controller").agg(F.expr("max(round) AS last_round")))
+    deepest = indirect.summarize(["controller"], last_round="max(round)")
     members = save(lookup(positions, deepest, ["controller"]), positions)
     # A target never depends on a company that joined no earlier than it did.
     cuts = members.df.where("round > 0 AND round < last_round").selectExpr("controller", "company AS cut")
@@ -61,23 +63,28 @@ def losses(members: Sized, inner: Sized, cuts: DataFrame) -> Sized:
     which finds the members whose original proof fails. Those that the others can still win back,
     through any stakes, are then taken off the list. The work is that of the affected members only.
     """
-    scope = ["controller", "cut"]
-    keys = [*scope, "company"]
-    support = inner.where("supports").select("controller", "src", "dst", "share")
-    margins = support.df.groupBy("controller", "dst").agg(F.expr(f"{as_share(f'sum(share) - {HALF}')} AS margin"))
-    with_margins = save(lookup(support, support.narrowed(margins), ["controller", "dst"]), inner)
-    hit = grow(cuts.selectExpr(*scope, "cut AS company"), with_margins, scope, needed=f"margin - {SMALLEST_SHARE}")
-    shaken = save(hit.df.where(MEMBER).select(*keys), hit)
-
-    held = fan_out(shaken.select(*scope, "company AS src"), inner, ["controller", "src"])
-    among_shaken = lookup(held, shaken.select(*scope, "company AS dst"), [*scope, "dst"], "semi")
-    at_risk = save(among_shaken.select(*scope, "src", "dst", "share"), shaken)
+    shaken = _shaken_members(inner, cuts)
+    held = fan_out(shaken.select(*CUT, "company AS src"), inner, ["controller", "src"])
+    among_shaken = lookup(held, shaken.select(*CUT, "company AS dst"), [*CUT, "dst"], "semi")
+    at_risk = save(among_shaken.select(*CUT, "src", "dst", "share"), shaken)
+
+    # What is safe in a shaken company is the group's share in it, less what shaken members hold.
+    keys = [*CUT, "company"]
     before = lookup(shaken, members, ["controller", "company"]).select(*keys, "pooled")
-    changes = before.union(at_risk.df.selectExpr(*scope, "dst", "-share"))
-    safe = save(changes.groupBy(*keys).agg(F.expr(f"{total('pooled')} AS safe")), at_risk)
+    withdrawn = at_risk.df.selectExpr(*CUT, "dst AS company", "-share AS pooled")
+    safe = save(summarize(before.union(withdrawn), keys, safe=total("pooled")), at_risk)
 
     recoverable = safe.where("company <> cut")
-    retries = lookup(at_risk, recoverable.select(*scope, "company AS dst", "safe"), [*scope, "dst"])
-    regained = grow(recoverable.df.where(f"safe > {HALF}"), save(retries, safe), scope, needed=f"{HALF} - safe")
+    retries = lookup(at_risk, recoverable.select(*CUT, "company AS dst", "safe"), [*CUT, "dst"])
+    regained = grow(recoverable.df.where(f"safe > {HALF}"), save(retries, safe), CUT, needed=f"{HALF} - safe")
     lost = lookup(safe, regained, keys, "left").where(f"NOT ({MEMBER})")
-    return safe.narrowed(lost.selectExpr(*keys, f"{as_share('safe + coalesce(pooled, 0)')} AS remaining"))
+    return save(lost.selectExpr(*keys, f"{as_share('safe + coalesce(pooled, 0)')} AS remaining"), safe)
+
+
+def _shaken_members(inner: Sized, cuts: DataFrame) -> Sized:
+    """Spread each cut like a group: a member is shaken once it has lost support worth its whole margin."""
+    support = inner.where("supports").select("controller", "src", "dst", "share")
+    margins = support.summarize(["controller", "dst"], margin=as_share(f"sum(share) - {HALF}"))
+    with_margins = save(lookup(support, margins, ["controller", "dst"]), inner)
+    hit = grow(cuts.selectExpr(*CUT, "cut AS company"), with_margins, CUT, needed=f"margin - {SMALLEST_SHARE}")
+    return save(hit.df.where(MEMBER).select(*CUT, "company"), hit)

@@ -9,27 +9,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stakegraph.functions.shares import HALF, LOT_STATUS, SHARE, USABLE_LOT, as_share
+from stakegraph.functions.grouping import summarize
+from stakegraph.functions.shares import HALF, LOT_SCHEMA, LOT_STATUS, USABLE_LOT, as_share
 from stakegraph.plans.sized import save
 from stakegraph.plans.windows import OrderedGroups
 
 PAIR = ("src", "dst")
-CHANGE_SCHEMA = f"src bigint, dst bigint, share {SHARE}, effective_at timestamp, filing_id bigint"
+CHANGE_SCHEMA = f"{LOT_SCHEMA}, effective_at timestamp, filing_id bigint"
 
 
 def usable_filings(filings: DataFrame) -> DataFrame:
     """Keep the filings that can be applied, as *changes*: a pair, a share and their place in time."""
-    return filings.where(f"{USABLE_LOT} AND effective_at IS NOT NULL").select(*PAIR, "share", "effective_at", "filing_id")
+    usable = filings.where(f"{USABLE_LOT} AND effective_at IS NOT NULL")
+    return usable.select(*PAIR, "share", "effective_at", "filing_id")
 
 
 def skipped_filings(filings: DataFrame) -> DataFrame:
     """Return the other filings with a ``status`` that says what is wrong with them."""
     status = f"if(effective_at IS NULL, 'incomplete', {LOT_STATUS}) AS status"
-    return filings.selectExpr("filing_id", *PAIR, "share", "effective_at", "received_at", status).where(
-        "status <> 'accepted'"
-    )
+    return filings.selectExpr("*", status).where("status <> 'accepted'")
 
 
 def opening_changes(stakes: DataFrame) -> DataFrame:
@@ -38,12 +37,13 @@ def opening_changes(stakes: DataFrame) -> DataFrame:
 
 
 def all_changes(stakes: DataFrame, filings: DataFrame) -> DataFrame:
+    """Return the opening stakes and the usable filings as one table of changes."""
     return opening_changes(stakes).unionByName(usable_filings(filings))
 
 
 def last_changes(changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Keep each pair's last change, or its last for each value of the ``per`` columns."""
-    last = changes.groupBy(*PAIR, *per).agg(F.expr("max(struct(effective_at, filing_id, share)) AS last"))
+    last = summarize(changes, [*PAIR, *per], last="max(struct(effective_at, filing_id, share))")
     return last.select(*PAIR, *(column for column in per if column != "effective_at"), "last.*")
 
 

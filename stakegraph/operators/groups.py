@@ -8,11 +8,11 @@ are therefore folded into their tops first, and control is only worked out betwe
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, total
 from stakegraph.operators.chains import cycle_members
 from stakegraph.operators.growth import MEMBER, grow, own_groups
@@ -22,121 +22,110 @@ from stakegraph.operators.stakes import induced_subgraph, majority_holdings, mer
 from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, measure, save, saved
 
-ASSET_TOTAL = "CAST(coalesce(sum(CAST(assets AS decimal(28,2))), 0) AS decimal(38,2)) AS assets"
+ASSET_TOTAL = "CAST(coalesce(sum(assets), 0) AS decimal(38,2))"
 
 
-@dataclass(frozen=True)
 class CorporateGroups:
-    """The control structure of a whole graph, computed once for the views below.
-
-    A *clan* is the smallest of the roots that control one another; most roots are their own clan.
-    """
-
-    stakes: Sized
-    companies: Sized
-    """``id``, ``parent`` and ``root`` of every company."""
-    root_members: Sized
-    """``controller``, ``company`` and ``pooled`` among the roots that control anything."""
-    roots: Sized
-    """``root``, ``clan`` and ``controlled`` (from outside the clan) for the roots in ``root_members``."""
-
-    @classmethod
-    def of(cls, stakes: Rows) -> CorporateGroups:
-        stakes = saved(stakes)
-        stage = Stage.of(stakes)
+    """The control structure of a whole graph, computed once for all its views."""
+
+    def __init__(self, stakes: Rows) -> None:
+        self.stakes = saved(stakes)
+        stage = Stage.of(self.stakes)
         tops = stage.tops()
-        rooted = lookup(stage.companies, tops, ["id"], "left").selectExpr("id", "parent", "coalesce(top, id) AS root")
-        companies = save(rooted, tops)
+        rooted = lookup(stage.companies, tops, ["id"], "left")
+        self._companies = save(rooted.selectExpr("id", "parent", "coalesce(top, id) AS root"), tops)
+
         # A group's stakes in its own root stay: they show where subsidiaries control the root in turn.
-        in_roots = lookup(stakes, tops.select("id AS dst"), ["dst"], "anti")
+        in_roots = lookup(self.stakes, tops.select("id AS dst"), ["dst"], "anti")
         inherited = lookup(in_roots, tops.select("id AS src", "top"), ["src"], "left")
         folded = save(merge_stakes(inherited.selectExpr("coalesce(top, src) AS src", "dst", "share")))
-        members = grow(own_groups(majority_holdings(folded.df), "src"), folded).where(MEMBER)
-        root_members = save(members.df.select("controller", "company", "pooled"), members)
-        return cls(stakes, companies, root_members, save(_clans(root_members.df), root_members))
-
-    def members(self) -> Sized:
-        """Return one row per ``head`` and ``id`` in its group, the head included."""
-        top_clans = self.roots.where("NOT controlled").select("root AS controller", "clan")
-        smallest = self._pooled_rings().groupBy("clan").agg(F.expr("min(id) AS ring"))
-        heads = lookup(top_clans, save(smallest, self.roots), ["clan"], "left").where("controller = clan")
-        heads = top_clans.narrowed(heads.selectExpr("controller", "coalesce(ring, clan) AS head"))
-        under = save(lookup(self.root_members, heads, ["controller"]).selectExpr("company AS root", "head"), self.roots)
-        members = lookup(self.companies, under, ["root"], "left").selectExpr("coalesce(head, root) AS head", "id")
-        return save(members, self.companies)
+        positions = grow(own_groups(majority_holdings(folded.df), "src"), folded)
+        self._root_groups = save(positions.df.where(MEMBER).select("controller", "company", "pooled"), positions)
+
+    def heads(self) -> DataFrame:
+        """Give each ``id`` its smallest ``head``, and the ``head_count``, which over-allocation can raise."""
+        per_root = self._heads_of_roots.summarize(["root"], head="min(head)", head_count="count(*)")
+        return lookup(self._companies, per_root, ["root"], "left").selectExpr(
+            "id", "coalesce(head, root) AS head", "coalesce(head_count, 1) AS head_count"
+        )
 
     def rings(self) -> DataFrame:
         """Return each company in a ring of mutual control, with the ring's smallest id and its size."""
-        cycle_roots = self.companies.where("id = root AND parent IS NOT NULL").select("root")
-        below_cycles = save(lookup(self.companies, cycle_roots, ["root"], "semi"), self.companies)
+        cycle_roots = self._companies.where("id = root AND parent IS NOT NULL").select("root")
+        below_cycles = save(lookup(self._companies, cycle_roots, ["root"], "semi"), self._companies)
         on_cycles = cycle_members(below_cycles).selectExpr("id", "root AS clan")
-        members = save(on_cycles.unionByName(self._pooled_rings()), below_cycles)
-        rings = members.df.groupBy("clan").agg(F.expr("min(id) AS ring"), F.expr("count(*) AS ring_size"))
-        return lookup(members, members.narrowed(rings), ["clan"]).select("id", "ring", "ring_size")
-
-    def _pooled_rings(self) -> DataFrame:
+        members = save(on_cycles.union(self._pooled_rings.df), below_cycles)
+        rings = members.summarize(["clan"], ring="min(id)", ring_size="count(*)")
+        return lookup(members, rings, ["clan"]).select("id", "ring", "ring_size")
+
+    def summary(self, companies: DataFrame) -> DataFrame:
+        """Count the companies and sites, and add up the assets, of each group of two or more."""
+        registered = lookup(self._companies, measure(companies.select("id", "site", "assets")), ["id"], "left")
+        per_root = save(summarize(registered, ["root", "site"], companies="count(*)", assets="sum(assets)"))
+        heads = self._heads_of_roots
+        own_heads = lookup(per_root, heads.distinct("root"), ["root"], "anti").selectExpr("*", "root AS head")
+        per_head = fan_out(per_root, heads, ["root"]).unionByName(own_heads)
+        totals = summarize(
+            per_head, ["head"], companies="sum(companies)", site_count="count(DISTINCT site)", assets=ASSET_TOTAL
+        )
+        return totals.where("companies > 1")
+
+    def foreign_control(self, companies: DataFrame) -> DataFrame:
+        """Count the companies and assets at each site whose head, another company, is at each site."""
+        register = measure(companies.select("id", "site", "assets"))
+        placed = lookup(self.heads().where("id <> head"), register, ["id"], "left")
+        placed = lookup(placed, register.select("id AS head", "site AS head_site"), ["head"], "left")
+        placed = placed.fillna(UNASSIGNED, ["head_site", "site"])
+        return summarize(placed, ["head_site", "site AS company_site"], companies="count(*)", assets=ASSET_TOTAL)
+
+    def intergroup_stakes(self) -> DataFrame:
+        """Condense the stakes between different groups to one row per pair of heads."""
+        between = triplets(self.stakes, self.heads().select("id", "head")).where("src_head <> dst_head")
+        heads = ["src_head", "dst_head"]
+        per_company = summarize(between, [*heads, "dst"], stakes="count(*)", pooled=total("share"))
+        return summarize(per_company, heads, stakes="sum(stakes)", companies="count(*)", max_pooled_share="max(pooled)")
+
+    @cached_property
+    def _clans(self) -> Sized:
+        """Give each root in a control relation its ``clan`` and say if it is ``controlled`` from outside that.
+
+        A clan is the smallest of the roots that control one another; most roots are their own.
+        """
+        both_ways = self._root_groups.df.selectExpr(
+            "stack(2, controller, company, true, company, controller, false) AS (root, other, downwards)"
+        )
+        relations = summarize(both_ways, ["root", "other"], below="bool_or(downwards)", above="bool_or(NOT downwards)")
+        clans = summarize(
+            relations,
+            ["root"],
+            clan="least(root, min(if(above AND below, other, NULL)))",
+            controlled="bool_or(above AND NOT below)",
+        )
+        return save(clans, self._root_groups)
+
+    @cached_property
+    def _pooled_rings(self) -> Sized:
         """Return ``id`` and ``clan`` for the rings that are not plain cycles of parents.
 
         Such a ring contains a root in which its own group holds a majority, and the companies folded
         into that root that control it. Only these few groups are grown again, unfolded.
         """
-        bought_back = self.root_members.where(f"controller = company AND pooled > {HALF}").select("controller")
-        clans = lookup(self.roots, bought_back.select("controller AS root"), ["root"], "semi").select("root", "clan")
-        candidates = save(lookup(self.companies, self.roots.narrowed(clans), ["root"]), self.roots)
-        below = lookup(self.root_members, bought_back, ["controller"], "semi").selectExpr("company AS root")
-        involved = lookup(self.companies, self.root_members.narrowed(below), ["root"], "semi")
-        stakes = save(induced_subgraph(self.stakes, self.companies.narrowed(involved)), self.stakes)
+        bought_back = self._root_groups.where(f"controller = company AND pooled > {HALF}").select("controller")
+        below = lookup(self._root_groups, bought_back, ["controller"], "semi").selectExpr("company AS root")
+        involved = lookup(self._companies, self._root_groups.narrowed(below.distinct()), ["root"], "semi")
+        stakes = save(induced_subgraph(self.stakes, self._companies.narrowed(involved)), self.stakes)
+
+        roots = lookup(self._clans, bought_back.select("controller AS root"), ["root"], "semi")
+        candidates = save(lookup(self._companies, self._clans.narrowed(roots), ["root"]), self._clans)
         own_roots = candidates.select("id AS controller", "root AS company", "clan")
         members = grow(own_groups(candidates.df), stakes, targets=own_roots.df).where(MEMBER)
-        return lookup(members, own_roots, ["controller", "company"]).selectExpr("controller AS id", "clan")
-
-
-def _clans(root_members: DataFrame) -> DataFrame:
-    both_ways = root_members.selectExpr(
-        "stack(2, controller, company, true, company, controller, false) AS (root, other, downwards)"
-    )
-    relations = both_ways.groupBy("root", "other").agg(
-        F.expr("bool_or(downwards) AS controls"), F.expr("bool_or(NOT downwards) AS controlled")
-    )
-    return relations.groupBy("root").agg(
-        F.expr("least(root, min(if(controls AND controlled, other, NULL))) AS clan"),
-        F.expr("bool_or(controlled AND NOT controls) AS controlled"),
-    )
-
-
-def group_heads(members: Sized) -> DataFrame:
-    """Give each company its smallest ``head``, and the ``head_count``, which over-allocation can raise."""
-    return members.df.groupBy("id").agg(F.expr("min(head) AS head"), F.expr("count(*) AS head_count"))
-
-
-def group_summary(members: Sized, companies: DataFrame) -> DataFrame:
-    """Count the companies and sites, and add up the assets, of each group of two or more."""
-    registered = lookup(members, measure(companies.select("id", "site", "assets")), ["id"], "left")
-    totals = registered.groupBy("head").agg(
-        F.expr("count(*) AS companies"), F.expr("count(DISTINCT site) AS site_count"), F.expr(ASSET_TOTAL)
-    )
-    return totals.where("companies > 1")
-
-
-def foreign_control_matrix(members: Sized, companies: DataFrame) -> DataFrame:
-    """Count the companies and assets at each site whose head, another company, is at each site."""
-    register = measure(companies.select("id", "site", "assets"))
-    subsidiaries = lookup(group_heads(members).where("id <> head"), register, ["id"], "left")
-    placed = lookup(subsidiaries, register.select("id AS head", "site AS head_site"), ["head"], "left").selectExpr(
-        f"coalesce(head_site, '{UNASSIGNED}') AS head_site", f"coalesce(site, '{UNASSIGNED}') AS company_site", "assets"
-    )
-    return placed.groupBy("head_site", "company_site").agg(F.expr("count(*) AS companies"), F.expr(ASSET_TOTAL))
-
-
-def intergroup_stakes(stakes: Rows, members: Sized) -> DataFrame:
-    """Condense the stakes between different groups to one row per pair of heads."""
-    heads = save(group_heads(members).select("id", "head"), members)
-    per_company = (
-        triplets(stakes, heads)
-        .where("src_head <> dst_head")
-        .groupBy("src_head", "dst_head", "dst")
-        .agg(F.expr("count(*) AS stakes"), F.expr(f"{total('share')} AS pooled"))
-    )
-    return per_company.groupBy("src_head", "dst_head").agg(
-        F.expr("sum(stakes) AS stakes"), F.expr("count(*) AS companies"), F.expr("max(pooled) AS max_pooled_share")
-    )
+        successful = lookup(members, own_roots, ["controller", "company"])
+        return save(successful.selectExpr("controller AS id", "clan"), members)
+
+    @cached_property
+    def _heads_of_roots(self) -> Sized:
+        """One row per ``root`` and ``head`` above it. A root that has no row is its own head."""
+        top_clans = self._clans.where("root = clan AND NOT controlled")
+        with_rings = lookup(top_clans, self._pooled_rings.summarize(["clan"], ring="min(id)"), ["clan"], "left")
+        heads = top_clans.narrowed(with_rings.selectExpr("clan AS controller", "coalesce(ring, clan) AS head"))
+        return save(lookup(self._root_groups, heads, ["controller"]).selectExpr("company AS root", "head"), self._clans)

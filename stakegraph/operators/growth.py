@@ -11,10 +11,11 @@ joined. Groups only grow, so the loop ends by itself and needs no limit on the d
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, as_share
 from stakegraph.plans.frontier import search
 from stakegraph.plans.sized import Sized
@@ -27,7 +28,7 @@ def grow(
     stakes: Sized,
     scope: Sequence[str] = ("controller",),
     *,
-    needed: object = HALF,
+    needed: Decimal | str = HALF,
     adjust: Callable[[DataFrame], DataFrame] | None = None,
     targets: DataFrame | None = None,
 ) -> Sized:
@@ -42,29 +43,35 @@ def grow(
     With ``targets``, shaped like ``seeds``, a group may stop growing once it contains all of its own.
     """
     keys = [*scope, "company"]
-    joins = "min(round) IS NULL AND sum(pooled) > min(needed)"
-    totals = [
-        f"{as_share('sum(pooled)')} AS pooled",
-        "sum(holders) AS holders",
-        "min(needed) AS needed",
-        f"if({joins}, max(offered), min(round)) AS round",
-        f"{joins} AS fresh",
-    ]
+    joins_now = "min(round) IS NULL AND sum(pooled) > min(needed)"
+    totals = {
+        "pooled": as_share("sum(pooled)"),
+        "holders": "sum(holders)",
+        "needed": "min(needed)",
+        "round": f"if({joins_now}, max(next_round), min(round))",
+        "fresh": joins_now,
+    }
     start = _opening_rows(seeds, keys, needed=-1, awaited=False)
     if targets is not None:
         start = start.union(_opening_rows(targets, keys, needed=1, awaited=True))
-        totals.append(f"bool_or(awaited) AND NOT ({joins}) AS awaited")
-    aggregates = [F.expr(expression) for expression in totals]
+        totals["awaited"] = f"bool_or(awaited) AND NOT ({joins_now})"
     awaited = "false AS awaited" if targets is None else "awaited"
 
     def advance(positions: DataFrame, new_stakes: DataFrame) -> DataFrame:
-        offers = (adjust(new_stakes) if adjust else new_stakes).selectExpr(
-            *scope, "dst", "share", "1L", as_share(needed), "NULL", "round + 1", "false"
+        held = positions.selectExpr(*keys, "pooled", "holders", "needed", "round", "0 AS next_round", awaited)
+        added = (adjust(new_stakes) if adjust else new_stakes).selectExpr(
+            *scope,
+            "dst AS company",
+            "share AS pooled",
+            "1L AS holders",
+            f"{as_share(needed)} AS needed",
+            "int(NULL) AS round",
+            "round + 1 AS next_round",
+            "false AS awaited",
         )
-        held = positions.selectExpr(*keys, "pooled", "holders", "needed", "round", "0 AS offered", awaited)
-        return held.union(offers).groupBy(*keys).agg(*aggregates)
+        return summarize(held.union(added), keys, **totals)
 
-    positions = search(start.groupBy(*keys).agg(*aggregates), stakes, scope, ["round"], advance)
+    positions = search(summarize(start, keys, **totals), stakes, scope, ["round"], advance)
     return positions.select(*keys, "pooled", "holders", "round")
 
 
@@ -76,7 +83,7 @@ def _opening_rows(companies: DataFrame, keys: Sequence[str], needed: int, awaite
         "0L AS holders",
         f"{as_share(needed)} AS needed",
         "int(NULL) AS round",
-        "0 AS offered",
+        "0 AS next_round",
         f"{awaited} AS awaited",
     )
 
@@ -100,19 +107,15 @@ def reach(
     which the SQL condition ``dead_end`` holds.
     """
     keys = [*scope, "company"]
-    totals = [
-        "coalesce(min(hops), min(offered)) AS hops",
-        f"min(hops) IS NULL AND min(offered) IS NOT NULL AND NOT ({dead_end}) AS fresh",
-    ]
-    start = seeds.selectExpr(*keys, "int(NULL) AS hops", "0 AS offered", "false AS awaited")
+    totals = {"hops": "min(hops)", "fresh": f"min(hops) IS NOT NULL AND NOT bool_or(seen) AND NOT ({dead_end})"}
+    start = seeds.selectExpr(*keys, "0 AS hops", "false AS seen")
     if targets is not None:
-        start = start.union(targets.selectExpr(*keys, "NULL", "NULL", "true"))
-        totals.append("bool_and(awaited) AS awaited")
-    aggregates = [F.expr(expression) for expression in totals]
+        start = start.union(targets.selectExpr(*keys, "NULL AS hops", "false AS seen"))
+        totals["awaited"] = "min(hops) IS NULL"
 
-    def advance(seen: DataFrame, followed: DataFrame) -> DataFrame:
-        offers = followed.selectExpr(*scope, "dst", "NULL", "hops + 1", "false")
-        known = seen.selectExpr(*keys, "hops", "int(NULL) AS offered", "hops IS NULL AS awaited")
-        return known.union(offers).groupBy(*keys).agg(*aggregates)
+    def advance(known: DataFrame, followed: DataFrame) -> DataFrame:
+        earlier = known.selectExpr(*keys, "hops", "hops IS NOT NULL AS seen")
+        arrivals = followed.selectExpr(*scope, "dst AS company", "hops + 1 AS hops", "false AS seen")
+        return summarize(earlier.union(arrivals), keys, **totals)
 
-    return search(start.groupBy(*keys).agg(*aggregates), links, scope, ["hops"], advance).where("hops IS NOT NULL")
+    return search(summarize(start, keys, **totals), links, scope, ["hops"], advance).where("hops IS NOT NULL")

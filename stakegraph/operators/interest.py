@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.operators.stakes import company_set, stake_ends
 from stakegraph.operators.walks import walk_totals
 from stakegraph.plans.joins import lookup
@@ -31,7 +32,7 @@ def look_through_ownership(stakes: Rows, owners: DataFrame, min_interest: float
 def beneficial_owners(stakes: Rows, min_interest: float = 0.25) -> DataFrame:
     """List each company's owners that nobody owns and whose ``interest`` is over ``min_interest``."""
     stakes = saved(stakes)
-    unowned = stake_ends(stakes.df).groupBy("id").agg(F.expr("count(holder) AS holders")).where("holders = 0")
+    unowned = summarize(stake_ends(stakes.df), ["id"], holders="count(holder)").where("holders = 0")
     interests = _interests(stakes, unowned, min_interest)
     return interests.where(F.col("interest") > min_interest).select("company", "owner", "interest")
 
@@ -43,18 +44,19 @@ def holder_influence(stakes: Rows, damping: float = 0.85) -> DataFrame:
     end there and the totals are scaled to sum to one.
     """
     stakes = saved(stakes)
-    upwards = _with_totals(stakes).selectExpr(
-        "dst AS src", "src AS dst", f"{damping:e} * share / held AS weight", f"{INFLUENCE_TOLERANCE:e} AS floor"
+    shares, held = _shares_and_totals(stakes)
+    upwards = lookup(shares, held, ["dst"]).selectExpr(
+        "dst AS src", "src AS dst", f"{damping!r}D * share / held AS weight", f"{INFLUENCE_TOLERANCE:e} AS floor"
     )
     everyone = stake_ends(stakes.df).selectExpr("0 AS origin", "id AS company", "1D AS amount").distinct()
-    visits = save(walk_totals(save(upwards), everyone), stakes, overall="sum(amount)")
-    return visits.df.select(F.expr("company AS id"), (F.col("amount") / F.lit(visits.totals["overall"])).alias("score"))
+    visits = save(walk_totals(save(upwards), everyone), stakes, overall="coalesce(sum(amount), 1)")
+    return visits.df.selectExpr("company AS id", f"amount / {visits.totals['overall']!r}D AS score")
 
 
-def _with_totals(stakes: Sized) -> DataFrame:
-    """The stakes above 0 in floating point, each with the total ``held`` in its company."""
-    positive = stakes.where("share > 0").select("src", "dst", "double(share) AS share")
-    return lookup(positive, save(positive.df.groupBy("dst").agg(F.expr("sum(share) AS held")), stakes), ["dst"])
+def _shares_and_totals(stakes: Sized) -> tuple[Sized, Sized]:
+    """Return the stakes above 0 in floating point, and the total ``held`` in each ``dst``."""
+    shares = stakes.where("share > 0").select("src", "dst", "double(share) AS share")
+    return shares, save(summarize(shares.df, ["dst"], held="sum(share)"), stakes)
 
 
 def _interests(stakes: Sized, owners: DataFrame, smallest: float) -> DataFrame:
@@ -75,9 +77,15 @@ def _weighted_links(stakes: Sized, allowed_error: float) -> Sized:
     company's floor is in proportion to the part of it whose trail of owners ends within two links. Any
     trail passes at most two such parts, so the dropped amounts cost at most twice the factor.
     """
-    weights = save(_with_totals(stakes).selectExpr("src", "dst", "share / greatest(held, 1) AS weight"))
-    owned = save(weights.df.groupBy(F.expr("dst AS src")).agg(F.expr("sum(weight) AS owned")), weights)
-    onwards = lookup(weights, owned, ["src"], "left").groupBy("dst").agg(F.expr("sum(weight * owned) AS onwards"))
-    floors = onwards.selectExpr("dst", f"{allowed_error / 2:e} * greatest(1 - coalesce(onwards, 0), 0) AS floor")
-    links = lookup(weights, save(floors, weights), ["dst"])
-    return save(links.selectExpr("src", "dst", f"weight * (1 - {LEAK}) AS weight", "floor"))
+    shares, held = _shares_and_totals(stakes)
+    with_holders = lookup(shares, held.select("dst AS src", "least(held, 1) AS holder_owned"), ["src"], "left")
+    companies = summarize(
+        with_holders, ["dst"], whole="greatest(sum(share), 1)", goes_on="coalesce(sum(share * holder_owned), 0)"
+    )
+    links = lookup(shares, save(companies, held), ["dst"]).selectExpr(
+        "src",
+        "dst",
+        f"share / whole * (1 - {LEAK}) AS weight",
+        f"{allowed_error / 2:e} * greatest(1 - goes_on / whole, 0) AS floor",
+    )
+    return save(links)

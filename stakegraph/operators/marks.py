@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, as_share, majority
-from stakegraph.operators.stakes import profile_totals, stake_ends
+from stakegraph.operators.stakes import PROFILE_TOTALS, stake_ends
 
 
 def mark_rule(threshold: Threshold = HALF) -> str:
@@ -39,14 +39,16 @@ def assess_companies(
     limit = majority(threshold)
     ends = stake_ends(stakes, by).selectExpr("*", "false AS protected")
     if protected is not None:
-        ends = ends.union(protected.selectExpr(*by, "id", "NULL", as_share(0), "true"))
-    totals = [
-        *profile_totals(),
-        "count(holder) AS holders",
-        "max_by(holder, share) AS largest_holder",
-        "bool_or(protected) AS protected",
-    ]
-    profile = ends.groupBy(*by, "id").agg(*map(F.expr, totals)).where("has_holdings OR holders > 0")
+        listed = protected.selectExpr(*by, "id", f"{as_share(0)} AS share", "true AS protected")
+        ends = ends.unionByName(listed, allowMissingColumns=True)
+    profile = summarize(
+        ends,
+        [*by, "id"],
+        **PROFILE_TOTALS,
+        holders="count(holder)",
+        largest_holder="max_by(holder, share)",
+        protected="bool_or(protected)",
+    ).where("has_holdings OR holders > 0")
     decisive = f"NOT protected AND max_share > {limit} AND in_share - max_share <= {limit}"
     return profile.selectExpr(
         *by, "id", f"{mark_rule(limit)} AS mark", "holders", f"if({decisive}, largest_holder, NULL) AS parent"
@@ -62,4 +64,4 @@ def classify_companies(
 
 def mark_summary(marks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count companies by mark, which shows how much a reduction can remove."""
-    return marks.groupBy(*by, "mark").agg(F.expr("count(*) AS companies"))
+    return summarize(marks, [*by, "mark"], companies="count(*)")

@@ -13,11 +13,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.operators.chains import chain_tops
+from stakegraph.operators.sites import UNASSIGNED
 from stakegraph.operators.stakes import triplets
 from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import Rows, Sized, save, saved
-from stakegraph.plans.windows import OrderedGroups
+from stakegraph.plans.windows import row_numbers
 
 # How much less a circle pulls on a company for each further member that is still elsewhere.
 PULL_PER_STRAY = 0.25
@@ -35,11 +37,9 @@ def reassign_sites(
     ``boundary`` says whether a company is on a boundary afterwards.
     """
     stakes = saved(stakes)
-    names = sorted(row.site for row in sites.select("site").distinct().collect())
-    if not names:
-        raise ValueError("there are no sites to assign companies to")
-    named = companies.select("id", "site").union(stakes.df.selectExpr("explode(array(src, dst))", "NULL"))
-    homes = save(named.groupBy("id").agg(F.expr("max(site) AS site")), stakes)
+    names = sorted(row.site for row in sites.select("site").distinct().collect()) or [UNASSIGNED]
+    named = companies.select("id", "site").union(stakes.df.selectExpr("explode(array(src, dst)) AS id", "NULL AS site"))
+    homes = save(summarize(named, ["id"], site="max(site)"), stakes)
     even_share = math.ceil(homes.rows / len(names))
 
     circles = _circles(stakes, even_share)
@@ -56,12 +56,12 @@ def reassign_sites(
 
 def _circles(stakes: Sized, site_size: int) -> Sized:
     """One row per ``circle`` and member ``id``. A holder of more than a site can take splits its circles anyway."""
-    too_large = save(stakes.df.groupBy("src").count().where(f"count > {site_size}"), stakes)
-    holders = lookup(stakes, too_large, ["src"], "left").groupBy("dst")
-    savable = holders.agg(F.expr("count(*) + 1 AS size"), F.expr("count(count) = 0 AS savable")).where("savable")
-    inside = save(savable.select("dst", "size"), stakes)
-    members = lookup(stakes, inside, ["dst"]).selectExpr("dst AS circle", "src AS id", "size", "double(share) AS share")
-    return save(members.union(inside.df.selectExpr("dst", "dst", "size", "0D")))
+    giants = summarize(stakes.df, ["src"], giant=f"count(*) > {site_size}").where("giant")
+    flagged = lookup(stakes, save(giants, stakes), ["src"], "left")
+    sizes = summarize(flagged, ["dst"], size="count(*) + 1", giants="count(giant)")
+    savable = save(sizes.where("giants = 0").select("dst", "size"), stakes)
+    holders = lookup(stakes, savable, ["dst"]).selectExpr("dst AS circle", "src AS id", "size", "share")
+    return save(holders.union(savable.df.selectExpr("dst AS circle", "dst AS id", "size", "NULL AS share")))
 
 
 def _bundles(homes: Sized, circles: Sized) -> Sized:
@@ -69,9 +69,9 @@ def _bundles(homes: Sized, circles: Sized) -> Sized:
     ties = circles.df.where("id <> circle").selectExpr(
         "stack(2, id, circle, circle, id) AS (id, partner)", "struct(-size, share, xxhash64(id, circle)) AS strength"
     )
-    partners = ties.groupBy("id").agg(F.expr("max_by(partner, strength) AS parent"))
+    partners = summarize(ties, ["id"], parent="max_by(partner, strength)")
     tops = chain_tops(save(partners, circles))
-    attached = lookup(circles, tops, ["id"]).groupBy("top").agg(F.expr("count(*) AS attachment"))
+    attached = summarize(lookup(circles, tops, ["id"]), ["top"], attachment="count(*)")
     bundled = lookup(lookup(homes, tops, ["id"], "left"), tops.narrowed(attached), ["top"], "left").selectExpr(
         "id", "coalesce(top, id) AS bundle", "-coalesce(attachment, 0) AS looseness"
     )
@@ -79,39 +79,34 @@ def _bundles(homes: Sized, circles: Sized) -> Sized:
 
 
 def _fill_evenly(bundles: Sized, names: list[str], even_share: int) -> Sized:
-    listed = F.col("site").isin(names)
-    at_home = _numbered(bundles.where(listed), "site", ["looseness", "bundle", "id"])
+    """Keep each site's most attached companies, and pour the rest, bundle by bundle, into the emptiest sites."""
+    order = ["looseness", "bundle", "id"]
+    at_home = row_numbers(bundles.where(F.col("site").isin(names)), ["site"], order, "position")
     staying = save(at_home.where(f"position <= {even_share}").select("id", "site"), bundles)
     leaving = save(lookup(bundles, staying.select("id"), ["id"], "anti").selectExpr("*", "0 AS queue"), bundles)
     room = dict(sorted(_room(staying, names, even_share).items(), key=lambda item: -item[1]))
     filled_before = F.size(F.filter(F.lit(list(accumulate(room.values()))), lambda end: end < F.col("position")))
-    queued = _numbered(leaving, "queue", ["site", "looseness", "bundle", "id"])
+    queued = row_numbers(leaving, ["queue"], ["site", *order], "position")
     return save(staying.df.union(queued.select("id", F.lit(list(room))[filled_before])), bundles)
 
 
 def _move_to_circles(placed: Sized, circles: Sized, names: list[str], capacity: int) -> Sized:
+    """Pull each company towards the ``centre`` of its circles, the site that has most of their members."""
     members = lookup(circles, placed, ["id"])
-    per_site = members.groupBy("circle", "site").agg(F.expr("count(*) AS members"))
-    centres = per_site.groupBy("circle").agg(
-        F.expr("max_by(site, struct(members, xxhash64(circle, site))) AS centre"), F.expr("max(members) AS at_centre")
+    per_site = summarize(members, ["circle", "site"], members="count(*)")
+    centres = summarize(
+        per_site, ["circle"], centre="max_by(site, struct(members, xxhash64(circle, site)))", at_centre="max(members)"
     )
     other_strays = "size - at_centre - int(site <> centre)"
-    pulls = (
-        lookup(members, circles.narrowed(centres), ["circle"])
-        .groupBy("id", "site", "centre")
-        .agg(F.expr(f"round(sum(pow({PULL_PER_STRAY}, {other_strays})), 9) AS pull"))
+    pull = f"round(sum(pow({PULL_PER_STRAY}, {other_strays})), 9)"
+    pulls = summarize(lookup(members, circles.narrowed(centres), ["circle"]), ["id", "site", "centre"], pull=pull)
+    wishes = summarize(
+        pulls, ["id"], wish="max_by(centre, struct(pull, centre))", loss="max(if(centre = site, pull, 0)) - max(pull)"
     )
-    wishes = pulls.groupBy("id").agg(
-        F.expr("max_by(centre, struct(pull, centre)) AS wish"), F.expr("max(if(centre = site, pull, 0)) - max(pull) AS loss")
-    )
-    queued = _numbered(save(wishes.where(f"loss < -{SMALLEST_GAIN}"), placed), "wish", ["loss", "id"])
-    granted = queued.where(F.col("position") <= _by_name(_room(placed, names, capacity), "wish")).select("id", "wish")
-    return save(lookup(placed, placed.narrowed(granted), ["id"], "left").selectExpr("id", "coalesce(wish, site) AS site"))
-
-
-def _numbered(rows: Sized, key: str, order: list[str]) -> DataFrame:
-    groups = OrderedGroups(rows, [key], order)
-    return groups.running_sum(groups.df, "1", "position")
+    queued = row_numbers(save(wishes.where(f"loss < -{SMALLEST_GAIN}"), placed), ["wish"], ["loss", "id"], "position")
+    granted = queued.where(F.col("position") <= _by_name(_room(placed, names, capacity), "wish"))
+    moved = lookup(placed, placed.narrowed(granted.select("id", "wish")), ["id"], "left")
+    return save(moved.selectExpr("id", "coalesce(wish, site) AS site"))
 
 
 def _room(placed: Sized, names: list[str], capacity: int) -> dict[str, int]:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
-from itertools import pairwise
+from itertools import islice
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, majority
 from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.marks import assess_companies
@@ -165,14 +165,16 @@ def reduce_while_it_pays(stage: Stage, phases: Sequence[str], min_gain: float =
     """Reduce for as long as a step removes at least the fraction ``min_gain`` of the companies.
 
     Every stage has the same control between protected companies. When only verdicts are wanted, this
-    saves the long tail of steps that read the whole graph to remove a handful of companies.
+    saves the long tail of steps that read the whole graph to remove a handful of companies. The first
+    contraction always pays, since it shortens the longest chains.
     """
+    contracted = False
     while True:
         worthwhile = max(min_gain * stage.companies.rows, 1)
         if PRUNE in phases and stage.companies.totals["removable"] >= worthwhile:
             stage = stage.prune()
-        elif CONTRACT in phases and stage.companies.totals["foldable"] >= worthwhile:
-            stage = stage.contract()
+        elif CONTRACT in phases and stage.companies.totals["foldable"] >= (worthwhile if contracted else 1):
+            stage, contracted = stage.contract(), True
         else:
             return stage.stakes
 
@@ -182,7 +184,7 @@ def reduction_trace(stakes: Rows, protected: DataFrame | None = None, threshold:
     first = Stage.of(stakes, protected, threshold=threshold)
     trace = Pile()
     trace.add(first.companies.df.selectExpr("0 AS step", "'' AS phase", "id").where("false"))
-    for step, (_, stage) in enumerate(pairwise(reduction_stages(first)), start=1):
+    for step, stage in islice(enumerate(reduction_stages(first)), 1, None):
         trace.add(stage.removed.selectExpr(f"{step} AS step", f"'{stage.phase}' AS phase", "id"))
     return trace.all()
 
@@ -199,8 +201,8 @@ def reduction_counts(
     for stage in reduction_stages(Stage.of(stakes, protected, by, threshold)):
         stages += 1
         companies.add(stage.companies.df.selectExpr(*by, f"{stages} AS stage", "holders"))
-    sizes = companies.all().groupBy(*by, "stage").agg(F.expr("count(*) AS companies"), F.expr("sum(holders) AS stakes"))
-    emptied = sizes.groupBy(*by).agg(F.expr("max(stage) AS stage")).where(f"stage < {stages}")
+    sizes = summarize(companies.all(), [*by, "stage"], companies="count(*)", stakes="sum(holders)")
+    emptied = summarize(sizes, by, stage="max(stage)").where(f"stage < {stages}")
     distinct_sizes = sizes.drop("stage").distinct().union(emptied.selectExpr(*by, "0L", "0L"))
     per_graph = f"PARTITION BY {', '.join(by)}" if by else ""
     return distinct_sizes.selectExpr(
@@ -218,7 +220,7 @@ def pruning_history(
         pile.add(stage.companies.df.selectExpr(f"{passes} AS round", "id", "mark"))
     marks = save(pile.all(), first.companies)
     # A stake is there for exactly as long as both its companies are.
-    lifetimes = save(marks.df.groupBy("id").agg(F.expr("max(round) AS last_round")), marks)
+    lifetimes = save(summarize(marks.df, ["id"], last_round="max(round)"), marks)
     lasting = lookup(first.saved_stakes, lifetimes.select("id AS dst", "last_round AS dst_last"), ["dst"])
     lasting = lookup(lasting, lifetimes.select("id AS src", "last_round AS src_last"), ["src"])
     history = lasting.selectExpr("explode(sequence(0, least(src_last, dst_last))) AS round", "src", "dst", "share")

@@ -8,8 +8,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, as_share, majority
 from stakegraph.operators.growth import grow, own_groups
 from stakegraph.operators.stakes import consolidate_stakes
@@ -26,7 +26,7 @@ def control_by_threshold(
     levels = ", ".join(as_share(majority(threshold)) for threshold in thresholds)
     seeds = own_groups(controllers).selectExpr("*", f"explode(array({levels})) AS threshold")
     positions = grow(seeds, saved(stakes), ["controller", "threshold"], needed="threshold")
-    return positions.df.where("round > 0").groupBy("controller", "company").agg(F.expr("max(threshold) AS max_threshold"))
+    return summarize(positions.df.where("round > 0"), ["controller", "company"], max_threshold="max(threshold)")
 
 
 def control_with_unknown_shares(lots: DataFrame, controllers: DataFrame) -> DataFrame:
@@ -37,15 +37,15 @@ def control_with_unknown_shares(lots: DataFrame, controllers: DataFrame) -> Data
     """
     known = save(consolidate_stakes(lots))
     unknown = measure(lots.where("share IS NULL AND src <> dst").select("src", "dst"))
-    affected = lookup(known, unknown.narrowed(unknown.df.select("dst").distinct()), ["dst"], "semi")
-    accounted = unknown.narrowed(affected.groupBy("dst").agg(F.expr("sum(share) AS accounted")))
+    affected = lookup(known, unknown.distinct("dst"), ["dst"], "semi")
+    accounted = unknown.narrowed(summarize(affected, ["dst"], accounted="sum(share)"))
     rests = lookup(unknown.df.distinct(), accounted, ["dst"], "left").selectExpr(
-        "src", "dst", as_share(0), as_share("greatest(1 - coalesce(accounted, 0), 0)")
+        "src", "dst", f"{as_share(0)} AS share", f"{as_share('greatest(1 - coalesce(accounted, 0), 0)')} AS rest"
     )
     stakes = save(known.df.selectExpr("src", "dst", "share", f"{as_share(0)} AS rest").union(rests))
     seeds = own_groups(controllers).selectExpr("*", "explode(array(true, false)) AS certain")
     positions = grow(seeds, stakes, ["controller", "certain"], needed=f"{HALF} - if(certain, 0, rest)")
-    return positions.df.where("round > 0").groupBy("controller", "company").agg(F.expr("bool_or(certain) AS certain"))
+    return summarize(positions.df.where("round > 0"), ["controller", "company"], certain="bool_or(certain)")
 
 
 def pact_control(stakes: Rows, pacts: DataFrame) -> DataFrame:
@@ -60,10 +60,6 @@ def pact_control(stakes: Rows, pacts: DataFrame) -> DataFrame:
     controlled = save(positions.df.where("round > 0").select("joint", "party", "company"), positions)
     alone = fan_out(members, controlled.where("NOT joint").select("party AS member_id", "company"), ["member_id"])
     together = controlled.df.where("joint").selectExpr("party AS pact_id", "company", "joint")
-    return (
-        together.union(alone.selectExpr("pact_id", "company", "false"))
-        .groupBy("pact_id", "company")
-        .agg(F.expr("bool_or(joint) AS outside_pact"), F.expr("bool_and(joint) AS joint_only"))
-        .where("outside_pact")
-        .drop("outside_pact")
-    )
+    claims = together.union(alone.selectExpr("pact_id", "company", "false AS joint"))
+    compared = summarize(claims, ["pact_id", "company"], outside_pact="bool_or(joint)", joint_only="bool_and(joint)")
+    return compared.where("outside_pact").drop("outside_pact")

@@ -8,8 +8,8 @@ is just a key column; a large one is spread over the cluster like any other rows
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.lines import KNOWN_KIND
 from stakegraph.functions.shares import USABLE_LOT
 from stakegraph.operators.control import control_pairs
@@ -59,13 +59,13 @@ def _named_companies(site_rows: DataFrame) -> DataFrame:
 def boundary_companies(site_rows: DataFrame) -> DataFrame:
     """Label each site's companies ``X`` on its boundary and ``N`` inside; remote holders get no label."""
     local = _named_companies(site_rows).where("NOT remote_holder")
-    return local.groupBy("site", "id").agg(F.expr("if(bool_or(boundary), 'X', 'N') AS label"))
+    return summarize(local, ["site", "id"], label="if(bool_or(boundary), 'X', 'N')")
 
 
 def merged_companies(site_rows: DataFrame) -> DataFrame:
     """Give every company that any site names one ``label`` and the number of sites that name it."""
-    return _named_companies(site_rows).groupBy("id").agg(
-        F.expr("if(bool_or(boundary), 'X', 'N') AS label"), F.expr("count(DISTINCT site) AS site_count")
+    return summarize(
+        _named_companies(site_rows), ["id"], label="if(bool_or(boundary), 'X', 'N')", site_count="count(DISTINCT site)"
     )
 
 
@@ -85,7 +85,7 @@ def reduce_for_merge(site_rows: DataFrame, companies: DataFrame, skip_pruning: b
     """
     named = save(boundary_companies(site_rows))
     listed = companies.selectExpr("id", "2 AS sites")
-    spread = named.df.selectExpr("id", "1 AS sites").union(listed).groupBy("id").agg(F.expr("sum(sites) AS sites"))
+    spread = summarize(named.df.selectExpr("id", "1 AS sites").union(listed), ["id"], sites="sum(sites)")
     shared = save(spread.where("sites > 1"), named)
     protected = lookup(named, shared, ["id"], "left").where("label = 'X' OR sites IS NOT NULL")
     stage = Stage.of(site_stakes(site_rows), protected, BY_SITE)

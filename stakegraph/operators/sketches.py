@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakegraph.functions.shares import SMALLEST_SHARE, USABLE_LOT, as_share
+from stakegraph.functions.grouping import summarize
+from stakegraph.functions.shares import SMALLEST_SHARE, USABLE_LOT, as_share, billionths
 from stakegraph.operators.sites import counted_rows, usable_rows
 from stakegraph.plans.frontier import search
-from stakegraph.plans.sized import Rows, saved
+from stakegraph.plans.sized import Rows, save, saved
 
 # Sketch sizes as powers of two. They give standard errors of 0.8% and 4.4%.
 DISTINCT_COUNT_BITS = 14
@@ -26,22 +25,28 @@ def site_sizes(site_rows: DataFrame) -> DataFrame:
         return f"hll_sketch_agg({ids}, {DISTINCT_COUNT_BITS})"
 
     boundary = sketch("if(kind <> 'N', dst, NULL)")
-    return usable_rows(site_rows).groupBy("site").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"hll_sketch_estimate(hll_union({sketch('src')}, {sketch('dst')})) AS companies"),
-        F.expr(f"hll_sketch_estimate({boundary}) AS boundary_companies"),
+    return summarize(
+        usable_rows(site_rows),
+        ["site"],
+        row_count="count(*)",
+        companies=f"hll_sketch_estimate(hll_union({sketch('src')}, {sketch('dst')}))",
+        boundary_companies=f"hll_sketch_estimate({boundary})",
     )
 
 
 def share_quantiles(site_rows: DataFrame, percents: tuple[int, ...] = (10, 25, 50, 75, 90)) -> DataFrame:
     """Estimate percentiles of each site's lot sizes; every estimate is the size of one of its lots."""
     # The sketch holds doubles, which are exact for whole billionths.
-    lots = counted_rows(site_rows).selectExpr("site", "bigint(share * 1000000000) AS billionths")
-    sketched = lots.groupBy("site").agg(
-        F.percentile_approx("billionths", [percent / 100 for percent in percents], QUANTILE_ACCURACY).alias("value"),
-        F.expr("count(*) AS row_count"),
+    lots = counted_rows(site_rows).selectExpr("site", f"{billionths('share')} AS billionths")
+    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
+    sketched = summarize(
+        lots,
+        ["site"],
+        pct=f"array({', '.join(map(str, percents))})",
+        value=f"percentile_approx(billionths, array({fractions}), {QUANTILE_ACCURACY})",
+        row_count="count(*)",
     )
-    rows = sketched.withColumn("pct", F.lit(list(percents))).selectExpr("site", "inline(arrays_zip(pct, value))", "row_count")
+    rows = sketched.selectExpr("site", "inline(arrays_zip(pct, value))", "row_count")
     return rows.selectExpr("site", "pct", f"{as_share(f'value * {SMALLEST_SHARE}')} AS share", "row_count")
 
 
@@ -52,11 +57,14 @@ def hub_companies(lots: DataFrame, min_fraction: float = 0.001) -> DataFrame:
     The many small keys are never shuffled.
     """
     usable = lots.where(USABLE_LOT)
-    holders, held = usable.freqItems(["src", "dst"], min_fraction / 2).first()
+    # One sketch per core, rather than per file split, keeps their final merge small.
+    per_core = usable.coalesce(lots.sparkSession.sparkContext.defaultParallelism)
+    holders, held = per_core.freqItems(["src", "dst"], min_fraction / 2).first()
+    candidate = f"id IN ({', '.join([*(f'{company}L' for company in {*holders, *held}), 'NULL'])})"
     sides = usable.selectExpr("stack(2, 'holder', src, 'held', dst) AS (side, id)")
-    candidates = sides.where(f"id IN ({', '.join([*(f'{company}L' for company in {*holders, *held}), 'NULL'])})")
-    counted = candidates.groupBy("side", "id").agg(F.expr("count(*) AS row_count"))
-    return counted.where(f"row_count >= {math.ceil(0.75 * min_fraction * usable.count())}")
+    counts = summarize(sides, ["side", f"if({candidate}, id, NULL) AS id"], row_count="count(*)")
+    counted = save(counts, lots="coalesce(sum(row_count), 0) / 2")
+    return counted.df.where(f"id IS NOT NULL AND row_count >= {round(min_fraction * counted.totals['lots'], 6)}")
 
 
 def downstream_reach(stakes: Rows) -> DataFrame:
@@ -72,7 +80,7 @@ def downstream_reach(stakes: Rows) -> DataFrame:
     start = direct.agg(F.expr(f"theta_sketch_agg(reached, {REACH_BITS}) AS sketch")).selectExpr("*", "true AS fresh")
 
     def advance(known: DataFrame, followed: DataFrame) -> DataFrame:
-        news = followed.groupBy(F.expr("dst AS company")).agg(F.expr(f"theta_union_agg(sketch, {REACH_BITS}) AS news"))
+        news = summarize(followed, ["dst AS company"], news=f"theta_union_agg(sketch, {REACH_BITS})")
         merged = known.join(news.hint("shuffle_hash"), "company", "left").selectExpr(
             "company", "sketch AS old", f"theta_union(sketch, news, {REACH_BITS}) AS new"
         )

@@ -7,10 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, LOT_STATUS, SHARE, USABLE_LOT, Threshold, as_share, majority, total
 from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import Rows, frame, saved
 
+# The aggregates that turn a company's stake ends into its profile.
+PROFILE_TOTALS = {
+    "in_share": total("share"),
+    "max_share": as_share("coalesce(max(share), 0)"),
+    "has_holdings": "bool_or(share IS NULL)",
+}
+
 
 def as_lots(df: DataFrame, src: str = "src", dst: str = "dst", share: str = "share") -> DataFrame:
     """Project any table to lots. Shares are rounded half up to nine places."""
@@ -28,15 +36,13 @@ def validate_lots(lots: DataFrame) -> DataFrame:
 
 def consolidate_stakes(lots: DataFrame, by: Sequence[str] = (), count_lots: bool = False) -> DataFrame:
     """Add up each holder's usable lots in each company. Two equal rows are two lots."""
-    stakes = lots.where(USABLE_LOT).groupBy(*by, "src", "dst")
-    if count_lots:
-        return stakes.agg(F.expr(f"{total('share')} AS share"), F.expr("count(*) AS lots"))
-    return stakes.agg(F.expr(f"{total('share')} AS share"))
+    stakes = summarize(lots.where(USABLE_LOT), [*by, "src", "dst"], share=total("share"), lots="count(*)")
+    return stakes if count_lots else stakes.drop("lots")
 
 
 def merge_stakes(stakes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up stakes that have come to share a holder and a company."""
-    return stakes.groupBy(*by, "src", "dst").agg(F.expr(f"{total('share')} AS share"))
+    return summarize(stakes, [*by, "src", "dst"], share=total("share"))
 
 
 def majority_holdings(stakes: DataFrame, threshold: Threshold = HALF) -> DataFrame:
@@ -49,18 +55,9 @@ def stake_ends(stakes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stakes.selectExpr(*by, "stack(2, dst, src, share, src, NULL, NULL) AS (id, holder, share)")
 
 
-def profile_totals() -> list[str]:
-    """The aggregates that turn a company's ``stake_ends`` into its profile."""
-    return [
-        f"{total('share')} AS in_share",
-        f"{as_share('coalesce(max(share), 0)')} AS max_share",
-        "bool_or(share IS NULL) AS has_holdings",
-    ]
-
-
 def ownership_profile(stakes: DataFrame, by: Sequence[str] = (), threshold: Threshold = HALF) -> DataFrame:
     """Per company: the total and the largest stake in it, and whether it holds any stake itself."""
-    profile = stake_ends(stakes, by).groupBy(*by, "id").agg(*map(F.expr, profile_totals()))
+    profile = summarize(stake_ends(stakes, by), [*by, "id"], **PROFILE_TOTALS)
     return profile.selectExpr(
         *by, "id", "in_share", "max_share", f"max_share > {majority(threshold)} AS has_majority_holder", "has_holdings"
     )
@@ -68,10 +65,8 @@ def ownership_profile(stakes: DataFrame, by: Sequence[str] = (), threshold: Thre
 
 def over_allocated_companies(stakes: DataFrame) -> DataFrame:
     """Find the companies recorded as more than fully owned, where control can be claimed twice."""
-    held = stakes.groupBy(F.expr("dst AS id")).agg(
-        F.expr(f"{total('share')} AS in_share"),
-        F.expr("count(*) AS holders"),
-        F.expr(f"count_if(share > {HALF}) AS majority_holders"),
+    held = summarize(
+        stakes, ["dst AS id"], in_share=total("share"), holders="count(*)", majority_holders=f"count_if(share > {HALF})"
     )
     return held.where("in_share > 1")
 
@@ -81,6 +76,15 @@ def company_set(companies: DataFrame, column: str = "id") -> DataFrame:
     return companies.selectExpr(f"{column} AS id").where("id IS NOT NULL").distinct()
 
 
+def labelled_companies(stakes: DataFrame, labels: DataFrame | None = None, default: str = "N") -> DataFrame:
+    """Return each company at either end of a stake once, with its greatest ``label`` or else the default."""
+    named = stake_ends(stakes).selectExpr("id", "string(NULL) AS label", "true AS staked")
+    if labels is not None:
+        named = named.union(labels.selectExpr("id", "label", "false"))
+    merged = summarize(named, ["id"], label="max(label)", staked="bool_or(staked)")
+    return merged.where("staked").select("id", "label").fillna(default, ["label"])
+
+
 def induced_subgraph(stakes: Rows, companies: Rows, by: Sequence[str] = ()) -> DataFrame:
     """Keep the stakes that have both ends among the distinct ``companies``."""
     return _filter_ends(stakes, companies, by, "semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, as_share
 from stakegraph.functions.times import utc_quarter
 from stakegraph.operators.filings import PAIR, stake_periods
@@ -33,10 +34,11 @@ def _grow_on_both(stakes: Sized, controllers: DataFrame, flag: str, if_true: str
 def control_changes(changes: DataFrame) -> DataFrame:
     """List every control relation that holds only before all filings (``lost``) or only after (``gained``)."""
     closing_share = "max(struct(effective_at, filing_id, share)).share"
-    stakes = save(changes.groupBy(*PAIR).agg(F.expr(f"{OPENING_SHARE} AS opening"), F.expr(f"{closing_share} AS closing")))
+    stakes = save(summarize(changes, PAIR, opening=OPENING_SHARE, closing=closing_share))
     holders = stakes.df.where(f"greatest(opening, closing) > {HALF}").selectExpr("src AS id")
-    relations = _grow_on_both(stakes, holders, "afterwards", "closing", "opening").groupBy("controller", "company")
-    compared = relations.agg(F.expr("count(*) AS times"), F.expr("if(bool_or(afterwards), 'gained', 'lost') AS effect"))
+    relations = _grow_on_both(stakes, holders, "afterwards", "closing", "opening")
+    effect = "if(bool_or(afterwards), 'gained', 'lost')"
+    compared = summarize(relations, ["controller", "company"], times="count(*)", effect=effect)
     return compared.where("times = 1").drop("times")
 
 
@@ -51,7 +53,7 @@ def control_by_quarter(changes: DataFrame, controllers: DataFrame) -> DataFrame:
         ["quarter_start", "controller"],
         adjust=lambda offered: _valid_at(offered, "quarter_start"),
     )
-    return positions.df.groupBy("quarter_start", "controller").agg(F.expr("count_if(round > 0) AS companies"))
+    return summarize(positions.df, ["quarter_start", "controller"], companies="count_if(round > 0)")
 
 
 def control_at_question_time(changes: DataFrame, questions: DataFrame) -> DataFrame:
@@ -63,13 +65,12 @@ def control_at_question_time(changes: DataFrame, questions: DataFrame) -> DataFr
     question about a shaky target is replayed, and only on the shaky companies above that target.
     """
     changes = save(changes)
-    extremes = changes.df.groupBy(*PAIR).agg(
-        F.expr(f"least(min(share), {OPENING_SHARE}) AS lowest"), F.expr("max(share) AS highest")
-    )
+    extremes = summarize(changes.df, PAIR, lowest=f"least(min(share), {OPENING_SHARE})", highest="max(share)")
     sources = questions.where("source <> target").selectExpr("source AS id")
     bounds = _grow_on_both(save(extremes), sources, "firm", "lowest", "highest")
-    members = save(bounds.groupBy(F.expr("controller AS source"), "company").agg(F.expr("bool_or(firm) AS firm")), changes)
-    bounded = save(lookup(questions, members.select("source", "company AS target", "firm"), ["source", "target"], "left"))
+    members = save(summarize(bounds, ["controller AS source", "company"], firm="bool_or(firm)"), changes)
+    targets = members.select("source", "company AS target", "firm")
+    bounded = save(lookup(questions, targets, ["source", "target"], "left"), members)
 
     replayed = _replay(changes, members, bounded.df.where("NOT firm"))
     answered = lookup(bounded, replayed, ["source", "target", "asked_at"], "left")
@@ -80,7 +81,7 @@ def control_at_question_time(changes: DataFrame, questions: DataFrame) -> DataFr
 def _replay(changes: Sized, members: Sized, questions: DataFrame) -> Sized:
     """Return the distinct questions whose shaky target was controlled at the time."""
     shaky = members.where("NOT firm").select("source", "company AS dst")
-    relevant = lookup(changes, shaky.narrowed(shaky.df.select("dst").distinct()), ["dst"], "semi")
+    relevant = lookup(changes, shaky.distinct("dst"), ["dst"], "semi")
     periods = save(stake_periods(relevant).drop("version"), changes)
     held = fan_out(members.select("source", "company AS src", "firm"), periods, ["src"])
     # Firm members always count, so the source stands in for them.

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.plans.joins import Links, fan_out, lookup
-from stakegraph.plans.sized import TASK_ROWS, Pile, Sized, save, union_all
+from stakegraph.plans.sized import TASK_ROWS, Pile, Sized, save
 
-# Amounts that are still moving after this many steps are taken to be circling.
-STEPS_BEFORE_SQUARING = 16
-RECENT_STEPS = 6
+# Steps come in blocks. What still moves in the last steps of a block is taken to be circling.
+BLOCK_STEPS = 10
+LAST_STEPS = 4
 # Squaring ends once a pass adds less than this fraction to every amount.
-SETTLED = 1e-5
+SETTLED = 1e-4
 # Far below anything that nine-place shares can add up to; it only keeps products from underflowing.
 VANISHING = 1e-30
 
@@ -21,8 +21,8 @@ def walk_totals(links: Sized, start: DataFrame) -> DataFrame:
     """Return the total ``amount`` from each ``origin`` that ever arrives at each ``company``.
 
     The amounts in ``start`` move along ``links``, from ``src`` to ``dst`` and multiplied by ``weight``.
-    Each link's ``floor`` is how much one origin may lose at its ``dst`` over the whole run: step *k* drops
-    amounts below a share of the floor, and the shares of all steps add up to one.
+    A link's ``floor`` is how much one origin may lose at its ``dst`` over the whole run. Each step spends
+    a part of that allowance on dropping small amounts, and the run ends when the rest of it covers all.
 
     In a tight ring an amount shrinks by very little per step, so moving it one link at a time could take
     millions of steps. The few companies in which amounts keep circling are settled by squaring instead.
@@ -30,61 +30,65 @@ def walk_totals(links: Sized, start: DataFrame) -> DataFrame:
     arrived = Pile()
     moving = save(start, links)
     circling = moving.df.select("company").where("false")
-    step = 0
+    step, allowance = 0, 1.0
     with Links(links, ["src"]) as index:
         while moving.rows:
             arrived.add(moving.df)
             step += 1
+            allowance -= _spent_in(step)
             moved = index.follow(moving.select("origin", "company AS src", "amount"))
-            sums = moved.groupBy("origin", "dst").agg(F.expr("sum(amount * weight) AS amount"), F.expr("max(floor) AS floor"))
-            kept = sums.where(f"amount > floor * {_floor_share(step):e} + {VANISHING}")
-            moving = save(kept.selectExpr("origin", "dst AS company", "amount"), moving)
-            if -step % STEPS_BEFORE_SQUARING < RECENT_STEPS:
+            sums = summarize(moved, ["origin", "dst"], amount="sum(amount * weight)", floor="max(floor)")
+            kept = sums.selectExpr("origin", "dst AS company", "amount", f"amount / (floor + {VANISHING}) AS floors")
+            moving = save(kept.where(f"floors > {_spent_in(step):e}"), moving, largest="coalesce(max(floors), 0)")
+            moving = moving.select("origin", "company", "amount")
+            if moving.totals["largest"] <= allowance:
+                break
+            if -step % BLOCK_STEPS < LAST_STEPS:
                 circling = circling.union(moving.df.select("company"))
-            if moving.rows and step % STEPS_BEFORE_SQUARING == 0:
+            if step % BLOCK_STEPS == 0:
                 inside = save(circling.distinct(), moving)
                 circling = inside.df
-                if (totals := _totals_within(links, inside, moving)) is not None:
-                    arrived.add(lookup(totals, inside, ["company"], "semi"))
-                    moving = save(lookup(totals, inside, ["company"], "anti"), totals)
+                if (settled := _totals_within(links, inside, moving)) is not None:
+                    arrived.add(lookup(settled, inside, ["company"], "semi"))
+                    moving = save(lookup(settled, inside, ["company"], "anti"), settled)
     arrived.add(moving.df)
-    return arrived.all().groupBy("origin", "company").agg(F.expr("sum(amount) AS amount"))
+    return summarize(arrived.all(), ["origin", "company"], amount="sum(amount)")
 
 
-def _floor_share(step: int) -> float:
-    """Steps come in blocks with equal shares; block *b* gets 1 / (b (b + 1)), and these sum to one."""
-    block = (step - 1) // STEPS_BEFORE_SQUARING + 1
-    return 1 / (block * (block + 1) * STEPS_BEFORE_SQUARING)
+def _spent_in(step: int) -> float:
+    """The steps of block *b* share 1 / (b (b + 1)) of the allowance, and these parts sum to one."""
+    block = (step - 1) // BLOCK_STEPS + 1
+    return 1 / (block * (block + 1) * BLOCK_STEPS)
 
 
 def _totals_within(links: Sized, inside: Sized, amounts: Sized) -> Sized | None:
     """Add up all walks of the ``amounts`` until they leave the companies ``inside``.
 
-    With *W* the links out of these companies, the sum of all powers of *W* is (1 + W)(1 + W²)(1 + W⁴)…,
-    so each pass doubles the length of the walks covered. A pass is costed before it runs. If it would
-    outgrow the graph itself, this gives up with ``None`` and the caller goes on one link at a time.
+    With W the links out of these companies, the sum of all powers of W is (1 + W)(1 + W^2)(1 + W^4)...
+    Amounts and links share one table, so that a single join applies a factor and squares W. Each pass
+    is costed first. If it would far outgrow the graph, this gives up with ``None``, and the caller goes
+    on one link at a time.
     """
-    budget = 8 * max(links.rows, TASK_ROWS)
-    power = save(lookup(links, inside.select("company AS src"), ["src"], "semi").select("src", "dst", "weight"), inside)
-    while True:
-        moved = fan_out(amounts.select("origin", "company AS src", "amount"), power, ["src"])
-        parts = amounts.df.selectExpr("origin", "company", "amount", "0D AS added").union(
-            moved.selectExpr("origin", "dst", "amount * weight", "amount * weight")
+    budget = 8 * max(links.rows, amounts.rows, TASK_ROWS)
+    leaving = lookup(links, inside.select("company AS src"), ["src"], "semi")
+    start = leaving.selectExpr("true AS is_link", "src AS origin", "dst AS company", "weight AS amount")
+    state = save(start.union(amounts.df.selectExpr("false AS is_link", "*")), inside, flags=["is_link"])
+    growing = f"NOT is_link AND sum(added) > {SETTLED:e} * sum(amount)"
+    while _products(state.df) <= budget:
+        power = state.only("is_link").select("origin AS company", "company AS dst", "amount AS weight")
+        moved = fan_out(state, power, ["company"]).selectExpr(
+            "is_link", "origin", "dst AS company", "amount * weight AS amount", "amount * weight AS added"
         )
-        sums = parts.groupBy("origin", "company").agg(
-            F.expr("sum(amount) AS amount"), F.expr(f"sum(added) > {SETTLED:e} * sum(amount) AS growing")
-        )
-        amounts = save(sums, power, flags=["growing"])
-        if not amounts.totals["growing"]:
-            return amounts.select("origin", "company", "amount")
-        if _two_link_walks(power.df) > budget:
-            return None
-        walks = fan_out(power.select("src AS first", "dst AS src", "weight AS lead"), power, ["src"])
-        squared = walks.groupBy(F.expr("first AS src"), "dst").agg(F.expr("sum(lead * weight) AS weight"))
-        power = save(squared.where(f"weight > {VANISHING}"), amounts)
+        staying = state.df.where("NOT is_link").selectExpr("is_link", "origin", "company", "amount", "0D AS added")
+        sums = summarize(moved.union(staying), ["is_link", "origin", "company"], amount="sum(amount)", growing=growing)
+        state = save(sums.where(f"amount > {VANISHING}"), state, flags=["is_link", "growing"])
+        if not state.totals["growing"]:
+            return state.where("NOT is_link").select("origin", "company", "amount")
+    return None
 
 
-def _two_link_walks(links: DataFrame) -> float:
-    ends = links.selectExpr("stack(2, src, true, dst, false) AS (id, leaving)")
-    through = ends.groupBy("id").agg(F.expr("double(count_if(leaving)) * count_if(NOT leaving) AS walks"))
-    return through.selectExpr("coalesce(sum(walks), 0)").first()[0]
+def _products(state: DataFrame) -> float:
+    """Count the rows that the next pass's join would give, without running it."""
+    ends = state.selectExpr("stack(2, company, true, false, origin, false, is_link) AS (id, arriving, leaving)")
+    through = summarize(ends, ["id"], products="double(count_if(arriving)) * count_if(leaving)")
+    return through.selectExpr("coalesce(sum(products), 0)").first()[0]

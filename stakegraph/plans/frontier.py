@@ -11,41 +11,47 @@ from stakegraph.plans.joins import Links, can_broadcast, lookup
 from stakegraph.plans.sized import TASK_ROWS, Sized, save, union_all
 
 # Finished searches are moved out of the state whenever the frontier has shrunk by this factor.
-RETIRE_AT_SHRINKAGE = 3
+RETIRE_AT_SHRINKAGE = 2
+# A large state is no longer rewritten once it has this many rows for each one in the frontier.
+PARK_AT_RATIO = 200
 
+Advance = Callable[[DataFrame, DataFrame], DataFrame]
 
-def search(
-    start: DataFrame,
-    links: Sized,
-    scope: Sequence[str],
-    carry: Sequence[str],
-    advance: Callable[[DataFrame, DataFrame], DataFrame],
-) -> Sized:
+
+def search(start: DataFrame, links: Sized, scope: Sequence[str], carry: Sequence[str], advance: Advance) -> Sized:
     """Run independent searches side by side until none has a ``fresh`` row, and return their state.
 
     The state has one row per search, named by the ``scope`` columns, and ``company``. Each step joins
     the fresh rows, with their ``carry`` columns, to the ``links`` whose ``src`` is their company and
-    that agree on any scope column they have. ``advance(state, joined)`` gives the next state.
+    that agree on any scope column they have. ``advance(known, joined)`` then updates the known rows,
+    which include all those that a joined ``dst`` refers to, and adds the new ones.
 
     If the state has an ``awaited`` column, a search may also end once it awaits nothing.
     """
     flags = [flag for flag in ("fresh", "awaited") if flag in start.columns]
     state = save(start, links, flags=flags)
-    parts: list[Sized] = []
+    finished: list[Sized] = []
     peak = 0
     with Links(links, [*(column for column in scope if column in links.df.columns), "src"]) as index:
+
+        def follow(fresh: Sized) -> DataFrame:
+            return index.follow(fresh.select(*scope, "company AS src", *carry))
+
         while all(state.totals[flag] for flag in flags):
             frontier, known = state.only("fresh"), state.df
+            if state.rows >= PARK_AT_RATIO * frontier.rows and not can_broadcast(state):
+                untouched, state = _finish_sparsely(state, scope, follow, advance)
+                finished.append(untouched)
+                break
             if "awaited" in flags and frontier.rows > TASK_ROWS:
-                frontier = frontier.narrowed(lookup(frontier, _scopes(state.only("awaited"), scope), scope, "semi"))
+                frontier = frontier.narrowed(lookup(frontier, _keys(state.only("awaited"), scope), scope, "semi"))
             peak = max(peak, frontier.rows)
-            if scope and state.rows > TASK_ROWS and frontier.rows * RETIRE_AT_SHRINKAGE <= peak:
-                running = _scopes(frontier, scope)
-                parts.append(state.narrowed(lookup(state, running, scope, "anti")))
+            if scope and state.rows > 2 * TASK_ROWS and peak >= RETIRE_AT_SHRINKAGE * frontier.rows:
+                running = _keys(frontier, scope)
+                finished.append(state.narrowed(lookup(state, running, scope, "anti")))
                 known, peak = lookup(state, running, scope, "semi"), frontier.rows
-            joined = index.follow(frontier.select(*scope, "company AS src", *carry))
-            state = save(advance(known, joined), state, flags=flags)
-    parts.append(state)
+            state = save(advance(known, follow(frontier)), state, flags=flags)
+    parts = [*finished, state]
     return replace(
         state,
         df=union_all(part.df for part in parts).drop(*flags),
@@ -55,6 +61,21 @@ def search(
     )
 
 
-def _scopes(rows: Sized, scope: Sequence[str]) -> Sized:
-    scopes = rows.select(*scope)
-    return scopes if can_broadcast(scopes) else save(scopes.df.distinct())
+def _finish_sparsely(
+    parked: Sized, scope: Sequence[str], follow: Callable[[Sized], DataFrame], advance: Advance
+) -> tuple[Sized, Sized]:
+    """Run the thin tail of a large search on only the rows it touches; return the others, and those."""
+    keys = [*scope, "company"]
+    touched = parked.only("fresh")
+    while touched.totals["fresh"]:
+        joined = save(follow(touched.only("fresh")), touched)
+        reached = _keys(joined.select(*scope, "dst AS company"), keys)
+        woken = lookup(parked, reached.narrowed(lookup(reached, touched.select(*keys), keys, "anti")), keys, "semi")
+        touched = save(advance(touched.df.unionByName(woken), joined.df), joined, flags=["fresh"])
+    return parked.narrowed(lookup(parked, touched.select(*keys), keys, "anti")), touched
+
+
+def _keys(rows: Sized, columns: Sequence[str]) -> Sized:
+    """The right side of a semi or anti join. Repeats only matter if it has to be shuffled."""
+    keys = rows.select(*columns)
+    return keys if can_broadcast(keys) else save(keys.df.distinct())

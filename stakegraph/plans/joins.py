@@ -91,9 +91,12 @@ def lookup(rows: Rows, table: Sized, on: Sequence[str], how: str = "inner") -> D
     """
     on = list(on)
     if can_broadcast(table):
+        if how == "inner" and isinstance(rows, Sized):
+            return _broadcast_smaller(rows, table, on)
         return frame(rows).join(F.broadcast(table.df), on, how)
     rows = saved(rows)
     if can_broadcast(rows):
+        # The few keys filter the large table in place, so only its matching rows are shuffled.
         return rows.df.join(table.df.join(F.broadcast(rows.df.select(*on)), on, "semi"), on, how)
     return _salted_join(rows.df, table.df, HotKeys.of(rows, on), how)
 

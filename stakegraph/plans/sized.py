@@ -6,15 +6,17 @@ job that writes a step also measures it, so stop tests and broadcast decisions c
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.plans.workspace import checkpoint_folder, new_folder
 
 # A checkpoint has the lower fixed cost and Parquet the lower cost per row; they break even here.
@@ -23,7 +25,14 @@ CHECKPOINT_ROWS = 500_000
 # A written table has its true size, so one is put in after this many checkpoints in a row.
 CHECKPOINTS_IN_A_ROW = 8
 # A task is not worth starting for fewer rows than this.
-TASK_ROWS = 20_000
+TASK_ROWS = 10_000
+# In force while a step is saved, unless the session has its own value: keep steps of a few megabytes
+# parallel, and skip planning work that a loop repeats at every step for no gain.
+STEP_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "96k",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @dataclass(frozen=True)
@@ -51,6 +60,12 @@ class Sized:
     def where(self, condition: Column | str) -> Sized:
         return self.narrowed(self.df.where(condition))
 
+    def distinct(self, *expressions: str) -> Sized:
+        return self.narrowed(self.df.selectExpr(*expressions).distinct())
+
+    def summarize(self, keys: Sequence[str], /, **aggregates: str) -> Sized:
+        return self.narrowed(summarize(self.df, keys, **aggregates))
+
     def only(self, flag: str) -> Sized:
         """Return the rows in which a counted boolean column is true, with that count."""
         return replace(self, df=self.df.where(flag), rows=self.totals[flag])
@@ -68,13 +83,14 @@ def save(df: DataFrame, after: Sized | None = None, *, flags: Sequence[str] = ()
     spark = df.sparkSession
     observation = Observation()
     observed = df.observe(observation, *map(F.expr, _measures(df, flags, totals)))
-    if after is not None and after.rows <= CHECKPOINT_ROWS and after.checkpoints < CHECKPOINTS_IN_A_ROW:
-        checkpoint_folder(spark)
-        stored, checkpoints = observed.checkpoint(), after.checkpoints + 1
-    else:
-        path = new_folder(spark, "step")
-        observed.write.parquet(path)
-        stored, checkpoints = spark.read.schema(df.schema).parquet(path), 0
+    with _step_settings(spark):
+        if after is not None and after.rows <= CHECKPOINT_ROWS and after.checkpoints < CHECKPOINTS_IN_A_ROW:
+            checkpoint_folder(spark)
+            stored, checkpoints = observed.checkpoint(), after.checkpoints + 1
+        else:
+            path = new_folder(spark, "step")
+            observed.write.parquet(path)
+            stored, checkpoints = spark.read.schema(df.schema).parquet(path), 0
     measured = observation.get
     if measured["row_count"] <= CHECKPOINT_ROWS:
         stored = stored.coalesce(measured["row_count"] // TASK_ROWS + 1)
@@ -118,6 +134,18 @@ class Pile:
         return union_all(self._saved + self._recent)
 
 
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    unset = [name for name in STEP_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STEP_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _measures(df: DataFrame, flags: Sequence[str], totals: Mapping[str, str]) -> list[str]:
     texts = [column.name for column in df.schema if isinstance(column.dataType, (StringType, BinaryType))]
     row_bytes = " + ".join([f"{8 * (len(df.schema) + 1)}L", *(f"nvl(octet_length(`{name}`), 0)" for name in texts)])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.plans.joins import HotKeys, can_broadcast, shuffle_partitions
 from stakegraph.plans.sized import Sized, save
 
@@ -58,7 +59,13 @@ class OrderedGroups:
     def _carry(self, df: DataFrame, summary: str, from_other_slices: str) -> DataFrame:
         if not self._hot:
             return df.selectExpr("*", "NULL AS _carry")
-        summaries = df.where(f"{SLICE} >= 0").groupBy(*self._keys, SLICE).agg(F.expr(f"{summary} AS summary"))
+        summaries = summarize(df.where(f"{SLICE} >= 0"), [*self._keys, SLICE], summary=summary)
         carries = summaries.selectExpr(*self._keys, SLICE, f"{from_other_slices} AS _carry")
         # Slices are ranges, so there are no more summaries than shuffle partitions plus hot keys.
         return df.join(F.broadcast(carries), [*self._keys, SLICE], "left")
+
+
+def row_numbers(rows: Sized, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1."""
+    groups = OrderedGroups(rows, keys, order)
+    return groups.running_sum(groups.df, "1", name).drop(SLICE)

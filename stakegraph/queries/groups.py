@@ -4,33 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakegraph.operators import groups
+from stakegraph.operators.groups import CorporateGroups
 from stakegraph.sources.inputs import Inputs
 
 
 def mutual_control_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rings of companies that control one another."""
-    return groups.CorporateGroups.of(Inputs(spark, data_dir).stakes()).rings()
+    return CorporateGroups(Inputs(spark, data_dir).stakes()).rings()
 
 
 def group_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every company to the head of its corporate group, counting pooled stakes."""
-    return groups.group_heads(groups.CorporateGroups.of(Inputs(spark, data_dir).stakes()).members())
+    return CorporateGroups(Inputs(spark, data_dir).stakes()).heads()
 
 
 def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up each corporate group by companies, sites and assets."""
     inputs = Inputs(spark, data_dir)
-    return groups.group_summary(groups.CorporateGroups.of(inputs.stakes()).members(), inputs.table("companies"))
+    return CorporateGroups(inputs.stakes()).summary(inputs.table("companies"))
 
 
 def foreign_control_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many companies and assets at each site are ultimately controlled from each site."""
     inputs = Inputs(spark, data_dir)
-    return groups.foreign_control_matrix(groups.CorporateGroups.of(inputs.stakes()).members(), inputs.table("companies"))
+    return CorporateGroups(inputs.stakes()).foreign_control(inputs.table("companies"))
 
 
 def intergroup_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the graph to corporate groups, showing which hold stakes in which others."""
-    structure = groups.CorporateGroups.of(Inputs(spark, data_dir).stakes())
-    return groups.intergroup_stakes(structure.stakes, structure.members())
+    return CorporateGroups(Inputs(spark, data_dir).stakes()).intergroup_stakes()

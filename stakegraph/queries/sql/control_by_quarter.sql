@@ -16,7 +16,8 @@ members(quarter_start, controller, company) USING KEY (quarter_start, controller
     SELECT m.quarter_start, m.controller, s.dst
     FROM recurring.members m
     JOIN quarter_stakes s ON s.quarter_start = m.quarter_start AND s.src = m.company
-    ANTI JOIN recurring.members k ON k.quarter_start = m.quarter_start AND k.controller = m.controller AND k.company = s.dst
+    ANTI JOIN recurring.members k
+        ON k.quarter_start = m.quarter_start AND k.controller = m.controller AND k.company = s.dst
     GROUP BY m.quarter_start, m.controller, s.dst
     HAVING sum(s.share) > 0.5
 )

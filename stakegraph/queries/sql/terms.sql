@@ -110,7 +110,8 @@ changes AS (
     SELECT src, dst, share, NULL, NULL FROM stakes
 ),
 spans AS (
-    SELECT *, lead(effective_at) OVER pair AS replaced_at, coalesce(lag(share) OVER pair, 0)::DECIMAL(18, 9) AS old_share
+    SELECT *, lead(effective_at) OVER pair AS replaced_at,
+           coalesce(lag(share) OVER pair, 0)::DECIMAL(18, 9) AS old_share
     FROM changes
     WINDOW pair AS (PARTITION BY src, dst ORDER BY effective_at NULLS FIRST, filing_id)
 ),
@@ -176,7 +177,8 @@ reductions(graph, step, src, dst, share) AS (
 -- The companies at every step, and the phase of the step that follows, if any.
 reduction_companies AS (
     SELECT graph, step, id, arg_max(holder, share) AS parent,
-           count(p.id) = 0 AND graph.pruning AND (count(holder) = count(*) OR coalesce(sum(share), 0) <= 0.5) AS removable,
+           count(p.id) = 0 AND graph.pruning
+               AND (count(holder) = count(*) OR coalesce(sum(share), 0) <= 0.5) AS removable,
            count(p.id) = 0 AND coalesce(max(share) > 0.5 AND sum(share) - max(share) <= 0.5, false) AS foldable
     FROM (SELECT graph, step, dst AS id, src AS holder, share FROM reductions
           UNION ALL SELECT graph, step, src, NULL, NULL FROM reductions)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakegraph.functions.shares import share_text
-from stakegraph.sources.tables import Output
+from stakegraph.sources.outputs import Output
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ REPORT = Layout(openings={"Edges": ["Edges:"], "Vertices": ["Vertices:"]})
 
 def gexf_lines(stakes: DataFrame, marks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One line per company, labelled with its mark, and per stake, labelled with its share."""
-    node = """format_string('      <node id="%s" label="%s" />', id, mark)"""
-    edge = f"""format_string('      <edge source="%s" target="%s" label="%s" />', src, dst, {share_text('share')})"""
+    node = """concat('      <node id="', id, '" label="', mark, '" />')"""
+    edge = f"""concat('      <edge source="', src, '" target="', dst, '" label="', {share_text('share')}, '" />')"""
     return _company_lines(marks, by, "node", node).union(_stake_lines(stakes, by, "edge", edge))
 
 

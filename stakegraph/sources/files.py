@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,18 @@ class Files:
         """List a folder by name. A file lists as itself, and a missing path as empty."""
         if not self.exists(path):
             return []
-        found = [(status.getPath().toString(), status.isDirectory()) for status in self._system.listStatus(self._path(path))]
-        return [Entry(location.rpartition("/")[2], location, is_folder) for location, is_folder in sorted(found)]
-
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
-
-    def touch(self, path: str) -> None:
-        self._system.create(self._path(path), False).close()
+        statuses = self._system.listStatus(self._path(path))
+        found = sorted((status.getPath().toString(), status.isDirectory()) for status in statuses)
+        return [Entry(location.rpartition("/")[2], location, is_folder) for location, is_folder in found]
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
 
     def move(self, path: str, new_path: str) -> None:
         if not self._system.rename(self._path(path), self._path(new_path)):

@@ -7,21 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stakegraph.functions.lines import SITE_ROW_SCHEMA
-from stakegraph.functions.shares import SHARE
+from stakegraph.functions.shares import LOT_SCHEMA, SHARE
 from stakegraph.operators.stakes import consolidate_stakes
 from stakegraph.plans.workspace import new_folder
 from stakegraph.sources.files import ANY_FILE_AGE, literal_path
 from stakegraph.sources.site_files import write_site_files
 
 SCHEMAS = {
-    "holdings": f"src bigint, dst bigint, share {SHARE}",
+    "holdings": LOT_SCHEMA,
     "site_lines": "site string, line string",
     "site_rows": SITE_ROW_SCHEMA,
     "companies": "id bigint, site string, company_name string, assets decimal(18,2)",
     "sites": "site string, office string",
     "control_questions": "question_id bigint, source bigint, target bigint, asked_at timestamp",
     "watchlist": "id bigint",
-    "stake_filings": f"filing_id bigint, src bigint, dst bigint, share {SHARE}, effective_at timestamp, received_at timestamp",
+    "stake_filings": f"filing_id bigint, {LOT_SCHEMA}, effective_at timestamp, received_at timestamp",
     "voting_pacts": "pact_id bigint, member_id bigint",
     "proposed_deals": f"deal_id bigint, buyer bigint, seller bigint, company bigint, share {SHARE}",
 }

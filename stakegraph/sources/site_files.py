@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakegraph.functions.lines import parse_lines, valid_rows
 from stakegraph.sources.files import ANY_FILE_AGE, Entry, Files, literal_path
-from stakegraph.sources.tables import Output
+from stakegraph.sources.outputs import Output
 
 SITE_FOLDER = "site="
 # Names that are safe as plain file names. A dot could be taken for a compression suffix.

@@ -14,9 +14,8 @@ from stakegraph.operators.filings import (
     skipped_filings,
     usable_filings,
 )
-from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import save
-from stakegraph.sources.tables import VERSION, KeyedTable, Table
+from stakegraph.sources.tables import KeyedTable, PartitionReplacingTable, Table
 
 
 class StakeStore:
@@ -48,26 +47,15 @@ class StakeStore:
         return self._changes.read().where("share > 0").select(*PAIR, "share", "filing_id")
 
 
-class SiteTable(Table):
-    """Site rows, of which each site has only those of the newest version that contains it.
+class SiteStore:
+    """The sites' rows as last delivered.
 
-    A delivery becomes one version. It replaces all its sites at once and leaves the others' files alone.
+    A delivery becomes one version, which replaces all its sites at once and leaves the others' files alone.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, f"{SITE_ROW_SCHEMA}, replaced boolean", partition_by=["site"])
-
-    def read(self) -> DataFrame:
-        rows = self.rows(self.versions())
-        newest = save(rows.groupBy("site").agg(F.max(VERSION).alias(VERSION)))
-        return lookup(rows, newest, ["site", VERSION], "semi").drop(VERSION)
-
-
-class SiteStore:
-    """The sites' rows as last delivered."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.site_rows = SiteTable(spark, f"{path}/site_rows")
+        schema = f"{SITE_ROW_SCHEMA}, replaced boolean"
+        self.site_rows = PartitionReplacingTable(spark, f"{path}/site_rows", schema, partition_by=["site"])
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
     def open(self, site_rows: DataFrame) -> None:

@@ -1,150 +1,111 @@
-"""Outputs that readers never see half written.
-
-An output is a folder of versions. A version is written to a new subfolder and only counts once its
-marker file exists, so a stopped job leaves the output as it was and can simply be run again. A *whole*
-version replaces everything before it; any other adds to it. Nothing is overwritten or deleted, and an
-output has one writer at a time.
-"""
+"""Parquet tables that are replaced, appended to and updated one complete version at a time."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.plans.joins import lookup
-from stakegraph.plans.sized import Sized
-from stakegraph.sources.files import Files, literal_path
+from stakegraph.plans.sized import Sized, save
+from stakegraph.sources.files import literal_path
+from stakegraph.sources.outputs import VERSION, Output, Version
 
-MARKER = "_COMPLETE"
-VERSION = "output_version"
-VERSION_NAME = re.compile(VERSION + r"=(?P<number>\d{10})-(?P<extent>part|whole)-(?P<label>[^-]*)-[0-9a-f]+")
+# Tells a reader the table's columns and how its versions combine.
+DESCRIPTION = "_table.json"
 # A keyed table is rewritten as one version when it has gathered this many.
 VERSIONS_PER_COMPACTION = 32
 
 
-@dataclass(frozen=True)
-class Version:
-    path: str
-    number: int
-    whole: bool
-    label: str
-
-
-class Output:
-    """A folder of versions of any content."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self._files = Files(spark, path)
-
-    def versions(self) -> list[Version]:
-        """Return the complete versions that make up the output now, oldest first."""
-        current: list[Version] = []
-        for entry in reversed(self._files.entries(self.path)):
-            name = VERSION_NAME.fullmatch(entry.name)
-            if name and self._files.exists(f"{entry.path}/{MARKER}"):
-                current.insert(0, Version(entry.path, int(name["number"]), name["extent"] == "whole", name["label"]))
-                if current[0].whole:
-                    break
-        return current
-
-    def latest(self) -> Version | None:
-        versions = self.versions()
-        return versions[-1] if versions else None
-
-    def is_at(self, label: str) -> bool:
-        """Tell whether the latest version was made from the input that ``label`` names."""
-        latest = self.latest()
-        return bool(label) and latest is not None and latest.label == label
-
-    def publish(self, write: Callable[[str], None], *, whole: bool = True, label: str = "") -> Version:
-        """Let ``write`` fill a new folder, and make that the latest version.
-
-        A ``label`` of letters and digits names the input, such as a stream's batch. Publishing under
-        the latest version's label does nothing, so a replay takes effect only once.
-        """
-        latest = self.latest()
-        if label and latest is not None and latest.label == label:
-            return latest
-        return self._add(latest, write, whole, label)
-
-    def _add(self, latest: Version | None, write: Callable[[str], None], whole: bool, label: str) -> Version:
-        number = latest.number + 1 if latest else 0
-        path = f"{self.path}/{VERSION}={number:010d}-{'whole' if whole else 'part'}-{label}-{uuid.uuid4().hex[:12]}"
-        write(path)
-        self._files.touch(f"{path}/{MARKER}")
-        return Version(path, number, whole, label)
-
-
 class Table(Output):
-    """A Parquet table. With a ``schema`` it can also be read while it is empty or does not exist yet."""
+    """A table that consists of the rows of all its versions.
+
+    A write's ``label`` names its input, such as a stream's batch. Writing under the latest version's
+    label does nothing, so a replay takes effect only once.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
     ) -> None:
         super().__init__(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
+        self._stored = self.schema
+        self._options = {"partition_by": self._partition_by}
 
     def replace(self, df: DataFrame, label: str = "") -> Version:
-        return self.publish(lambda path: self._write(df, path), label=label)
+        return self.latest() if label and self.is_at(label) else self._write(df, True, label)
 
     def append(self, df: DataFrame, label: str = "") -> Version:
-        return self.publish(lambda path: self._write(df, path), whole=False, label=label)
+        return self.latest() if label and self.is_at(label) else self._write(df, False, label)
+
+    def compact(self) -> None:
+        """Rewrite the table as a single version, after which the older ones can be archived."""
+        latest = self.latest()
+        if latest is not None and not latest.whole:
+            self._write(self.read(), True, latest.label)
 
     def read(self) -> DataFrame:
         return self.rows(self.versions()).drop(VERSION)
 
     def rows(self, versions: Sequence[Version]) -> DataFrame:
         """Return the stored rows of some versions, with an ``output_version`` column that sorts by age."""
-        if not versions and self._schema is None:
-            raise FileNotFoundError(f"no table has been published in {self.path}")
+        schema = StructType(list(self._stored)).add(VERSION, "string")
         if not versions:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema]
-            return self.spark.range(0).select(*nulls, F.lit("").alias(VERSION))
-        reader = self.spark.read.option("basePath", self.path)
-        paths = [literal_path(version.path) for version in versions]
-        if self._schema is None:
-            return reader.parquet(*paths)
-        stored = reader.schema(StructType(list(self._schema)).add(VERSION, "string")).parquet(*paths)
+            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        stored = reader.parquet(*(literal_path(version.path) for version in versions))
         # Spark stores an empty partition value as null; the partition columns here are never null.
-        return stored.fillna("", self._partition_by).select(*self._schema.names, VERSION)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single version, after which the older ones can be archived."""
-        latest = self.latest()
-        if latest is not None and not latest.whole:
-            self._add(latest, lambda path: self._write(self.read(), path), True, latest.label)
+        return stored.fillna("", self._partition_by).select(*schema.names)
 
-    def _write(self, df: DataFrame, path: str) -> None:
-        if self._schema is not None:
-            df = df.select(*self._schema.names)
+    def _write(self, df: DataFrame, whole: bool, label: str) -> Version:
+        rows = df.select(*self._stored.names)
         if self._partition_by:
             # Rebalancing gives small partitions one file and still splits large ones over many tasks.
-            df = df.hint("rebalance", *self._partition_by)
-        df.write.partitionBy(*self._partition_by).parquet(path)
+            rows = rows.hint("rebalance", *self._partition_by)
+        description = {"kind": type(self).__name__, "schema": self.schema.jsonValue(), "options": self._options}
+
+        def write(folder: str) -> None:
+            rows.write.partitionBy(*self._partition_by).parquet(folder)
+            self.files.write_text(f"{folder}/{DESCRIPTION}", json.dumps(description))
+
+        return self.publish(write, whole=whole, label=label)
+
+
+class PartitionReplacingTable(Table):
+    """A table in which an appended version replaces the partitions that it has, and leaves the others alone."""
+
+    def read(self) -> DataFrame:
+        rows = self.rows(self.versions())
+        newest = save(rows.groupBy(*self._partition_by).agg(F.max(VERSION).alias(VERSION)))
+        return lookup(rows, newest, newest.df.columns, "semi").select(*self.schema.names)
 
 
 class KeyedTable(Table):
-    """A table with one row per ``key``, in which appended rows replace older ones.
+    """A table with one row per ``key``, so that an update only has to write the rows that it changes.
 
-    An update writes only the rows that it changes. Of a key's rows the one with the greatest ``order``
-    counts, by default the newest. If its ``deleted`` column is true, the key is gone.
+    Of a key's stored rows the one with the greatest ``order`` counts, by default the newest. If that was
+    written with a true ``deleted`` column, the key is gone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str] = (VERSION,)
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        order: Sequence[str] = (VERSION,),
     ) -> None:
-        super().__init__(spark, path, f"{schema}, deleted boolean")
+        super().__init__(spark, path, schema)
         self._key = list(key)
         self._order = list(order)
+        self._values = [name for name in self.schema.names if name not in key]
+        self._stored = StructType(list(self.schema)).add("deleted", "boolean")
+        self._options = {"key": self._key, "order": self._order}
 
     def upsert(self, df: DataFrame, label: str = "") -> None:
         self.append(df, label)
@@ -153,13 +114,12 @@ class KeyedTable(Table):
 
     def sync(self, scope: Sized, df: DataFrame, label: str = "") -> None:
         """Make ``df`` the rows that match ``scope``, writing only the insertions, updates and deletions."""
-        old = self.matching(scope)
-        values = [column for column in old.columns if column not in self._key]
-        packed = f"struct({', '.join(values)})"
-        sides = df.selectExpr(*self._key, f"{packed} AS new").join(
-            old.selectExpr(*self._key, f"{packed} AS old"), self._key, "full"
-        )
-        self.upsert(sides.where("new IS DISTINCT FROM old").selectExpr(*self._key, "new.*", "new IS NULL AS deleted"), label)
+        packed = f"struct({', '.join(self._values)})"
+        old = self.matching(scope).selectExpr(*self._key, f"{packed} AS old")
+        sides = df.selectExpr(*self._key, f"{packed} AS new").join(old, self._key, "full")
+        # A deletion keeps its old values, so that later scopes still match it.
+        changes = sides.where("new IS DISTINCT FROM old").selectExpr("*", "coalesce(new, old) AS kept")
+        self.upsert(changes.selectExpr(*self._key, "kept.*", "new IS NULL AS deleted"), label)
 
     def read(self) -> DataFrame:
         return self._current(self.rows(self.versions()))
@@ -169,13 +129,12 @@ class KeyedTable(Table):
         return self._current(lookup(self.rows(self.versions()), scope, scope.df.columns, "semi"))
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self._schema.names if name not in self._key]
-        winner = f"max_by(struct({', '.join(values)}), struct({', '.join(self._order)})) AS winner"
-        current = rows.groupBy(*self._key).agg(F.expr(winner)).select(*self._key, "winner.*")
-        return current.where("NOT deleted").select(*self._schema.names).drop("deleted")
+        winner = f"max_by(struct({', '.join(self._values)}, deleted), struct({', '.join(self._order)}))"
+        current = summarize(rows, self._key, winner=winner).select(*self._key, "winner.*")
+        return current.where("NOT deleted").select(*self.schema.names)
 
-    def _write(self, df: DataFrame, path: str) -> None:
-        super()._write(df if "deleted" in df.columns else df.selectExpr("*", "false AS deleted"), path)
+    def _write(self, df: DataFrame, whole: bool, label: str) -> Version:
+        return super()._write(df if "deleted" in df.columns else df.selectExpr("*", "false AS deleted"), whole, label)
 
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -185,6 +144,13 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that a job has published, or else plain Parquet."""
-    table = Table(spark, path)
-    return table.read() if table.latest() else spark.read.parquet(path)
+    """Read the current rows of any table that a job has published, or else plain Parquet."""
+    output = Output(spark, path)
+    latest = output.latest()
+    if latest is None:
+        if any(entry.name.startswith(f"{VERSION}=") for entry in output.files.entries(path)):
+            raise FileNotFoundError(f"the table at {path} has no complete version yet")
+        return spark.read.parquet(path)
+    description = json.loads(output.files.read_text(f"{latest.path}/{DESCRIPTION}"))
+    kind = {kind.__name__: kind for kind in (Table, PartitionReplacingTable, KeyedTable)}[description["kind"]]
+    return kind(spark, path, StructType.fromJson(description["schema"]), **description["options"]).read()

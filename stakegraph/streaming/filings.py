@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import SHARE
 from stakegraph.functions.times import MICROS_PER_HOUR, utc_date
 from stakegraph.operators.filings import CHANGE_SCHEMA, PAIR, majority_crossings, opening_changes, usable_filings
@@ -86,14 +86,16 @@ class FilingActivity(StreamJob):
     A ledger of the filings counted so far recognises copies, however far apart they arrive.
     """
 
+    LEDGER_SCHEMA = "filing_id bigint, dst bigint, effective_day date, late boolean"
+    COUNTS_SCHEMA = "effective_day date, site string, filings bigint, late_filings bigint"
+
     def __init__(self, companies: DataFrame, output: str, late_after_hours: int = 168) -> None:
         super().__init__(output)
         spark = companies.sparkSession
         self._homes = measure(companies.selectExpr("id AS dst", "site"))
         self._allowed_delay = late_after_hours * MICROS_PER_HOUR
-        self._ledger = Table(spark, f"{output}/ledger", "filing_id bigint, dst bigint, effective_day date, late boolean")
-        schema = "effective_day date, site string, filings bigint, late_filings bigint"
-        self.counts = KeyedTable(spark, f"{output}/counts", schema, ["effective_day", "site"])
+        self._ledger = Table(spark, f"{output}/ledger", self.LEDGER_SCHEMA)
+        self.counts = KeyedTable(spark, f"{output}/counts", self.COUNTS_SCHEMA, ["effective_day", "site"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("effective_at IS NOT NULL").selectExpr(
@@ -108,11 +110,9 @@ class FilingActivity(StreamJob):
         seen = arrived.narrowed(lookup(self._ledger.read(), arrived.select("filing_id"), ["filing_id"], "semi"))
         new = self._ledger.rows([self._ledger.append(lookup(arrived, seen, ["filing_id"], "anti"), label)])
         placed = lookup(arrived.narrowed(new), self._homes, ["dst"], "left").fillna(UNASSIGNED, ["site"])
-        added = save(_add_up(placed.selectExpr("effective_day", "site", "1L AS filings", "bigint(late) AS late_filings")))
+        added = save(_add_up(placed.selectExpr("*", "1L AS filings", "bigint(late) AS late_filings")))
         self.counts.upsert(_add_up(added.df.union(self.counts.matching(added.select("effective_day", "site")))), label)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("effective_day", "site").agg(
-        F.expr("sum(filings) AS filings"), F.expr("sum(late_filings) AS late_filings")
-    )
+    return summarize(counts, ["effective_day", "site"], filings="sum(filings)", late_filings="sum(late_filings)")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import SHARE, USABLE_LOT, as_share, total
 from stakegraph.operators.control import control_pairs
 from stakegraph.operators.marks import mark_rule
@@ -36,7 +37,7 @@ class CompanyMarks(StreamJob):
             "share",
         )
         share = total("if(total = 'holds', 0, share)")
-        return entries.groupBy("total", "id", "holder").agg(F.expr(f"{share} AS share"))
+        return summarize(entries, ["total", "id", "holder"], share=share)
 
     def update(self, batch: DataFrame, label: str) -> None:
         totals = batch.selectExpr(

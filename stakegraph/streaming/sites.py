@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.lines import QUARANTINE_SCHEMA, SITE_ROW_SCHEMA, parse_lines, rejected_lines, valid_rows
-from stakegraph.functions.shares import SHARE
+from stakegraph.functions.shares import LOT_SCHEMA
 from stakegraph.operators.audits import twin_counts
 from stakegraph.plans.sized import save
 from stakegraph.sources.tables import KeyedTable, Table
@@ -32,7 +32,7 @@ class SiteIngest(StreamJob):
         """Count the lines so far, and add up their shares, per site and kind; invalid ones are ``rejected``."""
         valid = self.site_rows.read().selectExpr("site", "kind", "1L AS copies", "share")
         lines = valid.union(self.quarantine.read().selectExpr("site", "'rejected'", "copies", "NULL"))
-        return lines.groupBy("site", "kind").agg(F.expr("sum(copies) AS line_count"), F.expr("sum(share) AS total_share"))
+        return summarize(lines, ["site", "kind"], line_count="sum(copies)", total_share="sum(share)")
 
 
 class TwinMatching(StreamJob):
@@ -43,7 +43,7 @@ class TwinMatching(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(output)
-        schema = f"src bigint, dst bigint, share {SHARE}, confirmed bigint, waiting_v bigint, waiting_i bigint"
+        schema = f"{LOT_SCHEMA}, confirmed bigint, waiting_v bigint, waiting_i bigint"
         self.lots = KeyedTable(spark, f"{output}/lots", schema, ["src", "dst", "share"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

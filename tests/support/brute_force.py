@@ -53,25 +53,44 @@ def totals_held(stakes):
 def interests(stakes, owners):
     """Solve each owner's linear system, leaving out the stakes that lead back to the owner."""
     held = totals_held(stakes)
-    weights = holdings_by_holder({pair: float(share / max(1, held[pair[1]])) for pair, share in stakes.items() if share})
+    scaled = {pair: float(share / max(1, held[pair[1]])) for pair, share in stakes.items() if share}
+    weights = holdings_by_holder(scaled)
     found = {}
     for owner in owners:
         index = {company: position for position, company in enumerate([owner, *reachable(weights, owner)])}
-        system = np.eye(len(index))
-        for src in index:
-            for dst, weight in weights.get(src, {}).items():
-                if dst != owner:
-                    system[index[dst], index[src]] -= weight
-        solution = np.linalg.solve(system, np.eye(len(index), 1)).ravel()
+        links = [
+            (index[src], index[dst], weight)
+            for src in index
+            for dst, weight in weights.get(src, {}).items()
+            if dst != owner
+        ]
+        solution = _solve(links, len(index))
         found |= {(owner, company): solution[position] for company, position in index.items() if position}
     return found
 
 
+def _columns(links):
+    return (np.array([link[part] for link in links], kind) for part, kind in enumerate([int, int, float]))
+
+
+def _solve(links, size):
+    """Return what arrives everywhere from one unit at position 0; a system too large to invert is iterated."""
+    src, dst, weight = _columns(links)
+    solution = start = np.eye(size, 1).ravel()
+    if size <= 1000:
+        system = np.eye(size)
+        system[dst, src] -= weight
+        return np.linalg.solve(system, start)
+    for _ in range(1000):
+        solution = start + np.bincount(dst, weight * solution[src], size)
+    return solution
+
+
 def influence(stakes, damping=0.85):
     held = totals_held(stakes)
     index = {company: position for position, company in enumerate({end for pair in stakes for end in pair})}
     links = [(index[src], index[dst], float(share / held[dst])) for (src, dst), share in stakes.items() if share]
-    holder, company, weight = (np.array([link[part] for link in links], kind) for part, kind in enumerate([int, int, float]))
+    holder, company, weight = _columns(links)
     count = max(len(index), 1)
     scores = np.full(count, 1 / count)
     for _ in range(300):

@@ -43,7 +43,8 @@ def table(spark, rows, schema):
 
 
 def parse_lots(text):
-    return [(int(src), int(dst), Decimal(share), *rest) for src, dst, share, *rest in (lot.split(",") for lot in text.split())]
+    fields = (lot.split(",") for lot in text.split())
+    return [(int(src), int(dst), Decimal(share), *rest) for src, dst, share, *rest in fields]
 
 
 def lots(spark, text):
@@ -77,10 +78,10 @@ def write_site_folder(folder, sites):
     return str(folder)
 
 
-def write_folder(folder, tables):
+def write_folder(folder, tables, leave_out=()):
     """Write a data folder; the tables that are not given are empty."""
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), Path(folder) / f"{name}.parquet")
+    for name in SCHEMAS.keys() - set(leave_out):
+        pq.write_table(arrow_table(tables.get(name, []), SCHEMAS[name]), Path(folder) / f"{name}.parquet")
     return str(folder)
 
 
@@ -96,7 +97,8 @@ def tangled_tables(seed, networks=70):
     tables["site_lines"] = [
         (site, ",".join(map(str, rest))) for site, *rest in tables["site_rows"] if site not in ("south", "")
     ]
-    tables["site_lines"] += [("south", ""), ("south", "src,dst,share,kind"), ("north", ""), ("north", "+1,011,.6,Normal")]
+    tables["site_lines"] += [("south", ""), ("south", "src,dst,share,kind")]
+    tables["site_lines"] += [("north", ""), ("north", "+1,011,.6,Normal")]
     for name in ("holdings", "site_rows", "site_lines", "stake_filings", "watchlist", "voting_pacts"):
         tables[name] += rng.sample(tables[name], len(tables[name]) // 12)
         rng.shuffle(tables[name])
@@ -128,16 +130,17 @@ def _add_network(rng, members, tables):
         for _ in range(rng.choice([0, 0, 0, 1, 3])):
             effective = moment()
             received = effective + timedelta(hours=168, microseconds=rng.choice([-1, 0, 1]))
-            filing = (rng.choice([src, src, company()]), dst, share(), effective if rng.random() < 0.95 else None, received)
-            tables["stake_filings"].append((next_id("stake_filings"), *filing))
+            filing = (rng.choice([src, src, company()]), dst, share(), effective if rng.random() < 0.95 else None)
+            tables["stake_filings"].append((next_id("stake_filings"), *filing, received))
         tables["proposed_deals"].append((next_id("proposed_deals"), company(), src, dst, rng.choice([size, share()])))
     for member in members:
         if rng.random() < 0.9:
-            details = (rng.choice([homes[member]] * 9 + [None]), f'"A & B" <{member}>', rng.choice([None, Decimal("10.25")]))
-            tables["companies"].append((member, *details))
+            home, assets = rng.choice([homes[member]] * 9 + [None]), rng.choice([None, Decimal("10.25")])
+            tables["companies"].append((member, home, f'"A & B" <{member}>', assets))
         for _ in range(3):
             tables["control_questions"].append((next_id("control_questions"), company(), company(), moment()))
-    tables["control_questions"].append((next_id("control_questions"), 10**12, rng.choice([10**12, company()]), moment()))
+    about_stranger = (10**12, rng.choice([10**12, company()]), moment())
+    tables["control_questions"].append((next_id("control_questions"), *about_stranger))
     tables["watchlist"] += [(company(),) for _ in range(rng.randint(0, 3))]
     for pact in (next_id("voting_pacts"), next_id("voting_pacts") + 1):
         tables["voting_pacts"] += [(pact, company()) for _ in range(rng.randint(1, 3))]

@@ -40,11 +40,15 @@ def check(name, result, folder):
     expected = folder.defined(name)
     assert result.column_names == expected.column_names
     assert [_plain(column.type) for column in result.schema] == [_plain(column.type) for column in expected.schema]
-    actual_rows, expected_rows = (Counter(tuple(row.values()) for row in side.to_pylist()) for side in (result, expected))
+    actual_rows, expected_rows = _row_counts(result), _row_counts(expected)
     extra, missing = list(actual_rows - expected_rows)[:5], list(expected_rows - actual_rows)[:5]
     assert (extra, missing) == ([], [])
 
 
+def _row_counts(table):
+    return Counter(tuple(row.values()) for row in table.to_pylist())
+
+
 def _plain(arrow_type):
     return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
 
@@ -57,7 +61,8 @@ def _keyed(rows, *key):
 
 def _usable_site_rows(folder):
     by_site = defaultdict(list)
-    for site, *lot in folder.rows("FROM site_rows WHERE src <> dst AND share BETWEEN 0 AND 1 AND kind IN ('N', 'V', 'I')"):
+    usable = "src <> dst AND share BETWEEN 0 AND 1 AND kind IN ('N', 'V', 'I')"
+    for site, *lot in folder.rows(f"FROM site_rows WHERE {usable}"):
         by_site[site].append(lot)
     return by_site
 
@@ -130,14 +135,16 @@ def check_learn_control_screen(rows, folder):
     labels = {pair: row["controls"] for pair, row in _keyed(rows, "source", "target").items()}
     assert labels == {pair: verdict for pair, verdict in verdicts.items() if None not in pair and pair[0] != pair[1]}
     assert all(row["held_out"] == (row["target"] % 5 == 0) and 0 <= row["score"] <= 1 for row in rows)
-    yes, no = ([row["score"] for row in rows if row["held_out"] and row["controls"] == label] for label in (True, False))
+    held_out = [row for row in rows if row["held_out"]]
+    yes, no = ([row["score"] for row in held_out if row["controls"] == label] for label in (True, False))
     if min(len(yes), len(no)) >= 30:
         assert (1 + np.sign(np.subtract.outer(yes, no)).mean()) / 2 >= 0.7
 
 
 def check_learn_missing_shares(rows, folder):
     held_out = {pair: share for pair, share in folder.stakes.items() if pair[0] % 10 == pair[1] % 10}
-    unknown = set(folder.rows("SELECT src, dst FROM holdings WHERE share IS NULL AND src <> dst")) - folder.stakes.keys()
+    blank = folder.rows("SELECT src, dst FROM holdings WHERE share IS NULL AND src <> dst")
+    unknown = set(blank) - folder.stakes.keys()
     found = _keyed(rows, "src", "dst")
     assert {pair: row["share"] for pair, row in found.items()} == held_out | dict.fromkeys(unknown)
     assert all(0 <= row["estimate"] <= 1 for row in rows)
@@ -152,7 +159,8 @@ def check_cluster_ownership_structures(rows, folder):
     for (_, dst), share in sorted(folder.stakes.items(), key=lambda item: -item[1]):
         shares[dst].append(share)
     expected = {dst: [min(sum(part), 1) for part in (held[:1], held[1:2], held[2:])] for dst, held in shares.items()}
-    features = {key: [row["top_share"], row["second_share"], row["other_share"]] for key, row in _keyed(rows, "id").items()}
+    names = ("top_share", "second_share", "other_share")
+    features = {company: [row[name] for name in names] for company, row in _keyed(rows, "id").items()}
     assert features == expected
     if not rows:
         return
@@ -182,7 +190,8 @@ def check_score_unusual_groups(rows, folder):
     assert sizes(rows) == sizes(folder.defined("group_summary").to_pylist())
     by_score = sorted(rows, key=lambda row: (-row["score"], row["head"]))
     assert [row["rank"] for row in by_score] == list(range(1, len(rows) + 1))
-    traits = np.array([[row[name] for name in ("depth", "ring_companies", "thin_majorities", "site_count")] for row in rows])
+    names = ("depth", "ring_companies", "thin_majorities", "site_count")
+    traits = np.array([[row[name] for name in names] for row in rows])
     for row, own in zip(rows, traits, strict=True):
         assert row["score"] == pytest.approx(-np.log2((traits >= own).mean(0)).sum(), abs=1e-5)
 
