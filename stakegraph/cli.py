@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query)}")
         return
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("stakegraph").setLevel(logging.INFO)
+    logging.getLogger("stakegraph").setLevel(logging.DEBUG if options.verbose else logging.INFO)
     options.run(build_session(options.master), options).show(truncate=False)
 
 
@@ -41,6 +41,11 @@ def _verdicts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.answer(read_table(spark, options.questions), options.skip_pruning)
 
 
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    counts = SiteFolderJob(spark, options.folder, options.output).inspect(options.source, options.target)
+    return counts.orderBy("site", "step")
+
+
 def _control(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     stakes = consolidate_stakes(as_lots(read_table(spark, options.holdings)))
     return controls(stakes, options.source, options.target, options.threshold)
@@ -72,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="stakegraph", description="Company control over ownership graphs.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    parser.add_argument("--verbose", action="store_true", help="log the size of every step")
     commands = parser.add_subparsers(dest="command", required=True)
 
     verdict = commands.add_parser("verdict", parents=[delivery, pair], help="decide one pair from site files")
@@ -83,6 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     verdicts.add_argument("output", help="where to publish the verdicts; a restart resumes from there")
     verdicts.set_defaults(run=_verdicts)
 
+    inspection = commands.add_parser("inspect", parents=[pair], help="show how each site's graph reduces")
+    inspection.add_argument("folder", help="a folder of site files")
+    inspection.add_argument("output", help="where to publish the counts, the trace and the GEXF documents")
+    inspection.set_defaults(run=_inspect)
+
     control = commands.add_parser("control", parents=[pair], help="decide one pair from an unsplit register")
     control.add_argument("holdings", help="a Parquet table with src, dst and share columns")
     control.add_argument("--threshold", default="0.5", help="the share that control must exceed")

@@ -9,15 +9,24 @@ import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakegraph.functions.lines import QUARANTINE_SCHEMA, SITE_ROW_SCHEMA, parse_lines, rejected_lines, valid_rows
 from stakegraph.functions.shares import LOT_SCHEMA
+from stakegraph.jobs.exports import export_graphs
 from stakegraph.operators.control import DEFAULT_SOURCE, DEFAULT_TARGET, control_pairs
-from stakegraph.operators.sites import merge_sites, questioned_companies, reduce_for_merge
+from stakegraph.operators.reduction import reduction_counts, reduction_trace
+from stakegraph.operators.sites import (
+    BY_SITE,
+    merge_sites,
+    protected_by_site,
+    questioned_companies,
+    reduce_for_merge,
+    site_stakes,
+)
+from stakegraph.plans.sized import save
 from stakegraph.sources.site_files import delivery_fingerprint, read_site_lines
-from stakegraph.sources.tables import Table
+from stakegraph.sources.tables import Table, publish_table
 
 logger = logging.getLogger(__name__)
 
@@ -39,11 +48,7 @@ class SiteFolderJob:
 
     def answer(self, questions: DataFrame, skip_pruning: bool = False) -> DataFrame:
         """Publish and return the ``questions``, rows with a ``source`` and a ``target``, with ``controls``."""
-        delivery = delivery_fingerprint(self._spark, self._folder)
-        parsed = parse_lines(read_site_lines(self._spark, self._folder))
-        self.site_rows.replace(valid_rows(parsed), delivery)
-        self.quarantine.replace(rejected_lines(parsed), delivery)
-
+        delivery = self._load()
         asked = questions.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(28,0)))").first()
         run = hashlib.sha256(repr((delivery, tuple(asked), skip_pruning)).encode()).hexdigest()[:16]
         if not self.reduced_sites.is_at(run):
@@ -60,11 +65,29 @@ class SiteFolderJob:
         self, source: int = DEFAULT_SOURCE, target: int = DEFAULT_TARGET, skip_pruning: bool = False
     ) -> DataFrame:
         """Return one row: whether ``source`` controls ``target``, and how many lines were valid and not."""
-        question = self._spark.range(1, numPartitions=1).select(
-            F.lit(source).cast("bigint").alias("source"), F.lit(target).cast("bigint").alias("target")
-        )
-        verdict = self.answer(question, skip_pruning)
+        verdict = self.answer(self._question(source, target), skip_pruning)
         logger.info("%d %s %d", source, "controls" if verdict.first().controls else "does not control", target)
         valid = self.site_rows.read().count()
         rejected = self.quarantine.read().selectExpr("coalesce(sum(copies), 0)").first()[0]
         return verdict.selectExpr("*", f"{valid}L AS valid_lines", f"{rejected}L AS rejected_lines")
+
+    def inspect(self, source: int = DEFAULT_SOURCE, target: int = DEFAULT_TARGET) -> DataFrame:
+        """Publish each site's marked graph and the trace and counts of its full reduction; return the counts."""
+        self._load()
+        site_rows = self.site_rows.read()
+        stakes = save(site_stakes(site_rows))
+        protected = save(protected_by_site(site_rows, questioned_companies(self._question(source, target)))).df
+        export_graphs(stakes, protected, f"{self._output}/site_graphs", BY_SITE)
+        publish_table(reduction_trace(stakes, protected, BY_SITE), f"{self._output}/trace")
+        return publish_table(reduction_counts(stakes, protected, BY_SITE), f"{self._output}/counts")
+
+    def _load(self) -> str:
+        """Store the delivery's valid lines apart from the others, and return its fingerprint."""
+        delivery = delivery_fingerprint(self._spark, self._folder)
+        parsed = parse_lines(read_site_lines(self._spark, self._folder))
+        self.site_rows.replace(valid_rows(parsed), delivery)
+        self.quarantine.replace(rejected_lines(parsed), delivery)
+        return delivery
+
+    def _question(self, source: int, target: int) -> DataFrame:
+        return self._spark.sql("SELECT bigint(?) AS source, bigint(?) AS target", [source, target])

@@ -29,7 +29,8 @@ def chain_tops(parents: Sized, by: Sequence[str] = ()) -> Sized:
             "least(smallest, next_smallest) AS smallest",
             "coalesce(goes_on AND smallest <> next_smallest, false) AS climbing",
         )
-        state = save(climbed.union(state.df.where("NOT climbing")), state, flags=["climbing"])
+        previous, state = state, save(climbed.union(state.df.where("NOT climbing")), state, flags=["climbing"])
+        previous.discard()
         climbing = state.only("climbing")
     return state.select(*by, "id", "top")
 

@@ -102,7 +102,8 @@ def _pivots(links: Sized) -> Sized:
         heard = lookup(listeners, news, ["downwards", "speaker"]).selectExpr(*key, "pivot", "NULL AS old")
         offers = heard.union(state.df.selectExpr(*key, "pivot", "pivot AS old"))
         updated = summarize(offers, key, pivot=FIRST_RANKED, fresh=f"{FIRST_RANKED} <> max(old)")
-        state = save(updated, state, flags=["fresh"])
+        previous, state = state, save(updated, state, flags=["fresh"])
+        previous.discard()
     sides = summarize(state.df, ["id"], above="max_by(pivot, downwards)", below="min_by(pivot, downwards)")
     return save(sides, state)
 

@@ -7,6 +7,7 @@ unscaled. A *reduction* prunes until nothing is removable, contracts once, and s
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
@@ -25,10 +26,16 @@ from stakegraph.plans.sized import TASK_ROWS, Pile, Rows, Sized, save, saved
 PRUNE = "prune"
 CONTRACT = "contract"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stage:
-    """The graph at one point of a reduction, with the ``phase`` that led here and what it ``removed``."""
+    """The graph at one point of a reduction, with the ``phase`` that led here and what it ``removed``.
+
+    Each stage saves its assessed ``companies``. Its ``stakes`` are a filter on the ``saved_stakes``, which
+    are only written again when a step has changed or halved them.
+    """
 
     stakes: DataFrame
     companies: Sized
@@ -45,10 +52,6 @@ class Stage:
         limit, stakes = majority(threshold), saved(stakes)
         return cls(stakes.df, _assess(stakes.df, protected, by, limit, stakes), by, limit, stakes)
 
-    @property
-    def stake_count(self) -> int:
-        return self.companies.totals["stakes"]
-
     def tops(self) -> Sized:
         """Return the top of the parent chain of every company that has a parent."""
         return chain_tops(self.companies.only("foldable"), self.by)
@@ -83,6 +86,7 @@ class Stage:
     def _next(self, phase: str, removed: Sized, stakes: DataFrame, base: Sized) -> Stage:
         after = self.companies if base is self.saved_stakes else base
         companies = _assess(stakes, self.companies.df.where("mark = 'X'"), self.by, self.threshold, after)
+        logger.debug("%s left %d companies and %d stakes", phase, companies.rows, companies.totals["stakes"])
         return replace(self, stakes=stakes, companies=companies, saved_stakes=base, phase=phase, removed=removed.df)
 
 
@@ -112,7 +116,12 @@ def reduction_stages(stage: Stage, phases: Sequence[str] = (PRUNE, CONTRACT)) ->
 
 
 def _final_stakes(stage: Stage, phases: Sequence[str]) -> DataFrame:
+    given = stage.saved_stakes
     for later in reduction_stages(stage, phases):
+        if later.saved_stakes is not stage.saved_stakes:
+            stage.companies.discard()
+            if stage.saved_stakes is not given:
+                stage.saved_stakes.discard()
         stage = later
     return stage.stakes
 
@@ -179,14 +188,22 @@ def reduce_while_it_pays(stage: Stage, phases: Sequence[str], min_gain: float =
             return stage.stakes
 
 
-def reduction_trace(stakes: Rows, protected: DataFrame | None = None, threshold: Threshold = HALF) -> DataFrame:
-    """List each company that a reduction prunes or folds, with the ``step`` (from 1) and its ``phase``."""
-    first = Stage.of(stakes, protected, threshold=threshold)
-    trace = Pile()
-    trace.add(first.companies.df.selectExpr("0 AS step", "'' AS phase", "id").where("false"))
+def reduction_trace(
+    stakes: Rows, protected: DataFrame | None = None, by: Sequence[str] = (), threshold: Threshold = HALF
+) -> DataFrame:
+    """List each company that a reduction prunes or folds, with its graph's ``step`` (from 1) and the ``phase``."""
+    first = Stage.of(stakes, protected, by, threshold)
+    removals = Pile()
+    removals.add(first.companies.df.selectExpr(*by, "0 AS step", "'' AS phase", "id").where("false"))
     for step, stage in islice(enumerate(reduction_stages(first)), 1, None):
-        trace.add(stage.removed.selectExpr(f"{step} AS step", f"'{stage.phase}' AS phase", "id"))
-    return trace.all()
+        removals.add(stage.removed.selectExpr(*by, f"{step} AS step", f"'{stage.phase}' AS phase", "id"))
+    if not by:
+        return removals.all()
+    # A graph with nothing left to prune waits for the others, and those steps do not count for it.
+    trace = save(removals.all().hint("rebalance"))
+    own_step = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY step) AS own_step"
+    numbers = save(trace.distinct(*by, "step").df.selectExpr("*", own_step), trace)
+    return lookup(trace, numbers, [*by, "step"]).selectExpr(*by, "own_step AS step", "phase", "id")
 
 
 def reduction_counts(

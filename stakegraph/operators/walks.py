@@ -11,8 +11,8 @@ from stakegraph.plans.sized import TASK_ROWS, Pile, Sized, save
 # Steps come in blocks. What still moves in the last steps of a block is taken to be circling.
 BLOCK_STEPS = 10
 LAST_STEPS = 4
-# Squaring ends once a pass adds less than this fraction to every amount.
-SETTLED = 1e-4
+# Squaring ends once a pass adds less than this fraction to every amount; the rest is about its square.
+SETTLED = 3e-3
 # Far below anything that nine-place shares can add up to; it only keeps products from underflowing.
 VANISHING = 1e-30
 

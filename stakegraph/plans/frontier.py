@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,8 @@ RETIRE_AT_SHRINKAGE = 2
 # A large state is no longer rewritten once it has this many rows for each one in the frontier.
 PARK_AT_RATIO = 200
 
+logger = logging.getLogger(__name__)
+
 Advance = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -39,6 +41,7 @@ def search(start: DataFrame, links: Sized, scope: Sequence[str], carry: Sequence
 
         while all(state.totals[flag] for flag in flags):
             frontier, known = state.only("fresh"), state.df
+            logger.debug("following %d of %d rows", frontier.rows, state.rows)
             if state.rows >= PARK_AT_RATIO * frontier.rows and not can_broadcast(state):
                 untouched, state = _finish_sparsely(state, scope, follow, advance)
                 finished.append(untouched)
@@ -46,18 +49,21 @@ def search(start: DataFrame, links: Sized, scope: Sequence[str], carry: Sequence
             if "awaited" in flags and frontier.rows > TASK_ROWS:
                 frontier = frontier.narrowed(lookup(frontier, _keys(state.only("awaited"), scope), scope, "semi"))
             peak = max(peak, frontier.rows)
-            if scope and state.rows > 2 * TASK_ROWS and peak >= RETIRE_AT_SHRINKAGE * frontier.rows:
+            retiring = scope and state.rows > 2 * TASK_ROWS and peak >= RETIRE_AT_SHRINKAGE * frontier.rows
+            if retiring:
                 running = _keys(frontier, scope)
                 finished.append(state.narrowed(lookup(state, running, scope, "anti")))
                 known, peak = lookup(state, running, scope, "semi"), frontier.rows
-            state = save(advance(known, follow(frontier)), state, flags=flags)
+            previous, state = state, save(advance(known, follow(frontier)), state, flags=flags)
+            if not retiring:
+                previous.discard()
     parts = [*finished, state]
-    return replace(
-        state,
+    return Sized(
         df=union_all(part.df for part in parts).drop(*flags),
         rows=sum(part.rows for part in parts),
         widest_row=max(part.widest_row for part in parts),
         total_bytes=sum(part.total_bytes for part in parts),
+        checkpoints=state.checkpoints,
     )
 
 
@@ -72,6 +78,7 @@ def _finish_sparsely(
         reached = _keys(joined.select(*scope, "dst AS company"), keys)
         woken = lookup(parked, reached.narrowed(lookup(reached, touched.select(*keys), keys, "anti")), keys, "semi")
         touched = save(advance(touched.df.unionByName(woken), joined.df), joined, flags=["fresh"])
+        joined.discard()
     return parked.narrowed(lookup(parked, touched.select(*keys), keys, "anti")), touched
 
 

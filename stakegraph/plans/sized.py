@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.plans.workspace import checkpoint_folder, new_folder
+from stakegraph.plans.workspace import StepFolder, checkpoint_folder
 
 # A checkpoint has the lower fixed cost and Parquet the lower cost per row; they break even here.
 CHECKPOINT_ROWS = 500_000
@@ -37,7 +37,11 @@ STEP_SETTINGS = {
 
 @dataclass(frozen=True)
 class Sized:
-    """A DataFrame of flat columns with measured upper bounds on its size."""
+    """A DataFrame of flat columns with measured upper bounds on its size.
+
+    ``totals`` has everything that was measured, and ``checkpoints`` counts the steps since the last
+    written table. The methods give lazy views that keep the bounds.
+    """
 
     df: DataFrame
     rows: int
@@ -45,6 +49,7 @@ class Sized:
     total_bytes: int
     totals: Mapping[str, Any] = field(default_factory=dict)
     checkpoints: int = 0
+    folder: StepFolder | None = None
 
     @property
     def bytes(self) -> int:
@@ -52,7 +57,7 @@ class Sized:
 
     def narrowed(self, df: DataFrame) -> Sized:
         """Give these bounds to ``df``, which has at most one row of like width per row here."""
-        return replace(self, df=df)
+        return replace(self, df=df, folder=None)
 
     def select(self, *expressions: str) -> Sized:
         return self.narrowed(self.df.selectExpr(*expressions))
@@ -68,7 +73,12 @@ class Sized:
 
     def only(self, flag: str) -> Sized:
         """Return the rows in which a counted boolean column is true, with that count."""
-        return replace(self, df=self.df.where(flag), rows=self.totals[flag])
+        return replace(self.where(flag), rows=self.totals[flag])
+
+    def discard(self) -> None:
+        """Free the table that ``save`` wrote, once nothing reads it any more. Views of it own nothing."""
+        if self.folder is not None:
+            self.folder.remove()
 
 
 Rows = DataFrame | Sized
@@ -83,23 +93,24 @@ def save(df: DataFrame, after: Sized | None = None, *, flags: Sequence[str] = ()
     spark = df.sparkSession
     observation = Observation()
     observed = df.observe(observation, *map(F.expr, _measures(df, flags, totals)))
+    is_small_step = after is not None and after.rows <= CHECKPOINT_ROWS and after.checkpoints < CHECKPOINTS_IN_A_ROW
     with _step_settings(spark):
-        if after is not None and after.rows <= CHECKPOINT_ROWS and after.checkpoints < CHECKPOINTS_IN_A_ROW:
+        if is_small_step:
             checkpoint_folder(spark)
-            stored, checkpoints = observed.checkpoint(), after.checkpoints + 1
+            stored, folder = observed.checkpoint(), None
         else:
-            path = new_folder(spark, "step")
-            observed.write.parquet(path)
-            stored, checkpoints = spark.read.schema(df.schema).parquet(path), 0
-    measured = observation.get
-    if measured["row_count"] <= CHECKPOINT_ROWS:
-        stored = stored.coalesce(measured["row_count"] // TASK_ROWS + 1)
-    return _sized(stored, measured, checkpoints)
+            folder = StepFolder(spark)
+            observed.write.parquet(folder.path)
+            stored = spark.read.schema(df.schema).parquet(folder.path)
+    step = _sized(stored, observation.get)
+    if step.rows <= CHECKPOINT_ROWS:
+        stored = stored.coalesce(step.rows // TASK_ROWS + 1)
+    return replace(step, df=stored, checkpoints=after.checkpoints + 1 if is_small_step else 0, folder=folder)
 
 
 def measure(df: DataFrame, **totals: str) -> Sized:
     """Measure a DataFrame that is cheap to read again, such as an input table, without copying it."""
-    return _sized(df, df.selectExpr(*_measures(df, (), totals)).first().asDict(), checkpoints=0)
+    return _sized(df, df.selectExpr(*_measures(df, (), totals)).first().asDict())
 
 
 def saved(rows: Rows) -> Sized:
@@ -158,5 +169,5 @@ def _measures(df: DataFrame, flags: Sequence[str], totals: Mapping[str, str]) ->
     ]
 
 
-def _sized(df: DataFrame, measured: Mapping[str, Any], checkpoints: int) -> Sized:
-    return Sized(df, measured["row_count"], measured["widest_row"], measured["total_bytes"], measured, checkpoints)
+def _sized(df: DataFrame, measured: Mapping[str, Any]) -> Sized:
+    return Sized(df, measured["row_count"], measured["widest_row"], measured["total_bytes"], measured)

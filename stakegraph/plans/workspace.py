@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+from stakegraph.sources.files import Files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scratch_folders: ContextVar[list[StepFolder] | None] = ContextVar("scratch_folders", default=None)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return this application's own folder under ``spark.checkpoint.dir``.
@@ -19,8 +28,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
     executor that wrote them. Only a local session falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _temporary_folder(context.master))
+    configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if current is not None and (not configured or posixpath.normpath(urlparse(configured).path or "/") in current):
+        return current
+    context.setCheckpointDir(configured or _temporary_folder(context.master))
     return context.getCheckpointDir()
 
 
@@ -34,6 +45,36 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "output")
 
 
+class StepFolder:
+    """The folder of one intermediate table. It picks its own new name, so it can only ever remove itself."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._path = new_folder(spark, "step")
+        if (scratch_folders := _scratch_folders.get()) is not None:
+            scratch_folders.append(self)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        Files(self._spark, self._path).remove(self._path)
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove, at the end of the block, the intermediate tables that were saved within it."""
+    folders: list[StepFolder] = []
+    token = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors of {master} share")

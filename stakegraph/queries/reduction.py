@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakegraph.jobs import exports
 from stakegraph.operators import reduction
 from stakegraph.plans.workspace import output_folder
-from stakegraph.sources import documents
 from stakegraph.sources.inputs import Inputs
 from stakegraph.sources.tables import publish_table
 
@@ -49,14 +49,7 @@ def reduction_trace(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def export_prune_rounds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the graph before pruning and after each pass as GEXF documents (``pruning``); return the stakes."""
-    stakes, marks, passes = reduction.pruning_history(*_protected_graph(spark, data_dir))
-    documents.write_document(
-        documents.gexf_lines(stakes, marks, by=["round"]),
-        documents.GEXF,
-        f"{output_folder(spark, output)}/pruning",
-        documents=spark.range(passes + 1, numPartitions=1).selectExpr("int(id) AS round"),
-    )
-    return stakes
+    return exports.export_pruning(*_protected_graph(spark, data_dir), f"{output_folder(spark, output)}/pruning")
 
 
 def _protected_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakegraph.jobs import exports
 from stakegraph.operators import marks, stakes
 from stakegraph.plans.sized import save
 from stakegraph.plans.workspace import output_folder
-from stakegraph.sources import documents
 from stakegraph.sources.inputs import Inputs
 from stakegraph.sources.tables import publish_table
 
@@ -68,18 +68,11 @@ def holding_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_gexf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the marked graph as a GEXF document (``gexf``), and return its node and edge lines."""
-    lines = documents.gexf_lines(*_marked_graph(Inputs(spark, data_dir)))
-    documents.write_document(lines, documents.GEXF, f"{output_folder(spark, output)}/gexf")
-    return lines
+    inputs = Inputs(spark, data_dir)
+    return exports.export_graphs(inputs.stakes(), inputs.table("watchlist"), f"{output_folder(spark, output)}/gexf")
 
 
 def holdings_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish a readable listing of all stakes and marks (``report``), and return its lines."""
-    lines = documents.report_lines(*_marked_graph(Inputs(spark, data_dir)))
-    documents.write_document(lines, documents.REPORT, f"{output_folder(spark, output)}/report")
-    return lines
-
-
-def _marked_graph(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    graph = save(inputs.stakes())
-    return graph.df, save(marks.classify_companies(graph.df, inputs.table("watchlist")), graph).df
+    inputs = Inputs(spark, data_dir)
+    return exports.export_report(inputs.stakes(), inputs.table("watchlist"), f"{output_folder(spark, output)}/report")

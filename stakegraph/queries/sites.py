@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakegraph.functions.lines import format_lines
+from stakegraph.jobs.exports import export_graphs
 from stakegraph.operators import audits, marks, placement, reduction, sites
 from stakegraph.plans.workspace import output_folder
 from stakegraph.sources.inputs import Inputs
@@ -54,6 +55,16 @@ def site_reduction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduction.reduction_counts(*_site_graphs(spark, data_dir), sites.BY_SITE)
 
 
+def site_reduction_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which company each site's reduction removed in which of its steps."""
+    return reduction.reduction_trace(*_site_graphs(spark, data_dir), sites.BY_SITE)
+
+
+def export_site_graphs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish each site's marked graph as a GEXF document of its own (``site_graphs``), and return the lines."""
+    return export_graphs(*_site_graphs(spark, data_dir), f"{output_folder(spark, output)}/site_graphs", sites.BY_SITE)
+
+
 def merge_reduced_sites(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the separately reduced sites into the one graph on which control is decided (``merged``)."""
     reduced = reduction.reduce_graph(*_site_graphs(spark, data_dir), sites.BY_SITE)

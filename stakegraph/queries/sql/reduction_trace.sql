@@ -1,15 +1 @@
-WITH RECURSIVE
-removed AS (
-    SELECT step, next_phase, id, parent
-    FROM reduction_companies JOIN reduction_steps USING (graph, step)
-    WHERE graph.input = 'register' AND graph.pruning AND if(next_phase = 'prune', removable, foldable)
-),
-ancestors(step, id, ancestor) AS (
-    SELECT step, id, parent FROM removed WHERE next_phase = 'contract'
-    UNION
-    SELECT a.step, a.id, r.parent FROM ancestors a JOIN removed r ON r.step = a.step AND r.id = a.ancestor
-),
-cycle_tops AS (
-    SELECT step, id FROM ancestors GROUP BY step, id HAVING min(ancestor) = id
-)
-SELECT step + 1 AS step, next_phase AS phase, id FROM removed ANTI JOIN cycle_tops USING (step, id)
+SELECT step, phase, id FROM removals WHERE input = 'register'

@@ -1,11 +1 @@
-SELECT site, mark, count(*) AS companies
-FROM (
-    SELECT site,
-           CASE WHEN count(p.id) > 0 THEN 'X'
-                WHEN count(share) = count(*) OR coalesce(sum(share), 0) <= 0.5 THEN 'R'
-                WHEN max(share) > 0.5 THEN 'D'
-                ELSE 'K' END AS mark
-    FROM (SELECT site, dst AS id, share FROM site_stakes UNION ALL SELECT site, src, NULL FROM site_stakes)
-    LEFT JOIN site_protected p USING (site, id)
-    GROUP BY site, id)
-GROUP BY site, mark
+SELECT site, mark, count(*) AS companies FROM site_marks GROUP BY site, mark

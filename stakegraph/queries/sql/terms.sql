@@ -79,6 +79,16 @@ site_protected AS (
     UNION
     SELECT site, src FROM usable_rows WHERE src IN (SELECT id FROM watched)
 ),
+site_marks AS (
+    SELECT site, id,
+           CASE WHEN count(p.id) > 0 THEN 'X'
+                WHEN count(share) = count(*) OR coalesce(sum(share), 0) <= 0.5 THEN 'R'
+                WHEN max(share) > 0.5 THEN 'D'
+                ELSE 'K' END AS mark
+    FROM (SELECT site, dst AS id, share FROM site_stakes UNION ALL SELECT site, src, NULL FROM site_stakes)
+    LEFT JOIN site_protected p USING (site, id)
+    GROUP BY site, id
+),
 twins AS (
     SELECT src, dst, share, count(*) FILTER (kind = 'V') AS v_rows, count(*) FILTER (kind = 'I') AS i_rows
     FROM usable_rows
@@ -191,6 +201,21 @@ reduction_steps AS (
     FROM reduction_companies
     GROUP BY graph, step
 ),
+removals AS (
+    WITH RECURSIVE
+    candidates AS (
+        SELECT graph, step, next_phase, id, parent
+        FROM reduction_companies JOIN reduction_steps USING (graph, step)
+        WHERE graph.pruning AND if(next_phase = 'prune', removable, foldable)),
+    ancestors(graph, step, id, ancestor) AS (
+        SELECT graph, step, id, parent FROM candidates WHERE next_phase = 'contract'
+        UNION
+        SELECT a.graph, a.step, a.id, c.parent
+        FROM ancestors a JOIN candidates c ON c.graph = a.graph AND c.step = a.step AND c.id = a.ancestor),
+    cycle_tops AS (SELECT graph, step, id FROM ancestors GROUP BY graph, step, id HAVING min(ancestor) = id)
+    SELECT graph.input, graph.site, step + 1 AS step, next_phase AS phase, id
+    FROM candidates ANTI JOIN cycle_tops USING (graph, step, id)
+),
 reduced AS (
     SELECT graph.input, graph.pruning, graph.site, src, dst, share
     FROM reductions JOIN reduction_steps USING (graph, step)

@@ -51,6 +51,9 @@ class Files:
         with closing(self._system.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
+    def remove(self, path: str) -> None:
+        self._system.delete(self._path(path), True)
+
     def move(self, path: str, new_path: str) -> None:
         if not self._system.rename(self._path(path), self._path(new_path)):
             raise OSError(f"could not move {path} to {new_path}")

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stakegraph.plans.workspace import scratch
+
 
 class StreamJob(ABC):
     """A job that keeps its tables, and its progress through the stream, in one ``output`` folder.
@@ -39,5 +41,9 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self._progress)
-            .foreachBatch(lambda batch, number: self.update(batch, f"batch{number}"))
+            .foreachBatch(self._process)
         )
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        with scratch():
+            self.update(batch, f"batch{number}")

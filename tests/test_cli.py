@@ -27,6 +27,8 @@ def test_commands_on_site_files(run, spark, tmp_path):
     data.write_folder(tmp_path, {"control_questions": [(1, 4, -3, data.NEW_YEAR)]})
     assert "|-3|4|true|1|0|" in run("verdict", folder, "--source", -3, "--target", 4)
     assert "|west|N|1|0.600000000|" in run("ingest", folder, tmp_path / "ingested")
+    assert "|west|0|2|1|" in run("inspect", folder, tmp_path / "inspected", "--source", -3, "--target", 4)
+    assert list((tmp_path / "inspected" / "site_graphs").glob("*/site=west/part-*"))
     run("verdicts", folder, tmp_path / "control_questions.parquet", tmp_path / "out", "--skip-pruning")
     assert rows_of(read_table(spark, f"{tmp_path}/out/verdicts").select("question_id", "controls")) == {(1, False)}
 

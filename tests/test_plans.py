@@ -11,6 +11,7 @@ from stakegraph.plans.joins import Links, fan_out, lookup
 from stakegraph.plans.sized import Pile, measure, save
 from stakegraph.plans.windows import SLICE, OrderedGroups
 from stakegraph.queries.catalog import QUERIES
+from stakegraph.sources.files import Files
 from tests.support import data
 from tests.support.data import rows_of
 
@@ -111,6 +112,17 @@ def test_steps_are_saved_in_the_configured_folder(spark):
     assert files and all(spark.conf.get(workspace.CHECKPOINT_DIR) in file for file in files)
 
 
+def test_only_own_steps_are_removed(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, earlier = measure(spark.read.parquet(f"{tmp_path}/given")), save(spark.range(3))
+    with workspace.scratch():
+        step = save(earlier.df)
+        given.discard()
+        earlier.select("id").discard()
+    assert given.df.count() == earlier.df.count() == 3
+    assert not Files(spark, step.folder.path).exists(step.folder.path)
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(ValueError, match=workspace.CHECKPOINT_DIR):

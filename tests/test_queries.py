@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from stakegraph.plans import sized
 from stakegraph.queries import sql
 from stakegraph.queries.catalog import QUERIES
 from tests.support import data, expectations
@@ -19,7 +20,8 @@ SHUFFLED_QUERIES = [
     "group_heads",
     "look_through_ownership",
     "ownership_distance",
-    "site_reduction_counts",
+    "reduce_sites",
+    "site_reduction_trace",
     "split_by_site",
     "stake_history",
     "stream_majority_alerts",
@@ -43,7 +45,10 @@ def finished(request, spark, data_root, tmp_path_factory):
 @pytest.fixture(scope="module")
 def finished_without_broadcasts(shuffling_spark, tmp_path_factory):
     path = data.write_folder(tmp_path_factory.mktemp("shuffled"), data.tangled_tables(seed=2))
-    return run_all(shuffling_spark, path, SHUFFLED_QUERIES)
+    with pytest.MonkeyPatch.context() as patch:
+        # Large steps are written as tables, and removed once they are superseded.
+        patch.setattr(sized, "CHECKPOINT_ROWS", 0)
+        return run_all(shuffling_spark, path, SHUFFLED_QUERIES)
 
 
 @pytest.mark.parametrize("name", QUERIES)
