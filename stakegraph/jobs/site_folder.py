@@ -90,4 +90,4 @@ class SiteFolderJob:
         return delivery
 
     def _question(self, source: int, target: int) -> DataFrame:
-        return self._spark.sql("SELECT bigint(?) AS source, bigint(?) AS target", [source, target])
+        return self._spark.sql("VALUES (bigint(?), bigint(?)) AS question(source, target)", [source, target])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stakegraph.plans.joins import lookup
-from stakegraph.plans.sized import Sized, save
+from stakegraph.plans.sized import Pile, Sized, save
 
 
 def chain_tops(parents: Sized, by: Sequence[str] = ()) -> Sized:
@@ -35,6 +35,18 @@ def chain_tops(parents: Sized, by: Sequence[str] = ()) -> Sized:
     return state.select(*by, "id", "top")
 
 
+def ancestor_jumps(parents: Sized) -> Sized:
+    """Link each ``id``, as ``dst``, to its ancestors 1, 2, 4, 8... parents up, as ``src``."""
+    jumps, level, distance = Pile(), parents, 1
+    jumps.add(level.df)
+    # Fewer companies than the distance are left only once no chain or cycle is twice as long.
+    while level.rows > distance:
+        further = lookup(level, level.select("id AS parent", "parent AS ancestor"), ["parent"])
+        level, distance = save(further.selectExpr("id", "ancestor AS parent"), level), 2 * distance
+        jumps.add(level.df)
+    return save(jumps.all().selectExpr("parent AS src", "id AS dst").distinct())
+
+
 def cycle_members(parents: Sized) -> DataFrame:
     """Keep the rows of ``id`` and ``parent`` that lie on a cycle, without their ``parent``.
 

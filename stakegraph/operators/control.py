@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, as_share, majority, total
-from stakegraph.operators.growth import MEMBER, grow, own_groups, reach
+from stakegraph.operators.growth import MEMBER, SHORTCUT, grow, own_groups, reach
 from stakegraph.operators.stakes import company_set, majority_holdings
 from stakegraph.plans.joins import can_broadcast, fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, frame, save, saved
@@ -44,17 +44,15 @@ def screen_pairs(stakes: Rows, pairs: DataFrame, threshold: Threshold = HALF) ->
     )
 
 
-def grow_towards(stakes: Sized, pairs: DataFrame, threshold: Threshold = HALF) -> Sized:
-    """Grow each distinct source's group once, at least until it contains all that source's targets."""
-    asked = pairs.where("source <> target")
-    targets = asked.selectExpr("source AS controller", "target AS company")
-    return grow(own_groups(asked, "source"), stakes, needed=majority(threshold), targets=targets)
-
-
 def control_pairs(stakes: Rows, pairs: Rows, threshold: Threshold = HALF) -> DataFrame:
-    """Add ``controls`` to every row of ``source`` and ``target``; it is null if either of them is."""
-    members = grow_towards(saved(stakes), frame(pairs), threshold).where(MEMBER)
-    found = members.select("controller AS source", "company AS target", "true AS controls")
+    """Add ``controls`` to every row of ``source`` and ``target``; it is null if either of them is.
+
+    Each distinct source's group is grown once, and may stop as soon as it contains all its targets.
+    """
+    asked = frame(pairs).where("source <> target").selectExpr("source AS controller", "target AS company")
+    seeds = own_groups(asked, "controller")
+    positions = grow(seeds, saved(stakes), needed=majority(threshold), targets=asked, skip_chains=True)
+    found = positions.where(MEMBER).select("controller AS source", "company AS target", "true AS controls")
     return lookup(pairs, found, ["source", "target"], "left").select(
         *frame(pairs).columns, F.expr("coalesce(controls, source = target) AS controls")
     )
@@ -66,8 +64,8 @@ def controls(
     """Return one row: whether ``source`` controls ``target``, and its group's ``pooled_share`` in it."""
     stakes = saved(stakes)
     seed = stakes.df.sparkSession.sql("SELECT bigint(:source) AS id", {"source": source})
-    position = grow(own_groups(seed), stakes, needed=majority(threshold)).df.where(F.col("company") == target)
-    return position.select(
+    positions = grow(own_groups(seed), stakes, needed=majority(threshold), skip_chains=True)
+    return positions.df.where(F.col("company") == target).select(
         F.lit(source).cast("bigint").alias("source"),
         F.lit(target).cast("bigint").alias("target"),
         F.expr(f"count_if({MEMBER}) > 0 AS controls"),
@@ -84,7 +82,7 @@ def controlled_companies(stakes: Rows, controllers: DataFrame, threshold: Thresh
 def minority_positions(stakes: Rows, controllers: DataFrame, threshold: Threshold = HALF) -> DataFrame:
     """List where each ``id``'s group has a stake without control, and the ``shortfall`` to be exceeded."""
     limit = majority(threshold)
-    positions = grow(own_groups(controllers), saved(stakes), needed=limit)
+    positions = grow(own_groups(controllers), saved(stakes), needed=limit, skip_chains=True)
     return positions.df.where(f"NOT ({MEMBER}) AND pooled > 0").selectExpr(
         "controller", "company", "pooled AS pooled_share", "holders", f"{as_share(f'{limit} - pooled')} AS shortfall"
     )
@@ -98,9 +96,8 @@ def control_closure(stakes: Rows) -> DataFrame:
     """
     stakes = saved(stakes)
     seeds = own_groups(majority_holdings(stakes.df), "src").selectExpr("*", "explode(array(true, false)) AS pooling")
-    positions = grow(
-        seeds, stakes, ["controller", "pooling"], adjust=lambda offered: offered.where(f"pooling OR share > {HALF}")
-    )
+    usable = f"pooling OR share > {HALF} OR {SHORTCUT}"
+    positions = grow(seeds, stakes, ["controller", "pooling"], adjust=lambda new: new.where(usable), skip_chains=True)
     basis = "CASE WHEN min(round) = 1 THEN 'direct' WHEN bool_and(pooling) THEN 'pooled' ELSE 'chain' END"
     return summarize(positions.df.where("round > 0"), ["controller", "company"], basis=basis)
 
@@ -136,5 +133,5 @@ def _controllers(stakes: Sized, companies: DataFrame) -> Sized:
         above = reach(wanted.df.selectExpr("id AS company"), stakes.select("dst AS src", "src AS dst"))
         stakes = save(lookup(stakes, above.select("company AS dst"), ["dst"], "semi"))
     seeds = own_groups(majority_holdings(stakes.df), "src").union(own_groups(wanted.df))
-    members = grow(seeds, stakes).where(MEMBER).select("controller", "company", "pooled")
+    members = grow(seeds, stakes, skip_chains=True).where(MEMBER).select("controller", "company", "pooled")
     return save(lookup(members, wanted.select("id AS company"), ["company"], "semi"), members)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, SMALLEST_SHARE, as_share, total
-from stakegraph.operators.control import distinct_pairs, grow_towards
+from stakegraph.operators.control import distinct_pairs
 from stakegraph.operators.growth import MEMBER, grow, own_groups, reach
 from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, save, saved
@@ -28,10 +28,10 @@ def inner_stakes(members: Sized, stakes: Sized) -> Sized:
 def control_evidence(stakes: Rows, pairs: DataFrame) -> DataFrame:
     """For each pair with control, list the stakes that support the target and, in turn, their holders."""
     stakes = saved(stakes)
-    positions = grow_towards(stakes, pairs)
+    asked = distinct_pairs(pairs).selectExpr("source AS controller", "target", "target AS company")
+    positions = grow(own_groups(asked, "controller"), stakes, targets=asked)
     members = save(positions.df.where(MEMBER), positions)
     support = inner_stakes(members, stakes).where("supports")
-    asked = distinct_pairs(pairs).selectExpr("source AS controller", "target", "target AS company")
     proven = lookup(asked, members, ["controller", "company"], "semi")
     needed = reach(proven, support.select("controller", "dst AS src", "src AS dst"), ["controller", "target"])
     evidence = fan_out(needed.select("controller", "target", "company AS dst"), support, ["controller", "dst"])

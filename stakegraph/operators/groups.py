@@ -118,7 +118,7 @@ class CorporateGroups:
         roots = lookup(self._clans, bought_back.select("controller AS root"), ["root"], "semi")
         candidates = save(lookup(self._companies, self._clans.narrowed(roots), ["root"]), self._clans)
         own_roots = candidates.select("id AS controller", "root AS company", "clan")
-        members = grow(own_groups(candidates.df), stakes, targets=own_roots.df).where(MEMBER)
+        members = grow(own_groups(candidates.df), stakes, targets=own_roots.df, skip_chains=True).where(MEMBER)
         successful = lookup(members, own_roots, ["controller", "company"])
         return save(successful.selectExpr("controller AS id", "clan"), members)
 

@@ -12,15 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, as_share
+from stakegraph.operators.chains import ancestor_jumps
+from stakegraph.operators.stakes import majority_holdings
 from stakegraph.plans.frontier import search
-from stakegraph.plans.sized import Sized
+from stakegraph.plans.sized import Sized, save
 
 MEMBER = "round IS NOT NULL"
+# A link without a share stands for a whole chain of majorities: it needs nothing, and adds nothing.
+SHORTCUT = "share IS NULL"
 
 
 def grow(
@@ -31,6 +36,7 @@ def grow(
     needed: Decimal | str = HALF,
     adjust: Callable[[DataFrame], DataFrame] | None = None,
     targets: DataFrame | None = None,
+    skip_chains: bool = False,
 ) -> Sized:
     """Return the positions of each group: ``company``, ``pooled``, ``holders`` and ``round``.
 
@@ -41,6 +47,9 @@ def grow(
     ``needed`` is a number or SQL over the scope and stake columns; the lowest value that a company's
     stakes give applies. ``adjust`` may filter or extend each step's rows of scope and stake columns.
     With ``targets``, shaped like ``seeds``, a group may stop growing once it contains all of its own.
+
+    A step adds one layer of ownership. With ``skip_chains``, for which ``needed`` must be a number, a deep
+    group crosses chains of majorities in logarithmically many steps; late rounds then come out too low.
     """
     keys = [*scope, "company"]
     joins_now = "min(round) IS NULL AND sum(pooled) > min(needed)"
@@ -62,16 +71,21 @@ def grow(
         added = (adjust(new_stakes) if adjust else new_stakes).selectExpr(
             *scope,
             "dst AS company",
-            "share AS pooled",
-            "1L AS holders",
-            f"{as_share(needed)} AS needed",
+            f"{as_share('coalesce(share, 0)')} AS pooled",
+            f"if({SHORTCUT}, 0L, 1L) AS holders",
+            f"{as_share(f'if({SHORTCUT}, -1, {needed})')} AS needed",
             "int(NULL) AS round",
             "round + 1 AS next_round",
             "false AS awaited",
         )
         return summarize(held.union(added), keys, **totals)
 
-    positions = search(summarize(start, keys, **totals), stakes, scope, ["round"], advance)
+    @cache
+    def shortcuts() -> Sized:
+        return ancestor_jumps(save(summarize(majority_holdings(stakes.df, needed), ["dst AS id"], parent="min(src)")))
+
+    opening = summarize(start, keys, **totals)
+    positions = search(opening, stakes, scope, ["round"], advance, shortcuts if skip_chains else None)
     return positions.select(*keys, "pooled", "holders", "round")
 
 

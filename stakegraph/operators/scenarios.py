@@ -56,7 +56,7 @@ def pact_control(stakes: Rows, pacts: DataFrame) -> DataFrame:
     stakes = saved(stakes)
     members = save(pacts.select("pact_id", "member_id").where("member_id IS NOT NULL").distinct(), stakes)
     seeds = members.df.selectExpr("stack(2, true, pact_id, false, member_id) AS (joint, party)", "member_id AS company")
-    positions = grow(seeds, stakes, ["joint", "party"])
+    positions = grow(seeds, stakes, ["joint", "party"], skip_chains=True)
     controlled = save(positions.df.where("round > 0").select("joint", "party", "company"), positions)
     alone = fan_out(members, controlled.where("NOT joint").select("party AS member_id", "company"), ["member_id"])
     together = controlled.df.where("joint").selectExpr("party AS pact_id", "company", "joint")

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from stakegraph.plans.joins import Links, can_broadcast, lookup
+from stakegraph.plans.joins import Links, can_broadcast, fan_out, lookup
 from stakegraph.plans.sized import TASK_ROWS, Sized, save, union_all
 
 # Finished searches are moved out of the state whenever the frontier has shrunk by this factor.
 RETIRE_AT_SHRINKAGE = 2
 # A large state is no longer rewritten once it has this many rows for each one in the frontier.
 PARK_AT_RATIO = 200
+# Building shortcuts costs about as much as this many steps, so a search takes as many without them.
+DEEP_STEPS = 20
 
 logger = logging.getLogger(__name__)
 
 Advance = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def search(start: DataFrame, links: Sized, scope: Sequence[str], carry: Sequence[str], advance: Advance) -> Sized:
+def search(
+    start: DataFrame,
+    links: Sized,
+    scope: Sequence[str],
+    carry: Sequence[str],
+    advance: Advance,
+    shortcuts: Callable[[], Sized] | None = None,
+) -> Sized:
     """Run independent searches side by side until none has a ``fresh`` row, and return their state.
 
     The state has one row per search, named by the ``scope`` columns, and ``company``. Each step joins
@@ -28,16 +38,21 @@ def search(start: DataFrame, links: Sized, scope: Sequence[str], carry: Sequence
     that agree on any scope column they have. ``advance(known, joined)`` then updates the known rows,
     which include all those that a joined ``dst`` refers to, and adds the new ones.
 
-    If the state has an ``awaited`` column, a search may also end once it awaits nothing.
+    If the state has an ``awaited`` column, a search may also end once it awaits nothing. A search that
+    turns out to be deep also follows the ``src`` to ``dst`` links that ``shortcuts`` then builds.
     """
     flags = [flag for flag in ("fresh", "awaited") if flag in start.columns]
     state = save(start, links, flags=flags)
     finished: list[Sized] = []
-    peak = 0
+    peak, steps = 0, itertools.count(1)
     with Links(links, [*(column for column in scope if column in links.df.columns), "src"]) as index:
 
         def follow(fresh: Sized) -> DataFrame:
-            return index.follow(fresh.select(*scope, "company AS src", *carry))
+            origins = fresh.select(*scope, "company AS src", *carry)
+            joined = index.follow(origins)
+            if shortcuts is not None and next(steps) > DEEP_STEPS:
+                return joined.unionByName(fan_out(origins, shortcuts(), ["src"]), allowMissingColumns=True)
+            return joined
 
         while all(state.totals[flag] for flag in flags):
             frontier, known = state.only("fresh"), state.df

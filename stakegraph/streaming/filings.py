@@ -76,7 +76,7 @@ class ControlledCompanies(StreamJob):
             self.control.replace(self._groups(self._seeds))
 
     def _groups(self, seeds: DataFrame) -> DataFrame:
-        positions = grow(seeds, save(self.stakes.read().drop("filing_id")))
+        positions = grow(seeds, save(self.stakes.read().drop("filing_id")), skip_chains=True)
         return positions.df.where("round > 0").selectExpr("controller", "company", "pooled AS pooled_share")
 
 

@@ -6,6 +6,7 @@ from stakegraph.operators import control, deals, evidence
 from stakegraph.operators.groups import CorporateGroups
 from stakegraph.operators.sites import merge_sites, site_stakes
 from stakegraph.operators.stakes import as_lots, consolidate_stakes, labelled_companies
+from stakegraph.plans import frontier
 from tests.support import brute_force, data
 from tests.support.data import rows_of
 
@@ -72,6 +73,15 @@ def test_depth_has_no_limit(spark):
     assert rows_of(controlled) == {(0, link, link) for link in range(1, 41)}
 
 
+def test_verdicts_cross_long_chains_in_few_steps(spark, caplog):
+    chains = " ".join(f"{link},{link + 1},0.51" for link in (*range(3000), *range(5000, 5100)))
+    graph = stakes(spark, f"{chains} 700,5000,0.3 3000,5000,0.3 900,-1,0.25 5100,-1,0.25")
+    with caplog.at_level("DEBUG", frontier.logger.name):
+        verdicts = control.control_pairs(graph, data.pairs(spark, (0, 5100), (0, -1), (701, 5100)))
+    assert rows_of(verdicts) == {(0, 5100, True), (0, -1, False), (701, 5100, False)}
+    assert frontier.DEEP_STEPS < len(caplog.records) < 50
+
+
 def test_qualified_majority_matches_brute_force(spark):
     tables = data.tangled_tables(seed=3)
     exact = brute_force.stakes_of(tables["holdings"])

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stakegraph.plans import sized
+from stakegraph.plans import frontier, sized
 from stakegraph.queries import sql
 from stakegraph.queries.catalog import QUERIES
 from tests.support import data, expectations
@@ -15,6 +15,7 @@ CONCURRENT_QUERIES = 7
 SHUFFLED_QUERIES = [
     "circular_ownership",
     "control_at_question_time",
+    "control_closure",
     "controllers_of_watched",
     "deal_control_effects",
     "group_heads",
@@ -46,8 +47,9 @@ def finished(request, spark, data_root, tmp_path_factory):
 def finished_without_broadcasts(shuffling_spark, tmp_path_factory):
     path = data.write_folder(tmp_path_factory.mktemp("shuffled"), data.tangled_tables(seed=2))
     with pytest.MonkeyPatch.context() as patch:
-        # Large steps are written as tables, and removed once they are superseded.
+        # Treat every step as large enough to be written as a table, and every search as deep.
         patch.setattr(sized, "CHECKPOINT_ROWS", 0)
+        patch.setattr(frontier, "DEEP_STEPS", 1)
         return run_all(shuffling_spark, path, SHUFFLED_QUERIES)
 
 
