@@ -117,20 +117,22 @@ def ownership_distance(stakes: Rows, pairs: DataFrame) -> DataFrame:
     links = saved(stakes).select("src", "dst")
     asked = save(distinct_pairs(pairs), links)
     hubs = _hub_array(links)
-    searches = asked.df.union(asked.df.select("target").distinct().selectExpr(f"explode({hubs})", "target"))
+    from_hubs = asked.distinct("target").df.selectExpr(f"explode({hubs}) AS source", "target")
+    targets = save(asked.df.union(from_hubs).distinct().withColumnRenamed("target", "company"), asked)
     reached = reach(
-        searches.selectExpr("source", "source AS company"),
+        targets.df.selectExpr("source", "source AS company"),
         links,
         ["source"],
-        targets=searches.selectExpr("source", "target AS company"),
+        targets=targets.df,
         dead_end=f"array_contains({hubs}, company) AND NOT array_contains({hubs}, source)",
     )
-    reached = save(reached.df)
+    found = save(lookup(reached, targets, ["source", "company"], "semi"), targets)
+    to_hubs = save(reached.df.where(f"array_contains({hubs}, company)"), targets)
 
-    to_hubs = reached.where(f"array_contains({hubs}, company)").select("source", "company AS via", "hops AS to_via")
+    # A route leaves from the source itself, or from a hub that the source reaches.
     hubless = asked.df.selectExpr("source", "target", "source AS via", "0 AS to_via")
-    routes = save(hubless.unionByName(lookup(asked, to_hubs, ["source"])), asked)
-    paths = lookup(routes, reached.select("source AS via", "company AS target", "hops"), ["via", "target"])
+    routes = hubless.union(lookup(asked, to_hubs.select("source", "company AS via", "hops AS to_via"), ["source"]))
+    paths = lookup(routes, found.select("source AS via", "company AS target", "hops"), ["via", "target"])
     shortest = asked.narrowed(summarize(paths, ["source", "target"], links="min(to_via + hops)"))
     answered = lookup(pairs, shortest, ["source", "target"], "left")
     return answered.select(*pairs.columns, F.expr("if(source = target, 0, links) AS links"))

@@ -31,7 +31,7 @@ def deal_control_effects(stakes: Rows, deals: DataFrame) -> DataFrame:
     feasible = save(feasible_deals(stakes, deals), stakes)
     parties = feasible.df.selectExpr("explode(array(buyer, seller)) AS id")
     grown = grow(own_groups(parties), stakes)
-    positions = save(grown.df.selectExpr("*", f"{MEMBER} AS member"), grown, flags=["member"])
+    positions = save(grown.df.selectExpr("*", f"{MEMBER} AS member").hint("rebalance"), grown, flags=["member"])
     return _buyer_gains(stakes, feasible, positions).union(_seller_losses(stakes, feasible, positions.only("member")))
 
 

@@ -19,12 +19,14 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, majority
 from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.marks import assess_companies
-from stakegraph.operators.stakes import induced_subgraph, merge_stakes, without_companies
+from stakegraph.operators.stakes import induced_subgraph, merge_stakes, triplets, without_companies
 from stakegraph.plans.joins import can_broadcast, lookup
 from stakegraph.plans.sized import TASK_ROWS, Pile, Rows, Sized, save, saved
 
 PRUNE = "prune"
 CONTRACT = "contract"
+# Once this fraction of the companies is protected, the stakes among them are set aside until the end.
+MOSTLY_PROTECTED = 0.7
 
 logger = logging.getLogger(__name__)
 
@@ -83,47 +85,65 @@ class Stage:
         base = save(self.contracted_stakes(folded), folded)
         return self._next(CONTRACT, folded, base.df, base)
 
+    def step(self, phases: Sequence[str]) -> Stage | None:
+        """Prune if possible, else contract. Every step removes a company, so in the end neither applies."""
+        if PRUNE in phases and self.companies.totals["removable"]:
+            return self.prune()
+        if CONTRACT in phases and self.companies.totals["foldable"]:
+            return self.contract()
+        return None
+
+    def without_settled(self) -> tuple[Stage, DataFrame]:
+        """Split off the stakes between two protected companies, which no step changes or depends on."""
+        protected = self.companies.only("protected").select(*self.by, "id", "protected")
+        flagged = triplets(self.saved_stakes.narrowed(self.stakes), protected, self.by)
+        columns = [*self.by, "src", "dst", "share"]
+        split = save(flagged.selectExpr(*columns, "(src_protected AND dst_protected) IS TRUE AS settled"))
+        active = save(split.df.where("NOT settled").select(*columns), split)
+        return Stage.of(active, protected.df, self.by, self.threshold), split.df.where("settled").select(*columns)
+
     def _next(self, phase: str, removed: Sized, stakes: DataFrame, base: Sized) -> Stage:
         after = self.companies if base is self.saved_stakes else base
-        companies = _assess(stakes, self.companies.df.where("mark = 'X'"), self.by, self.threshold, after)
+        companies = _assess(stakes, self.companies.only("protected").df, self.by, self.threshold, after)
         logger.debug("%s left %d companies and %d stakes", phase, companies.rows, companies.totals["stakes"])
         return replace(self, stakes=stakes, companies=companies, saved_stakes=base, phase=phase, removed=removed.df)
 
 
 def _assess(stakes: DataFrame, protected: DataFrame | None, by: Sequence[str], limit: Decimal, after: Sized) -> Sized:
     companies = assess_companies(stakes, protected, by, limit).selectExpr(
-        "*", "mark = 'R' AS removable", "mark <> 'R' AS kept", "parent IS NOT NULL AS foldable"
+        "*",
+        "mark = 'X' AS protected",
+        "mark = 'R' AS removable",
+        "mark <> 'R' AS kept",
+        "parent IS NOT NULL AS foldable",
     )
     return save(
         companies,
         after,
-        flags=["removable", "kept", "foldable"],
+        flags=["protected", "removable", "kept", "foldable"],
         stakes="coalesce(sum(holders), 0)",
         stakes_in_kept="coalesce(sum(if(kept, holders, 0)), 0)",
     )
 
 
 def reduction_stages(stage: Stage, phases: Sequence[str] = (PRUNE, CONTRACT)) -> Iterator[Stage]:
-    """Yield ``stage`` and the graph after each further step. Every step removes a company, so it ends."""
-    while True:
+    """Yield ``stage`` and the graph after each further step."""
+    while stage is not None:
         yield stage
-        if PRUNE in phases and stage.companies.totals["removable"]:
-            stage = stage.prune()
-        elif CONTRACT in phases and stage.companies.totals["foldable"]:
-            stage = stage.contract()
-        else:
-            return
+        stage = stage.step(phases)
 
 
 def _final_stakes(stage: Stage, phases: Sequence[str]) -> DataFrame:
-    given = stage.saved_stakes
-    for later in reduction_stages(stage, phases):
+    given, settled = stage.saved_stakes, None
+    while (later := stage.step(phases)) is not None:
         if later.saved_stakes is not stage.saved_stakes:
             stage.companies.discard()
             if stage.saved_stakes is not given:
                 stage.saved_stakes.discard()
         stage = later
-    return stage.stakes
+        if settled is None and stage.companies.totals["protected"] > MOSTLY_PROTECTED * stage.companies.rows:
+            stage, settled = stage.without_settled()
+    return stage.stakes if settled is None else merge_stakes(settled.unionByName(stage.stakes), stage.by)
 
 
 def prune_once(

@@ -95,16 +95,16 @@ def without_companies(stakes: Rows, companies: Rows, by: Sequence[str] = ()) ->
     return _filter_ends(stakes, companies, by, "anti")
 
 
-def triplets(stakes: Rows, attributes: Rows) -> DataFrame:
+def triplets(stakes: Rows, attributes: Rows, by: Sequence[str] = ()) -> DataFrame:
     """Show each stake with the ``attributes`` of both its companies, prefixed ``src_`` and ``dst_``.
 
     ``attributes`` has one row per ``id``. A company that it lacks gets nulls.
     """
     attributes = saved(attributes)
-    names = [name for name in attributes.df.columns if name != "id"]
+    names = [name for name in attributes.df.columns if name not in (*by, "id")]
     for end in ("dst", "src"):
-        renamed = attributes.select(f"id AS {end}", *(f"`{name}` AS `{end}_{name}`" for name in names))
-        stakes = lookup(stakes, renamed, [end], "left")
+        renamed = attributes.select(*by, f"id AS {end}", *(f"`{name}` AS `{end}_{name}`" for name in names))
+        stakes = lookup(stakes, renamed, [*by, end], "left")
     return stakes
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.plans.joins import Links, fan_out, lookup
-from stakegraph.plans.sized import TASK_ROWS, Pile, Sized, save
+from stakegraph.plans.sized import TASK_ROWS, Pile, Sized, save, union_all
 
 # Steps come in blocks. What still moves in the last steps of a block is taken to be circling.
 BLOCK_STEPS = 10
 LAST_STEPS = 4
+FEW_AMOUNTS = 100_000
 # Squaring ends once a pass adds less than this fraction to every amount; the rest is about its square.
 SETTLED = 3e-3
 # Far below anything that nine-place shares can add up to; it only keeps products from underflowing.
@@ -27,34 +30,59 @@ def walk_totals(links: Sized, start: DataFrame) -> DataFrame:
     In a tight ring an amount shrinks by very little per step, so moving it one link at a time could take
     millions of steps. The few companies in which amounts keep circling are settled by squaring instead.
     """
-    arrived = Pile()
+    arrived, circling = Pile(), _Circling()
     moving = save(start, links)
-    circling = moving.df.select("company").where("false")
     step, allowance = 0, 1.0
     with Links(links, ["src"]) as index:
         while moving.rows:
             arrived.add(moving.df)
             step += 1
             allowance -= _spent_in(step)
-            moved = index.follow(moving.select("origin", "company AS src", "amount"))
-            sums = summarize(moved, ["origin", "dst"], amount="sum(amount * weight)", floor="max(floor)")
-            kept = sums.selectExpr("origin", "dst AS company", "amount", f"amount / (floor + {VANISHING}) AS floors")
-            moving = save(kept.where(f"floors > {_spent_in(step):e}"), moving, largest="coalesce(max(floors), 0)")
-            moving = moving.select("origin", "company", "amount")
-            if moving.totals["largest"] <= allowance:
+            moving = _move(index, moving, _spent_in(step))
+            if moving.totals["largest_in_floors"] <= allowance:
                 break
-            if -step % BLOCK_STEPS < LAST_STEPS:
-                circling = circling.union(moving.df.select("company"))
-            if step % BLOCK_STEPS == 0:
-                inside = save(circling.distinct(), moving)
-                circling = inside.df
-                if (settled := _totals_within(links, inside, moving)) is not None:
-                    arrived.add(lookup(settled, inside, ["company"], "semi"))
-                    moving = save(lookup(settled, inside, ["company"], "anti"), settled)
+            inside = circling.watch(step, moving)
+            if inside is not None and (settled := _totals_within(links, inside, moving)) is not None:
+                arrived.add(lookup(settled, inside, ["company"], "semi"))
+                moving = save(lookup(settled, inside, ["company"], "anti"), settled)
     arrived.add(moving.df)
     return summarize(arrived.all(), ["origin", "company"], amount="sum(amount)")
 
 
+def _move(index: Links, amounts: Sized, droppable: float) -> Sized:
+    """Move the amounts on by one link, and drop those within the ``droppable`` part of their floor."""
+    moved = index.follow(amounts.select("origin", "company AS src", "amount"))
+    sums = summarize(moved, ["origin", "dst AS company"], amount="sum(amount * weight)", floor="max(floor)")
+    kept = sums.selectExpr("*", f"amount / (floor + {VANISHING}) AS floors").where(f"floors > {droppable:e}")
+    step = save(kept.drop("floor"), amounts, largest_in_floors="coalesce(max(floors), 0)")
+    return step.select("origin", "company", "amount")
+
+
+class _Circling:
+    """Finds the companies in which amounts keep moving."""
+
+    def __init__(self) -> None:
+        self._visited: list[DataFrame] = []
+        self._found_before = False
+        self._rows_a_block_ago = math.inf
+
+    def watch(self, step: int, moving: Sized) -> Sized | None:
+        """Return them at the end of a block, unless there are many amounts and they still die out fast."""
+        # From the first find on every step counts, so that a ring of any length is covered in the end.
+        if self._found_before or -step % BLOCK_STEPS < LAST_STEPS:
+            self._visited.append(moving.df.select("company"))
+        if step % BLOCK_STEPS:
+            return None
+        dying_out = FEW_AMOUNTS < moving.rows < self._rows_a_block_ago / 2
+        self._rows_a_block_ago = moving.rows
+        if dying_out:
+            self._visited = []
+            return None
+        companies = save(union_all(self._visited).distinct(), moving)
+        self._visited, self._found_before = [companies.df], True
+        return companies
+
+
 def _spent_in(step: int) -> float:
     """The steps of block *b* share 1 / (b (b + 1)) of the allowance, and these parts sum to one."""
     block = (step - 1) // BLOCK_STEPS + 1

@@ -12,6 +12,9 @@ RINGS = " ".join(
         "10,11,0.002 11,12,0.5 11,13,0.5 12,11,0.499 12,13,0.5 13,11,0.499 13,12,0.5",
         # A ring that wholly owns itself, and an over-allocated company below it.
         "20,21,1 21,22,1 22,20,1 22,23,0.9 24,23,0.6",
+        # A ring that is longer than a block of steps.
+        "40,41,1E-6 51,41,0.999999",
+        *(f"{link},{link + 1},1" for link in range(41, 51)),
         # A second tight ring, far below the first.
         "4,30,1 30,31,1 31,32,1 32,33,0.001 33,34,1 34,33,0.998",
     ]
@@ -19,7 +22,7 @@ RINGS = " ".join(
 
 
 def test_tight_rings_are_summed_in_full(spark):
-    owners = (1, 2, 10, 12, 20, 24, 99)
+    owners = (1, 2, 10, 12, 20, 24, 40, 99)
     exact = brute_force.interests(brute_force.stakes_of(data.parse_lots(RINGS)), owners)
     found = interest.look_through_ownership(consolidate_stakes(data.lots(spark, RINGS)), data.ids(spark, *owners))
     assert {(row.owner, row.company): row.interest for row in found.collect()} == pytest.approx(exact, rel=0.01)
