@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.plans.joins import Links, fan_out, lookup
-from stakegraph.plans.sized import TASK_ROWS, Pile, Sized, save, union_all
+from stakegraph.plans.sized import Pile, Sized, save, union_all
 
 # Steps come in blocks. What still moves in the last steps of a block is taken to be circling.
 BLOCK_STEPS = 10
@@ -36,13 +36,19 @@ def walk_totals(links: Sized, start: DataFrame) -> DataFrame:
     with Links(links, ["src"]) as index:
         while moving.rows:
             arrived.add(moving.df)
+            circling.note(step, moving)
             step += 1
             allowance -= _spent_in(step)
             moving = _move(index, moving, _spent_in(step))
             if moving.totals["largest_in_floors"] <= allowance:
                 break
-            inside = circling.watch(step, moving)
-            if inside is not None and (settled := _totals_within(links, inside, moving)) is not None:
+            if step % BLOCK_STEPS or (inside := circling.companies(moving)) is None:
+                continue
+            # A pass may cost as much as all steps so far, so that even a dense ring is settled in the end.
+            settled = _totals_within(links, inside, moving, budget=step * max(links.rows, moving.rows, FEW_AMOUNTS))
+            if settled is None:
+                circling = _Circling()
+            else:
                 arrived.add(lookup(settled, inside, ["company"], "semi"))
                 moving = save(lookup(settled, inside, ["company"], "anti"), settled)
     arrived.add(moving.df)
@@ -66,19 +72,19 @@ class _Circling:
         self._found_before = False
         self._rows_a_block_ago = math.inf
 
-    def watch(self, step: int, moving: Sized) -> Sized | None:
-        """Return them at the end of a block, unless there are many amounts and they still die out fast."""
-        # From the first find on every step counts, so that a ring of any length is covered in the end.
-        if self._found_before or -step % BLOCK_STEPS < LAST_STEPS:
+    def note(self, step: int, moving: Sized) -> None:
+        """From the first find on, every step counts, so that a ring of any length is covered in the end."""
+        if self._found_before or step % BLOCK_STEPS > BLOCK_STEPS - LAST_STEPS:
             self._visited.append(moving.df.select("company"))
-        if step % BLOCK_STEPS:
-            return None
+
+    def companies(self, moving: Sized) -> Sized | None:
+        """Return them at the end of a block, unless there are many amounts and they still die out fast."""
         dying_out = FEW_AMOUNTS < moving.rows < self._rows_a_block_ago / 2
         self._rows_a_block_ago = moving.rows
         if dying_out:
             self._visited = []
             return None
-        companies = save(union_all(self._visited).distinct(), moving)
+        companies = save(union_all([*self._visited, moving.df.select("company")]).distinct(), moving)
         self._visited, self._found_before = [companies.df], True
         return companies
 
@@ -89,15 +95,14 @@ def _spent_in(step: int) -> float:
     return 1 / (block * (block + 1) * BLOCK_STEPS)
 
 
-def _totals_within(links: Sized, inside: Sized, amounts: Sized) -> Sized | None:
+def _totals_within(links: Sized, inside: Sized, amounts: Sized, budget: int) -> Sized | None:
     """Add up all walks of the ``amounts`` until they leave the companies ``inside``.
 
     With W the links out of these companies, the sum of all powers of W is (1 + W)(1 + W^2)(1 + W^4)...
     Amounts and links share one table, so that a single join applies a factor and squares W. Each pass
-    is costed first. If it would far outgrow the graph, this gives up with ``None``, and the caller goes
-    on one link at a time.
+    is costed first. If its join would give more rows than the ``budget``, this gives up with ``None``, and
+    the caller goes on one link at a time.
     """
-    budget = 8 * max(links.rows, amounts.rows, TASK_ROWS)
     leaving = lookup(links, inside.select("company AS src"), ["src"], "semi")
     start = leaving.selectExpr("true AS is_link", "src AS origin", "dst AS company", "weight AS amount")
     state = save(start.union(amounts.df.selectExpr("false AS is_link", "*")), inside, flags=["is_link"])
