@@ -40,28 +40,28 @@ def suggest_missing_holdings(
     homes = measure(companies.selectExpr("id AS dst", "site"))
     placed = save(lookup(saved(stakes), homes, ["dst"], "left").fillna(UNASSIGNED, ["site"]))
     hidden = placed.where(HIDDEN).select("src", "dst", "true AS hidden")
-    robbed = save(hidden.df.select("dst").distinct(), placed)
-    labelled = lookup(_candidates(placed.where(f"NOT {HIDDEN}"), robbed), hidden, ["src", "dst"], "left")
+    incomplete = save(hidden.distinct("dst").df, placed)
+    labelled = lookup(_candidates(placed.where(f"NOT {HIDDEN}"), incomplete), hidden, ["src", "dst"], "left")
     examples = save(labelled.fillna(False, ["hidden"])).df
     score = fit_probability(examples.where(f"NOT {HELD_OUT}"), FEATURES, "hidden").alias("score")
+    quality = _recall(examples.where(HELD_OUT).select("*", score), hidden.df.where(HELD_OUT).count(), suggestions)
 
     recorded = summarize(placed.df, ["dst"], recorded="sum(share)")
-    short = save(recorded.where(F.col("recorded") <= max_recorded), placed)
-    best = _best(_candidates(placed, short.select("dst")).select("*", score), "score", suggestions)
-    predictions = best.selectExpr(
+    short = save(recorded.where(F.col("recorded") <= max_recorded).select("dst"), placed)
+    predictions = _best(_candidates(placed, short).select("*", score), "score", suggestions).selectExpr(
         "dst AS company", "rank", "src AS holder", "score", f"{as_share('1 - in_share')} AS unreported_share"
     )
+    return Learned(predictions, quality)
 
-    held_out, wanted = examples.where(HELD_OUT).select("*", score), hidden.df.where(HELD_OUT).count()
-    hits = _best(held_out, "score", suggestions).selectExpr("hidden AS learned", "false AS simple").union(
-        _best(held_out, "regular", suggestions).selectExpr("false", "hidden")
-    )
-    quality = hits.selectExpr(
-        f"{wanted}L AS hidden_stakes",
-        f"try_divide(count_if(learned), {wanted}) AS recall",
-        f"try_divide(count_if(simple), {wanted}) AS regulars_recall",
+
+def _recall(held_out: DataFrame, hidden_stakes: int, suggestions: int) -> DataFrame:
+    learned = _best(held_out, "score", suggestions).selectExpr("hidden", "true AS learned")
+    simple = _best(held_out, "regular", suggestions).selectExpr("hidden", "false AS learned")
+    return learned.union(simple).selectExpr(
+        f"{hidden_stakes}L AS hidden_stakes",
+        f"try_divide(count_if(hidden AND learned), {hidden_stakes}) AS recall",
+        f"try_divide(count_if(hidden AND NOT learned), {hidden_stakes}) AS regulars_recall",
     )
-    return Learned(predictions, quality)
 
 
 def _best(candidates: DataFrame, by: str, count: int) -> DataFrame:

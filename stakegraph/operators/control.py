@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, as_share, majority, total
 from stakegraph.operators.growth import MEMBER, SHORTCUT, grow, own_groups, reach
-from stakegraph.operators.stakes import company_set, majority_holdings
+from stakegraph.operators.stakes import company_set, majority_holdings, triplets
 from stakegraph.plans.joins import can_broadcast, fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, frame, save, saved
 
@@ -117,8 +117,16 @@ def common_controllers(stakes: Rows, pairs: DataFrame) -> DataFrame:
     stakes = saved(stakes)
     asked = save(distinct_pairs(pairs), stakes)
     found = _controllers(stakes, asked.df.selectExpr("explode(array(source, target)) AS id"))
-    above_source = fan_out(asked, found.select("company AS source", "controller"), ["source"])
-    above_both = lookup(above_source, found.select("company AS target", "controller"), ["target", "controller"], "semi")
+    # Going through the company with fewer controllers keeps a much-claimed one from multiplying its pairs.
+    counts = found.summarize(["company AS id"], controllers="count(*)")
+    ordered = triplets(asked.select("source", "target", "source AS src", "target AS dst"), counts).selectExpr(
+        "source",
+        "target",
+        "if(src_controllers <= dst_controllers, src, dst) AS company",
+        "if(src_controllers <= dst_controllers, dst, src) AS other",
+    )
+    above_one = fan_out(save(ordered, asked), found, ["company"])
+    above_both = lookup(above_one, found.select("company AS other", "controller"), ["other", "controller"], "semi")
     return above_both.select("source", "target", "controller")
 
 

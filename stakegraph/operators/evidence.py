@@ -74,9 +74,10 @@ def losses(members: Sized, inner: Sized, cuts: DataFrame) -> Sized:
     withdrawn = at_risk.df.selectExpr(*CUT, "dst AS company", "-share AS pooled")
     safe = save(summarize(before.union(withdrawn), keys, safe=total("pooled")), at_risk)
 
-    recoverable = safe.where("company <> cut")
-    retries = lookup(at_risk, recoverable.select(*CUT, "company AS dst", "safe"), [*CUT, "dst"])
-    regained = grow(recoverable.df.where(f"safe > {HALF}"), save(retries, safe), CUT, needed=f"{HALF} - safe")
+    # Members that are won back add to what remains in the cut company, but that itself stays out.
+    retries = save(lookup(at_risk, safe.select(*CUT, "company AS dst", "safe"), [*CUT, "dst"]), safe)
+    still_held = safe.df.where(f"company <> cut AND safe > {HALF}")
+    regained = grow(still_held, retries, CUT, needed=f"if(dst = cut, NULL, {HALF} - safe)")
     lost = lookup(safe, regained, keys, "left").where(f"NOT ({MEMBER})")
     return save(lost.selectExpr(*keys, f"{as_share('safe + coalesce(pooled, 0)')} AS remaining"), safe)
 

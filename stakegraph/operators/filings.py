@@ -53,14 +53,25 @@ def stake_periods(changes: DataFrame, time: str = "effective_at") -> DataFrame:
     ``valid_from`` is inclusive and null for an opening stake; ``valid_to`` is exclusive and null while
     the period lasts. ``time`` may name a coarser column, in which case its last change stands for it.
     """
-    pairs = OrderedGroups(save(last_changes(changes, [time]).select(*PAIR, time, "share")), PAIR, [time])
-    steps = pairs.previous(pairs.df, "share", "old_share").where("share <> coalesce(old_share, 0)")
+    pairs, steps = _share_steps(changes, time)
     periods = pairs.running_sum(pairs.following(steps, time, "valid_to"), "int(share > 0)", "version")
     return periods.where("share > 0").selectExpr(
         *PAIR, "int(version) AS version", "share", f"{time} AS valid_from", "valid_to"
     )
 
 
+def stake_differences(changes: DataFrame) -> DataFrame:
+    """Return by what ``difference`` each stake moved at each ``effective_at``, starting from 0."""
+    _, steps = _share_steps(changes, "effective_at")
+    return steps.selectExpr(*PAIR, "effective_at", f"{as_share('share - coalesce(old_share, 0)')} AS difference")
+
+
+def _share_steps(changes: DataFrame, time: str) -> tuple[OrderedGroups, DataFrame]:
+    """Keep each pair's last change per ``time``, if it leaves another share than the ``old_share``."""
+    pairs = OrderedGroups(save(last_changes(changes, [time]).select(*PAIR, time, "share")), PAIR, [time])
+    return pairs, pairs.previous(pairs.df, "share", "old_share").where("share <> coalesce(old_share, 0)")
+
+
 def majority_crossings(changes: DataFrame) -> DataFrame:
     """Find the filings that take their pair's stake across one half, as ``gained`` or ``lost``."""
     pairs = OrderedGroups(save(changes.distinct()), PAIR, ["effective_at", "filing_id"])

@@ -55,7 +55,8 @@ class CorporateGroups:
         below_cycles = save(lookup(self._companies, cycle_roots, ["root"], "semi"), self._companies)
         on_cycles = cycle_members(below_cycles).selectExpr("id", "root AS clan")
         members = save(on_cycles.union(self._pooled_rings.df), below_cycles)
-        rings = members.summarize(["clan"], ring="min(id)", ring_size="count(*)")
+        # A root whose subsidiaries only hold a majority in it all together is alone, which is no ring.
+        rings = members.summarize(["clan"], ring="min(id)", ring_size="count(*)").where("ring_size > 1")
         return lookup(members, rings, ["clan"]).select("id", "ring", "ring_size")
 
     def summary(self, companies: DataFrame) -> DataFrame:

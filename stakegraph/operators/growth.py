@@ -45,7 +45,7 @@ def grow(
     ``needed``, and null if they never do.
 
     ``needed`` is a number or SQL over the scope and stake columns; the lowest value that a company's
-    stakes give applies. ``adjust`` may filter or extend each step's rows of scope and stake columns.
+    stakes give applies, and null bars it. ``adjust`` may filter or extend each step's rows of these columns.
     With ``targets``, shaped like ``seeds``, a group may stop growing once it contains all of its own.
 
     A step adds one layer of ownership. With ``skip_chains``, for which ``needed`` must be a number, a deep

@@ -1,7 +1,7 @@
 """Propose home sites that are evenly filled and leave few companies on a boundary.
 
 A company is on a boundary if one of its holders lives at another site, and a site cannot reduce its
-boundary companies away. So the aim is to keep each *circle*, a company with all its holders, together.
+boundary companies away. So the aim is to keep each *roster*, a company with all its holders, together.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import Rows, Sized, save, saved
 from stakegraph.plans.windows import row_numbers
 
-# How much less a circle pulls on a company for each further member that is still elsewhere.
+# How much less a roster pulls on a company for each further member that is still elsewhere.
 PULL_PER_STRAY = 0.25
 SMALLEST_GAIN = 0.01
 
@@ -33,7 +33,7 @@ def reassign_sites(
 
     No site gets more than an even share plus ``slack``. Tightly linked companies are first bundled.
     Overfull sites keep their most attached bundles and pass the rest to the sites with room. Then, for
-    some ``passes``, companies move to where their circles are, best gain first, while there is room.
+    some ``passes``, companies move to where their rosters are, best gain first, while there is room.
     ``boundary`` says whether a company is on a boundary afterwards.
     """
     stakes = saved(stakes)
@@ -42,10 +42,10 @@ def reassign_sites(
     homes = save(summarize(named, ["id"], site="max(site)"), stakes)
     even_share = math.ceil(homes.rows / len(names))
 
-    circles = _circles(stakes, even_share)
-    placed = _fill_evenly(_bundles(homes, circles), names, even_share)
+    rosters = _rosters(stakes, even_share)
+    placed = _fill_evenly(_bundles(homes, rosters), names, even_share)
     for _ in range(passes):
-        placed = _move_to_circles(placed, circles, names, math.floor(even_share * (1 + slack)))
+        placed = _move_to_rosters(placed, rosters, names, math.floor(even_share * (1 + slack)))
 
     crossing = triplets(stakes, placed).where("src_site <> dst_site").selectExpr("dst AS id", "true AS boundary")
     compared = lookup(placed, homes.select("id", "site AS current_site"), ["id"])
@@ -54,24 +54,24 @@ def reassign_sites(
     )
 
 
-def _circles(stakes: Sized, site_size: int) -> Sized:
-    """One row per ``circle`` and member ``id``. A holder of more than a site can take splits its circles anyway."""
+def _rosters(stakes: Sized, site_size: int) -> Sized:
+    """One row per ``roster`` and member ``id``. A holder of more than a site can take splits its rosters anyway."""
     giants = summarize(stakes.df, ["src"], giant=f"count(*) > {site_size}").where("giant")
     flagged = lookup(stakes, save(giants, stakes), ["src"], "left")
     sizes = summarize(flagged, ["dst"], size="count(*) + 1", giants="count(giant)")
     savable = save(sizes.where("giants = 0").select("dst", "size"), stakes)
-    holders = lookup(stakes, savable, ["dst"]).selectExpr("dst AS circle", "src AS id", "size", "share")
-    return save(holders.union(savable.df.selectExpr("dst AS circle", "dst AS id", "size", "NULL AS share")))
+    holders = lookup(stakes, savable, ["dst"]).selectExpr("dst AS roster", "src AS id", "size", "share")
+    return save(holders.union(savable.df.selectExpr("dst AS roster", "dst AS id", "size", "NULL AS share")))
 
 
-def _bundles(homes: Sized, circles: Sized) -> Sized:
-    """Tie each company to its partner in its smallest circle; a tree of ties is a bundle with one home."""
-    ties = circles.df.where("id <> circle").selectExpr(
-        "stack(2, id, circle, circle, id) AS (id, partner)", "struct(-size, share, xxhash64(id, circle)) AS strength"
+def _bundles(homes: Sized, rosters: Sized) -> Sized:
+    """Tie each company to its partner in its smallest roster; a tree of ties is a bundle with one home."""
+    ties = rosters.df.where("id <> roster").selectExpr(
+        "stack(2, id, roster, roster, id) AS (id, partner)", "struct(-size, share, xxhash64(id, roster)) AS strength"
     )
     partners = summarize(ties, ["id"], parent="max_by(partner, strength)")
-    tops = chain_tops(save(partners, circles))
-    attached = summarize(lookup(circles, tops, ["id"]), ["top"], attachment="count(*)")
+    tops = chain_tops(save(partners, rosters))
+    attached = summarize(lookup(rosters, tops, ["id"]), ["top"], attachment="count(*)")
     bundled = lookup(lookup(homes, tops, ["id"], "left"), tops.narrowed(attached), ["top"], "left").selectExpr(
         "id", "coalesce(top, id) AS bundle", "-coalesce(attachment, 0) AS looseness"
     )
@@ -90,16 +90,16 @@ def _fill_evenly(bundles: Sized, names: list[str], even_share: int) -> Sized:
     return save(staying.df.union(queued.select("id", F.lit(list(room))[filled_before])), bundles)
 
 
-def _move_to_circles(placed: Sized, circles: Sized, names: list[str], capacity: int) -> Sized:
-    """Pull each company towards the ``centre`` of its circles, the site that has most of their members."""
-    members = lookup(circles, placed, ["id"])
-    per_site = summarize(members, ["circle", "site"], members="count(*)")
+def _move_to_rosters(placed: Sized, rosters: Sized, names: list[str], capacity: int) -> Sized:
+    """Pull each company towards the ``centre`` of its rosters, the site that has most of their members."""
+    members = lookup(rosters, placed, ["id"])
+    per_site = summarize(members, ["roster", "site"], members="count(*)")
     centres = summarize(
-        per_site, ["circle"], centre="max_by(site, struct(members, xxhash64(circle, site)))", at_centre="max(members)"
+        per_site, ["roster"], centre="max_by(site, struct(members, xxhash64(roster, site)))", at_centre="max(members)"
     )
     other_strays = "size - at_centre - int(site <> centre)"
     pull = f"round(sum(pow({PULL_PER_STRAY}, {other_strays})), 9)"
-    pulls = summarize(lookup(members, circles.narrowed(centres), ["circle"]), ["id", "site", "centre"], pull=pull)
+    pulls = summarize(lookup(members, rosters.narrowed(centres), ["roster"]), ["id", "site", "centre"], pull=pull)
     wishes = summarize(
         pulls, ["id"], wish="max_by(centre, struct(pull, centre))", loss="max(if(centre = site, pull, 0)) - max(pull)"
     )

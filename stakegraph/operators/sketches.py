@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import SMALLEST_SHARE, USABLE_LOT, as_share, billionths
@@ -76,12 +75,12 @@ def downstream_reach(stakes: Rows) -> DataFrame:
     """
     stakes = saved(stakes)
     upwards = stakes.select("dst AS src", "src AS dst")
-    direct = stakes.df.selectExpr("src AS company", "explode(array(src, dst)) AS reached").groupBy("company")
-    start = direct.agg(F.expr(f"theta_sketch_agg(reached, {REACH_BITS}) AS sketch")).selectExpr("*", "true AS fresh")
+    direct = stakes.df.selectExpr("src AS company", "explode(array(src, dst)) AS reached")
+    start = summarize(direct, ["company"], sketch=f"theta_sketch_agg(reached, {REACH_BITS})", fresh="true")
 
     def advance(known: DataFrame, followed: DataFrame) -> DataFrame:
         news = summarize(followed, ["dst AS company"], news=f"theta_union_agg(sketch, {REACH_BITS})")
-        merged = known.join(news.hint("shuffle_hash"), "company", "left").selectExpr(
+        merged = known.join(news, "company", "left").selectExpr(
             "company", "sketch AS old", f"theta_union(sketch, news, {REACH_BITS}) AS new"
         )
         grown = "new IS NOT NULL AND theta_sketch_estimate(new) <> theta_sketch_estimate(old)"

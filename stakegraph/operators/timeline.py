@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.functions.shares import HALF, as_share
+from stakegraph.functions.shares import HALF, as_share, total
 from stakegraph.functions.times import utc_quarter
-from stakegraph.operators.filings import PAIR, stake_periods
+from stakegraph.operators.filings import PAIR, stake_differences, stake_periods
 from stakegraph.operators.growth import MEMBER, grow, own_groups, reach
-from stakegraph.operators.stakes import merge_stakes
 from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Sized, save
+from stakegraph.plans.windows import OrderedGroups
 
 OPENING_SHARE = as_share("coalesce(max(if(filing_id IS NULL, share, NULL)), 0)")
-
-
-def _valid_at(periods: DataFrame, time: str) -> DataFrame:
-    return periods.where(f"(valid_from IS NULL OR valid_from <= {time}) AND (valid_to IS NULL OR {time} < valid_to)")
+QUESTION = ("source", "target", "asked_at")
+# A stake as one source's group sees it.
+LINK = ("source", "src", "dst")
 
 
 def _grow_on_both(stakes: Sized, controllers: DataFrame, flag: str, if_true: str, if_false: str) -> DataFrame:
@@ -47,12 +46,9 @@ def control_by_quarter(changes: DataFrame, controllers: DataFrame) -> DataFrame:
     dated = changes.selectExpr("*", f"{utc_quarter('effective_at')} AS quarter_start")
     quarters = dated.where("effective_at IS NOT NULL").agg(F.collect_set("quarter_start")).first()[0]
     seeds = own_groups(controllers).withColumn("quarter_start", F.explode(F.lit(quarters).cast("array<date>")))
-    positions = grow(
-        seeds,
-        save(stake_periods(dated, "quarter_start").drop("version")),
-        ["quarter_start", "controller"],
-        adjust=lambda offered: _valid_at(offered, "quarter_start"),
-    )
+    periods = save(stake_periods(dated, "quarter_start").drop("version"))
+    in_force = "(valid_from IS NULL OR valid_from <= quarter_start) AND (valid_to IS NULL OR quarter_start < valid_to)"
+    positions = grow(seeds, periods, ["quarter_start", "controller"], adjust=lambda offered: offered.where(in_force))
     return summarize(positions.df, ["quarter_start", "controller"], companies="count_if(round > 0)")
 
 
@@ -82,20 +78,28 @@ def _replay(changes: Sized, members: Sized, questions: DataFrame) -> Sized:
     """Return the distinct questions whose shaky target was controlled at the time."""
     shaky = members.where("NOT firm").select("source", "company AS dst")
     relevant = lookup(changes, shaky.distinct("dst"), ["dst"], "semi")
-    periods = save(stake_periods(relevant).drop("version"), changes)
-    held = fan_out(members.select("source", "company AS src", "firm"), periods, ["src"])
+    differences = save(stake_differences(relevant), changes)
+    held = fan_out(members.select("source", "company AS src", "firm"), differences, ["src"])
     # Firm members always count, so the source stands in for them.
     offered = lookup(held, shaky, ["source", "dst"], "semi").withColumn("src", F.expr("if(firm, source, src)"))
-    in_shaky = save(merge_stakes(offered, ["source", "valid_from", "valid_to"]), periods)
-
-    pair, question = ["source", "target"], ["source", "target", "asked_at"]
-    upwards = in_shaky.select("source", "dst AS src", "src AS dst")
-    above = reach(questions.selectExpr(*pair, "target AS company"), upwards, pair)
-    per_pair = save(fan_out(above.select(*pair, "company AS dst"), in_shaky, ["source", "dst"]), above)
-    positions = grow(
-        questions.selectExpr(*question, "source AS company"),
-        per_pair,
-        question,
-        adjust=lambda stakes: _valid_at(stakes, "asked_at"),
+    moves = save(summarize(offered, [*LINK, "effective_at"], difference=total("difference")), differences)
+    links = save(moves.distinct(*LINK).df, moves)
+
+    asked = save(questions.select(*QUESTION).distinct(), links)
+    upwards = links.select("source", "dst AS src", "src AS dst")
+    above = reach(asked.df.selectExpr("source", "target", "target AS company"), upwards, ["source", "target"])
+    per_pair = save(fan_out(above.select("source", "target", "company AS dst"), links, ["source", "dst"]), above)
+    stakes = save(_shares_when_asked(fan_out(asked, per_pair, ["source", "target"]), moves), per_pair)
+    positions = grow(asked.df.selectExpr("*", "source AS company"), stakes, QUESTION)
+    return positions.where(f"company = target AND {MEMBER}").select(*QUESTION, "true AS held_then")
+
+
+def _shares_when_asked(requests: DataFrame, moves: Sized) -> DataFrame:
+    """An as-of join: sort each link's requests in among its moves, and read off the running total."""
+    events = requests.selectExpr(*LINK, "target", "asked_at AS moment", f"{as_share(0)} AS difference").union(
+        moves.df.selectExpr(*LINK, "NULL AS target", "effective_at AS moment", "difference")
     )
-    return positions.where(f"company = target AND {MEMBER}").select(*question, "true AS held_then")
+    # Nulls sort first, so a move comes before the questions of the same moment.
+    history = OrderedGroups(save(events, moves), LINK, ["moment", "target"])
+    shares = history.running_sum(history.df, "difference", "share").where("target IS NOT NULL AND share > 0")
+    return shares.selectExpr(*LINK, "target", "moment AS asked_at", f"{as_share('share')} AS share")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.plans.joins import lookup
-from stakegraph.plans.sized import Sized, save
+from stakegraph.plans.joins import can_broadcast, lookup
+from stakegraph.plans.sized import Sized, measure, save
 from stakegraph.sources.files import literal_path
 from stakegraph.sources.outputs import VERSION, Output, Version
 
@@ -122,7 +122,15 @@ class KeyedTable(Table):
         self.upsert(changes.selectExpr(*self._key, "kept.*", "new IS NULL AS deleted"), label)
 
     def read(self) -> DataFrame:
-        return self._current(self.rows(self.versions()))
+        """Return the current rows. While the updates are few, the other rows are not shuffled."""
+        versions = self.versions()
+        if versions and versions[0].whole:
+            updated = measure(self.rows(versions[1:]).select(*self._key))
+            if can_broadcast(updated):
+                unchanged = lookup(self.rows(versions[:1]), updated, self._key, "anti")
+                changed = self._current(lookup(self.rows(versions), updated, self._key, "semi"))
+                return unchanged.select(*self.schema.names).union(changed)
+        return self._current(self.rows(versions))
 
     def matching(self, scope: Sized) -> DataFrame:
         """Return the rows that agree with a row of ``scope``, whose columns never change for a key."""

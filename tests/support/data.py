@@ -88,11 +88,11 @@ def write_folder(folder, tables, leave_out=()):
 def tangled_tables(seed, networks=70):
     """Many small, dense networks with rings, exact halves, over-allocation, nulls and repeated rows."""
     rng = random.Random(seed)
-    unused = [1, 11, -1, 0, 2**63 - 1, -(2**63), *rng.sample(range(20, 5000), 450), *rng.sample(range(-5000, -20), 450)]
+    ordinary = [rng.choice([-1, 1]) * number for number in rng.sample(range(20, 10**5), 14 * networks)]
+    unused = iter([1, 11, -1, 0, 2**63 - 1, -(2**63), *ordinary])
     tables = {name: [] for name in SCHEMAS}
     for _ in range(networks):
-        _add_network(rng, [unused.pop(0) for _ in range(rng.randint(3, 10))], tables)
-        rng.shuffle(unused)
+        _add_network(rng, [next(unused) for _ in range(rng.randint(3, 14))], tables)
     tables["sites"] = [(site, f"Office {site}") for site in [*SITES[1:], "silent"]]
     tables["site_lines"] = [
         (site, ",".join(map(str, rest))) for site, *rest in tables["site_rows"] if site not in ("south", "")

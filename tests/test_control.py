@@ -114,6 +114,13 @@ def test_sale_to_a_dependent_member_loses_both(spark):
     }
 
 
+def test_seller_keeps_a_company_through_a_member_that_is_won_back(spark):
+    # Company 3 first joins with the help of 2, but 5 can stand in, and then 3 helps to keep 2.
+    graph = stakes(spark, "1,2,0.6 1,3,0.3 2,3,0.3 1,4,0.6 4,5,0.6 5,3,0.3 3,2,0.3")
+    sale = data.table(spark, [(10, 9, 1, 2, Decimal("0.3"))], "proposed_deals")
+    assert rows_of(deals.deal_control_effects(graph, sale)) == set()
+
+
 def test_heads_and_rings_of_long_and_pooled_cycles(spark):
     long_ring = " ".join(f"{100 + link},{100 + (link + 1) % 300},0.6" for link in range(300))
     # Company 2 is a subsidiary of 5, but controls it by pooling with 7, and has the smaller id.

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from statistics import mean, median
 
 import pytest
 
@@ -39,6 +40,15 @@ def test_reported_quality(trained):
     assert quality["suggest_missing_holdings"].recall > 0.1
 
 
+def test_estimated_shares_beat_the_median(trained):
+    results, quality, folder = trained
+    held_out = [row for row in results["learn_missing_shares"].to_pylist() if row["share"] is not None]
+    guess = median(share for (src, dst), share in folder.stakes.items() if src % 10 != dst % 10)
+    error = mean(abs(row["estimate"] - float(row["share"])) for row in held_out)
+    assert error <= 0.7 * float(mean(abs(guess - row["share"]) for row in held_out))
+    assert quality["learn_missing_shares"].mean_absolute_error == pytest.approx(error)
+
+
 def test_balanced_sites_have_hardly_more_boundary_than_the_lopsided_ones(trained):
     results, _, folder = trained
     homes = dict(folder.rows("SELECT id, site FROM companies"))

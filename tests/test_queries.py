@@ -39,7 +39,7 @@ def run_all(spark, path, names):
 def finished(request, spark, data_root, tmp_path_factory):
     if request.param == "sample":
         return run_all(spark, str(data_root / "sf0.001"), QUERIES)
-    tables = data.tangled_tables(seed=1) if request.param == "tangled" else {}
+    tables = data.tangled_tables(seed=1, networks=1200) if request.param == "tangled" else {}
     return run_all(spark, data.write_folder(tmp_path_factory.mktemp(request.param), tables), QUERIES)
 
 
