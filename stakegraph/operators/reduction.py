@@ -21,12 +21,14 @@ from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.marks import assess_companies
 from stakegraph.operators.stakes import induced_subgraph, merge_stakes, triplets, without_companies
 from stakegraph.plans.joins import can_broadcast, lookup
-from stakegraph.plans.sized import TASK_ROWS, Pile, Rows, Sized, save, saved
+from stakegraph.plans.sized import TASK_ROWS, Pile, Rows, Sized, save, saved, union_all
 
 PRUNE = "prune"
 CONTRACT = "contract"
 # Once this fraction of the companies is protected, the stakes among them are set aside until the end.
 MOSTLY_PROTECTED = 0.7
+# Pruning that goes on for this many steps is taken to be unravelling long chains.
+LONG_PRUNING = 20
 
 logger = logging.getLogger(__name__)
 
@@ -80,6 +82,24 @@ class Stage:
             stakes = base.df
         return self._next(PRUNE, self.companies.only("removable"), stakes, base)
 
+    def prune_chains(self) -> Stage:
+        """Prune, and take along the whole chains that would then unravel by one link per step.
+
+        A company goes once its parent has gone, or the only company that it holds.
+        """
+        key = [*self.by, "id"]
+        removable, exposed = self.companies.only("removable"), self.companies.where("kept AND NOT protected")
+        holders = summarize(self.stakes, [*self.by, "src AS id"], parent="min(dst)", holdings="count(*)")
+        sole_holders = save(lookup(holders.where("holdings = 1"), exposed, key, "semi"), exposed)
+        ends = removable.select(*self.by, "id AS top")
+        chains = [
+            lookup(chain_tops(dependants, self.by), ends, [*self.by, "top"], "semi").select(*key)
+            for dependants in (exposed.where("foldable"), sole_holders)
+        ]
+        removed = save(union_all([removable.df.select(*key), *chains]).distinct())
+        base = save(without_companies(self.stakes, removed, self.by), self.companies)
+        return self._next(PRUNE, removed, base.df, base)
+
     def contract(self) -> Stage:
         folded = self.tops().where("id <> top")
         base = save(self.contracted_stakes(folded), folded)
@@ -134,13 +154,16 @@ def reduction_stages(stage: Stage, phases: Sequence[str] = (PRUNE, CONTRACT)) ->
 
 
 def _final_stakes(stage: Stage, phases: Sequence[str]) -> DataFrame:
-    given, settled = stage.saved_stakes, None
+    """Run to the end. The steps are not reported, so they can be freed, merged and run on fewer stakes."""
+    given, settled, prunes_in_a_row = stage.saved_stakes, None, 0
     while (later := stage.step(phases)) is not None:
         if later.saved_stakes is not stage.saved_stakes:
             stage.companies.discard()
             if stage.saved_stakes is not given:
                 stage.saved_stakes.discard()
-        stage = later
+        stage, prunes_in_a_row = later, prunes_in_a_row + 1 if later.phase == PRUNE else 0
+        if prunes_in_a_row == LONG_PRUNING:
+            stage, prunes_in_a_row = stage.prune_chains(), 0
         if settled is None and stage.companies.totals["protected"] > MOSTLY_PROTECTED * stage.companies.rows:
             stage, settled = stage.without_settled()
     return stage.stakes if settled is None else merge_stakes(settled.unionByName(stage.stakes), stage.by)

@@ -7,13 +7,14 @@ As everywhere in Spark, names that start with ``_`` or ``.`` are bookkeeping and
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakegraph.functions.lines import parse_lines, valid_rows
 from stakegraph.sources.files import ANY_FILE_AGE, Entry, Files, literal_path
-from stakegraph.sources.outputs import Output
+from stakegraph.sources.outputs import MARKER, Output
 
 SITE_FOLDER = "site="
 # Names that are safe as plain file names. A dot could be taken for a compression suffix.
@@ -21,6 +22,8 @@ PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 # What Spark calls the folder of an empty partition value.
 EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+logger = logging.getLogger(__name__)
+
 
 def read_site_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read one site file, or all those directly in a folder, in a single splittable scan."""
@@ -88,8 +91,12 @@ def _site_paths(spark: SparkSession, path: str) -> list[str]:
     if not files.exists(path):
         raise FileNotFoundError(f"no site file or folder at {path}")
     published = Output(spark, path).latest()
-    entries = _visible(files.entries(published.path if published else path))
-    return [literal_path(entry.path) for entry in entries if not entry.is_folder or entry.name.startswith(SITE_FOLDER)]
+    entries = files.entries(published.path if published else path)
+    sites = [entry for entry in entries if not entry.is_folder or entry.name.startswith(SITE_FOLDER)]
+    for entry in sites:
+        if entry.name.startswith("_") and entry.name not in ("_SUCCESS", MARKER):
+            logger.warning("skipping %s; if it is a site's file, move it into a %s folder", entry.path, SITE_FOLDER)
+    return [literal_path(entry.path) for entry in _visible(sites)]
 
 
 def _visible(entries: list[Entry]) -> list[Entry]:

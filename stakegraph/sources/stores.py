@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stakegraph.functions.lines import QUARANTINE_SCHEMA, SITE_ROW_SCHEMA, parse_lines, rejected_lines, valid_rows
 from stakegraph.operators.filings import (
@@ -14,7 +13,6 @@ from stakegraph.operators.filings import (
     skipped_filings,
     usable_filings,
 )
-from stakegraph.plans.sized import save
 from stakegraph.sources.tables import KeyedTable, PartitionReplacingTable, Table
 
 
@@ -65,6 +63,6 @@ class SiteStore:
 
     def redeliver(self, lines: DataFrame) -> None:
         """Replace every site that has a valid line in this delivery, and quarantine its invalid lines."""
-        parsed = save(parse_lines(lines).withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))).df
+        parsed = parse_lines(lines)
         self.quarantine.replace(rejected_lines(parsed))
         self.site_rows.append(valid_rows(parsed).selectExpr("*", "true AS replaced"))

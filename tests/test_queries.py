@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from stakegraph.operators import reduction
 from stakegraph.plans import frontier, sized
 from stakegraph.queries import sql
 from stakegraph.queries.catalog import QUERIES
@@ -47,9 +48,10 @@ def finished(request, spark, data_root, tmp_path_factory):
 def finished_without_broadcasts(shuffling_spark, tmp_path_factory):
     path = data.write_folder(tmp_path_factory.mktemp("shuffled"), data.tangled_tables(seed=2))
     with pytest.MonkeyPatch.context() as patch:
-        # Treat every step as large enough to be written as a table, and every search as deep.
+        # Treat every step as large enough to be written as a table, and every loop as deep.
         patch.setattr(sized, "CHECKPOINT_ROWS", 0)
         patch.setattr(frontier, "DEEP_STEPS", 1)
+        patch.setattr(reduction, "LONG_PRUNING", 2)
         return run_all(shuffling_spark, path, SHUFFLED_QUERIES)
 
 

@@ -70,6 +70,16 @@ def test_long_chains_and_rings_take_logarithmic_steps(spark, monkeypatch):
     assert len(steps) <= 12
 
 
+def test_long_chains_are_pruned_in_few_steps(spark, caplog):
+    # One chain hangs from a protected company and leads nowhere; the other leads to it from an unowned one.
+    chains = " ".join(f"{link},{link + 1},0.6" for link in range(-500, 500))
+    stakes = consolidate_stakes(data.lots(spark, f"{chains} 2,1000,0.3"))
+    with caplog.at_level("DEBUG", reduction.logger.name):
+        pruned = reduction.prune(stakes, data.ids(spark, 0, 1000))
+    assert rows_of(pruned) == set(data.parse_lots("0,1,0.6 1,2,0.6 2,1000,0.3"))
+    assert len(caplog.records) == reduction.LONG_PRUNING + 1
+
+
 def test_counts_end_with_an_emptied_graph(spark):
     counts = reduction.reduction_counts(consolidate_stakes(data.lots(spark, "1,2,0.6 2,3,0.6 3,4,0.6")))
     assert rows_of(counts) == {(0, 4, 3), (1, 2, 1), (2, 0, 0)}
