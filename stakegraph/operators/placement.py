@@ -37,6 +37,7 @@ def reassign_sites(
     ``boundary`` says whether a company is on a boundary afterwards.
     """
     stakes = saved(stakes)
+    # The list of sites is short and does not grow with the data.
     names = sorted(row.site for row in sites.select("site").distinct().collect()) or [UNASSIGNED]
     named = companies.select("id", "site").union(stakes.df.selectExpr("explode(array(src, dst)) AS id", "NULL AS site"))
     homes = save(summarize(named, ["id"], site="max(site)"), stakes)

@@ -6,18 +6,18 @@ job that writes a step also measures it, so stop tests and broadcast decisions c
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.plans.workspace import StepFolder, checkpoint_folder
+from stakegraph.session import default_settings
 
 # A checkpoint has the lower fixed cost and Parquet the lower cost per row; they break even here.
 CHECKPOINT_ROWS = 500_000
@@ -94,7 +94,7 @@ def save(df: DataFrame, after: Sized | None = None, *, flags: Sequence[str] = ()
     observation = Observation()
     observed = df.observe(observation, *map(F.expr, _measures(df, flags, totals)))
     is_small_step = after is not None and after.rows <= CHECKPOINT_ROWS and after.checkpoints < CHECKPOINTS_IN_A_ROW
-    with _step_settings(spark):
+    with default_settings(spark, STEP_SETTINGS):
         if is_small_step:
             checkpoint_folder(spark)
             stored, folder = observed.checkpoint(), None
@@ -145,18 +145,6 @@ class Pile:
         return union_all(self._saved + self._recent)
 
 
-@contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in STEP_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STEP_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _measures(df: DataFrame, flags: Sequence[str], totals: Mapping[str, str]) -> list[str]:
     texts = [column.name for column in df.schema if isinstance(column.dataType, (StringType, BinaryType))]
     row_bytes = " + ".join([f"{8 * (len(df.schema) + 1)}L", *(f"nvl(octet_length(`{name}`), 0)" for name in texts)])

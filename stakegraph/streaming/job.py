@@ -5,9 +5,17 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from stakegraph.plans.workspace import scratch
+from stakegraph.session import default_settings
+
+# State without a watermark grows with the data, so it belongs on disk and not in the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 class StreamJob(ABC):
@@ -30,19 +38,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Follow the stream until the returned query is stopped."""
-        return self._writer(stream).trigger(processingTime=interval).start()
+        return self._start(stream, processingTime=interval)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run."""
-        self._writer(stream).trigger(availableNow=True).start().awaitTermination()
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self._progress)
-            .foreachBatch(self._process)
-        )
+        self._start(stream, availableNow=True).awaitTermination()
+
+    def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        writer = self.prepare(stream).writeStream.outputMode("update").option("checkpointLocation", self._progress)
+        with default_settings(stream.sparkSession, STATE_SETTINGS):
+            return writer.foreachBatch(self._process).trigger(**trigger).start()
 
     def _process(self, batch: DataFrame, number: int) -> None:
         with scratch():

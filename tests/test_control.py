@@ -130,6 +130,10 @@ def test_heads_and_rings_of_long_and_pooled_cycles(spark):
     assert rows_of(groups.heads()) == heads
 
 
+def test_root_that_only_its_whole_group_holds_is_in_no_ring(spark):
+    assert rows_of(CorporateGroups(stakes(spark, "1,2,0.6 1,3,0.6 2,1,0.3 3,1,0.3")).rings()) == set()
+
+
 def test_any_table_projects_to_lots(spark):
     source = spark.sql("SELECT 1 AS holder, '2' AS held, 0.5000000001D AS fraction")
     assert rows_of(as_lots(source, "holder", "held", "fraction")) == {(1, 2, Decimal("0.5"))}
