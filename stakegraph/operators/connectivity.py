@@ -23,12 +23,18 @@ FIRST_RANKED = "min_by(pivot, xxhash64(pivot))"
 
 
 def ownership_components(stakes: Rows) -> DataFrame:
-    """Give each company the smallest id it is connected to, in any direction, and that component's size.
+    """Give each company the smallest id it is connected to, in any direction, and that component's size."""
+    labels = connected_components(saved(stakes).select("src", "dst"))
+    sizes = labels.summarize(["top"], component_size="count(*)")
+    return lookup(labels, sizes, ["top"]).selectExpr("id", "top AS component", "component_size")
+
+
+def connected_components(links: Sized) -> Sized:
+    """Give each ``id`` at either end of a ``src`` to ``dst`` link the smallest id it is connected to, as ``top``.
 
-    Every company points to its smallest neighbour, and each tree of pointers merges into its smallest
-    id. That at least halves the linked companies, so the passes are logarithmic in their number.
+    Every id points to its smallest neighbour, and each tree of pointers merges into its smallest id.
+    That at least halves the linked ids, so the passes are logarithmic in their number.
     """
-    links = saved(stakes).select("src", "dst")
     merges: list[Sized] = []
     while links.rows or not merges:
         neighbours = links.df.selectExpr("stack(2, src, dst, dst, src) AS (id, other)")
@@ -41,8 +47,7 @@ def ownership_components(stakes: Rows) -> DataFrame:
     for finer in reversed(merges):
         relabelled = lookup(finer, labels.select("id AS top", "top AS label"), ["top"], "left")
         labels = save(relabelled.selectExpr("id", "coalesce(label, top) AS top"), finer)
-    sizes = labels.summarize(["top"], component_size="count(*)")
-    return lookup(labels, sizes, ["top"]).selectExpr("id", "top AS component", "component_size")
+    return labels
 
 
 def circular_ownership(stakes: Rows) -> DataFrame:

@@ -47,9 +47,12 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         with closing(self._system.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
