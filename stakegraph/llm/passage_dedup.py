@@ -27,7 +27,7 @@ from stakegraph.llm.suffix_array import permuted_common_prefixes, suffix_array
 from stakegraph.llm.texts import GOLDEN_GAMMA, Texts, covered, eight_byte_windows, lists, offsets_of, ranges, scramble
 from stakegraph.plans.joins import shuffle_partitions
 from stakegraph.plans.shipping import ship_package
-from stakegraph.plans.sized import save
+from stakegraph.plans.sized import save, union_all
 from stakegraph.session import default_settings
 
 # What one task holds in memory at a time: a bucket of anchors, or a shard of passages.
@@ -63,11 +63,18 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataF
     windows = _Windows(min_bytes)
     texts = documents.select(*document_key(), text_bytes().alias("text")).where(F.length("text") >= min_bytes)
     common = spark.sparkContext.broadcast(_common_anchors(texts, windows))
+    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     with default_settings(spark, PASS_SETTINGS):
-        shared = save(_shared_anchors(texts, windows, common), anchors="nvl(sum(size(anchors)), 0)")
-        shards = max(shared.totals["anchors"] * windows.passage_bytes // SHARD_BYTES, shuffle_partitions(spark))
-        spans = save(_repeated_spans(texts.join(shared.df.hint("shuffle_hash"), "digest"), windows, common, shards))
-    return annotate(attach(documents, spans.df), _cut, RESULT_SCHEMA, F.col("removed_spans"))
+        shared = save(_shared_anchors(texts, total_bytes, windows, common), anchors="nvl(sum(size(anchors)), 0)")
+        candidates = texts.join(shared.df.hint("shuffle_hash"), "digest")
+        passage_bytes = shared.totals["anchors"] * windows.passage_bytes
+        shards = range(max(passage_bytes // SHARD_BYTES, shuffle_partitions(spark)))
+        # Passages overlap, so they go to the shards in waves, none of which is larger than the corpus.
+        waves = passage_bytes // total_bytes + 1
+        found = [save(_repeated_spans(candidates, windows, common, shards[wave::waves])).df for wave in range(waves)]
+    shared.discard()
+    spans = union_all(found).groupBy(*KEY).agg(F.flatten(F.collect_list("spans")).alias("removed_spans"))
+    return annotate(attach(documents, spans), _cut, RESULT_SCHEMA, F.col("removed_spans"))
 
 
 @dataclass(frozen=True)
@@ -144,9 +151,8 @@ def _is_among(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
     return listed.take(np.searchsorted(listed, hashes), mode="clip") == hashes
 
 
-def _shared_anchors(texts: DataFrame, windows: _Windows, common: Broadcast) -> DataFrame:
+def _shared_anchors(texts: DataFrame, total_bytes: int, windows: _Windows, common: Broadcast) -> DataFrame:
     """List, by ``digest``, the positions of each document's ``anchors`` that another document may have too."""
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(2 * total_bytes // windows.slack // BUCKET_ANCHORS, shuffle_partitions(texts.sparkSession))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,8 +182,8 @@ def _shared_anchors(texts: DataFrame, windows: _Windows, common: Broadcast) -> D
     return shared.groupBy("digest").agg(F.collect_set("position").alias("anchors"))
 
 
-def _repeated_spans(texts: DataFrame, windows: _Windows, common: Broadcast, shards: int) -> DataFrame:
-    """List each document's ``removed_spans``, which still overlap, each as ``start << 32 | end``."""
+def _repeated_spans(texts: DataFrame, windows: _Windows, common: Broadcast, shards: range) -> DataFrame:
+    """List the ``spans`` that some shards find in each document. They overlap, and each is ``start << 32 | end``."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_distinct_rows, text_portions(batches)):
@@ -191,11 +197,11 @@ def _repeated_spans(texts: DataFrame, windows: _Windows, common: Broadcast, shar
         scatter, "part bigint, id array<bigint>, digest array<bigint>, span array<bigint>, passage array<binary>"
     )
     spans = bundles.groupBy("part").applyInArrow(search, "id bigint, digest bigint, span bigint")
-    return spans.groupBy(*KEY).agg(F.collect_set("span").alias("removed_spans"))
+    return spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
 
 
-def _deal_passages(batch: pa.RecordBatch, windows: _Windows, common: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """Address the passage around each shared anchor to the anchor's shard.
+def _deal_passages(batch: pa.RecordBatch, windows: _Windows, common: np.ndarray, shards: range) -> Iterator[pa.RecordBatch]:
+    """Address the passage around each shared anchor to the anchor's shard, if that is among ``shards``.
 
     The passages of a common anchor are cut into single windows instead, which go by their own hash. Of those
     that are equal within the batch only the earliest document's are sent, so that no number of copies can
@@ -203,10 +209,13 @@ def _deal_passages(batch: pa.RecordBatch, windows: _Windows, common: np.ndarray,
     """
     texts, ids, digests = Texts.of(batch["text"]), batch["id"].to_numpy(), batch["digest"].to_numpy()
 
-    def bundle(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, passages: pa.Array) -> pa.RecordBatch:
+    def bundle(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, settled: bool = False) -> pa.RecordBatch:
+        wanted = hashes % shards.stop % shards.step == shards.start
+        parts, starts, ends = hashes[wanted] % shards.stop, starts[wanted], ends[wanted]
         rows = np.searchsorted(texts.offsets, starts, "right") - 1
-        spans = (starts - texts.offsets[rows]) << 32 | ends - texts.offsets[rows]
-        return _bundle(hashes % shards, id=ids[rows], digest=digests[rows], span=spans, passage=passages)
+        spans = (starts - texts.offsets[rows]) << 32 | (ends - texts.offsets[rows])
+        passages = _slices(texts, starts, starts if settled else ends)
+        return _bundle(parts, id=ids[rows], digest=digests[rows], span=spans, passage=passages)
 
     rows = batch["anchors"].value_parent_indices().to_numpy()
     lower, upper = texts.offsets[rows], texts.offsets[rows + 1]
@@ -214,17 +223,15 @@ def _deal_passages(batch: pa.RecordBatch, windows: _Windows, common: np.ndarray,
     starts, ends = np.maximum(anchors - windows.slack, lower), np.minimum(anchors + windows.length, upper)
     hashes = windows.anchor_hashes(texts, anchors)
     rare = ~_is_among(hashes, common)
-    yield bundle(hashes[rare], starts[rare], ends[rare], _slices(texts, starts[rare], ends[rare]))
+    yield bundle(hashes[rare], starts[rare], ends[rare])
 
     starts = np.flatnonzero(covered(len(texts.data), starts[~rare], ends[~rare] - windows.length + 1))
     ends, owners = starts + windows.length, ids[np.searchsorted(texts.offsets, starts, "right") - 1]
-    passages = _slices(texts, starts, ends)
-    _, numbers, earliest = _distinct_passages(passages, owners)
+    _, numbers, earliest = _distinct_passages(_slices(texts, starts, ends), owners)
     first = owners == earliest[numbers]
-    yield bundle(texts.hashes(starts[first], ends[first]), starts[first], ends[first], passages.filter(first))
-    settled = texts.runs(covered(len(texts.data), starts[~first], ends[~first]))
-    anywhere = digests[settled.owners].view(np.uint64)
-    yield bundle(anywhere, settled.starts, settled.ends, pa.repeat(b"", len(settled)))
+    yield bundle(texts.hashes(starts[first], ends[first]), starts[first], ends[first])
+    repeats = texts.runs(covered(len(texts.data), starts[~first], ends[~first]))
+    yield bundle(digests[repeats.owners].view(np.uint64), repeats.starts, repeats.ends, settled=True)
 
 
 def _search_shard(bundles: pa.Table, length: int) -> pa.Table:
