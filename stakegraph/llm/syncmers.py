@@ -1,32 +1,36 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), as Spark SQL expressions without any Python.
 
-A k-mer of the UTF-8 text is a closed syncmer if the smallest of its inner s-mers, by hash, is its first or
-its last. That depends on the k-mer alone, so a passage gives the same anchors wherever it stands, and there
-is one in every k - s consecutive k-mers, so no shared passage of 2k - s bytes goes unseen.
+A text is read as a string of tokens. A k-mer of it is a closed syncmer if the smallest of its inner s-mers,
+by hash, is its first or its last. That depends on the k-mer alone, so a passage gives the same anchors
+wherever it stands, and there is one in every k - s consecutive k-mers, so no shared passage of 2k - s - 1
+tokens goes unseen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A word of an alphabetic script, in parts if it is very long, or one character of any other script.
+TOKEN = r"[\x21-߿]{1,32}|[^\x20\x09-\x0D]"
 POSITION_BITS = 32
 POSITION_MASK = (1 << POSITION_BITS) - 1
-# A text is hashed in stretches of this many k-mers, so that memory grows only with its anchors.
-STRETCH = 1 << 12
 
 
-def fingerprint_documents(documents: DataFrame, k: int = 24, s: int = 6) -> DataFrame:
-    """Add ``anchors`` and their text form, ``fingerprint``. Each row is handled on its own, by its text alone."""
+def fingerprint_documents(documents: DataFrame, k: int = 7, s: int = 2) -> DataFrame:
+    """Add ``anchors`` (see ``syncmer_anchors``) and ``fingerprint``, which has 16 hexadecimal digits for each.
+
+    Each row is handled on its own and by its whole text alone, so equal texts have equal fingerprints.
+    """
+    digits = F.transform("anchors", lambda anchor: F.lpad(F.hex(anchor), 16, "0"))
     anchored = documents.withColumn("anchors", syncmer_anchors(F.col("text"), k, s))
-    return anchored.withColumn("fingerprint", format_anchors(F.col("anchors")))
+    return anchored.withColumn("fingerprint", F.array_join(digits, ""))
 
 
-def syncmer_anchors(text: Column, k: int = 24, s: int = 6) -> Column:
-    """The closed syncmers of a text in order, each a bigint: 32 bits of the k-mer's hash, then its byte position.
+def syncmer_anchors(text: Column, k: int = 7, s: int = 2) -> Column:
+    """The closed syncmers of a text in order, each a bigint: 32 bits of the k-mer's hash, then its position.
 
     An edge that ties for the smallest s-mer counts. A text without a syncmer, as a short one can be, is one
     anchor as a whole; that goes for a null or empty text too.
@@ -34,26 +38,23 @@ def syncmer_anchors(text: Column, k: int = 24, s: int = 6) -> Column:
     if not 0 < s < k:
         raise ValueError("s must lie between 0 and k")
 
-    def of_stretch(data: Column, origin: Column) -> Column:
-        count = F.length(data) - (k - 1)
-        hashes = F.transform(F.sequence(F.lit(1), count + (k - s)), lambda place: F.hash(F.substring(data, place, s)))
-        chosen = _with(hashes, lambda inner: F.filter(F.sequence(F.lit(0), count - 1), _is_closed(inner, k - s)))
-        return F.transform(chosen, lambda start: _anchor(F.substring(data, start + 1, k), origin + start))
-
-    def of_text(data: Column) -> Column:
-        def from_origin(origin: Column) -> Column:
-            return _with(F.substring(data, origin + 1, STRETCH + k - 1), lambda stretch: of_stretch(stretch, origin))
+    def of_tokens(tokens: Column) -> Column:
+        def hash_at(start: Column, width: int) -> Column:
+            return F.xxhash64(*_window(tokens, start, width))
 
-        origins = F.when(F.length(data) >= k, F.sequence(F.lit(0), F.length(data) - k, F.lit(STRETCH)))
-        whole = F.array(_anchor(data, F.lit(0)))
-        return _with(F.flatten(F.transform(origins, from_origin)), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+        def starts(width: int) -> Column:
+            return F.sequence(F.lit(0), F.size(tokens) - width)
 
-    return _with(F.coalesce(text, F.lit("")).cast("binary"), of_text)
+        def closed(inner: Column) -> Column:
+            return F.filter(starts(k), lambda start: _has_minimum_at_edge(_window(inner, start, k - s + 1)))
 
+        chosen = F.when(F.size(tokens) >= k, _with(F.transform(starts(s), lambda start: hash_at(start, s)), closed))
+        anchors = F.transform(chosen, lambda start: _anchor(hash_at(start, k), start))
+        whole = F.array(_anchor(F.xxhash64(tokens), F.lit(0)))
+        return _with(anchors, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
-def format_anchors(anchors: Column) -> Column:
-    """Anchors as a string with 16 hexadecimal digits for each."""
-    return F.array_join(F.transform(anchors, lambda anchor: F.lpad(F.hex(anchor), 16, "0")), "")
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
+    return _with(F.transform(words, lambda word: F.xxhash64(word)), of_tokens)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -80,26 +81,16 @@ def _links(anchors: Column) -> Column:
     return F.array_distinct(F.transform(anchors, link))
 
 
-def _is_closed(hashes: Column, last: int) -> Callable[[Column], Column]:
-    """The test of whether the k-mer at a start has its smallest s-mer at offset 0 or ``last``."""
-
-    def test(start: Column) -> Column:
-        def at(offset: int) -> Column:
-            return hashes[start + offset]
-
-        edge = F.array(F.least(hashes[start], at(last)))
-        return F.exists(edge, lambda smallest: _all(smallest <= at(offset) for offset in range(1, last)))
-
-    return test
+def _window(values: Column, start: Column, width: int) -> list[Column]:
+    return [values[start], *(values[start + offset] for offset in range(1, width))]
 
 
-def _all(conditions: Iterable[Column]) -> Column:
-    """Nest a conjunction to the right, so that the first false condition ends it without any descent."""
-    return reduce(lambda rest, condition: condition & rest, reversed(list(conditions)), F.lit(True))
+def _has_minimum_at_edge(hashes: list[Column]) -> Column:
+    return F.least(hashes[0], hashes[-1]) == F.least(*hashes)
 
 
-def _anchor(content: Column, position: Column) -> Column:
-    return F.xxhash64(content).bitwiseAND(~POSITION_MASK).bitwiseOR(position.cast("bigint"))
+def _anchor(content_hash: Column, position: Column) -> Column:
+    return content_hash.bitwiseAND(~POSITION_MASK).bitwiseOR(position.cast("bigint"))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
