@@ -133,7 +133,7 @@ ijg          | independent jpeg  | based in part on the work of the independent
 unicode      | unicode data      | obtaining a copy of the unicode data files
 gutenberg    | anyone anywhere   | this ebook is for the use of anyone anywhere
 cc-by        | unrestricted use  | permits unrestricted use distribution and reproduction in any medium provided the original
-cc-by-nc     | commercial use distribution | NONCOMMERCIAL use distribution and reproduction in any medium
+cc-by-nc     | use distribution  | NONCOMMERCIAL use distribution and reproduction in any medium
 public-domain | states government | is a work of the united states government
 """
 

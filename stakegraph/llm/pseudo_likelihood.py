@@ -58,7 +58,8 @@ class Lexicon:
     @classmethod
     def from_counts(cls, counts: np.ndarray, network: WindowNetwork) -> Lexicon:
         """Cut the ranking into classes of like mass. Words too rare for an input of their own use their class's."""
-        ranking = np.argsort(-counts, kind="stable")
+        # Unseen words rank among those seen once. In a class of their own, training would rule them out.
+        ranking = np.argsort(-np.maximum(counts, 1), kind="stable")
         masses = counts + SMOOTHING
         running = np.cumsum(masses[ranking])
         ends = [0]
