@@ -9,16 +9,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakegraph.jobs.redelivery import VerdictStore
 from stakegraph.jobs.site_folder import SiteFolderJob
 from stakegraph.operators.control import DEFAULT_SOURCE, DEFAULT_TARGET, controls
 from stakegraph.operators.stakes import as_lots, consolidate_stakes
 from stakegraph.plans.workspace import output_folder
 from stakegraph.queries.catalog import QUERIES
 from stakegraph.session import build_session
-from stakegraph.sources.site_files import stream_site_lines
+from stakegraph.sources.site_files import read_site_rows
 from stakegraph.sources.tables import publish_table, read_table
 from stakegraph.streaming.sites import SiteIngest
 
+logger = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -32,8 +35,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _verdict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.output is None:
+        logger.warning("without --output, the quarantine and the reduced sites are not kept")
     job = SiteFolderJob(spark, options.folder, output_folder(spark, options.output))
-    return job.decide(options.source, options.target, options.skip_pruning)
+    decide = job.decide_stepwise if options.stepwise else job.decide
+    return decide(options.source, options.target, options.skip_pruning)
 
 
 def _verdicts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -42,8 +48,15 @@ def _verdicts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    counts = SiteFolderJob(spark, options.folder, options.output).inspect(options.source, options.target)
-    return counts.orderBy("site", "step")
+    job = SiteFolderJob(spark, options.folder, options.output)
+    return job.inspect(options.source, options.target, options.skip_pruning).orderBy("site", "step")
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = VerdictStore(spark, options.store)
+    if options.questions:
+        store.open(read_site_rows(spark, options.folder), read_table(spark, options.questions))
+    return store.refresh(options.folder).where("changed")
 
 
 def _control(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -52,11 +65,8 @@ def _control(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job, lines = SiteIngest(spark, options.output), stream_site_lines(spark, options.folder)
-    if options.every:
-        job.start(lines, options.every).awaitTermination()
-    else:
-        job.catch_up(lines)
+    job = SiteIngest(spark, options.output)
+    job.ingest(options.folder, options.every)
     return job.summary()
 
 
@@ -81,7 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     verdict = commands.add_parser("verdict", parents=[delivery, pair], help="decide one pair from site files")
-    verdict.add_argument("--output", help="where to keep the quarantine and the reduced sites")
+    verdict.add_argument("--output", help="where to keep the quarantine and the reduced sites; by default nowhere")
+    verdict.add_argument("--stepwise", action="store_true", help="reduce the merged graph until direct stakes decide")
     verdict.set_defaults(run=_verdict)
 
     verdicts = commands.add_parser("verdicts", parents=[delivery], help="decide a table of pairs from site files")
@@ -89,8 +100,13 @@ def _parser() -> argparse.ArgumentParser:
     verdicts.add_argument("output", help="where to publish the verdicts; a restart resumes from there")
     verdicts.set_defaults(run=_verdicts)
 
-    inspection = commands.add_parser("inspect", parents=[pair], help="show how each site's graph reduces")
-    inspection.add_argument("folder", help="a folder of site files")
+    refresh = commands.add_parser("refresh", help="take redelivered sites into stored verdicts and show the changes")
+    refresh.add_argument("folder", help="a folder with one file for each redelivered site")
+    refresh.add_argument("store", help="where the site rows, the reduced sites and the verdicts are kept")
+    refresh.add_argument("--questions", help="for a new store: a Parquet table of question_id, source and target")
+    refresh.set_defaults(run=_refresh)
+
+    inspection = commands.add_parser("inspect", parents=[delivery, pair], help="show how sites and merge reduce")
     inspection.add_argument("output", help="where to publish the counts, the trace and the GEXF documents")
     inspection.set_defaults(run=_inspect)
 

@@ -11,3 +11,9 @@ from pyspark.sql import functions as F
 def summarize(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by the SQL ``keys`` and compute each named SQL aggregate, as ``selectExpr`` does for rows."""
     return df.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+
+
+def content_hash(columns: str = "*") -> str:
+    """SQL for an aggregate that names a bag of rows by 16 hexadecimal digits, in whatever order they come."""
+    hashes = f"sum(CAST(xxhash64(to_json(struct({columns}))) AS decimal(38,0)))"
+    return f"left(sha2(concat_ws(' ', count(*), {hashes}), 256), 16)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import LOT_SCHEMA, SHARE, as_share, share_text
@@ -47,6 +48,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.selectExpr("site", "line", "src", "dst", "share", "kind", f"{reason} AS reason")
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Parse lines in the form that is worth saving: only an invalid line keeps its text."""
+    return parse_lines(lines).withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+
+
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """Return one typed row per valid line."""
     return parsed.where("reason IS NULL").select("site", "src", "dst", "share", "kind")

@@ -11,20 +11,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stakegraph.functions.lines import QUARANTINE_SCHEMA, SITE_ROW_SCHEMA, parse_lines, rejected_lines, valid_rows
+from stakegraph.functions.grouping import content_hash
+from stakegraph.functions.lines import QUARANTINE_SCHEMA, SITE_ROW_SCHEMA, checked_lines, rejected_lines, valid_rows
 from stakegraph.functions.shares import LOT_SCHEMA
 from stakegraph.jobs.exports import export_graphs
-from stakegraph.operators.control import DEFAULT_SOURCE, DEFAULT_TARGET, control_pairs
-from stakegraph.operators.reduction import reduction_counts, reduction_trace
+from stakegraph.jobs.merged_graph import audit_merged_reduction, decide_with_stop_test
+from stakegraph.operators.control import DEFAULT_SOURCE, DEFAULT_TARGET, control_pairs, one_pair
+from stakegraph.operators.reduction import phases_of, reduction_counts, reduction_trace
 from stakegraph.operators.sites import (
     BY_SITE,
     merge_sites,
-    protected_by_site,
+    protected_for_merge,
     questioned_companies,
     reduce_for_merge,
     site_stakes,
 )
-from stakegraph.plans.sized import save
+from stakegraph.plans.sized import save, union_all
 from stakegraph.sources.site_files import delivery_fingerprint, read_site_lines
 from stakegraph.sources.tables import Table, publish_table
 
@@ -49,8 +51,8 @@ class SiteFolderJob:
     def answer(self, questions: DataFrame, skip_pruning: bool = False) -> DataFrame:
         """Publish and return the ``questions``, rows with a ``source`` and a ``target``, with ``controls``."""
         delivery = self._load()
-        asked = questions.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(28,0)))").first()
-        run = hashlib.sha256(repr((delivery, tuple(asked), skip_pruning)).encode()).hexdigest()[:16]
+        asked = questions.selectExpr(content_hash()).first()[0]
+        run = hashlib.sha256(repr((delivery, asked, skip_pruning)).encode()).hexdigest()[:16]
         if not self.reduced_sites.is_at(run):
             reduced = reduce_for_merge(self.site_rows.read(), questioned_companies(questions), skip_pruning)
             self.reduced_sites.replace(reduced, run)
@@ -65,29 +67,46 @@ class SiteFolderJob:
         self, source: int = DEFAULT_SOURCE, target: int = DEFAULT_TARGET, skip_pruning: bool = False
     ) -> DataFrame:
         """Return one row: whether ``source`` controls ``target``, and how many lines were valid and not."""
-        verdict = self.answer(self._question(source, target), skip_pruning)
-        logger.info("%d %s %d", source, "controls" if verdict.first().controls else "does not control", target)
-        valid = self.site_rows.read().count()
-        rejected = self.quarantine.read().selectExpr("coalesce(sum(copies), 0)").first()[0]
+        verdict = self.answer(one_pair(self._spark, source, target), skip_pruning)
+        parts = (
+            verdict.selectExpr("controls", "0L AS valid", "0L AS rejected"),
+            self.site_rows.read().selectExpr("false AS controls", "1L AS valid", "0L AS rejected"),
+            self.quarantine.read().selectExpr("false AS controls", "0L AS valid", "copies AS rejected"),
+        )
+        controls, valid, rejected = union_all(parts).selectExpr("any(controls)", "sum(valid)", "sum(rejected)").first()
+        logger.info("%d %s %d", source, "controls" if controls else "does not control", target)
         return verdict.selectExpr("*", f"{valid}L AS valid_lines", f"{rejected}L AS rejected_lines")
 
-    def inspect(self, source: int = DEFAULT_SOURCE, target: int = DEFAULT_TARGET) -> DataFrame:
-        """Publish each site's marked graph and the trace and counts of its full reduction; return the counts."""
+    def decide_stepwise(
+        self, source: int = DEFAULT_SOURCE, target: int = DEFAULT_TARGET, skip_pruning: bool = False
+    ) -> DataFrame:
+        """Decide by reducing the merged graph until its direct stakes settle the question; return the steps."""
+        self._load()
+        return decide_with_stop_test(self.site_rows.read(), self._output, source, target, skip_pruning)
+
+    def inspect(
+        self, source: int = DEFAULT_SOURCE, target: int = DEFAULT_TARGET, skip_pruning: bool = False
+    ) -> DataFrame:
+        """Publish how the verdict comes about, and return the sites' counts.
+
+        That is each site's marked graph, the ``trace`` and ``counts`` of its reduction, and the ``merged_trace``,
+        ``merged_counts`` and remaining ``merged_stakes`` of the merged graph.
+        """
         self._load()
-        site_rows = self.site_rows.read()
+        site_rows, phases = self.site_rows.read(), phases_of(skip_pruning)
         stakes = save(site_stakes(site_rows))
-        protected = save(protected_by_site(site_rows, questioned_companies(self._question(source, target)))).df
+        protected = save(protected_for_merge(site_rows, questioned_companies(one_pair(self._spark, source, target)))).df
         export_graphs(stakes, protected, f"{self._output}/site_graphs", BY_SITE)
-        publish_table(reduction_trace(stakes, protected, BY_SITE), f"{self._output}/trace")
-        return publish_table(reduction_counts(stakes, protected, BY_SITE), f"{self._output}/counts")
+        audit_merged_reduction(site_rows, self._output, source, target, pruning=[not skip_pruning])
+        publish_table(reduction_trace(stakes, protected, BY_SITE, phases=phases), f"{self._output}/trace")
+        return publish_table(reduction_counts(stakes, protected, BY_SITE, phases=phases), f"{self._output}/counts")
 
     def _load(self) -> str:
-        """Store the delivery's valid lines apart from the others, and return its fingerprint."""
+        """Parse the delivery once, store its valid lines apart from the others, and return its fingerprint."""
         delivery = delivery_fingerprint(self._spark, self._folder)
-        parsed = parse_lines(read_site_lines(self._spark, self._folder))
-        self.site_rows.replace(valid_rows(parsed), delivery)
-        self.quarantine.replace(rejected_lines(parsed), delivery)
+        if not (self.site_rows.is_at(delivery) and self.quarantine.is_at(delivery)):
+            parsed = save(checked_lines(read_site_lines(self._spark, self._folder)))
+            self.site_rows.replace(valid_rows(parsed.df), delivery)
+            self.quarantine.replace(rejected_lines(parsed.df), delivery)
+            parsed.discard()
         return delivery
-
-    def _question(self, source: int, target: int) -> DataFrame:
-        return self._spark.sql("VALUES (bigint(?), bigint(?)) AS question(source, target)", [source, target])

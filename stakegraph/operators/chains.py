@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stakegraph.operators.stakes import merge_stakes
 from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import Pile, Sized, save
 
@@ -41,12 +42,27 @@ def ancestor_jumps(parents: Sized) -> Sized:
     jumps.add(level.df)
     # Fewer companies than the distance are left only once no chain or cycle is twice as long.
     while level.rows > distance:
-        further = lookup(level, level.select("id AS parent", "parent AS ancestor"), ["parent"])
-        level, distance = save(further.selectExpr("id", "ancestor AS parent"), level), 2 * distance
+        level, distance = _grandparents(level), 2 * distance
         jumps.add(level.df)
     return save(jumps.all().selectExpr("parent AS src", "id AS dst").distinct())
 
 
+def totals_below(parents: Sized, stakes: Sized) -> Sized:
+    """Credit each stake to its holder and to all the holder's ancestors; the ``parents`` must have no cycle.
+
+    Each step doubles the number of generations that a company's totals cover.
+    """
+    while parents.rows and stakes.rows:
+        passed_up = lookup(stakes, parents.select("id AS src", "parent"), ["src"]).select("parent", "dst", "share")
+        stakes, parents = save(merge_stakes(stakes.df.union(passed_up)), stakes), _grandparents(parents)
+    return stakes
+
+
+def _grandparents(parents: Sized) -> Sized:
+    further = lookup(parents, parents.select("id AS parent", "parent AS ancestor"), ["parent"])
+    return save(further.selectExpr("id", "ancestor AS parent"), parents)
+
+
 def cycle_members(parents: Sized) -> DataFrame:
     """Keep the rows of ``id`` and ``parent`` that lie on a cycle, without their ``parent``.
 

@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, as_share, majority, total
+from stakegraph.operators.chains import totals_below
 from stakegraph.operators.growth import MEMBER, SHORTCUT, grow, own_groups, reach
-from stakegraph.operators.stakes import company_set, majority_holdings, triplets
-from stakegraph.plans.joins import can_broadcast, fan_out, lookup
+from stakegraph.operators.reduction import Stage
+from stakegraph.operators.stakes import company_set, majority_holdings, merge_stakes, triplets
+from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, frame, save, saved
 
 DEFAULT_SOURCE = 1
 DEFAULT_TARGET = 11
 
+OPEN = "open"
+# What the direct stakes alone say about a pair. A fact that is null is false.
+REASON = f"""
+    CASE WHEN source IS NULL OR target IS NULL THEN 'invalid'
+         WHEN source = target THEN 'self'
+         WHEN direct THEN 'direct'
+         WHEN has_majority IS NOT TRUE THEN 'no_majority'
+         WHEN controllable IS NOT TRUE THEN 'uncontrollable'
+         ELSE '{OPEN}' END"""
+
+
+def one_pair(spark: SparkSession, source: int, target: int) -> DataFrame:
+    return spark.sql("VALUES (bigint(?), bigint(?)) AS question(source, target)", [source, target])
+
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
     """Return each ``source`` and different ``target`` once; pairs with a null are left out."""
@@ -25,18 +41,10 @@ def screen_pairs(stakes: Rows, pairs: DataFrame, threshold: Threshold = HALF) ->
     """Add ``decided``, ``controls`` and ``reason`` to the pairs, judging by direct stakes alone."""
     limit, stakes = majority(threshold), saved(stakes)
     direct = save(majority_holdings(stakes.df, limit).selectExpr("src AS source", "dst AS target"), stakes)
-    held = summarize(stakes.df, ["dst AS target"], in_share="sum(share)")
     facts = lookup(pairs, direct.select("source", "target", "true AS direct"), ["source", "target"], "left")
     facts = lookup(facts, direct.distinct("source", "true AS has_majority"), ["source"], "left")
-    facts = lookup(facts, stakes.narrowed(held.where(f"in_share > {limit}")), ["target"], "left")
-    reason = """
-        CASE WHEN source IS NULL OR target IS NULL THEN 'invalid'
-             WHEN source = target THEN 'self'
-             WHEN direct THEN 'direct'
-             WHEN has_majority IS NULL THEN 'no_majority'
-             WHEN in_share IS NULL THEN 'uncontrollable'
-             ELSE 'open' END"""
-    return facts.withColumn("reason", F.expr(reason)).select(
+    held = stakes.summarize(["dst AS target"], controllable=f"sum(share) > {limit}").where("controllable")
+    return lookup(facts, held, ["target"], "left").withColumn("reason", F.expr(REASON)).select(
         *pairs.columns,
         F.expr("reason NOT IN ('invalid', 'open') AS decided"),
         F.expr("if(reason = 'invalid', NULL, reason IN ('self', 'direct')) AS controls"),
@@ -44,14 +52,30 @@ def screen_pairs(stakes: Rows, pairs: DataFrame, threshold: Threshold = HALF) ->
     )
 
 
+def stop_test(stakes: DataFrame, source: int, target: int) -> str:
+    """Return the ``reason`` that ``screen_pairs`` gives one pair, from a single pass over its stakes."""
+    pair = f"{source:d}L AS source", f"{target:d}L AS target"
+    touching = stakes.selectExpr("*", *pair).where("src = source OR dst = target")
+    facts = touching.selectExpr(
+        *pair,
+        f"any(src = source AND dst = target AND share > {HALF}) AS direct",
+        f"any(src = source AND share > {HALF}) AS has_majority",
+        f"sum(if(dst = target, share, 0)) > {HALF} AS controllable",
+    )
+    return facts.selectExpr(REASON).first()[0]
+
+
 def control_pairs(stakes: Rows, pairs: Rows, threshold: Threshold = HALF) -> DataFrame:
     """Add ``controls`` to every row of ``source`` and ``target``; it is null if either of them is.
 
-    Each distinct source's group is grown once, and may stop as soon as it contains all its targets.
+    A target that is not held by a majority even in total is ruled out first. For the other pairs each
+    distinct source's group is grown once, and may stop as soon as it contains all its targets.
     """
-    asked = frame(pairs).where("source <> target").selectExpr("source AS controller", "target AS company")
-    seeds = own_groups(asked, "controller")
-    positions = grow(seeds, saved(stakes), needed=majority(threshold), targets=asked, skip_chains=True)
+    limit, stakes = majority(threshold), saved(stakes)
+    controllable = stakes.summarize(["dst AS target"], in_share="sum(share)").where(f"in_share > {limit}")
+    undecided = lookup(frame(pairs).where("source <> target"), controllable, ["target"], "semi")
+    asked = undecided.selectExpr("source AS controller", "target AS company")
+    positions = grow(own_groups(asked, "controller"), stakes, needed=limit, targets=asked, skip_chains=True)
     found = positions.where(MEMBER).select("controller AS source", "company AS target", "true AS controls")
     return lookup(pairs, found, ["source", "target"], "left").select(
         *frame(pairs).columns, F.expr("coalesce(controls, source = target) AS controls")
@@ -133,13 +157,39 @@ def common_controllers(stakes: Rows, pairs: DataFrame) -> DataFrame:
 def _controllers(stakes: Sized, companies: DataFrame) -> Sized:
     """Find the groups that contain each company, its own included.
 
-    Only the stakes above these companies matter. A large graph is cut down to them first; on a small
-    one the extra steps would cost more than they save.
+    Growing every holder's group would be quadratic in the depth. So majority chains are folded into their
+    tops, as far as the given companies allow, and only the *roots* that remain above those are grown.
     """
     wanted = save(company_set(companies), stakes)
-    if not can_broadcast(stakes):
-        above = reach(wanted.df.selectExpr("id AS company"), stakes.select("dst AS src", "src AS dst"))
-        stakes = save(lookup(stakes, above.select("company AS dst"), ["dst"], "semi"))
-    seeds = own_groups(majority_holdings(stakes.df), "src").union(own_groups(wanted.df))
-    members = grow(seeds, stakes, skip_chains=True).where(MEMBER).select("controller", "company", "pooled")
-    return save(lookup(members, wanted.select("id AS company"), ["company"], "semi"), members)
+    stage = Stage.of(stakes, wanted.df)
+    folded = stage.tops().where("id <> top")
+    in_roots = lookup(stakes, folded.select("id AS dst"), ["dst"], "anti")
+    in_roots = save(lookup(in_roots, folded.select("id AS src", "top"), ["src"], "left"), folded)
+    above = reach(wanted.df.selectExpr("id AS company"), in_roots.select("dst AS src", "coalesce(top, src) AS dst"))
+    relevant = save(lookup(in_roots, above.select("company AS dst"), ["dst"], "semi"), in_roots)
+
+    graph = save(merge_stakes(relevant.df.selectExpr("coalesce(top, src) AS src", "dst", "share")), relevant)
+    of_roots = _members(own_groups(majority_holdings(graph.df), "src").union(own_groups(wanted.df)), graph)
+    parents = save(lookup(stage.companies.select("id", "parent"), folded, ["id"]), folded)
+    of_folded = _groups_of_folded(parents, relevant, graph, of_roots)
+    return save(lookup(of_roots.df.unionByName(of_folded), wanted.select("id AS company"), ["company"], "semi"))
+
+
+def _groups_of_folded(folded: Sized, stakes: Sized, graph: Sized, of_roots: Sized) -> DataFrame:
+    """Find the roots that each folded company controls; it acts with all the stakes that were folded into it.
+
+    It can only control what its ``top`` controls, so no other stakes are carried up the chains.
+    """
+    useful = lookup(stakes, of_roots.select("controller AS top", "company AS dst"), ["top", "dst"], "semi")
+    below_tops = folded.where("parent <> top").select("id", "parent")
+    pooled = totals_below(below_tops, save(useful.select("src", "dst", "share"), stakes))
+    members = _members(own_groups(majority_holdings(pooled.df), "src"), save(graph.df.union(pooled.df)))
+    # One that controls its own top has counted its stakes twice since, but then has just the top's group.
+    in_rings = lookup(folded, members.select("controller AS id", "company AS top"), ["id", "top"], "semi")
+    in_rings = save(in_rings.selectExpr("id AS controller", "top"), folded)
+    shared = fan_out(in_rings, of_roots.select("controller AS top", "company", "pooled"), ["top"]).drop("top")
+    return lookup(members, in_rings, ["controller"], "anti").unionByName(shared)
+
+
+def _members(seeds: DataFrame, stakes: Sized) -> Sized:
+    return grow(seeds, stakes, skip_chains=True).where(MEMBER).select("controller", "company", "pooled")

@@ -20,7 +20,7 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, as_share
 from stakegraph.operators.chains import ancestor_jumps
 from stakegraph.operators.stakes import majority_holdings
-from stakegraph.plans.frontier import search
+from stakegraph.plans.frontier import StoredLinks, search
 from stakegraph.plans.sized import Sized, save
 
 MEMBER = "round IS NOT NULL"
@@ -30,7 +30,7 @@ SHORTCUT = "share IS NULL"
 
 def grow(
     seeds: DataFrame,
-    stakes: Sized,
+    stakes: Sized | StoredLinks,
     scope: Sequence[str] = ("controller",),
     *,
     needed: Decimal | str = HALF,
@@ -49,7 +49,8 @@ def grow(
     With ``targets``, shaped like ``seeds``, a group may stop growing once it contains all of its own.
 
     A step adds one layer of ownership. With ``skip_chains``, for which ``needed`` must be a number, a deep
-    group crosses chains of majorities in logarithmically many steps; late rounds then come out too low.
+    group crosses chains of majorities in logarithmically many steps. Layers are then not counted, at any
+    depth: ``round`` is 1 for what the first members control by their own stakes, and 2 for the rest.
     """
     keys = [*scope, "company"]
     joins_now = "min(round) IS NULL AND sum(pooled) > min(needed)"
@@ -75,7 +76,7 @@ def grow(
             f"if({SHORTCUT}, 0L, 1L) AS holders",
             f"{as_share(f'if({SHORTCUT}, -1, {needed})')} AS needed",
             "int(NULL) AS round",
-            "round + 1 AS next_round",
+            f"{'least(round + 1, 2)' if skip_chains else 'round + 1'} AS next_round",
             "false AS awaited",
         )
         return summarize(held.union(added), keys, **totals)

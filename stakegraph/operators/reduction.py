@@ -11,7 +11,6 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
-from itertools import islice
 
 from pyspark.sql import DataFrame
 
@@ -146,6 +145,10 @@ def _assess(stakes: DataFrame, protected: DataFrame | None, by: Sequence[str], l
     )
 
 
+def phases_of(skip_pruning: bool) -> list[str]:
+    return [CONTRACT] if skip_pruning else [PRUNE, CONTRACT]
+
+
 def reduction_stages(stage: Stage, phases: Sequence[str] = (PRUNE, CONTRACT)) -> Iterator[Stage]:
     """Yield ``stage`` and the graph after each further step."""
     while stage is not None:
@@ -213,44 +216,51 @@ def reduce_graph(
     return _final_stakes(Stage.of(stakes, protected, by, threshold), [PRUNE, CONTRACT])
 
 
-def reduce_while_it_pays(stage: Stage, phases: Sequence[str], min_gain: float = 0.1) -> DataFrame:
-    """Reduce for as long as a step removes at least the fraction ``min_gain`` of the companies.
+@dataclass(frozen=True)
+class Audit:
+    """What each ``step`` of a reduction removed, the sizes before and after each, and the stakes that remain."""
 
-    Every stage has the same control between protected companies. When only verdicts are wanted, this
-    saves the long tail of steps that read the whole graph to remove a handful of companies. The first
-    contraction always pays, since it shortens the longest chains.
-    """
-    contracted = False
-    while True:
-        worthwhile = max(min_gain * stage.companies.rows, 1)
-        if PRUNE in phases and stage.companies.totals["removable"] >= worthwhile:
-            stage = stage.prune()
-        elif CONTRACT in phases and stage.companies.totals["foldable"] >= (worthwhile if contracted else 1):
-            stage, contracted = stage.contract(), True
-        else:
-            return stage.stakes
+    trace: DataFrame
+    counts: DataFrame
+    stakes: DataFrame
+
+
+def audit_reduction(first: Stage, phases: Sequence[str] = (PRUNE, CONTRACT)) -> Audit:
+    """Reduce one step at a time. Several graphs share their step numbers, and are counted together."""
+    removals, sizes = Pile(), []
+    removals.add(first.companies.df.selectExpr(*first.by, "0 AS step", "'' AS phase", "id").where("false"))
+    for step, stage in enumerate(reduction_stages(first, phases)):
+        sizes.append(f"({step}, {stage.companies.rows}L, {stage.companies.totals['stakes']}L)")
+        if step:
+            removals.add(stage.removed.selectExpr(*first.by, f"{step} AS step", f"'{stage.phase}' AS phase", "id"))
+    counts = first.stakes.sparkSession.sql(f"VALUES {', '.join(sizes)} AS counts(step, companies, stakes)")
+    return Audit(removals.all(), counts, stage.stakes)
 
 
 def reduction_trace(
-    stakes: Rows, protected: DataFrame | None = None, by: Sequence[str] = (), threshold: Threshold = HALF
+    stakes: Rows,
+    protected: DataFrame | None = None,
+    by: Sequence[str] = (),
+    threshold: Threshold = HALF,
+    phases: Sequence[str] = (PRUNE, CONTRACT),
 ) -> DataFrame:
     """List each company that a reduction prunes or folds, with its graph's ``step`` (from 1) and the ``phase``."""
-    first = Stage.of(stakes, protected, by, threshold)
-    removals = Pile()
-    removals.add(first.companies.df.selectExpr(*by, "0 AS step", "'' AS phase", "id").where("false"))
-    for step, stage in islice(enumerate(reduction_stages(first)), 1, None):
-        removals.add(stage.removed.selectExpr(*by, f"{step} AS step", f"'{stage.phase}' AS phase", "id"))
+    removals = audit_reduction(Stage.of(stakes, protected, by, threshold), phases).trace
     if not by:
-        return removals.all()
+        return removals
     # A graph with nothing left to prune waits for the others, and those steps do not count for it.
-    trace = save(removals.all().hint("rebalance"))
+    trace = save(removals.hint("rebalance"))
     own_step = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY step) AS own_step"
     numbers = save(trace.distinct(*by, "step").df.selectExpr("*", own_step), trace)
     return lookup(trace, numbers, [*by, "step"]).selectExpr(*by, "own_step AS step", "phase", "id")
 
 
 def reduction_counts(
-    stakes: Rows, protected: DataFrame | None = None, by: Sequence[str] = (), threshold: Threshold = HALF
+    stakes: Rows,
+    protected: DataFrame | None = None,
+    by: Sequence[str] = (),
+    threshold: Threshold = HALF,
+    phases: Sequence[str] = (PRUNE, CONTRACT),
 ) -> DataFrame:
     """Count each graph's ``companies`` and ``stakes`` before its reduction (step 0) and after every step.
 
@@ -258,7 +268,7 @@ def reduction_counts(
     step that does change a graph takes a stake from it, so its own steps are its distinct sizes.
     """
     companies, stages = Pile(), 0
-    for stage in reduction_stages(Stage.of(stakes, protected, by, threshold)):
+    for stage in reduction_stages(Stage.of(stakes, protected, by, threshold), phases):
         stages += 1
         companies.add(stage.companies.df.selectExpr(*by, f"{stages} AS stage", "holders"))
     sizes = summarize(companies.all(), [*by, "stage"], companies="count(*)", stakes="sum(holders)")

@@ -13,8 +13,8 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.functions.lines import KNOWN_KIND
 from stakegraph.functions.shares import USABLE_LOT
 from stakegraph.operators.control import control_pairs
-from stakegraph.operators.reduction import CONTRACT, PRUNE, Stage, reduce_while_it_pays
-from stakegraph.operators.stakes import company_set, consolidate_stakes, merge_stakes, triplets
+from stakegraph.operators.reduction import contract, reduce_graph
+from stakegraph.operators.stakes import company_set, consolidate_stakes, merge_stakes, numbered_lots, triplets
 from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import measure, save
 
@@ -39,8 +39,7 @@ def site_stakes(site_rows: DataFrame) -> DataFrame:
 
 def split_by_site(lots: DataFrame, companies: DataFrame) -> DataFrame:
     """Lay usable lots out as their sites would report them, given each ``id``'s home ``site``."""
-    # Numbered lots can be told apart by a salted join even if a large part of them are copies.
-    numbered = save(lots.where(USABLE_LOT).selectExpr("src", "dst", "share", "monotonically_increasing_id() AS lot"))
+    numbered = save(numbered_lots(lots))
     placed = triplets(numbered, measure(companies.select("id", "site"))).fillna(UNASSIGNED, ["src_site", "dst_site"])
     reports = """
         if(src_site = dst_site,
@@ -76,20 +75,26 @@ def protected_by_site(site_rows: DataFrame, companies: DataFrame) -> DataFrame:
     return labelled.where("label = 'X' OR listed").select("site", "id")
 
 
-def reduce_for_merge(site_rows: DataFrame, companies: DataFrame, skip_pruning: bool = False) -> DataFrame:
-    """Reduce each site so that control between the given companies survives the merge.
+def protected_for_merge(site_rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Return the ``id`` values that each ``site`` must keep for control between the given companies to survive.
 
     Declared boundaries cannot be trusted for this: with a missing ``I`` row or a misfiled lot, a site
     would remove a company that another site has stakes for. So each site also keeps every company
     that occurs in another site's stakes.
     """
-    named = save(boundary_companies(site_rows))
+    ends = usable_rows(site_rows).selectExpr("site", "kind", "stack(2, src, false, dst, kind <> 'N') AS (id, declared)")
+    named = summarize(ends, ["site", "id"], declared="bool_or(declared)", staked="bool_or(kind <> 'I')")
+    staked = save(named.where("staked"))
     listed = companies.selectExpr("id", "2 AS sites")
-    spread = summarize(named.df.selectExpr("id", "1 AS sites").union(listed), ["id"], sites="sum(sites)")
-    shared = save(spread.where("sites > 1"), named)
-    protected = lookup(named, shared, ["id"], "left").where("label = 'X' OR sites IS NOT NULL")
-    stage = Stage.of(site_stakes(site_rows), protected, BY_SITE)
-    reduced = reduce_while_it_pays(stage, [CONTRACT] if skip_pruning else [PRUNE, CONTRACT])
+    spread = summarize(staked.df.selectExpr("id", "1 AS sites").union(listed), ["id"], sites="sum(sites)")
+    shared = save(spread.where("sites > 1"), staked)
+    return lookup(staked, shared, ["id"], "left").where("declared OR sites IS NOT NULL").select("site", "id")
+
+
+def reduce_for_merge(site_rows: DataFrame, companies: DataFrame, skip_pruning: bool = False) -> DataFrame:
+    """Reduce each site in full and on its own, so that control between the given companies survives the merge."""
+    shrink = contract if skip_pruning else reduce_graph
+    reduced = shrink(site_stakes(site_rows), protected_for_merge(site_rows, companies), BY_SITE)
     return reduced.select("site", "src", "dst", "share")
 
 

@@ -76,13 +76,9 @@ def company_set(companies: DataFrame, column: str = "id") -> DataFrame:
     return companies.selectExpr(f"{column} AS id").where("id IS NOT NULL").distinct()
 
 
-def labelled_companies(stakes: DataFrame, labels: DataFrame | None = None, default: str = "N") -> DataFrame:
-    """Return each company at either end of a stake once, with its greatest ``label`` or else the default."""
-    named = stake_ends(stakes).selectExpr("id", "string(NULL) AS label", "true AS staked")
-    if labels is not None:
-        named = named.union(labels.selectExpr("id", "label", "false"))
-    merged = summarize(named, ["id"], label="max(label)", staked="bool_or(staked)")
-    return merged.where("staked").select("id", "label").fillna(default, ["label"])
+def numbered_lots(lots: DataFrame) -> DataFrame:
+    """Give each usable lot a ``lot`` number, by which a salted join can spread even many copies of one lot."""
+    return lots.where(USABLE_LOT).selectExpr("src", "dst", "share", "monotonically_increasing_id() AS lot")
 
 
 def induced_subgraph(stakes: Rows, companies: Rows, by: Sequence[str] = ()) -> DataFrame:

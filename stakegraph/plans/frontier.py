@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -23,9 +25,24 @@ logger = logging.getLogger(__name__)
 Advance = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class StoredLinks:
+    """Links that a search reads where they are stored: ``leaving`` returns those of a table of ``src`` values."""
+
+    read: Callable[[], DataFrame]
+    leaving: Callable[[Sized], DataFrame]
+
+    @property
+    def df(self) -> DataFrame:
+        return self.read()
+
+    def follow(self, frontier: Sized) -> DataFrame:
+        return fan_out(frontier, save(self.leaving(_keys(frontier, ["src"])), frontier), ["src"])
+
+
 def search(
     start: DataFrame,
-    links: Sized,
+    links: Sized | StoredLinks,
     scope: Sequence[str],
     carry: Sequence[str],
     advance: Advance,
@@ -42,10 +59,11 @@ def search(
     turns out to be deep also follows the ``src`` to ``dst`` links that ``shortcuts`` then builds.
     """
     flags = [flag for flag in ("fresh", "awaited") if flag in start.columns]
-    state = save(start, links, flags=flags)
+    is_stored = isinstance(links, StoredLinks)
+    state = save(start, None if is_stored else links, flags=flags)
     finished: list[Sized] = []
     peak, steps = 0, itertools.count(1)
-    with Links(links, [*(column for column in scope if column in links.df.columns), "src"]) as index:
+    with nullcontext(links) if is_stored else _indexed(links, scope) as index:
 
         def follow(fresh: Sized) -> DataFrame:
             origins = fresh.select(*scope, "company AS src", *carry)
@@ -82,17 +100,25 @@ def search(
     )
 
 
+def _indexed(links: Sized, scope: Sequence[str]) -> Links:
+    return Links(links, [*(column for column in scope if column in links.df.columns), "src"])
+
+
 def _finish_sparsely(
     parked: Sized, scope: Sequence[str], follow: Callable[[Sized], DataFrame], advance: Advance
 ) -> tuple[Sized, Sized]:
     """Run the thin tail of a large search on only the rows it touches; return the others, and those."""
     keys = [*scope, "company"]
     touched = parked.only("fresh")
-    while touched.totals["fresh"]:
+    flags = [flag for flag in ("fresh", "awaited") if flag in parked.totals]
+    if "awaited" in flags:
+        touched = save(parked.df.where("fresh OR awaited"), parked, flags=flags)
+    while all(touched.totals[flag] for flag in flags):
         joined = save(follow(touched.only("fresh")), touched)
         reached = _keys(joined.select(*scope, "dst AS company"), keys)
         woken = lookup(parked, reached.narrowed(lookup(reached, touched.select(*keys), keys, "anti")), keys, "semi")
-        touched = save(advance(touched.df.unionByName(woken), joined.df), joined, flags=["fresh"])
+        previous, touched = touched, save(advance(touched.df.unionByName(woken), joined.df), joined, flags=flags)
+        previous.discard()
         joined.discard()
     return parked.narrowed(lookup(parked, touched.select(*keys), keys, "anti")), touched
 

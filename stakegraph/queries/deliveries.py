@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakegraph.functions.lines import parse_lines, rejected_lines
+from stakegraph.jobs.redelivery import VerdictStore
 from stakegraph.jobs.site_folder import SiteFolderJob
 from stakegraph.operators import audits
 from stakegraph.operators.sites import BY_SITE
@@ -39,15 +40,23 @@ def replace_redelivered_sites(spark: SparkSession, data_dir: str, output: str |
     store = SiteStore(spark, output_folder(spark, output))
     store.open(inputs.table("site_rows"))
     store.redeliver(inputs.table("site_lines"))
-    return store.site_rows.read()
+    return store.read()
 
 
 def site_folder_verdict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job on the site files for the default pair: reduce each site, merge and decide."""
-    return SiteFolderJob(spark, Inputs(spark, data_dir).site_folder(), output_folder(spark, output)).decide()
+    return SiteFolderJob(spark, Inputs(spark, data_dir).site_folder(output), output_folder(spark, output)).decide()
 
 
 def site_folder_batch_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job on the site files for the whole table of control questions."""
     inputs = Inputs(spark, data_dir)
-    return SiteFolderJob(spark, inputs.site_folder(), output_folder(spark, output)).answer(inputs.questions())
+    return SiteFolderJob(spark, inputs.site_folder(output), output_folder(spark, output)).answer(inputs.questions())
+
+
+def refresh_verdicts_on_redelivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take a delivery into the stored results, reduce only the affected sites again, and flag changed verdicts."""
+    inputs = Inputs(spark, data_dir)
+    store = VerdictStore(spark, output_folder(spark, output))
+    store.open(inputs.table("site_rows"), inputs.questions())
+    return store.refresh(inputs.site_folder(output))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakegraph.functions.lines import format_lines
 from stakegraph.jobs.exports import export_graphs
+from stakegraph.jobs.merged_graph import audit_merged_reduction, decide_with_stop_test
 from stakegraph.operators import audits, marks, placement, reduction, sites
 from stakegraph.plans.workspace import output_folder
 from stakegraph.sources.inputs import Inputs
@@ -77,6 +78,16 @@ def controls_across_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.controls_across_sites(inputs.table("site_rows"), inputs.questions())
 
 
+def early_stop_verdict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Reduce the merged graph until its direct stakes settle the default pair (``verdict``), and list the steps."""
+    return decide_with_stop_test(Inputs(spark, data_dir).table("site_rows"), output_folder(spark, output))
+
+
+def merged_reduction_trace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show which company the merged graph's reduction removed in which step, with pruning on and off."""
+    return audit_merged_reduction(Inputs(spark, data_dir).table("site_rows"), output_folder(spark, output))
+
+
 def cross_site_twin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cross-site lots that the holder's site and the held company's site do not report alike."""
     return audits.twin_audit(Inputs(spark, data_dir).table("site_rows"))

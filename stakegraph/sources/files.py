@@ -8,8 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-# By default a file stream skips files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "36500d"
+STREAM_OPTIONS = {
+    # By default a file stream skips files that are a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+    # A backlog is worked off in batches of this size, so a stop loses little.
+    "maxBytesPerTrigger": str(16 << 30),
+}
 
 
 @dataclass(frozen=True)
@@ -29,6 +33,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -42,6 +47,25 @@ class Files:
         found = sorted((status.getPath().toString(), status.isDirectory()) for status in statuses)
         return [Entry(location.rpartition("/")[2], location, is_folder) for location, is_folder in found]
 
+    def names(self, path: str) -> list[str]:
+        """List just a folder's names, in a fixed number of calls to the JVM however many there are."""
+        if not self.exists(path):
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path(path)))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(location.rpartition("/")[2] for location in joined.split("\0") if location)
+
+    def size_and_time(self, path: str) -> tuple[int, int]:
+        status = self._system.getFileStatus(self._path(path))
+        return status.getLen(), status.getModificationTime()
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def read_start(self, path: str, size: int) -> bytes:
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(size))
+
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

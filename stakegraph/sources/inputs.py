@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakegraph.functions.grouping import content_hash
 from stakegraph.functions.lines import SITE_ROW_SCHEMA
 from stakegraph.functions.shares import LOT_SCHEMA, SHARE
 from stakegraph.operators.stakes import consolidate_stakes
 from stakegraph.plans.workspace import new_folder
-from stakegraph.sources.files import ANY_FILE_AGE, literal_path
+from stakegraph.sources.files import STREAM_OPTIONS, literal_path
 from stakegraph.sources.site_files import write_site_files
 
 SCHEMAS = {
@@ -24,6 +25,7 @@ SCHEMAS = {
     "stake_filings": f"filing_id bigint, {LOT_SCHEMA}, effective_at timestamp, received_at timestamp",
     "voting_pacts": "pact_id bigint, member_id bigint",
     "proposed_deals": f"deal_id bigint, buyer bigint, seller bigint, company bigint, share {SHARE}",
+    "late_disclosures": f"disclosure_id bigint, {LOT_SCHEMA}",
 }
 
 
@@ -37,7 +39,7 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """Read a table as a stream that picks up the files added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
         # A stream's path has to be a folder or a pattern, and this pattern matches a file as well.
         return reader.parquet(f"{literal_path(self.folder)}/{{{name}.parquet}}")
 
@@ -49,6 +51,12 @@ class Inputs:
         """Return the control questions without the time at which they were asked."""
         return self.table("control_questions").drop("asked_at")
 
-    def site_folder(self) -> str:
-        """Restore the archived delivery, line for line, to a new folder of site files."""
-        return write_site_files(self.table("site_lines"), new_folder(self.spark, "delivery"))
+    def site_folder(self, output: str | None = None) -> str:
+        """Restore the archived delivery, line for line, to a folder of site files.
+
+        Under an ``output`` folder the same lines are restored only once, so that a job there can resume.
+        """
+        lines = self.table("site_lines")
+        if output is None:
+            return write_site_files(lines, new_folder(self.spark, "delivery"))
+        return write_site_files(lines, f"{output}/delivery", lines.selectExpr(content_hash()).first()[0])

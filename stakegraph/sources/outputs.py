@@ -65,7 +65,7 @@ class Output:
         return Version(path, number, whole, label)
 
     def _newest_first(self) -> Iterator[Version]:
-        for entry in reversed(self.files.entries(self.path)):
-            name, path = VERSION_NAME.fullmatch(entry.name), f"{self.path}/{entry.name}"
+        for entry in reversed(self.files.names(self.path)):
+            name, path = VERSION_NAME.fullmatch(entry), f"{self.path}/{entry}"
             if name and self.files.exists(f"{path}/{MARKER}"):
                 yield Version(path, int(name["number"]), name["extent"] == "whole", name["label"])

@@ -1,41 +1,37 @@
 """Folders of site files: headerless ``src,dst,share,kind`` text, in one file per site.
 
-A site that is too large for one file may instead deliver any number in a subfolder ``site=NAME``.
-As everywhere in Spark, names that start with ``_`` or ``.`` are bookkeeping and not data.
+A site that is too large for one file may instead deliver any number in a subfolder ``site=NAME``. Every file
+is read, whatever its name, except for the markers and checksums that writers leave behind.
 """
 
 from __future__ import annotations
 
 import hashlib
-import logging
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakegraph.functions.lines import parse_lines, valid_rows
-from stakegraph.sources.files import ANY_FILE_AGE, Entry, Files, literal_path
+from stakegraph.plans.sized import union_all
+from stakegraph.sources.awkward_files import COMPRESSED_STARTS, is_awkward, read_awkward_files
+from stakegraph.sources.files import STREAM_OPTIONS, Entry, Files, literal_path
 from stakegraph.sources.outputs import MARKER, Output
 
 SITE_FOLDER = "site="
+BOOKKEEPING = re.compile(rf"_SUCCESS|{MARKER}|\..+\.crc|.+\._COPYING_")
 # Names that are safe as plain file names. A dot could be taken for a compression suffix.
 PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 # What Spark calls the folder of an empty partition value.
 EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
-logger = logging.getLogger(__name__)
-
 
 def read_site_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read one site file, or all those directly in a folder, in a single splittable scan."""
-    paths = _site_paths(spark, path)
-    if not paths:
-        return spark.range(0).selectExpr("'' AS site", "'' AS line")
-    return _with_site(spark.read.option("recursiveFileLookup", "true").text(paths))
-
-
-def stream_site_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read site files as they arrive. A site's later files go into subfolders, such as one per day."""
-    return _with_site(spark.readStream.options(recursiveFileLookup="true", maxFileAge=ANY_FILE_AGE).text(folder))
+    """Read one site file, or all those directly in a folder, in a splittable scan."""
+    return _read(spark, Files(spark, path), _site_files(spark, path))
 
 
 def read_site_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -45,17 +41,17 @@ def read_site_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def delivery_fingerprint(spark: SparkSession, path: str) -> str:
     """Name a delivery by its files' paths, sizes and modification times, without reading them."""
-    paths = _site_paths(spark, path)
-    summary = ()
-    if paths:
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-        summary = tuple(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
-    return hashlib.sha256(repr(summary).encode()).hexdigest()[:16]
+    files = Files(spark, path)
+    return _digest(repr([(file.path, *files.size_and_time(file.path)) for file in _site_files(spark, path)]))
+
 
+def write_site_files(lines: DataFrame, path: str, label: str = "") -> str:
+    """Publish rows of ``site`` and ``line`` as a folder of site files, and return that folder.
 
-def write_site_files(lines: DataFrame, path: str) -> str:
-    """Publish rows of ``site`` and ``line`` as a folder of site files, and return that folder."""
-    files = Files(lines.sparkSession, path)
+    If the latest folder there was written under the same ``label``, it is returned instead.
+    """
+    output = Output(lines.sparkSession, path)
+    files = output.files
 
     def write(folder: str) -> None:
         staging = f"{folder}/_staging"
@@ -67,7 +63,59 @@ def write_site_files(lines: DataFrame, path: str) -> str:
             else:
                 files.move(site.path, f"{folder}/{site.name}")
 
-    return Output(lines.sparkSession, path).publish(write).path
+    return (output.latest() if label and output.is_at(label) else output.publish(write, label=label)).path
+
+
+class SiteInbox:
+    """A folder in which site files arrive. A site's later files go into subfolders, such as one per day.
+
+    Spark's file stream goes by names alone. Files whose names might mislead it are therefore left out of it,
+    and come in as the plain copies that ``take_in`` makes in the folder ``copies``.
+    """
+
+    MISLEADING_NAME = rf"(?i)^[_.]|:|({'|'.join(map(re.escape, COMPRESSED_STARTS))})$"
+
+    def __init__(self, spark: SparkSession, folder: str, copies: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._copies = copies
+
+    def lines(self) -> DataFrame:
+        """Return the stream of all lines, after taking in what is there already."""
+        Files(self._spark, self._copies).make_folder(self._copies)
+        self.take_in()
+        arrivals, copies = (
+            self._spark.readStream.options(recursiveFileLookup="true", **STREAM_OPTIONS).text(folder)
+            for folder in (self._folder, self._copies)
+        )
+        plain = arrivals.where(f"NOT _metadata.file_name RLIKE r'{self.MISLEADING_NAME}'")
+        return _with_site(plain).union(_with_site(copies))
+
+    def take_in(self) -> None:
+        """Copy each such file once. The stream sees a copy only when it is complete."""
+        inbox, copies = Files(self._spark, self._folder), Files(self._spark, self._copies)
+        for file in _files_below(inbox, self._folder):
+            copy = f"{self._copies}/{_digest(file.path)}"
+            if re.search(self.MISLEADING_NAME, file.name) and not copies.exists(copy):
+                unfinished, site = f"{self._copies}/_{uuid.uuid4().hex}", quote(_site_of(file), safe="") or EMPTY_NAME
+                _read(self._spark, inbox, [file]).select("line").write.text(f"{unfinished}/{SITE_FOLDER}{site}")
+                copies.move(unfinished, copy)
+
+
+def _read(spark: SparkSession, files: Files, site_files: list[Entry]) -> DataFrame:
+    awkward = {file.path: _site_of(file) for file in site_files if is_awkward(files, file)}
+    plain = [literal_path(file.path) for file in site_files if file.path not in awkward]
+    scans = [read_awkward_files(spark, awkward)] if awkward else []
+    if plain:
+        scans.append(_with_site(spark.read.option("recursiveFileLookup", "true").text(plain)))
+    return union_all(scans or [spark.range(0).selectExpr("'' AS site", "'' AS line")])
+
+
+def _site_of(file: Entry) -> str:
+    folder = posixpath.basename(posixpath.dirname(file.path))
+    if not folder.startswith(SITE_FOLDER):
+        return file.name
+    return "" if folder == SITE_FOLDER + EMPTY_NAME else unquote(folder.removeprefix(SITE_FOLDER))
 
 
 def _with_site(text: DataFrame) -> DataFrame:
@@ -86,18 +134,26 @@ def _with_site(text: DataFrame) -> DataFrame:
     return text.selectExpr(f"{site} AS site", "value AS line")
 
 
-def _site_paths(spark: SparkSession, path: str) -> list[str]:
+def _site_files(spark: SparkSession, path: str) -> list[Entry]:
     files = Files(spark, path)
     if not files.exists(path):
         raise FileNotFoundError(f"no site file or folder at {path}")
     published = Output(spark, path).latest()
-    entries = files.entries(published.path if published else path)
-    sites = [entry for entry in entries if not entry.is_folder or entry.name.startswith(SITE_FOLDER)]
-    for entry in sites:
-        if entry.name.startswith("_") and entry.name not in ("_SUCCESS", MARKER):
-            logger.warning("skipping %s; if it is a site's file, move it into a %s folder", entry.path, SITE_FOLDER)
-    return [literal_path(entry.path) for entry in _visible(sites)]
+    return list(_files_below(files, published.path if published else path, SITE_FOLDER))
+
+
+def _files_below(files: Files, folder: str, subfolders: str = "") -> Iterator[Entry]:
+    """List a folder's files, and all those below its visible subfolders whose names start with ``subfolders``."""
+    for entry in files.entries(folder):
+        if not entry.is_folder and not BOOKKEEPING.fullmatch(entry.name):
+            yield entry
+        elif entry.is_folder and entry.name.startswith(subfolders) and _visible([entry]):
+            yield from _files_below(files, entry.path)
 
 
 def _visible(entries: list[Entry]) -> list[Entry]:
     return [entry for entry in entries if not entry.name.startswith(("_", "."))]
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakegraph.functions.lines import QUARANTINE_SCHEMA, SITE_ROW_SCHEMA, parse_lines, rejected_lines, valid_rows
+from stakegraph.functions.lines import QUARANTINE_SCHEMA, SITE_ROW_SCHEMA, checked_lines, rejected_lines, valid_rows
 from stakegraph.operators.filings import (
     CHANGE_SCHEMA,
     PAIR,
@@ -13,7 +13,9 @@ from stakegraph.operators.filings import (
     skipped_filings,
     usable_filings,
 )
-from stakegraph.sources.tables import KeyedTable, PartitionReplacingTable, Table
+from stakegraph.plans.joins import lookup
+from stakegraph.plans.sized import Sized, save
+from stakegraph.sources.tables import KeyedTable, PartitionReplacingTable
 
 
 class StakeStore:
@@ -25,7 +27,9 @@ class StakeStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._changes = KeyedTable(spark, f"{path}/stakes", CHANGE_SCHEMA, PAIR, order=["effective_at", "filing_id"])
+        self._changes = KeyedTable(
+            spark, f"{path}/stakes", CHANGE_SCHEMA, PAIR, order=["effective_at", "filing_id"], bucket_by=["src"]
+        )
         self.quarantine = KeyedTable(
             spark, f"{path}/quarantine", f"{CHANGE_SCHEMA}, received_at timestamp, status string", ["filing_id"]
         )
@@ -44,6 +48,10 @@ class StakeStore:
         """Return the stakes above 0, each with the ``filing_id`` that set it, if any."""
         return self._changes.read().where("share > 0").select(*PAIR, "share", "filing_id")
 
+    def held_by(self, holders: Sized) -> DataFrame:
+        """Return the stakes above 0 of some ``src`` values, reading only the parts of the store that have them."""
+        return self._changes.matching(holders).where("share > 0").select(*PAIR, "share")
+
 
 class SiteStore:
     """The sites' rows as last delivered.
@@ -52,17 +60,25 @@ class SiteStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{SITE_ROW_SCHEMA}, replaced boolean"
-        self.site_rows = PartitionReplacingTable(spark, f"{path}/site_rows", schema, partition_by=["site"])
-        self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
+        self.site_rows = PartitionReplacingTable(spark, f"{path}/site_rows", SITE_ROW_SCHEMA, partition_by=["site"])
+        self.quarantine = KeyedTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA, ["site", "line"])
 
     def open(self, site_rows: DataFrame) -> None:
         """Store the rows to start from, as they are, unless an earlier run has."""
         if self.site_rows.latest() is None:
-            self.site_rows.replace(site_rows.selectExpr("*", "false AS replaced"))
+            self.site_rows.replace(site_rows)
 
-    def redeliver(self, lines: DataFrame) -> None:
-        """Replace every site that has a valid line in this delivery, and quarantine its invalid lines."""
-        parsed = parse_lines(lines)
-        self.quarantine.replace(rejected_lines(parsed))
-        self.site_rows.append(valid_rows(parsed).selectExpr("*", "true AS replaced"))
+    def redeliver(self, lines: DataFrame, label: str = "") -> None:
+        """Replace every site that has a valid line in this delivery, and the quarantine of every site in it."""
+        if label and self.site_rows.is_at(label):
+            return
+        parsed = save(checked_lines(lines))
+        self.quarantine.sync(save(parsed.distinct("site").df, parsed), rejected_lines(parsed.df), label)
+        self.site_rows.append(valid_rows(parsed.df), label)
+        parsed.discard()
+
+    def read(self) -> DataFrame:
+        """Return all rows, with whether the latest delivery ``replaced`` their site."""
+        delivered = self.site_rows.rows(self.site_rows.versions()[1:][-1:])
+        sites = save(delivered.selectExpr("site", "true AS replaced").distinct())
+        return lookup(self.site_rows.read(), sites, ["site"], "left").fillna(False, ["replaced"])

@@ -17,25 +17,36 @@ from stakegraph.sources.outputs import VERSION, Output, Version
 
 # Tells a reader the table's columns and how its versions combine.
 DESCRIPTION = "_table.json"
-# A keyed table is rewritten as one version when it has gathered this many.
+# A table that is looked up by key is rewritten as one version when it has gathered this many.
 VERSIONS_PER_COMPACTION = 32
+# Each version of a bucketed table has a power of two of folders, enough for this many rows in each.
+BUCKET = "bucket"
+BUCKET_ROWS = 1_000_000
+MOST_BUCKETS = 1 << 16
 
 
 class Table(Output):
     """A table that consists of the rows of all its versions.
 
     A write's ``label`` names its input, such as a stream's batch. Writing under the latest version's
-    label does nothing, so a replay takes effect only once.
+    label does nothing, so a replay takes effect only once. With ``bucket_by``, a version is cut into
+    folders by a hash of those columns, and a lookup reads only the folders that its keys fall into.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
+        self._bucket_by = list(bucket_by)
         self._stored = self.schema
-        self._options = {"partition_by": self._partition_by}
+        self._options = {"partition_by": self._partition_by, "bucket_by": self._bucket_by}
 
     def replace(self, df: DataFrame, label: str = "") -> Version:
         return self.latest() if label and self.is_at(label) else self._write(df, True, label)
@@ -49,28 +60,72 @@ class Table(Output):
         if latest is not None and not latest.whole:
             self._write(self.read(), True, latest.label)
 
+    def compact_if_due(self) -> None:
+        if len(self.versions()) >= VERSIONS_PER_COMPACTION:
+            self.compact()
+
     def read(self) -> DataFrame:
         return self.rows(self.versions()).drop(VERSION)
 
+    def matching(self, scope: Sized) -> DataFrame:
+        """Return the rows that agree with a row of ``scope``."""
+        return self._matching_rows(scope).select(*self.schema.names)
+
     def rows(self, versions: Sequence[Version]) -> DataFrame:
         """Return the stored rows of some versions, with an ``output_version`` column that sorts by age."""
+        return self._scan([version.path for version in versions])
+
+    def _matching_rows(self, scope: Sized) -> DataFrame:
+        folders = [version.path for version in self.versions()]
+        if self._bucket_by and set(self._bucket_by) <= set(scope.df.columns):
+            folders = self._buckets_of(scope, folders)
+        return lookup(self._scan(folders), scope, scope.df.columns, "semi")
+
+    def _buckets_of(self, scope: Sized, versions: Sequence[str]) -> list[str]:
+        """Return the folders, named like ``bucket=3of8``, that the keys in ``scope`` fall into."""
+        buckets = {
+            f"{version}/{entry.name}": tuple(map(int, entry.name.removeprefix(f"{BUCKET}=").split("of")))
+            for version in versions
+            for entry in self.files.entries(version)
+            if entry.name.startswith(f"{BUCKET}=")
+        }
+        counts = {count for _, count in buckets.values()}
+        if counts <= {1}:
+            return list(buckets)
+        finest = [row[0] for row in scope.df.selectExpr(self._bucket_number(max(counts))).distinct().collect()]
+        touched = {(number % count, count) for number in finest for count in counts}
+        return [folder for folder, bucket in buckets.items() if bucket in touched]
+
+    def _bucket_number(self, count: int) -> str:
+        return f"pmod(xxhash64({', '.join(self._bucket_by)}), {count})"
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self._stored)).add(VERSION, "string")
-        if not versions:
+        if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        stored = reader.parquet(*(literal_path(version.path) for version in versions))
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(literal_path, folders))
         # Spark stores an empty partition value as null; the partition columns here are never null.
         return stored.fillna("", self._partition_by).select(*schema.names)
 
     def _write(self, df: DataFrame, whole: bool, label: str) -> Version:
         rows = df.select(*self._stored.names)
-        if self._partition_by:
+        if not self._bucket_by:
+            return self._write_folders(rows, self._partition_by, whole, label)
+        measured = save(rows)
+        count = min(1 << (measured.rows // BUCKET_ROWS).bit_length(), MOST_BUCKETS)
+        bucketed = measured.df.selectExpr("*", f"concat({self._bucket_number(count)}, 'of{count}') AS {BUCKET}")
+        version = self._write_folders(bucketed, [BUCKET, *self._partition_by], whole, label)
+        measured.discard()
+        return version
+
+    def _write_folders(self, rows: DataFrame, columns: Sequence[str], whole: bool, label: str) -> Version:
+        if columns:
             # Rebalancing gives small partitions one file and still splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
+            rows = rows.hint("rebalance", *columns)
         description = {"kind": type(self).__name__, "schema": self.schema.jsonValue(), "options": self._options}
 
         def write(folder: str) -> None:
-            rows.write.partitionBy(*self._partition_by).parquet(folder)
+            rows.write.partitionBy(*columns).parquet(folder)
             self.files.write_text(f"{folder}/{DESCRIPTION}", json.dumps(description))
 
         return self.publish(write, whole=whole, label=label)
@@ -99,18 +154,18 @@ class KeyedTable(Table):
         schema: StructType | str,
         key: Sequence[str],
         order: Sequence[str] = (VERSION,),
+        bucket_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, bucket_by=bucket_by)
         self._key = list(key)
         self._order = list(order)
         self._values = [name for name in self.schema.names if name not in key]
         self._stored = StructType(list(self.schema)).add("deleted", "boolean")
-        self._options = {"key": self._key, "order": self._order}
+        self._options = {"key": self._key, "order": self._order, "bucket_by": self._bucket_by}
 
     def upsert(self, df: DataFrame, label: str = "") -> None:
         self.append(df, label)
-        if len(self.versions()) >= VERSIONS_PER_COMPACTION:
-            self.compact()
+        self.compact_if_due()
 
     def sync(self, scope: Sized, df: DataFrame, label: str = "") -> None:
         """Make ``df`` the rows that match ``scope``, writing only the insertions, updates and deletions."""
@@ -134,7 +189,7 @@ class KeyedTable(Table):
 
     def matching(self, scope: Sized) -> DataFrame:
         """Return the rows that agree with a row of ``scope``, whose columns never change for a key."""
-        return self._current(lookup(self.rows(self.versions()), scope, scope.df.columns, "semi"))
+        return self._current(self._matching_rows(scope))
 
     def _current(self, rows: DataFrame) -> DataFrame:
         winner = f"max_by(struct({', '.join(self._values)}, deleted), struct({', '.join(self._order)}))"

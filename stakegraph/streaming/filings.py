@@ -10,8 +10,9 @@ from stakegraph.functions.times import MICROS_PER_HOUR, utc_date
 from stakegraph.operators.filings import CHANGE_SCHEMA, PAIR, majority_crossings, opening_changes, usable_filings
 from stakegraph.operators.growth import grow, own_groups
 from stakegraph.operators.sites import UNASSIGNED
+from stakegraph.plans.frontier import StoredLinks
 from stakegraph.plans.joins import lookup
-from stakegraph.plans.sized import measure, save
+from stakegraph.plans.sized import Sized, save
 from stakegraph.sources.stores import StakeStore
 from stakegraph.sources.tables import KeyedTable, Table
 from stakegraph.streaming.job import StreamJob
@@ -27,10 +28,10 @@ class MajorityAlerts(StreamJob):
     def __init__(self, opening_stakes: DataFrame, output: str) -> None:
         super().__init__(output)
         spark = opening_stakes.sparkSession
-        self._history = Table(spark, f"{output}/history", CHANGE_SCHEMA)
+        self._history = Table(spark, f"{output}/history", CHANGE_SCHEMA, bucket_by=PAIR)
         shares = f"old_share {SHARE}, new_share {SHARE}"
         schema = f"filing_id bigint, src bigint, dst bigint, effective_at timestamp, {shares}, effect string"
-        self.alerts = KeyedTable(spark, f"{output}/alerts", schema, ["filing_id"])
+        self.alerts = KeyedTable(spark, f"{output}/alerts", schema, ["filing_id"], bucket_by=PAIR)
         if self._history.latest() is None:
             self._history.replace(opening_changes(opening_stakes))
 
@@ -38,18 +39,22 @@ class MajorityAlerts(StreamJob):
         return usable_filings(stream)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        arrived = self._history.rows([self._history.append(batch, label)])
-        touched = save(arrived.select(*PAIR).distinct())
-        self.alerts.sync(touched, majority_crossings(lookup(self._history.read(), touched, PAIR, "semi")), label)
+        if not self.alerts.is_at(label):
+            arrived = self._history.rows([self._history.append(batch, label)])
+            touched = save(arrived.select(*PAIR).distinct())
+            self.alerts.sync(touched, majority_crossings(self._history.matching(touched)), label)
+        self._history.compact_if_due()
 
 
 class ControlledCompanies(StreamJob):
     """Keeps the table of what each of the ``controllers`` controls current.
 
-    A batch regrows only the groups in which a member has filed. They are regrown from their controller,
-    so former members cannot keep each other in through their cross-holdings.
+    A batch regrows only the groups in which a member has filed, and reads only their members' stakes. They
+    are regrown from their controller, so former members cannot keep each other in through cross-holdings.
     """
 
+    KEY = ("controller", "company")
+
     def __init__(self, opening_stakes: DataFrame, controllers: DataFrame, output: str) -> None:
         super().__init__(output)
         spark = opening_stakes.sparkSession
@@ -57,26 +62,34 @@ class ControlledCompanies(StreamJob):
         self.stakes = StakeStore(spark, output)
         self.stakes.open(opening_stakes)
         schema = f"controller bigint, company bigint, pooled_share {SHARE}"
-        self.control = KeyedTable(spark, f"{output}/control", schema, ["controller", "company"])
+        self.control = KeyedTable(spark, f"{output}/control", schema, self.KEY, bucket_by=["controller"])
+        # The same groups by member, each controller being a member of its own.
+        memberships = "controller bigint, company bigint, member boolean"
+        self._members = KeyedTable(spark, f"{output}/members", memberships, self.KEY, bucket_by=["company"])
 
     def update(self, batch: DataFrame, label: str) -> None:
         self.stakes.merge(batch, label)
-        if self.control.latest() is None:
-            self.control.replace(self._groups(self._seeds), label)
+        if self._members.latest() is None:
+            self._grow_all(label)
             return
         filers = save(usable_filings(batch).selectExpr("src AS company").distinct())
-        members = self._seeds.union(self.control.read().select("controller", "company"))
-        affected = save(lookup(members, filers, ["company"], "semi").select("controller").distinct())
+        affected = save(self._members.matching(filers).select("controller").distinct())
         if affected.rows:
             self.control.sync(affected, self._groups(own_groups(affected.df, "controller")), label)
+            self._members.upsert(self.control.rows([self.control.latest()]).selectExpr("*", "true AS member"), label)
 
     def catch_up(self, stream: DataFrame) -> None:
         super().catch_up(stream)
-        if self.control.latest() is None:
-            self.control.replace(self._groups(self._seeds))
+        if self._members.latest() is None:
+            self._grow_all()
+
+    def _grow_all(self, label: str = "") -> None:
+        self.control.replace(self._groups(self._seeds), label)
+        members = self._seeds.distinct().union(self.control.read().select(*self.KEY))
+        self._members.replace(members.selectExpr("*", "true AS member"), label)
 
     def _groups(self, seeds: DataFrame) -> DataFrame:
-        positions = grow(seeds, save(self.stakes.read().drop("filing_id")), skip_chains=True)
+        positions = grow(seeds, StoredLinks(self.stakes.read, self.stakes.held_by), skip_chains=True)
         return positions.df.where("round > 0").selectExpr("controller", "company", "pooled AS pooled_share")
 
 
@@ -92,9 +105,11 @@ class FilingActivity(StreamJob):
     def __init__(self, companies: DataFrame, output: str, late_after_hours: int = 168) -> None:
         super().__init__(output)
         spark = companies.sparkSession
-        self._homes = measure(companies.selectExpr("id AS dst", "site"))
+        self._homes = Table(spark, f"{output}/homes", "dst bigint, site string", bucket_by=["dst"])
+        if self._homes.latest() is None:
+            self._homes.replace(companies.selectExpr("id AS dst", "site"))
         self._allowed_delay = late_after_hours * MICROS_PER_HOUR
-        self._ledger = Table(spark, f"{output}/ledger", self.LEDGER_SCHEMA)
+        self._ledger = Table(spark, f"{output}/ledger", self.LEDGER_SCHEMA, bucket_by=["filing_id"])
         self.counts = KeyedTable(spark, f"{output}/counts", self.COUNTS_SCHEMA, ["effective_day", "site"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -106,10 +121,16 @@ class FilingActivity(StreamJob):
         )
 
     def update(self, batch: DataFrame, label: str) -> None:
-        arrived = save(batch.distinct())
-        seen = arrived.narrowed(lookup(self._ledger.read(), arrived.select("filing_id"), ["filing_id"], "semi"))
-        new = self._ledger.rows([self._ledger.append(lookup(arrived, seen, ["filing_id"], "anti"), label)])
-        placed = lookup(arrived.narrowed(new), self._homes, ["dst"], "left").fillna(UNASSIGNED, ["site"])
+        if not self.counts.is_at(label):
+            arrived = save(batch.distinct())
+            seen = arrived.narrowed(self._ledger.matching(arrived.select("filing_id")))
+            version = self._ledger.append(lookup(arrived, seen, ["filing_id"], "anti"), label)
+            self._count(arrived.narrowed(self._ledger.rows([version])), label)
+        self._ledger.compact_if_due()
+
+    def _count(self, filings: Sized, label: str) -> None:
+        homes = save(self._homes.matching(filings.distinct("dst")), filings)
+        placed = lookup(filings, homes, ["dst"], "left").fillna(UNASSIGNED, ["site"])
         added = save(_add_up(placed.selectExpr("*", "1L AS filings", "bigint(late) AS late_filings")))
         self.counts.upsert(_add_up(added.df.union(self.counts.matching(added.select("effective_day", "site")))), label)
 

@@ -29,7 +29,7 @@ class CompanyMarks(StreamJob):
         super().__init__(output)
         self._protected = save(company_set(protected)).select("id", "true AS protected")
         schema = f"id bigint, mark string, in_share {SHARE}, max_share {SHARE}, has_holdings boolean"
-        self.marks = KeyedTable(protected.sparkSession, f"{output}/marks", schema, ["id"])
+        self.marks = KeyedTable(protected.sparkSession, f"{output}/marks", schema, ["id"], bucket_by=["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         entries = stream.where(USABLE_LOT).selectExpr(

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.functions.lines import QUARANTINE_SCHEMA, SITE_ROW_SCHEMA, parse_lines, rejected_lines, valid_rows
+from stakegraph.functions.lines import QUARANTINE_SCHEMA, SITE_ROW_SCHEMA, checked_lines, rejected_lines, valid_rows
 from stakegraph.functions.shares import LOT_SCHEMA
 from stakegraph.operators.audits import twin_counts
 from stakegraph.plans.sized import save
+from stakegraph.sources.site_files import SiteInbox
 from stakegraph.sources.tables import KeyedTable, Table
 from stakegraph.streaming.job import StreamJob
 
+INBOX_POLL_SECONDS = 30
+
 
 class SiteIngest(StreamJob):
     """Appends a stream of site lines to a table of typed rows and to a quarantine."""
@@ -20,13 +23,28 @@ class SiteIngest(StreamJob):
         super().__init__(output)
         self.site_rows = Table(spark, f"{output}/site_rows", SITE_ROW_SCHEMA, partition_by=["site"])
         self.quarantine = Table(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+        self._copies = f"{output}/copies"
+
+    def ingest(self, folder: str, interval: str | None = None) -> None:
+        """Load the site files that have arrived in a folder, and with an ``interval`` go on doing so."""
+        inbox = SiteInbox(self.site_rows.spark, folder, self._copies)
+        if interval is None:
+            self.catch_up(inbox.lines())
+            return
+        query = self.start(inbox.lines(), interval)
+        try:
+            while not query.awaitTermination(INBOX_POLL_SECONDS):
+                inbox.take_in()
+        finally:
+            query.stop()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_lines(stream)
+        return checked_lines(stream)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        self.site_rows.append(valid_rows(batch), label)
-        self.quarantine.append(rejected_lines(batch), label)
+        parsed = save(batch).df
+        self.site_rows.append(valid_rows(parsed), label)
+        self.quarantine.append(rejected_lines(parsed), label)
 
     def summary(self) -> DataFrame:
         """Count the lines so far, and add up their shares, per site and kind; invalid ones are ``rejected``."""

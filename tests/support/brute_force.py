@@ -7,11 +7,7 @@ import numpy as np
 
 
 def stakes_of(lots):
-    stakes = defaultdict(Decimal)
-    for src, dst, share in lots:
-        if None not in (src, dst, share) and src != dst and 0 <= share <= 1:
-            stakes[src, dst] += share
-    return dict(stakes)
+    return _summed(lot for lot in lots if None not in lot and 0 <= lot[2] <= 1)
 
 
 def group(stakes, controller, threshold=Decimal("0.5")):
@@ -50,6 +46,53 @@ def totals_held(stakes):
     return held
 
 
+def reduction_steps(stakes, protected, pruning=True):
+    """Yield the phase, the removed companies and the remaining stakes of step 0 and every later one."""
+    phase, removed = None, set()
+    while phase is None or removed:
+        yield phase, removed, stakes
+        held, holders = totals_held(stakes), {src for src, _ in stakes}
+        exposed = (holders | held.keys()) - protected
+        phase, removed = "prune", {company for company in exposed if company not in holders or 2 * held[company] <= 1}
+        if pruning and removed:
+            stakes = {pair: share for pair, share in stakes.items() if removed.isdisjoint(pair)}
+            continue
+        decisive = (pair for pair, share in stakes.items() if 2 * share > 1 >= 2 * (held[pair[1]] - share))
+        parents = {dst: src for src, dst in decisive if dst in exposed}
+        tops = {company: _top(parents, company) for company in parents}
+        phase, removed = "contract", {company for company, top in tops.items() if top != company}
+        stakes = _summed((tops.get(src, src), dst, share) for (src, dst), share in stakes.items() if dst not in removed)
+
+
+def merged_sites(lots_by_site, asked, pruning=True):
+    """Reduce each site's usable ``(src, dst, share, kind)`` rows on their own, and add up what remains."""
+    graphs = {site: stakes_of(lot[:3] for lot in lots if lot[3] != "I") for site, lots in lots_by_site.items()}
+    sites_of = Counter(company for stakes in graphs.values() for company in {end for pair in stakes for end in pair})
+    shared, remaining = {company for company, count in sites_of.items() if count > 1}, []
+    for site, stakes in graphs.items():
+        boundary = {dst for _, dst, _, kind in lots_by_site[site] if kind != "N"}
+        *_, (_, _, reduced) = reduction_steps(stakes, asked | boundary | shared, pruning)
+        remaining += [(*pair, share) for pair, share in reduced.items()]
+    return _summed(remaining)
+
+
+def _top(parents, company):
+    trail = [company]
+    while trail[-1] in parents:
+        if (parent := parents[trail[-1]]) in trail:
+            return min(trail[trail.index(parent) :])
+        trail.append(parent)
+    return trail[-1]
+
+
+def _summed(lots):
+    stakes = defaultdict(Decimal)
+    for src, dst, share in lots:
+        if src != dst:
+            stakes[src, dst] += share
+    return dict(stakes)
+
+
 def interests(stakes, owners):
     """Solve each owner's linear system, leaving out the stakes that lead back to the owner."""
     held = totals_held(stakes)

@@ -1,4 +1,4 @@
-"""Small tables and data folders. Every company, site and line here is made up for the tests."""
+"""Small tables and data folders. Apart from the worked example ``TWO_SITES``, all is made up for the tests."""
 
 import random
 import re
@@ -30,6 +30,8 @@ TWO_SITES = {
     "east": "5,4,0.6,N 13,15,0.6,N 15,16,0.6,N 15,17,0.6,N 4,12,0.3,N 12,14,0.3,N 13,12,0.3,N 16,14,0.3,N "
     "14,11,0.6,V 3,13,0.6,I 6,4,0.6,I",
 }
+# A chain from 1 to 11, through files with names that Spark's readers skip or misread.
+AWKWARD_SITES = {"west": "1,2,1,N", "_east": "2,3,1,N", ".south": "3,4,1,N", "x.gz": "4,5,1,N", "a:b": "5,11,1,N"}
 
 
 def arrow_table(rows, schema):
@@ -99,6 +101,9 @@ def tangled_tables(seed, networks=70):
     ]
     tables["site_lines"] += [("south", ""), ("south", "src,dst,share,kind")]
     tables["site_lines"] += [("north", ""), ("north", "+1,011,.6,Normal")]
+    # Each finding is a lot turned round, so it has the lots' nulls and faults.
+    findings = enumerate(tables["holdings"][::5])
+    tables["late_disclosures"] = [(number, dst, src, share) for number, (src, dst, share) in findings]
     for name in ("holdings", "site_rows", "site_lines", "stake_filings", "watchlist", "voting_pacts"):
         tables[name] += rng.sample(tables[name], len(tables[name]) // 12)
         rng.shuffle(tables[name])

@@ -66,6 +66,34 @@ def _usable_site_rows(folder):
     return by_site
 
 
+def _merged_steps(folder, pruning):
+    merged = brute_force.merged_sites(_usable_site_rows(folder), {1, 11}, pruning)
+    return enumerate(brute_force.reduction_steps(merged, {1, 11}, pruning))
+
+
+def check_early_stop_verdict(rows, folder):
+    expected = []
+    for step, (_, _, stakes) in _merged_steps(folder, pruning=True):
+        majorities = {dst for (src, dst), share in stakes.items() if src == 1 and 2 * share > 1}
+        tests = {"direct": 11 in majorities, "no_majority": not majorities}
+        tests |= {"uncontrollable": 2 * brute_force.totals_held(stakes)[11] <= 1, "open": True}
+        reason = next(name for name, holds in tests.items() if holds)
+        companies = len({end for pair in stakes for end in pair})
+        expected.append({"step": step, "companies": companies, "stakes": len(stakes), "reason": reason})
+        if reason != "open":
+            break
+    assert rows == expected
+
+
+def check_merged_reduction_trace(rows, folder):
+    assert _keyed(rows, "pruning", "step", "phase", "id").keys() == {
+        (pruning, step, phase, company)
+        for pruning in (True, False)
+        for step, (phase, removed, _) in _merged_steps(folder, pruning)
+        for company in removed
+    }
+
+
 def _check_interests(rows, exact, cutoff):
     found = _keyed(rows, "owner", "company")
     assert {pair for pair, value in exact.items() if value > 1.01 * cutoff} - found.keys() == set()
@@ -172,6 +200,8 @@ def check_cluster_ownership_structures(rows, folder):
 def check_suggest_missing_holdings(rows, folder):
     held = brute_force.totals_held(folder.stakes)
     ranked = _keyed(rows, "company", "rank")
+    short = {company for company, share in held.items() if 5 * share <= 4}
+    assert len({company for company, _ in ranked}) >= 0.95 * len(short)
     assert not _keyed(rows, "holder", "company").keys() & folder.stakes.keys()
     for (company, rank), row in ranked.items():
         assert row["holder"] != company and 1 <= rank <= 3

@@ -31,6 +31,9 @@ def test_commands_on_site_files(run, spark, tmp_path):
     assert list((tmp_path / "inspected" / "site_graphs").glob("*/site=west/part-*"))
     run("verdicts", folder, tmp_path / "control_questions.parquet", tmp_path / "out", "--skip-pruning")
     assert rows_of(read_table(spark, f"{tmp_path}/out/verdicts").select("question_id", "controls")) == {(1, False)}
+    assert "|0|2|1|direct|" in run("verdict", folder, "--source", -3, "--target", 4, "--stepwise")
+    run("refresh", folder, tmp_path / "store", "--questions", tmp_path / "control_questions.parquet")
+    assert rows_of(read_table(spark, f"{tmp_path}/store/verdicts")) == {(1, 4, -3, False, False)}
 
 
 def test_commands_on_the_register(run, spark, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 from stakegraph.operators import control, deals, evidence
 from stakegraph.operators.groups import CorporateGroups
 from stakegraph.operators.sites import merge_sites, site_stakes
-from stakegraph.operators.stakes import as_lots, consolidate_stakes, labelled_companies
+from stakegraph.operators.stakes import as_lots, consolidate_stakes
 from stakegraph.plans import frontier
 from tests.support import brute_force, data
 from tests.support.data import rows_of
@@ -139,6 +139,13 @@ def test_any_table_projects_to_lots(spark):
     assert rows_of(as_lots(source, "holder", "held", "fraction")) == {(1, 2, Decimal("0.5"))}
 
 
-def test_companies_get_one_label_or_the_default(spark):
-    labels = data.table(spark, [(1, "N"), (1, "X"), (9, "X")], "id bigint, label string")
-    assert rows_of(labelled_companies(stakes(spark, "1,2,0.1 2,3,0"), labels)) == {(1, "X"), (2, "N"), (3, "N")}
+def test_target_that_nobody_can_control_grows_no_group(spark, caplog):
+    with caplog.at_level("DEBUG", frontier.logger.name):
+        verdicts = control.control_pairs(stakes(spark, "1,2,0.6 2,3,0.6 3,4,0.5"), data.pairs(spark, (1, 4), (1, 9)))
+    assert rows_of(verdicts) == {(1, 4, False), (1, 9, False)} and not caplog.records
+
+
+def test_stop_test_agrees_with_the_screen(spark):
+    graph, asked = stakes(spark, "1,2,0.6 2,3,0.6 3,4,0.5"), [(1, 1), (1, 2), (1, 3), (1, 4), (3, 2), (-9, 9)]
+    screened = control.screen_pairs(graph, data.pairs(spark, *asked)).select("source", "target", "reason")
+    assert {(*pair, control.stop_test(graph, *pair)) for pair in asked} == rows_of(screened)

@@ -15,14 +15,18 @@ CONCURRENT_QUERIES = 7
 # Between them, these reach every kind of join and window that has a separate plan for large inputs.
 SHUFFLED_QUERIES = [
     "circular_ownership",
+    "common_controllers",
     "control_at_question_time",
     "control_closure",
     "controllers_of_watched",
+    "controls_across_sites",
     "deal_control_effects",
     "group_heads",
     "look_through_ownership",
     "ownership_distance",
     "reduce_sites",
+    "site_folder_batch_verdicts",
+    "site_folder_verdict",
     "site_reduction_trace",
     "split_by_site",
     "stake_history",

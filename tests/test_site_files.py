@@ -1,3 +1,4 @@
+import gzip
 from decimal import Decimal
 from pathlib import Path
 
@@ -5,6 +6,7 @@ import pytest
 
 from stakegraph.functions.lines import parse_lines
 from stakegraph.queries.sites import split_by_site
+from stakegraph.sources import awkward_files
 from stakegraph.sources.site_files import read_site_lines, read_site_rows, write_site_files
 from tests.support import data
 from tests.support.data import rows_of
@@ -73,13 +75,31 @@ def test_invalid_line(parsed, line):
 
 
 def test_file_name_is_the_site_and_subfolders_are_left_out(spark, tmp_path):
-    names = ["north.csv", "a b+c%20", "100%", "[1]*{2}", "Zürich"]
+    names = ["north.csv", "a b+c%20", "100%", "[1]*{2}", "Zürich", "_east", ".south", "x.gz", "a:b", "[1]*{2}:"]
     folder = data.write_site_folder(tmp_path, dict.fromkeys(names, "1,2,0.6,N"))
+    data.write_site_folder(tmp_path, dict.fromkeys(["_SUCCESS", ".gone.crc"], "bookkeeping"))
     data.write_site_folder(tmp_path / "older", {"south": "3,4,0.6,N"})
     assert rows_of(read_site_lines(spark, folder)) == {(name, "1,2,0.6,N") for name in names}
     assert rows_of(read_site_rows(spark, f"{folder}/north.csv")) == {("north.csv", 1, 2, Decimal("0.6"), "N")}
 
 
+def test_awkwardly_named_file_is_split_and_read_like_any_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(awkward_files, "SPLIT_BYTES", 7)
+    for name in ("plain", "_awkward"):
+        (tmp_path / name).write_bytes("\ufeff123\n\n123456\r\n12345\r\nü\r\rlonger than two splits\nlast".encode())
+    lines = read_site_lines(spark, str(tmp_path)).collect()
+    plain, awkward = (sorted(row.line for row in lines if row.site == site) for site in ("plain", "_awkward"))
+    assert plain == awkward and len(plain) == 8
+
+
+def test_compressed_file_is_unpacked_or_stops_the_job(spark, tmp_path):
+    (tmp_path / "west.gz").write_bytes(gzip.compress(b"1,2,0.6,N\n"))
+    assert rows_of(read_site_lines(spark, str(tmp_path))) == {("west.gz", "1,2,0.6,N")}
+    (tmp_path / "_east.gz").write_bytes(gzip.compress(b"2,3,0.6,N\n"))
+    with pytest.raises(ValueError, match="_east.gz"):
+        read_site_lines(spark, str(tmp_path))
+
+
 def test_empty_folder_gives_no_rows_and_a_missing_one_an_error(spark, tmp_path):
     assert read_site_rows(spark, str(tmp_path)).collect() == []
     with pytest.raises(FileNotFoundError):

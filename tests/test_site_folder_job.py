@@ -1,7 +1,13 @@
+from decimal import Decimal
+
 import pytest
 
-from stakegraph.jobs import site_folder
+from stakegraph.jobs import redelivery, site_folder
+from stakegraph.jobs.merged_graph import decide_with_stop_test
+from stakegraph.jobs.redelivery import VerdictStore
 from stakegraph.jobs.site_folder import SiteFolderJob
+from stakegraph.operators.sites import reduce_for_merge
+from stakegraph.queries.deliveries import site_folder_batch_verdicts
 from stakegraph.sources.tables import read_table
 from tests.support import data
 from tests.support.data import rows_of
@@ -18,7 +24,76 @@ def test_verdict_on_two_sites(spark, tmp_path, skip_pruning):
     job = SiteFolderJob(spark, folder, str(tmp_path / "out"))
     assert rows_of(job.decide(skip_pruning=skip_pruning)) == {(1, 11, True, 22, 2)}
     assert rows_of(job.quarantine.read()) == {("north", "1;11;0.6;N", "fields", 2)}
-    assert job.reduced_sites.read().count() < 19
+    reduced = {"west": "1,4,0.6 1,13,0.6", "east": "4,12,0.3 12,14,0.3 13,12,0.3 13,14,0.3 14,11,0.6"}
+    if skip_pruning:
+        reduced = {"west": f"{reduced['west']} 1,9,0.3", "east": f"{reduced['east']} 5,4,0.6"}
+    expected = {(site, *lot) for site, text in reduced.items() for lot in data.parse_lots(text)}
+    assert rows_of(job.reduced_sites.read()) == expected
+
+
+def test_site_is_reduced_in_full_beside_a_large_unrelated_one(spark):
+    large = " ".join(f"{company},{company + 1000},0.3,V" for company in range(100, 200))
+    site_rows = data.site_rows(spark, {"small": "1,11,0.6,N 20,21,0.3,N 21,22,0.3,N 22,23,0.3,N", "large": large})
+    reduced = reduce_for_merge(site_rows, data.ids(spark, 1, 11, *range(100, 200)))
+    assert rows_of(reduced.where("site = 'small'")) == {("small", 1, 11, Decimal("0.6"))}
+
+
+def test_every_legal_file_name_counts_towards_the_verdict(spark, tmp_path):
+    job = SiteFolderJob(spark, data.write_site_folder(tmp_path / "in", data.AWKWARD_SITES), str(tmp_path / "out"))
+    assert rows_of(job.decide()) == {(1, 11, True, 5, 0)}
+
+
+def test_inspection_follows_the_merged_graph_down_to_the_questioned_stake(spark, tmp_path):
+    SiteFolderJob(spark, data.write_site_folder(tmp_path / "in", data.TWO_SITES), f"{tmp_path}/out").inspect()
+    names = ("trace", "counts", "stakes")
+    trace, counts, stakes = (read_table(spark, f"{tmp_path}/out/merged_{name}") for name in names)
+    assert rows_of(trace.select("step", "id")) == {(1, 4), (1, 13), (2, 12), (3, 14)}
+    assert rows_of(counts) == {(True, 0, 6, 7), (True, 1, 4, 4), (True, 2, 3, 2), (True, 3, 2, 1)}
+    assert rows_of(stakes) == {(True, 1, 11, Decimal("0.6"))}
+
+
+@pytest.mark.parametrize(
+    ("lots", "reason", "controls"),
+    [("1,2,0.6,N 2,11,0.5,N", "no_majority", False), ("1,2,0.6,N 11,2,0.6,N 2,11,0.6,N", "open", True)],
+)
+def test_stop_test_or_else_the_remaining_stakes_give_the_verdict(spark, tmp_path, lots, reason, controls):
+    steps = decide_with_stop_test(data.site_rows(spark, {"west": lots}), str(tmp_path), skip_pruning=True)
+    assert [row.reason for row in steps.collect()] == [reason]
+    assert rows_of(read_table(spark, f"{tmp_path}/verdict")) == {(1, 11, controls)}
+
+
+def test_ready_made_query_resumes_from_its_output(spark, tmp_path):
+    tables = {"site_lines": [("west", "1,2,0.6,N")], "control_questions": [(7, 1, 2, data.NEW_YEAR)]}
+    folder, versions = data.write_folder(tmp_path, tables), []
+    for _ in range(2):
+        assert rows_of(site_folder_batch_verdicts(spark, folder, f"{tmp_path}/out")) == {(7, 1, 2, True)}
+        versions.append(sorted(tmp_path.glob("out/*/*")))
+    assert versions[0] == versions[1]
+
+
+def test_refresh_reduces_only_affected_sites_and_reports_a_change_once(spark, tmp_path, monkeypatch):
+    store = VerdictStore(spark, f"{tmp_path}/store")
+    sites = {"west": "1,2,0.6,N 2,3,0.6,N", "east": "5,6,0.6,N", "south": "7,8,0.6,N"}
+    questions = data.table(spark, [(1, 1, 6), (2, 5, 6), (3, 7, 8)], "question_id bigint, source bigint, target bigint")
+    store.open(data.site_rows(spark, sites), questions)
+    # The new lot puts company 3 on the boundary of west, which had pruned it.
+    folder = data.write_site_folder(tmp_path / "in", {"east": "3,6,0.6,N header"})
+    reduced, reduce_graph = [], redelivery.reduce_graph
+
+    def note_sites(stakes, *others):
+        reduced.append({row.site for row in stakes.collect()})
+        return reduce_graph(stakes, *others)
+
+    monkeypatch.setattr(redelivery, "reduce_graph", note_sites)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(redelivery, "control_pairs", stop)
+        store.refresh(folder)
+    for _ in range(2):
+        assert rows_of(store.refresh(folder)) == {(1, 1, 6, True, True), (2, 5, 6, False, True), (3, 7, 8, True, False)}
+
+    assert reduced == [{"west", "east"}]
+    assert rows_of(store.changes.read().drop("delivery")) == {(1, 1, 6, True), (2, 5, 6, False)}
+    assert rows_of(store.sites.quarantine.read()) == {("east", "header", "fields", 1)}
 
 
 def test_restart_reuses_finished_work_until_the_input_changes(spark, tmp_path, monkeypatch):

@@ -2,14 +2,18 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stakegraph.queries.catalog import QUERIES
+from stakegraph.sources import tables as stored_tables
 from stakegraph.sources.outputs import Output
-from stakegraph.sources.site_files import stream_site_lines
+from stakegraph.sources.site_files import SiteInbox
+from stakegraph.streaming.filings import ControlledCompanies, FilingActivity, MajorityAlerts
+from stakegraph.streaming.register import CompanyMarks
 from stakegraph.streaming.sites import SiteIngest
 from tests.support import data, expectations
 from tests.support.data import rows_of
@@ -24,6 +28,7 @@ STREAMED_TABLE = {
     "stream_site_ingest": "site_lines",
 }
 BATCHES = 3
+LOOKED_UP_TABLES = ["history", "alerts", "ledger", "counts", "marks", "stakes", "control", "members"]
 
 
 @pytest.fixture(scope="module")
@@ -51,10 +56,13 @@ def finished(spark, tmp_path_factory):
                     QUERIES[name](spark, str(folder), output)
                 crashing_outputs.remove(output)
             result = QUERIES[name](spark, str(folder), output)
+        assert all(len(Output(spark, f"{output}/{table}").versions()) < 3 for table in LOOKED_UP_TABLES)
         return result.toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMED_TABLE)) as pool:
         patch.setattr(Output, "publish", crash_after_first_table)
+        patch.setattr(stored_tables, "BUCKET_ROWS", 200)
+        patch.setattr(stored_tables, "VERSIONS_PER_COMPACTION", 3)
         results = {name: pool.submit(feed, name, tmp_path_factory.mktemp(name)) for name in STREAMED_TABLE}
     return results, expectations.Folder(data.write_folder(tmp_path_factory.mktemp("whole"), tables))
 
@@ -66,16 +74,54 @@ def test_batches_and_restarts_do_not_change_the_result(finished, name):
 
 
 def test_running_ingest_picks_up_a_sites_later_files(spark, tmp_path):
-    inbox = data.write_site_folder(tmp_path / "inbox", {"west": "1,2,0.25,N header"})
+    folder = data.write_site_folder(tmp_path / "inbox", {"west": "1,2,0.25,N header"})
+    inbox = SiteInbox(spark, folder, f"{tmp_path}/copies")
     job = SiteIngest(spark, str(tmp_path / "out"))
-    query = job.start(stream_site_lines(spark, inbox), "100 milliseconds")
+    query = job.start(inbox.lines(), "100 milliseconds")
     try:
         query.processAllAvailable()
-        data.write_site_folder(tmp_path / "tuesday", {"west": "1,3,0.5,N", "east": "1,4,1,I"})
+        data.write_site_folder(tmp_path / "tuesday", {"west": "1,3,0.5,N", "_east": "1,4,1,I"})
         (tmp_path / "tuesday").rename(tmp_path / "inbox" / "tuesday")
+        inbox.take_in()
         for _ in range(2):
             query.processAllAvailable()
     finally:
         query.stop()
-    expected = {("west", "N", 2, Decimal("0.75")), ("west", "rejected", 1, None), ("east", "I", 1, 1)}
+    expected = {("west", "N", 2, Decimal("0.75")), ("west", "rejected", 1, None), ("_east", "I", 1, 1)}
     assert rows_of(job.summary()) == expected
+
+
+def test_ingest_takes_every_legal_file_name_once(spark, tmp_path):
+    inbox, job = data.write_site_folder(tmp_path / "inbox", data.AWKWARD_SITES), SiteIngest(spark, f"{tmp_path}/out")
+    for _ in range(2):
+        job.ingest(inbox)
+    assert rows_of(job.summary()) == {(site, "N", 1, 1) for site in data.AWKWARD_SITES}
+
+
+def test_one_row_batch_reads_and_writes_little(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "BUCKET_ROWS", 100)
+    lots = [(company, -company, Decimal("0.6")) for company in range(1, 1001)]
+    stakes, feed = data.table(spark, lots, "holdings"), [(lot[0], *lot, data.NEW_YEAR, data.NEW_YEAR) for lot in lots]
+    companies = data.table(spark, [(dst, "west", None, None) for _, dst, _ in lots], "companies")
+    sale = [(2000, 7, -7, Decimal("0.1"), data.NEW_YEAR, data.NEW_YEAR)]
+    filings = [data.table(spark, rows, "stake_filings") for rows in (feed, sale)]
+    jobs = {
+        MajorityAlerts(stakes, f"{tmp_path}/alerts"): filings,
+        ControlledCompanies(stakes, data.ids(spark, *range(1000)), f"{tmp_path}/control"): filings,
+        FilingActivity(companies, f"{tmp_path}/activity"): filings,
+        CompanyMarks(data.ids(spark), f"{tmp_path}/marks"): [stakes, stakes.limit(1)],
+    }
+
+    def feed_all(number):
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda job: job.update(job.prepare(jobs[job][number]), f"batch{number}"), jobs))
+
+    def rows_in(folder):
+        return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+    feed_all(0)
+    stored, scanned, scan = rows_in(tmp_path), set(), stored_tables.Table._scan
+    monkeypatch.setattr(stored_tables.Table, "_scan", lambda table, paths: scanned.update(paths) or scan(table, paths))
+    feed_all(1)
+    assert max(map(rows_in, scanned)) < 150 and sum(map(rows_in, scanned)) < stored / 10
+    assert rows_in(tmp_path) - stored < 15

@@ -89,15 +89,25 @@ def test_redelivery_never_mixes_old_and_new_rows(spark, tmp_path, stop_before_co
     delivery = data.table(spark, [("west", "7,8,1,N"), ("east", "not a lot")], "site_lines")
 
     stop_before_commit("site_rows", lambda: store.redeliver(delivery))
-    assert store.site_rows.read().where("NOT replaced").count() == store.site_rows.read().count() == 3
+    assert store.read().where("NOT replaced").count() == store.read().count() == 3
     for _ in range(2):
         store.redeliver(delivery)
 
     expected = {("west", 7, 8, 1, "N", True), ("east", 4, 5, 1, "q", False)}
-    assert rows_of(read_table(spark, str(tmp_path / "site_rows"))) == expected
+    assert rows_of(store.read()) == expected
+    assert rows_of(read_table(spark, str(tmp_path / "site_rows"))) == {row[:-1] for row in expected}
     assert rows_of(store.quarantine.read()) == {("east", "not a lot", "fields", 1)}
 
 
+def test_flag_and_quarantine_follow_each_delivery_site_by_site(spark, tmp_path):
+    store = SiteStore(spark, str(tmp_path))
+    store.open(data.site_rows(spark, {}))
+    store.redeliver(data.table(spark, [("a", "1,2,1,N"), ("a", "bad"), ("b", "bad")], "site_lines"))
+    store.redeliver(data.table(spark, [("b", "3,4,1,N")], "site_lines"))
+    assert rows_of(store.read().select("site", "replaced")) == {("a", False), ("b", True)}
+    assert rows_of(store.quarantine.read()) == {("a", "bad", "fields", 1)}
+
+
 def test_loading_the_register_again_replaces_both_outputs(spark, tmp_path):
     for text in ("1,2,0.6 3,3,0.6", "4,5,1 6,7,60"):
         folder = data.write_folder(tmp_path, {"holdings": data.parse_lots(text)})
