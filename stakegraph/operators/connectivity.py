@@ -9,22 +9,22 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import total
 from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.control import distinct_pairs
-from stakegraph.operators.growth import reach
 from stakegraph.operators.stakes import induced_subgraph, triplets
-from stakegraph.plans.joins import lookup
+from stakegraph.plans.joins import Links, fan_out, lookup
 from stakegraph.plans.sized import Pile, Rows, Sized, save, saved
 
 # Trimming goes on while it removes at least this fraction of the links.
 TRIM_GAIN = 0.3
-# A holder with more than this fraction of all stakes is a hub, so there are fewer than 50 of them.
-HUB_FRACTION = 0.02
+# A pair also widens its dearer search if that has at most this many more stakes to follow, which saves steps.
+SPARE_STAKES = 16
+SEARCH = ("forwards", "origin")
 # Companies are ranked by the hash of their id, which is different for every 64-bit id.
 FIRST_RANKED = "min_by(pivot, xxhash64(pivot))"
 
 
 def ownership_components(stakes: Rows) -> DataFrame:
     """Give each company the smallest id it is connected to, in any direction, and that component's size."""
-    labels = connected_components(saved(stakes).select("src", "dst"))
+    labels = connected_components(saved(stakes))
     sizes = labels.summarize(["top"], component_size="count(*)")
     return lookup(labels, sizes, ["top"]).selectExpr("id", "top AS component", "component_size")
 
@@ -35,6 +35,7 @@ def connected_components(links: Sized) -> Sized:
     Every id points to its smallest neighbour, and each tree of pointers merges into its smallest id.
     That at least halves the linked ids, so the passes are logarithmic in their number.
     """
+    links = links.select("src", "dst")
     merges: list[Sized] = []
     while links.rows or not merges:
         neighbours = links.df.selectExpr("stack(2, src, dst, dst, src) AS (id, other)")
@@ -42,11 +43,13 @@ def connected_components(links: Sized) -> Sized:
         merges.append(tops)
         between = triplets(links, tops).where("src_top <> dst_top")
         merged = between.selectExpr("least(src_top, dst_top) AS src", "greatest(src_top, dst_top) AS dst")
-        links = save(merged.distinct())
+        previous, links = links, save(merged.distinct())
+        previous.discard()
     labels = merges.pop()
     for finer in reversed(merges):
         relabelled = lookup(finer, labels.select("id AS top", "top AS label"), ["top"], "left")
-        labels = save(relabelled.selectExpr("id", "coalesce(label, top) AS top"), finer)
+        previous, labels = labels, save(relabelled.selectExpr("id", "coalesce(label, top) AS top"), finer)
+        previous.discard()
     return labels
 
 
@@ -86,8 +89,9 @@ def _trim(links: Sized) -> Sized:
     while True:
         ends = links.df.selectExpr("stack(2, src, true, dst, false) AS (id, holds)")
         inner = summarize(ends, ["id"], has_both="min(holds) <> max(holds)").where("has_both")
-        before, links = links.rows, save(induced_subgraph(links, save(inner, links)), links)
-        if not links.rows or links.rows > (1 - TRIM_GAIN) * before:
+        previous, links = links, save(induced_subgraph(links, save(inner, links)), links)
+        previous.discard()
+        if not links.rows or links.rows > (1 - TRIM_GAIN) * previous.rows:
             return links
 
 
@@ -116,34 +120,72 @@ def _pivots(links: Sized) -> Sized:
 def ownership_distance(stakes: Rows, pairs: DataFrame) -> DataFrame:
     """Add to each pair the fewest ``links`` from source to target, or null if there is no path.
 
-    Each source is searched breadth first, but only up to the hubs. Each hub is searched once on behalf
-    of everyone above it, so its many stakes are not read again for every source that reaches it.
+    One breadth-first search goes forwards from each source and one backwards from each target. A pair asks
+    for the next layer at the end that has fewer stakes to follow, so it walks around a hub where it can, and
+    it is settled when its searches meet or one dies out. A search lasts only as long as one of its pairs.
     """
-    links = saved(stakes).select("src", "dst")
-    asked = save(distinct_pairs(pairs), links)
-    hubs = _hub_array(links)
-    from_hubs = asked.distinct("target").df.selectExpr(f"explode({hubs}) AS source", "target")
-    targets = save(asked.df.union(from_hubs).distinct().withColumnRenamed("target", "company"), asked)
-    reached = reach(
-        targets.df.selectExpr("source", "source AS company"),
-        links,
-        ["source"],
-        targets=targets.df,
-        dead_end=f"array_contains({hubs}, company) AND NOT array_contains({hubs}, source)",
-    )
-    found = save(lookup(reached, targets, ["source", "company"], "semi"), targets)
-    to_hubs = save(reached.df.where(f"array_contains({hubs}, company)"), targets)
-
-    # A route leaves from the source itself, or from a hub that the source reaches.
-    hubless = asked.df.selectExpr("source", "target", "source AS via", "0 AS to_via")
-    routes = hubless.union(lookup(asked, to_hubs.select("source", "company AS via", "hops AS to_via"), ["source"]))
-    paths = lookup(routes, found.select("source AS via", "company AS target", "hops"), ["via", "target"])
-    shortest = asked.narrowed(summarize(paths, ["source", "target"], links="min(to_via + hops)"))
-    answered = lookup(pairs, shortest, ["source", "target"], "left")
+    stakes = saved(stakes)
+    both_ways = stakes.df.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forwards, src, dst)")
+    degrees = save(summarize(both_ways, ["forwards", "src AS dst"], degree="count(*)"), stakes)
+    links = save(lookup(both_ways, degrees, ["forwards", "dst"], "left"))
+    asked = save(distinct_pairs(pairs), stakes)
+    starts = _ends(asked.df).selectExpr(*SEARCH, "origin AS company", "0 AS hops", "true AS fresh").distinct()
+    starts = lookup(starts, degrees.select("forwards", "dst AS company", "degree"), ["forwards", "company"], "left")
+    seen = save(starts, asked, flags=["fresh"])
+    settled = Pile()
+    with Links(links, ["forwards", "src"]) as index:
+        while True:
+            reviewed = _review_pairs(asked, seen)
+            settled.add(reviewed.df.where("links IS NOT NULL").select("source", "target", "links"))
+            asked = reviewed.only("open")
+            if not asked.rows:
+                break
+            previous, seen = seen, _widen_searches(asked, seen, index)
+            previous.discard()
+    answered = lookup(pairs, save(settled.all()), ["source", "target"], "left")
     return answered.select(*pairs.columns, F.expr("if(source = target, 0, links) AS links"))
 
 
-def _hub_array(links: Sized) -> str:
-    """SQL for the array of the hubs' ids."""
-    hubs = links.df.groupBy("src").count().where(F.col("count") > max(HUB_FRACTION * links.rows, 1)).collect()
-    return f"CAST(array({', '.join(f'{hub.src}L' for hub in hubs)}) AS array<bigint>)"
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("*", "stack(2, true, source, false, target) AS (forwards, origin)")
+
+
+def _review_pairs(pairs: Sized, seen: Sized) -> Sized:
+    """Give each pair its ``links`` if its searches have met, and the stakes that each would follow next.
+
+    They had not met a step ago, so any meeting involves the newest layer of both. The smaller one is looked up.
+    """
+    layers = seen.only("fresh").summarize(SEARCH, size="count(*)", cost="sum(degree)")
+    sides = summarize(
+        lookup(_ends(pairs.df.select("source", "target")), layers, SEARCH, "left"),
+        ["source", "target"],
+        forward_cost="max(if(forwards, cost, NULL))",
+        backward_cost="max(if(forwards, NULL, cost))",
+        forwards="min_by(forwards, struct(size, forwards))",
+    )
+    sides = save(sides.selectExpr("*", "if(forwards, source, target) AS origin"), pairs)
+    probes = fan_out(sides, seen.only("fresh"), SEARCH).selectExpr(
+        "source",
+        "target",
+        "NOT forwards AS forwards",
+        "if(forwards, target, source) AS origin",
+        "company",
+        "hops AS own_hops",
+    )
+    met = summarize(lookup(probes, seen, [*SEARCH, "company"]), ["source", "target"], links="min(own_hops + hops)")
+    still_open = "links IS NULL AND forward_cost IS NOT NULL AND backward_cost IS NOT NULL AS open"
+    reviewed = lookup(sides, sides.narrowed(met), ["source", "target"], "left").drop(*SEARCH)
+    return save(reviewed.selectExpr("*", still_open), sides, flags=["open"])
+
+
+def _widen_searches(pairs: Sized, seen: Sized, index: Links) -> Sized:
+    """Add a layer to the searches for which a pair asks, and forget those that no pair needs any more."""
+    affordable = f"if(forwards, forward_cost, backward_cost) <= least(forward_cost, backward_cost) + {SPARE_STAKES}"
+    searches = save(summarize(_ends(pairs.df), SEARCH, widening=f"any({affordable})"), pairs)
+    kept = seen.narrowed(lookup(seen, searches, SEARCH))
+    frontier = seen.only("fresh").narrowed(kept.df.where("fresh AND widening"))
+    frontier = frontier.select(*SEARCH, "company AS src", "hops")
+    arrivals = index.follow(frontier).selectExpr(*SEARCH, "dst", "degree", "hops + 1", "true")
+    visits = kept.df.selectExpr(*SEARCH, "company", "degree", "hops", "fresh AND NOT widening AS fresh").union(arrivals)
+    merged = summarize(visits, [*SEARCH, "company"], degree="max(degree)", hops="min(hops)", fresh="every(fresh)")
+    return save(merged, flags=["fresh"])

@@ -46,9 +46,13 @@ def critical_intermediaries(stakes: Rows, pairs: DataFrame) -> DataFrame:
     indirect = save(lookup(asked, positions.where("round > 1"), ["controller", "company"]), positions)
     deepest = indirect.summarize(["controller"], last_round="max(round)")
     members = save(lookup(positions, deepest, ["controller"]), positions)
-    # A target never depends on a company that joined no earlier than it did.
-    cuts = members.df.where("round > 0 AND round < last_round").selectExpr("controller", "company AS cut")
-    lost = losses(members, inner_stakes(members, stakes), cuts).where("cut <> company")
+    # A target depends only on members above it, and never on one that joined no earlier than it did.
+    inner = inner_stakes(members, stakes)
+    above = reach(indirect.df, inner.select("controller", "dst AS src", "src AS dst"), ["controller"])
+    inner = save(lookup(inner, above.select("controller", "company AS dst"), ["controller", "dst"], "semi"), inner)
+    earlier = members.where("round > 0 AND round < last_round")
+    cuts = lookup(earlier, above, ["controller", "company"], "semi").selectExpr("controller", "company AS cut")
+    lost = losses(members, inner, cuts).where("cut <> company")
     return lookup(lost, indirect, ["controller", "company"], "semi").selectExpr(
         "controller AS source", "company AS target", "cut AS intermediary"
     )

@@ -60,9 +60,14 @@ def _shares_and_totals(stakes: Sized) -> tuple[Sized, Sized]:
 
 
 def _interests(stakes: Sized, owners: DataFrame, smallest: float) -> DataFrame:
-    """Walks that do return to the owner multiply all its totals by its total at home, which divides out."""
+    """Follow the owners that can have an interest as large as ``smallest`` at all.
+
+    Walks that do return to the owner multiply all its totals by its total at home, which divides out.
+    """
     links = _weighted_links(stakes, INTEREST_TOLERANCE * smallest)
-    totals = walk_totals(links, owners.selectExpr("id AS origin", "id AS company", "1D AS amount"))
+    promising = links.where(f"ceiling >= {smallest * (1 - INTEREST_TOLERANCE):e}").distinct("src AS id")
+    start = lookup(owners, promising, ["id"], "semi").selectExpr("id AS origin", "id AS company", "1D AS amount")
+    totals = walk_totals(links.select("src", "dst", "weight", "floor"), start)
     large = save(totals.where(f"amount >= {smallest / 2:e}"), stakes)
     at_home = large.where("origin = company").select("origin", "amount AS at_home")
     return lookup(large.where("origin <> company"), at_home, ["origin"]).selectExpr(
@@ -76,16 +81,25 @@ def _weighted_links(stakes: Sized, allowed_error: float) -> Sized:
     A tiny stake in a tight ring can be worth the whole ring, so one floor for all would not do. A
     company's floor is in proportion to the part of it whose trail of owners ends within two links. Any
     trail passes at most two such parts, so the dropped amounts cost at most twice the factor.
+
+    A company's interest is a weighted mean of its holders', so an owner's largest is in a company that it
+    holds itself. There, only the part held by owned companies can add to its own stake, and that gives the
+    stake's ``ceiling``: no interest of an owner exceeds the highest of its ceilings.
     """
     shares, held = _shares_and_totals(stakes)
     with_holders = lookup(shares, held.select("dst AS src", "least(held, 1) AS holder_owned"), ["src"], "left")
     companies = summarize(
-        with_holders, ["dst"], whole="greatest(sum(share), 1)", goes_on="coalesce(sum(share * holder_owned), 0)"
+        with_holders,
+        ["dst"],
+        whole="greatest(sum(share), 1)",
+        goes_on="coalesce(sum(share * holder_owned), 0)",
+        of_owned="sum(if(holder_owned IS NULL, 0, share))",
     )
     links = lookup(shares, save(companies, held), ["dst"]).selectExpr(
         "src",
         "dst",
         f"share / whole * (1 - {LEAK}) AS weight",
         f"{allowed_error / 2:e} * greatest(1 - goes_on / whole, 0) AS floor",
+        "share / greatest(whole - of_owned, share) AS ceiling",
     )
     return save(links)

@@ -31,10 +31,17 @@ def _grow_on_both(stakes: Sized, controllers: DataFrame, flag: str, if_true: str
 
 
 def control_changes(changes: DataFrame) -> DataFrame:
-    """List every control relation that holds only before all filings (``lost``) or only after (``gained``)."""
+    """List every control relation that holds only before all filings (``lost``) or only after (``gained``).
+
+    A group can only change if it started out with the holder of a changed stake, so only the companies at
+    or above such a holder are grown.
+    """
     closing_share = "max(struct(effective_at, filing_id, share)).share"
     stakes = save(summarize(changes, PAIR, opening=OPENING_SHARE, closing=closing_share))
-    holders = stakes.df.where(f"greatest(opening, closing) > {HALF}").selectExpr("src AS id")
+    filers = stakes.df.where("opening <> closing").selectExpr("src AS company")
+    above = reach(filers, stakes.where("opening > 0").select("dst AS src", "src AS dst"))
+    majority_holders = stakes.where(f"greatest(opening, closing) > {HALF}").select("src AS id")
+    holders = lookup(majority_holders, above.select("company AS id"), ["id"], "semi")
     relations = _grow_on_both(stakes, holders, "afterwards", "closing", "opening")
     effect = "if(bool_or(afterwards), 'gained', 'lost')"
     compared = summarize(relations, ["controller", "company"], times="count(*)", effect=effect)
