@@ -19,6 +19,7 @@ BROADCAST_BYTES = "spark.stakegraph.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 48 * 1024 * 1024
 
 SALT = "_salt"
+SECOND_SALT = "_second_salt"
 KEY_SAMPLE_ROWS = 1_000_000
 HOT_KEY_LIMIT = 1_000
 SLICES_PER_PARTITION = 8
@@ -66,13 +67,13 @@ class HotKeys:
         """SQL that is true for the rows of a hot key."""
         return f"{self._key} IN ({', '.join(f'{key}L' for key in self.slices)})" if self else "false"
 
-    def spread(self, df: DataFrame) -> DataFrame:
+    def spread(self, df: DataFrame, name: str = SALT) -> DataFrame:
         """Send each row to one slice of its key, by its content so that a retried task agrees."""
-        return df.selectExpr("*", f"int(pmod(xxhash64(*), {self._slice_count})) AS {SALT}")
+        return df.selectExpr("*", f"int(pmod(xxhash64(*), {self._slice_count})) AS {name}")
 
-    def copy(self, df: DataFrame) -> DataFrame:
+    def copy(self, df: DataFrame, name: str = SALT) -> DataFrame:
         """Send each row to every slice of its key."""
-        return df.selectExpr("*", f"explode(sequence(0, {self._slice_count} - 1)) AS {SALT}")
+        return df.selectExpr("*", f"explode(sequence(0, {self._slice_count} - 1)) AS {name}")
 
     @property
     def _key(self) -> str:
@@ -135,7 +136,7 @@ class Links:
         crowded = HotKeys.of(frontier, self._on)
         calm = self._hubs.copy(frontier.df.where(f"NOT {crowded.matches}"))
         joined = calm.join(self._partitioned, [*self._on, SALT]).drop(SALT)
-        return _with_crowded_keys(joined, frontier, self._table, crowded)
+        return _with_crowded_keys(joined, frontier, self._table, crowded, self._hubs)
 
     def _partition(self) -> None:
         keys = [*self._on, SALT]
@@ -154,9 +155,9 @@ def fan_out(rows: Sized, table: Sized, on: Sequence[str]) -> DataFrame:
     """Inner-join, once, two tables that may both have hot keys."""
     if can_broadcast(rows) or can_broadcast(table):
         return _broadcast_smaller(rows, table, list(on))
-    crowded = HotKeys.of(rows, on)
-    joined = _salted_join(table.df, rows.df.where(f"NOT {crowded.matches}"), HotKeys.of(table, on), "inner")
-    return _with_crowded_keys(joined, rows, table, crowded)
+    crowded, hubs = HotKeys.of(rows, on), HotKeys.of(table, on)
+    joined = _salted_join(table.df, rows.df.where(f"NOT {crowded.matches}"), hubs, "inner")
+    return _with_crowded_keys(joined, rows, table, crowded, hubs)
 
 
 def _broadcast_smaller(left: Sized, right: Sized, on: list[str]) -> DataFrame:
@@ -165,10 +166,13 @@ def _broadcast_smaller(left: Sized, right: Sized, on: list[str]) -> DataFrame:
     return left.df.join(F.broadcast(right.df), on)
 
 
-def _with_crowded_keys(joined: DataFrame, rows: Sized, table: Sized, crowded: HotKeys) -> DataFrame:
-    """Add to ``joined`` the matches of the keys that are hot in ``rows``."""
+def _with_crowded_keys(joined: DataFrame, rows: Sized, table: Sized, crowded: HotKeys, hubs: HotKeys) -> DataFrame:
+    """Add to ``joined`` the matches of the keys that are hot in ``rows``.
+
+    A key that is hot in the table too is cut into a grid, so that no task gets either side of it whole.
+    """
     if not crowded:
         return joined
-    return joined.unionByName(
-        _salted_join(rows.df.where(crowded.matches), table.df.where(crowded.matches), crowded, "inner")
-    )
+    left, right = rows.df.where(crowded.matches), table.df.where(crowded.matches)
+    left, right = hubs.copy(crowded.spread(left), SECOND_SALT), crowded.copy(hubs.spread(right, SECOND_SALT))
+    return joined.unionByName(left.join(right, [*crowded.on, SALT, SECOND_SALT]).drop(SALT, SECOND_SALT))

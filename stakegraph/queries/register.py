@@ -46,7 +46,7 @@ def induced_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stakes among the watched companies; the other lots are dropped before the shuffle."""
     inputs = Inputs(spark, data_dir)
     watched = stakes.company_set(inputs.table("watchlist"))
-    return stakes.consolidate_stakes(stakes.induced_subgraph(inputs.table("holdings"), watched))
+    return stakes.consolidate_stakes(stakes.induced_subgraph(stakes.numbered_lots(inputs.table("holdings")), watched))
 
 
 def classify_companies(spark: SparkSession, data_dir: str) -> DataFrame:

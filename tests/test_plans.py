@@ -62,6 +62,14 @@ def test_joins_spread_hot_keys_on_both_sides(cluster_like):
         assert_same_and_balanced(links.follow(frontier), expected)
 
 
+def test_key_that_is_hot_on_both_sides_is_split_on_both(cluster_like):
+    left, right = (save(skewed(cluster_like, 4, name).df.where(f"{name} < 900")) for name in ("origin", "dst"))
+    joined = fan_out(left, right, ["key"])
+    assert_same_and_balanced(joined, left.df.join(right.df, "key"))
+    tasks = joined.where("key = 4").select(F.spark_partition_id().alias("task"), "origin", "dst").collect()
+    assert len({row.task for row in tasks if row.origin == 0}) > 1 < len({row.task for row in tasks if row.dst == 0})
+
+
 def test_links_are_shuffled_only_once(cluster_like, capsys):
     frontier = save(cluster_like.range(ROWS).selectExpr("id AS key"))
     with Links(skewed(cluster_like, 5, "dst"), ["key"]) as links:
