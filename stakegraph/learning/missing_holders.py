@@ -1,66 +1,73 @@
 """Suggest unreported holders for companies whose recorded shares fall well short of the whole.
 
-Candidates come from three kinds of lead, each of which yields a bounded number per stake:
+The model learns from what audits have found. Candidates come from six kinds of lead:
 
-- ``owner``: the largest holder of one of the company's holders;
-- ``partner``: a holder that has repeatedly invested alongside one of the company's holders;
-- ``regular``: a holder with a sizeable part of all stakes in the companies of the same site.
+- ``garbled``: a holder whose lot in the company has an unusable share;
+- ``owner``: a holder of one of the company's holders;
+- ``sister``: another holding of one of the company's holders;
+- ``partner``: a holder that has invested alongside one of the company's holders;
+- ``subsidiary``: one of the company's own holdings;
+- ``regular``: one of the most active holders in the companies of the same site.
+
+A company or site passes on its few strongest leads of each kind, so the candidates grow only in proportion
+to the stakes, however large a hub or a site is. Among them, the score alone decides.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.functions.shares import as_share
+from stakegraph.functions.shares import USABLE_LOT, as_share
 from stakegraph.learning.training import Learned, fit_probability
 from stakegraph.operators.sites import UNASSIGNED
-from stakegraph.plans.joins import fan_out, lookup
-from stakegraph.plans.sized import Rows, Sized, measure, save, saved
+from stakegraph.operators.stakes import consolidate_stakes
+from stakegraph.plans.joins import lookup
+from stakegraph.plans.sized import Sized, measure, save, union_all
 
-# The stakes that are hidden to make examples, and the companies that only serve to measure quality.
-HIDDEN = "pmod(xxhash64(src, dst), 5) = 0"
+# The audited companies that only serve to measure quality.
 HELD_OUT = "pmod(xxhash64(dst), 5) = 0"
-# A partner is in at least this fraction of a holder's companies, and a regular in that of a site's stakes.
-PARTNER_FRACTION = 0.1
-REGULAR_FRACTION = 0.01
-LEADS = ("owner", "partner", "regular")
-FEATURES = (*LEADS, *(f"{lead} > 0" for lead in LEADS), "log1p(holders)", "least(in_share, 1)")
+LEADS = ("garbled", "owner", "sister", "partner", "subsidiary", "regular")
+FEATURES = (*(f"sqrt({lead})" for lead in LEADS), *(f"{lead} > 0" for lead in LEADS), "least(in_share, 1)")
 
 
 def suggest_missing_holdings(
-    stakes: Rows, companies: DataFrame, max_recorded: float = 0.8, suggestions: int = 3
+    lots: DataFrame,
+    companies: DataFrame,
+    disclosures: DataFrame,
+    max_recorded: float = 0.8,
+    suggestions: int = 3,
+    leads_per_kind: int = 8,
 ) -> Learned:
     """Rank the likeliest unreported holders of each company that is held at most ``max_recorded``.
 
-    The model learns to find known stakes again after they have been hidden. Its quality is the part of
-    the held-out companies' hidden stakes that it suggests, beside that of naming a site's top regulars.
+    ``disclosures`` are the lots that audits found missing. The model's quality is the part of the held-out
+    companies' findings that it suggests, beside that of naming a site's most active holders.
     """
-    homes = measure(companies.selectExpr("id AS dst", "site"))
-    placed = save(lookup(saved(stakes), homes, ["dst"], "left").fillna(UNASSIGNED, ["site"]))
-    hidden = placed.where(HIDDEN).select("src", "dst", "true AS hidden")
-    incomplete = save(hidden.distinct("dst").df, placed)
-    labelled = lookup(_candidates(placed.where(f"NOT {HIDDEN}"), incomplete), hidden, ["src", "dst"], "left")
-    examples = save(labelled.fillna(False, ["hidden"])).df
-    score = fit_probability(examples.where(f"NOT {HELD_OUT}"), FEATURES, "hidden").alias("score")
-    quality = _recall(examples.where(HELD_OUT).select("*", score), hidden.df.where(HELD_OUT).count(), suggestions)
-
-    recorded = summarize(placed.df, ["dst"], recorded="sum(share)")
-    short = save(recorded.where(F.col("recorded") <= max_recorded).select("dst"), placed)
-    predictions = _best(_candidates(placed, short).select("*", score), "score", suggestions).selectExpr(
+    stakes = save(consolidate_stakes(lots))
+    findings = disclosures.where(USABLE_LOT).selectExpr("src", "dst", "true AS found").distinct()
+    findings = save(lookup(findings, stakes, ["src", "dst"], "anti"), stakes)
+    recorded = summarize(stakes.df, ["dst"], in_share="sum(share)", short=f"sum(share) <= {as_share(max_recorded)}")
+    wanted = lookup(recorded, findings.distinct("dst", "true AS audited"), ["dst"], "left").where("short OR audited")
+    candidates = _candidates(lots, stakes, companies, save(wanted, stakes), leads_per_kind)
+    labelled = save(lookup(candidates, findings, ["src", "dst"], "left").fillna(False, ["found"])).df
+
+    examples = labelled.where("audited")
+    score = fit_probability(examples.where(f"NOT {HELD_OUT}"), FEATURES, "found").alias("score")
+    quality = _recall(examples.where(HELD_OUT).select("*", score), findings.df.where(HELD_OUT).count(), suggestions)
+    predictions = _best(labelled.where("short").select("*", score), "score", suggestions).selectExpr(
         "dst AS company", "rank", "src AS holder", "score", f"{as_share('1 - in_share')} AS unreported_share"
     )
     return Learned(predictions, quality)
 
 
-def _recall(held_out: DataFrame, hidden_stakes: int, suggestions: int) -> DataFrame:
-    learned = _best(held_out, "score", suggestions).selectExpr("hidden", "true AS learned")
-    simple = _best(held_out, "regular", suggestions).selectExpr("hidden", "false AS learned")
+def _recall(held_out: DataFrame, findings: int, suggestions: int) -> DataFrame:
+    learned = _best(held_out, "score", suggestions).selectExpr("found", "true AS learned")
+    simple = _best(held_out, "regular", suggestions).selectExpr("found", "false AS learned")
     return learned.union(simple).selectExpr(
-        f"{hidden_stakes}L AS hidden_stakes",
-        f"try_divide(count_if(hidden AND learned), {hidden_stakes}) AS recall",
-        f"try_divide(count_if(hidden AND NOT learned), {hidden_stakes}) AS regulars_recall",
+        f"{findings}L AS findings",
+        f"try_divide(count_if(found AND learned), {findings}) AS recall",
+        f"try_divide(count_if(found AND NOT learned), {findings}) AS regulars_recall",
     )
 
 
@@ -69,44 +76,37 @@ def _best(candidates: DataFrame, by: str, count: int) -> DataFrame:
     return candidates.selectExpr("*", rank).where(f"rank <= {count}")
 
 
-def _candidates(stakes: Sized, wanted: Sized) -> DataFrame:
+def _candidates(lots: DataFrame, stakes: Sized, companies: DataFrame, wanted: Sized, count: int) -> DataFrame:
     """One row per wanted ``dst`` and ``src`` that has a lead but no stake, with the strength of each lead."""
-    profiles = save(
-        summarize(
-            stakes.df,
-            ["dst", "site"],
-            holders="count(*)",
-            in_share="sum(share)",
-            largest="max_by(src, struct(share, src))",
-        ),
-        stakes,
-    )
-    known = save(lookup(stakes, wanted, ["dst"], "semi").select("src", "dst"), stakes)
-    owners = profiles.df.selectExpr("dst AS src", "largest AS candidate", "'owner' AS lead", "1D AS strength")
-    via_holders = fan_out(known, save(owners.union(_partners(stakes, profiles)), stakes), ["src"])
-    at_site = profiles.narrowed(lookup(profiles, wanted, ["dst"], "semi"))
-    via_site = fan_out(at_site.select("dst", "site"), _regulars(stakes), ["site"])
-    leads = via_holders.drop("src").unionByName(via_site.drop("site"))
-    sums = {lead: f"sum(if(lead = '{lead}', strength, 0))" for lead in LEADS}
-    strengths = summarize(leads, ["dst", "candidate AS src"], **sums)
-    return lookup(lookup(strengths.where("src <> dst"), known, ["src", "dst"], "anti"), at_site, ["dst"])
-
+    sizes = stakes.select("src", "dst", "double(share) AS weight").where("weight > 0")
+    owners = save(_strongest(sizes.df, "dst", "src", count), stakes)
+    holdings = save(_strongest(sizes.df, "src", "dst", count), stakes)
+    main_holders = owners.select("origin AS dst", "candidate", "strength")
+    alongside = lookup(sizes, main_holders, ["dst"]).where("src <> candidate")
+    partners = _strongest(summarize(alongside, ["src", "candidate"], weight="sum(strength)"), "src", "candidate", count)
+    kinds = {"owner": owners.df, "sister": holdings.df, "partner": partners}
+    of_holders = save(union_all(leads.selectExpr("*", f"'{kind}' AS lead") for kind, leads in kinds.items()), stakes)
 
-def _partners(stakes: Sized, profiles: Sized) -> DataFrame:
-    """Pair each holder with its company's largest holder, rather than with all, and keep the habits."""
-    pairs = lookup(stakes, profiles.select("dst", "largest"), ["dst"]).where("src <> largest")
-    both_ways = pairs.selectExpr("stack(2, src, largest, largest, src) AS (src, candidate)")
-    repeated = summarize(both_ways, ["src", "candidate"], together="count(*)").where("together > 1")
-    habits = lookup(repeated, stakes.summarize(["src"], holdings="count(*)"), ["src"]).selectExpr(
-        "src", "candidate", "'partner' AS lead", "together / holdings AS strength"
-    )
-    return habits.where(f"strength >= {PARTNER_FRACTION}")
+    homes = measure(companies.selectExpr("id AS dst", "site"))
+    placed, at_site = (lookup(rows, homes, ["dst"], "left").fillna(UNASSIGNED, ["site"]) for rows in (stakes, wanted))
+    regulars = save(_strongest(summarize(placed, ["site", "src"], weight="count(*)"), "site", "src", count), stakes)
+
+    known = lookup(sizes, wanted, ["dst"], "semi").withColumnRenamed("src", "origin")
+    unusable = lots.where(f"({USABLE_LOT}) IS NOT TRUE")
+    leads = [
+        lookup(known, of_holders, ["origin"]).selectExpr("dst", "candidate", "lead", "weight * strength AS strength"),
+        lookup(at_site.withColumnRenamed("site", "origin"), regulars, ["origin"]).selectExpr("*", "'regular' AS lead"),
+        holdings.df.selectExpr("*", "origin AS dst", "'subsidiary' AS lead"),
+        unusable.selectExpr("*", "src AS candidate", "'garbled' AS lead", "1D AS strength"),
+    ]
+    offered = union_all(lead.select("dst", "candidate", "lead", "strength") for lead in leads).where("candidate <> dst")
+    sums = {lead: f"sum(if(lead = '{lead}', strength, 0))" for lead in LEADS}
+    strengths = summarize(offered, ["dst", "candidate AS src"], **sums)
+    return lookup(lookup(strengths, wanted, ["dst"]), stakes, ["src", "dst"], "anti")
 
 
-def _regulars(stakes: Sized) -> Sized:
-    activity = summarize(stakes.df, ["site", "src"], holdings="count(*)").where("holdings > 1")
-    per_site = save(summarize(stakes.df, ["site"], site_stakes="count(*)"), stakes)
-    shares = lookup(activity, per_site, ["site"]).selectExpr(
-        "site", "src AS candidate", "'regular' AS lead", "holdings / site_stakes AS strength"
-    )
-    return save(shares.where(f"strength >= {REGULAR_FRACTION}"), stakes)
+def _strongest(ties: DataFrame, origin: str, candidate: str, count: int) -> DataFrame:
+    """Keep each origin's ties of greatest ``weight``, each with its part of their total as its ``strength``."""
+    best = _best(ties.selectExpr(f"{origin} AS dst", f"{candidate} AS src", "weight"), "weight", count)
+    strength = "weight / sum(weight) OVER (PARTITION BY dst) AS strength"
+    return best.selectExpr("dst AS origin", "src AS candidate", strength)

@@ -29,7 +29,8 @@ def learn_missing_shares(spark: SparkSession, data_dir: str, output: str | None
 def suggest_missing_holdings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Suggest likely unreported holders of companies whose recorded shares fall well short of the whole."""
     inputs = Inputs(spark, data_dir)
-    return _reported(missing_holders.suggest_missing_holdings(inputs.stakes(), inputs.table("companies")), output)
+    tables = map(inputs.table, ("holdings", "companies", "late_disclosures"))
+    return _reported(missing_holders.suggest_missing_holdings(*tables), output)
 
 
 def cluster_ownership_structures(spark: SparkSession, data_dir: str) -> DataFrame:
