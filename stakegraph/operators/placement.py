@@ -7,14 +7,12 @@ boundary companies away. So the aim is to keep each *roster*, a company with all
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from itertools import accumulate
+from itertools import accumulate, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.sites import UNASSIGNED
 from stakegraph.operators.stakes import triplets
 from stakegraph.plans.joins import lookup
@@ -26,14 +24,12 @@ PULL_PER_STRAY = 0.25
 SMALLEST_GAIN = 0.01
 
 
-def reassign_sites(
-    stakes: Rows, companies: DataFrame, sites: DataFrame, slack: float = 0.05, passes: int = 4
-) -> DataFrame:
+def reassign_sites(stakes: Rows, companies: DataFrame, sites: DataFrame, slack: float = 0.05) -> DataFrame:
     """Give every registered or staked company a ``site``, beside its ``current_site``.
 
-    No site gets more than an even share plus ``slack``. Tightly linked companies are first bundled.
-    Overfull sites keep their most attached bundles and pass the rest to the sites with room. Then, for
-    some ``passes``, companies move to where their rosters are, best gain first, while there is room.
+    No site gets more than an even share plus ``slack``. Overfull sites keep the companies that are on
+    most rosters and pass the rest to the sites with room. Then companies move to where their rosters are,
+    displacing less attached ones from a full site, until the boundary stops shrinking.
     ``boundary`` says whether a company is on a boundary afterwards.
     """
     stakes = saved(stakes)
@@ -44,17 +40,28 @@ def reassign_sites(
     even_share = math.ceil(homes.rows / len(names))
 
     rosters = _rosters(stakes, even_share)
-    placed = _fill_evenly(_bundles(homes, rosters), names, even_share)
-    for _ in range(passes):
-        placed = _move_to_rosters(placed, rosters, names, math.floor(even_share * (1 + slack)))
+    attached = lookup(homes, rosters.summarize(["id"], looseness="-count(*)"), ["id"], "left")
+    placed = _fill_evenly(save(attached.fillna(0, ["looseness"]), homes), names, even_share)
+    boundary = _boundary(stakes, placed)
+    for turn in count():
+        moved = _move_to_rosters(placed, rosters, names, math.floor(even_share * (1 + slack)), turn)
+        if (after := _boundary(stakes, moved)).rows >= boundary.rows:
+            break
+        placed.discard()
+        boundary.discard()
+        placed, boundary = moved, after
 
-    crossing = triplets(stakes, placed).where("src_site <> dst_site").selectExpr("dst AS id", "true AS boundary")
     compared = lookup(placed, homes.select("id", "site AS current_site"), ["id"])
-    return lookup(compared, placed.narrowed(crossing.distinct()), ["id"], "left").selectExpr(
+    return lookup(compared, boundary, ["id"], "left").selectExpr(
         "id", "site", "current_site", "site IS DISTINCT FROM current_site AS moved", "boundary IS NOT NULL AS boundary"
     )
 
 
+def _boundary(stakes: Sized, placed: Sized) -> Sized:
+    crossing = triplets(stakes, placed).where("src_site <> dst_site")
+    return save(crossing.selectExpr("dst AS id", "true AS boundary").distinct(), placed)
+
+
 def _rosters(stakes: Sized, site_size: int) -> Sized:
     """One row per ``roster`` and member ``id``. A holder of more than a site can take splits its rosters anyway."""
     giants = summarize(stakes.df, ["src"], giant=f"count(*) > {site_size}").where("giant")
@@ -65,55 +72,45 @@ def _rosters(stakes: Sized, site_size: int) -> Sized:
     return save(holders.union(savable.df.selectExpr("dst AS roster", "dst AS id", "size", "NULL AS share")))
 
 
-def _bundles(homes: Sized, rosters: Sized) -> Sized:
-    """Tie each company to its partner in its smallest roster; a tree of ties is a bundle with one home."""
-    ties = rosters.df.where("id <> roster").selectExpr(
-        "stack(2, id, roster, roster, id) AS (id, partner)", "struct(-size, share, xxhash64(id, roster)) AS strength"
-    )
-    partners = summarize(ties, ["id"], parent="max_by(partner, strength)")
-    tops = chain_tops(save(partners, rosters))
-    attached = summarize(lookup(rosters, tops, ["id"]), ["top"], attachment="count(*)")
-    bundled = lookup(lookup(homes, tops, ["id"], "left"), tops.narrowed(attached), ["top"], "left").selectExpr(
-        "id", "coalesce(top, id) AS bundle", "-coalesce(attachment, 0) AS looseness"
-    )
-    return save(lookup(bundled, homes.select("id AS bundle", "site"), ["bundle"]), homes)
-
-
-def _fill_evenly(bundles: Sized, names: list[str], even_share: int) -> Sized:
-    """Keep each site's most attached companies, and pour the rest, bundle by bundle, into the emptiest sites."""
-    order = ["looseness", "bundle", "id"]
-    at_home = row_numbers(bundles.where(F.col("site").isin(names)), ["site"], order, "position")
-    staying = save(at_home.where(f"position <= {even_share}").select("id", "site"), bundles)
-    leaving = save(lookup(bundles, staying.select("id"), ["id"], "anti").selectExpr("*", "0 AS queue"), bundles)
-    room = dict(sorted(_room(staying, names, even_share).items(), key=lambda item: -item[1]))
+def _fill_evenly(claims: Sized, names: list[str], capacity: int) -> Sized:
+    """Grant each site's claims by rising ``looseness``, and pour the rest, site by site, into the emptiest sites."""
+    order = ["looseness", "id"]
+    at_home = row_numbers(claims.where(F.col("site").isin(names)), ["site"], order, "position")
+    staying = save(at_home.where(f"position <= {capacity}").select("id", "site"), claims)
+    leaving = save(lookup(claims, staying.select("id"), ["id"], "anti").selectExpr("*", "0 AS queue"), claims)
+    room = dict(sorted(_room(staying, names, capacity).items(), key=lambda item: -item[1]))
     filled_before = F.size(F.filter(F.lit(list(accumulate(room.values()))), lambda end: end < F.col("position")))
     queued = row_numbers(leaving, ["queue"], ["site", *order], "position")
-    return save(staying.df.union(queued.select("id", F.lit(list(room))[filled_before])), bundles)
+    return save(staying.df.union(queued.select("id", F.lit(list(room))[filled_before])), claims)
 
 
-def _move_to_rosters(placed: Sized, rosters: Sized, names: list[str], capacity: int) -> Sized:
-    """Pull each company towards the ``centre`` of its rosters, the site that has most of their members."""
+def _move_to_rosters(placed: Sized, rosters: Sized, names: list[str], capacity: int, turn: int) -> Sized:
+    """Pull each company towards the ``centre`` of its rosters, the site that has most of their members.
+
+    Ties fall differently each ``turn``, so a roster is not stuck waiting for a member that will not move.
+    """
     members = lookup(rosters, placed, ["id"])
     per_site = summarize(members, ["roster", "site"], members="count(*)")
-    centres = summarize(
-        per_site, ["roster"], centre="max_by(site, struct(members, xxhash64(roster, site)))", at_centre="max(members)"
-    )
+    centre = f"max_by(site, struct(members, xxhash64({turn}, roster, site)))"
+    centres = summarize(per_site, ["roster"], centre=centre, at_centre="max(members)")
     other_strays = "size - at_centre - int(site <> centre)"
     pull = f"round(sum(pow({PULL_PER_STRAY}, {other_strays})), 9)"
     pulls = summarize(lookup(members, rosters.narrowed(centres), ["roster"]), ["id", "site", "centre"], pull=pull)
     wishes = summarize(
-        pulls, ["id"], wish="max_by(centre, struct(pull, centre))", loss="max(if(centre = site, pull, 0)) - max(pull)"
+        pulls,
+        ["id"],
+        wish="max_by(centre, struct(pull, centre))",
+        best="max(pull)",
+        own="max(if(centre = site, pull, 0))",
     )
-    queued = row_numbers(save(wishes.where(f"loss < -{SMALLEST_GAIN}"), placed), ["wish"], ["loss", "id"], "position")
-    granted = queued.where(F.col("position") <= _by_name(_room(placed, names, capacity), "wish"))
-    moved = lookup(placed, placed.narrowed(granted.select("id", "wish")), ["id"], "left")
-    return save(moved.selectExpr("id", "coalesce(wish, site) AS site"))
+    # A newcomer claims its place with what it would gain, and a resident with what it would lose.
+    moves = f"best - own > {SMALLEST_GAIN}"
+    claims = lookup(placed, placed.narrowed(wishes), ["id"], "left").selectExpr(
+        "id", "id AS bundle", f"if({moves}, wish, site) AS site", f"-if({moves}, best - own, nvl(own, 0)) AS looseness"
+    )
+    return _fill_evenly(save(claims), names, capacity)
 
 
 def _room(placed: Sized, names: list[str], capacity: int) -> dict[str, int]:
     load = dict(placed.df.groupBy("site").count().collect())
     return {name: capacity - load.get(name, 0) for name in names}
-
-
-def _by_name(values: Mapping[str, int], column: str) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col(column)]

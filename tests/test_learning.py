@@ -7,9 +7,11 @@ from statistics import mean, median
 import pytest
 
 from stakegraph.learning.missing_shares import learn_missing_shares
+from stakegraph.learning.unusual_groups import group_traits
+from stakegraph.operators.groups import CorporateGroups
 from stakegraph.queries.catalog import QUERIES
 from stakegraph.sources.tables import read_table
-from tests.support import data, expectations
+from tests.support import brute_force, data, expectations
 from tests.support.data import rows_of
 
 SUPERVISED = ["learn_control_screen", "learn_missing_shares", "suggest_missing_holdings"]
@@ -37,7 +39,8 @@ def test_reported_quality(trained):
     assert quality["learn_control_screen"].roc_area > 0.8
     shares = quality["learn_missing_shares"]
     assert shares.held_out_stakes >= 1000 and shares.mean_absolute_error < 0.7 * shares.median_guess_error
-    assert quality["suggest_missing_holdings"].recall > 0.1
+    holders = quality["suggest_missing_holdings"]
+    assert holders.findings >= 200 and holders.recall > holders.regulars_recall + 0.25
 
 
 def test_estimated_shares_beat_the_median(trained):
@@ -49,11 +52,22 @@ def test_estimated_shares_beat_the_median(trained):
     assert quality["learn_missing_shares"].mean_absolute_error == pytest.approx(error)
 
 
-def test_balanced_sites_have_hardly_more_boundary_than_the_lopsided_ones(trained):
+def test_balanced_sites_have_clearly_less_avoidable_boundary_than_the_lopsided_ones(trained):
     results, _, folder = trained
     homes = dict(folder.rows("SELECT id, site FROM companies"))
     current = {dst for src, dst in folder.stakes if homes.get(src) != homes.get(dst)}
-    assert sum(results["reassign_sites"]["boundary"].to_pylist()) <= 1.05 * len(current)
+    # The largest holder has nine times as many companies as fit on one site.
+    unavoidable = max(map(len, brute_force.holdings_by_holder(folder.stakes).values()))
+    assert sum(results["reassign_sites"]["boundary"].to_pylist()) - unavoidable <= 0.85 * (len(current) - unavoidable)
+
+
+def test_traits_of_a_hand_built_group(spark):
+    # 1 and 2 control each other. 4 is a thin pooled majority, 5 a firm one, and 6 a thin but direct one.
+    stakes = data.lots(spark, "1,2,0.6 2,1,0.6 2,3,0.9 2,4,0.26 3,4,0.26 3,5,0.4 4,5,0.4 5,6,0.51 8,9,1")
+    companies = data.table(spark, [(1, "a", None, None), (5, "b", None, None), (8, "a", None, None)], "companies")
+    traits = group_traits(CorporateGroups(stakes), companies)
+    assert traits.columns == ["head", "companies", "depth", "ring_companies", "thin_majorities", "site_count"]
+    assert rows_of(traits) == {(1, 6, 5, 2, 1, 2), (8, 2, 1, 0, 0, 1)}
 
 
 def test_held_out_shares_do_not_reach_the_estimates(spark):
