@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,15 @@ from pyspark.sql.types import StructType
 
 from stakegraph.llm.texts import Texts, portions
 from stakegraph.plans.shipping import ship_package
-from stakegraph.sources.files import literal_path
+from stakegraph.sources.files import Files, literal_path
 
-DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-DOCUMENT_COLUMNS = [field.split()[0] for field in DOCUMENT_SCHEMA.split(", ")]
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 KEY = ["id", "digest"]
 NO_ID = 2**63 - 1
 # Tasks work on this much text at a time, which keeps their arrays small whatever Spark's batch size is.
 PORTION_BYTES = 1 << 20
+# By default, Spark does not cut files into smaller splits than this.
+SPLIT_BYTES = 4 << 20
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
@@ -30,9 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def on_all_cores(documents: DataFrame) -> DataFrame:
-    """Spread a table of so few files that reading it in place would leave cores idle."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores)
+    """Spread a table of so few and small files that reading it in place would leave cores idle."""
+    spark, paths = documents.sparkSession, list(map(unquote, documents.inputFiles()))
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) < cores and sum(Files(spark, path).size_and_time(path)[0] for path in paths) < cores * SPLIT_BYTES:
+        return documents.repartition(cores)
+    return documents
 
 
 def whole_text() -> Column:
