@@ -20,7 +20,9 @@ class IsolationForest:
     path_lengths: np.ndarray
 
     @classmethod
-    def fit(cls, points: np.ndarray, trees: int = 200, tree_rows: int = 256, depth: int = 8, seed: int = 0) -> IsolationForest:
+    def fit(
+        cls, points: np.ndarray, trees: int = 200, tree_rows: int = 256, depth: int = 8, seed: int = 0
+    ) -> IsolationForest:
         """Grow each tree on its own draw from ``points``, whose coordinates lie between 0 and 1.
 
         A split is uniform over the node's whole cell, not just the stretch that its points occupy. A forest

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 ABBREVIATIONS = {
     "LICENSE": "licen[cs]e",
     " VERSION ": "(?: ?v ?| version | )",
+    "AS_PUBLISHED": "as published by the free software foundation either version",
     "OR_LATER": "or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?",
     "NONCOMMERCIAL": "non ?commercial",
     "NODERIVATIVES": "no ?deriv(?:s|atives|ative works)",
@@ -99,18 +100,18 @@ proprietary  | spdx            | spdx LICENSE identifier (?:unlicensed|licensere
 
 # Wording that gives away the text of a licence even where its name is missing.
 WORDING = """
-mit          | hereby granted    | permission is hereby granted free of charge to any person obtaining a copy of this software
+mit          | hereby granted    | hereby granted free of charge to any person obtaining a copy of this software
 mit          | substantial portions | shall be included in all copies or substantial portions of the software
-x11          | in advertising    | shall not be used in advertising or otherwise to promote the sale use or other dealings
+x11          | in advertising    | not be used in advertising or otherwise to promote the sale use or other dealings
 ncsa         | deal with the     | to deal with the software without restriction
-isc          | without fee       | for any purpose with or without fee is hereby granted provided that the above copyright notice
+isc          | without fee       | any purpose with or without fee is hereby granted provided that the above copyright
 0bsd         | without fee       | for any purpose with or without fee is hereby granted the software is provided
 bsd-4-clause | advertising materials | all advertising materials mentioning features or use of this software
 bsd-3-clause | endorse or promote | be used to endorse or promote products derived from this software
 bsd          | binary forms      | redistribution and use in source and binary forms with or without modification
 apache-2.0   | to the apache     | licensed to the apache software foundation (?:asf )?under one or more contributor
 apache-2.0   | use reproduction  | terms and conditions for use reproduction and distribution
-bsl-1.0      | or organization   | to any person or organization obtaining a copy of the software and accompanying documentation
+bsl-1.0      | or organization   | to any person or organization obtaining a copy of the software and accompanying
 zlib         | misrepresented    | the origin of this software must not be misrepresented
 unlicense    | unencumbered      | free and unencumbered software released into the public domain
 json         | good not evil     | the software shall be used for good not evil
@@ -132,7 +133,7 @@ blessing     | here is a blessing | in place of a legal notice here is a blessin
 ijg          | independent jpeg  | based in part on the work of the independent jpeg group
 unicode      | unicode data      | obtaining a copy of the unicode data files
 gutenberg    | anyone anywhere   | this ebook is for the use of anyone anywhere
-cc-by        | unrestricted use  | permits unrestricted use distribution and reproduction in any medium provided the original
+cc-by        | unrestricted use  | permits unrestricted use distribution and reproduction in any medium provided
 cc-by-nc     | use distribution  | NONCOMMERCIAL use distribution and reproduction in any medium
 public-domain | states government | is a work of the united states government
 """
@@ -140,26 +141,26 @@ public-domain | states government | is a work of the united states government
 # Names that fix a licence's version or variant.
 EXACT_NAMES = """
 agpl-3.0-or-later | affero     | affero general public LICENSE VERSION 3(?: 0)? OR_LATER
-agpl-3.0-or-later | affero     | affero general public LICENSE as published by the free software foundation either version 3
+agpl-3.0-or-later | affero     | affero general public LICENSE AS_PUBLISHED 3
 agpl-3.0-or-later | agpl       | agpl VERSION 3(?: 0)? OR_LATER
 agpl-3.0     | affero          | affero (?:general public LICENSE|gpl) VERSION 3(?: 0)?
 agpl-3.0     | agpl            | agpl(?: VERSION )?3(?: 0)?
 agpl-1.0     | agpl            | agpl VERSION 1(?: 0)?
-lgpl-3.0-or-later | lesser general | lesser general public LICENSE as published by the free software foundation either version 3
+lgpl-3.0-or-later | lesser general | lesser general public LICENSE AS_PUBLISHED 3
 lgpl-3.0-or-later | lgpl       | lgpl VERSION 3(?: 0)? OR_LATER
-lgpl-2.1-or-later | lesser general | lesser general public LICENSE as published by the free software foundation either version 2 1
+lgpl-2.1-or-later | lesser general | lesser general public LICENSE AS_PUBLISHED 2 1
 lgpl-2.1-or-later | lgpl       | lgpl VERSION 2 1 OR_LATER
-lgpl-2.0-or-later | library general | library general public LICENSE as published by the free software foundation either version 2
+lgpl-2.0-or-later | library general | library general public LICENSE AS_PUBLISHED 2
 lgpl-3.0     | lesser          | lesser (?:general public LICENSE|gpl) VERSION 3(?: 0)?
 lgpl-3.0     | lgpl            | lgpl(?: VERSION )?3(?: 0)?
 lgpl-2.1     | lesser          | lesser (?:general public LICENSE|gpl) VERSION 2 1
 lgpl-2.1     | lgpl            | lgpl(?: VERSION )?2 1
 lgpl-2.0     | library general | library general public LICENSE VERSION 2(?: 0)?
 lgpl-2.0     | lgpl            | lgpl(?: VERSION )?2(?: 0)?
-gpl-3.0-or-later | general public | general public LICENSE as published by the free software foundation either version 3
+gpl-3.0-or-later | general public | general public LICENSE AS_PUBLISHED 3
 gpl-3.0-or-later | general public | general public LICENSE VERSION 3(?: 0)? OR_LATER
 gpl-3.0-or-later | gpl         | gpl VERSION 3(?: 0)? OR_LATER
-gpl-2.0-or-later | general public | general public LICENSE as published by the free software foundation either version 2
+gpl-2.0-or-later | general public | general public LICENSE AS_PUBLISHED 2
 gpl-2.0-or-later | general public | general public LICENSE VERSION 2(?: 0)? OR_LATER
 gpl-2.0-or-later | gpl         | gpl VERSION 2(?: 0)? OR_LATER
 gpl-3.0      | general public  | general public LICENSE(?: gpl)? VERSION 3(?: 0)?
@@ -355,9 +356,9 @@ reserved     | wszelkie        | wszelkie prawa zastrzeżone
 reserved     | права           | [Вв]се права защищены
 some-reserved | some rights    | some rights reserved
 proprietary  | confidential    | proprietary and confidential|confidential and proprietary
-proprietary  | unauthori       | unauthori[sz]ed (?:copying|reproduction|distribution|use)(?: [^ ]+){0,8} is (?:strictly )?prohibited
+proprietary  | unauthori       | unauthori[sz]ed (?:copying|reproduction|distribution|use)(?: [^ ]+){1,10} prohibited
 proprietary  | no part of      | no part of this [^ ]+ may be (?:reproduced|copied)
-proprietary  | may not be      | may not be (?:published broadcast|reproduced|redistributed)(?: [^ ]+){0,8} without(?: [^ ]+){0,4} permission
+proprietary  | may not be      | may not be (?:reproduced|redistributed)(?: [^ ]+){1,12} permission
 proprietary  | end user        | end user LICENSE agreement
 no-training  | data mining     | text and data mining(?: [^ ]+){0,8} (?:reserved|prohibited)
 no-training  | not be used     | (?:may|must|shall) not be used (?:to train|for training)

@@ -38,7 +38,8 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     its own, so ids and repeats do not matter.
     """
     scanner = documents.sparkSession.sparkContext.broadcast(Scanner(rules))
-    scanned = annotate(documents, lambda texts: scanner.value.scan(texts), f"n_words bigint, detections array<{DETECTION}>")
+    schema = f"n_words bigint, detections array<{DETECTION}>"
+    scanned = annotate(documents, lambda texts: scanner.value.scan(texts), schema)
     score = F.coalesce(F.array_max("detections.confidence"), F.lit(0.0))
     return scanned.withColumns({"labels": labels_of(F.col("detections")), "score": score})
 
@@ -84,7 +85,10 @@ class Scanner:
     def _detect(self, text: str, numbers: Iterable[int]) -> list[tuple]:
         found = [(*match.span(), number) for number in numbers for match in self._patterns[number].finditer(text)]
         spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" ")).tolist() if found else []
-        matches = [Match(bisect.bisect_left(spaces, start), bisect.bisect_right(spaces, end), rule) for start, end, rule in found]
+        matches = [
+            Match(bisect.bisect_left(spaces, start), bisect.bisect_right(spaces, end), number)
+            for start, end, number in found
+        ]
         base = [match for match in matches if self._rules[match.rule].base]
         others = suppress_overlaps(match for match in matches if not self._rules[match.rule].base)
         kept = [(self._rules[number], start, end) for start, end, number in sorted(base + others)]

@@ -58,7 +58,8 @@ def _line_hashes(documents: DataFrame, min_chars: int) -> DataFrame:
     stripped = F.btrim("col", F.lit(string.whitespace))
     folded = F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase)
     line_hash = F.unhex(F.substring(F.sha2(folded, 256), 1, 32))
-    return lines.where(F.length(stripped) >= min_chars).select(line_hash.alias("line"), *KEY, F.col("pos").alias("position"))
+    long_lines = lines.where(F.length(stripped) >= min_chars)
+    return long_lines.select(line_hash.alias("line"), *KEY, F.col("pos").alias("position"))
 
 
 def _later_occurrences(lines: Sized, min_documents: int) -> DataFrame:

@@ -112,14 +112,14 @@ def _draw(ledger: Sized, sources: Sized, mixture: Mixture) -> DataFrame:
     """
     plans = sources.select("*", f"ceil(entries / {mixture.block_documents}) AS blocks")
     lottery = F.xxhash64(F.lit(mixture.seed), *KEY)
-    dealt = lookup(ledger, plans.select("pool", "blocks"), ["pool"], "left").withColumn("block", F.pmod(lottery, "blocks"))
+    block = F.pmod(lottery, "blocks")
+    dealt = lookup(ledger, plans.select("pool", "blocks"), ["pool"], "left").withColumn("block", block)
     within_block = Window.partitionBy("pool", "block").orderBy(lottery, *KEY)
     placed = dealt.withColumn("middle", F.sum("tokens").over(within_block) - F.col("tokens") / 2)
 
     blocks = lookup(summarize(dealt, ["pool", "block"], block_tokens="sum(tokens)"), plans, ["pool"])
-    visits = blocks.selectExpr(
-        "pool", "block", "block_tokens", "quota", "weight", "exponent", "explode(sequence(0, int((quota - 1) div tokens))) AS epoch"
-    )
+    epochs = "explode(sequence(0, int((quota - 1) div tokens))) AS epoch"
+    visits = blocks.selectExpr("pool", "block", "block_tokens", "quota", "weight", "exponent", epochs)
     permuted = save(visits.withColumn("turn", F.xxhash64(F.lit(mixture.seed), "pool", "epoch", "block")))
     stream = OrderedGroups(permuted, ["pool"], ["epoch", "turn", "block"])
     started = stream.running_sum(stream.df, "block_tokens", "end").selectExpr("*", "end - block_tokens AS start")

@@ -98,7 +98,8 @@ class _Windows:
         """Return the positions of all anchors in a batch, and the numbers of their texts."""
         content = eight_byte_windows(texts.data)
         count, stretch = len(texts.data) - self.length + 1, 1 << STRETCH_BITS
-        found = [self._stretch_anchors(content, start, min(stretch, count - start)) for start in range(0, count, stretch)]
+        starts = range(0, count, stretch)
+        found = [self._stretch_anchors(content, start, min(stretch, count - start)) for start in starts]
         positions = np.concatenate([np.empty(0, np.int64), *found])
         rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(positions, texts.offsets)))
         # A window that spans two texts adds a needless anchor, which does no harm if it lies within one.
@@ -137,7 +138,8 @@ def _common_anchors(texts: DataFrame, windows: _Windows) -> np.ndarray:
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
             portion = Texts.of(batch["text"])
-            yield pa.record_batch({"anchor": windows.anchor_hashes(portion, windows.anchors(portion)[0]).view(np.int64)})
+            positions, _ = windows.anchors(portion)
+            yield pa.record_batch({"anchor": windows.anchor_hashes(portion, positions).view(np.int64)})
 
     counts = texts.select("text").sample(1 / SAMPLE_EVERY, seed=0).mapInArrow(hashes, "anchor bigint").groupBy("anchor")
     frequent = counts.count().where(F.col("count") * SAMPLE_EVERY >= COMMON_OCCURRENCES)
@@ -200,7 +202,9 @@ def _repeated_spans(texts: DataFrame, windows: _Windows, common: Broadcast, shar
     return spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
 
 
-def _deal_passages(batch: pa.RecordBatch, windows: _Windows, common: np.ndarray, shards: range) -> Iterator[pa.RecordBatch]:
+def _deal_passages(
+    batch: pa.RecordBatch, windows: _Windows, common: np.ndarray, shards: range
+) -> Iterator[pa.RecordBatch]:
     """Address the passage around each shared anchor to the anchor's shard, if that is among ``shards``.
 
     The passages of a common anchor are cut into single windows instead, which go by their own hash. Of those

@@ -25,7 +25,8 @@ STATES = IN_LETTERS, IN_NUMBER, IN_OTHER, IN_BLANKS, AFTER_SPACE, ONE_TO_GO, TWO
 
 CONTRACTIONS = {SHORT_CONTRACTION: ("s", "t", "m", "d"), LONG_CONTRACTION: ("re", "ve", "ll")}
 # The code points with Unicode's White_Space property.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680]
+WHITE_SPACE += [*range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 SURROGATES = range(0xD800, 0xE000)
 
 

@@ -98,12 +98,14 @@ class MaskedLanguageModel:
             return counts
 
         lexicon = Lexicon.from_counts(_sum_over_tasks(texts, count, slots), training.network)
-        model = cls(training.network, lexicon, training.network.initial_weights(lexicon.class_log_priors, training.seed))
+        weights = training.network.initial_weights(lexicon.class_log_priors, training.seed)
+        model = cls(training.network, lexicon, weights)
         steps = training.epochs * training.syncs
         for step in range(steps):
             epoch, share = divmod(step, training.syncs)
             lot = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "text"), F.lit(training.syncs))
-            model = model._trained(texts.where(lot == share), training.learning_rate * (1 - step / steps), training.seed + step)
+            learning_rate = training.learning_rate * (1 - step / steps)
+            model = model._trained(texts.where(lot == share), learning_rate, training.seed + step)
         return model
 
     def score(self, documents: DataFrame) -> DataFrame:

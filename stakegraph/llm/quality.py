@@ -64,7 +64,8 @@ class QualityModel:
         Only documents that pass the base rules take part. Null labels are ignored, and an id that is labelled
         both ways is bad. Unless there are both good and bad documents, the forest rejects nothing.
         """
-        verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+        is_good = (F.min("quality") == 1).alias("good")
+        verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(is_good)
         passing = statistics.where(~fails_base_rules()).select(*KEY, "doc_id", _coordinates().alias("point"))
         labelled = save(passing.join(verdicts, "doc_id"))
         sample = labelled.df.where("good").orderBy(F.xxhash64(F.lit(seed), *KEY)).select("point").take(sample_rows)

@@ -22,7 +22,9 @@ ROW_OVERHEAD = 100
 MIN_BUCKETS = 64
 
 
-def write_shards(documents: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = 16 << 20) -> DataFrame:
+def write_shards(
+    documents: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = 16 << 20
+) -> DataFrame:
     """Shuffle the documents into Parquet folders ``shard=N`` under the new ``path``, and return what was written.
 
     Each file has its rows in ``slot`` order.

@@ -50,14 +50,15 @@ class WindowNetwork:
         hidden_errors = (output.T @ errors) * (hidden > 0)
         window_errors = (mixer.T @ hidden_errors).reshape(2 * self.radius, self.dimensions, -1)
         rows = contexts.T.ravel()
-        columns = [np.bincount(rows, window_errors[:, column].ravel(), len(embeddings)) for column in range(self.dimensions)]
+        columns = [np.bincount(rows, column.ravel(), len(embeddings)) for column in window_errors.swapaxes(0, 1)]
         layers = np.stack(columns, 1), hidden_errors @ window, hidden_errors.sum(1), errors @ hidden.T, errors.sum(1)
         return np.concatenate([layer.ravel() for layer in layers], dtype=weights.dtype)
 
     @property
     def _shapes(self) -> list[tuple[int, int]]:
         window = 2 * self.radius * self.dimensions
-        return [(self.inputs, self.dimensions), (self.hidden, window), (self.hidden, 1), (self.classes, self.hidden), (self.classes, 1)]
+        hidden, output = [(self.hidden, window), (self.hidden, 1)], [(self.classes, self.hidden), (self.classes, 1)]
+        return [(self.inputs, self.dimensions), *hidden, *output]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         ends = np.cumsum([math.prod(shape) for shape in self._shapes])

@@ -37,7 +37,8 @@ ODD_TEXTS = [
 
 def arrow_documents(rows):
     """Make the table from ``(doc_id, text)`` or ``(doc_id, text, source)``."""
-    full = [(doc_id, text, None, source[0] if source else None, text and len(text) or None) for doc_id, text, *source in rows]
+    padded = ((*row, None)[:3] for row in rows)
+    full = [(doc_id, text, None, source, len(text) if text else None) for doc_id, text, source in padded]
     return pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in full], SCHEMA)
 
 

@@ -61,7 +61,8 @@ def test_very_long_piece_is_merged_in_reasonable_time(ranks):
 
 
 def test_report_matches_tiktoken_and_round_trips(spark, data_root, tmp_path, expected):
-    rows = samples.with_odd_texts([*samples.sample_rows(data_root), (999, "I'll say 'we've' <|endoftext|>  12,5%\n\n x")])
+    tricky = (999, "I'll say 'we've' <|endoftext|>  12,5%\n\n x")
+    rows = samples.with_odd_texts([*samples.sample_rows(data_root), tricky])
     report = queries.byte_bpe_round_trip(spark, samples.write_folder(tmp_path, rows))
     found = samples.by_id(report, "n_tokens", "ids_sha256", "decoded_sha256")
     for doc_id, text in rows:
@@ -73,6 +74,7 @@ def test_report_matches_tiktoken_and_round_trips(spark, data_root, tmp_path, exp
 def test_offsets_say_where_each_token_starts(spark, expected):
     rows = [(1, "Grüße, world 😀"), (2, None), (3, samples.prose(0))]
     for row in BytePairTokenizer.load(spark).encode(samples.documents(spark, rows).coalesce(1)).collect():
+        assert row.token_ids == expected.encode_ordinary(row.text or "")
         lengths = map(len, expected.decode_tokens_bytes(row.token_ids))
         assert row.token_offsets == list(accumulate(lengths, initial=0))[:-1]
 

@@ -54,11 +54,13 @@ def test_containment_goes_before_priority_and_priority_settles_the_rest():
 
 def test_report_finds_every_base_phrase(spark, data_root, tmp_path):
     edge_cases = ["cc", "by", "CC-BY cc_by", "écc by", "All\nRights…reserved all rights, reserved", "cc by " * 2000]
-    rows = samples.with_odd_texts([*samples.sample_rows(data_root, "sf0.01"), *enumerate([*edge_cases, *NOTICES], 5000)])
+    planted = enumerate([*edge_cases, *NOTICES], 5000)
+    rows = samples.with_odd_texts([*samples.sample_rows(data_root, "sf0.01"), *planted])
     report = {row.doc_id: row for row in queries.license_labels(spark, samples.write_folder(tmp_path, rows)).collect()}
     for doc_id, text in rows:
         words = tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", samples.ascii_lower(text)))
-        places = {at: BASE[phrase] for phrase in BASE for at in range(len(words)) if words[at : at + len(phrase)] == phrase}
+        places = {at: BASE[key] for key in BASE for at in range(len(words)) if words[at : at + len(key)] == key}
         labels, row = sorted(set(places.values())), report[doc_id]
-        assert row[1:6] == (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(labels))
+        first, last = min(places, default=None), max(places, default=None)
+        assert row[1:6] == (len(words), len(places), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(",")) and (0 < row.score <= 1 if row.labels else row.score == 0)

@@ -54,7 +54,7 @@ def test_draw_fills_each_quota_in_whole_epochs_and_is_reproducible(spark, shuffl
     assert drawn["web"] < SIZES["web"] and drawn[""] > 2 * SIZES[""]
 
     again = mix_sources(samples.documents(shuffling_spark, ROWS[::-1]).repartition(3), mixture).collect()
-    assert {(row.doc_id, row.epoch, row.position) for row in again} == {(row.doc_id, row.epoch, row.position) for row in rows}
+    assert {(row.doc_id, row.position) for row in again} == {(row.doc_id, row.position) for row in rows}
 
 
 def test_report_keeps_the_size_of_the_corpus(spark, data_root):

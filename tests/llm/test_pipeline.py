@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 @pytest.fixture(scope="module")
 def on_awkward_tables(spark, tmp_path_factory):
     folder = samples.write_folder(tmp_path_factory.mktemp("pipeline"), [])
-    awkward = samples.with_odd_texts([(doc_id, f"{samples.prose(1)}\n{FOOTER}") for doc_id in (None, None, 1, 1, 2, 3, 4)])
+    page = f"{samples.prose(1)}\n{FOOTER}"
+    awkward = samples.with_odd_texts([(doc_id, page) for doc_id in (None, None, 1, 1, 2, 3, 4)])
     extras = {name: F.lit("given") for name in ("kept", "n_dropped", "fingerprint", "epoch", "n_tokens", "id")}
 
     def run(name, rows):

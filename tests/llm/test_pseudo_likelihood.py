@@ -55,7 +55,8 @@ def test_network_beats_word_counts_on_held_out_documents(spark, data_root):
 
     def held_out_likelihood(training):
         model = MaskedLanguageModel.fit(documents.where("doc_id % 5 > 0"), training)
-        return model.score(documents.where("doc_id % 5 = 0")).agg(F.sum("log_likelihood") / F.sum("n_tokens")).first()[0]
+        scored = model.score(documents.where("doc_id % 5 = 0"))
+        return scored.agg(F.sum("log_likelihood") / F.sum("n_tokens")).first()[0]
 
     assert held_out_likelihood(Training()) > held_out_likelihood(Training(epochs=0)) + 0.05
 

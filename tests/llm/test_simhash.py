@@ -74,7 +74,7 @@ def test_components_with_chains_and_a_crowded_bucket(spark, distance, bucket_lim
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = map(samples.prose, range(3))
-    rows = [(5, first), (5, first), (5, first + " "), (7, first), (None, first), (5, second), (None, third), (None, third)]
+    rows = [(5, first), (5, first), (5, first + " "), (7, first), (None, first), (5, second), *[(None, third)] * 2]
     documents = samples.documents(spark, [*rows, (9, None), (8, " ")])
     kept = [(row.doc_id, row.text.strip()) for row in drop_near_duplicates(documents).collect()]
     assert len(kept) == 4 and set(kept) == {(5, first), (5, second), (None, third), (8, "")}

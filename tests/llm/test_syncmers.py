@@ -29,7 +29,8 @@ def brute_force(text, k, s):
 @pytest.mark.parametrize(("k", "s"), [(7, 2), (12, 3), (2, 1)])
 def test_anchors_match_brute_force_and_leave_no_long_gap(spark, k, s):
     texts = [samples.prose(0, 500), samples.prose(1, 40), "la " * 30, "to be or not " * 9]
-    found = samples.by_id(fingerprint_documents(samples.documents(spark, enumerate(texts)), k, s), "anchors", "fingerprint")
+    documents = samples.documents(spark, enumerate(texts))
+    found = samples.by_id(fingerprint_documents(documents, k, s), "anchors", "fingerprint")
     for doc_id, text in enumerate(texts):
         anchors = brute_force(text, k, s)
         assert found[doc_id] == (anchors, "".join(f"{anchor % 2**64:016X}" for anchor in anchors))
@@ -37,7 +38,8 @@ def test_anchors_match_brute_force_and_leave_no_long_gap(spark, k, s):
 
 
 def test_short_texts_are_one_anchor(spark):
-    found = samples.by_id(fingerprint_documents(samples.documents(spark, enumerate([None, "", "a", "a b"]))), "fingerprint")
+    documents = samples.documents(spark, enumerate([None, "", "a", "a b"]))
+    found = samples.by_id(fingerprint_documents(documents), "fingerprint")
     assert found[0] == found[1] and len(set(found.values())) == 3 and {len(digits) for digits in found.values()} == {16}
 
 
