@@ -24,8 +24,9 @@ CHECKPOINT_ROWS = 500_000
 # A checkpoint inherits its plan's size estimate, which every join multiplies until planning stalls.
 # A written table has its true size, so one is put in after this many checkpoints in a row.
 CHECKPOINTS_IN_A_ROW = 8
-# A task is not worth starting for fewer rows than this.
+# A task is not worth starting for fewer rows than this, unless they are wide.
 TASK_ROWS = 10_000
+TASK_BYTES = 1 << 20
 # In force while a step is saved, unless the session has its own value: keep steps of a few megabytes
 # parallel, and skip planning work that a loop repeats at every step for no gain.
 STEP_SETTINGS = {
@@ -104,7 +105,7 @@ def save(df: DataFrame, after: Sized | None = None, *, flags: Sequence[str] = ()
             stored = spark.read.schema(df.schema).parquet(folder.path)
     step = _sized(stored, observation.get)
     if step.rows <= CHECKPOINT_ROWS:
-        stored = stored.coalesce(step.rows // TASK_ROWS + 1)
+        stored = stored.coalesce(max(step.rows // TASK_ROWS, step.bytes // TASK_BYTES) + 1)
     return replace(step, df=stored, checkpoints=after.checkpoints + 1 if is_small_step else 0, folder=folder)
 
 
