@@ -11,14 +11,16 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.functions.shares import HALF, Threshold, majority
+from stakegraph.functions.shares import HALF, Threshold, as_share, majority, total
 from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.marks import assess_companies
 from stakegraph.operators.stakes import induced_subgraph, merge_stakes, triplets, without_companies
+from stakegraph.plans.frontier import search
 from stakegraph.plans.joins import can_broadcast, lookup
 from stakegraph.plans.sized import TASK_ROWS, Pile, Rows, Sized, save, saved, union_all
 
@@ -28,6 +30,8 @@ CONTRACT = "contract"
 MOSTLY_PROTECTED = 0.7
 # Pruning that goes on for this many steps is taken to be unravelling long chains.
 LONG_PRUNING = 20
+# A large graph is no longer assessed at every step once it has this many companies for each removable one.
+THIN_PRUNING = 20
 
 logger = logging.getLogger(__name__)
 
@@ -95,9 +99,27 @@ class Stage:
             lookup(chain_tops(dependants, self.by), ends, [*self.by, "top"], "semi").select(*key)
             for dependants in (exposed.where("foldable"), sole_holders)
         ]
-        removed = save(union_all([removable.df.select(*key), *chains]).distinct())
-        base = save(without_companies(self.stakes, removed, self.by), self.companies)
-        return self._next(PRUNE, removed, base.df, base)
+        return self._without(save(union_all([removable.df.select(*key), *chains]).distinct()))
+
+    def prune_outwards(self, passes: int) -> Stage:
+        """Prune up to so many times, passing each removal on to the totals of its neighbours alone."""
+        key, made = [*self.by, "company"], count(1)
+        both_ways = f"stack(2, src, dst, share, 0L, dst, src, {as_share(0)}, 1L) AS (src, dst, share, holdings)"
+        protected = self.companies.only("protected").select(*self.by, "id AS dst")
+        links = save(lookup(self.stakes.selectExpr(*self.by, both_ways), protected, [*self.by, "dst"], "anti"))
+
+        def add_up(entries: DataFrame) -> DataFrame:
+            gone = f"(sum(share) <= {self.threshold} OR sum(holdings) = 0)"
+            fresh = f"{gone} AND NOT any(gone) AND {next(made) < passes}"
+            return summarize(entries, key, share=total("share"), holdings="sum(holdings)", gone=gone, fresh=fresh)
+
+        def advance(known: DataFrame, lost: DataFrame) -> DataFrame:
+            return add_up(known.drop("fresh").union(lost.selectExpr(*self.by, "dst", "-share", "-holdings", "false")))
+
+        start = add_up(links.df.selectExpr(*self.by, "dst AS company", "share", "holdings", "false AS gone"))
+        totals = search(start, links, self.by, [], advance)
+        links.discard()
+        return self._without(save(totals.df.where("gone").selectExpr(*self.by, "company AS id")))
 
     def contract(self) -> Stage:
         folded = self.tops().where("id <> top")
@@ -121,6 +143,10 @@ class Stage:
         active = save(split.df.where("NOT settled").select(*columns), split)
         return Stage.of(active, protected.df, self.by, self.threshold), split.df.where("settled").select(*columns)
 
+    def _without(self, pruned: Sized) -> Stage:
+        base = save(without_companies(self.stakes, pruned, self.by), self.companies)
+        return self._next(PRUNE, pruned, base.df, base)
+
     def _next(self, phase: str, removed: Sized, stakes: DataFrame, base: Sized) -> Stage:
         after = self.companies if base is self.saved_stakes else base
         companies = _assess(stakes, self.companies.only("protected").df, self.by, self.threshold, after)
@@ -165,6 +191,10 @@ def _final_stakes(stage: Stage, phases: Sequence[str]) -> DataFrame:
             if stage.saved_stakes is not given:
                 stage.saved_stakes.discard()
         stage, prunes_in_a_row = later, prunes_in_a_row + 1 if later.phase == PRUNE else 0
+        is_thin = 0 < THIN_PRUNING * stage.companies.totals["removable"] <= stage.companies.rows
+        if prunes_in_a_row and is_thin and not can_broadcast(stage.saved_stakes):
+            stage = stage.prune_outwards(LONG_PRUNING)
+            prunes_in_a_row = LONG_PRUNING if stage.companies.totals["removable"] else 0
         if prunes_in_a_row == LONG_PRUNING:
             stage, prunes_in_a_row = stage.prune_chains(), 0
         if settled is None and stage.companies.totals["protected"] > MOSTLY_PROTECTED * stage.companies.rows:

@@ -114,7 +114,8 @@ def _totals_within(links: Sized, inside: Sized, amounts: Sized, budget: int) ->
         )
         staying = state.df.where("NOT is_link").selectExpr("is_link", "origin", "company", "amount", "0D AS added")
         sums = summarize(moved.union(staying), ["is_link", "origin", "company"], amount="sum(amount)", growing=growing)
-        state = save(sums.where(f"amount > {VANISHING}"), state, flags=["is_link", "growing"])
+        previous, state = state, save(sums.where(f"amount > {VANISHING}"), state, flags=["is_link", "growing"])
+        previous.discard()
         if not state.totals["growing"]:
             return state.where("NOT is_link").select("origin", "company", "amount")
     return None

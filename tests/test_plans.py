@@ -63,7 +63,7 @@ def test_joins_spread_hot_keys_on_both_sides(cluster_like):
 
 
 def test_key_that_is_hot_on_both_sides_is_split_on_both(cluster_like):
-    left, right = (save(skewed(cluster_like, 4, name).df.where(f"{name} < 900")) for name in ("origin", "dst"))
+    left, right = (measure(skewed(cluster_like, 4, name).df.where(f"{name} < 900")) for name in ("origin", "dst"))
     joined = fan_out(left, right, ["key"])
     assert_same_and_balanced(joined, left.df.join(right.df, "key"))
     tasks = joined.where("key = 4").select(F.spark_partition_id().alias("task"), "origin", "dst").collect()

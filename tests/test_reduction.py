@@ -80,6 +80,14 @@ def test_long_chains_are_pruned_in_few_steps(spark, caplog):
     assert len(caplog.records) == reduction.LONG_PRUNING + 1
 
 
+def test_thin_tail_of_a_large_pruning_is_not_assessed_step_by_step(shuffling_spark, caplog):
+    ring = " ".join(f"{link},{(link + 1) % 100},0.6" for link in range(100))
+    tails = "0,-1,0.6 -1,-2,0.6 -2,-3,0.6 -3,-4,0.6 -9,-8,0.6 -8,-7,0.3 5,-7,0.3 -7,-6,0.6 -6,7,0.1"
+    with caplog.at_level("DEBUG", reduction.logger.name):
+        pruned = reduction.prune(consolidate_stakes(data.lots(shuffling_spark, f"{ring} {tails}")))
+    assert rows_of(pruned) == set(data.parse_lots(ring)) and len(caplog.records) == 2
+
+
 def test_counts_end_with_an_emptied_graph(spark):
     counts = reduction.reduction_counts(consolidate_stakes(data.lots(spark, "1,2,0.6 2,3,0.6 3,4,0.6")))
     assert rows_of(counts) == {(0, 4, 3), (1, 2, 1), (2, 0, 0)}
