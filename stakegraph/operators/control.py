@@ -72,8 +72,10 @@ def control_pairs(stakes: Rows, pairs: Rows, threshold: Threshold = HALF) -> Dat
     distinct source's group is grown once, and may stop as soon as it contains all its targets.
     """
     limit, stakes = majority(threshold), saved(stakes)
-    controllable = stakes.summarize(["dst AS target"], in_share="sum(share)").where(f"in_share > {limit}")
-    undecided = lookup(frame(pairs).where("source <> target"), controllable, ["target"], "semi")
+    distinct = save(distinct_pairs(frame(pairs)), stakes)
+    in_targets = lookup(stakes, distinct.distinct("target AS dst"), ["dst"], "semi")
+    controllable = summarize(in_targets, ["dst AS target"], in_share="sum(share)").where(f"in_share > {limit}")
+    undecided = lookup(distinct, distinct.narrowed(controllable), ["target"], "semi")
     asked = undecided.selectExpr("source AS controller", "target AS company")
     positions = grow(own_groups(asked, "controller"), stakes, needed=limit, targets=asked, skip_chains=True)
     found = positions.where(MEMBER).select("controller AS source", "company AS target", "true AS controls")
