@@ -41,8 +41,8 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0, bucket
     shuffle, and the buckets laid end to end are cut into shards whose row counts differ by one at most.
 
     Every row gets a place of its own, whether it has nulls, no text or repeats; with fewer rows than shards
-    the last shards are empty. The places depend on the rows and the seed alone, unless the repeats of a single
-    row would fill half a bucket: those are scattered by their place in the input.
+    the last shards are empty. The places depend on ids, texts and the seed alone, unless the repeats of one id
+    and text would fill half a bucket: those are scattered by their place in the input.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
