@@ -33,11 +33,7 @@ class BytePairTokenizer:
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
             raise ValueError(f"a byte-level vocabulary needs every single byte, but lacks {missing}")
         ship_package(spark)
-        tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self._tokens = spark.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
-        self._encoder = spark.sparkContext.broadcast(_Encoder(ranks))
+        self._codec = spark.sparkContext.broadcast(_Codec(ranks))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> BytePairTokenizer:
@@ -52,33 +48,42 @@ class BytePairTokenizer:
         There are no special tokens. A null or empty text has no tokens, and a long one is encoded whole.
         Each row is encoded on its own, so ids and repeats do not matter.
         """
-        encoder = self._encoder
-        schema = "n_tokens bigint, token_ids array<int>, token_offsets array<int>"
-        return annotate(documents, lambda texts: encoder.value.encode(texts), schema)
+        codec = self._codec
+
+        def run(texts: Texts) -> Columns:
+            ids, bounds = codec.value.encode(texts)
+            starts = codec.value.byte_offsets(ids) - np.repeat(texts.offsets[:-1], np.diff(bounds))
+            offsets = lists(starts.astype(np.int32), bounds)
+            token_ids = lists(ids.astype(np.int32), bounds)
+            return {"n_tokens": np.diff(bounds), "token_ids": token_ids, "token_offsets": offsets}
+
+        return annotate(documents, run, "n_tokens bigint, token_ids array<int>, token_offsets array<int>")
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. A null array gives none, and an unknown id is an error."""
-        tokens = self._tokens
+        codec = self._codec
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for ids, offsets in _id_portions(batches):
-                found = tokens.value.take(ids)
-                if found.null_count:
-                    raise ValueError("some token ids are null or not in the vocabulary")
-                decoded = Texts.of(found)
-                yield Texts(decoded.data, decoded.offsets[offsets]).to_arrow()
+            for batch in batches:
+                counts = batch.value_lengths().fill_null(0).to_numpy()
+                for rows in portions(counts, PORTION_BYTES // PACKED_ID.itemsize):
+                    yield codec.value.decode(batch[rows].flatten(), offsets_of(counts[rows]))
 
         return F.arrow_udf(run, "binary")(token_ids)
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Encode and decode again in one pass, adding ``n_tokens``, ``packed_ids`` and ``decoded``.
 
-def packed_ids(token_ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit numbers, the form in which trainers map them to memory."""
+        The ids are little-endian unsigned 32-bit numbers, the form in which trainers map them to memory.
+        """
+        codec = self._codec
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids, offsets in _id_portions(batches):
-            yield Texts(ids.to_numpy().astype(PACKED_ID).view(np.uint8), offsets * PACKED_ID.itemsize).to_arrow()
+        def run(texts: Texts) -> Columns:
+            ids, bounds = codec.value.encode(texts)
+            packed = Texts(ids.view(np.uint8), bounds * PACKED_ID.itemsize).to_arrow()
+            return {"n_tokens": np.diff(bounds), "packed_ids": packed, "decoded": codec.value.decode(ids, bounds)}
 
-    return F.arrow_udf(run, "binary")(token_ids)
+        return annotate(documents, run, "n_tokens bigint, packed_ids binary, decoded binary")
 
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -122,32 +127,31 @@ class _MergeCache(dict):
         return ids
 
 
-class _Encoder:
-    """A worker's copy of the vocabulary, whose cache lasts from task to task."""
+class _Codec:
+    """A worker's copy of the vocabulary, whose cache lasts from task to task.
+
+    The ids of a batch are one array, in which those of text ``i`` run from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._merged = _MergeCache(ranks)
-        self._token_lengths = np.zeros(max(ranks.values()) + 1, np.int32)
-        self._token_lengths[list(ranks.values())] = list(map(len, ranks))
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
+        self._token_lengths = Texts.of(self._tokens).lengths
 
-    def encode(self, texts: Texts) -> Columns:
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         spans = split_pieces(texts)
         pieces = Texts(texts.data, np.append(spans.starts, len(texts.data))).to_arrow().dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         packed = Texts.of(pa.array(map(self._merged.__getitem__, distinct), pa.large_binary()).take(pieces.indices))
-        ids, offsets = packed.data.view(PACKED_ID).astype(np.int32), packed.offsets[spans.offsets] // PACKED_ID.itemsize
-        counts = np.diff(offsets)
-        starts = offsets_of(self._token_lengths[ids])[:-1] - np.repeat(texts.offsets[:-1], counts)
-        return {
-            "n_tokens": counts,
-            "token_ids": lists(ids, offsets),
-            "token_offsets": lists(starts.astype(np.int32), offsets),
-        }
-
-
-def _id_portions(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Yield the ids of a few rows at a time, with the offsets at which the rows start."""
-    for batch in batches:
-        counts = batch.value_lengths().fill_null(0).to_numpy()
-        for rows in portions(counts, PORTION_BYTES // PACKED_ID.itemsize):
-            yield batch[rows].flatten(), offsets_of(counts[rows])
+        return packed.data.view(PACKED_ID), packed.offsets[spans.offsets] // PACKED_ID.itemsize
+
+    def byte_offsets(self, ids: np.ndarray) -> np.ndarray:
+        return offsets_of(self._token_lengths[ids])[:-1]
+
+    def decode(self, ids: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+        found = self._tokens.take(ids)
+        if found.null_count:
+            raise ValueError("some token ids are null or not in the vocabulary")
+        tokens = Texts.of(found)
+        return Texts(tokens.data, tokens.offsets[bounds]).to_arrow()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakegraph.llm.byte_bpe import BytePairTokenizer, packed_ids
+from stakegraph.llm.byte_bpe import BytePairTokenizer
 from stakegraph.llm.corpus import on_all_cores, read_table, text_bytes
 from stakegraph.llm.licenses import labels_of, scan_licenses
 from stakegraph.llm.line_dedup import drop_common_lines
@@ -32,11 +32,11 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
     tokenizer = BytePairTokenizer.load(spark, ranks_path)
-    return tokenizer.encode(_documents(spark, data_dir)).select(
+    return tokenizer.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
