@@ -53,13 +53,18 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> Data
     Exact copies are merged first, so the search sees each fingerprint once however many documents have it.
     """
     keyed = save(simhash(documents.select(*document_key(), "text"), shingle_words).drop("text").distinct())
-    distinct = save(keyed.summarize(["fingerprint"], first_id="min(id)").df)
-    linked = save(lookup(distinct, hamming_components(distinct, max_distance), ["fingerprint"]))
-    firsts = linked.summarize(["component"], first_id="min(first_id)")
-    labels = linked.narrowed(lookup(linked.select("fingerprint", "component"), firsts, ["component"]))
-    alone = lookup(distinct, linked.select("fingerprint"), ["fingerprint"], "anti")
-    labelled = save(labels.df.unionByName(alone.withColumn("component", F.col("fingerprint"))))
-    return lookup(keyed, labelled, ["fingerprint"], "left")
+    distinct = save(keyed.summarize(["fingerprint"], first_id="min(id)", documents="count(*)").df)
+    # Most documents are alone in their group, and need no label.
+    in_groups = lookup(distinct, hamming_components(distinct, max_distance), ["fingerprint"], "left")
+    in_groups = save(_or_alone(in_groups.where("component IS NOT NULL OR documents > 1")))
+    firsts = in_groups.summarize(["component"], first_id="min(first_id)")
+    labels = save(lookup(in_groups.select("fingerprint", "component"), firsts, ["component"], "left"))
+    labelled = _or_alone(lookup(keyed, labels, ["fingerprint"], "left"))
+    return labelled.withColumn("first_id", F.coalesce("first_id", "id"))
+
+
+def _or_alone(fingerprints: DataFrame) -> DataFrame:
+    return fingerprints.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> Columns:
