@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stakegraph.llm.corpus import KEY, NO_ID, Columns, annotate, attach, document_key, text_bytes, text_portions
@@ -66,14 +66,17 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataF
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     with default_settings(spark, PASS_SETTINGS):
         shared = save(_shared_anchors(texts, total_bytes, windows, common), anchors="nvl(sum(size(anchors)), 0)")
-        candidates = texts.join(shared.df.hint("shuffle_hash"), "digest")
+        # What a batch settles by itself depends on its rows, so a retried task must read them in the same order.
+        candidates = save(texts.join(shared.df.hint("shuffle_hash"), "digest"))
+        shared.discard()
         passage_bytes = shared.totals["anchors"] * windows.passage_bytes
         shards = range(max(passage_bytes // SHARD_BYTES, shuffle_partitions(spark)))
         # Passages overlap, so they go to the shards in waves, none of which is larger than the corpus.
         waves = passage_bytes // total_bytes + 1
-        found = [save(_repeated_spans(candidates, windows, common, shards[wave::waves])).df for wave in range(waves)]
-    shared.discard()
-    spans = union_all(found).groupBy(*KEY).agg(F.flatten(F.collect_list("spans")).alias("removed_spans"))
+        found = [save(_repeated_spans(candidates.df, windows, common, shards[wave::waves])) for wave in range(waves)]
+    candidates.discard()
+    by_document = union_all(wave.df for wave in found).groupBy(*KEY)
+    spans = by_document.agg(F.flatten(F.collect_list("spans")).alias("removed_spans"))
     return annotate(attach(documents, spans), _cut, RESULT_SCHEMA, F.col("removed_spans"))
 
 
@@ -180,7 +183,7 @@ def _shared_anchors(texts: DataFrame, total_bytes: int, windows: _Windows, commo
         return pa.table({"digest": digests[found], "position": positions[found]})
 
     bundles = texts.mapInArrow(scatter, "part bigint, tag array<int>, digest array<bigint>, position array<int>")
-    shared = bundles.groupBy("part").applyInArrow(match, "digest bigint, position int")
+    shared = _by_part(bundles).applyInArrow(match, "digest bigint, position int")
     return shared.groupBy("digest").agg(F.collect_set("position").alias("anchors"))
 
 
@@ -194,11 +197,10 @@ def _repeated_spans(texts: DataFrame, windows: _Windows, common: Broadcast, shar
     def search(bundles: pa.Table) -> pa.Table:
         return _search_shard(bundles, windows.length)
 
-    # What a batch settles by itself depends on its rows, so a retried task must see them in the same order.
-    bundles = texts.sortWithinPartitions(*KEY).mapInArrow(
+    bundles = texts.mapInArrow(
         scatter, "part bigint, id array<bigint>, digest array<bigint>, span array<bigint>, passage array<binary>"
     )
-    spans = bundles.groupBy("part").applyInArrow(search, "id bigint, digest bigint, span bigint")
+    spans = _by_part(bundles, shards.step).applyInArrow(search, "id bigint, digest bigint, span bigint")
     return spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
 
 
@@ -307,5 +309,12 @@ def _bundle(parts: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBat
     return pa.record_batch({"part": parts[offsets[:-1]], **arrays})
 
 
+def _by_part(bundles: DataFrame, step: int = 1) -> GroupedData:
+    """Deal the parts, whose numbers are ``step`` apart, to the tasks in turn; a hash would load them unevenly."""
+    tasks = shuffle_partitions(bundles.sparkSession)
+    dealt = bundles.withColumn("task", F.expr(f"int(part div {step} % {tasks})"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "part")
+
+
 def _unbundle(bundles: pa.Table, name: str) -> pa.Array:
     return bundles[name].combine_chunks().flatten()
