@@ -67,8 +67,11 @@ class QualityModel:
         is_good = (F.min("quality") == 1).alias("good")
         verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(is_good)
         passing = statistics.where(~fails_base_rules()).select(*KEY, "doc_id", _coordinates().alias("point"))
-        labelled = save(passing.join(verdicts, "doc_id"))
-        sample = labelled.df.where("good").orderBy(F.xxhash64(F.lit(seed), *KEY)).select("point").take(sample_rows)
+        labelled = save(passing.join(verdicts, "doc_id"), flags=["good"])
+        # Thinning comes first, or else every partition would send a whole sample of its own.
+        lottery, thinning = F.xxhash64(F.lit(seed), *KEY), max(labelled.totals["good"] // sample_rows, 1)
+        drawn = labelled.df.where(F.col("good") & (lottery % thinning == 0))
+        sample = drawn.orderBy(lottery).select("point").take(sample_rows)
         forest = IsolationForest.fit(np.array([row.point for row in sample]).reshape(-1, len(RATIOS)), seed=seed)
         steps = labelled.df.select(F.floor(_scores(forest, F.col("point")) * SCORE_STEPS).alias("step"), "good")
         histogram = np.zeros((2, SCORE_STEPS + 1), np.int64)
