@@ -34,6 +34,12 @@ SHUFFLED_QUERIES = [
 ]
 
 
+def selected_queries(request):
+    """The queries that this run's tests want of a fixture, so that ``-k`` does not wait for all the others."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    return sorted({test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames})
+
+
 def run_all(spark, path, names):
     with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
         results = {name: pool.submit(lambda query: query(spark, path).toArrow(), QUERIES[name]) for name in names}
@@ -42,21 +48,22 @@ def run_all(spark, path, names):
 
 @pytest.fixture(scope="module", params=["sample", "tangled", "empty"])
 def finished(request, spark, data_root, tmp_path_factory):
+    names = selected_queries(request)
     if request.param == "sample":
-        return run_all(spark, str(data_root / "sf0.001"), QUERIES)
+        return run_all(spark, str(data_root / "sf0.001"), names)
     tables = data.tangled_tables(seed=1, networks=1200) if request.param == "tangled" else {}
-    return run_all(spark, data.write_folder(tmp_path_factory.mktemp(request.param), tables), QUERIES)
+    return run_all(spark, data.write_folder(tmp_path_factory.mktemp(request.param), tables), names)
 
 
 @pytest.fixture(scope="module")
-def finished_without_broadcasts(shuffling_spark, tmp_path_factory):
+def finished_without_broadcasts(request, shuffling_spark, tmp_path_factory):
     path = data.write_folder(tmp_path_factory.mktemp("shuffled"), data.tangled_tables(seed=2))
     with pytest.MonkeyPatch.context() as patch:
         # Treat every step as large enough to be written as a table, and every loop as deep.
         patch.setattr(sized, "CHECKPOINT_ROWS", 0)
         patch.setattr(frontier, "DEEP_STEPS", 1)
         patch.setattr(reduction, "LONG_PRUNING", 2)
-        return run_all(shuffling_spark, path, SHUFFLED_QUERIES)
+        return run_all(shuffling_spark, path, selected_queries(request))
 
 
 @pytest.mark.parametrize("name", QUERIES)
