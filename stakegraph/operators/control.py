@@ -9,7 +9,7 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, as_share, majority, total
 from stakegraph.operators.chains import totals_below
 from stakegraph.operators.growth import MEMBER, SHORTCUT, grow, own_groups, reach
-from stakegraph.operators.reduction import Stage
+from stakegraph.operators.reduction import fold_chains
 from stakegraph.operators.stakes import company_set, majority_holdings, merge_stakes, triplets
 from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, frame, save, saved
@@ -163,17 +163,13 @@ def _controllers(stakes: Sized, companies: DataFrame) -> Sized:
     tops, as far as the given companies allow, and only the *roots* that remain above those are grown.
     """
     wanted = save(company_set(companies), stakes)
-    stage = Stage.of(stakes, wanted.df)
-    folded = stage.tops().where("id <> top")
-    in_roots = lookup(stakes, folded.select("id AS dst"), ["dst"], "anti")
-    in_roots = save(lookup(in_roots, folded.select("id AS src", "top"), ["src"], "left"), folded)
+    folded, in_roots = fold_chains(stakes, wanted.df)
     above = reach(wanted.df.selectExpr("id AS company"), in_roots.select("dst AS src", "coalesce(top, src) AS dst"))
     relevant = save(lookup(in_roots, above.select("company AS dst"), ["dst"], "semi"), in_roots)
 
     graph = save(merge_stakes(relevant.df.selectExpr("coalesce(top, src) AS src", "dst", "share")), relevant)
     of_roots = _members(own_groups(majority_holdings(graph.df), "src").union(own_groups(wanted.df)), graph)
-    parents = save(lookup(stage.companies.select("id", "parent"), folded, ["id"]), folded)
-    of_folded = _groups_of_folded(parents, relevant, graph, of_roots)
+    of_folded = _groups_of_folded(folded, relevant, graph, of_roots)
     return save(lookup(of_roots.df.unionByName(of_folded), wanted.select("id AS company"), ["company"], "semi"))
 
 

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, SMALLEST_SHARE, as_share, total
+from stakegraph.operators.chains import totals_below
 from stakegraph.operators.control import distinct_pairs
 from stakegraph.operators.growth import MEMBER, grow, own_groups, reach
+from stakegraph.operators.reduction import fold_chains
+from stakegraph.operators.stakes import majority_holdings, merge_stakes
 from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, save, saved
 
@@ -39,36 +42,59 @@ def control_evidence(stakes: Rows, pairs: DataFrame) -> DataFrame:
 
 
 def critical_intermediaries(stakes: Rows, pairs: DataFrame) -> DataFrame:
-    """For each pair with control, list every third company without whose stakes it would be lost."""
-    stakes = saved(stakes)
-    asked = distinct_pairs(pairs).selectExpr("source AS controller", "target AS company")
-    positions = grow(own_groups(asked, "controller"), stakes).where(MEMBER)
-    indirect = save(lookup(asked, positions.where("round > 1"), ["controller", "company"]), positions)
-    deepest = indirect.summarize(["controller"], last_round="max(round)")
+    """For each pair with control, list every third company without whose stakes it would be lost.
+
+    Passing each link's loss down a majority chain would be quadratic in its depth. So the chains are folded
+    first, and a folded company is tested by withdrawing the part of its top's stakes that it brought along.
+    """
+    stakes, pair = saved(stakes), ["controller", "company"]
+    direct = stakes.narrowed(majority_holdings(stakes.df)).select("src AS controller", "dst AS company")
+    asked = save(lookup(distinct_pairs(pairs).toDF(*pair), direct, pair, "anti"), stakes)
+    folded, in_roots = fold_chains(stakes, asked.df.selectExpr("explode(array(controller, company)) AS id"))
+    inherited = in_roots.df.selectExpr("coalesce(top, src) AS src", "dst", "share")
+    graph = save(merge_stakes(inherited.where("src <> dst")), in_roots)
+
+    positions = grow(own_groups(asked.df, "controller"), graph).where(MEMBER)
+    controlled = save(lookup(asked, positions, pair), positions)
+    deepest = controlled.summarize(["controller"], last_round="max(round)")
     members = save(lookup(positions, deepest, ["controller"]), positions)
     # A target depends only on members above it, and never on one that joined no earlier than it did.
-    inner = inner_stakes(members, stakes)
-    above = reach(indirect.df, inner.select("controller", "dst AS src", "src AS dst"), ["controller"])
+    inner = inner_stakes(members, graph)
+    above = reach(controlled.df, inner.select("controller", "dst AS src", "src AS dst"), ["controller"])
     inner = save(lookup(inner, above.select("controller", "company AS dst"), ["controller", "dst"], "semi"), inner)
-    earlier = members.where("round > 0 AND round < last_round")
-    cuts = lookup(earlier, above, ["controller", "company"], "semi").selectExpr("controller", "company AS cut")
-    lost = losses(members, inner, cuts).where("cut <> company")
-    return lookup(lost, indirect, ["controller", "company"], "semi").selectExpr(
+    earlier = lookup(members.where("round > 0 AND round < last_round"), above, pair, "semi")
+    parts = _parts_of_folded(folded, in_roots, inner)
+    cuts = earlier.select(*pair).union(parts.df.where("supports").select("controller", "src")).toDF(*CUT)
+    lost = losses(members, inner, cuts, parts).where("cut <> company")
+    return lookup(lost, controlled, pair, "semi").selectExpr(
         "controller AS source", "company AS target", "cut AS intermediary"
     )
 
 
-def losses(members: Sized, inner: Sized, cuts: DataFrame) -> Sized:
+def _parts_of_folded(folded: Sized, in_roots: Sized, inner: Sized) -> Sized:
+    """Give each folded company, as ``src``, the part of each inner stake that it and those below it hold."""
+    useful = lookup(in_roots.where("top IS NOT NULL"), inner.distinct("src AS top", "dst"), ["top", "dst"], "semi")
+    below_tops = folded.where("parent <> top").select("id", "parent")
+    brought = totals_below(below_tops, save(useful.select("src", "dst", "share"), in_roots))
+    brought = save(lookup(brought, folded.select("id AS src", "top"), ["src"]), brought)
+    whole = inner.select("controller", "src AS top", "dst", "round", "supports")
+    return save(fan_out(brought, whole, ["top", "dst"]).drop("top"), inner)
+
+
+def losses(members: Sized, inner: Sized, cuts: DataFrame, parts: Sized | None = None) -> Sized:
     """List each ``company`` that leaves a ``controller``'s group along with the member ``cut``.
 
     The cut company is listed too, and ``remaining`` is what the rest of the group still holds in each.
+    A cut may also be no member but the ``src`` of some ``parts``: rows like those of ``inner``, each a part of
+    one and the same member's stake. Just these parts are then withdrawn.
 
     The group is not grown again for every cut. The loss is first passed down the supporting stakes,
     which finds the members whose original proof fails. Those that the others can still win back,
     through any stakes, are then taken off the list. The work is that of the affected members only.
     """
-    shaken = _shaken_members(inner, cuts)
-    held = fan_out(shaken.select(*CUT, "company AS src"), inner, ["controller", "src"])
+    losable = inner if parts is None else save(inner.df.unionByName(parts.df), inner)
+    shaken = _shaken_members(inner, losable, cuts)
+    held = fan_out(shaken.select(*CUT, "company AS src"), losable, ["controller", "src"])
     among_shaken = lookup(held, shaken.select(*CUT, "company AS dst"), [*CUT, "dst"], "semi")
     at_risk = save(among_shaken.select(*CUT, "src", "dst", "share"), shaken)
 
@@ -86,10 +112,10 @@ def losses(members: Sized, inner: Sized, cuts: DataFrame) -> Sized:
     return save(lost.selectExpr(*keys, f"{as_share('safe + coalesce(pooled, 0)')} AS remaining"), safe)
 
 
-def _shaken_members(inner: Sized, cuts: DataFrame) -> Sized:
+def _shaken_members(inner: Sized, losable: Sized, cuts: DataFrame) -> Sized:
     """Spread each cut like a group: a member is shaken once it has lost support worth its whole margin."""
-    support = inner.where("supports").select("controller", "src", "dst", "share")
-    margins = support.summarize(["controller", "dst"], margin=as_share(f"sum(share) - {HALF}"))
+    support = losable.where("supports").select("controller", "src", "dst", "share")
+    margins = inner.where("supports").summarize(["controller", "dst"], margin=as_share(f"sum(share) - {HALF}"))
     with_margins = save(lookup(support, margins, ["controller", "dst"]), inner)
     hit = grow(cuts.selectExpr(*CUT, "cut AS company"), with_margins, CUT, needed=f"margin - {SMALLEST_SHARE}")
     return save(hit.df.where(MEMBER).select(*CUT, "company"), hit)

@@ -224,6 +224,20 @@ def ultimate_controllers(
     return tops.df.where("id <> top").withColumnRenamed("top", "controller")
 
 
+def fold_chains(stakes: Sized, protected: DataFrame) -> tuple[Sized, Sized]:
+    """Contract once, but keep track of who held what, for questions about the folded companies themselves.
+
+    Returns each folded ``id`` with its ``parent`` and ``top``, and the stakes in the *roots*, the companies
+    that remain. Each stake has the ``top`` of its holder, which is null if that is a root too.
+    """
+    stage = Stage.of(stakes, protected)
+    tops = stage.tops().where("id <> top")
+    folded = save(lookup(stage.companies.select("id", "parent"), tops, ["id"]), tops)
+    stage.companies.discard()
+    in_roots = lookup(stakes, folded.select("id AS dst"), ["dst"], "anti")
+    return folded, save(lookup(in_roots, folded.select("id AS src", "top"), ["src"], "left"), stakes)
+
+
 def contract_once(
     stakes: Rows, protected: DataFrame | None = None, by: Sequence[str] = (), threshold: Threshold = HALF
 ) -> DataFrame:

@@ -56,6 +56,14 @@ def test_intermediaries_of_one_leaf(spark, step_rows):
     assert max(step_rows) <= PYRAMID_SIZE
 
 
+def test_intermediaries_along_a_long_chain(spark, step_rows):
+    # Every link is needed for company 1000, but the first 501 are enough for company -1.
+    chain = " ".join(f"{link},{link + 1},0.6 {link},-1,0.001" for link in range(1000))
+    found = evidence.critical_intermediaries(stakes(spark, chain), data.pairs(spark, (0, 1000), (0, -1)))
+    assert rows_of(found) == {(0, 1000, link) for link in range(1, 1000)} | {(0, -1, link) for link in range(1, 501)}
+    assert max(step_rows) <= 2000 + 1500 and len(step_rows) < 80
+
+
 def test_small_holders_are_not_carried_through_the_subsidiaries(spark, step_rows):
     graph = stakes(spark, " ".join(f"{-number},0,0.001 0,{number},1" for number in range(1, 1001)))
     assert rows_of(interest.beneficial_owners(graph)) == set()
