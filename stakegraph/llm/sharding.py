@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.llm.corpus import whole_text
-from stakegraph.plans.joins import HOT_KEY_LIMIT
+from stakegraph.plans.joins import HOT_KEY_LIMIT, shuffle_partitions
 from stakegraph.plans.shipping import ship_package
 from stakegraph.plans.sized import save
 from stakegraph.plans.windows import OrderedGroups
@@ -20,6 +20,8 @@ from stakegraph.sources.files import literal_path
 ROW_OVERHEAD = 100
 # A small corpus gets this many buckets all the same, so that it is shuffled in parallel.
 MIN_BUCKETS = 64
+# No task gets more buckets than this, however few shuffle partitions the session has.
+TASK_BUCKETS = 4
 
 
 def write_shards(
@@ -27,7 +29,7 @@ def write_shards(
 ) -> DataFrame:
     """Shuffle the documents into Parquet folders ``shard=N`` under the new ``path``, and return what was written.
 
-    Each file has its rows in ``slot`` order.
+    Each file holds consecutive slots in order, so a shard is read in order by reading one file after another.
     """
     shuffled = shuffle_into_shards(documents, shards, seed, bucket_bytes)
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
@@ -53,7 +55,8 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0, bucket
         F.struct("*").alias("record"),
     )
     records, draws, total_bytes = _split_crowded_draws(records, bucket_bytes // 2)
-    bucket = F.pmod("draw", F.lit(max(total_bytes // bucket_bytes + 1, MIN_BUCKETS))).alias("bucket")
+    buckets = max(total_bytes // bucket_bytes + 1, MIN_BUCKETS)
+    bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
     counts = summarize(draws.select(bucket, "rows"), ["bucket"], rows="sum(rows)").withColumn("corpus", F.lit(0))
     counts = save(counts, total="nvl(sum(rows), 0)")
     in_order = OrderedGroups(counts, ["corpus"], ["bucket"])
@@ -69,8 +72,15 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0, bucket
         return pa.table({"record": rows["record"].take(order), "slot": slot, "shard": shard})
 
     schema = StructType([records.schema["record"]]).add("slot", "long").add("shard", "integer")
-    buckets = records.select(bucket, "draw", "record").groupBy("bucket").cogroup(starts.groupBy("bucket"))
-    return buckets.applyInArrow(shuffle, schema).select("record.*", "slot", "shard")
+    scattered = _by_bucket(records.select(bucket, "draw", "record"), buckets).cogroup(_by_bucket(starts, buckets))
+    return scattered.applyInArrow(shuffle, schema).select("record.*", "slot", "shard")
+
+
+def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Give each task an equal run of consecutive buckets, so that it writes one unbroken stretch of the shards."""
+    tasks = max(-(-buckets // TASK_BUCKETS), min(shuffle_partitions(rows.sparkSession), buckets))
+    dealt = rows.withColumn("task", F.expr(f"int(bucket * {tasks} div {buckets})"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
 
 
 def _split_crowded_draws(records: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, int]:

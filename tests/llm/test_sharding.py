@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stakegraph.llm import queries
-from stakegraph.llm.sharding import shuffle_into_shards
+from stakegraph.llm.sharding import ROW_OVERHEAD, TASK_BUCKETS, shuffle_into_shards
 from tests.llm import samples
 
 
@@ -27,7 +27,7 @@ def test_report_lists_what_the_files_hold(spark, data_root, tmp_path):
     assert sorted(row[:4] for row in report) == sorted(expected)
     assert_even_and_gapless(report, queries.SHARDS)
     files = [pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob("shards/shard=*/*.parquet")]
-    assert files and all(slots == sorted(slots) for slots in files)
+    assert files and all(slots == list(range(slots[0], slots[-1] + 1)) for slots in files)
 
 
 def test_order_is_random_but_depends_only_on_rows_and_seed(spark):
@@ -51,6 +51,14 @@ def test_repeats_of_one_row_are_spread_over_tasks_and_shards(spark):
     assert max(Counter(row.shard for row in found if row.repeat).values()) < 260
 
 
+def test_tasks_stay_small_however_many_buckets_there_are(spark):
+    bucket_rows = 100
+    table = samples.documents(spark, [(number, None) for number in range(200 * bucket_rows)])
+    shuffled = shuffle_into_shards(table, 3, bucket_bytes=bucket_rows * ROW_OVERHEAD)
+    loads = Counter(shuffled.select(F.spark_partition_id()).collect())
+    assert max(loads.values()) < 1.25 * TASK_BUCKETS * bucket_rows
+
+
 def test_fewer_rows_than_shards(spark):
     shuffled = shuffle_into_shards(samples.documents(spark, [(1, "a"), (2, "b")]), 4)
     assert sorted((row.shard, row.slot) for row in shuffled.collect()) == [(0, 0), (1, 0)]
