@@ -110,15 +110,37 @@ class _Windows:
         return positions[inside], rows[inside]
 
     def anchor_hashes(self, texts: Texts, positions: np.ndarray) -> np.ndarray:
+        return scramble(self._weights(texts, positions))
+
+    def passages(self, texts: Texts, anchors: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return the hash of each of some sorted anchors, and the start and end of the windows that it stands for.
+
+        A window around two neighbouring anchors is left to the one that it would choose, so it is sent once.
+        An anchor that this leaves without a window is omitted.
+        """
+        weights = self._weights(texts, anchors)
+        starts = np.maximum(anchors - self.slack, texts.offsets[rows])
+        ends = np.minimum(anchors + self.length, texts.offsets[rows + 1])
+        next_wins = (weights[1:] & ~self._position_mask) < (weights[:-1] & ~self._position_mask)
+        np.minimum(ends[:-1], anchors[1:] + self.anchor_bytes - 1, out=ends[:-1], where=next_wins)
+        np.maximum(starts[1:], anchors[:-1] + 1, out=starts[1:], where=~next_wins)
+        has_window = ends - starts >= self.length
+        return scramble(weights[has_window]), starts[has_window], ends[has_window]
+
+    @property
+    def _position_mask(self) -> np.uint64:
+        return np.uint64((1 << ((1 << STRETCH_BITS) + self.slack).bit_length()) - 1)
+
+    def _weights(self, texts: Texts, positions: np.ndarray) -> np.ndarray:
         content = eight_byte_windows(texts.data)
-        return scramble(_combine([content[positions + ahead] for ahead in range(0, self.anchor_bytes, 8)]))
+        return _combine([content[positions + ahead] for ahead in range(0, self.anchor_bytes, 8)])
 
     def _stretch_anchors(self, content: np.ndarray, start: int, count: int) -> np.ndarray:
         size = count + self.slack
         content = content[start : start + size + self.anchor_bytes].copy()
         hashes = _combine([content[ahead : ahead + size] for ahead in range(0, self.anchor_bytes, 8)])
         # With the position in the low bits, a sliding minimum also says where the minimum is.
-        low_bits = np.uint64((1 << size.bit_length()) - 1)
+        low_bits = self._position_mask
         smallest = hashes & ~low_bits | np.arange(size, dtype=np.uint64)
         while len(smallest) > count:
             step = min(size - len(smallest) + 1, len(smallest) - count)
@@ -225,9 +247,8 @@ def _deal_passages(
 
     rows = batch["anchors"].value_parent_indices().to_numpy()
     lower, upper = texts.offsets[rows], texts.offsets[rows + 1]
-    anchors = np.minimum(lower + batch["anchors"].flatten().to_numpy(), upper - windows.anchor_bytes)
-    starts, ends = np.maximum(anchors - windows.slack, lower), np.minimum(anchors + windows.length, upper)
-    hashes = windows.anchor_hashes(texts, anchors)
+    anchors = np.sort(np.minimum(lower + batch["anchors"].flatten().to_numpy(), upper - windows.anchor_bytes))
+    hashes, starts, ends = windows.passages(texts, anchors, rows)
     rare = ~_is_among(hashes, common)
     yield bundle(hashes[rare], starts[rare], ends[rare])
 
@@ -259,7 +280,7 @@ def _search_shard(bundles: pa.Table, length: int) -> pa.Table:
 
 def _earliest_owners(shard: Texts, owners: np.ndarray, length: int) -> np.ndarray:
     """For the window at each position, return the smallest owner of a passage that contains the same bytes."""
-    order = suffix_array(shard.data)
+    order = suffix_array(shard.data).astype(np.intp)
     groups = np.flatnonzero((permuted_common_prefixes(shard.data, order) < length)[order])
     # A window that runs on into the next passage may sort among real ones, but belongs to no one.
     counts = np.maximum(shard.lengths - length + 1, 0)

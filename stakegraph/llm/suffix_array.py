@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 
-from stakegraph.llm.texts import eight_byte_windows, offsets_of, ranges
+from stakegraph.llm.texts import Texts, eight_byte_windows, offsets_of
 
 # A slot that the running scan has yet to fill. Slots that it must pass over hold 0, which induces nothing.
 AWAITED = -1
@@ -16,17 +17,11 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     if len(symbols) < 2:
         return np.arange(len(symbols), dtype=np.int32)
     is_smaller = _classify(symbols)
-    is_leftmost = np.append(False, is_smaller[1:] & ~is_smaller[:-1])
-    seeds = leftmost = np.flatnonzero(is_leftmost)
-    inducer = _Inducer(symbols, is_smaller)
-    if len(leftmost) > 1:
-        # Inducing from seeds in any order sorts the substrings from one leftmost-smaller suffix to the next.
-        order = inducer.induce(leftmost[_stable_order(symbols[leftmost])[1]])
-        seeds = order[is_leftmost[order]]
-        names = _name_substrings(symbols, leftmost, seeds)
-        if names.max() + 1 < len(names):
-            seeds = leftmost[suffix_array(names)]
-    return inducer.induce(seeds)
+    seeds = np.flatnonzero(is_smaller[1:] & ~is_smaller[:-1]) + 1
+    if len(seeds) > 1:
+        names = _name_substrings(symbols, is_smaller, seeds)
+        seeds = seeds.take(suffix_array(names) if names.max() + 1 < len(names) else _inverse(names))
+    return _induce(symbols, is_smaller, seeds)
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -60,50 +55,45 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
     return np.repeat(rises, np.diff(changes, prepend=-1, append=len(symbols) - 1))
 
 
-def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, in_order: np.ndarray) -> np.ndarray:
-    """Number the sorted leftmost-smaller substrings, equal ones alike, and return the numbers in text order."""
-    number = np.empty(len(symbols), np.int32)
-    number[leftmost] = np.arange(len(leftmost))
-    numbers = number[in_order]
-    # The last substring ends with the text and equals no other, which a length of 0 ensures.
-    lengths = np.append(np.diff(leftmost) + 1, 0)[numbers]
-    is_new = np.append(False, lengths[1:] != lengths[:-1])
-    alike = np.flatnonzero(~is_new)[1:]
-    for pairs in np.array_split(alike, len(alike) // LONGEST_BLOCK + 1):
-        length = lengths[pairs]
-        differs = symbols[ranges(in_order[pairs], length)] != symbols[ranges(in_order[pairs - 1], length)]
-        is_new[np.repeat(pairs, length)[differs]] = True
-    names = np.empty(len(leftmost), np.int32)
-    names[numbers] = np.cumsum(is_new)
-    return names
-
-
-class _Inducer:
-    """Derives the order of all suffixes from that of the leftmost-smaller ones, in two scans."""
-
-    def __init__(self, symbols: np.ndarray, is_smaller: np.ndarray) -> None:
-        self._symbols = symbols = symbols.astype(np.int16 if symbols.itemsize == 1 else np.int32)
-        sizes = np.bincount(symbols * 2 + is_smaller, minlength=2 * (int(symbols.max()) + 1))
-        self._bounds = offsets_of(sizes)[::2]
-        self._holds_larger = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
-        # The bucket of the suffix before each one, or -1 if it is of the other kind. The second scan runs
-        # backwards, so it numbers the buckets from the end.
-        self._larger_before = np.insert(np.where(is_smaller, -1, symbols)[:-1], 0, -1)
-        self._smaller_before = np.insert(np.where(is_smaller, symbols.max() - symbols, -1)[:-1], 0, -1)
-
-    def induce(self, seeds: np.ndarray) -> np.ndarray:
-        """``seeds`` must be sorted by their first symbol at least."""
-        size = len(self._symbols)
-        order = np.where(self._holds_larger, np.int32(AWAITED), np.int32(0))
-        buckets = self._symbols[seeds[::-1]]
-        order[self._bounds[buckets + 1] - 1 - _ranks_in_runs(buckets)] = seeds[::-1]
-        heads = self._bounds[:-1].copy()
-        order[heads[self._symbols[-1]]] = size - 1
-        heads[self._symbols[-1]] += 1
-        _scan(order, self._larger_before, heads)
-        backwards = np.where(self._holds_larger[::-1], order[::-1], AWAITED)
-        _scan(backwards, self._smaller_before, size - self._bounds[:0:-1])
-        return backwards[::-1]
+def _name_substrings(symbols: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """Rank the substrings from each leftmost-smaller suffix up to and including the next, equal ones alike.
+
+    They are short and mostly repeats, so they are merged by hashing and only the distinct ones are compared.
+    Of two equal symbols, that of a smaller suffix ranks last.
+    """
+    codes = (symbols.astype(np.uint32) << 1 | is_smaller).astype(">u2" if symbols.max() < 1 << 15 else ">u4")
+    bounds = np.append(leftmost + np.arange(len(leftmost)), len(codes) + len(leftmost) - 1)
+    substrings = Texts(np.insert(codes, leftmost[1:], codes[leftmost[1:]]).view(np.uint8), bounds * codes.itemsize)
+    encoded = substrings.to_arrow().dictionary_encode()
+    return _inverse(pc.sort_indices(encoded.dictionary).to_numpy()).take(encoded.indices.to_numpy())
+
+
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty(len(permutation), np.int32)
+    inverse[permutation] = np.arange(len(permutation))
+    return inverse
+
+
+def _induce(symbols: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Derive the order of all suffixes from the sorted leftmost-smaller ones, in two scans."""
+    symbols = symbols.astype(np.int16 if symbols.itemsize == 1 else np.int32)
+    sizes = np.bincount(symbols * 2 + is_smaller, minlength=2 * (int(symbols.max()) + 1))
+    bounds, holds_larger = offsets_of(sizes)[::2], np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+    # The bucket of the suffix before each one, or -1 if it is of the other kind. The second scan runs
+    # backwards, so it numbers the buckets from the end.
+    larger_before = np.insert(np.where(is_smaller, -1, symbols)[:-1], 0, -1)
+    smaller_before = np.insert(np.where(is_smaller, symbols.max() - symbols, -1)[:-1], 0, -1)
+
+    order = np.where(holds_larger, np.int32(AWAITED), np.int32(0))
+    buckets = symbols[seeds[::-1]]
+    order[bounds[buckets + 1] - 1 - _ranks_in_runs(buckets)] = seeds[::-1]
+    heads = bounds[:-1].copy()
+    order[heads[symbols[-1]]] = len(symbols) - 1
+    heads[symbols[-1]] += 1
+    _scan(order, larger_before, heads)
+    backwards = np.where(holds_larger[::-1], order[::-1], AWAITED)
+    _scan(backwards, smaller_before, len(symbols) - bounds[:0:-1])
+    return backwards[::-1]
 
 
 def _scan(order: np.ndarray, bucket_before: np.ndarray, heads: np.ndarray) -> None:

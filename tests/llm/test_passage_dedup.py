@@ -4,6 +4,7 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from stakegraph.llm import passage_dedup, queries
 from stakegraph.llm.passage_dedup import remove_repeated_passages
 from stakegraph.llm.suffix_array import permuted_common_prefixes, suffix_array
+from stakegraph.llm.texts import Texts
 from tests.llm import samples
 
 
@@ -65,3 +67,15 @@ def test_matches_stay_within_documents_and_need_a_smaller_id(spark):
     found = remove_repeated_passages(samples.documents(spark, rows).coalesce(1), min_bytes=16).collect()
     cut = {(row.doc_id, row.text): (row.kept_bytes, row.removed_spans) for row in found if row.removed_spans}
     assert cut == {(None, first): (b"", [(0, 20)]), (None, second): (b"", [(0, 20)])}
+
+
+@pytest.mark.parametrize("text", [samples.prose(1, 400), "ab" * 300, "a" * 200], ids=["prose", "periodic", "constant"])
+def test_every_window_is_sent_once_and_with_the_anchor_that_it_has_alone(text):
+    windows, content = passage_dedup._Windows(50), text.encode()
+
+    def passages(data):
+        texts = Texts.of(pa.array([data]))
+        return list(zip(*windows.passages(texts, *windows.anchors(texts))))
+
+    sent = [(start, anchor) for anchor, first, end in passages(content) for start in range(first, end - 49)]
+    assert sent == [(start, passages(content[start : start + 50])[0][0]) for start in range(len(content) - 49)]
