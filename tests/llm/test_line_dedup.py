@@ -32,6 +32,17 @@ def test_report_matches_its_sql(spark, data_root, tmp_path, hot):
     assert any(n_dropped for _, _, n_dropped, _ in expected)
 
 
+@pytest.mark.parametrize("other_lines", [1000, 0], ids=["cold", "hot"])
+def test_repeats_within_a_document_count_once(spark, other_lines):
+    def dropped(holders):
+        others = (-1, "\n".join(f"{FOOTER} {number}" for number in range(other_lines)))
+        rows = [others, *((doc_id, "\n".join([FOOTER] * 3)) for doc_id in range(holders))]
+        return samples.by_id(drop_common_lines(samples.documents(spark, rows)).where("n_dropped > 0"), "n_dropped")
+
+    assert dropped(2) == dropped(4) == {}
+    assert dropped(5) == {0: 3, 1: 3, 2: 3, 3: 3}
+
+
 def test_bitmaps_are_run_lengths_for_the_documents_that_lose_lines(spark):
     rows = [(1, "\n".join([FOOTER, FOOTER, "a", "b", "c", FOOTER, "d"])), (2, FOOTER), (3, "other")]
     bitmaps = keep_bitmaps(samples.documents(spark, rows), min_documents=2)
