@@ -1,33 +1,44 @@
 """Scores documents by masked pseudo-likelihood: how well each word follows from the words around it.
 
-A word is a run of anything but ASCII white space, as written, and is known by its hash. Its probability is
+A word is a run of anything but ASCII white space, as written, and is known by its 64-bit hash. Its probability is
 
     P(word | both sides) = P(class of word | both sides) * P(word | class of word)
 
 where the classes are bands of the frequency ranking. A window network gives the first factor and the
 corpus counts give the second. Both are learned from every word of every document.
+
+Every word has its own count, in a table that grows with the corpus. The frequent head of that table is
+broadcast and the tail is joined. A word's class, input and probability are the same either way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakegraph.llm.corpus import Columns, annotate, text_bytes, text_portions
-from stakegraph.llm.texts import Spans, Texts, sums
+from stakegraph.llm.corpus import KEY, PORTION_BYTES, attach, document_key, text_bytes, text_portions
+from stakegraph.llm.texts import Spans, Texts, lists, portions, sums
 from stakegraph.llm.window_network import Adam, WindowNetwork
 from stakegraph.plans.shipping import ship_package
+from stakegraph.plans.sized import Sized, save
 
 BATCH_TOKENS = 2048
-# Added to the count of every hash slot, so that unseen words have some probability.
+# A task adds up the words of this many portions before it hands their counts to Spark.
+PORTIONS_PER_COUNT = 16
+# Added to every count, so that unseen words have some probability.
 SMOOTHING = 0.01
+# The prior of a class without words, which keeps the network's weights finite.
+EMPTY_CLASS_PRIOR = 1e-12
 # What the network reads beyond either end of a document.
 PADDING = 0
+NOT_IN_HEAD = -1
 
 
 @dataclass(frozen=True)
@@ -36,10 +47,12 @@ class Training:
 
     An epoch goes through all documents in ``syncs`` disjoint shares. For each share, every task trains its own
     copy of the network on its documents, and the copies are then averaged by the tokens they have seen.
+
+    At most ``head_words`` words are broadcast beside those with an input of their own; the others are joined.
     """
 
     network: WindowNetwork = WindowNetwork()
-    hash_bits: int = 20
+    head_words: int = 1 << 20
     epochs: int = 1
     syncs: int = 3
     learning_rate: float = 0.01
@@ -48,7 +61,10 @@ class Training:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """By hash slot: the network's input number, the class, and the log-probability within the class."""
+    """By entry: the network's input number, the class, and a word's log-probability within the class.
+
+    An entry is one word, or several that have the same count and no input of their own.
+    """
 
     inputs: np.ndarray
     classes: np.ndarray
@@ -56,128 +72,278 @@ class Lexicon:
     class_log_priors: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, network: WindowNetwork) -> Lexicon:
-        """Cut the ranking into classes of like mass. Words too rare for an input of their own use their class's."""
-        # Unseen words rank among those seen once. In a class of their own, training would rule them out.
-        ranking = np.argsort(-np.maximum(counts, 1), kind="stable")
-        masses = counts + SMOOTHING
+    def from_counts(cls, counts: np.ndarray, network: WindowNetwork, sizes: np.ndarray | int = 1) -> Lexicon:
+        """Cut the ranking into classes of like mass. Words too rare for an input of their own use their class's.
+
+        Each entry stands for ``sizes`` words, each of which was seen ``counts`` times.
+        """
+        ranking = np.argsort(-counts, kind="stable")[: max(np.count_nonzero(counts), 1)]
+        masses = (counts + SMOOTHING) * sizes
         running = np.cumsum(masses[ranking])
         ends = [0]
         for left in range(network.classes, 1, -1):
             spent = running[ends[-1] - 1] if ends[-1] else 0
-            ends.append(max(np.searchsorted(running, spent + (running[-1] - spent) / left), ends[-1] + 1))
-        classes = np.empty(len(counts), np.int16)
-        classes[ranking] = np.repeat(np.arange(network.classes), np.diff(ends, append=len(counts)))
-        inputs = classes.astype(np.int32) + PADDING + 1
-        own_inputs = np.arange(PADDING + 1 + network.classes, network.inputs)
+            end = max(np.searchsorted(running, spent + (running[-1] - spent) / left), ends[-1] + 1)
+            ends.append(min(end, len(ranking)))
+        bands = np.repeat(np.arange(network.classes), np.diff(ends, append=len(ranking)))
+        # Unseen words join the rarest ones. In a class of their own, training would rule them out.
+        classes = np.full(len(counts), bands[-1], np.int16)
+        classes[ranking] = bands
+        inputs = classes.astype(np.min_scalar_type(network.inputs)) + PADDING + 1
+        own_inputs = _own_inputs(network)[: len(ranking)]
         inputs[ranking[: len(own_inputs)]] = own_inputs
-        class_masses = np.bincount(classes, masses)
-        log_shares = np.log(masses / class_masses[classes]).astype(np.float32)
-        return cls(inputs, classes, log_shares, np.log(class_masses / running[-1]))
+        class_masses = np.bincount(classes, masses, network.classes)
+        log_shares = np.log((counts + SMOOTHING) / class_masses[classes]).astype(np.float32)
+        return cls(inputs, classes, log_shares, np.log(np.maximum(class_masses / masses.sum(), EMPTY_CLASS_PRIOR)))
+
+    def classes_of(self, inputs: np.ndarray) -> np.ndarray:
+        by_input = np.zeros(int(self.inputs.max()) + 1, self.classes.dtype)
+        by_input[self.inputs] = self.classes
+        return by_input[inputs]
+
+
+@dataclass(frozen=True)
+class _Head:
+    """What every task knows: the lexicon, and the entries of the frequent ``words``, which are sorted.
+
+    The lexicon ends with one entry for each of ``counts``, which ascend from 0.
+    """
+
+    lexicon: Lexicon
+    words: np.ndarray
+    entries: np.ndarray
+    counts: np.ndarray
+
+    def entries_of_words(self, words: np.ndarray) -> np.ndarray:
+        distinct, repeats = np.unique(words, return_inverse=True)
+        places = np.searchsorted(self.words, distinct)
+        found = places < len(self.words)
+        found[found] = self.words[places[found]] == distinct[found]
+        entries = np.full(len(distinct), NOT_IN_HEAD)
+        entries[found] = self.entries[places[found]]
+        return entries[repeats]
+
+    def entries_of_counts(self, counts: np.ndarray) -> np.ndarray:
+        return len(self.lexicon.inputs) - len(self.counts) + np.searchsorted(self.counts, counts)
+
+    def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Encode the words of the head, and list the others with their places in the document."""
+        words, spans = _words(Texts.of(batch["text"]))
+        entries = self.entries_of_words(words)
+        known = entries != NOT_IN_HEAD
+        inputs, others = self.lexicon.inputs[entries] * known, np.flatnonzero(~known)
+        places = (others - spans.offsets[spans.owners[others]]).astype(np.int32)
+        tail = pa.StructArray.from_arrays([places, words[others]], ["place", "word"])
+        columns = {
+            "inputs": Texts(inputs.view(np.uint8), spans.offsets * inputs.itemsize).to_arrow(),
+            "log_share": sums(self.lexicon.log_shares[entries].astype(np.float64) * known, spans.offsets),
+            "tail": lists(tail, np.searchsorted(others, spans.offsets)),
+        }
+        return pa.record_batch({name: batch[name] for name in KEY} | columns)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """All words of a corpus: the broadcast head, and the ``word`` and ``count`` of the others."""
+
+    head: Broadcast[_Head]
+    tail: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame, network: WindowNetwork, head_words: int) -> Vocabulary:
+        ship_package(documents.sparkSession)
+        table = save(_word_counts(documents)).df
+        # A corpus of n tokens has fewer than sqrt(2n) different counts.
+        histogram = table.groupBy("count").agg(F.count("*").alias("words")).collect()
+        counts, sizes = np.array(sorted([(0, 1), *histogram]), np.int64).T
+        tail_count = int(counts[np.cumsum(sizes[::-1])[::-1] > head_words].max(initial=0))
+        frequent = table.where(F.col("count") > tail_count).toArrow()
+
+        own = table.orderBy(F.desc("count"), "word").take(len(_own_inputs(network)))
+        own_words, own_counts = np.array(own, np.int64).reshape(-1, 2).T
+        np.subtract.at(sizes, np.searchsorted(counts, own_counts), 1)
+        counts, sizes = counts[sizes > 0], sizes[sizes > 0]
+        lexicon = Lexicon.from_counts(np.append(own_counts, counts), network, np.append(np.ones(len(own)), sizes))
+
+        entries = np.append(np.arange(len(own)), len(own) + np.searchsorted(counts, frequent["count"].to_numpy()))
+        words, firsts = np.unique(np.append(own_words, frequent["word"].to_numpy()), return_index=True)
+        head = _Head(lexicon, words, entries[firsts].astype(np.int32), counts)
+        return cls(documents.sparkSession.sparkContext.broadcast(head), table.where(F.col("count") <= tail_count))
+
+    def encode(self, documents: DataFrame) -> Sized:
+        """Save each document's key and what the network needs of it, without shuffling any text.
+
+        ``inputs`` has a number for every token and ``log_share`` is their sum of log-probabilities within their
+        classes. Both leave out the words in ``tail``, which has the ``place`` and ``count`` of each.
+        """
+        head = self.head
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(head.value.encode, text_portions(batches))
+
+        schema = "id bigint, digest bigint, inputs binary, log_share double, tail array<struct<place:int,word:bigint>>"
+        texts = documents.select(*document_key(), text_bytes().alias("text"))
+        partial = save(texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
+        tails = (
+            partial.df.select("row", F.inline("tail"))
+            .join(self.tail.hint("shuffle_hash"), "word", "left")
+            .select("row", "place", F.coalesce("count", F.lit(0)).alias("count"))
+            # The join scatters a document's words, so gathering them before the shuffle would save nothing.
+            .repartition("row")
+            .groupBy("row")
+            .agg(F.collect_list(F.struct("place", "count")).alias("tail"))
+        )
+        encoded = save(partial.df.drop("tail").join(tails, "row", "left").drop("row"))
+        partial.discard()
+        return encoded
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
     network: WindowNetwork
-    lexicon: Lexicon
+    vocabulary: Vocabulary
     weights: np.ndarray
 
     @classmethod
     def fit(cls, documents: DataFrame, training: Training = Training()) -> MaskedLanguageModel:
-        """Count and train on all documents, repeated rows included. Without any words the model is uniform.
+        """Count and train on all documents, repeated rows included. All unseen words count as one further word.
 
-        The model has a fixed size. Its weights depend a little on how the documents are partitioned.
+        The counts stay in the session's shared folder. The weights depend a little on the partitioning.
         """
-        ship_package(documents.sparkSession)
-        texts, slots = documents.select(text_bytes().alias("text")), 1 << training.hash_bits
-
-        def count(portions: Iterator[Texts]) -> np.ndarray:
-            counts = np.zeros(slots)
-            for portion in portions:
-                np.add.at(counts, _words(portion, slots)[0], 1.0)
-            return counts
-
-        lexicon = Lexicon.from_counts(_sum_over_tasks(texts, count, slots), training.network)
-        weights = training.network.initial_weights(lexicon.class_log_priors, training.seed)
-        model = cls(training.network, lexicon, weights)
-        steps = training.epochs * training.syncs
-        for step in range(steps):
-            epoch, share = divmod(step, training.syncs)
-            lot = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "text"), F.lit(training.syncs))
-            learning_rate = training.learning_rate * (1 - step / steps)
-            model = model._trained(texts.where(lot == share), learning_rate, training.seed + step)
+        model, encoded = cls._fit(documents, training)
+        encoded.discard()
         return model
 
+    @classmethod
+    def fit_and_score(cls, documents: DataFrame, training: Training = Training()) -> DataFrame:
+        """Do what ``fit(documents).score(documents)`` does, but look the words up only once."""
+        model, encoded = cls._fit(documents, training)
+        return model._score(documents, encoded.df)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``log_likelihood`` (summed over all tokens, in nats) and ``pseudo_perplexity``.
 
         A null text or one without words has log-likelihood 0 and a null perplexity. Windows never reach into
         another document, so a score depends on the text alone.
         """
-        shared = documents.sparkSession.sparkContext.broadcast(self)
-        scored = annotate(documents, lambda texts: shared.value._score(texts), "n_tokens bigint, log_likelihood double")
+        return self._score(documents, self.vocabulary.encode(documents).df)
+
+    @classmethod
+    def _fit(cls, documents: DataFrame, training: Training) -> tuple[MaskedLanguageModel, Sized]:
+        vocabulary = Vocabulary.of(documents, training.network, training.head_words)
+        encoded = vocabulary.encode(documents)
+        weights = training.network.initial_weights(vocabulary.head.value.lexicon.class_log_priors, training.seed)
+        model = cls(training.network, vocabulary, weights)
+        steps = training.epochs * training.syncs
+        for step in range(steps):
+            epoch, share = divmod(step, training.syncs)
+            lot = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "digest"), F.lit(training.syncs))
+            learning_rate = training.learning_rate * (1 - step / steps)
+            model = model._trained(encoded.df.where(lot == share), learning_rate, training.seed + step)
+        return model, encoded
+
+    def _score(self, documents: DataFrame, encoded: DataFrame) -> DataFrame:
+        network, head, weights = self.network, self.vocabulary.head, self.weights
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for portion in _encoded_portions(batches):
+                tokens = _Tokens(portion, head.value, network)
+                of_classes = np.empty(len(tokens))
+                for start in range(0, len(tokens), BATCH_TOKENS):
+                    batch = slice(start, start + BATCH_TOKENS)
+                    of_classes[batch] = network.log_probabilities(weights, *tokens.examples(batch))
+                log_likelihood = tokens.log_shares + sums(of_classes, tokens.offsets)
+                columns = {"n_tokens": np.diff(tokens.offsets), "log_likelihood": log_likelihood}
+                yield pa.record_batch({name: portion[name] for name in KEY} | columns)
+
+        scores = encoded.mapInArrow(run, "id bigint, digest bigint, n_tokens bigint, log_likelihood double")
+        scored = attach(documents, scores.dropDuplicates(KEY))
         return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
-    def _score(self, texts: Texts) -> Columns:
-        tokens = _Tokens(texts, self)
-        log_probabilities = self.lexicon.log_shares[tokens.slots].astype(np.float64)
-        for start in range(0, len(tokens.slots), BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            log_probabilities[batch] += self.network.log_probabilities(self.weights, *tokens.examples(batch))
-        return {"n_tokens": tokens.spans.counts, "log_likelihood": sums(log_probabilities, tokens.spans.offsets)}
-
-    def _trained(self, texts: DataFrame, learning_rate: float, seed: int) -> MaskedLanguageModel:
-        shared = texts.sparkSession.sparkContext.broadcast(self)
-
-        def train(portions: Iterator[Texts]) -> np.ndarray:
-            model, random = shared.value, np.random.default_rng(seed)
-            optimiser, seen = Adam(model.weights, learning_rate), 0
-            for portion in portions:
-                tokens = _Tokens(portion, model)
-                order = random.permutation(len(tokens.slots))
+    def _trained(self, encoded: DataFrame, learning_rate: float, seed: int) -> MaskedLanguageModel:
+        network, head, weights = self.network, self.vocabulary.head, self.weights
+
+        def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            optimiser, random, seen = Adam(weights, learning_rate), np.random.default_rng(seed), 0
+            for portion in _encoded_portions(batches):
+                tokens = _Tokens(portion, head.value, network)
+                order = random.permutation(len(tokens))
                 for start in range(0, len(order), BATCH_TOKENS):
                     examples = tokens.examples(order[start : start + BATCH_TOKENS])
-                    optimiser.step(model.network.gradient(optimiser.weights, *examples))
+                    optimiser.step(network.gradient(optimiser.weights, *examples))
                 seen += len(order)
             return np.append(optimiser.weights, 1.0) * seen
 
-        totals = _sum_over_tasks(texts, train, len(self.weights) + 1)
-        shared.unpersist()
+        totals = _sum_over_tasks(encoded, train, len(weights) + 1)
         if not totals[-1]:
             return self
-        return MaskedLanguageModel(self.network, self.lexicon, (totals[:-1] / totals[-1]).astype(np.float32))
+        return replace(self, weights=(totals[:-1] / totals[-1]).astype(np.float32))
 
 
 class _Tokens:
-    """The words of a batch, with padding around each document so that no window crosses into the next."""
+    """The words of some encoded documents, with padding around each so that no window crosses into the next."""
+
+    def __init__(self, batch: pa.RecordBatch, head: _Head, network: WindowNetwork) -> None:
+        lexicon, packed, rows = head.lexicon, Texts.of(batch["inputs"]), np.arange(len(batch))
+        inputs = packed.data.copy().view(lexicon.inputs.dtype)
+        self.offsets = packed.offsets // inputs.itemsize
+
+        holders = np.repeat(rows, batch["tail"].value_lengths().fill_null(0).to_numpy())
+        places, counts = (field.to_numpy() for field in batch["tail"].flatten().flatten())
+        entries = head.entries_of_counts(counts)
+        inputs[self.offsets[holders] + places] = lexicon.inputs[entries]
+        self.log_shares = batch["log_share"].to_numpy() + np.bincount(holders, lexicon.log_shares[entries], len(rows))
 
-    def __init__(self, texts: Texts, model: MaskedLanguageModel) -> None:
-        self.slots, self.spans = _words(texts, len(model.lexicon.inputs))
-        radius = model.network.radius
-        self._offsets, self._targets = model.network.context_offsets, model.lexicon.classes[self.slots]
-        self._places = np.arange(len(self.slots)) + radius * (self.spans.owners + 1)
-        self._inputs = np.full(len(self.slots) + radius * (len(texts) + 1), PADDING)
-        self._inputs[self._places] = model.lexicon.inputs[self.slots]
+        self._context, self._targets = network.context_offsets, lexicon.classes_of(inputs)
+        self._places = np.arange(len(inputs)) + network.radius * np.repeat(rows + 1, np.diff(self.offsets))
+        self._inputs = np.full(len(inputs) + network.radius * (len(rows) + 1), PADDING)
+        self._inputs[self._places] = inputs
+
+    def __len__(self) -> int:
+        return len(self._places)
 
     def examples(self, tokens: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """Return the contexts and the classes of some tokens."""
-        return self._inputs.take(self._offsets[:, None] + self._places[tokens]).T, self._targets[tokens]
+        return self._inputs.take(self._context[:, None] + self._places[tokens]).T, self._targets[tokens]
+
+
+def _own_inputs(network: WindowNetwork) -> np.ndarray:
+    return np.arange(PADDING + 1 + network.classes, network.inputs)
 
 
-def _words(texts: Texts, slots: int) -> tuple[np.ndarray, Spans]:
+def _words(texts: Texts) -> tuple[np.ndarray, Spans]:
     spans = texts.runs(~texts.is_space())
-    return texts.hashes(spans.starts, spans.ends).view(np.int64) & slots - 1, spans
+    return texts.hashes(spans.starts, spans.ends).view(np.int64), spans
+
+
+def _word_counts(documents: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = (_words(Texts.of(batch["text"]))[0] for batch in text_portions(batches))
+        while gathered := list(islice(hashes, PORTIONS_PER_COUNT)):
+            words, counts = np.unique(np.concatenate(gathered), return_counts=True)
+            yield pa.record_batch({"word": words, "count": counts})
+
+    parts = documents.select(text_bytes().alias("text")).mapInArrow(run, "word bigint, count bigint")
+    return parts.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _encoded_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in portions(Texts.of(batch["inputs"]).lengths, PORTION_BYTES):
+            yield batch[rows]
 
 
-def _sum_over_tasks(texts: DataFrame, summarise: Callable[[Iterator[Texts]], np.ndarray], size: int) -> np.ndarray:
-    """Add up the vector that each task makes from its texts. Spark adds by position, so ``size`` rows come back."""
+def _sum_over_tasks(
+    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up the vector that each task makes from its rows. Spark adds by position, so ``size`` rows come back."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = summarise(Texts.of(batch["text"]) for batch in text_portions(batches))
+        vector = summarise(batches)
         positions = np.flatnonzero(vector)
         yield pa.record_batch({"position": positions, "value": vector[positions]})
 
-    parts = texts.mapInArrow(run, "position bigint, value double")
+    parts = rows.mapInArrow(run, "position bigint, value double")
     found = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(size)
     total[found["position"].to_numpy()] = found["value"].to_numpy()

@@ -24,8 +24,7 @@ ID_BYTES = 8
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked language model on the corpus, and score every document with it."""
-    documents = _documents(spark, data_dir)
-    scored = MaskedLanguageModel.fit(documents).score(documents)
+    scored = MaskedLanguageModel.fit_and_score(_documents(spark, data_dir))
     return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
 
 

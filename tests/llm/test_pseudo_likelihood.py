@@ -1,5 +1,7 @@
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stakegraph.llm import queries
 from stakegraph.llm.corpus import read_table
-from stakegraph.llm.pseudo_likelihood import Lexicon, MaskedLanguageModel, Training
+from stakegraph.llm.pseudo_likelihood import SMOOTHING, Lexicon, MaskedLanguageModel, Training
 from stakegraph.llm.window_network import WindowNetwork
 from tests.llm import samples
 
@@ -36,6 +38,34 @@ def test_probabilities_of_all_words_add_up_to_one():
     assert np.exp(of_classes + lexicon.log_shares).sum() == pytest.approx(1)
 
 
+def test_every_word_of_a_large_vocabulary_keeps_its_own_count(spark):
+    rows = [(row, " ".join(f"w{row}x{number}" for number in range(1000))) for row in range(1100)]
+    model = MaskedLanguageModel.fit(samples.documents(spark, rows), Training(epochs=0))
+    unseen = (-1, " ".join(f"new{number}" for number in range(1000)))
+    found = samples.by_id(model.score(samples.documents(spark, [rows[0], unseen])), "pseudo_perplexity")
+    assert found == pytest.approx({0: 1_100_000, -1: 1_100_000 * (1 + SMOOTHING) / SMOOTHING}, rel=1e-4)
+
+
+def test_joined_words_score_like_broadcast_words(spark):
+    rows = samples.with_odd_texts([(seed, samples.prose(seed)) for seed in range(50)])
+    documents = samples.documents(spark, rows)
+    counts = Counter(word for _, text in rows for word in samples.words_of(text))
+    total = counts.total() + SMOOTHING * (len(counts) + 1)
+    by_counts = {
+        doc_id: sum(math.log((counts[word] + SMOOTHING) / total) for word in samples.words_of(text))
+        for doc_id, text in rows
+    }
+    untrained = MaskedLanguageModel.fit_and_score(documents, Training(SMALL, head_words=100, epochs=0))
+    assert samples.by_id(untrained, "log_likelihood") == pytest.approx(by_counts, rel=1e-5)
+
+    def in_context(head_words):
+        model = MaskedLanguageModel.fit(documents, Training(SMALL, head_words=head_words, epochs=0))
+        model = replace(model, weights=random_weights(np.random.default_rng(2)))
+        return samples.by_id(model.score(documents), "log_likelihood")
+
+    assert in_context(0) == pytest.approx(in_context(len(counts)))
+
+
 def test_words_are_predicted_from_both_sides(spark):
     def pairs(seed):
         return " ".join(f"open{number} close{number}" for number in random.Random(seed).choices(range(8), k=200))
