@@ -3,7 +3,7 @@
 A text is read as a string of tokens. A k-mer of it is a closed syncmer if the smallest of its inner s-mers,
 by hash, is its first or its last. That depends on the k-mer alone, so a passage gives the same anchors
 wherever it stands, and there is one in every k - s consecutive k-mers, so no shared passage of 2k - s - 1
-tokens goes unseen.
+tokens goes unseen. With the defaults, ``likeness`` is sure to see a shared passage of 5 tokens.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ POSITION_BITS = 32
 POSITION_MASK = (1 << POSITION_BITS) - 1
 
 
-def fingerprint_documents(documents: DataFrame, k: int = 7, s: int = 2) -> DataFrame:
+def fingerprint_documents(documents: DataFrame, k: int = 4, s: int = 2) -> DataFrame:
     """Add ``anchors`` (see ``syncmer_anchors``) and ``fingerprint``, which has 16 hexadecimal digits for each.
 
     Each row is handled on its own and by its whole text alone, so equal texts have equal fingerprints.
@@ -29,7 +29,7 @@ def fingerprint_documents(documents: DataFrame, k: int = 7, s: int = 2) -> DataF
     return anchored.withColumn("fingerprint", F.array_join(digits, ""))
 
 
-def syncmer_anchors(text: Column, k: int = 7, s: int = 2) -> Column:
+def syncmer_anchors(text: Column, k: int = 4, s: int = 2) -> Column:
     """The closed syncmers of a text in order, each a bigint: 32 bits of the k-mer's hash, then its position.
 
     An edge that ties for the smallest s-mer counts. A text without a syncmer, as a short one can be, is one
@@ -60,25 +60,30 @@ def syncmer_anchors(text: Column, k: int = 7, s: int = 2) -> Column:
 def likeness(left: Column, right: Column) -> Column:
     """The share of two texts' anchors, from 0 to 1, that match in content and in position.
 
-    Position is the distance to the anchor before, which moving a passage leaves as it is. So a match is two
-    anchors in a row at the same spacing, or the same first anchor. Repeats within a text count once.
+    Each anchor counts once for its content and once for its position. Position is the distance to the anchor
+    before, which moving a passage leaves as it is; it matches for two anchors in a row at the same spacing, or
+    the same first anchor. Repeats within a text count once.
+
+    One shared anchor is enough, so texts that share 2k - s - 1 tokens in a row always score above 0. A shorter
+    passage may be missed.
     """
 
-    def dice(links: Column) -> Column:
-        return 2 * F.size(F.array_intersect(links[0], links[1])) / (F.size(links[0]) + F.size(links[1]))
+    def dice(traits: Column) -> Column:
+        return 2 * F.size(F.array_intersect(traits[0], traits[1])) / (F.size(traits[0]) + F.size(traits[1]))
 
-    return _with(F.array(_with(left, _links), _with(right, _links)), dice)
+    return _with(F.array(_with(left, _traits), _with(right, _traits)), dice)
 
 
-def _links(anchors: Column) -> Column:
-    """Hash each anchor together with the one before it and their distance."""
+def _traits(anchors: Column) -> Column:
+    """Each anchor's content alone, and hashed together with the anchor before it and their distance."""
 
     def link(anchor: Column, index: Column) -> Column:
         previous = F.get(anchors, index - 1)
         distance = anchor.bitwiseAND(POSITION_MASK) - previous.bitwiseAND(POSITION_MASK)
         return F.xxhash64(F.shiftright(anchor, POSITION_BITS), F.shiftright(previous, POSITION_BITS), distance)
 
-    return F.array_distinct(F.transform(anchors, link))
+    contents = F.transform(anchors, lambda anchor: F.shiftright(anchor, POSITION_BITS))
+    return F.array_union(contents, F.transform(anchors, link))
 
 
 def _window(values: Column, start: Column, width: int) -> list[Column]:

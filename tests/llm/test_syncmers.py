@@ -26,7 +26,7 @@ def brute_force(text, k, s):
     return anchors
 
 
-@pytest.mark.parametrize(("k", "s"), [(7, 2), (12, 3), (2, 1)])
+@pytest.mark.parametrize(("k", "s"), [(4, 2), (7, 2), (12, 3), (2, 1)])
 def test_anchors_match_brute_force_and_leave_no_long_gap(spark, k, s):
     texts = [samples.prose(0, 500), samples.prose(1, 40), "la " * 30, "to be or not " * 9]
     documents = samples.documents(spark, enumerate(texts))
@@ -43,6 +43,18 @@ def test_short_texts_are_one_anchor(spark):
     assert found[0] == found[1] and len(set(found.values())) == 3 and {len(digits) for digits in found.values()} == {16}
 
 
+@pytest.mark.parametrize(("shape", "length"), [((), 5), ((7, 2), 11)])
+def test_likeness_sees_every_passage_of_the_promised_length(spark, shape, length):
+    def text(case, own, before):
+        passage = [f"shared{case}x{number}" for number in range(length)]
+        return " ".join([own] * before + passage + [own] * length)
+
+    cases = [(text(case, "left", case % 3), text(case, "right", case % 7)) for case in range(200)]
+    pairs = spark.createDataFrame(cases, "one string, other string")
+    found = pairs.select(likeness(*(syncmer_anchors(F.col(name), *shape) for name in pairs.columns))).collect()
+    assert min(row[0] for row in found) > 0
+
+
 def test_likeness_follows_the_shared_part_wherever_it_stands(spark):
     first, second, third = (samples.prose(seed, 300) for seed in range(3))
     unspaced = "".join(chr(0x4E00 + number * number % 1009) for number in range(400))
