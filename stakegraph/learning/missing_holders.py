@@ -10,7 +10,8 @@ The model learns from what audits have found. Candidates come from six kinds of
 - ``regular``: one of the most active holders in the companies of the same site.
 
 A company or site passes on its few strongest leads of each kind, so the candidates grow only in proportion
-to the stakes, however large a hub or a site is. Among them, the score alone decides.
+to the stakes, however large a hub or a site is. The receiving company and its known holders take none of those
+places. Among the candidates, the score alone decides.
 """
 
 from __future__ import annotations
@@ -42,14 +43,17 @@ def suggest_missing_holdings(
     """Rank the likeliest unreported holders of each company that is held at most ``max_recorded``.
 
     ``disclosures`` are the lots that audits found missing. The model's quality is the part of the held-out
-    companies' findings that it suggests, beside that of naming a site's most active holders.
+    companies' findings that it suggests, beside that of naming a site's most active holders, and the part that
+    it cannot suggest because no lead made them a candidate (``never_candidate``).
     """
     stakes = save(consolidate_stakes(lots))
     findings = disclosures.where(USABLE_LOT).selectExpr("src", "dst", "true AS found").distinct()
     findings = save(lookup(findings, stakes, ["src", "dst"], "anti"), stakes)
-    recorded = summarize(stakes.df, ["dst"], in_share="sum(share)", short=f"sum(share) <= {as_share(max_recorded)}")
+    short = f"sum(share) <= {as_share(max_recorded)}"
+    recorded = summarize(stakes.df, ["dst"], in_share="sum(share)", short=short, holders="count(*)")
     wanted = lookup(recorded, findings.distinct("dst", "true AS audited"), ["dst"], "left").where("short OR audited")
-    candidates = _candidates(lots, stakes, companies, save(wanted, stakes), leads_per_kind)
+    wanted = save(wanted, stakes, most_holders="nvl(max(holders), 0)")
+    candidates = _candidates(lots, stakes, companies, wanted, leads_per_kind)
     labelled = save(lookup(candidates, findings, ["src", "dst"], "left").fillna(False, ["found"])).df
 
     examples = labelled.where("audited")
@@ -62,12 +66,14 @@ def suggest_missing_holdings(
 
 
 def _recall(held_out: DataFrame, findings: int, suggestions: int) -> DataFrame:
-    learned = _best(held_out, "score", suggestions).selectExpr("found", "true AS learned")
-    simple = _best(held_out, "regular", suggestions).selectExpr("found", "false AS learned")
-    return learned.union(simple).selectExpr(
+    learned = _best(held_out, "score", suggestions).selectExpr("found", "'learned' AS pick")
+    simple = _best(held_out, "regular", suggestions).selectExpr("found", "'simple' AS pick")
+    offered = held_out.selectExpr("found", "'offered' AS pick")
+    return union_all([learned, simple, offered]).selectExpr(
         f"{findings}L AS findings",
-        f"try_divide(count_if(found AND learned), {findings}) AS recall",
-        f"try_divide(count_if(found AND NOT learned), {findings}) AS regulars_recall",
+        f"try_divide(count_if(found AND pick = 'learned'), {findings}) AS recall",
+        f"try_divide(count_if(found AND pick = 'simple'), {findings}) AS regulars_recall",
+        f"1 - try_divide(count_if(found AND pick = 'offered'), {findings}) AS never_candidate",
     )
 
 
@@ -78,25 +84,31 @@ def _best(candidates: DataFrame, by: str, count: int) -> DataFrame:
 
 def _candidates(lots: DataFrame, stakes: Sized, companies: DataFrame, wanted: Sized, count: int) -> DataFrame:
     """One row per wanted ``dst`` and ``src`` that has a lead but no stake, with the strength of each lead."""
+    # Deep enough to leave ``count`` ties, even if a company and all its holders come first.
+    depth = count + 1 + wanted.totals["most_holders"]
+
+    def ranked(lead: str, ties: DataFrame, origin: str, candidate: str) -> DataFrame:
+        return _strongest(ties, origin, candidate, count, depth).selectExpr("*", f"'{lead}' AS lead")
+
     sizes = stakes.select("src", "dst", "double(share) AS weight").where("weight > 0")
-    owners = save(_strongest(sizes.df, "dst", "src", count), stakes)
-    holdings = save(_strongest(sizes.df, "src", "dst", count), stakes)
-    main_holders = owners.select("origin AS dst", "candidate", "strength")
+    owners = save(ranked("owner", sizes.df, "dst", "src"), stakes)
+    holdings = save(ranked("sister", sizes.df, "src", "dst"), stakes)
+    main_holders = owners.where(f"rank <= {count}").select("origin AS dst", "candidate", "strength")
     alongside = lookup(sizes, main_holders, ["dst"]).where("src <> candidate")
-    partners = _strongest(summarize(alongside, ["src", "candidate"], weight="sum(strength)"), "src", "candidate", count)
-    kinds = {"owner": owners.df, "sister": holdings.df, "partner": partners}
-    of_holders = save(union_all(leads.selectExpr("*", f"'{kind}' AS lead") for kind, leads in kinds.items()), stakes)
+    partners = ranked("partner", summarize(alongside, ["src", "candidate"], weight="sum(strength)"), "src", "candidate")
+    of_holders = save(union_all([owners.df, holdings.df, partners]), stakes)
+    subsidiaries = holdings.select("origin", "candidate", "rank", "strength", "ties", "'subsidiary' AS lead")
 
     homes = measure(companies.selectExpr("id AS dst", "site"))
     placed, at_site = (lookup(rows, homes, ["dst"], "left").fillna(UNASSIGNED, ["site"]) for rows in (stakes, wanted))
-    regulars = save(_strongest(summarize(placed, ["site", "src"], weight="count(*)"), "site", "src", count), stakes)
+    regulars = save(ranked("regular", summarize(placed, ["site", "src"], weight="count(*)"), "site", "src"), stakes)
 
-    known = lookup(sizes, wanted, ["dst"], "semi").withColumnRenamed("src", "origin")
+    known = lookup(sizes, wanted.select("dst", "holders"), ["dst"]).withColumnRenamed("src", "origin")
     unusable = lots.where(f"({USABLE_LOT}) IS NOT TRUE")
     leads = [
-        lookup(known, of_holders, ["origin"]).selectExpr("dst", "candidate", "lead", "weight * strength AS strength"),
-        lookup(at_site.withColumnRenamed("site", "origin"), regulars, ["origin"]).selectExpr("*", "'regular' AS lead"),
-        holdings.df.selectExpr("*", "origin AS dst", "'subsidiary' AS lead"),
+        _passed_on(known, of_holders, stakes, count),
+        _passed_on(at_site.selectExpr("*", "site AS origin", "1D AS weight").distinct(), regulars, stakes, count),
+        _passed_on(wanted.df.selectExpr("*", "dst AS origin", "1D AS weight"), subsidiaries, stakes, count),
         unusable.selectExpr("*", "src AS candidate", "'garbled' AS lead", "1D AS strength"),
     ]
     offered = union_all(lead.select("dst", "candidate", "lead", "strength") for lead in leads).where("candidate <> dst")
@@ -105,8 +117,22 @@ def _candidates(lots: DataFrame, stakes: Sized, companies: DataFrame, wanted: Si
     return lookup(lookup(strengths, wanted, ["dst"]), stakes, ["src", "dst"], "anti")
 
 
-def _strongest(ties: DataFrame, origin: str, candidate: str, count: int) -> DataFrame:
-    """Keep each origin's ties of greatest ``weight``, each with its part of their total as its ``strength``."""
-    best = _best(ties.selectExpr(f"{origin} AS dst", f"{candidate} AS src", "weight"), "weight", count)
-    strength = "weight / sum(weight) OVER (PARTITION BY dst) AS strength"
-    return best.selectExpr("dst AS origin", "src AS candidate", strength)
+def _passed_on(receivers: DataFrame, ties: Sized, stakes: Sized, count: int) -> DataFrame:
+    """Give each ``dst`` its origin's ``count`` strongest ties of each kind, other than itself and its holders."""
+    lengths = lookup(receivers, ties.where("rank = 1").select("origin", "lead", "ties"), ["origin"])
+    ranks = f"explode(sequence(1, int(least(ties, {count} + 1 + holders)))) AS rank"
+    places = lengths.selectExpr("dst", "origin", "lead", "weight", ranks)
+    on = ["origin", "lead", "rank"]
+    offered = lookup(places, ties.select(*on, "candidate AS src", "strength"), on)
+    unknown = lookup(offered.where("src <> dst"), stakes, ["src", "dst"], "anti")
+    place = "row_number() OVER (PARTITION BY dst, origin, lead ORDER BY rank) AS place"
+    passed = unknown.selectExpr("*", place).where(f"place <= {count}")
+    return passed.selectExpr("dst", "src AS candidate", "lead", "weight * strength AS strength")
+
+
+def _strongest(ties: DataFrame, origin: str, candidate: str, count: int, depth: int) -> DataFrame:
+    """Rank each origin's ``depth`` heaviest ties. ``strength`` is a tie's weight over that of the first ``count``."""
+    best = _best(ties.selectExpr(f"{origin} AS dst", f"{candidate} AS src", "weight"), "weight", depth)
+    strength = f"weight / sum(if(rank <= {count}, weight, 0)) OVER (PARTITION BY dst) AS strength"
+    length = "count(*) OVER (PARTITION BY dst) AS ties"
+    return best.selectExpr("dst AS origin", "src AS candidate", "rank", strength, length)

@@ -6,6 +6,7 @@ from statistics import mean, median
 
 import pytest
 
+from stakegraph.learning.missing_holders import suggest_missing_holdings
 from stakegraph.learning.missing_shares import learn_missing_shares
 from stakegraph.learning.unusual_groups import group_traits
 from stakegraph.operators.groups import CorporateGroups
@@ -41,6 +42,17 @@ def test_reported_quality(trained):
     assert shares.held_out_stakes >= 1000 and shares.mean_absolute_error < 0.7 * shares.median_guess_error
     holders = quality["suggest_missing_holdings"]
     assert holders.findings >= 200 and holders.recall > holders.regulars_recall + 0.25
+    assert 0 < holders.never_candidate <= 1 - holders.recall
+
+
+def test_known_holders_leave_the_places_to_other_leads(spark):
+    # The nine largest holdings of 1 are company 2 and eight of its holders.
+    known = [f"1,{holder},0.9 {holder},2,0.01" for holder in range(10, 18)]
+    sisters = [f"1,{sister},0.1" for sister in range(20, 28)]
+    lots = data.lots(spark, " ".join(["1,2,0.3", *known, *sisters]))
+    companies = data.table(spark, [(2, "north")], "id bigint, site string")
+    learned = suggest_missing_holdings(lots, companies, lots.limit(0), suggestions=20)
+    assert {row.holder for row in learned.predictions.where("company = 2").collect()} == set(range(20, 28))
 
 
 def test_estimated_shares_beat_the_median(trained):
