@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.plans.workspace import StepFolder, checkpoint_folder
@@ -38,7 +38,7 @@ STEP_SETTINGS = {
 
 @dataclass(frozen=True)
 class Sized:
-    """A DataFrame of flat columns with measured upper bounds on its size.
+    """A DataFrame with measured upper bounds on its size.
 
     ``totals`` has everything that was measured, and ``checkpoints`` counts the steps since the last
     written table. The methods give lazy views that keep the bounds.
@@ -147,8 +147,7 @@ class Pile:
 
 
 def _measures(df: DataFrame, flags: Sequence[str], totals: Mapping[str, str]) -> list[str]:
-    texts = [column.name for column in df.schema if isinstance(column.dataType, (StringType, BinaryType))]
-    row_bytes = " + ".join([f"{8 * (len(df.schema) + 1)}L", *(f"nvl(octet_length(`{name}`), 0)" for name in texts)])
+    row_bytes = _row_bytes(df.schema)
     return [
         "count(*) AS row_count",
         f"nvl(max({row_bytes}), 0) AS widest_row",
@@ -158,5 +157,23 @@ def _measures(df: DataFrame, flags: Sequence[str], totals: Mapping[str, str]) ->
     ]
 
 
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for a row's size in memory: eight bytes a field, and whatever does not fit into those."""
+    extras = (_extra_bytes(f"{prefix}`{column.name}`", column.dataType) for column in schema)
+    return " + ".join([f"{8 * (len(schema) + 1)}L", *filter(None, extras)])
+
+
+def _extra_bytes(value: str, kind: DataType) -> str | None:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"nvl(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return _row_bytes(kind, f"{value}.")
+    if not isinstance(kind, ArrayType):
+        return None
+    if each := _extra_bytes("element", kind.elementType):
+        return f"nvl(aggregate({value}, 0L, (bytes, element) -> bytes + 8 + {each}), 0)"
+    return f"8L * greatest(size({value}), 0)"
+
+
 def _sized(df: DataFrame, measured: Mapping[str, Any]) -> Sized:
     return Sized(df, measured["row_count"], measured["widest_row"], measured["total_bytes"], measured)

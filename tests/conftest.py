@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from stakegraph.plans import sized
 from stakegraph.plans.joins import BROADCAST_BYTES
 from stakegraph.session import build_session
 
@@ -33,3 +34,11 @@ def shuffling_spark(spark):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def step_rows(monkeypatch):
+    """The row counts of all steps that are saved during the test."""
+    counts, measured = [], sized._sized
+    monkeypatch.setattr(sized, "_sized", lambda df, totals: counts.append(totals["row_count"]) or measured(df, totals))
+    return counts

@@ -3,8 +3,6 @@
 import random
 from decimal import Decimal
 
-import pytest
-
 from stakegraph.operators import connectivity, control, evidence, filings, interest, timeline
 from stakegraph.operators.growth import grow, own_groups
 from stakegraph.operators.stakes import consolidate_stakes
@@ -17,14 +15,6 @@ PYRAMID_SIZE = 1023
 PYRAMID = " ".join(f"{company // 2},{company},0.6" for company in range(2, PYRAMID_SIZE + 1))
 
 
-@pytest.fixture
-def step_rows(monkeypatch):
-    """The row counts of all steps that are saved during the test."""
-    counts, measured = [], sized._sized
-    monkeypatch.setattr(sized, "_sized", lambda df, totals: counts.append(totals["row_count"]) or measured(df, totals))
-    return counts
-
-
 def stakes(spark, text):
     return consolidate_stakes(data.lots(spark, text))
 

@@ -84,6 +84,15 @@ def test_wide_rows_count_against_the_broadcast_limit(spark, capsys):
     assert "LeftSemi" in plan_of(lookup(rows, wide, ["key"], "left"), capsys)
 
 
+@pytest.mark.parametrize(
+    ("value", "least"),
+    [("sequence(1L, 1000L)", 8000), ("array_repeat(repeat('x', 100), 10)", 1000), ("struct(sequence(1, 50))", 400)],
+)
+def test_nested_values_count_with_their_content(spark, value, least):
+    measured = measure(spark.range(3).selectExpr(f"if(id > 0, {value}, NULL) AS nested"))
+    assert least < measured.widest_row < 1.2 * least and 2 * least < measured.bytes < 2.5 * least
+
+
 def test_windows_slice_a_hot_group(cluster_like):
     rows = skewed(cluster_like, 4, "time").where("key IS NOT NULL")
     groups = OrderedGroups(rows, ["key"], ["time"])
