@@ -54,6 +54,11 @@ def document_key(*also: str) -> list[Column]:
     return [identifier.alias("id"), F.xxhash64(identifier, whole_text(), *also).alias("digest")]
 
 
+def seeded_digest(seed: int) -> Column:
+    """A document's source of random draws: the hexadecimal SHA-256 of ``seed:doc_id``; a null id is left empty."""
+    return F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("bigint").cast("string")), 256)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     taken = {column.lower() for column in df.columns}
     while name in taken:

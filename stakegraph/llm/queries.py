@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from stakegraph.llm.byte_bpe import BytePairTokenizer
 from stakegraph.llm.corpus import on_all_cores, read_table, text_bytes
+from stakegraph.llm.fill_in_middle import FillInMiddle
+from stakegraph.llm.jaccard import jaccard_join
 from stakegraph.llm.licenses import labels_of, scan_licenses
 from stakegraph.llm.line_dedup import drop_common_lines
 from stakegraph.llm.mixing import mix_sources
 from stakegraph.llm.passage_dedup import remove_repeated_passages
 from stakegraph.llm.pseudo_likelihood import MaskedLanguageModel
 from stakegraph.llm.quality import judge_quality
+from stakegraph.llm.resampling import ImportanceModel, resample
 from stakegraph.llm.sharding import write_shards
 from stakegraph.llm.simhash import near_duplicate_groups
 from stakegraph.plans.workspace import output_folder
@@ -105,5 +108,31 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the documents that share nine tenths of their three-word shingles, and name each group by its first id."""
+    joined = jaccard_join(_documents(spark, data_dir), shingle_words=3, similarity=0.9)
+    return joined.groups().select("doc_id", "n_shingles", "component_id")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the folder's ``benchmark``, and draw and rank a quarter of them."""
+    documents = _documents(spark, data_dir)
+    model = ImportanceModel.fit(documents, read_table(spark, data_dir, "benchmark"))
+    return resample(documents, model).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents for infilling and restore them, with digests of both texts."""
+    return FillInMiddle().round_trip(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))

@@ -101,6 +101,21 @@ class Texts:
         data[is_content] = self.data[in_word]
         return Texts(data, offsets), spans
 
+    def pieces(self, in_word: np.ndarray, size: int) -> Iterator[tuple[Texts, np.ndarray]]:
+        """Cut the batch between words into one or more pieces of about ``size`` bytes, each with its marks.
+
+        Every piece has a part of every text, which is empty for most. Working piece by piece keeps the
+        arrays small, however long one text is.
+        """
+        start = 0
+        while True:
+            rest = in_word[start + size :]
+            gap = int(rest.argmin()) if len(rest) else 0
+            end = start + size + gap if len(rest) and not rest[gap] else len(in_word)
+            yield Texts(self.data[start:end], np.clip(self.offsets, start, end) - start), in_word[start:end]
+            if (start := end) == len(in_word):
+                return
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash the whole content of non-empty byte ranges to 64 bits, eight bytes at a time."""
         chunks = (ends - starts + 7) >> 3

@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -51,13 +52,26 @@ def labels(spark, rows):
     return spark.createDataFrame(pa.table(columns, pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})))
 
 
-def write_folder(folder, rows):
-    """Write a data folder with these documents and no labels."""
+def write_folder(folder, rows, benchmark=()):
+    """Write a data folder with these documents and benchmark texts, and no labels."""
+    pq.write_table(pa.table({"text": pa.array(benchmark, pa.string())}), folder / "benchmark.parquet")
     pq.write_table(arrow_documents(rows), folder / "documents.parquet")
     pq.write_table(pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table(), folder / "labels.parquet")
     return str(folder)
 
 
+def by_sql(folder, statement):
+    """Run a definition over a data folder, and return its rows in order."""
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    return sorted(connection.sql(statement).fetchall())
+
+
+def in_order(df):
+    return sorted(map(tuple, df.collect()))
+
+
 def sample_rows(data_root, scale="sf0.001"):
     table = pq.read_table(data_root / scale / "documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakegraph.llm.byte_bpe import BytePairTokenizer
+from stakegraph.llm.fill_in_middle import FillInMiddle
+from stakegraph.llm.jaccard import jaccard_join
 from stakegraph.llm.licenses import scan_licenses
 from stakegraph.llm.line_dedup import drop_common_lines
 from stakegraph.llm.mixing import Mixture, mix_sources
 from stakegraph.llm.passage_dedup import remove_repeated_passages
 from stakegraph.llm.pseudo_likelihood import MaskedLanguageModel
 from stakegraph.llm.quality import judge_quality
+from stakegraph.llm.resampling import ImportanceModel, resample
 from stakegraph.llm.sharding import write_shards
 from stakegraph.llm.simhash import near_duplicate_groups
 from stakegraph.llm.syncmers import fingerprint_documents
@@ -30,10 +33,15 @@ OPERATORS = {
     "sharding": lambda docs: write_shards(docs, new_folder(docs.sparkSession, "shards"), 3),
     "simhash": near_duplicate_groups,
     "fingerprints": fingerprint_documents,
+    "jaccard": lambda docs: jaccard_join(docs).groups(),
+    "resampling": lambda docs: resample(docs, ImportanceModel.fit(docs, docs.where("doc_id = 1")), percent=75),
+    "infilling": lambda docs: FillInMiddle().restore(FillInMiddle(percent=100).transform(docs)),
 }
 # Names that the operators use along the way, and names of their results.
 PASSING = ["id", "digest", "key_id", "annotation", "lines", "keep_runs", "draw", "record", "pool", "bucket", "a.b"]
+PASSING += ["set", "size", "tokens", "noise", "eligible"]
 REPLACED = ["N_TOKENS", "n_words", "kept", "removed_spans", "n_dropped", "labels", "slot", "fingerprint", "position"]
+REPLACED += ["class_id", "Component_Id", "rank", "weight", "form"]
 ROWS = samples.with_odd_texts(
     [(1, samples.prose(1), "web")] * 3
     + [(1, samples.prose(2)), (None, samples.prose(1)), (None, None), (None, None)]
