@@ -6,45 +6,59 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stakegraph.functions.grouping import summarize
 from stakegraph.operators.stakes import merge_stakes
-from stakegraph.plans.joins import lookup
+from stakegraph.plans.joins import can_broadcast, lookup
 from stakegraph.plans.sized import Pile, Sized, save
+from stakegraph.plans.workspace import scratch
+
+# One broadcast serves any number of lookups, so a small table is climbed this many times in each step.
+BROADCAST_CLIMBS = 3
 
 
 def chain_tops(parents: Sized, by: Sequence[str] = ()) -> Sized:
     """Turn one row per ``id`` and ``parent`` into one row per ``id`` and ``top``.
 
     The top is the first ancestor without a parent. A chain that runs into a cycle ends at the cycle's
-    smallest id, which is thereby its own top.
+    smallest id, which is thereby its own top. If the rows have a ``factor``, it is multiplied up the chain; that
+    means nothing for a chain that runs into a cycle.
 
-    Each step doubles the stretch of ancestors that a row has passed, and keeps the ``smallest`` id in
-    it. If the next stretch has the same smallest id, the chain has gone all the way round a cycle.
+    Each step at least doubles the stretch of ancestors that a row has passed, and keeps the ``smallest`` id
+    in it. If the next stretch has the same smallest id, the chain has gone all the way round a cycle.
     """
-    state = climbing = parents.select(*by, "id", "parent AS top", "parent AS smallest", "true AS climbing")
+    factor = [column for column in parents.df.columns if column == "factor"]
+    state = climbing = parents.select(*by, "id", "parent AS top", "parent AS smallest", "true AS climbing", *factor)
     while climbing.rows:
-        ahead = state.select(*by, "id AS top", "top AS next_top", "smallest AS next_smallest", "climbing AS goes_on")
-        climbed = lookup(climbing, ahead, [*by, "top"], "left").selectExpr(
-            *by,
-            "id",
-            "if(goes_on AND smallest = next_smallest, smallest, coalesce(next_top, top)) AS top",
-            "least(smallest, next_smallest) AS smallest",
-            "coalesce(goes_on AND smallest <> next_smallest, false) AS climbing",
-        )
-        previous, state = state, save(climbed.union(state.df.where("NOT climbing")), state, flags=["climbing"])
+        further = (f"{name} AS next_{name}" for name in ("top", "smallest", *factor))
+        ahead = state.select(*by, "id AS top", *further, "climbing AS goes_on")
+        for _ in range(BROADCAST_CLIMBS if can_broadcast(ahead) else 1):
+            climbing = climbing.narrowed(lookup(climbing, ahead, [*by, "top"], "left")).select(
+                *by,
+                "id",
+                """CASE WHEN NOT climbing THEN top
+                        WHEN goes_on AND smallest = next_smallest THEN smallest
+                        ELSE coalesce(next_top, top) END AS top""",
+                "least(smallest, next_smallest) AS smallest",
+                "(climbing AND goes_on AND smallest <> next_smallest) IS TRUE AS climbing",
+                *(f"if(climbing, {name} * coalesce(next_{name}, 1), {name}) AS {name}" for name in factor),
+            )
+        previous, state = state, save(climbing.df.union(state.df.where("NOT climbing")), state, flags=["climbing"])
         previous.discard()
         climbing = state.only("climbing")
-    return state.select(*by, "id", "top")
+    return state.select(*by, "id", "top", *factor)
 
 
-def ancestor_jumps(parents: Sized) -> Sized:
-    """Link each ``id``, as ``dst``, to its ancestors 1, 2, 4, 8... parents up, as ``src``."""
-    jumps, level, distance = Pile(), parents, 1
-    jumps.add(level.df)
-    # Fewer companies than the distance are left only once no chain or cycle is twice as long.
-    while level.rows > distance:
-        level, distance = _grandparents(level), 2 * distance
-        jumps.add(level.df)
-    return save(jumps.all().selectExpr("parent AS src", "id AS dst").distinct())
+def ancestor_jumps(parents: Sized, by: Sequence[str] = ()) -> Sized:
+    """Link each ``id``, as ``dst``, to its ancestors a ``length`` of 2, 4, 8... parents up, as ``src``."""
+    with scratch() as keep:
+        levels, level, length = Pile(), parents, 1
+        # Fewer companies than the length are left only once no chain or cycle is twice as long.
+        while length == 1 or level.rows > length:
+            level, length = _grandparents(level, by), 2 * length
+            levels.add(level.df.selectExpr(*by, "parent AS src", "id AS dst", f"{length} AS length"))
+        jumps = save(summarize(levels.all().where("src <> dst"), [*by, "src", "dst"], length="min(length)"))
+        keep(jumps.folder)
+    return jumps
 
 
 def totals_below(parents: Sized, stakes: Sized) -> Sized:
@@ -58,9 +72,9 @@ def totals_below(parents: Sized, stakes: Sized) -> Sized:
     return stakes
 
 
-def _grandparents(parents: Sized) -> Sized:
-    further = lookup(parents, parents.select("id AS parent", "parent AS ancestor"), ["parent"])
-    return save(further.selectExpr("id", "ancestor AS parent"), parents)
+def _grandparents(parents: Sized, by: Sequence[str] = ()) -> Sized:
+    further = lookup(parents, parents.select(*by, "id AS parent", "parent AS ancestor"), [*by, "parent"])
+    return save(further.selectExpr(*by, "id", "ancestor AS parent"), parents)
 
 
 def cycle_members(parents: Sized) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, as_share, majority, total
 from stakegraph.operators.chains import totals_below
-from stakegraph.operators.growth import MEMBER, SHORTCUT, grow, own_groups, reach
+from stakegraph.operators.growth import MEMBER, SHORTCUT, Ancestry, Growth, grow, own_groups, reach
 from stakegraph.operators.reduction import fold_chains
 from stakegraph.operators.stakes import company_set, majority_holdings, merge_stakes, triplets
 from stakegraph.plans.joins import fan_out, lookup
@@ -16,6 +16,8 @@ from stakegraph.plans.sized import Rows, Sized, frame, save, saved
 
 DEFAULT_SOURCE = 1
 DEFAULT_TARGET = 11
+# The search upwards from a target may find this many companies before the source's group takes a step at all.
+ANCESTRY_HEAD_START = 2_000
 
 OPEN = "open"
 # What the direct stakes alone say about a pair. A fact that is null is false.
@@ -77,8 +79,8 @@ def control_pairs(stakes: Rows, pairs: Rows, threshold: Threshold = HALF) -> Dat
     controllable = summarize(in_targets, ["dst AS target"], in_share="sum(share)").where(f"in_share > {limit}")
     undecided = lookup(distinct, distinct.narrowed(controllable), ["target"], "semi")
     asked = undecided.selectExpr("source AS controller", "target AS company")
-    positions = grow(own_groups(asked, "controller"), stakes, needed=limit, targets=asked, skip_chains=True)
-    found = positions.where(MEMBER).select("controller AS source", "company AS target", "true AS controls")
+    growth = Growth(own_groups(asked, "controller"), stakes, needed=limit, targets=asked, skip_chains=True)
+    found = growth.run().members().select("controller AS source", "company AS target", "true AS controls")
     return lookup(pairs, found, ["source", "target"], "left").select(
         *frame(pairs).columns, F.expr("coalesce(controls, source = target) AS controls")
     )
@@ -87,11 +89,23 @@ def control_pairs(stakes: Rows, pairs: Rows, threshold: Threshold = HALF) -> Dat
 def controls(
     stakes: Rows, source: int = DEFAULT_SOURCE, target: int = DEFAULT_TARGET, threshold: Threshold = HALF
 ) -> DataFrame:
-    """Return one row: whether ``source`` controls ``target``, and its group's ``pooled_share`` in it."""
+    """Return one row: whether ``source`` controls ``target``, and its group's ``pooled_share`` in it.
+
+    Only the stakes in the target and its ancestors matter, so those are sought first and the group grows within
+    them. Where they are many, the two searches take turns by size, and the question costs about as much as the
+    smaller of the target's ancestry and the source's group.
+    """
     stakes = saved(stakes)
-    seed = stakes.df.sparkSession.sql("SELECT bigint(:source) AS id", {"source": source})
-    positions = grow(own_groups(seed), stakes, needed=majority(threshold), skip_chains=True)
-    return positions.df.where(F.col("company") == target).select(
+    question = one_pair(stakes.df.sparkSession, source, target)
+    beyond_source = f"company = {source:d}L AND {source != target}"
+    ancestry = Ancestry(question.selectExpr("target AS company"), stakes, dead_end=beyond_source)
+    growth = Growth(own_groups(question, "source"), stakes, needed=majority(threshold), skip_chains=True)
+    while not (ancestry.done or growth.done):
+        (ancestry if ancestry.state.rows <= ANCESTRY_HEAD_START + growth.state.rows else growth).step()
+    ancestry.release()
+    if not growth.done:
+        growth.use(save(ancestry.stakes(), stakes))
+    return growth.run().positions().df.where(F.col("company") == target).select(
         F.lit(source).cast("bigint").alias("source"),
         F.lit(target).cast("bigint").alias("target"),
         F.expr(f"count_if({MEMBER}) > 0 AS controls"),
@@ -101,8 +115,8 @@ def controls(
 
 def controlled_companies(stakes: Rows, controllers: DataFrame, threshold: Threshold = HALF) -> DataFrame:
     """List the other companies in the group of each ``id``, with the ``round`` in which they joined it."""
-    positions = grow(own_groups(controllers), saved(stakes), needed=majority(threshold))
-    return positions.df.where("round > 0").select("controller", "company", "round")
+    growth = Growth(own_groups(controllers), saved(stakes), needed=majority(threshold))
+    return growth.run().members().df.where("round > 0")
 
 
 def minority_positions(stakes: Rows, controllers: DataFrame, threshold: Threshold = HALF) -> DataFrame:
@@ -123,9 +137,9 @@ def control_closure(stakes: Rows) -> DataFrame:
     stakes = saved(stakes)
     seeds = own_groups(majority_holdings(stakes.df), "src").selectExpr("*", "explode(array(true, false)) AS pooling")
     usable = f"pooling OR share > {HALF} OR {SHORTCUT}"
-    positions = grow(seeds, stakes, ["controller", "pooling"], adjust=lambda new: new.where(usable), skip_chains=True)
+    growth = Growth(seeds, stakes, ["controller", "pooling"], adjust=lambda new: new.where(usable), skip_chains=True)
     basis = "CASE WHEN min(round) = 1 THEN 'direct' WHEN bool_and(pooling) THEN 'pooled' ELSE 'chain' END"
-    return summarize(positions.df.where("round > 0"), ["controller", "company"], basis=basis)
+    return summarize(growth.run().members().df.where("round > 0"), ["controller", "company"], basis=basis)
 
 
 def controllers_of(stakes: Rows, companies: DataFrame) -> DataFrame:

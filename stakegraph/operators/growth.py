@@ -3,104 +3,208 @@
 A company's *group* is the smallest set that contains it and every company in which the set's members
 together hold a majority. Shares are never multiplied along a path, and exactly half is not control.
 
-The state is one row per group and company that the group has a stake in, keyed by both, so a group of
-any size is spread over the whole cluster. Each member's stakes are read once, in the step after it
-joined. Groups only grow, so the loop ends by itself and needs no limit on the depth.
+A *position* is one row per group and company that the group has a stake in, keyed by both, so a group of
+any size is spread over the whole cluster. Each member's stakes are read once, in the step after it joined,
+and that step appends new versions of just the positions that they change. Groups only grow, so the loop
+ends by itself and needs no limit on the depth.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from decimal import Decimal
-from functools import cache
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, as_share
+from stakegraph.operators.cascade import Cascade
 from stakegraph.operators.chains import ancestor_jumps
 from stakegraph.operators.stakes import majority_holdings
-from stakegraph.plans.frontier import StoredLinks, search
+from stakegraph.plans import frontier
+from stakegraph.plans.frontier import Search, StoredLinks
+from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import Sized, save
+from stakegraph.plans.workspace import scratch
 
+OWN = ("controller",)
 MEMBER = "round IS NOT NULL"
 # A link without a share stands for a whole chain of majorities: it needs nothing, and adds nothing.
 SHORTCUT = "share IS NULL"
+# A position only ever improves, so these give its latest version.
+LATEST = {"pooled": "max(pooled)", "holders": "max(holders)", "round": "min(round)"}
 
 
-def grow(
-    seeds: DataFrame,
-    stakes: Sized | StoredLinks,
-    scope: Sequence[str] = ("controller",),
-    *,
-    needed: Decimal | str = HALF,
-    adjust: Callable[[DataFrame], DataFrame] | None = None,
-    targets: DataFrame | None = None,
-    skip_chains: bool = False,
-) -> Sized:
-    """Return the positions of each group: ``company``, ``pooled``, ``holders`` and ``round``.
-
-    ``seeds`` names each group, by its ``scope`` columns, and its first members, as ``company``. Their
-    ``round`` is 0. Any other company's is the first in which earlier members hold more of it than is
+class Growth(Search):
+    """``seeds`` names each group, by its ``scope`` columns, and its first members, as ``company``.
+
+    Their ``round`` is 0. Any other company's is the first in which earlier members hold more of it than is
     ``needed``, and null if they never do.
 
     ``needed`` is a number or SQL over the scope and stake columns; the lowest value that a company's
     stakes give applies, and null bars it. ``adjust`` may filter or extend each step's rows of these columns.
     With ``targets``, shaped like ``seeds``, a group may stop growing once it contains all of its own.
 
-    A step adds one layer of ownership. With ``skip_chains``, for which ``needed`` must be a number, a deep
-    group crosses chains of majorities in logarithmically many steps. Layers are then not counted, at any
+    A step adds one layer of ownership. If ``needed`` is a number and nothing is adjusted, a deep group goes on
+    as a ``Cascade``, which crosses chains of majorities in logarithmically many steps and keeps the rounds exact.
+    ``skip_chains``, for which ``needed`` must be a number, does so more cheaply by not counting layers at any
     depth: ``round`` is 1 for what the first members control by their own stakes, and 2 for the rest.
     """
-    keys = [*scope, "company"]
-    joins_now = "min(round) IS NULL AND sum(pooled) > min(needed)"
-    totals = {
-        "pooled": as_share("sum(pooled)"),
-        "holders": "sum(holders)",
-        "needed": "min(needed)",
-        "round": f"if({joins_now}, max(next_round), min(round))",
-        "fresh": joins_now,
-    }
-    start = _opening_rows(seeds, keys, needed=-1, awaited=False)
-    if targets is not None:
-        start = start.union(_opening_rows(targets, keys, needed=1, awaited=True))
-        totals["awaited"] = f"bool_or(awaited) AND NOT ({joins_now})"
-    awaited = "false AS awaited" if targets is None else "awaited"
-
-    def advance(positions: DataFrame, new_stakes: DataFrame) -> DataFrame:
-        held = positions.selectExpr(*keys, "pooled", "holders", "needed", "round", "0 AS next_round", awaited)
-        added = (adjust(new_stakes) if adjust else new_stakes).selectExpr(
-            *scope,
+
+    carry = ("round",)
+
+    def __init__(
+        self,
+        seeds: DataFrame,
+        stakes: Sized | StoredLinks,
+        scope: Sequence[str] = OWN,
+        *,
+        needed: Decimal | str = HALF,
+        adjust: Callable[[DataFrame], DataFrame] | None = None,
+        targets: DataFrame | None = None,
+        skip_chains: bool = False,
+    ) -> None:
+        self._needed, self._adjust, self._skip_chains = needed, adjust, skip_chains
+        start = _opening(seeds, targets, [*scope, "company"]).withColumnRenamed("is_seed", "fresh")
+        no_stake_yet = f"{as_share(0)} AS pooled", "0L AS holders", f"{as_share('NULL')} AS needed"
+        super().__init__(start.selectExpr("*", *no_stake_yet, "if(fresh, 0, NULL) AS round"), stakes, scope)
+
+    def members(self) -> Sized:
+        """Return each group's members so far, as ``company``, with their ``round``."""
+        return self.ever_fresh.select(*self.keys, "round")
+
+    def positions(self) -> Sized:
+        """Return each group's positions so far: ``company``, ``pooled``, ``holders`` and ``round``."""
+        return self.state.whole.summarize(self.keys, **LATEST)
+
+    def run(self, most_steps: float = math.inf) -> Self:
+        is_plain = isinstance(self._needed, Decimal) and self._adjust is None and isinstance(self.links, Sized)
+        if is_plain and not self._skip_chains and most_steps == math.inf:
+            if not super().run(frontier.DEEP_STEPS).done:
+                self._finish_as_cascade()
+        return super().run(most_steps)
+
+    def advance(self, known: DataFrame, joined: DataFrame) -> DataFrame:
+        added = (self._adjust(joined) if self._adjust else joined).selectExpr(
+            *self.scope,
             "dst AS company",
-            f"{as_share('coalesce(share, 0)')} AS pooled",
-            f"if({SHORTCUT}, 0L, 1L) AS holders",
-            f"{as_share(f'if({SHORTCUT}, -1, {needed})')} AS needed",
-            "int(NULL) AS round",
-            f"{'least(round + 1, 2)' if skip_chains else 'round + 1'} AS next_round",
-            "false AS awaited",
+            f"{as_share('coalesce(share, 0)')} AS share",
+            f"if({SHORTCUT}, 0L, 1L) AS stakes",
+            f"{as_share(f'if({SHORTCUT}, -1, {self._needed})')} AS needed",
+            f"{'least(round + 1, 2)' if self._skip_chains else 'round + 1'} AS next_round",
         )
-        return summarize(held.union(added), keys, **totals)
+        pooled = as_share("coalesce(max(pooled), 0) + sum(share)")
+        joins_now = f"(min(round) IS NULL AND {pooled} > min(needed)) IS TRUE"
+        totals = {
+            "fresh": joins_now,
+            "pooled": pooled,
+            "holders": "coalesce(max(holders), 0) + sum(stakes)",
+            "needed": "min(needed)",
+            "round": f"if({joins_now}, max(next_round), min(round))",
+        }
+        if self._awaits:
+            totals["awaited"] = f"if({joins_now}, -coalesce(sum(awaited), 0), 0)"
+        positions = summarize(added.unionByName(known, allowMissingColumns=True), self.keys, **totals)
+        return positions.where("holders IS NOT NULL")
+
+    def shortcuts(self) -> Sized | None:
+        return self._chain_jumps() if self._skip_chains else None
+
+    def _chain_jumps(self) -> Sized:
+        by = [column for column in self.scope if column in self.links.df.columns]
+        majorities = majority_holdings(self.links.df, self._needed)
+        return ancestor_jumps(save(summarize(majorities, [*by, "dst AS id"], parent="min(src)")), by)
+
+    def _finish_as_cascade(self) -> None:
+        """Let the groups that still grow run to their end, and record their final positions."""
+        with scratch() as keep:
+            growing = self.frontier.distinct(*self.scope)
+            members = lookup(self.members(), growing, self.scope, "semi") if self.scope else self.members().df
+            links = self.links.select("*", "1 AS cause", "share AS weight", f"{self._needed} AS needed")
+            outcome = Cascade(members, links, self._chain_jumps(), self.scope).run().outcome()
+            positions = outcome.df.selectExpr(
+                *self.keys,
+                f"(round > {self.steps}) IS TRUE AS fresh",
+                f"{as_share('weight')} AS pooled",
+                "links AS holders",
+                f"{as_share(self._needed)} AS needed",
+                "round",
+                *(["0L AS awaited"] if self._awaits else []),
+            )
+            final = self._save(positions, outcome)
+            keep(final.folder)
+        self._record(final)
+        self._awaited = 0
+
+
+class Reach(Search):
+    """Finds every ``company`` that each search reaches along ``links``, with the fewest ``hops``.
+
+    ``seeds`` and ``targets`` are as for ``Growth``. A search records, but does not pass, the companies for which the
+    SQL condition ``dead_end`` holds. A step writes only the companies that it is the first to reach.
+    """
+
+    carry = ("hops",)
+
+    def __init__(
+        self,
+        seeds: DataFrame,
+        links: Sized,
+        scope: Sequence[str] = (),
+        *,
+        targets: DataFrame | None = None,
+        dead_end: str = "false",
+    ) -> None:
+        self._dead_end = dead_end
+        start = _opening(seeds, targets, [*scope, "company"])
+        start = start.selectExpr("*", "if(is_seed, 0, NULL) AS hops", f"is_seed AND NOT ({dead_end}) AS fresh")
+        super().__init__(start.drop("is_seed"), links, scope)
+
+    def companies(self) -> Sized:
+        return self.state.whole.where("hops IS NOT NULL").select(*self.keys, "hops")
+
+    def advance(self, known: DataFrame, joined: DataFrame) -> DataFrame:
+        arrivals = joined.selectExpr(*self.scope, "dst AS company", "hops + 1 AS arrival")
+        totals = {"hops": "if(min(hops) IS NULL, min(arrival), NULL)", "fresh": f"NOT ({self._dead_end})"}
+        if self._awaits:
+            totals["awaited"] = "-coalesce(sum(awaited), 0)"
+        visits = summarize(arrivals.unionByName(known, allowMissingColumns=True), self.keys, **totals)
+        return visits.where("hops IS NOT NULL")
+
+
+class Ancestry(Reach):
+    """Finds the companies at or above some ``company`` values, whose stakes are all that control of these rests on.
+
+    A deep search jumps along the chains of largest holders, so it does not count ``hops``.
+    """
 
-    @cache
-    def shortcuts() -> Sized:
-        return ancestor_jumps(save(summarize(majority_holdings(stakes.df, needed), ["dst AS id"], parent="min(src)")))
+    def __init__(self, companies: DataFrame, stakes: Sized, dead_end: str = "false") -> None:
+        self._stakes = stakes
+        super().__init__(companies, stakes.select("dst AS src", "src AS dst"), dead_end=dead_end)
 
-    opening = summarize(start, keys, **totals)
-    positions = search(opening, stakes, scope, ["round"], advance, shortcuts if skip_chains else None)
-    return positions.select(*keys, "pooled", "holders", "round")
+    def stakes(self) -> DataFrame:
+        """Return the stakes in the companies found."""
+        return lookup(self._stakes, self.companies().select("company AS dst"), ["dst"], "semi")
 
+    def shortcuts(self) -> Sized:
+        parents = save(summarize(self._stakes.df, ["dst AS id"], parent="max_by(src, share)"))
+        return ancestor_jumps(parents).select("dst AS src", "src AS dst")
 
-def _opening_rows(companies: DataFrame, keys: Sequence[str], needed: int, awaited: bool) -> DataFrame:
-    """Positions without any stake yet; one that needs less than nothing is a member at once."""
-    return companies.selectExpr(
-        *keys,
-        f"{as_share(0)} AS pooled",
-        "0L AS holders",
-        f"{as_share(needed)} AS needed",
-        "int(NULL) AS round",
-        "0 AS next_round",
-        f"{awaited} AS awaited",
-    )
+
+def grow(seeds: DataFrame, stakes: Sized | StoredLinks, scope: Sequence[str] = OWN, **options: Any) -> Sized:
+    """Run a ``Growth`` to its end, and save its positions."""
+    growth = Growth(seeds, stakes, scope, **options).run()
+    positions = growth.positions()
+    positions = save(positions.df, positions)
+    growth.state.discard()
+    return positions
+
+
+def reach(seeds: DataFrame, links: Sized, scope: Sequence[str] = (), **options: Any) -> Sized:
+    """Run a ``Reach`` to its end, and return its companies."""
+    return Reach(seeds, links, scope, **options).run().companies()
 
 
 def own_groups(companies: DataFrame, column: str = "id") -> DataFrame:
@@ -108,29 +212,10 @@ def own_groups(companies: DataFrame, column: str = "id") -> DataFrame:
     return companies.selectExpr(f"{column} AS controller", f"{column} AS company").where("company IS NOT NULL")
 
 
-def reach(
-    seeds: DataFrame,
-    links: Sized,
-    scope: Sequence[str] = (),
-    *,
-    targets: DataFrame | None = None,
-    dead_end: str = "false",
-) -> Sized:
-    """Return every ``company`` that each search reaches along ``links``, with the fewest ``hops``.
-
-    ``seeds`` and ``targets`` are as for ``grow``. A search records, but does not pass, the companies for
-    which the SQL condition ``dead_end`` holds.
-    """
-    keys = [*scope, "company"]
-    totals = {"hops": "min(hops)", "fresh": f"min(hops) IS NOT NULL AND NOT bool_or(seen) AND NOT ({dead_end})"}
-    start = seeds.selectExpr(*keys, "0 AS hops", "false AS seen")
-    if targets is not None:
-        start = start.union(targets.selectExpr(*keys, "NULL AS hops", "false AS seen"))
-        totals["awaited"] = "min(hops) IS NULL"
-
-    def advance(known: DataFrame, followed: DataFrame) -> DataFrame:
-        earlier = known.selectExpr(*keys, "hops", "hops IS NOT NULL AS seen")
-        arrivals = followed.selectExpr(*scope, "dst AS company", "hops + 1 AS hops", "false AS seen")
-        return summarize(earlier.union(arrivals), keys, **totals)
-
-    return search(summarize(start, keys, **totals), links, scope, ["hops"], advance).where("hops IS NOT NULL")
+def _opening(seeds: DataFrame, targets: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """One row per seed and target; a target that is no seed is ``awaited`` once."""
+    seeds = seeds.selectExpr(*keys, "true AS is_seed")
+    if targets is None:
+        return seeds.distinct()
+    named = seeds.union(targets.selectExpr(*keys, "false"))
+    return summarize(named, keys, is_seed="any(is_seed)", awaited="if(any(is_seed), 0L, 1L)")

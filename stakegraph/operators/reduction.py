@@ -3,6 +3,9 @@
 *Pruning* removes, all at once, the unprotected companies that cannot pass control on. *Contracting*
 folds every company that has a parent into the top of its parent chain, which inherits its stakes
 unscaled. A *reduction* prunes until nothing is removable, contracts once, and starts over.
+
+Where only the outcome is wanted, a ``Reducer`` finds it. Audits and exports, which show the whole graph at
+every step, go from ``Stage`` to ``Stage``.
 """
 
 from __future__ import annotations
@@ -11,27 +14,24 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
-from itertools import count
 
 from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.functions.shares import HALF, Threshold, as_share, majority, total
+from stakegraph.functions.shares import HALF, Threshold, majority
 from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.marks import assess_companies
+from stakegraph.operators.reducer import LONG_PRUNING, Reducer
 from stakegraph.operators.stakes import induced_subgraph, merge_stakes, triplets, without_companies
-from stakegraph.plans.frontier import search
+from stakegraph.operators.unravelling import pruning_rounds
 from stakegraph.plans.joins import can_broadcast, lookup
 from stakegraph.plans.sized import TASK_ROWS, Pile, Rows, Sized, save, saved, union_all
 
 PRUNE = "prune"
 CONTRACT = "contract"
-# Once this fraction of the companies is protected, the stakes among them are set aside until the end.
-MOSTLY_PROTECTED = 0.7
-# Pruning that goes on for this many steps is taken to be unravelling long chains.
-LONG_PRUNING = 20
-# A large graph is no longer assessed at every step once it has this many companies for each removable one.
-THIN_PRUNING = 20
+SIZES = ("companies", "stakes")
+# The step in which a stake or company goes that outlasts the pruning.
+NEVER = 2**31 - 1
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +41,9 @@ class Stage:
     """The graph at one point of a reduction, with the ``phase`` that led here and what it ``removed``.
 
     Each stage saves its assessed ``companies``. Its ``stakes`` are a filter on the ``saved_stakes``, which
-    are only written again when a step has changed or halved them.
+    are only written again when a step has changed or halved them. ``number`` counts the steps so far, and each
+    removed company has its own ``step``. A stage that has made several at once also lists the
+    ``departures``: the step in which each company and stake went.
     """
 
     stakes: DataFrame
@@ -51,6 +53,8 @@ class Stage:
     saved_stakes: Sized
     phase: str | None = None
     removed: DataFrame | None = None
+    number: int = 0
+    departures: DataFrame | None = None
 
     @classmethod
     def of(
@@ -77,6 +81,18 @@ class Stage:
         moved = inherited.selectExpr(*self.by, "coalesce(top, src) AS src", "dst", "share")
         return merge_stakes(moved.where("src <> dst"), self.by)
 
+    def sizes_between(self, by: Sequence[str]) -> list[DataFrame]:
+        """Count what was left after each of the steps, if any, that were made on the way to this stage.
+
+        The running total is over one row per graph and step.
+        """
+        if self.departures is None:
+            return []
+        counts = {"companies": "count_if(is_company)", "stakes": "count_if(NOT is_company)"}
+        left = (f"sum({name}) OVER ({_per_graph(by)} ORDER BY step DESC) - {name} AS {name}" for name in SIZES)
+        sizes = summarize(self.departures, [*by, "step"], **counts).selectExpr(*by, "step", *left)
+        return [sizes.where(f"step < {self.number}")]
+
     def prune(self) -> Stage:
         stakes, base = self.pruned_stakes(), self.saved_stakes
         halved = base.rows > max(2 * self.companies.totals["stakes_in_kept"], TASK_ROWS)
@@ -85,41 +101,25 @@ class Stage:
             stakes = base.df
         return self._next(PRUNE, self.companies.only("removable"), stakes, base)
 
-    def prune_chains(self) -> Stage:
-        """Prune, and take along the whole chains that would then unravel by one link per step.
-
-        A company goes once its parent has gone, or the only company that it holds.
-        """
-        key = [*self.by, "id"]
-        removable, exposed = self.companies.only("removable"), self.companies.where("kept AND NOT protected")
-        holders = summarize(self.stakes, [*self.by, "src AS id"], parent="min(dst)", holdings="count(*)")
-        sole_holders = save(lookup(holders.where("holdings = 1"), exposed, key, "semi"), exposed)
-        ends = removable.select(*self.by, "id AS top")
-        chains = [
-            lookup(chain_tops(dependants, self.by), ends, [*self.by, "top"], "semi").select(*key)
-            for dependants in (exposed.where("foldable"), sole_holders)
-        ]
-        return self._without(save(union_all([removable.df.select(*key), *chains]).distinct()))
-
-    def prune_outwards(self, passes: int) -> Stage:
-        """Prune up to so many times, passing each removal on to the totals of its neighbours alone."""
-        key, made = [*self.by, "company"], count(1)
-        both_ways = f"stack(2, src, dst, share, 0L, dst, src, {as_share(0)}, 1L) AS (src, dst, share, holdings)"
-        protected = self.companies.only("protected").select(*self.by, "id AS dst")
-        links = save(lookup(self.stakes.selectExpr(*self.by, both_ways), protected, [*self.by, "dst"], "anti"))
-
-        def add_up(entries: DataFrame) -> DataFrame:
-            gone = f"(sum(share) <= {self.threshold} OR sum(holdings) = 0)"
-            fresh = f"{gone} AND NOT any(gone) AND {next(made) < passes}"
-            return summarize(entries, key, share=total("share"), holdings="sum(holdings)", gone=gone, fresh=fresh)
-
-        def advance(known: DataFrame, lost: DataFrame) -> DataFrame:
-            return add_up(known.drop("fresh").union(lost.selectExpr(*self.by, "dst", "-share", "-holdings", "false")))
-
-        start = add_up(links.df.selectExpr(*self.by, "dst AS company", "share", "holdings", "false AS gone"))
-        totals = search(start, links, self.by, [], advance)
-        links.discard()
-        return self._without(save(totals.df.where("gone").selectExpr(*self.by, "company AS id")))
+    def unravel(self) -> Stage:
+        """Make all the passes of pruning that are due, and tell afterwards what each of them did."""
+        stakes, protected = save(self.stakes, self.companies), self.companies.only("protected").df
+        rounds = pruning_rounds(stakes, protected, self.by, self.threshold)
+        # A stake goes with the first of its companies, and a company is there until its last stake goes.
+        goes = f"coalesce({self.number} + least(src_round, dst_round), {NEVER}) AS step"
+        timed = triplets(stakes, rounds, self.by).selectExpr(*self.by, "src", "dst", "share", goes)
+        timed = save(timed, stakes, last_step=f"max(nullif(step, {NEVER}))")
+        ends = timed.df.selectExpr(*self.by, "explode(array(src, dst)) AS id", "step")
+        lasting = summarize(ends, [*self.by, "id"], step="max(step)")
+        removed = lookup(self.companies.narrowed(lasting), rounds, [*self.by, "id"])
+        of_companies = lasting.selectExpr(*self.by, "step", "true AS is_company")
+        base = save(timed.df.where(f"step = {NEVER}").drop("step"), timed)
+        return replace(
+            self._next(PRUNE, rounds, base.df, base),
+            removed=removed.where(f"step = {self.number} + round").select(*self.by, "step", "id"),
+            number=timed.totals["last_step"],
+            departures=of_companies.union(timed.df.selectExpr(*self.by, "step", "false")),
+        )
 
     def contract(self) -> Stage:
         folded = self.tops().where("id <> top")
@@ -134,24 +134,13 @@ class Stage:
             return self.contract()
         return None
 
-    def without_settled(self) -> tuple[Stage, DataFrame]:
-        """Split off the stakes between two protected companies, which no step changes or depends on."""
-        protected = self.companies.only("protected").select(*self.by, "id", "protected")
-        flagged = triplets(self.saved_stakes.narrowed(self.stakes), protected, self.by)
-        columns = [*self.by, "src", "dst", "share"]
-        split = save(flagged.selectExpr(*columns, "(src_protected AND dst_protected) IS TRUE AS settled"))
-        active = save(split.df.where("NOT settled").select(*columns), split)
-        return Stage.of(active, protected.df, self.by, self.threshold), split.df.where("settled").select(*columns)
-
-    def _without(self, pruned: Sized) -> Stage:
-        base = save(without_companies(self.stakes, pruned, self.by), self.companies)
-        return self._next(PRUNE, pruned, base.df, base)
-
     def _next(self, phase: str, removed: Sized, stakes: DataFrame, base: Sized) -> Stage:
         after = self.companies if base is self.saved_stakes else base
         companies = _assess(stakes, self.companies.only("protected").df, self.by, self.threshold, after)
         logger.debug("%s left %d companies and %d stakes", phase, companies.rows, companies.totals["stakes"])
-        return replace(self, stakes=stakes, companies=companies, saved_stakes=base, phase=phase, removed=removed.df)
+        number = self.number + 1
+        numbered = removed.df.selectExpr(*self.by, f"{number} AS step", "id")
+        return Stage(stakes, companies, self.by, self.threshold, base, phase, numbered, number)
 
 
 def _assess(stakes: DataFrame, protected: DataFrame | None, by: Sequence[str], limit: Decimal, after: Sized) -> Sized:
@@ -182,24 +171,18 @@ def reduction_stages(stage: Stage, phases: Sequence[str] = (PRUNE, CONTRACT)) ->
         stage = stage.step(phases)
 
 
-def _final_stakes(stage: Stage, phases: Sequence[str]) -> DataFrame:
-    """Run to the end. The steps are not reported, so they can be freed, merged and run on fewer stakes."""
-    given, settled, prunes_in_a_row = stage.saved_stakes, None, 0
-    while (later := stage.step(phases)) is not None:
-        if later.saved_stakes is not stage.saved_stakes:
-            stage.companies.discard()
-            if stage.saved_stakes is not given:
-                stage.saved_stakes.discard()
-        stage, prunes_in_a_row = later, prunes_in_a_row + 1 if later.phase == PRUNE else 0
-        is_thin = 0 < THIN_PRUNING * stage.companies.totals["removable"] <= stage.companies.rows
-        if prunes_in_a_row and is_thin and not can_broadcast(stage.saved_stakes):
-            stage = stage.prune_outwards(LONG_PRUNING)
-            prunes_in_a_row = LONG_PRUNING if stage.companies.totals["removable"] else 0
-        if prunes_in_a_row == LONG_PRUNING:
-            stage, prunes_in_a_row = stage.prune_chains(), 0
-        if settled is None and stage.companies.totals["protected"] > MOSTLY_PROTECTED * stage.companies.rows:
-            stage, settled = stage.without_settled()
-    return stage.stakes if settled is None else merge_stakes(settled.unionByName(stage.stakes), stage.by)
+def _leaping_stages(stage: Stage, phases: Sequence[str]) -> Iterator[Stage]:
+    """Like ``reduction_stages``, but pruning that has gone on for long is finished in a single stage."""
+    prunes_in_a_row = 0
+    while stage is not None:
+        yield stage
+        prunes_in_a_row = prunes_in_a_row + 1 if stage.phase == PRUNE else 0
+        is_unravelling = prunes_in_a_row >= LONG_PRUNING and stage.companies.totals["removable"]
+        stage = stage.unravel() if is_unravelling else stage.step(phases)
+
+
+def _per_graph(by: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(by)}" if by else ""
 
 
 def prune_once(
@@ -213,7 +196,7 @@ def prune(
     stakes: Rows, protected: DataFrame | None = None, by: Sequence[str] = (), threshold: Threshold = HALF
 ) -> DataFrame:
     """Prune until no company is removable."""
-    return _final_stakes(Stage.of(stakes, protected, by, threshold), [PRUNE])
+    return Reducer(saved(stakes), protected, by, majority(threshold), folding=False).run()
 
 
 def ultimate_controllers(
@@ -250,14 +233,14 @@ def contract(
     stakes: Rows, protected: DataFrame | None = None, by: Sequence[str] = (), threshold: Threshold = HALF
 ) -> DataFrame:
     """Contract until no company has a parent; stakes pooled by one step can be majorities in the next."""
-    return _final_stakes(Stage.of(stakes, protected, by, threshold), [CONTRACT])
+    return Reducer(saved(stakes), protected, by, majority(threshold), pruning=False).run()
 
 
 def reduce_graph(
     stakes: Rows, protected: DataFrame | None = None, by: Sequence[str] = (), threshold: Threshold = HALF
 ) -> DataFrame:
     """Reduce until no company can be pruned or folded."""
-    return _final_stakes(Stage.of(stakes, protected, by, threshold), [PRUNE, CONTRACT])
+    return Reducer(saved(stakes), protected, by, majority(threshold)).run()
 
 
 @dataclass(frozen=True)
@@ -270,15 +253,16 @@ class Audit:
 
 
 def audit_reduction(first: Stage, phases: Sequence[str] = (PRUNE, CONTRACT)) -> Audit:
-    """Reduce one step at a time. Several graphs share their step numbers, and are counted together."""
-    removals, sizes = Pile(), []
+    """Reduce, and record every step. Several graphs share their step numbers, and are counted together."""
+    removals, sizes, between = Pile(), [], []
     removals.add(first.companies.df.selectExpr(*first.by, "0 AS step", "'' AS phase", "id").where("false"))
-    for step, stage in enumerate(reduction_stages(first, phases)):
-        sizes.append(f"({step}, {stage.companies.rows}L, {stage.companies.totals['stakes']}L)")
-        if step:
-            removals.add(stage.removed.selectExpr(*first.by, f"{step} AS step", f"'{stage.phase}' AS phase", "id"))
+    for stage in _leaping_stages(first, phases):
+        sizes.append(f"({stage.number}, {stage.companies.rows}L, {stage.companies.totals['stakes']}L)")
+        if stage is not first:
+            removals.add(stage.removed.selectExpr(*first.by, "step", f"'{stage.phase}' AS phase", "id"))
+            between += stage.sizes_between(())
     counts = first.stakes.sparkSession.sql(f"VALUES {', '.join(sizes)} AS counts(step, companies, stakes)")
-    return Audit(removals.all(), counts, stage.stakes)
+    return Audit(removals.all(), union_all([counts, *between]), stage.stakes)
 
 
 def reduction_trace(
@@ -311,17 +295,15 @@ def reduction_counts(
     The graphs advance in the same jobs, and one with nothing left to prune waits for the others. Every
     step that does change a graph takes a stake from it, so its own steps are its distinct sizes.
     """
-    companies, stages = Pile(), 0
-    for stage in reduction_stages(Stage.of(stakes, protected, by, threshold), phases):
-        stages += 1
-        companies.add(stage.companies.df.selectExpr(*by, f"{stages} AS stage", "holders"))
-    sizes = summarize(companies.all(), [*by, "stage"], companies="count(*)", stakes="sum(holders)")
-    emptied = summarize(sizes, by, stage="max(stage)").where(f"stage < {stages}")
-    distinct_sizes = sizes.drop("stage").distinct().union(emptied.selectExpr(*by, "0L", "0L"))
-    per_graph = f"PARTITION BY {', '.join(by)}" if by else ""
-    return distinct_sizes.selectExpr(
-        *by, f"row_number() OVER ({per_graph} ORDER BY stakes DESC) - 1 AS step", "companies", "stakes"
-    )
+    companies, between = Pile(), []
+    for stage in _leaping_stages(Stage.of(stakes, protected, by, threshold), phases):
+        companies.add(stage.companies.df.selectExpr(*by, f"{stage.number} AS step", "holders"))
+        between += stage.sizes_between(by)
+    sizes = summarize(companies.all(), [*by, "step"], companies="count(*)", stakes="sum(holders)")
+    emptied = summarize(sizes, by, step="max(step)").where(f"step < {stage.number}")
+    distinct_sizes = union_all([sizes, *between]).drop("step").union(emptied.selectExpr(*by, "0L", "0L")).distinct()
+    own_step = f"row_number() OVER ({_per_graph(by)} ORDER BY stakes DESC) - 1 AS step"
+    return distinct_sizes.selectExpr(*by, own_step, *SIZES)
 
 
 def pruning_history(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, as_share, majority
-from stakegraph.operators.growth import grow, own_groups
+from stakegraph.operators.growth import Growth, own_groups
 from stakegraph.operators.stakes import consolidate_stakes
 from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Rows, measure, save, saved
@@ -25,8 +25,8 @@ def control_by_threshold(
     """Give each company that an ``id`` controls the highest threshold, applied to every link, that it passes."""
     levels = ", ".join(as_share(majority(threshold)) for threshold in thresholds)
     seeds = own_groups(controllers).selectExpr("*", f"explode(array({levels})) AS threshold")
-    positions = grow(seeds, saved(stakes), ["controller", "threshold"], needed="threshold")
-    return summarize(positions.df.where("round > 0"), ["controller", "company"], max_threshold="max(threshold)")
+    members = Growth(seeds, saved(stakes), ["controller", "threshold"], needed="threshold").run().members()
+    return summarize(members.df.where("round > 0"), ["controller", "company"], max_threshold="max(threshold)")
 
 
 def control_with_unknown_shares(lots: DataFrame, controllers: DataFrame) -> DataFrame:
@@ -44,8 +44,8 @@ def control_with_unknown_shares(lots: DataFrame, controllers: DataFrame) -> Data
     )
     stakes = save(known.df.selectExpr("src", "dst", "share", f"{as_share(0)} AS rest").union(rests))
     seeds = own_groups(controllers).selectExpr("*", "explode(array(true, false)) AS certain")
-    positions = grow(seeds, stakes, ["controller", "certain"], needed=f"{HALF} - if(certain, 0, rest)")
-    return summarize(positions.df.where("round > 0"), ["controller", "company"], certain="bool_or(certain)")
+    growth = Growth(seeds, stakes, ["controller", "certain"], needed=f"{HALF} - if(certain, 0, rest)").run()
+    return summarize(growth.members().df.where("round > 0"), ["controller", "company"], certain="bool_or(certain)")
 
 
 def pact_control(stakes: Rows, pacts: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def pact_control(stakes: Rows, pacts: DataFrame) -> DataFrame:
     stakes = saved(stakes)
     members = save(pacts.select("pact_id", "member_id").where("member_id IS NOT NULL").distinct(), stakes)
     seeds = members.df.selectExpr("stack(2, true, pact_id, false, member_id) AS (joint, party)", "member_id AS company")
-    positions = grow(seeds, stakes, ["joint", "party"], skip_chains=True)
-    controlled = save(positions.df.where("round > 0").select("joint", "party", "company"), positions)
+    groups = Growth(seeds, stakes, ["joint", "party"], skip_chains=True).run().members()
+    controlled = save(groups.df.where("round > 0").select("joint", "party", "company"), groups)
     alone = fan_out(members, controlled.where("NOT joint").select("party AS member_id", "company"), ["member_id"])
     together = controlled.df.where("joint").selectExpr("party AS pact_id", "company", "joint")
     claims = together.union(alone.selectExpr("pact_id", "company", "false AS joint"))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import SMALLEST_SHARE, USABLE_LOT, as_share, billionths
 from stakegraph.operators.sites import counted_rows, usable_rows
-from stakegraph.plans.frontier import search
-from stakegraph.plans.sized import Rows, save, saved
+from stakegraph.plans.frontier import Search
+from stakegraph.plans.ledger import Ledger
+from stakegraph.plans.sized import Rows, Sized, save, saved
 
 # Sketch sizes as powers of two. They give standard errors of 0.8% and 4.4%.
 DISTINCT_COUNT_BITS = 14
@@ -71,18 +72,37 @@ def downstream_reach(stakes: Rows) -> DataFrame:
     grown. The sketch is exact up to 512 companies, and its estimate moves with every change, so the loop
     ends exactly when all sketches are complete.
     """
-    stakes = saved(stakes)
-    upwards = stakes.select("dst AS src", "src AS dst")
-    direct = stakes.df.selectExpr("src AS company", "explode(array(src, dst)) AS reached")
-    start = summarize(direct, ["company"], sketch=f"theta_sketch_agg(reached, {REACH_BITS})", fresh="true")
-
-    def advance(known: DataFrame, followed: DataFrame) -> DataFrame:
-        news = summarize(followed, ["dst AS company"], news=f"theta_union_agg(sketch, {REACH_BITS})")
-        merged = known.join(news, "company", "left").selectExpr(
-            "company", "sketch AS old", f"theta_union(sketch, news, {REACH_BITS}) AS new"
-        )
-        grown = "new IS NOT NULL AND theta_sketch_estimate(new) <> theta_sketch_estimate(old)"
-        return merged.selectExpr("company", "coalesce(new, old) AS sketch", f"{grown} AS fresh")
-
-    sketches = search(start, upwards, (), ["sketch"], advance)
-    return sketches.df.selectExpr("company AS id", "greatest(theta_sketch_estimate(sketch) - 1, 1) AS reach")
+    sketches = _Sketches(saved(stakes)).run().latest()
+    return sketches.selectExpr("company AS id", "greatest(theta_sketch_estimate(sketch) - 1, 1) AS reach")
+
+
+class _Sketches(Search):
+    """A sketch may grow in every step, so the versions that later ones contain are dropped from time to time."""
+
+    carry = ("sketch",)
+    UNION = f"theta_union_agg(sketch, {REACH_BITS})"
+    VERSIONS_PER_HOLDER = 2
+
+    def __init__(self, stakes: Sized) -> None:
+        direct = stakes.df.selectExpr("src AS company", "explode(array(src, dst)) AS reached")
+        start = summarize(direct, ["company"], sketch=f"theta_sketch_agg(reached, {REACH_BITS})", fresh="true")
+        super().__init__(start, stakes.select("dst AS src", "src AS dst"), ())
+        self._holders = self.state.rows
+
+    def latest(self) -> DataFrame:
+        return summarize(self.state.whole.df, ["company"], sketch=self.UNION, fresh="false")
+
+    def step(self) -> None:
+        superseded = self.state
+        if superseded.rows > self.VERSIONS_PER_HOLDER * self._holders:
+            self.state = Ledger(save(self.latest()))
+        super().step()
+        if superseded is not self.state:
+            superseded.discard()
+
+    def advance(self, known: DataFrame, joined: DataFrame) -> DataFrame:
+        news = joined.selectExpr("dst AS company", "sketch", "false AS is_known")
+        both = news.union(known.selectExpr("company", "sketch", "true"))
+        merged = summarize(both, ["company"], sketch=self.UNION, old=f"{self.UNION} FILTER (WHERE is_known)")
+        grown = merged.where("theta_sketch_estimate(sketch) <> theta_sketch_estimate(old)")
+        return grown.selectExpr("company", "sketch", "true AS fresh")

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from stakegraph.plans.joins import Links, can_broadcast, fan_out, lookup
+from stakegraph.plans.ledger import Ledger
 from stakegraph.plans.sized import TASK_ROWS, Sized, save, union_all
+from stakegraph.plans.workspace import scratch
 
-# Finished searches are moved out of the state whenever the frontier has shrunk by this factor.
-RETIRE_AT_SHRINKAGE = 2
-# A large state is no longer rewritten once it has this many rows for each one in the frontier.
-PARK_AT_RATIO = 200
+# A step looks up the rows that it needs, instead of reading the whole state, once that has this many rows for
+# each one in the frontier. Up to SMALL_STATE_ROWS, it is quicker to take all rows of the running searches.
+LOOK_UP_AT_RATIO = 50
+SMALL_STATE_ROWS = 250_000
 # Building shortcuts costs about as much as this many steps, so a search takes as many without them.
 DEEP_STEPS = 20
 
 logger = logging.getLogger(__name__)
 
-Advance = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class StoredLinks:
@@ -39,88 +40,125 @@ class StoredLinks:
     def follow(self, frontier: Sized) -> DataFrame:
         return fan_out(frontier, save(self.leaving(_keys(frontier, ["src"])), frontier), ["src"])
 
+    def release(self) -> None:
+        """Nothing is held between the steps."""
+
 
-def search(
-    start: DataFrame,
-    links: Sized | StoredLinks,
-    scope: Sequence[str],
-    carry: Sequence[str],
-    advance: Advance,
-    shortcuts: Callable[[], Sized] | None = None,
-) -> Sized:
-    """Run independent searches side by side until none has a ``fresh`` row, and return their state.
+class Search(ABC):
+    """Independent searches, named by the ``scope`` columns, that run side by side until none has a ``fresh`` row.
 
-    The state has one row per search, named by the ``scope`` columns, and ``company``. Each step joins
-    the fresh rows, with their ``carry`` columns, to the ``links`` whose ``src`` is their company and
-    that agree on any scope column they have. ``advance(known, joined)`` then updates the known rows,
-    which include all those that a joined ``dst`` refers to, and adds the new ones.
+    The ``state`` has rows about a search and a ``company``, and is only ever appended to. Each step joins the
+    fresh rows of the step before, with their ``carry`` columns, to the ``links`` whose ``src`` is their company
+    and that agree on any scope column they have. It then writes the rows that ``advance`` returns, and no others.
 
-    If the state has an ``awaited`` column, a search may also end once it awaits nothing. A search that
-    turns out to be deep also follows the ``src`` to ``dst`` links that ``shortcuts`` then builds.
+    If the rows have a column ``awaited``, a search may also end once that adds up to 0.
     """
-    flags = [flag for flag in ("fresh", "awaited") if flag in start.columns]
-    is_stored = isinstance(links, StoredLinks)
-    state = save(start, None if is_stored else links, flags=flags)
-    finished: list[Sized] = []
-    peak, steps = 0, itertools.count(1)
-    with nullcontext(links) if is_stored else _indexed(links, scope) as index:
-
-        def follow(fresh: Sized) -> DataFrame:
-            origins = fresh.select(*scope, "company AS src", *carry)
-            joined = index.follow(origins)
-            if shortcuts is not None and next(steps) > DEEP_STEPS:
-                return joined.unionByName(fan_out(origins, shortcuts(), ["src"]), allowMissingColumns=True)
-            return joined
-
-        while all(state.totals[flag] for flag in flags):
-            frontier, known = state.only("fresh"), state.df
-            logger.debug("following %d of %d rows", frontier.rows, state.rows)
-            if state.rows >= PARK_AT_RATIO * frontier.rows and not can_broadcast(state):
-                untouched, state = _finish_sparsely(state, scope, follow, advance)
-                finished.append(untouched)
-                break
-            if "awaited" in flags and frontier.rows > TASK_ROWS:
-                frontier = frontier.narrowed(lookup(frontier, _keys(state.only("awaited"), scope), scope, "semi"))
-            peak = max(peak, frontier.rows)
-            retiring = scope and state.rows > 2 * TASK_ROWS and peak >= RETIRE_AT_SHRINKAGE * frontier.rows
-            if retiring:
-                running = _keys(frontier, scope)
-                finished.append(state.narrowed(lookup(state, running, scope, "anti")))
-                known, peak = lookup(state, running, scope, "semi"), frontier.rows
-            previous, state = state, save(advance(known, follow(frontier)), state, flags=flags)
-            if not retiring:
-                previous.discard()
-    parts = [*finished, state]
-    return Sized(
-        df=union_all(part.df for part in parts).drop(*flags),
-        rows=sum(part.rows for part in parts),
-        widest_row=max(part.widest_row for part in parts),
-        total_bytes=sum(part.total_bytes for part in parts),
-        checkpoints=state.checkpoints,
-    )
-
-
-def _indexed(links: Sized, scope: Sequence[str]) -> Links:
-    return Links(links, [*(column for column in scope if column in links.df.columns), "src"])
-
-
-def _finish_sparsely(
-    parked: Sized, scope: Sequence[str], follow: Callable[[Sized], DataFrame], advance: Advance
-) -> tuple[Sized, Sized]:
-    """Run the thin tail of a large search on only the rows it touches; return the others, and those."""
-    keys = [*scope, "company"]
-    touched = parked.only("fresh")
-    flags = [flag for flag in ("fresh", "awaited") if flag in parked.totals]
-    if "awaited" in flags:
-        touched = save(parked.df.where("fresh OR awaited"), parked, flags=flags)
-    while all(touched.totals[flag] for flag in flags):
-        joined = save(follow(touched.only("fresh")), touched)
-        reached = _keys(joined.select(*scope, "dst AS company"), keys)
-        woken = lookup(parked, reached.narrowed(lookup(reached, touched.select(*keys), keys, "anti")), keys, "semi")
-        previous, touched = touched, save(advance(touched.df.unionByName(woken), joined.df), joined, flags=flags)
-        previous.discard()
-        joined.discard()
-    return parked.narrowed(lookup(parked, touched.select(*keys), keys, "anti")), touched
+
+    carry: Sequence[str] = ()
+
+    def __init__(self, start: DataFrame, links: Sized | StoredLinks, scope: Sequence[str]) -> None:
+        self.scope = list(scope)
+        self.keys = [*scope, "company"]
+        self.steps = 0
+        self._awaits = "awaited" in start.columns
+        self._latest = self._save(start, links if isinstance(links, Sized) else None)
+        self._awaited = self._latest.totals["awaited"] if self._awaits else math.inf
+        self._fresh_rows = self._latest.totals["fresh"]
+        self.state = Ledger(self._latest)
+        self._indexes: list[Links | StoredLinks] = []
+        self.use(links)
+
+    @abstractmethod
+    def advance(self, known: DataFrame, joined: DataFrame) -> DataFrame:
+        """Return the rows to add. ``known`` has at least all rows about the companies that a joined ``dst`` names."""
+
+    def shortcuts(self) -> Sized | None:
+        """Build the further links that a search follows once it has turned out to be deep."""
+        return None
+
+    @property
+    def done(self) -> bool:
+        return not (self._latest.totals["fresh"] and self._awaited)
+
+    @property
+    def frontier(self) -> Sized:
+        return self._latest.only("fresh")
+
+    @property
+    def ever_fresh(self) -> Sized:
+        """The rows that have been in the frontier."""
+        return replace(self.state.whole.where("fresh"), rows=self._fresh_rows)
+
+    def use(self, links: Sized | StoredLinks) -> None:
+        """Follow these links from now on."""
+        self._release_indexes()
+        self.links, self._indexes, self._is_deep = links, [self._index(links)], False
+
+    def deepen(self) -> None:
+        """Follow the shortcuts too from now on."""
+        if not self._is_deep and (shortcuts := self.shortcuts()) is not None:
+            self._indexes.append(self._index(shortcuts))
+        self._is_deep = True
+
+    def step(self) -> None:
+        if self.steps >= DEEP_STEPS:
+            self.deepen()
+        logger.debug("following %d of %d rows", self.frontier.rows, self.state.rows)
+        with scratch() as keep:
+            origins = self._running(self.frontier).select(*self.scope, "company AS src", *self.carry)
+            joined = union_all((index.follow(origins) for index in self._indexes), fill=True)
+            known = self.state.whole
+            is_thin = known.rows > LOOK_UP_AT_RATIO * origins.rows
+            if is_thin and (known.rows > SMALL_STATE_ROWS or not can_broadcast(known)):
+                arrivals = save(joined, origins)
+                added = self.advance(self.state.matching(arrivals.select(*self.scope, "dst AS company")), arrivals.df)
+            elif is_thin and self.scope and known.rows > TASK_ROWS:
+                added = self.advance(self.state.matching(origins.select(*self.scope)), joined)
+            else:
+                added = self.advance(known.df, joined)
+            self._latest = self._save(added, self._latest)
+            keep(self._latest.folder)
+        self.steps += 1
+        self._record(self._latest)
+
+    def run(self, most_steps: float = math.inf) -> Self:
+        try:
+            while not self.done and self.steps < most_steps:
+                self.step()
+        finally:
+            self.release()
+        return self
+
+    def release(self) -> None:
+        """Drop the partitioned copies that further steps would use."""
+        self._release_indexes()
+        self.state.release()
+
+    def _record(self, rows: Sized) -> None:
+        self._fresh_rows += rows.totals["fresh"]
+        self._awaited += rows.totals.get("awaited", 0)
+        self.state.append(rows)
+
+    def _save(self, rows: DataFrame, after: Sized | None) -> Sized:
+        totals = {"awaited": "coalesce(sum(awaited), 0)"} if self._awaits else {}
+        return save(rows, after, flags=["fresh"], **totals)
+
+    def _running(self, frontier: Sized) -> Sized:
+        """Leave out the searches that await nothing, if the frontier is large enough for that to pay."""
+        if not (self._awaits and self.scope and frontier.rows > TASK_ROWS):
+            return frontier
+        balances = self.state.whole.where("awaited <> 0").summarize(self.scope, awaited="sum(awaited)")
+        running = replace(balances.where("awaited > 0").select(*self.scope), rows=self._awaited)
+        return frontier.narrowed(lookup(frontier, running, self.scope, "semi"))
+
+    def _index(self, links: Sized | StoredLinks) -> Links | StoredLinks:
+        if isinstance(links, StoredLinks):
+            return links
+        return Links(links, [*(column for column in self.scope if column in links.df.columns), "src"])
+
+    def _release_indexes(self) -> None:
+        for index in self._indexes:
+            index.release()
 
 
 def _keys(rows: Sized, columns: Sequence[str]) -> Sized:

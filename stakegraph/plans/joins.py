@@ -7,8 +7,9 @@ group can contain a third of all companies.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,10 @@ class HotKeys:
         )
         return cls(on, {key: math.ceil(SLICES_PER_PARTITION * count / partition_rows) for key, count in hottest})
 
+    @classmethod
+    def none(cls, on: Sequence[str]) -> HotKeys:
+        return cls(on, {})
+
     def __bool__(self) -> bool:
         return bool(self.slices)
 
@@ -85,24 +90,34 @@ class HotKeys:
         return f"if({self.matches}, map({entries})[{self._key}], 1)" if self else "1"
 
 
-def lookup(rows: Rows, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: Rows,
+    table: Sized,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_keys: Callable[[Sequence[str]], HotKeys] | None = None,
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. If ``hot_keys`` knows the rows' hot keys already,
+    the rows are neither saved nor sampled to find them.
     """
     on = list(on)
     if can_broadcast(table):
         if how == "inner" and isinstance(rows, Sized):
             return _broadcast_smaller(rows, table, on)
         return frame(rows).join(F.broadcast(table.df), on, how)
+    if hot_keys is not None:
+        return salted_join(frame(rows), table.df, hot_keys(on), how)
     rows = saved(rows)
     if can_broadcast(rows):
         # The few keys filter the large table in place, so only its matching rows are shuffled.
         return rows.df.join(table.df.join(F.broadcast(rows.df.select(*on)), on, "semi"), on, how)
-    return _salted_join(rows.df, table.df, HotKeys.of(rows, on), how)
+    return salted_join(rows.df, table.df, HotKeys.of(rows, on), how)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+    """Join on the columns of ``hot``, spreading the left side's hot keys over several tasks."""
     if not hot:
         return left.join(right, list(hot.on), how)
     return hot.spread(left).join(hot.copy(right), [*hot.on, SALT], how).drop(SALT)
@@ -118,37 +133,43 @@ class Links:
     def __init__(self, table: Sized, on: Sequence[str]) -> None:
         self._table = table
         self._on = list(on)
-        self._hubs: HotKeys | None = None
         self._partitioned: DataFrame | None = None
 
     def __enter__(self) -> Links:
         return self
 
     def __exit__(self, *_exception: object) -> None:
-        if self._partitioned is not None:
-            self._partitioned.unpersist()
+        self.release()
+
+    @cached_property
+    def hubs(self) -> HotKeys:
+        return HotKeys.of(self._table, self._on)
 
     def follow(self, frontier: Sized) -> DataFrame:
         if can_broadcast(frontier) or can_broadcast(self._table):
             return _broadcast_smaller(frontier, self._table, self._on)
-        if self._partitioned is None:
-            self._partition()
         crowded = HotKeys.of(frontier, self._on)
-        calm = self._hubs.copy(frontier.df.where(f"NOT {crowded.matches}"))
-        joined = calm.join(self._partitioned, [*self._on, SALT]).drop(SALT)
-        return _with_crowded_keys(joined, frontier, self._table, crowded, self._hubs)
-
-    def _partition(self) -> None:
-        keys = [*self._on, SALT]
-        self._hubs = HotKeys.of(self._table, self._on)
-        self._partitioned = (
-            self._hubs.spread(self._table.df)
-            .repartition(shuffle_partitions(self._table.df.sparkSession), *keys)
-            .sortWithinPartitions(*keys)
-            .persist()
-        )
-        # Later plans only see the partitioning once the cache is filled.
-        self._partitioned.count()
+        calm = self.hubs.copy(frontier.df.where(f"NOT {crowded.matches}"))
+        joined = calm.join(self._layout(), [*self._on, SALT]).drop(SALT)
+        return _with_crowded_keys(joined, frontier, self._table, crowded, self.hubs)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """Return the rows that have one of many distinct ``keys``."""
+        return self._layout().join(self.hubs.copy(keys), [*self._on, SALT], "semi").drop(SALT)
+
+    def release(self) -> None:
+        if self._partitioned is not None:
+            self._partitioned.unpersist()
+            self._partitioned = None
+
+    def _layout(self) -> DataFrame:
+        if self._partitioned is None:
+            keys, partitions = [*self._on, SALT], shuffle_partitions(self._table.df.sparkSession)
+            salted = self.hubs.spread(self._table.df)
+            self._partitioned = salted.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+            # Later plans only see the partitioning once the cache is filled.
+            self._partitioned.count()
+        return self._partitioned
 
 
 def fan_out(rows: Sized, table: Sized, on: Sequence[str]) -> DataFrame:
@@ -156,7 +177,7 @@ def fan_out(rows: Sized, table: Sized, on: Sequence[str]) -> DataFrame:
     if can_broadcast(rows) or can_broadcast(table):
         return _broadcast_smaller(rows, table, list(on))
     crowded, hubs = HotKeys.of(rows, on), HotKeys.of(table, on)
-    joined = _salted_join(table.df, rows.df.where(f"NOT {crowded.matches}"), hubs, "inner")
+    joined = salted_join(table.df, rows.df.where(f"NOT {crowded.matches}"), hubs, "inner")
     return _with_crowded_keys(joined, rows, table, crowded, hubs)
 
 

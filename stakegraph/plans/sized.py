@@ -6,6 +6,7 @@ job that writes a step also measures it, so stop tests and broadcast decisions c
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -21,17 +22,16 @@ from stakegraph.session import default_settings
 
 # A checkpoint has the lower fixed cost and Parquet the lower cost per row; they break even here.
 CHECKPOINT_ROWS = 500_000
-# A checkpoint inherits its plan's size estimate, which every join multiplies until planning stalls.
-# A written table has its true size, so one is put in after this many checkpoints in a row.
-CHECKPOINTS_IN_A_ROW = 8
 # A task is not worth starting for fewer rows than this, unless they are wide.
 TASK_ROWS = 10_000
 TASK_BYTES = 1 << 20
 # In force while a step is saved, unless the session has its own value: keep steps of a few megabytes
-# parallel, and skip planning work that a loop repeats at every step for no gain.
+# parallel, let steps share their compiled code, and skip planning work that a loop repeats for no gain.
 STEP_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "96k",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.lightweightPlanChangeValidation": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 
@@ -40,8 +40,7 @@ STEP_SETTINGS = {
 class Sized:
     """A DataFrame with measured upper bounds on its size.
 
-    ``totals`` has everything that was measured, and ``checkpoints`` counts the steps since the last
-    written table. The methods give lazy views that keep the bounds.
+    ``totals`` has everything that was measured. The methods give lazy views that keep the bounds.
     """
 
     df: DataFrame
@@ -49,8 +48,8 @@ class Sized:
     widest_row: int
     total_bytes: int
     totals: Mapping[str, Any] = field(default_factory=dict)
-    checkpoints: int = 0
     folder: StepFolder | None = None
+    checkpoint: DataFrame | None = None
 
     @property
     def bytes(self) -> int:
@@ -58,7 +57,11 @@ class Sized:
 
     def narrowed(self, df: DataFrame) -> Sized:
         """Give these bounds to ``df``, which has at most one row of like width per row here."""
-        return replace(self, df=df, folder=None)
+        return replace(self, df=df, folder=None, checkpoint=None)
+
+    def reshaped(self, *expressions: str) -> Sized:
+        """Like ``select``, but the result takes over the right to discard the table."""
+        return replace(self.select(*expressions), folder=self.folder)
 
     def select(self, *expressions: str) -> Sized:
         return self.narrowed(self.df.selectExpr(*expressions))
@@ -94,19 +97,17 @@ def save(df: DataFrame, after: Sized | None = None, *, flags: Sequence[str] = ()
     spark = df.sparkSession
     observation = Observation()
     observed = df.observe(observation, *map(F.expr, _measures(df, flags, totals)))
-    is_small_step = after is not None and after.rows <= CHECKPOINT_ROWS and after.checkpoints < CHECKPOINTS_IN_A_ROW
+    is_small_step = after is not None and after.rows <= CHECKPOINT_ROWS
     with default_settings(spark, STEP_SETTINGS):
         if is_small_step:
             checkpoint_folder(spark)
-            stored, folder = observed.checkpoint(), None
+            checkpoint, folder = observed.checkpoint(), None
+            stored = _read_checkpoints([checkpoint])
         else:
-            folder = StepFolder(spark)
+            checkpoint, folder = None, StepFolder(spark)
             observed.write.parquet(folder.path)
             stored = spark.read.schema(df.schema).parquet(folder.path)
-    step = _sized(stored, observation.get)
-    if step.rows <= CHECKPOINT_ROWS:
-        stored = stored.coalesce(max(step.rows // TASK_ROWS, step.bytes // TASK_BYTES) + 1)
-    return replace(step, df=stored, checkpoints=after.checkpoints + 1 if is_small_step else 0, folder=folder)
+    return _in_few_tasks(replace(_sized(stored, observation.get), folder=folder, checkpoint=checkpoint))
 
 
 def measure(df: DataFrame, **totals: str) -> Sized:
@@ -123,8 +124,20 @@ def frame(rows: Rows) -> DataFrame:
     return rows.df if isinstance(rows, Sized) else rows
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """Unite frames by their column names; with ``fill``, a column that one of them lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, fill), frames)
+
+
+def concatenated(parts: Sequence[Sized]) -> Sized:
+    """Return a view of the rows of several tables."""
+    if len(parts) == 1:
+        return parts[0].narrowed(parts[0].df)
+    frames = [part.df for part in parts if part.checkpoint is None]
+    if checkpoints := [part.checkpoint for part in parts if part.checkpoint is not None]:
+        frames.append(_read_checkpoints(checkpoints))
+    rows, total_bytes = sum(part.rows for part in parts), sum(part.bytes for part in parts)
+    return _in_few_tasks(Sized(union_all(frames), rows, max(part.widest_row for part in parts), total_bytes))
 
 
 class Pile:
@@ -146,6 +159,30 @@ class Pile:
         return union_all(self._saved + self._recent)
 
 
+def _read_checkpoints(checkpoints: Sequence[DataFrame]) -> DataFrame:
+    """Read checkpoints with one scan per schema, which keeps a plan small however many steps it covers.
+
+    This also sheds the size estimate that a checkpoint inherits from its plan, which every join of a loop
+    would multiply until planning stalls. The rows stay in the JVM.
+    """
+    spark, by_schema = checkpoints[0].sparkSession, defaultdict(list)
+    for checkpoint in checkpoints:
+        by_schema[checkpoint.schema.simpleString()].append(checkpoint._jdf)
+
+    def scan(alike: list[Any]) -> DataFrame:
+        rows = reduce(lambda left, right: left.union(right), (part.logicalPlan().rdd() for part in alike))
+        schema = alike[0].schema().asNullable()
+        return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
+
+    return union_all(map(scan, by_schema.values()))
+
+
+def _in_few_tasks(table: Sized) -> Sized:
+    if table.rows > CHECKPOINT_ROWS:
+        return table
+    return replace(table, df=table.df.coalesce(max(table.rows // TASK_ROWS, table.bytes // TASK_BYTES) + 1))
+
+
 def _measures(df: DataFrame, flags: Sequence[str], totals: Mapping[str, str]) -> list[str]:
     row_bytes = _row_bytes(df.schema)
     return [

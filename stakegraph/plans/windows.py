@@ -12,6 +12,8 @@ from stakegraph.plans.joins import HotKeys, can_broadcast, shuffle_partitions
 from stakegraph.plans.sized import Sized, save
 
 SLICE = "_slice"
+# Up to this rank, Spark limits each group before the shuffle.
+PARTIAL_LIMIT = 1_000
 
 
 class OrderedGroups:
@@ -69,3 +71,13 @@ def row_numbers(rows: Sized, keys: Sequence[str], order: Sequence[str], name: st
     """Number each group's rows from 1."""
     groups = OrderedGroups(rows, keys, order)
     return groups.running_sum(groups.df, "1", name).drop(SLICE)
+
+
+def first_rows(rows: Sized, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
+    """Keep and number each group's first ``count`` rows."""
+    if count > PARTIAL_LIMIT:
+        numbered = row_numbers(rows, keys, order, name)
+    else:
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+        numbered = rows.df.selectExpr("*", f"row_number() OVER ({window}) AS {name}")
+    return numbered.where(f"{name} <= {count:d}")

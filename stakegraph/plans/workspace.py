@@ -7,7 +7,7 @@ import posixpath
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
@@ -63,12 +63,23 @@ class StepFolder:
 
 
 @contextmanager
-def scratch() -> Iterator[None]:
-    """Remove, at the end of the block, the intermediate tables that were saved within it."""
+def scratch() -> Iterator[Callable[..., None]]:
+    """Remove, at the end of the block, the intermediate tables that were saved within it.
+
+    The block gets a function that keeps the folders given to it, by passing them on to any enclosing block.
+    """
     folders: list[StepFolder] = []
+    enclosing = _scratch_folders.get()
+
+    def keep(*kept: StepFolder | None) -> None:
+        for folder in set(folders).intersection(kept):
+            folders.remove(folder)
+            if enclosing is not None:
+                enclosing.append(folder)
+
     token = _scratch_folders.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _scratch_folders.reset(token)
         for folder in folders:

@@ -23,6 +23,21 @@ def group(stakes, controller, threshold=Decimal("0.5")):
         members = grown
 
 
+def positions(stakes, controller):
+    """Map each company in or held by the group to the pooled share, the number of holders and the round of joining."""
+    holdings, rounds, joined = holdings_by_holder(stakes), {controller: 0}, [controller]
+    pooled, holders = Counter({controller: 0}), Counter()
+    while joined:
+        offered = [(company, share) for member in joined for company, share in holdings.get(member, {}).items()]
+        for company, share in offered:
+            pooled[company] += share
+            holders[company] += 1
+        number = rounds[joined[0]] + 1
+        joined = list({company for company, _ in offered if 2 * pooled[company] > 1} - rounds.keys())
+        rounds |= dict.fromkeys(joined, number)
+    return {company: (share, holders[company], rounds.get(company)) for company, share in pooled.items()}
+
+
 def holdings_by_holder(stakes):
     holdings = defaultdict(dict)
     for (src, dst), share in stakes.items():
@@ -65,15 +80,19 @@ def reduction_steps(stakes, protected, pruning=True):
 
 
 def merged_sites(lots_by_site, asked, pruning=True):
-    """Reduce each site's usable ``(src, dst, share, kind)`` rows on their own, and add up what remains."""
+    return _summed(stake[1:] for stake in reduced_sites(lots_by_site, asked, pruning))
+
+
+def reduced_sites(lots_by_site, asked, pruning=True):
+    """Reduce each site's usable ``(src, dst, share, kind)`` rows on their own, and list what remains."""
     graphs = {site: stakes_of(lot[:3] for lot in lots if lot[3] != "I") for site, lots in lots_by_site.items()}
     sites_of = Counter(company for stakes in graphs.values() for company in {end for pair in stakes for end in pair})
     shared, remaining = {company for company, count in sites_of.items() if count > 1}, []
     for site, stakes in graphs.items():
         boundary = {dst for _, dst, _, kind in lots_by_site[site] if kind != "N"}
         *_, (_, _, reduced) = reduction_steps(stakes, asked | boundary | shared, pruning)
-        remaining += [(*pair, share) for pair, share in reduced.items()]
-    return _summed(remaining)
+        remaining += [(site, *pair, share) for pair, share in reduced.items()]
+    return remaining
 
 
 def _top(parents, company):

@@ -87,6 +87,18 @@ def write_folder(folder, tables, leave_out=()):
     return str(folder)
 
 
+def random_graph(rng):
+    """Stakes among up to 24 companies, mostly in chains with stray and pooled links, and a few to protect."""
+    companies = rng.sample(range(-40, 40), rng.randint(3, 24))
+    stakes = {}
+    for place, company in enumerate(companies[1:], 1):
+        holders = companies[max(place - 2, 0) : place]
+        shares = rng.choice([["0.6"], ["0.6"], ["0.51"], ["0.3", "0.3"], ["0.6", "0.1"], ["0.5"]])
+        stakes |= {(holder, company): Decimal(share) for holder, share in zip(reversed(holders), shares)}
+    stakes |= {tuple(rng.sample(companies, 2)): rng.choice(SHARES) for _ in range(rng.randint(0, len(companies)))}
+    return stakes, {*rng.sample(companies, rng.randint(0, 3)), *companies[: rng.randint(0, 1)]}
+
+
 def tangled_tables(seed, networks=70):
     """Many small, dense networks with rings, exact halves, over-allocation, nulls and repeated rows."""
     rng = random.Random(seed)

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakegraph.operators.growth import grow, own_groups
-from stakegraph.plans import workspace
+from stakegraph.plans import ledger, workspace
 from stakegraph.plans.joins import Links, fan_out, lookup
+from stakegraph.plans.ledger import Ledger
 from stakegraph.plans.sized import Pile, measure, save
-from stakegraph.plans.windows import SLICE, OrderedGroups
+from stakegraph.plans.windows import SLICE, OrderedGroups, first_rows
 from stakegraph.queries.catalog import QUERIES
 from stakegraph.sources.files import Files
 from tests.support import data
@@ -77,6 +78,32 @@ def test_links_are_shuffled_only_once(cluster_like, capsys):
     assert cached and above_cache.count("Exchange") == 1
 
 
+def test_large_layer_of_a_ledger_is_shuffled_only_once(cluster_like, capsys):
+    large, small = skewed(cluster_like, 5, "value"), save(cluster_like.range(3).selectExpr("id AS key", "-1L AS value"))
+    table, keys = Ledger(large, small), save(cluster_like.range(100).selectExpr("id % 50 AS key"))
+    found = table.matching(keys)
+    above_cache, cached, _ = plan_of(found, capsys).partition("InMemoryRelation")
+    assert cached and "Exchange" not in above_cache
+    assert_same_and_balanced(found, large.df.union(small.df).where("key < 50"))
+    table.release()
+
+
+def test_ledger_merges_its_small_layers_and_leaves_the_large_one(spark, monkeypatch, step_rows):
+    monkeypatch.setattr(ledger, "MOST_LAYERS", 4)
+    table = Ledger(save(spark.range(1000)))
+    for number in range(1000, 1007):
+        table.append(save(data.ids(spark, number)))
+    assert len(table) <= 4 and sum(rows > 7 for rows in step_rows) == 1
+    assert rows_of(table.whole.df) == {(number,) for number in range(1007)}
+
+
+@pytest.mark.parametrize("count", [2, 1500])
+def test_first_rows_of_a_hot_group(cluster_like, capsys, count):
+    first = first_rows(skewed(cluster_like, 4, "time").where("time % 3 = 0"), ["key"], ["time"], count, "place")
+    assert rows_of(first.select("time", "place")) == {(3 * place, place + 1) for place in range(count)}
+    assert ("WindowGroupLimit" if count == 2 else SLICE) in plan_of(first, capsys)
+
+
 def test_wide_rows_count_against_the_broadcast_limit(spark, capsys):
     rows = spark.range(10).selectExpr("id AS key")
     wide = measure(spark.range(100).selectExpr("id AS key", "repeat('x', int(1000000 + id)) AS text"))
@@ -140,6 +167,16 @@ def test_only_own_steps_are_removed(spark, tmp_path):
     assert not Files(spark, step.folder.path).exists(step.folder.path)
 
 
+def test_kept_step_lasts_until_the_enclosing_block_ends(spark):
+    with workspace.scratch():
+        with workspace.scratch() as keep:
+            dropped, kept = save(spark.range(3)), save(spark.range(3))
+            keep(kept.folder, None)
+        files = Files(spark, kept.folder.path)
+        assert files.exists(kept.folder.path) and not files.exists(dropped.folder.path)
+    assert not files.exists(kept.folder.path)
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(ValueError, match=workspace.CHECKPOINT_DIR):

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stakegraph.operators import reduction
+from stakegraph.operators import reducer, reduction
 from stakegraph.plans import frontier, sized
 from stakegraph.queries import sql
 from stakegraph.queries.catalog import QUERIES
@@ -62,6 +62,7 @@ def finished_without_broadcasts(request, shuffling_spark, tmp_path_factory):
         # Treat every step as large enough to be written as a table, and every loop as deep.
         patch.setattr(sized, "CHECKPOINT_ROWS", 0)
         patch.setattr(frontier, "DEEP_STEPS", 1)
+        patch.setattr(reducer, "LONG_PRUNING", 2)
         patch.setattr(reduction, "LONG_PRUNING", 2)
         return run_all(shuffling_spark, path, selected_queries(request))
 

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from stakegraph.operators import chains, reduction, sites
+from stakegraph.operators import chains, reducer, reduction, sites
 from stakegraph.operators.stakes import consolidate_stakes
 from tests.support import brute_force, data
 from tests.support.data import rows_of
@@ -74,18 +74,17 @@ def test_long_chains_are_pruned_in_few_steps(spark, caplog):
     # One chain hangs from a protected company and leads nowhere; the other leads to it from an unowned one.
     chains = " ".join(f"{link},{link + 1},0.6" for link in range(-500, 500))
     stakes = consolidate_stakes(data.lots(spark, f"{chains} 2,1000,0.3"))
-    with caplog.at_level("DEBUG", reduction.logger.name):
+    with caplog.at_level("DEBUG", reducer.logger.name):
         pruned = reduction.prune(stakes, data.ids(spark, 0, 1000))
     assert rows_of(pruned) == set(data.parse_lots("0,1,0.6 1,2,0.6 2,1000,0.3"))
-    assert len(caplog.records) == reduction.LONG_PRUNING + 1
+    assert len(caplog.records) == reducer.LONG_PRUNING + 1
 
 
-def test_thin_tail_of_a_large_pruning_is_not_assessed_step_by_step(shuffling_spark, caplog):
-    ring = " ".join(f"{link},{(link + 1) % 100},0.6" for link in range(100))
+def test_thin_tail_of_a_large_pruning_is_not_assessed_step_by_step(shuffling_spark, step_rows):
+    ring = " ".join(f"{link},{(link + 1) % 200},0.6" for link in range(200))
     tails = "0,-1,0.6 -1,-2,0.6 -2,-3,0.6 -3,-4,0.6 -9,-8,0.6 -8,-7,0.3 5,-7,0.3 -7,-6,0.6 -6,7,0.1"
-    with caplog.at_level("DEBUG", reduction.logger.name):
-        pruned = reduction.prune(consolidate_stakes(data.lots(shuffling_spark, f"{ring} {tails}")))
-    assert rows_of(pruned) == set(data.parse_lots(ring)) and len(caplog.records) == 2
+    pruned = reduction.prune(consolidate_stakes(data.lots(shuffling_spark, f"{ring} {tails}")))
+    assert rows_of(pruned) == set(data.parse_lots(ring)) and sum(rows >= 100 for rows in step_rows) == 2
 
 
 def test_counts_end_with_an_emptied_graph(spark):
