@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import content_hash, summarize
 from stakegraph.functions.shares import LOT_SCHEMA
+from stakegraph.jobs.site_index import SiteIndex, site_names
 from stakegraph.operators.control import control_pairs
 from stakegraph.operators.reduction import reduce_graph
-from stakegraph.operators.sites import BY_SITE, merge_sites, protected_for_merge, questioned_companies, site_stakes
-from stakegraph.plans.joins import lookup
+from stakegraph.operators.sites import BY_SITE, merge_sites, questioned_companies
 from stakegraph.plans.sized import Sized, save
+from stakegraph.plans.workspace import scratch
 from stakegraph.sources.site_files import delivery_fingerprint, read_site_lines
 from stakegraph.sources.stores import SiteStore
 from stakegraph.sources.tables import KeyedTable, Table
@@ -27,12 +29,14 @@ class VerdictStore:
     """The sites' rows, their ``reduced_sites`` and the ``verdicts`` on a standing table of questions.
 
     ``changes`` gathers every verdict that a delivery has reversed. Each table takes a delivery's fingerprint
-    only once, so a stopped refresh can be run again and reports no change twice.
+    only once, so a stopped refresh can be run again and reports no change twice. Thanks to the ``index``, a
+    refresh reads the raw rows of only those sites that a delivery replaces or whose boundary it moves.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self.sites = SiteStore(spark, path)
+        self.index = SiteIndex(self.sites.site_rows, path)
         self.reduced_sites = KeyedTable(
             spark, f"{path}/reduced_sites", f"site string, {LOT_SCHEMA}", ["site", "src", "dst"], bucket_by=BY_SITE
         )
@@ -44,9 +48,10 @@ class VerdictStore:
     def open(self, site_rows: DataFrame, questions: DataFrame) -> None:
         """Store the rows to start from and answer the questions on them, unless an earlier run has."""
         if self.verdicts.latest() is None:
-            self.sites.open(site_rows)
-            answered = self._answer(questions.select("question_id", "source", "target"))
-            self.verdicts.replace(answered.selectExpr("*", "if(controls IS NULL, NULL, false) AS changed"), OPENING)
+            with scratch():
+                self.sites.open(site_rows)
+                answered = self._answer(questions.select("question_id", "source", "target"))
+                self.verdicts.replace(answered.selectExpr("*", "if(controls IS NULL, NULL, false) AS changed"), OPENING)
 
     def refresh(self, folder: str) -> DataFrame:
         """Take in a folder of redelivered site files, and return the verdicts with whether it ``changed`` them."""
@@ -55,9 +60,10 @@ class VerdictStore:
         delivery = delivery_fingerprint(self._spark, folder)
         if not self.verdicts.is_at(delivery):
             self._report_changes()
-            self.sites.redeliver(read_site_lines(self._spark, folder), delivery)
-            answered = self._answer(self.verdicts.read().withColumnRenamed("controls", "before").drop("changed"))
-            self.verdicts.replace(answered.selectExpr("*", "controls <> before AS changed"), delivery)
+            with scratch():
+                self.sites.redeliver(read_site_lines(self._spark, folder), delivery)
+                answered = self._answer(self.verdicts.read().withColumnRenamed("controls", "before").drop("changed"))
+                self.verdicts.replace(answered.selectExpr("*", "controls <> before AS changed"), delivery)
         self._report_changes()
         return self.verdicts.read()
 
@@ -68,21 +74,25 @@ class VerdictStore:
             self.changes.append(changed.selectExpr("*", f"'{delivery}' AS delivery"), delivery)
 
     def _answer(self, questions: DataFrame) -> DataFrame:
-        """Reduce the sites whose stakes or protected companies are not those of their stored reduction, and decide."""
-        site_rows = self.sites.site_rows.read()
-        stakes = save(site_stakes(site_rows))
-        protected = save(protected_for_merge(site_rows, questioned_companies(questions)), stakes)
-        current, stored = _signatures(stakes, protected), self._signatures.read()
-        still_valid = stored.intersect(current.df)
-        stale = save(stored.union(current.df).subtract(still_valid).select("site").distinct(), current)
-        logger.info("reducing %d of %d sites", stale.rows, current.rows)
+        if suspects := self.index.catch_up():
+            self._reduce_stale(suspects, questioned_companies(questions))
+            self.index.clear_suspects()
+        return control_pairs(merge_sites(self.reduced_sites.read()), questions)
+
+    def _reduce_stale(self, suspects: list[str], listed: DataFrame) -> None:
+        """Reduce those of these sites whose stakes or protected companies are not those of their stored reduction."""
+        layout, is_suspect = self.index.layout(suspects), F.col("site").isin(suspects)
+        protected = save(layout.protected(listed, self.index.elsewhere(suspects)).df, layout.companies)
+        current, stored = _signatures(layout.stakes, protected), self._signatures.read()
+        differing = summarize(stored.where(is_suspect).union(current.df), ["site", "signature"], copies="count(*)")
+        stale = save(differing.where("copies = 1").select("site").distinct(), current)
+        logger.info("reducing %d of the %d sites that may have changed", stale.rows, len(suspects))
         if stale.rows:
+            is_stale = F.col("site").isin(site_names(stale.df))
             # Whenever the job stops, no signature vouches for a reduction that is being replaced.
-            self._signatures.replace(still_valid)
-            graphs = (lookup(rows, stale, BY_SITE, "semi") for rows in (stakes, protected))
-            self.reduced_sites.sync(stale, reduce_graph(*graphs, BY_SITE))
-            self._signatures.replace(current.df)
-        return control_pairs(merge_sites(self.reduced_sites.read()), questions)
+            self._signatures.replace(stored.where(~is_stale).union(stale.df.selectExpr("site", "'' AS signature")))
+            self.reduced_sites.sync(stale, reduce_graph(layout.stakes.where(is_stale), protected.df, BY_SITE))
+            self._signatures.replace(stored.where(~is_suspect).union(current.df))
 
 
 def _signatures(stakes: Sized, protected: Sized) -> Sized:

@@ -18,15 +18,9 @@ from stakegraph.jobs.exports import export_graphs
 from stakegraph.jobs.merged_graph import audit_merged_reduction, decide_with_stop_test
 from stakegraph.operators.control import DEFAULT_SOURCE, DEFAULT_TARGET, control_pairs, one_pair
 from stakegraph.operators.reduction import phases_of, reduction_counts, reduction_trace
-from stakegraph.operators.sites import (
-    BY_SITE,
-    merge_sites,
-    protected_for_merge,
-    questioned_companies,
-    reduce_for_merge,
-    site_stakes,
-)
+from stakegraph.operators.sites import BY_SITE, SiteLayout, merge_sites, questioned_companies, reduce_for_merge
 from stakegraph.plans.sized import save, union_all
+from stakegraph.plans.workspace import scratch
 from stakegraph.sources.site_files import delivery_fingerprint, read_site_lines
 from stakegraph.sources.tables import Table, publish_table
 
@@ -54,13 +48,15 @@ class SiteFolderJob:
         asked = questions.selectExpr(content_hash()).first()[0]
         run = hashlib.sha256(repr((delivery, asked, skip_pruning)).encode()).hexdigest()[:16]
         if not self.reduced_sites.is_at(run):
-            reduced = reduce_for_merge(self.site_rows.read(), questioned_companies(questions), skip_pruning)
-            self.reduced_sites.replace(reduced, run)
+            with scratch():
+                reduced = reduce_for_merge(self.site_rows.read(), questioned_companies(questions), skip_pruning)
+                self.reduced_sites.replace(reduced, run)
 
         schema = StructType(list(questions.schema)).add("controls", "boolean")
         verdicts = Table(self._spark, f"{self._output}/verdicts", schema)
         if not verdicts.is_at(run):
-            verdicts.replace(control_pairs(merge_sites(self.reduced_sites.read()), questions), run)
+            with scratch():
+                verdicts.replace(control_pairs(merge_sites(self.reduced_sites.read()), questions), run)
         return verdicts.read()
 
     def decide(
@@ -94,8 +90,8 @@ class SiteFolderJob:
         """
         self._load()
         site_rows, phases = self.site_rows.read(), phases_of(skip_pruning)
-        stakes = save(site_stakes(site_rows))
-        protected = save(protected_for_merge(site_rows, questioned_companies(one_pair(self._spark, source, target)))).df
+        layout, questioned = SiteLayout(site_rows), questioned_companies(one_pair(self._spark, source, target))
+        stakes, protected = layout.stakes, save(layout.protected(questioned).df).df
         export_graphs(stakes, protected, f"{self._output}/site_graphs", BY_SITE)
         audit_merged_reduction(site_rows, self._output, source, target, pruning=[not skip_pruning])
         publish_table(reduction_trace(stakes, protected, BY_SITE, phases=phases), f"{self._output}/trace")

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.lines import KNOWN_KIND
-from stakegraph.functions.shares import USABLE_LOT
+from stakegraph.functions.shares import USABLE_LOT, as_share
 from stakegraph.operators.control import control_pairs
 from stakegraph.operators.reduction import contract, reduce_graph
 from stakegraph.operators.stakes import company_set, consolidate_stakes, merge_stakes, numbered_lots, triplets
-from stakegraph.plans.joins import lookup
-from stakegraph.plans.sized import measure, save
+from stakegraph.plans.joins import HotKeys, lookup
+from stakegraph.plans.sized import Sized, measure, save
 
 BY_SITE = ("site",)
 UNASSIGNED = "unassigned"
@@ -75,27 +75,52 @@ def protected_by_site(site_rows: DataFrame, companies: DataFrame) -> DataFrame:
     return labelled.where("label = 'X' OR listed").select("site", "id")
 
 
-def protected_for_merge(site_rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """Return the ``id`` values that each ``site`` must keep for control between the given companies to survive.
+class SiteLayout:
+    """Each site's stakes and companies, made from the raw rows in one pass and saved for all that follows.
 
-    Declared boundaries cannot be trusted for this: with a missing ``I`` row or a misfiled lot, a site
-    would remove a company that another site has stakes for. So each site also keeps every company
-    that occurs in another site's stakes.
+    ``stakes`` is the fixed table that every step of the sites' reduction reads. ``companies`` has each ``id``
+    at either end of a site's stakes, and whether the site has ``declared`` it to be on its boundary.
     """
-    ends = usable_rows(site_rows).selectExpr("site", "kind", "stack(2, src, false, dst, kind <> 'N') AS (id, declared)")
-    named = summarize(ends, ["site", "id"], declared="bool_or(declared)", staked="bool_or(kind <> 'I')")
-    staked = save(named.where("staked"))
-    listed = companies.selectExpr("id", "2 AS sites")
-    spread = summarize(staked.df.selectExpr("id", "1 AS sites").union(listed), ["id"], sites="sum(sites)")
-    shared = save(spread.where("sites > 1"), staked)
-    return lookup(staked, shared, ["id"], "left").where("declared OR sites IS NOT NULL").select("site", "id")
+
+    def __init__(self, site_rows: DataFrame) -> None:
+        # A company is filed as a stake in itself, which no usable row is.
+        facts = "stack(3, src, dst, share, false, src, src, NULL, false, dst, dst, NULL, kind <> 'N')"
+        rows = usable_rows(site_rows).selectExpr("site", "kind", f"{facts} AS (src, dst, share, declared)")
+        totals = summarize(
+            rows,
+            ["site", "src", "dst"],
+            share=as_share("sum(if(kind = 'I', NULL, share))"),
+            declared="any(declared)",
+            counted="any(kind <> 'I')",
+        )
+        kinds = totals.where("counted").selectExpr("*", "src <> dst AS is_stake", "src = dst AS is_company")
+        self._saved = save(kinds.drop("counted"), flags=["is_stake", "is_company"])
+        self.stakes = self._saved.only("is_stake").select("site", "src", "dst", "share")
+        self.companies = self._saved.only("is_company").select("site", "src AS id", "declared")
+
+    def protected(self, listed: DataFrame, elsewhere: DataFrame | None = None) -> Sized:
+        """Return the ``id`` values that each ``site`` must keep for control between the listed ones to survive.
+
+        Declared boundaries cannot be trusted for this: with a missing ``I`` row or a misfiled lot, a site
+        would remove a company that another site has stakes for. So each site also keeps every company that
+        occurs in another site's stakes, or ``elsewhere``, at a site that is not part of this layout.
+        """
+        wanted = listed.select("id") if elsewhere is None else listed.select("id").union(elsewhere.select("id"))
+        mentions = self.companies.df.selectExpr("id", "true AS here").union(wanted.selectExpr("id", "false"))
+        shared = summarize(mentions, ["id"], shared="any(here) AND count(*) > 1").where("shared")
+        # A company has one row per site at most, so no key is hot.
+        marked = lookup(self.companies, self.companies.narrowed(shared), ["id"], "left", HotKeys.none)
+        return self.companies.narrowed(marked.where("declared OR shared").select("site", "id"))
+
+    def reduce(self, listed: DataFrame, skip_pruning: bool = False) -> DataFrame:
+        """Reduce each site in full and on its own, so that control between the listed companies survives the merge."""
+        shrink = contract if skip_pruning else reduce_graph
+        return shrink(self.stakes, self.protected(listed).df, BY_SITE)
 
 
 def reduce_for_merge(site_rows: DataFrame, companies: DataFrame, skip_pruning: bool = False) -> DataFrame:
-    """Reduce each site in full and on its own, so that control between the given companies survives the merge."""
-    shrink = contract if skip_pruning else reduce_graph
-    reduced = shrink(site_stakes(site_rows), protected_for_merge(site_rows, companies), BY_SITE)
-    return reduced.select("site", "src", "dst", "share")
+    """Lay the sites out and reduce them, keeping control between the given companies."""
+    return SiteLayout(site_rows).reduce(companies, skip_pruning)
 
 
 def merge_sites(reduced: DataFrame) -> DataFrame:

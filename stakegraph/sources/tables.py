@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -135,9 +135,15 @@ class PartitionReplacingTable(Table):
     """A table in which an appended version replaces the partitions that it has, and leaves the others alone."""
 
     def read(self) -> DataFrame:
-        rows = self.rows(self.versions())
-        newest = save(rows.groupBy(*self._partition_by).agg(F.max(VERSION).alias(VERSION)))
-        return lookup(rows, newest, newest.df.columns, "semi").select(*self.schema.names)
+        return self.read_partitions(F.lit(True), self.versions())
+
+    def read_partitions(self, wanted: Column, versions: Sequence[Version]) -> DataFrame:
+        """Return some partitions as these versions left them. The files of the others are not opened."""
+        rows = self.rows(versions).where(wanted)
+        if len(versions) > 1:
+            newest = save(rows.groupBy(*self._partition_by).agg(F.max(VERSION).alias(VERSION)))
+            rows = lookup(rows, newest, newest.df.columns, "semi")
+        return rows.select(*self.schema.names)
 
 
 class KeyedTable(Table):

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -7,9 +8,9 @@ from stakegraph.jobs.merged_graph import decide_with_stop_test
 from stakegraph.jobs.redelivery import VerdictStore
 from stakegraph.jobs.site_folder import SiteFolderJob
 from stakegraph.operators.sites import reduce_for_merge
-from stakegraph.queries.deliveries import site_folder_batch_verdicts
+from stakegraph.queries.deliveries import site_folder_batch_verdicts, site_folder_verdict
 from stakegraph.sources.tables import read_table
-from tests.support import data
+from tests.support import brute_force, data
 from tests.support.data import rows_of
 
 
@@ -38,6 +39,16 @@ def test_site_is_reduced_in_full_beside_a_large_unrelated_one(spark):
     assert rows_of(reduced.where("site = 'small'")) == {("small", 1, 11, Decimal("0.6"))}
 
 
+def test_large_delivery_is_reduced_in_full_in_few_saved_steps(spark, data_root, tmp_path, step_rows):
+    site_folder_verdict(spark, str(data_root / "sf0.1"), str(tmp_path))
+    assert len(step_rows) <= 21
+    lots_by_site = defaultdict(list)
+    for site, *lot in zip(*read_table(spark, f"{tmp_path}/site_rows").toArrow().to_pydict().values()):
+        lots_by_site[site] += [lot] if lot[0] != lot[1] else []
+    expected = brute_force.reduced_sites(lots_by_site, {1, 11})
+    assert rows_of(read_table(spark, f"{tmp_path}/reduced_sites")) == set(expected)
+
+
 def test_every_legal_file_name_counts_towards_the_verdict(spark, tmp_path):
     job = SiteFolderJob(spark, data.write_site_folder(tmp_path / "in", data.AWKWARD_SITES), str(tmp_path / "out"))
     assert rows_of(job.decide()) == {(1, 11, True, 5, 0)}
@@ -81,7 +92,7 @@ def test_refresh_reduces_only_affected_sites_and_reports_a_change_once(spark, tm
     reduced, reduce_graph = [], redelivery.reduce_graph
 
     def note_sites(stakes, *others):
-        reduced.append({row.site for row in stakes.collect()})
+        reduced.append({row.site for row in stakes.df.collect()})
         return reduce_graph(stakes, *others)
 
     monkeypatch.setattr(redelivery, "reduce_graph", note_sites)
