@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
+from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.stakes import company_set, stake_ends
 from stakegraph.operators.walks import walk_totals
-from stakegraph.plans.joins import lookup
+from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, save, saved
 
 # Interests that are reported are right to within this fraction, and scores to within the second.
@@ -62,17 +63,39 @@ def _shares_and_totals(stakes: Sized) -> tuple[Sized, Sized]:
 def _interests(stakes: Sized, owners: DataFrame, smallest: float) -> DataFrame:
     """Follow the owners that can have an interest as large as ``smallest`` at all.
 
-    Walks that do return to the owner multiply all its totals by its total at home, which divides out.
+    Walks that do return to the owner multiply all its totals by its total at home, which divides out. The walks
+    skip the companies with a sole holder, which get their part of an interest only once that is known to be large.
+    Many small holders are therefore never carried through a tree of subsidiaries.
     """
+    enough = f"{smallest * (1 - INTEREST_TOLERANCE):e}"
     links = _weighted_links(stakes, INTEREST_TOLERANCE * smallest)
-    promising = links.where(f"ceiling >= {smallest * (1 - INTEREST_TOLERANCE):e}").distinct("src AS id")
-    start = lookup(owners, promising, ["id"], "semi").selectExpr("id AS origin", "id AS company", "1D AS amount")
-    totals = walk_totals(links.select("src", "dst", "weight", "floor"), start)
-    large = save(totals.where(f"amount >= {smallest / 2:e}"), stakes)
+    followed = save(lookup(owners, links.where(f"ceiling >= {enough}").distinct("src AS id"), ["id"], "semi"), stakes)
+    folded, core = _fold_sole_holdings(links, followed)
+    totals = walk_totals(core, followed.df.selectExpr("id AS origin", "id AS company", "1D AS amount"))
+    large = save(totals.where(f"amount >= {enough}"), stakes)
     at_home = large.where("origin = company").select("origin", "amount AS at_home")
-    return lookup(large.where("origin <> company"), at_home, ["origin"]).selectExpr(
+    in_core = lookup(large, at_home, ["origin"]).selectExpr(
         "origin AS owner", "company", "least(amount / at_home, 1) AS interest"
     )
+    in_core = save(in_core.where(f"interest >= {enough}"), large)
+    below = fan_out(in_core, folded.where(f"factor >= {enough}").select("top AS company", "id", "factor"), ["company"])
+    return in_core.df.where("owner <> company").union(below.selectExpr("owner", "id", "interest * factor"))
+
+
+def _fold_sole_holdings(links: Sized, owners: Sized) -> tuple[Sized, Sized]:
+    """Fold each company that the owners can only reach through one holder, and that is no owner itself.
+
+    Returns each such ``id`` with the ``factor`` by which an interest in its ``top`` reaches it, and the links
+    between the other companies.
+    """
+    marked = lookup(links, owners.select("id AS src", "true AS is_owner"), ["src"], "left")
+    usable = save(marked.where("holder_owned OR is_owner").select("src", "dst", "weight", "floor"), links)
+    held = summarize(usable.df, ["dst AS id"], parent="min(src)", factor="min(weight)", holders="count(*)")
+    folded = chain_tops(save(lookup(held.where("holders = 1"), owners, ["id"], "anti"), usable))
+    staying = lookup(usable, folded.select("id AS dst"), ["dst"], "anti")
+    moved = lookup(staying, folded.select("id AS src", "top", "factor"), ["src"], "left")
+    totals = {"weight": "sum(weight * coalesce(factor, 1))", "floor": "max(floor)"}
+    return folded, save(summarize(moved, ["coalesce(top, src) AS src", "dst"], **totals))
 
 
 def _weighted_links(stakes: Sized, allowed_error: float) -> Sized:
@@ -95,9 +118,10 @@ def _weighted_links(stakes: Sized, allowed_error: float) -> Sized:
         goes_on="coalesce(sum(share * holder_owned), 0)",
         of_owned="sum(if(holder_owned IS NULL, 0, share))",
     )
-    links = lookup(shares, save(companies, held), ["dst"]).selectExpr(
+    links = lookup(shares.narrowed(with_holders), save(companies, held), ["dst"], "left").selectExpr(
         "src",
         "dst",
+        "holder_owned IS NOT NULL AS holder_owned",
         f"share / whole * (1 - {LEAK}) AS weight",
         f"{allowed_error / 2:e} * greatest(1 - goes_on / whole, 0) AS floor",
         "share / greatest(whole - of_owned, share) AS ceiling",

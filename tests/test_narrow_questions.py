@@ -3,6 +3,8 @@
 import random
 from decimal import Decimal
 
+import pytest
+
 from stakegraph.operators import connectivity, control, evidence, filings, interest, timeline
 from stakegraph.operators.growth import grow, own_groups
 from stakegraph.operators.stakes import consolidate_stakes
@@ -40,6 +42,16 @@ def test_filing_outside_a_large_group(spark, step_rows):
     assert max(step_rows) <= PYRAMID_SIZE
 
 
+def test_filing_at_the_foot_of_a_deep_and_wide_group(spark, step_rows):
+    # Each of fifteen levels holds the next and 333 companies of its own, and the lowest buys one more.
+    spine = " ".join(f"{level},{level + 1},0.6" for level in range(15))
+    leaves = " ".join(f"{1 + leaf % 15},{100 + leaf},0.6" for leaf in range(4995))
+    filed = data.table(spark, [(1, 15, -1, Decimal("0.6"), data.NEW_YEAR, data.NEW_YEAR)], "stake_filings")
+    changes = timeline.control_changes(filings.all_changes(stakes(spark, f"{spine} {leaves}"), filed))
+    assert rows_of(changes) == {(level, -1, "gained") for level in range(16)}
+    assert sum(step_rows) <= 1.1 * 5011
+
+
 def test_intermediaries_of_one_leaf(spark, step_rows):
     found = evidence.critical_intermediaries(stakes(spark, PYRAMID), data.pairs(spark, (1, 512)))
     assert rows_of(found) == {(1, 512, 2**level) for level in range(1, 9)}
@@ -61,6 +73,16 @@ def test_small_holders_are_not_carried_through_the_subsidiaries(spark, step_rows
     assert max(step_rows) <= 2000
 
 
+@pytest.mark.parametrize("share", ["1", "0.9"])
+def test_large_stake_elsewhere_does_not_carry_small_ones_through_the_subsidiaries(spark, step_rows, share):
+    lots = (f"{-number},0,0.001 0,{number},{share} {-number},{5000 + number},0.6" for number in range(1, 1001))
+    found = interest.beneficial_owners(stakes(spark, " ".join(lots)))
+    assert rows_of(found.selectExpr("company", "owner", "round(interest, 6)")) == {
+        (5000 + number, -number, 0.6) for number in range(1, 1001)
+    }
+    assert max(step_rows) <= 3000
+
+
 def test_distances_in_a_random_graph_take_less_than_quadratic_state(spark, step_rows):
     def largest_step(size):
         rng = random.Random(size)
