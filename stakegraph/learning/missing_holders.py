@@ -1,138 +1,168 @@
 """Suggest unreported holders for companies whose recorded shares fall well short of the whole.
 
-The model learns from what audits have found. Candidates come from six kinds of lead:
-
-- ``garbled``: a holder whose lot in the company has an unusable share;
-- ``owner``: a holder of one of the company's holders;
-- ``sister``: another holding of one of the company's holders;
-- ``partner``: a holder that has invested alongside one of the company's holders;
-- ``subsidiary``: one of the company's own holdings;
-- ``regular``: one of the most active holders in the companies of the same site.
-
-A company or site passes on its few strongest leads of each kind, so the candidates grow only in proportion
-to the stakes, however large a hub or a site is. The receiving company and its known holders take none of those
-places. Among the candidates, the score alone decides.
+Every other known id without a stake in such a company is a candidate, and reaches it by one or more *leads*:
+
+- ``garbled``: it has a lot in the company with an unusable share;
+- ``owner``: it holds one of the company's holders;
+- ``sister``: it is another holding of one of the company's holders;
+- ``subsidiary``: it is one of the company's own holdings;
+- ``regular``: it holds companies of the same site;
+- ``stranger``: the lead that every id has.
+
+A model learns from audit findings how likely a lead is to be right, and a candidate scores as its best lead.
+Each lead runs along a list of ties, such as one holder's holdings, and within a list a heavier tie never scores
+less. So the best of all candidates are found exactly from the heads of the lists, however large a hub or a site
+is, and a list is only read further for a company that it could still give a better suggestion.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.functions.shares import USABLE_LOT, as_share
+from stakegraph.functions.shares import USABLE_LOT, as_share, total
 from stakegraph.learning.training import Learned, fit_probability
-from stakegraph.operators.sites import UNASSIGNED
-from stakegraph.operators.stakes import consolidate_stakes
-from stakegraph.plans.joins import lookup
+from stakegraph.operators.stakes import consolidate_stakes, stake_ends
+from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Sized, measure, save, union_all
-
-# The audited companies that only serve to measure quality.
-HELD_OUT = "pmod(xxhash64(dst), 5) = 0"
-LEADS = ("garbled", "owner", "sister", "partner", "subsidiary", "regular")
-FEATURES = (*(f"sqrt({lead})" for lead in LEADS), *(f"{lead} > 0" for lead in LEADS), "least(in_share, 1)")
+from stakegraph.plans.windows import first_rows
+
+# The companies whose findings only serve to measure quality.
+HELD_OUT = "dst % 5 = 0"
+LEADS = GARBLED, OWNER, SISTER, SUBSIDIARY, REGULAR, STRANGER = range(6)
+LIST = ("lead", "origin")
+# A list as one company receives it, ``through`` a stake of this size.
+RECEIVER = (*LIST, "dst", "through", "recorded_share", "holders")
+STRENGTH = "ln(weight + 0.01)"
+FEATURES = (
+    STRENGTH,
+    "ln(length)",
+    "ln(through + 0.01)",
+    "ln(holders)",
+    "recorded_share",
+    *(f"lead = {lead}" for lead in LEADS if lead != STRANGER),
+)
+DEEPENING = 8
 
 
 def suggest_missing_holdings(
     lots: DataFrame,
     companies: DataFrame,
     disclosures: DataFrame,
-    max_recorded: float = 0.8,
+    short_of: float = 0.85,
     suggestions: int = 3,
-    leads_per_kind: int = 8,
+    training_ties: int = 6,
 ) -> Learned:
-    """Rank the likeliest unreported holders of each company that is held at most ``max_recorded``.
+    """Rank the likeliest unreported holders of each company whose stakes total above 0 and under ``short_of``.
 
-    ``disclosures`` are the lots that audits found missing. The model's quality is the part of the held-out
-    companies' findings that it suggests, beside that of naming a site's most active holders, and the part that
-    it cannot suggest because no lead made them a candidate (``never_candidate``).
+    ``disclosures`` are the lots that audits found missing. The model is fitted on the first ``training_ties`` of
+    every list that an audited company receives, unless the company is ``held_out``. Its quality is the part of the
+    held-out companies' findings that it suggests, beside that of naming a site's most active holders.
     """
-    stakes = save(consolidate_stakes(lots))
-    findings = disclosures.where(USABLE_LOT).selectExpr("src", "dst", "true AS found").distinct()
-    findings = save(lookup(findings, stakes, ["src", "dst"], "anti"), stakes)
-    short = f"sum(share) <= {as_share(max_recorded)}"
-    recorded = summarize(stakes.df, ["dst"], in_share="sum(share)", short=short, holders="count(*)")
-    wanted = lookup(recorded, findings.distinct("dst", "true AS audited"), ["dst"], "left").where("short OR audited")
-    wanted = save(wanted, stakes, most_holders="nvl(max(holders), 0)")
-    candidates = _candidates(lots, stakes, companies, wanted, leads_per_kind)
-    labelled = save(lookup(candidates, findings, ["src", "dst"], "left").fillna(False, ["found"])).df
-
-    examples = labelled.where("audited")
-    score = fit_probability(examples.where(f"NOT {HELD_OUT}"), FEATURES, "found").alias("score")
-    quality = _recall(examples.where(HELD_OUT).select("*", score), findings.df.where(HELD_OUT).count(), suggestions)
-    predictions = _best(labelled.where("short").select("*", score), "score", suggestions).selectExpr(
-        "dst AS company", "rank", "src AS holder", "score", f"{as_share('1 - in_share')} AS unreported_share"
+    leads = Leads(lots, companies, short_of)
+    findings = save(leads.among_candidates(disclosures.select("src", "dst").distinct()), leads.stakes)
+    heads = leads.heads(leads.receivers, max(training_ties, suggestions))
+    offers = save(leads.offers(leads.receivers, heads))
+
+    known = findings.where(f"NOT ({HELD_OUT})").select("src", "dst", "true AS found")
+    audited = lookup(offers.where(f"place <= {training_ties:d}"), known.distinct("dst"), ["dst"], "semi")
+    examples = save(lookup(audited, known, ["src", "dst"], "left").fillna(False, ["found"]), known)
+    score = fit_probability(examples.df, FEATURES, "found", rising=[STRENGTH])
+
+    best = leads.best(score, suggestions, heads, offers)
+    regulars = _top(offers.df.where(f"lead = {REGULAR}").withColumnRenamed("weight", "score"), suggestions)
+    predictions = lookup(best, leads.short, ["dst"]).selectExpr(
+        "dst AS company", "rank", "src AS holder", "score", "recorded_share", f"{HELD_OUT} AS held_out"
     )
-    return Learned(predictions, quality)
-
-
-def _recall(held_out: DataFrame, findings: int, suggestions: int) -> DataFrame:
-    learned = _best(held_out, "score", suggestions).selectExpr("found", "'learned' AS pick")
-    simple = _best(held_out, "regular", suggestions).selectExpr("found", "'simple' AS pick")
-    offered = held_out.selectExpr("found", "'offered' AS pick")
-    return union_all([learned, simple, offered]).selectExpr(
-        f"{findings}L AS findings",
-        f"try_divide(count_if(found AND pick = 'learned'), {findings}) AS recall",
-        f"try_divide(count_if(found AND pick = 'simple'), {findings}) AS regulars_recall",
-        f"1 - try_divide(count_if(found AND pick = 'offered'), {findings}) AS never_candidate",
+    return Learned(predictions, _recall(findings.where(HELD_OUT), learned=best.df, regulars=regulars))
+
+
+class Leads:
+    """The lists of ``ties``, each with a candidate ``src`` and a ``weight``, and their ``receivers``."""
+
+    def __init__(self, lots: DataFrame, companies: DataFrame, short_of: float) -> None:
+        self.stakes = stakes = save(consolidate_stakes(lots))
+        recorded = summarize(stakes.df, ["dst"], recorded_share=total("share"), holders="count(*)")
+        self.short = save(recorded.where(f"recorded_share > 0 AND recorded_share < {as_share(short_of)}"), stakes)
+        mentions = stake_ends(stakes.df).selectExpr("id", "holder IS NULL AS holds")
+        mentions = mentions.union(companies.selectExpr("id", "false")).where("id IS NOT NULL")
+        self._ids = save(summarize(mentions, ["id AS src"], holdings="count_if(holds)"), stakes)
+
+        homes = measure(companies.selectExpr("id AS dst", "site"))
+        placed = lookup(stakes, homes, ["dst"], "left")
+        at_sites = save(summarize(placed, ["xxhash64(site) AS origin", "src"], holdings="count(*)"), stakes)
+        regulars = lookup(at_sites, at_sites.summarize(["origin"], all_holdings="sum(holdings)"), ["origin"])
+        garbled = lookup(lots.where(f"src <> dst AND ({USABLE_LOT}) IS NOT TRUE"), self._ids, ["src"], "semi")
+        by_stake = f"stack(3, {OWNER}, dst, src, {SISTER}, src, dst, {SUBSIDIARY}, src, dst) AS (lead, origin, src)"
+        ties = stakes.df.selectExpr(by_stake, "double(share) AS weight")
+        ties = ties.union(garbled.selectExpr(str(GARBLED), "dst", "src", "1D").distinct())
+        ties = ties.union(regulars.selectExpr(str(REGULAR), "origin", "src", "holdings / all_holdings"))
+        ties = ties.union(self._ids.df.selectExpr(str(STRANGER), "0L", "src", f"holdings / {max(stakes.rows, 1)}"))
+        self.ties = save(ties)
+
+        of_holders = f"explode(array({OWNER}, {SISTER})) AS lead", "src AS origin", "double(share) AS through"
+        own = f"stack(4, {GARBLED}, dst, {SUBSIDIARY}, dst, {REGULAR}, xxhash64(site), {STRANGER}, 0L)"
+        receivers = (
+            lookup(stakes, self.short, ["dst"]).selectExpr("*", *of_holders),
+            lookup(self.short, homes, ["dst"], "left").selectExpr("*", f"{own} AS (lead, origin)", "1D AS through"),
+        )
+        self.receivers = save(union_all(rows.select(*RECEIVER) for rows in receivers), stakes)
+
+    def among_candidates(self, pairs: DataFrame) -> DataFrame:
+        """Keep the pairs of a short ``dst`` and one of its candidates."""
+        return self._unreported(lookup(lookup(pairs, self.short, ["dst"], "semi"), self._ids, ["src"], "semi"))
+
+    def heads(self, receivers: Sized, depth: int) -> Sized:
+        """Return the first ``depth`` ties of these receivers' lists, with their ``place`` and the list's ``length``."""
+        ties = self.ties.narrowed(lookup(self.ties, receivers.distinct(*LIST), LIST, "semi"))
+        first = first_rows(ties.select("*", "-weight AS lightness"), LIST, ["lightness", "src"], depth, "place")
+        sized = lookup(ties.narrowed(first), save(summarize(ties.df, LIST, length="count(*)"), receivers), LIST, "left")
+        return save(sized.drop("lightness").selectExpr("*", f"place = {depth} AND length > {depth} AS goes_on"))
+
+    def offers(self, receivers: Sized, heads: Sized) -> DataFrame:
+        """Give each receiver the candidates at the head of its list."""
+        return self._unreported(fan_out(receivers.select(*RECEIVER), heads, LIST))
+
+    def best(self, score: Column, count: int, heads: Sized, offers: Sized) -> Sized:
+        """Rank each company's ``count`` best candidates, starting from the ``offers`` of all lists' ``heads``.
+
+        The score at the end of a head is a ``bound`` for the rest of its list. A company that has too few candidates
+        yet reads on among the strangers alone, which are everyone, so that its other lists get a score to beat.
+        """
+        best = save(_top(offers.df.withColumn("score", score), count), offers)
+        waiting = self.receivers.select("*", "1D AS bound", "true AS reads")
+        depth = heads.df.agg(F.max("place")).first()[0] or 0
+        while True:
+            ends = lookup(waiting, heads.where("goes_on"), LIST, "left")
+            bound = F.when(~F.col("reads"), F.col("bound")).when(F.col("goes_on"), score)
+            bounded = waiting.narrowed(ends.select(*RECEIVER, bound.alias("bound")))
+            hopeful = lookup(bounded, best.where(f"rank = {count:d}").select("dst", "score AS bar"), ["dst"], "left")
+            reads = f"bar IS NOT NULL OR lead = {STRANGER} AS reads"
+            hopeful = hopeful.where("bound > coalesce(bar, -1)").selectExpr(*RECEIVER, "bound", reads)
+            waiting = save(hopeful, waiting, flags=["reads"])
+            if not (readers := waiting.only("reads")).rows:
+                return best
+            depth *= DEEPENING
+            heads = self.heads(readers, depth)
+            further = self.offers(readers, heads).select("dst", "src", score)
+            best = save(_top(best.df.select("dst", "src", "score").union(further), count), best)
+
+    def _unreported(self, pairs: DataFrame) -> DataFrame:
+        return lookup(pairs.where("src <> dst"), self.stakes.select("src", "dst"), ["src", "dst"], "anti")
+
+
+def _top(scored: DataFrame, count: int) -> DataFrame:
+    candidates = summarize(scored, ["dst", "src"], score="max(score)")
+    ranked = candidates.selectExpr("*", "row_number() OVER (PARTITION BY dst ORDER BY score DESC, src) AS rank")
+    return ranked.where(f"rank <= {count:d}")
+
+
+def _recall(findings: Sized, learned: DataFrame, regulars: DataFrame) -> DataFrame:
+    picks = learned.selectExpr("src", "dst", "true AS learned").union(regulars.selectExpr("src", "dst", "false"))
+    hits = lookup(picks, findings, ["src", "dst"], "semi").unionByName(findings.df, allowMissingColumns=True)
+    return hits.selectExpr(
+        "count_if(learned IS NULL) AS findings",
+        "try_divide(count_if(learned), count_if(learned IS NULL)) AS recall",
+        "try_divide(count_if(NOT learned), count_if(learned IS NULL)) AS regulars_recall",
     )
-
-
-def _best(candidates: DataFrame, by: str, count: int) -> DataFrame:
-    rank = f"row_number() OVER (PARTITION BY dst ORDER BY {by} DESC, src) AS rank"
-    return candidates.selectExpr("*", rank).where(f"rank <= {count}")
-
-
-def _candidates(lots: DataFrame, stakes: Sized, companies: DataFrame, wanted: Sized, count: int) -> DataFrame:
-    """One row per wanted ``dst`` and ``src`` that has a lead but no stake, with the strength of each lead."""
-    # Deep enough to leave ``count`` ties, even if a company and all its holders come first.
-    depth = count + 1 + wanted.totals["most_holders"]
-
-    def ranked(lead: str, ties: DataFrame, origin: str, candidate: str) -> DataFrame:
-        return _strongest(ties, origin, candidate, count, depth).selectExpr("*", f"'{lead}' AS lead")
-
-    sizes = stakes.select("src", "dst", "double(share) AS weight").where("weight > 0")
-    owners = save(ranked("owner", sizes.df, "dst", "src"), stakes)
-    holdings = save(ranked("sister", sizes.df, "src", "dst"), stakes)
-    main_holders = owners.where(f"rank <= {count}").select("origin AS dst", "candidate", "strength")
-    alongside = lookup(sizes, main_holders, ["dst"]).where("src <> candidate")
-    partners = ranked("partner", summarize(alongside, ["src", "candidate"], weight="sum(strength)"), "src", "candidate")
-    of_holders = save(union_all([owners.df, holdings.df, partners]), stakes)
-    subsidiaries = holdings.select("origin", "candidate", "rank", "strength", "ties", "'subsidiary' AS lead")
-
-    homes = measure(companies.selectExpr("id AS dst", "site"))
-    placed, at_site = (lookup(rows, homes, ["dst"], "left").fillna(UNASSIGNED, ["site"]) for rows in (stakes, wanted))
-    regulars = save(ranked("regular", summarize(placed, ["site", "src"], weight="count(*)"), "site", "src"), stakes)
-
-    known = lookup(sizes, wanted.select("dst", "holders"), ["dst"]).withColumnRenamed("src", "origin")
-    unusable = lots.where(f"({USABLE_LOT}) IS NOT TRUE")
-    leads = [
-        _passed_on(known, of_holders, stakes, count),
-        _passed_on(at_site.selectExpr("*", "site AS origin", "1D AS weight").distinct(), regulars, stakes, count),
-        _passed_on(wanted.df.selectExpr("*", "dst AS origin", "1D AS weight"), subsidiaries, stakes, count),
-        unusable.selectExpr("*", "src AS candidate", "'garbled' AS lead", "1D AS strength"),
-    ]
-    offered = union_all(lead.select("dst", "candidate", "lead", "strength") for lead in leads).where("candidate <> dst")
-    sums = {lead: f"sum(if(lead = '{lead}', strength, 0))" for lead in LEADS}
-    strengths = summarize(offered, ["dst", "candidate AS src"], **sums)
-    return lookup(lookup(strengths, wanted, ["dst"]), stakes, ["src", "dst"], "anti")
-
-
-def _passed_on(receivers: DataFrame, ties: Sized, stakes: Sized, count: int) -> DataFrame:
-    """Give each ``dst`` its origin's ``count`` strongest ties of each kind, other than itself and its holders."""
-    lengths = lookup(receivers, ties.where("rank = 1").select("origin", "lead", "ties"), ["origin"])
-    ranks = f"explode(sequence(1, int(least(ties, {count} + 1 + holders)))) AS rank"
-    places = lengths.selectExpr("dst", "origin", "lead", "weight", ranks)
-    on = ["origin", "lead", "rank"]
-    offered = lookup(places, ties.select(*on, "candidate AS src", "strength"), on)
-    unknown = lookup(offered.where("src <> dst"), stakes, ["src", "dst"], "anti")
-    place = "row_number() OVER (PARTITION BY dst, origin, lead ORDER BY rank) AS place"
-    passed = unknown.selectExpr("*", place).where(f"place <= {count}")
-    return passed.selectExpr("dst", "src AS candidate", "lead", "weight * strength AS strength")
-
-
-def _strongest(ties: DataFrame, origin: str, candidate: str, count: int, depth: int) -> DataFrame:
-    """Rank each origin's ``depth`` heaviest ties. ``strength`` is a tie's weight over that of the first ``count``."""
-    best = _best(ties.selectExpr(f"{origin} AS dst", f"{candidate} AS src", "weight"), "weight", depth)
-    strength = f"weight / sum(if(rank <= {count}, weight, 0)) OVER (PARTITION BY dst) AS strength"
-    length = "count(*) OVER (PARTITION BY dst) AS ties"
-    return best.selectExpr("dst AS origin", "src AS candidate", "rank", strength, length)

@@ -25,15 +25,18 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(F.expr(f"double({feature})") for feature in features))).alias("features")
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str, rising: Sequence[str] = ()) -> Column:
     """Fit a logistic regression of a boolean ``label`` on SQL ``features``, and return it as an expression.
 
     Without examples of both labels there is nothing to tell apart, and every row gets the smoothed rate.
+    The probability never falls with one of the ``rising`` features: such a feature is ignored instead.
     """
     positives, count = examples.selectExpr(f"count_if({label})", "count(*)").first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
     training = examples.select(feature_vector(features), F.expr(f"double({label}) AS label"))
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
-    terms = [f"{weight:e} * double({feature})" for weight, feature in zip(model.coefficients, features, strict=True)]
+    weights = dict(zip(features, model.coefficients, strict=True))
+    weights |= {feature: max(weights[feature], 0) for feature in rising}
+    terms = [f"{weight:e} * double({feature})" for feature, weight in weights.items()]
     return F.expr(f"1 / (1 + exp(-({model.intercept:e} + {' + '.join(terms)})))")

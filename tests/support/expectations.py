@@ -198,14 +198,16 @@ def check_cluster_ownership_structures(rows, folder):
 
 
 def check_suggest_missing_holdings(rows, folder):
-    held = brute_force.totals_held(folder.stakes)
+    held, holders = brute_force.totals_held(folder.stakes), Counter(dst for _, dst in folder.stakes)
+    known = {end for pair in folder.stakes for end in pair} | {row[0] for row in folder.rows("FROM companies")}
+    places = {company: min(len(known) - 1 - holders[company], 3) for company in held if 0 < 20 * held[company] < 17}
     ranked = _keyed(rows, "company", "rank")
-    short = {company for company, share in held.items() if 5 * share <= 4}
-    assert len({company for company, _ in ranked}) >= 0.95 * len(short)
+    assert ranked.keys() == {(company, rank + 1) for company in places for rank in range(places[company])}
     assert not _keyed(rows, "holder", "company").keys() & folder.stakes.keys()
     for (company, rank), row in ranked.items():
-        assert row["holder"] != company and 1 <= rank <= 3
-        assert row["unreported_share"] == 1 - held[company] and float(row["unreported_share"]) >= 0.2
+        assert list(row) == ["company", "rank", "holder", "score", "recorded_share", "held_out"]
+        assert row["holder"] != company and row["holder"] in known
+        assert (row["recorded_share"], row["held_out"]) == (held[company], company % 5 == 0)
         assert 0 <= row["score"] <= (ranked[company, rank - 1]["score"] if rank > 1 else 1)
 
 

@@ -5,11 +5,13 @@ from decimal import Decimal
 from statistics import mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
-from stakegraph.learning.missing_holders import suggest_missing_holdings
+from stakegraph.learning.missing_holders import Leads, suggest_missing_holdings
 from stakegraph.learning.missing_shares import learn_missing_shares
 from stakegraph.learning.unusual_groups import group_traits
 from stakegraph.operators.groups import CorporateGroups
+from stakegraph.plans.sized import save
 from stakegraph.queries.catalog import QUERIES
 from stakegraph.sources.tables import read_table
 from tests.support import brute_force, data, expectations
@@ -42,7 +44,7 @@ def test_reported_quality(trained):
     assert shares.held_out_stakes >= 1000 and shares.mean_absolute_error < 0.7 * shares.median_guess_error
     holders = quality["suggest_missing_holdings"]
     assert holders.findings >= 200 and holders.recall > holders.regulars_recall + 0.25
-    assert 0 < holders.never_candidate <= 1 - holders.recall
+    assert holders.recall >= 0.35
 
 
 def test_known_holders_leave_the_places_to_other_leads(spark):
@@ -55,6 +57,42 @@ def test_known_holders_leave_the_places_to_other_leads(spark):
     assert {row.holder for row in learned.predictions.where("company = 2").collect()} == set(range(20, 28))
 
 
+@pytest.mark.parametrize("score", ["weight * through / length", "(weight + lead) / 10"])
+def test_heads_of_the_lists_give_the_best_scores_of_all_candidates(spark, score):
+    tables = data.tangled_tables(seed=4, networks=25)
+    leads = Leads(*(data.table(spark, tables[name], name) for name in ("holdings", "companies")), short_of=2)
+
+    def best(depth):
+        heads = leads.heads(leads.receivers, depth)
+        return rows_of(leads.best(F.expr(score), 3, heads, save(leads.offers(leads.receivers, heads))).df.drop("src"))
+
+    assert best(1) == best(1000)
+
+
+def test_suggestions_in_a_dense_block_cost_in_proportion_to_its_stakes(spark, step_rows):
+    def rows_saved(size):
+        pairs = spark.range(size * size).selectExpr(f"id DIV {size} AS src", f"id % {size} AS dst", "0.001 AS share")
+        companies = data.table(spark, [(-company, "north") for company in (1, 2, 3)], "id bigint, site string")
+        step_rows.clear()
+        predictions = suggest_missing_holdings(pairs, companies, pairs.limit(0)).predictions
+        assert predictions.where("holder < 0").count() == predictions.count() == 3 * size
+        return sum(step_rows)
+
+    assert rows_saved(120) <= 5 * rows_saved(60)
+
+
+def test_held_out_findings_do_not_reach_the_suggestions(spark):
+    tables = data.tangled_tables(seed=5, networks=200)
+
+    def suggestions(findings):
+        given = tables | {"late_disclosures": findings}
+        inputs = (data.table(spark, given[name], name) for name in ("holdings", "companies", "late_disclosures"))
+        return rows_of(suggest_missing_holdings(*inputs).predictions)
+
+    others = [finding for finding in tables["late_disclosures"] if finding[2] is None or finding[2] % 5]
+    assert suggestions(tables["late_disclosures"]) == suggestions(others)
+
+
 def test_estimated_shares_beat_the_median(trained):
     results, quality, folder = trained
     held_out = [row for row in results["learn_missing_shares"].to_pylist() if row["share"] is not None]
