@@ -27,17 +27,18 @@ from pyspark.sql import DataFrame
 from stakegraph.functions.grouping import summarize
 from stakegraph.llm.texts import lists, offsets_of, portions, ranges, sums
 from stakegraph.operators.connectivity import connected_components
-from stakegraph.plans.joins import fan_out, lookup
+from stakegraph.plans.joins import HotKeys, fan_out, lookup, salted_join
 from stakegraph.plans.shipping import ship_package
 from stakegraph.plans.sized import Sized, save
-from stakegraph.plans.windows import row_numbers
+from stakegraph.plans.windows import first_rows
+from stakegraph.plans.workspace import scratch
 
 # Sorting and shuffling one entry of a list costs about as much as scanning this many.
 ENTRY_COST = 100
 # A list longer than this is mostly near copies, of which each set meets only a few before they are connected.
 LONGEST_SCAN = 1_000
 # Each wave lets this many times as many sets of a list scan it as the wave before.
-WAVE_GROWTH = 16
+WAVE_GROWTH = 30
 # A set's sketch has the parity of its tokens in each of 64 times this many classes.
 SKETCH_WORDS = 16
 PORTION_TOKENS = 1 << 18
@@ -75,25 +76,13 @@ class SizeAwareJoin:
         Returns verified links (``src``, ``dst``, ``similarity``) that connect the sets exactly as all links would,
         and each linked ``id`` with the smallest one that it is connected to, as ``top``.
         """
-        ordered = self._with_prefixes(sets)
-        boundary = self.cheapest_boundary(ordered) if self.boundary is None else self.boundary
-        logger.info("joining %d sets, of which those with up to %d tokens are light", ordered.rows, boundary)
-        entries = save(self._entries(ordered.df, boundary).selectExpr("*", "set AS label", "1L AS members"))
-        links = save(ordered.df.where("false").selectExpr("set AS src", "set AS dst", "1D AS similarity"), ordered)
-        labels, scanners = links.select("src AS id", "src AS top"), 1
-        while (waiting := self._still_open(entries)).rows:
-            entries.discard()
-            chosen = _first_in_their_lists(waiting, scanners)
-            found = self._verified(save(self._candidates(waiting, chosen), chosen), ordered)
-            known, links = links, save(links.df.union(found))
-            logger.debug("%d sets scanned %d entries for %d links", chosen.rows, waiting.rows, links.rows - known.rows)
-            if links.rows > known.rows:
-                labels = connected_components(links)
-            entries = save(_relabelled(lookup(waiting, chosen, ["set"], "anti"), waiting, labels))
-            waiting.discard()
-            scanners *= WAVE_GROWTH
-        for finished in (entries, waiting, ordered):
-            finished.discard()
+        with scratch() as keep:
+            ordered = self._with_prefixes(sets)
+            boundary = self.cheapest_boundary(ordered) if self.boundary is None else self.boundary
+            logger.info("joining %d sets, of which those with up to %d tokens are light", ordered.rows, boundary)
+            links, labels = self._scan_in_waves(self._entries(ordered.df, boundary), ordered)
+            labels = save(labels.df, labels)
+            keep(links.folder, labels.folder)
         return links, labels
 
     def cheapest_boundary(self, ordered: Sized) -> int:
@@ -124,7 +113,10 @@ class SizeAwareJoin:
         shared = save(summarize(held, ["token"], holders="count(*)").where("holders > 1"))
         # A token takes 8 bytes in its set, and 32 as a row of its own.
         occurrences = replace(sets.narrowed(held), rows=sets.bytes // 8, widest_row=32, total_bytes=4 * sets.bytes)
-        counted = lookup(occurrences, shared, ["token"])
+        # The shared tokens grow with the corpus, so they are never broadcast. The join scatters each set, so
+        # gathering its tokens before the next shuffle would save nothing.
+        counted = salted_join(held, shared.df.hint("merge"), HotKeys.of(occurrences, ["token"]), "inner")
+        counted = counted.repartition("set")
         gathered = summarize(counted, ["set", "size"], tokens="collect_list(token)", holders="collect_list(holders)")
         ordered = save(gathered.where(self.may_link("size(tokens)", "size")).mapInArrow(self._order, PREFIX_SCHEMA))
         shared.discard()
@@ -180,15 +172,36 @@ class SizeAwareJoin:
             subsets = further.selectExpr(*FACTS, "prefix", *extended)
         return inverted.union(subsets.selectExpr("list", *FACTS, reach, str(self.subset_size), "true"))
 
-    def _still_open(self, entries: Sized) -> Sized:
-        """Keep the lists whose sets are not all connected, and in them the entries that could match one."""
+    def _scan_in_waves(self, all_entries: DataFrame, ordered: Sized) -> tuple[Sized, Sized]:
+        """A set that has scanned its lists leaves them, and the others carry the ``label`` of their group."""
+        entries = save(all_entries.selectExpr("*", "set AS label", "1L AS members"))
+        links = save(ordered.df.where("false").selectExpr("set AS src", "set AS dst", "1D AS similarity"), ordered)
+        labels, turns = links.select("src AS id", "src AS top"), 1
+        while True:
+            waiting, longest = self._still_open(entries)
+            entries.discard()
+            if not waiting.rows:
+                return links, labels
+            is_last = turns >= longest
+            scanners = save(waiting.distinct("set").df if is_last else _first_in_their_lists(waiting, turns), waiting)
+            candidates = save(self._candidates(waiting, scanners), scanners)
+            logger.debug("%d sets scanned %d entries for %d candidates", scanners.rows, waiting.rows, candidates.rows)
+            if candidates.rows:
+                known, links = links.rows, save(links.df.union(self._verified(candidates, ordered)))
+                labels = connected_components(links) if links.rows > known else labels
+            if is_last:
+                return links, labels
+            entries = save(_relabelled(lookup(waiting, scanners, ["set"], "anti"), waiting, labels))
+            waiting.discard()
+            turns *= WAVE_GROWTH
+
+    def _still_open(self, entries: Sized) -> tuple[Sized, int]:
+        """Keep the entries that could match in lists whose sets are not all connected; also give the longest list."""
         is_open = "min(label) <> max(label) AND any(home)"
-        surveyed = summarize(entries.df, ["list"], smallest="min(size)", is_open=is_open)
-        open_lists = save(surveyed.where("is_open").drop("is_open"), entries)
+        surveyed = summarize(entries.df, ["list"], smallest="min(size)", length="count(*)", is_open=is_open)
+        open_lists = save(surveyed.where("is_open").drop("is_open"), entries, longest="coalesce(max(length), 0)")
         waiting = lookup(entries, open_lists, ["list"]).where(self._similar("reach", "size + smallest"))
-        waiting = save(waiting.drop("smallest"))
-        open_lists.discard()
-        return waiting
+        return save(waiting.drop("smallest", "length")), open_lists.totals["longest"]
 
     def _candidates(self, entries: Sized, scanners: Sized) -> DataFrame:
         """Let some sets scan all their lists, and return the pairs that meet often enough.
@@ -202,7 +215,7 @@ class SizeAwareJoin:
             label <> own_label AND (home OR own_home)
             AND {self._similar('least(reach, own_reach)', 'size + own_size')}
             AND {self._similar(f'(shared + own_shared - ({differing})) DIV 2', 'size + own_size')}"""
-        met = fan_out(save(own, entries), entries, ["list"]).where(plausible)
+        met = fan_out(save(own, scanners), entries, ["list"]).where(plausible)
         pairs = summarize(met, ["own_set", "set"], hits="sum(hits)").where(f"hits >= {self.subset_size}")
         return pairs.selectExpr("least(own_set, set) AS src", "greatest(own_set, set) AS dst").distinct()
 
@@ -221,15 +234,16 @@ class SizeAwareJoin:
         return f"({overlap}) * {part + whole}L >= ({sizes}) * {part}L"
 
 
-def _first_in_their_lists(entries: Sized, count: int) -> Sized:
+def _first_in_their_lists(entries: Sized, count: int) -> DataFrame:
     """Choose the sets that are among the first ``count`` in all their lists.
 
     Sets of small groups come first, because a list closes once only one group is left in it. Then come those with
     the fewest tokens of their own, which are likeliest to connect many.
     """
     ranked = entries.select("list", "members", "size - shared AS unshared", "set")
-    places = row_numbers(ranked, ["list"], ["members", "unshared", "set"], "place")
-    return save(summarize(places, ["set"], place="max(place)").where(f"place <= {count}").select("set"), entries)
+    first = first_rows(ranked, ["list"], ["members", "unshared", "set"], count, "place")
+    tally = entries.df.selectExpr("set", "1 AS behind").union(first.selectExpr("set", "-1"))
+    return summarize(tally, ["set"], behind="sum(behind)").where("behind = 0").select("set")
 
 
 def _relabelled(entries: DataFrame, bounds: Sized, labels: Sized) -> DataFrame:
