@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from stakegraph.llm.corpus import KEY, PORTION_BYTES, attach, document_key, text_bytes, text_portions
 from stakegraph.llm.texts import Spans, Texts, lists, portions, sums
 from stakegraph.llm.window_network import Adam, WindowNetwork
+from stakegraph.plans.joins import shuffle_partitions
 from stakegraph.plans.shipping import ship_package
 from stakegraph.plans.sized import Sized, save
 
@@ -39,14 +41,20 @@ EMPTY_CLASS_PRIOR = 1e-12
 # What the network reads beyond either end of a document.
 PADDING = 0
 NOT_IN_HEAD = -1
+# What an encoded document takes in memory beside its words.
+DOCUMENT_BYTES = 64
+# The copies of the network are added up in multiples of one part in this many.
+FIXED_POINT = 2.0**28
 
 
 @dataclass(frozen=True)
 class Training:
     """How the model is trained.
 
-    An epoch goes through all documents in ``syncs`` disjoint shares. For each share, every task trains its own
-    copy of the network on its documents, and the copies are then averaged by the tokens they have seen.
+    An epoch goes through all documents in ``syncs`` disjoint shares. A share is dealt into groups of about
+    ``group_tokens``, each group trains its own copy of the network, and the copies are then averaged by the tokens
+    they have seen. A seeded hash of each document decides its share, its group and its place there, and the
+    average is taken in whole numbers, so the model does not depend on the files, the partitions or the cluster.
 
     At most ``head_words`` words are broadcast beside those with an input of their own; the others are joined.
     """
@@ -55,6 +63,7 @@ class Training:
     head_words: int = 1 << 20
     epochs: int = 1
     syncs: int = 3
+    group_tokens: int = 1 << 19
     learning_rate: float = 0.01
     seed: int = 0
 
@@ -144,10 +153,11 @@ class _Head:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """All words of a corpus: the broadcast head, and the ``word`` and ``count`` of the others."""
+    """All words of a corpus of so many ``tokens``: the broadcast head, and the ``word`` and ``count`` of the others."""
 
     head: Broadcast[_Head]
     tail: DataFrame
+    tokens: int
 
     @classmethod
     def of(cls, documents: DataFrame, network: WindowNetwork, head_words: int) -> Vocabulary:
@@ -156,10 +166,14 @@ class Vocabulary:
         # A corpus of n tokens has fewer than sqrt(2n) different counts.
         histogram = table.groupBy("count").agg(F.count("*").alias("words")).collect()
         counts, sizes = np.array(sorted([(0, 1), *histogram]), np.int64).T
-        tail_count = int(counts[np.cumsum(sizes[::-1])[::-1] > head_words].max(initial=0))
+        at_least = np.cumsum(sizes[::-1])[::-1]
+        tail_count = int(counts[at_least > head_words].max(initial=0))
         frequent = table.where(F.col("count") > tail_count).toArrow()
 
-        own = table.orderBy(F.desc("count"), "word").take(len(_own_inputs(network)))
+        # The filter comes first, or else every partition would send as many words of its own.
+        n_own = len(_own_inputs(network))
+        least_own = int(counts[at_least >= n_own].max(initial=0))
+        own = table.where(F.col("count") >= least_own).orderBy(F.desc("count"), "word").take(n_own)
         own_words, own_counts = np.array(own, np.int64).reshape(-1, 2).T
         np.subtract.at(sizes, np.searchsorted(counts, own_counts), 1)
         counts, sizes = counts[sizes > 0], sizes[sizes > 0]
@@ -168,7 +182,8 @@ class Vocabulary:
         entries = np.append(np.arange(len(own)), len(own) + np.searchsorted(counts, frequent["count"].to_numpy()))
         words, firsts = np.unique(np.append(own_words, frequent["word"].to_numpy()), return_index=True)
         head = _Head(lexicon, words, entries[firsts].astype(np.int32), counts)
-        return cls(documents.sparkSession.sparkContext.broadcast(head), table.where(F.col("count") <= tail_count))
+        tail, tokens = table.where(F.col("count") <= tail_count), sum(count * words for count, words in histogram)
+        return cls(documents.sparkSession.sparkContext.broadcast(head), tail, tokens)
 
     def encode(self, documents: DataFrame) -> Sized:
         """Save each document's key and what the network needs of it, without shuffling any text.
@@ -208,7 +223,7 @@ class MaskedLanguageModel:
     def fit(cls, documents: DataFrame, training: Training = Training()) -> MaskedLanguageModel:
         """Count and train on all documents, repeated rows included. All unseen words count as one further word.
 
-        The counts stay in the session's shared folder. The weights depend a little on the partitioning.
+        The counts stay in the session's shared folder. The weights depend on the rows and ``training`` alone.
         """
         model, encoded = cls._fit(documents, training)
         encoded.discard()
@@ -235,11 +250,16 @@ class MaskedLanguageModel:
         weights = training.network.initial_weights(vocabulary.head.value.lexicon.class_log_priors, training.seed)
         model = cls(training.network, vocabulary, weights)
         steps = training.epochs * training.syncs
+        groups = vocabulary.tokens // (training.syncs * training.group_tokens) + 1
         for step in range(steps):
             epoch, share = divmod(step, training.syncs)
-            lot = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "digest"), F.lit(training.syncs))
-            learning_rate = training.learning_rate * (1 - step / steps)
-            model = model._trained(encoded.df.where(lot == share), learning_rate, training.seed + step)
+            drawn = encoded.df.withColumn("lot", F.xxhash64(F.lit(training.seed + epoch), "digest"))
+            own_share = drawn.where(F.pmod("lot", F.lit(training.syncs)) == share)
+            dealt = own_share.withColumn("group", F.pmod(F.xxhash64("lot"), F.lit(groups)).cast("int"))
+            tasks = min(groups, shuffle_partitions(documents.sparkSession))
+            in_order = dealt.repartitionById(tasks, "group").sortWithinPartitions("group", "lot")
+            slower = replace(training, learning_rate=training.learning_rate * (1 - step / steps))
+            model = model._trained(in_order, replace(slower, seed=training.seed + step))
         return model, encoded
 
     def _score(self, documents: DataFrame, encoded: DataFrame) -> DataFrame:
@@ -260,19 +280,25 @@ class MaskedLanguageModel:
         scored = attach(documents, scores.dropDuplicates(KEY))
         return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
-    def _trained(self, encoded: DataFrame, learning_rate: float, seed: int) -> MaskedLanguageModel:
+    def _trained(self, encoded: DataFrame, training: Training) -> MaskedLanguageModel:
+        """Train a copy on each ``group``, whose documents are in order within one partition, and average them."""
         network, head, weights = self.network, self.vocabulary.head, self.weights
 
-        def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            optimiser, random, seen = Adam(weights, learning_rate), np.random.default_rng(seed), 0
-            for portion in _encoded_portions(batches):
+        def train_copy(portions_of_group: Iterator[tuple[int, pa.RecordBatch]]) -> np.ndarray:
+            optimiser, random, seen = Adam(weights, training.learning_rate), np.random.default_rng(training.seed), 0
+            for _, portion in portions_of_group:
                 tokens = _Tokens(portion, head.value, network)
                 order = random.permutation(len(tokens))
                 for start in range(0, len(order), BATCH_TOKENS):
                     examples = tokens.examples(order[start : start + BATCH_TOKENS])
                     optimiser.step(network.gradient(optimiser.weights, *examples))
                 seen += len(order)
-            return np.append(optimiser.weights, 1.0) * seen
+            weighted = np.append(optimiser.weights, 1.0) * (FIXED_POINT * seen / training.group_tokens)
+            return np.rint(weighted).astype(np.int64)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            copies = (train_copy(of_group) for _, of_group in groupby(_training_portions(batches), itemgetter(0)))
+            return sum(copies, np.zeros(len(weights) + 1, np.int64))
 
         totals = _sum_over_tasks(encoded, train, len(weights) + 1)
         if not totals[-1]:
@@ -333,6 +359,25 @@ def _encoded_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield batch[rows]
 
 
+def _training_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Yield each group's number with one portion of it after the other, wherever Spark has cut the batches."""
+
+    def stretches() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        group, filled = None, 0
+        for batch in batches:
+            places = []
+            for own, size in zip(batch["group"].to_pylist(), Texts.of(batch["inputs"]).lengths.tolist()):
+                group, filled = own, filled if own == group else 0
+                places.append((group, filled // PORTION_BYTES))
+                filled += size + DOCUMENT_BYTES
+            start = 0
+            for place, rows in groupby(places):
+                yield place, batch[start : (start := start + len(list(rows)))]
+
+    for (group, _), parts in groupby(stretches(), itemgetter(0)):
+        yield group, pa.concat_batches([part for _, part in parts])
+
+
 def _sum_over_tasks(
     rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:
@@ -343,7 +388,7 @@ def _sum_over_tasks(
         positions = np.flatnonzero(vector)
         yield pa.record_batch({"position": positions, "value": vector[positions]})
 
-    parts = rows.mapInArrow(run, "position bigint, value double")
+    parts = rows.mapInArrow(run, "position bigint, value bigint")
     found = parts.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(size)
     total[found["position"].to_numpy()] = found["value"].to_numpy()

@@ -80,6 +80,34 @@ def test_words_are_predicted_from_both_sides(spark):
     assert alone.log_likelihood == pytest.approx(found[2][1], rel=1e-5)
 
 
+def test_model_does_not_depend_on_the_layout(spark):
+    rows = [(seed, samples.prose(seed, 300)) for seed in range(400)]
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    layouts = samples.documents(spark, rows).coalesce(1), samples.documents(other, rows[::-1]).repartition(64)
+    one, many = (MaskedLanguageModel.fit(documents, Training(group_tokens=8000)) for documents in layouts)
+    assert np.array_equal(one.weights, many.weights)
+    scores = [samples.by_id(model.score(table), "pseudo_perplexity") for model, table in zip((one, many), layouts)]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+
+
+def test_trained_score_is_a_plain_sum_over_the_tokens(spark):
+    # Every word has a count of its own, so its entry in the lexicon is its place in the ranking.
+    words = [f"w{number}" for number in range(6) for _ in range(300 - 40 * number)]
+    rows = [(seed, " ".join(random.Random(seed).sample(words[:900], 900) + words[900:])) for seed in range(30)]
+    model = MaskedLanguageModel.fit(samples.documents(spark, rows), Training(SMALL, learning_rate=0.1))
+    lexicon, text = model.vocabulary.head.value.lexicon, [5, 5, 4, 0, 2, 4, 4, 1]
+    embeddings, mixer, mixer_bias, output, output_bias = SMALL._layers(model.weights)
+    expected, inputs = 0, [0, 0, *lexicon.inputs[text], 0, 0]
+    for place, word in enumerate(text):
+        window = np.concatenate([embeddings[inputs[place + offset]] for offset in (0, 1, 3, 4)])
+        odds = np.exp(output @ np.maximum(mixer @ window + mixer_bias[:, 0], 0) + output_bias[:, 0])
+        expected += math.log(odds[lexicon.classes[word]] / odds.sum()) + lexicon.log_shares[word]
+    scored = model.score(samples.documents(spark, [(1, " ".join(f"w{word}" for word in text))])).first()
+    assert output.any() and scored.log_likelihood == pytest.approx(expected, rel=1e-5)
+
+
 def test_network_beats_word_counts_on_held_out_documents(spark, data_root):
     documents = read_table(spark, str(data_root / "sf0.01"), "documents")
 
