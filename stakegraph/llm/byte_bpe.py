@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+import math
 import os
+from array import array
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -24,6 +26,8 @@ PACKED_ID = np.dtype("<u4")
 # A worker's cache of merged pieces starts afresh at this size; an entry takes its bytes plus the overhead.
 CACHE_BYTES = 64 << 20
 CACHE_ENTRY_OVERHEAD = 120
+# A heap takes some 200 bytes for each byte of a piece, so a longer piece than this is merged without one.
+LONG_PIECE = 1 << 14
 
 
 class BytePairTokenizer:
@@ -93,6 +97,8 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) > LONG_PIECE:
+        return _merge_rank_by_rank(piece, ranks)
     size, rank_of = len(piece), ranks.get
     # The part that starts at byte i ends at ends[i], which is 0 once it is merged into the part before it.
     ends, before = [*range(1, size + 1), 0], list(range(-1, size))
@@ -111,6 +117,42 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _merge_rank_by_rank(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """Make the same merges in a tenth of the memory: each rank has a packed list of the places where it may apply."""
+    size = len(piece)
+    ends, before = array("i", range(1, size + 2)), array("i", range(-1, size))
+    ends[size] = 0
+    places: dict[int, array] = {}
+    due: list[tuple[int, int]] = []
+
+    def offer(start: int, end: int) -> None:
+        if (rank := ranks.get(piece[start:end])) is not None:
+            if rank not in places:
+                places[rank] = array("i")
+                heapq.heappush(due, (rank, end - start))
+            places[rank].append(start)
+
+    def merge_below(limit: float) -> None:
+        while due and due[0][0] < limit:
+            rank, length = heapq.heappop(due)
+            for start in memoryview(np.sort(np.frombuffer(places.pop(rank), np.int32))):
+                middle, end = ends[start], start + length
+                if not middle or ends[middle] != end:
+                    continue
+                ends[start], ends[middle], before[end] = end, 0, start
+                if start:
+                    offer(before[start], end)
+                if end < size:
+                    offer(start, ends[end])
+                # A merge can make one possible that ranks even earlier, and that must not wait.
+                merge_below(rank)
+
+    for start in range(size - 1):
+        offer(start, start + 2)
+    merge_below(math.inf)
+    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
+
+
 class _MergeCache(dict):
     """The packed ids of each piece, merged when first asked for."""
 
@@ -140,6 +182,13 @@ class _Codec:
         self._token_lengths = Texts.of(self._tokens).lengths
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """A piece always starts at a space after a visible ASCII character, so long texts are cut there."""
+        within = np.ones(len(texts.data), bool)
+        within[1:] = (texts.data[1:] != ord(" ")) | ~texts.between("!", "~")[:-1]
+        ids, bounds = zip(*(self._encode_part(part) for part, _ in texts.pieces(within, 2 * PORTION_BYTES)))
+        return np.concatenate(ids), sum(bounds)
+
+    def _encode_part(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         spans = split_pieces(texts)
         pieces = Texts(texts.data, np.append(spans.starts, len(texts.data))).to_arrow().dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)

@@ -1,12 +1,17 @@
 """Small corpora. Every text here is made up for the tests."""
 
+import base64
+import os
 import random
 import re
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stakegraph.llm.byte_bpe import DEFAULT_RANKS, TOKENIZER_DIR
+
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
@@ -81,6 +86,11 @@ def with_odd_texts(rows):
     return [*rows, *enumerate(ODD_TEXTS, -len(ODD_TEXTS))]
 
 
+def bpe_ranks():
+    lines = Path(os.environ[TOKENIZER_DIR], DEFAULT_RANKS).read_bytes().splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

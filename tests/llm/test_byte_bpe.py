@@ -1,10 +1,9 @@
-import base64
 import hashlib
-import os
+import random
 import struct
 import sys
+import tracemalloc
 from itertools import accumulate
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -14,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from stakegraph.llm import queries
-from stakegraph.llm.byte_bpe import DEFAULT_RANKS, TOKENIZER_DIR, BytePairTokenizer, merge_pairs
+from stakegraph.llm import byte_bpe, queries
+from stakegraph.llm.byte_bpe import BytePairTokenizer, merge_pairs
 from stakegraph.llm.pretokenizer import SURROGATES, split_pieces
 from stakegraph.llm.texts import Texts
 from tests.llm import samples
@@ -25,8 +24,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 @pytest.fixture(scope="module")
 def ranks():
-    lines = Path(os.environ[TOKENIZER_DIR], DEFAULT_RANKS).read_bytes().splitlines()
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return samples.bpe_ranks()
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +58,33 @@ def test_very_long_piece_is_merged_in_reasonable_time(ranks):
     assert merge_pairs(b"a" * 200_000, ranks) == [ranks[b"aaaa"]] * 50_000
 
 
+def test_long_pieces_match_tiktoken_in_a_few_bytes_of_memory_each(ranks, expected):
+    piece = "".join(random.Random(0).choices(["in", "the", "a", "aa", "ß", "qu", "e"], k=30_000))
+    tracemalloc.start()
+    ids = merge_pairs(piece.encode(), ranks)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids == expected.encode_ordinary(piece) and peak < 30 * len(piece.encode())
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.text("ab", min_size=2, max_size=30), st.lists(st.text("ab", min_size=2, max_size=5), unique=True))
+def test_both_ways_of_merging_agree_on_any_order_of_ranks(piece, tokens):
+    any_ranks = {token.encode(): rank for rank, token in enumerate(["a", "b", *tokens])}
+    with_heap = merge_pairs(piece.encode(), any_ranks)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_bpe, "LONG_PIECE", 0)
+        assert merge_pairs(piece.encode(), any_ranks) == with_heap
+
+
+def test_texts_that_are_encoded_in_parts_match_tiktoken(monkeypatch, ranks, expected):
+    monkeypatch.setattr(byte_bpe, "PORTION_BYTES", 3)
+    rng = random.Random(1)
+    texts = ["".join(rng.choices([" ", " ", "\n", "'s", "ab", "1", ".", "é", "\xa0"], k=size)) for size in range(60)]
+    ids, bounds = byte_bpe._Codec(ranks).encode(Texts.of(pa.array(texts)))
+    assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected.encode_ordinary_batch(texts)
+
+
 def test_report_matches_tiktoken_and_round_trips(spark, data_root, tmp_path, expected):
     tricky = (999, "I'll say 'we've' <|endoftext|>  12,5%\n\n x")
     rows = samples.with_odd_texts([*samples.sample_rows(data_root), tricky])
