@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stakegraph.llm.corpus import Columns, annotate
-from stakegraph.llm.texts import Spans, Texts, covered, sums
+from stakegraph.llm.corpus import PORTION_BYTES, Columns, annotate
+from stakegraph.llm.texts import Spans, Texts, covered, offsets_of, sums
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -33,50 +35,68 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
 
 
 def _count(texts: Texts) -> Columns:
-    in_word = ~texts.is_space()
-    words, spans = texts.words(in_word)
-    numbers = _numbers_within_texts(words, spans)
+    """Go through long texts piece by piece, and keep only a number for each word to find the repeats."""
+    totals, words = Counter(), []
+    for piece, in_word in texts.pieces(~texts.is_space(), 2 * PORTION_BYTES):
+        found, spans = piece.words(in_word)
+        totals.update(_count_characters(piece, in_word, spans))
+        words.append(found.to_arrow())
+    offsets = offsets_of(totals["n_words"])
+    numbers = _numbers_within_texts(words, totals["n_words"])
+    del words
+    n_lines, n_distinct_lines = _count_lines(texts)
+    return dict(totals) | {
+        "n_dup_lines": n_lines - n_distinct_lines,
+        "n_repeat_words": sums(_in_repeated_window(numbers, offsets), offsets),
+        "n_lines": n_lines,
+        "n_stutters": sums(np.diff(numbers, prepend=-1) == 0, offsets),
+    }
+
+
+def _count_characters(texts: Texts, in_word: np.ndarray, words: Spans) -> Columns:
     non_letters = np.flatnonzero(in_word & ~texts.lower().between("a", "z") & (texts.data < 0x80))
-    non_letters_by_word = np.bincount(np.searchsorted(spans.ends, non_letters, "right"), minlength=len(spans))
-    n_lines, n_distinct_lines = _count_lines(texts, spans)
+    non_letters_by_word = np.bincount(np.searchsorted(words.ends, non_letters, "right"), minlength=len(words))
     return {
-        "n_words": spans.counts,
-        "word_chars": sums(spans.lengths, spans.offsets) - texts.count(~texts.starts_character()),
+        "n_words": words.counts,
+        "word_chars": sums(words.lengths, words.offsets) - texts.count(~texts.starts_character()),
         "n_symbols": texts.count(reduce(np.logical_or, (texts.data == symbol for symbol in SYMBOLS))),
-        "n_dup_lines": n_lines - n_distinct_lines,
-        "n_repeat_words": sums(_in_repeated_window(numbers, spans), spans.offsets),
-        "n_lines": n_lines,
         "n_capitals": texts.count(texts.between("A", "Z")),
-        "n_non_letters": sums(non_letters_by_word, spans.offsets),
-        "n_letterless_words": sums(non_letters_by_word == spans.lengths, spans.offsets),
-        "n_stutters": sums(np.diff(numbers, prepend=-1) == 0, spans.offsets),
+        "n_non_letters": sums(non_letters_by_word, words.offsets),
+        "n_letterless_words": sums(non_letters_by_word == words.lengths, words.offsets),
     }
 
 
-def _numbers_within_texts(pieces: Texts, spans: Spans) -> np.ndarray:
-    """Number pieces so that exactly the equal ones of one text get the same number."""
-    return pieces.to_arrow().dictionary_encode().indices.to_numpy() + spans.owners * len(spans)
+def _numbers_within_texts(strings: list[pa.Array], counts: np.ndarray) -> np.ndarray:
+    """Number strings from 0, of which each text has so many, so that just the equal ones of one text agree."""
+    encoded = pa.chunked_array(strings).dictionary_encode().chunks
+    numbers = np.repeat(np.arange(len(counts)) << 32, counts)
+    numbers += np.concatenate([np.empty(0, np.int32), *(chunk.indices.to_numpy() for chunk in encoded)])
+    return pa.array(numbers).dictionary_encode().indices.to_numpy()
 
 
-def _count_lines(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
+def _count_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Count each text's lines with a word, and the distinct ones among them."""
     lines, spans = texts.words(texts.data != ord("\n"))
-    has_word = np.searchsorted(words.starts, spans.starts) < np.searchsorted(words.starts, spans.ends)
-    distinct = np.unique(_numbers_within_texts(lines, spans)[has_word])
-    return sums(has_word, spans.offsets), np.bincount(distinct // len(spans), minlength=len(texts))
+    has_word = np.logical_or.reduceat(~lines.is_space(), lines.offsets[:-1])
+    is_first = np.zeros(len(spans), bool)
+    is_first[np.unique(_numbers_within_texts([lines.to_arrow()], spans.counts), return_index=True)[1]] = True
+    return sums(has_word, spans.offsets), sums(has_word & is_first, spans.offsets)
 
 
-def _in_repeated_window(numbers: np.ndarray, words: Spans) -> np.ndarray:
+def _in_repeated_window(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Mark the words of repeated windows. Windows grow a word at a time, and drop out once they are unique."""
-    last = REPEAT_WINDOW - 1
-    _, numbers, counts = np.unique(numbers, return_inverse=True, return_counts=True)
-    is_repeated = counts[numbers] > 1
-    starts = np.flatnonzero(words.owners[:-last] == words.owners[last:])
-    for ahead in range(REPEAT_WINDOW):
-        starts = starts[is_repeated[starts + ahead]]
+    is_repeated = (np.bincount(numbers) > 1)[numbers]
+    may_start = covered(len(numbers), offsets[:-1], np.maximum(offsets[1:] - REPEAT_WINDOW + 1, offsets[:-1]))
+    for ahead in range(min(REPEAT_WINDOW, len(numbers))):
+        may_start[: len(numbers) - ahead] &= is_repeated[ahead:]
+    starts = np.flatnonzero(may_start).astype(np.int32)
     windows = numbers[starts]
     for ahead in range(1, REPEAT_WINDOW):
-        longer = windows * len(numbers) + numbers[starts + ahead]
-        _, windows, counts = np.unique(longer, return_inverse=True, return_counts=True)
-        starts, windows = starts[counts[windows] > 1], windows[counts[windows] > 1]
+        longer = windows.astype(np.int64) << 32 | numbers[starts + ahead]
+        starts = starts[np.argsort(longer)]
+        longer.sort()
+        differs = np.ones(len(longer) + 1, bool)
+        differs[1:-1] = longer[1:] != longer[:-1]
+        repeats = ~(differs[:-1] & differs[1:])
+        starts, windows = starts[repeats], np.cumsum(differs[:-1], dtype=np.int32)[repeats]
     return covered(len(numbers), starts, starts + REPEAT_WINDOW)

@@ -1,12 +1,17 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stakegraph.llm import queries
+from stakegraph.llm import queries, rule_statistics
 from stakegraph.llm.corpus import read_table
 from stakegraph.llm.isolation_forest import IsolationForest
 from stakegraph.llm.quality import judge_quality
+from stakegraph.llm.texts import Texts
 from tests.llm import samples
 
 
@@ -29,6 +34,20 @@ def test_statistics_match_brute_force_and_without_labels_only_base_rules_reject(
     assert samples.by_id(report, *report.columns[1:-1]) == {doc_id: brute_force(text) for doc_id, text in rows}
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a b a ", "É#", "1", "\n", " "])).map("".join), min_size=1))
+def test_statistics_do_not_depend_on_the_size_of_the_pieces(texts):
+    def counted():
+        return {name: counts.tolist() for name, counts in rule_statistics._count(Texts.of(pa.array(texts))).items()}
+
+    whole = counted()
+    base = zip(*(whole[name] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")))
+    assert list(base) == [brute_force(text)[:5] for text in texts]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rule_statistics, "PORTION_BYTES", 2)
+        assert counted() == whole
+
+
 def test_forest_sets_apart_values_that_it_has_never_seen():
     normal = np.random.default_rng(0).uniform(0.2, 0.3, (500, 4)) * [1, 1, 1, 0]
     forest = IsolationForest.fit(normal)
@@ -36,6 +55,25 @@ def test_forest_sets_apart_values_that_it_has_never_seen():
     assert forest.scores(strangers).min() > forest.scores(normal).max()
 
 
+def test_score_follows_from_the_splits_that_set_a_point_apart():
+    rng = np.random.default_rng(1)
+    sample, points = rng.random((40, 3)) ** 3, rng.random((25, 3))
+    forest = IsolationForest.fit(sample, trees=7, depth=5)
+
+    def usual_path(size):
+        return 2 * (np.log(size - 1) + np.euler_gamma - (size - 1) / size) if size > 2 else int(size == 2)
+
+    def path(point, features, cuts, others=sample, node=0):
+        if len(others) <= 1 or node >= len(cuts):
+            return usual_path(len(others))
+        above = point[features[node]] >= cuts[node]
+        alongside = others[(others[:, features[node]] >= cuts[node]) == above]
+        return 1 + path(point, features, cuts, alongside, 2 * node + 1 + above)
+
+    paths = [np.mean([path(point, *tree) for tree in zip(forest.features, forest.cuts)]) for point in points]
+    assert np.allclose(forest.scores(points), 2 ** (-np.array(paths) / usual_path(40)))
+
+
 def test_verdicts_on_held_out_labels(spark, data_root):
     documents, labels = (read_table(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 2 == 0
