@@ -3,7 +3,8 @@
 Rules read a text as its lower-cased words joined by single spaces, so ``GPL-3.0`` reads ``gpl 3 0``, and
 comment marks and line breaks do not matter. A line below is ``label | keyword | regex``. A rule is only
 tried on texts in which a word starts with its keyword, so every match of the regex must contain it.
-Earlier rules take priority over later ones.
+Earlier rules take priority over later ones. A plus sign that ends a number stays, so ``GPL-2.0+`` reads
+``gpl 2 0+``. If a regex has a capturing group, that alone is the detection and the rest is its context.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from dataclasses import dataclass
 
 # Shorthand within the regexes.
 ABBREVIATIONS = {
+    # An SPDX tag up to any one of the operands of its expression.
+    "SPDX": "spdx LICENSE identifier(?:(?: (?!or |and )[^ ]+){1,8} (?:or|and))*?",
     "LICENSE": "licen[cs]e",
     " VERSION ": "(?: ?v ?| version | )",
     "AS_PUBLISHED": "as published by the free software foundation either version",
-    "OR_LATER": "or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?",
+    " OR_LATER": "(?:[+]| or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?)",
     "NONCOMMERCIAL": "non ?commercial",
     "NODERIVATIVES": "no ?deriv(?:s|atives|ative works)",
     "SHAREALIKE": "share ?alike",
@@ -84,18 +87,20 @@ ofl          | sil org         | scripts sil org ofl
 ogl-uk       | nationalarchives | nationalarchives gov uk doc open government licence
 unicode      | unicode org     | unicode org (?:license|copyright)
 in-copyright | rightsstatements | rightsstatements org (?:vocab|page) inc
-mit-0        | spdx            | spdx LICENSE identifier mit 0
-mit          | spdx            | spdx LICENSE identifier mit
-isc          | spdx            | spdx LICENSE identifier isc
-zlib         | spdx            | spdx LICENSE identifier zlib
-x11          | spdx            | spdx LICENSE identifier x11
-ncsa         | spdx            | spdx LICENSE identifier ncsa
-postgresql   | spdx            | spdx LICENSE identifier postgresql
-openssl      | spdx            | spdx LICENSE identifier openssl
-curl         | spdx            | spdx LICENSE identifier curl
-unlicense    | spdx            | spdx LICENSE identifier unlicense
-python       | spdx            | spdx LICENSE identifier (?:python|psf) 2 0
-proprietary  | spdx            | spdx LICENSE identifier (?:unlicensed|licenseref proprietary)
+mit-0        | spdx            | SPDX (mit 0)
+mit          | spdx            | SPDX (mit)
+apache-2.0   | spdx            | SPDX (apache 2 0)
+apache-1.1   | spdx            | SPDX (apache 1 1)
+isc          | spdx            | SPDX (isc)
+zlib         | spdx            | SPDX (zlib)
+x11          | spdx            | SPDX (x11)
+ncsa         | spdx            | SPDX (ncsa)
+postgresql   | spdx            | SPDX (postgresql)
+openssl      | spdx            | SPDX (openssl)
+curl         | spdx            | SPDX (curl)
+unlicense    | spdx            | SPDX (unlicense)
+python       | spdx            | SPDX ((?:python|psf) 2 0)
+proprietary  | spdx            | SPDX (unlicensed|licenseref proprietary)
 """
 
 # Wording that gives away the text of a licence even where its name is missing.

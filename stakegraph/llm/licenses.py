@@ -71,7 +71,7 @@ class Scanner:
 
     def scan(self, texts: Texts) -> Columns:
         texts = texts.lower()
-        words, spans = texts.words(texts.between("a", "z") | texts.between("0", "9") | (texts.data >= 0x80))
+        words, spans = texts.words(_in_word(texts))
         content, bounds = words.data.tobytes(), words.offsets[spans.offsets].tolist()
         candidates = defaultdict(set)
         # Latin-1 keeps one character per byte, and the added space lets the first word start a keyword.
@@ -83,10 +83,14 @@ class Scanner:
         return {"n_words": spans.counts, "detections": detections}
 
     def _detect(self, text: str, numbers: Iterable[int]) -> list[tuple]:
-        found = [(*match.span(), number) for number in numbers for match in self._patterns[number].finditer(text)]
+        found = [
+            (*match.span(match.lastindex or 0), number)
+            for number in numbers
+            for match in self._patterns[number].finditer(text)
+        ]
         spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" ")).tolist() if found else []
         matches = [
-            Match(bisect.bisect_left(spaces, start), bisect.bisect_right(spaces, end), number)
+            Match(bisect.bisect_left(spaces, start), bisect.bisect_left(spaces, end) + 1, number)
             for start, end, number in found
         ]
         base = [match for match in matches if self._rules[match.rule].base]
@@ -106,4 +110,13 @@ class Scanner:
 
     @cached_property
     def _patterns(self) -> list[re.Pattern]:
-        return [re.compile(f"(?<![^ ])(?:{rule.pattern})(?= )") for rule in self._rules]
+        return [re.compile(f"(?<![^ ])(?:{rule.pattern})(?=[+]? )") for rule in self._rules]
+
+
+def _in_word(texts: Texts) -> np.ndarray:
+    """Mark the bytes of lower-cased words, and any plus sign that ends a number without joining two words."""
+    is_digit = texts.between("0", "9")
+    in_word = np.append(texts.between("a", "z") | is_digit | (texts.data >= 0x80), False)
+    pluses = np.setdiff1d(np.flatnonzero(texts.data == ord("+")), texts.offsets)
+    in_word[pluses] = is_digit[pluses - 1] & (~in_word[pluses + 1] | np.isin(pluses + 1, texts.offsets))
+    return in_word[:-1]

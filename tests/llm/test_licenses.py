@@ -17,6 +17,11 @@ BASE = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all",
 NOTICES = {
     "// SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0-or-later",
     "SPDX-License-Identifier: MIT-0": "mit-0",
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0 mit",
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0 mit",
+    "SPDX-License-Identifier: (GPL-2.0-or-later OR MIT-0) AND Zlib AND ISC": "gpl-2.0-or-later isc mit-0 zlib",
+    "SPDX-License-Identifier: GPL-2.0+": "gpl-2.0-or-later",
+    "LGPL-2.1+ or under Apache-2.0+, but GPL-3.0+exception": "apache-2.0 gpl-3.0 lgpl-2.1-or-later",
     "Released under the MIT License.": "mit",
     "Licensed under the Apache License,\n * Version 2.0": "apache-2.0",
     "the GNU Lesser General Public License, version 2.1": "gpl lgpl-2.1",
@@ -37,13 +42,35 @@ def test_labels(notice):
     assert sorted({label for label, *_ in detections}) == NOTICES[notice].split()
 
 
+def notices_for(rule):
+    """Made-up texts that a rule matches, with one filler wherever it takes any word."""
+    pattern = rule.pattern.replace("(?!or |and )", "").replace("[^ ]+", "word")
+    return st.from_regex(pattern, fullmatch=True, alphabet=set(pattern + string.digits))
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 @given(st.data())
 @pytest.mark.parametrize("first", range(0, len(RULES), 50))
 def test_prefilter_lets_every_match_through(first, data):
     for rule in RULES[first : first + 50]:
-        alphabet = set(rule.pattern + string.digits)
-        assert f" {rule.keyword}" in " " + data.draw(st.from_regex(rule.pattern, fullmatch=True, alphabet=alphabet))
+        assert f" {rule.keyword}" in " " + data.draw(notices_for(rule))
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
+@given(st.data())
+@pytest.mark.parametrize("first", range(0, len(RULES), 50))
+def test_scan_finds_what_trying_every_rule_at_every_word_finds(first, data):
+    rules = RULES[first : first + 50]
+    text, matches = " so ".join(data.draw(notices_for(rule)) for rule in rules) + " ", []
+    for number, rule in enumerate(RULES):
+        for match in re.finditer(f"(?:^|(?<= ))(?=({rule.pattern})[+]? )", text):
+            start, end = match.span(len(match.groups()))
+            matches.append(Match(text.count(" ", 0, start), text.count(" ", 0, end) + 1, number))
+    base = [match for match in matches if RULES[match.rule].base]
+    expected = sorted(base + suppress_overlaps(set(matches) - set(base)))
+    (found,) = Scanner(RULES).scan(Texts.of(pa.array([text])))["detections"]
+    assert [detection[:3] for detection in found] == [(RULES[rule].label, start, end) for start, end, rule in expected]
+    assert len(found) >= 0.9 * len(rules)
 
 
 def test_containment_goes_before_priority_and_priority_settles_the_rest():
@@ -54,6 +81,7 @@ def test_containment_goes_before_priority_and_priority_settles_the_rest():
 
 def test_report_finds_every_base_phrase(spark, data_root, tmp_path):
     edge_cases = ["cc", "by", "CC-BY cc_by", "écc by", "All\nRights…reserved all rights, reserved", "cc by " * 2000]
+    edge_cases += ["1+1 cc by 2+ +3 c++ 4++ cc by 5", "+ cc+by 6+"]
     planted = enumerate([*edge_cases, *NOTICES], 5000)
     rows = samples.with_odd_texts([*samples.sample_rows(data_root, "sf0.01"), *planted])
     report = {row.doc_id: row for row in queries.license_labels(spark, samples.write_folder(tmp_path, rows)).collect()}
