@@ -65,16 +65,19 @@ def _line_hashes(documents: DataFrame, min_chars: int) -> DataFrame:
 def _later_occurrences(lines: Sized, min_documents: int) -> DataFrame:
     """Keep the occurrences of common lines that come after those of the line's first document.
 
-    Hashes are range-partitioned and sorted by document, largest id first, so one pass over each partition sees
-    the keeper before all others. Repeats within a document tie, so the last rank is the number of documents.
-    A hot hash is salted over several ranges, and takes its keeper and count from an aggregate instead.
+    Hashes are range-partitioned and sorted by document, largest id first, and by position, so one pass over each
+    partition sees the keeper before all others. Repeats within a document tie in rank, so the last rank is the number
+    of documents. A hot hash is salted over several ranges, and takes its keeper and count from an aggregate instead.
     """
     hot = HotKeys.of(lines, ["line"])
-    stream = Window.partitionBy("line", SALT).orderBy(_known_id().desc_nulls_last())
+    by_document = F.desc_nulls_last("known_id")
+    stream = Window.partitionBy("line", SALT).orderBy(by_document)
     group = stream.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = (
         hot.spread(lines.df)
         .repartitionByRange("line", SALT)
+        .withColumn("known_id", _known_id())
+        .sortWithinPartitions("line", SALT, by_document, "position")
         .withColumns({"keeper": F.first("id").over(stream), "rank": F.dense_rank().over(stream)})
         .withColumn("holders", F.max("rank").over(group))
     )

@@ -1,4 +1,6 @@
+import hashlib
 import random
+from collections import defaultdict
 
 import duckdb
 import pytest
@@ -21,14 +23,30 @@ def boilerplate_rows(hot):
     ]
 
 
+def brute_force(rows):
+    lines, holders = {doc_id: (text or "").split("\n") for doc_id, text in rows}, defaultdict(set)
+
+    def key(line):
+        return samples.ascii_lower(line.strip(" \t\n\x0b\x0c\r"))
+
+    for doc_id in lines:
+        for line in lines[doc_id]:
+            holders[key(line)].add(doc_id)
+    keepers = {line: max(ids) for line, ids in holders.items() if len(line) >= 40 and len(ids) >= 5}
+    for doc_id, own in lines.items():
+        kept = [line for line in own if keepers.get(key(line), doc_id) == doc_id]
+        yield doc_id, len(own), len(own) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()
+
+
 @pytest.mark.parametrize("hot", [False, True])
-def test_report_matches_its_sql(spark, data_root, tmp_path, hot):
+def test_report_matches_its_sql_and_brute_force(spark, data_root, tmp_path, hot):
     rows = samples.with_odd_texts([*samples.sample_rows(data_root), *boilerplate_rows(hot)])
     folder = samples.write_folder(tmp_path, rows)
     connection = duckdb.connect()
     connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
     expected = connection.sql(sql.COMMON_LINES).fetchall()
     assert sorted(map(tuple, queries.common_lines(spark, folder).collect())) == sorted(expected)
+    assert sorted(expected) == sorted(brute_force(rows))
     assert any(n_dropped for _, _, n_dropped, _ in expected)
 
 
