@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+import xxhash
 
 from stakegraph.llm import queries
 from stakegraph.llm.mixing import Mixture, mix_sources, source_weights
@@ -57,6 +58,35 @@ def test_draw_fills_each_quota_in_whole_epochs_and_is_reproducible(spark, shuffl
     assert {(row.doc_id, row.position) for row in again} == {(row.doc_id, row.position) for row in rows}
 
 
+def spark_hash(*fields):
+    """Spark's ``xxhash64`` of texts, and of integers given with their width in bytes."""
+    state = 42
+    for field in fields:
+        content = field.encode() if isinstance(field, str) else field[0].to_bytes(field[1], "little", signed=True)
+        state = xxhash.xxh64_intdigest(content, state)
+    return state - (state >> 63 << 64)
+
+
+def test_draw_is_that_of_plain_block_permutations(spark):
+    rows, seed = [row for row in ROWS if row[2]], (3, 4)
+    found = mix_sources(samples.documents(spark, rows), Mixture(0.95, 4, 20_000, block_documents=16, seed=3)).collect()
+    expected = set()
+    for source, weight in {(row.source, row.weight) for row in found}:
+        own, quota = [(doc_id, text) for doc_id, text, name in rows if name == source], round(weight * 20_000)
+        digests = {doc_id: spark_hash((doc_id, 8), text, source) for doc_id, text in own}
+        lots = sorted((spark_hash(seed, (doc_id, 8), (digests[doc_id], 8)), doc_id, text) for doc_id, text in own)
+        blocks, drawn = math.ceil(len(own) / 16), 0
+        for epoch in range(4):
+            turns = {block: spark_hash(seed, f"={source}", (epoch, 4), (block, 8)) for block in range(blocks)}
+            for block in sorted(turns, key=turns.get):
+                for _, doc_id, text in (entry for entry in lots if entry[0] % blocks == block):
+                    tokens = len(samples.words_of(text)) + 1
+                    if drawn + tokens / 2 < quota:
+                        expected.add((doc_id, epoch, (drawn + tokens / 2) / quota))
+                    drawn += tokens
+    assert {(row.doc_id, row.epoch, row.position) for row in found} == expected
+
+
 def test_report_keeps_the_size_of_the_corpus(spark, data_root):
     total = sum(len(samples.words_of(text)) + 1 for _, text in samples.sample_rows(data_root, "sf0.01"))
     drawn = queries.temperature_mixture(spark, str(data_root / "sf0.01")).collect()

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stakegraph.llm import queries
-from stakegraph.llm.sharding import ROW_OVERHEAD, TASK_BUCKETS, shuffle_into_shards
+from stakegraph.llm.sharding import MIN_BUCKETS, ROW_OVERHEAD, TASK_BUCKETS, shuffle_into_shards
 from tests.llm import samples
 
 
@@ -43,6 +43,19 @@ def test_order_is_random_but_depends_only_on_rows_and_seed(spark):
     assert abs(np.corrcoef(first, range(3000))[0, 1]) < 0.06 and 0.47 < np.mean(np.diff(first) > 0) < 0.53
 
 
+def test_places_are_those_of_a_plain_scatter_and_shuffle(spark):
+    table = samples.documents(spark, [(number, f"text {number}") for number in range(1000)])
+    draws = sorted(map(tuple, table.select(F.xxhash64(F.lit(9), "doc_id", "text"), "doc_id").collect()))
+    expected = []
+    for bucket in range(MIN_BUCKETS):
+        members = [doc_id for draw, doc_id in draws if draw % MIN_BUCKETS == bucket]
+        np.random.default_rng([9, bucket]).shuffle(members)
+        expected += members
+    shuffled = shuffle_into_shards(table, 3, seed=9).orderBy("shard", "slot").collect()
+    assert [row.doc_id for row in shuffled] == expected
+    assert Counter(row.shard for row in shuffled) == {0: 334, 1: 333, 2: 333}
+
+
 def test_repeats_of_one_row_are_spread_over_tasks_and_shards(spark):
     rows = [(number, "text") for number in range(2000)] + [(None, "text")] * 1000
     shuffled = shuffle_into_shards(samples.documents(spark, rows), 5, bucket_bytes=8000)
