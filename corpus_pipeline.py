@@ -6,16 +6,22 @@ and leave out any others. Nulls, repeats and empty tables are handled as each op
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakegraph.llm.byte_bpe import BytePairTokenizer
 from stakegraph.llm.corpus import DOCUMENT_COLUMNS, on_all_cores, read_table
 from stakegraph.llm.line_dedup import drop_common_lines
 from stakegraph.llm.mixing import mix_sources
-from stakegraph.llm.quality import judge_quality
+from stakegraph.llm.quality import fails_base_rules, judge_quality
+from stakegraph.llm.rule_statistics import rule_statistics
 from stakegraph.llm.simhash import drop_near_duplicates
-from stakegraph.plans.workspace import StepFolder
+from stakegraph.plans.joins import shuffle_partitions
+from stakegraph.plans.workspace import StepFolder, scratch
+
+# A line that is long enough to be dropped if other documents share it.
+COMPARED_LINE = r"\S[^\n]{38,}\S"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,9 +31,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the lines that many documents share out of the texts, and bring ``n_chars`` up to date."""
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return drop_common_lines(_input(docs)).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    """Take the lines that many documents share out of the texts, and bring ``n_chars`` up to date.
+
+    Copies of one text lose all their long lines here, and the next stage could no longer recognise what is left.
+    So a document that has lost lines goes if its rest fails the base quality rules, or is the smaller part of
+    it and has only short lines. A document that has lost nothing always stays.
+    """
+    stripped = drop_common_lines(_input(docs).withColumn("chars_before", F.length("text")))
+    is_cut = F.col("n_dropped") > 0
+    rests = rule_statistics(stripped.withColumns({"rest": F.col("text"), "text": F.when(is_cut, F.col("text"))}))
+    is_scraps = (2 * F.length("text") < F.col("chars_before")) & ~F.col("text").rlike(COMPARED_LINE)
+    kept = rests.where(~(is_cut & (fails_base_rules() | is_scraps)))
+    n_chars = F.when(is_cut, F.length("rest")).otherwise(F.col("n_chars"))
+    return kept.withColumns({"text": F.col("rest"), "n_chars": n_chars}).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,14 +52,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat the small ones, keeping the number of tokens."""
-    return mix_sources(_input(docs)).select(*DOCUMENT_COLUMNS)
+    """Thin out the large sources and repeat the small ones, keeping the number of tokens.
+
+    The rows come in the mixture's order, which interleaves the sources and keeps a document's repeats far apart.
+    """
+    parts = shuffle_partitions(spark)
+    mixture = mix_sources(_input(docs)).select(*DOCUMENT_COLUMNS, "position")
+    in_order = mixture.repartitionById(parts, (F.col("position") * parts).cast("int")).sortWithinPartitions("position")
+    return in_order.select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level BPE ids."""
-    encoded = BytePairTokenizer.load(spark).encode(_input(docs))
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids")
+    """Replace each text by its byte-level BPE ids.
+
+    Sorting by ``part`` and ``row`` gives the order in which the documents were written, and tells repeats apart.
+    """
+    encoded = BytePairTokenizer.load(spark).encode(on_all_cores(docs.select(*DOCUMENT_COLUMNS, *_written_order(docs))))
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "part", "row")
 
 
 STAGES = [
@@ -59,8 +84,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing each result to the shared folder for the next."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), StepFolder(spark)
-        result.write.parquet(folder.path)
+        folder = StepFolder(spark)
+        with scratch():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder.path)
         if previous is not None:
             previous.remove()
         docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
@@ -69,3 +96,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _input(docs: DataFrame) -> DataFrame:
     return on_all_cores(docs.select(*DOCUMENT_COLUMNS))
+
+
+def _written_order(docs: DataFrame) -> list[Column]:
+    """A row's file number and place in that file; rows that are not read from files go by their partitions."""
+    try:
+        file = docs.metadataColumn("_metadata")
+        part, row = F.regexp_extract(file["file_name"], r"^part-(\d{1,9})", 1).try_cast("int"), file["row_index"]
+    except AnalysisException:
+        part, row = F.spark_partition_id(), F.monotonically_increasing_id()
+    return [part.alias("part"), row.alias("row")]
