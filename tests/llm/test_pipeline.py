@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from stakegraph.llm.byte_bpe import BytePairTokenizer
 from stakegraph.llm.corpus import DOCUMENT_COLUMNS
+from stakegraph.plans.workspace import checkpoint_folder
+from stakegraph.sources.files import Files
 from tests.llm import samples
 
 FOOTER = "This footer is made up for the test and stands under many pages."
@@ -17,6 +19,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     pages = {number: samples.prose(number) for number in range(60)}
     rows = [(number, f"{text}\n{FOOTER}", "web" if number < 50 else "books") for number, text in pages.items()]
     rows += [(-1, "too short", "books"), (-2, "again and " * 40, "books"), (100, pages[55], "books")]
+    # Five exact copies, whose short lines would still make a small document once the long ones are gone.
+    pages[204] = "\n".join([samples.prose("copied"), *(f"short line {word}" for word in "of its very own".split())])
+    rows += [(number, pages[204], "books") for number in range(200, 205)]
+    shared = checkpoint_folder(spark)
+    before = Files(spark, shared).names(shared)
 
     result = corpus_pipeline.run(spark, samples.write_folder(tmp_path, rows))
 
@@ -24,6 +31,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row.text == pages[row.doc_id] + (f"\n{FOOTER}" if row.doc_id == 59 else "") for row in decoded)
     draws = Counter(row.doc_id for row in decoded)
     assert all(draws[number] >= 2 for number in range(50, 60)) and 25 < sum(draws[number] for number in range(50)) < 35
+    assert {doc_id for doc_id in draws if doc_id >= 200} == {204}
+
+    in_order = [row.doc_id for row in sorted(decoded, key=lambda row: (row.part, row.row)) if row.source == "books"]
+    assert len({(row.part, row.row) for row in decoded}) == len(decoded)
+    assert sorted(in_order[:11]) == sorted(in_order[11:22]) == [*range(50, 60), 204]
+    assert sum(name.startswith("step-") for name in set(Files(spark, shared).names(shared)) - set(before)) == 1
 
 
 @pytest.fixture(scope="module")
