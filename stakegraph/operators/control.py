@@ -96,7 +96,7 @@ def controls(
     smaller of the target's ancestry and the source's group.
     """
     stakes = saved(stakes)
-    question = one_pair(stakes.df.sparkSession, source, target)
+    question = one_pair(stakes.df.sparkSession, source, target).coalesce(1)
     beyond_source = f"company = {source:d}L AND {source != target}"
     ancestry = Ancestry(question.selectExpr("target AS company"), stakes, dead_end=beyond_source)
     growth = Growth(own_groups(question, "source"), stakes, needed=majority(threshold), skip_chains=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, SMALLEST_SHARE, as_share, total
-from stakegraph.operators.chains import totals_below
+from stakegraph.operators.chains import chain_tops, totals_below
 from stakegraph.operators.control import distinct_pairs
 from stakegraph.operators.growth import MEMBER, grow, own_groups, reach
 from stakegraph.operators.reduction import fold_chains
@@ -46,6 +46,7 @@ def critical_intermediaries(stakes: Rows, pairs: DataFrame) -> DataFrame:
 
     Passing each link's loss down a majority chain would be quadratic in its depth. So the chains are folded
     first, and a folded company is tested by withdrawing the part of its top's stakes that it brought along.
+    Layers of pooled stakes that simply hand a loss on are likewise tested once, at the lowest of them.
     """
     stakes, pair = saved(stakes), ["controller", "company"]
     direct = stakes.narrowed(majority_holdings(stakes.df)).select("src AS controller", "dst AS company")
@@ -65,10 +66,30 @@ def critical_intermediaries(stakes: Rows, pairs: DataFrame) -> DataFrame:
     earlier = lookup(members.where("round > 0 AND round < last_round"), above, pair, "semi")
     parts = _parts_of_folded(folded, in_roots, inner)
     cuts = earlier.select(*pair).union(parts.df.where("supports").select("controller", "src")).toDF(*CUT)
-    lost = losses(members, inner, cuts, parts).where("cut <> company")
-    return lookup(lost, controlled, pair, "semi").selectExpr(
-        "controller AS source", "company AS target", "cut AS intermediary"
-    )
+    stand_ins = _stand_ins(members, inner, parts, controlled)
+    tested = lookup(cuts, stand_ins.select("controller", "id AS cut", "top"), CUT, "left")
+    lost = losses(members, inner, tested.selectExpr("controller", "coalesce(top, cut) AS cut"), parts)
+    lost_targets = save(lookup(lost, controlled, pair, "semi").select(*pair, "cut"), lost)
+    handed_on = fan_out(lost_targets, stand_ins.select("controller", "top AS cut", "id"), CUT).select(*pair, "id")
+    return lost_targets.df.where("cut <> company").union(handed_on).toDF("source", "target", "intermediary")
+
+
+def _stand_ins(members: Sized, inner: Sized, parts: Sized, targets: Sized) -> Sized:
+    """Give each ``id`` whose cut comes to the same as losing a member further down that member, as ``top``.
+
+    That is so if its earliest holding cannot do without it, and its other holdings cannot do without that one.
+    A target stands for itself, so that none lies between a company and its top.
+    """
+    pooled = members.select("controller", "company AS dst", "pooled")
+    judged = lookup(inner.df.unionByName(parts.df), pooled, ["controller", "dst"]).where("src <> controller")
+    judged = save(judged.selectExpr("controller", "src", "dst", "round", f"pooled - share <= {HALF} AS vital"), inner)
+    earliest = judged.summarize(["controller", "src"], holding="min(struct(round, dst, vital))").where("holding.vital")
+    with_next = lookup(judged, earliest.select("controller", "src", "holding.dst AS parent"), ["controller", "src"])
+    vital = judged.where("vital").select("controller", "src AS parent", "dst", "true AS follows")
+    checked = lookup(with_next, vital, ["controller", "parent", "dst"], "left")
+    links = summarize(checked, ["controller", "src AS id", "parent"], hands_on="every(dst = parent OR follows IS TRUE)")
+    ends = targets.select("controller", "company AS id")
+    return chain_tops(save(lookup(links.where("hands_on"), ends, ["controller", "id"], "anti"), judged), ["controller"])
 
 
 def _parts_of_folded(folded: Sized, in_roots: Sized, inner: Sized) -> Sized:

@@ -66,6 +66,15 @@ def test_intermediaries_along_a_long_chain(spark, step_rows):
     assert max(step_rows) <= 2000 + 1500 and len(step_rows) < 80
 
 
+def test_intermediaries_of_many_pooled_layers(spark, step_rows):
+    # Each layer is held by the two before it. Company -1 can do without the last four, and -2 is no way to either.
+    layers = " ".join(f"{layer - 2},{layer},0.3 {layer - 1},{layer},0.3" for layer in range(2, 17))
+    graph = stakes(spark, f"0,1,0.6 {layers} 0,-1,0.3 12,-1,0.3 16,-1,0.3 0,-2,0.6 -2,16,0.1")
+    found = evidence.critical_intermediaries(graph, data.pairs(spark, (0, 16), (0, -1)))
+    assert rows_of(found) == {(0, 16, layer) for layer in range(1, 16)} | {(0, -1, layer) for layer in range(1, 13)}
+    assert max(step_rows) <= 36
+
+
 def test_small_holders_are_not_carried_through_the_subsidiaries(spark, step_rows):
     graph = stakes(spark, " ".join(f"{-number},0,0.001 0,{number},1" for number in range(1, 1001)))
     assert rows_of(interest.beneficial_owners(graph)) == set()
