@@ -16,6 +16,7 @@ from stakegraph.operators.stakes import as_lots, consolidate_stakes
 from stakegraph.plans.workspace import output_folder
 from stakegraph.queries.catalog import QUERIES
 from stakegraph.session import build_session
+from stakegraph.sources.outputs import Output
 from stakegraph.sources.site_files import read_site_rows
 from stakegraph.sources.tables import publish_table, read_table
 from stakegraph.streaming.sites import SiteIngest
@@ -31,7 +32,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stakegraph").setLevel(logging.DEBUG if options.verbose else logging.INFO)
-    options.run(build_session(options.master), options).show(truncate=False)
+    spark = build_session(options.master)
+    if options.command == "superseded":
+        for folder in Output(spark, options.output).superseded():
+            print(folder)
+    else:
+        options.run(spark, options).show(truncate=False)
 
 
 def _verdict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -127,5 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="where to publish the result and the query's other outputs")
     run.set_defaults(run=_run)
 
+    superseded = commands.add_parser("superseded", help="list the folders of an output that may be archived")
+    superseded.add_argument("output", help="a table or document that a job has published")
+
     commands.add_parser("list", help="list the ready-made queries")
     return parser

@@ -2,8 +2,8 @@
 
 An output is a folder of versions. A version is written to a new subfolder and only counts once its
 marker file exists, so a stopped job leaves the output as it was and can simply be run again. A *whole*
-version replaces everything before it; any other adds to it. Nothing is overwritten or deleted, and an
-output has one writer at a time.
+version replaces everything before it; any other adds to it, and may stand for the versions ``since`` an earlier
+one. Nothing is overwritten or deleted, and an output has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from stakegraph.sources.files import Files
 
 MARKER = "_COMPLETE"
 VERSION = "output_version"
-VERSION_NAME = re.compile(VERSION + r"=(?P<number>\d{10})-(?P<extent>part|whole)-(?P<label>.*)-[0-9a-f]+")
+VERSION_NAME = re.compile(
+    VERSION + r"=(?P<number>\d{10})-(?P<extent>whole|part(?P<since>\d*))-(?P<label>.*)-[0-9a-f]+"
+)
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,7 @@ class Version:
     number: int
     whole: bool
     label: str
+    since: int
 
 
 class Output:
@@ -42,11 +45,19 @@ class Output:
         """Return the complete versions that make up the output now, oldest first."""
         current: list[Version] = []
         for version in self._newest_first():
-            current.insert(0, version)
+            if not current or version.number < current[0].since:
+                current.insert(0, version)
             if version.whole:
                 break
         return current
 
+    def superseded(self) -> list[str]:
+        """List the folders that no new reader needs: replaced versions, and the remains of stopped writes."""
+        current = self.versions()
+        names = (VERSION_NAME.fullmatch(entry) for entry in self.files.names(self.path))
+        older = (f"{self.path}/{name[0]}" for name in names if name and current and int(name[1]) <= current[-1].number)
+        return sorted(set(older) - {version.path for version in current})
+
     def latest(self) -> Version | None:
         return next(self._newest_first(), None)
 
@@ -55,17 +66,21 @@ class Output:
         latest = self.latest()
         return latest is not None and latest.label == label
 
-    def publish(self, write: Callable[[str], None], *, whole: bool = True, label: str = "") -> Version:
+    def publish(
+        self, write: Callable[[str], None], *, whole: bool = True, label: str = "", since: int | None = None
+    ) -> Version:
         """Let ``write`` fill a new folder, and make that the latest version."""
         latest = self.latest()
         number = latest.number + 1 if latest else 0
-        path = f"{self.path}/{VERSION}={number:010d}-{'whole' if whole else 'part'}-{label}-{uuid.uuid4().hex[:12]}"
+        extent = "whole" if whole else f"part{'' if since is None else since}"
+        path = f"{self.path}/{VERSION}={number:010d}-{extent}-{label}-{uuid.uuid4().hex[:12]}"
         write(path)
         self.files.write_text(f"{path}/{MARKER}", "")
-        return Version(path, number, whole, label)
+        return Version(path, number, whole, label, number if since is None else since)
 
     def _newest_first(self) -> Iterator[Version]:
         for entry in reversed(self.files.names(self.path)):
             name, path = VERSION_NAME.fullmatch(entry), f"{self.path}/{entry}"
             if name and self.files.exists(f"{path}/{MARKER}"):
-                yield Version(path, int(name["number"]), name["extent"] == "whole", name["label"])
+                number, since = int(name["number"]), int(name["since"] or name["number"])
+                yield Version(path, number, name["extent"] == "whole", name["label"], since)

@@ -118,7 +118,9 @@ class Table(Output):
         measured.discard()
         return version
 
-    def _write_folders(self, rows: DataFrame, columns: Sequence[str], whole: bool, label: str) -> Version:
+    def _write_folders(
+        self, rows: DataFrame, columns: Sequence[str], whole: bool, label: str, since: int | None = None
+    ) -> Version:
         if columns:
             # Rebalancing gives small partitions one file and still splits large ones over many tasks.
             rows = rows.hint("rebalance", *columns)
@@ -128,7 +130,24 @@ class Table(Output):
             rows.write.partitionBy(*columns).parquet(folder)
             self.files.write_text(f"{folder}/{DESCRIPTION}", json.dumps(description))
 
-        return self.publish(write, whole=whole, label=label)
+        return self.publish(write, whole=whole, label=label, since=since)
+
+
+class Journal(Table):
+    """A table that only ever grows, a batch at a time.
+
+    It merges its latest versions once there are enough of like size. Their number thus stays logarithmic in that of
+    the batches, and so does the number of times that a row is copied.
+    """
+
+    def append(self, df: DataFrame, label: str = "") -> Version:
+        appended = super().append(df, label)
+        recent = self.versions()[-VERSIONS_PER_COMPACTION:]
+        oldest = recent[0]
+        if len(recent) < VERSIONS_PER_COMPACTION or oldest.number - oldest.since >= appended.number - oldest.number:
+            return appended
+        rows = self.rows(recent).drop(VERSION).hint("rebalance")
+        return self._write_folders(rows, self._partition_by, oldest.whole, label, oldest.since)
 
 
 class PartitionReplacingTable(Table):
@@ -221,5 +240,5 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
             raise FileNotFoundError(f"the table at {path} has no complete version yet")
         return spark.read.parquet(path)
     description = json.loads(output.files.read_text(f"{latest.path}/{DESCRIPTION}"))
-    kind = {kind.__name__: kind for kind in (Table, PartitionReplacingTable, KeyedTable)}[description["kind"]]
+    kind = {kind.__name__: kind for kind in (Table, Journal, PartitionReplacingTable, KeyedTable)}[description["kind"]]
     return kind(spark, path, StructType.fromJson(description["schema"]), **description["options"]).read()

@@ -12,7 +12,7 @@ from stakegraph.operators.marks import mark_rule
 from stakegraph.operators.stakes import company_set
 from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import Rows, save, saved
-from stakegraph.sources.tables import KeyedTable, Table
+from stakegraph.sources.tables import Journal, KeyedTable
 from stakegraph.streaming.job import StreamJob
 
 PROFILE = ("in_share", "max_share", "has_holdings")
@@ -63,7 +63,7 @@ class ControlAnswers(StreamJob):
         super().__init__(output)
         self._stakes = saved(stakes)
         schema = "question_id bigint, source bigint, target bigint, asked_at timestamp, controls boolean"
-        self.verdicts = Table(self._stakes.df.sparkSession, f"{output}/verdicts", schema)
+        self.verdicts = Journal(self._stakes.df.sparkSession, f"{output}/verdicts", schema)
 
     def update(self, batch: DataFrame, label: str) -> None:
         if not self.verdicts.is_at(label):

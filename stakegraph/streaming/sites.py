@@ -10,7 +10,7 @@ from stakegraph.functions.shares import LOT_SCHEMA
 from stakegraph.operators.audits import twin_counts
 from stakegraph.plans.sized import save
 from stakegraph.sources.site_files import SiteInbox
-from stakegraph.sources.tables import KeyedTable, Table
+from stakegraph.sources.tables import Journal, KeyedTable
 from stakegraph.streaming.job import StreamJob
 
 INBOX_POLL_SECONDS = 30
@@ -21,8 +21,8 @@ class SiteIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(output)
-        self.site_rows = Table(spark, f"{output}/site_rows", SITE_ROW_SCHEMA, partition_by=["site"])
-        self.quarantine = Table(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+        self.site_rows = Journal(spark, f"{output}/site_rows", SITE_ROW_SCHEMA, partition_by=["site"])
+        self.quarantine = Journal(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
         self._copies = f"{output}/copies"
 
     def ingest(self, folder: str, interval: str | None = None) -> None:

@@ -41,3 +41,6 @@ def test_commands_on_the_register(run, spark, tmp_path):
     assert "|1|11|false|0.600000000|" in run("control", tmp_path / "holdings.parquet", "--threshold", "0.75")
     run("run", "load_holdings", tmp_path, "--output", tmp_path / "out")
     assert [read_table(spark, f"{tmp_path}/out/{name}").count() for name in ("result", "holdings")] == [2, 2]
+    (first,) = (tmp_path / "out" / "result").iterdir()
+    run("run", "load_holdings", tmp_path, "--output", tmp_path / "out")
+    assert run("superseded", tmp_path / "out" / "result").split() == [str(first)]

@@ -29,6 +29,7 @@ STREAMED_TABLE = {
 }
 BATCHES = 3
 LOOKED_UP_TABLES = ["history", "alerts", "ledger", "counts", "marks", "stakes", "control", "members"]
+JOURNALS = ["site_rows", "verdicts"]
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def finished(spark, tmp_path_factory):
                     QUERIES[name](spark, str(folder), output)
                 crashing_outputs.remove(output)
             result = QUERIES[name](spark, str(folder), output)
-        assert all(len(Output(spark, f"{output}/{table}").versions()) < 3 for table in LOOKED_UP_TABLES)
+        assert all(len(Output(spark, f"{output}/{table}").versions()) < 3 for table in LOOKED_UP_TABLES + JOURNALS)
         return result.toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMED_TABLE)) as pool:

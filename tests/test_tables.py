@@ -9,7 +9,7 @@ from stakegraph.sources import tables
 from stakegraph.sources.files import Files
 from stakegraph.sources.outputs import MARKER
 from stakegraph.sources.stores import SiteStore, StakeStore
-from stakegraph.sources.tables import KeyedTable, Table, read_table
+from stakegraph.sources.tables import Journal, KeyedTable, Table, read_table
 from tests.support import data
 from tests.support.data import rows_of
 
@@ -53,6 +53,18 @@ def test_append_takes_a_label_once_and_replace_starts_over(spark, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path))) == {(3, None)}
 
 
+def test_journal_merges_recent_versions_and_leaves_the_large_ones(spark, tmp_path, monkeypatch, stop_before_commit):
+    monkeypatch.setattr(tables, "VERSIONS_PER_COMPACTION", 3)
+    journal, spans = Journal(spark, f"{tmp_path}/journal", SCHEMA, partition_by=["name"]), []
+    stop_before_commit("journal", lambda: journal.append(data.table(spark, [(-1, "a")], SCHEMA)))
+    for number in (0, 1, 2, 2, 3, 4, 5):
+        journal.append(data.table(spark, [(number, "a")], SCHEMA), f"batch{number}")
+        spans.append([(version.since, version.number) for version in journal.versions()])
+    assert spans[2] == spans[3] == [(0, 3)] and spans[-1] == [(0, 3), (4, 7)]
+    assert rows_of(read_table(spark, journal.path)) == {(number, "a") for number in range(6)}
+    assert len(journal.superseded()) == 1 + 6
+
+
 def test_keyed_table_writes_only_changes_and_compacts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "VERSIONS_PER_COMPACTION", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
