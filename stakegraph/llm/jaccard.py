@@ -50,7 +50,8 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Return pairs of a ``class_id`` and a ``linked_class_id``, with their ``similarity``.
 
-        They connect every component. A link between classes that others already connect may be left out.
+        They connect every component. Unless the join was asked for ``every_link``, a link between classes that
+        others already connect may be left out.
         """
         links = self.class_links
         for end in ("src", "dst"):
@@ -66,16 +67,17 @@ def jaccard_join(
     similarity: float | str = 0.8,
     subset_size: int = 2,
     boundary: int | None = None,
+    every_link: bool = False,
 ) -> JaccardJoin:
     """Link the documents whose sets of shingles share at least ``similarity`` of their union.
 
     Shingles are runs of words, with A to Z lower-cased; a text with fewer words is one shingle. A null text, or one
     without words, has an empty set and is linked with nothing. Rows are linked by their texts, not by equal ids.
-    ``subset_size`` and ``boundary`` tune the ``SizeAwareJoin``, and do not change the groups.
+    The last three arguments are those of the ``SizeAwareJoin``, and do not change the groups.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
-    join = SizeAwareJoin(Fraction(str(similarity)), subset_size, boundary)
+    join = SizeAwareJoin(Fraction(str(similarity)), subset_size, boundary, every_link)
     texts = documents.select(*document_key(), "text")
     with default_settings(documents.sparkSession, PASS_SETTINGS):
         members, suspects = _screen(texts, shingle_words, join)

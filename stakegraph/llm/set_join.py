@@ -55,12 +55,14 @@ class SizeAwareJoin:
     """Links the sets whose intersection is at least ``threshold`` of their union.
 
     Light sets enumerate subsets of ``subset_size`` tokens. They are those with at most ``boundary`` tokens, which
-    is chosen by cost unless it is given. Neither setting changes which sets end up connected.
+    is chosen by cost unless it is given. Neither setting changes which sets end up connected. With ``every_link``,
+    sets are compared even if they are connected already, so the work grows with the number of similar pairs.
     """
 
     threshold: Fraction
     subset_size: int = 2
     boundary: int | None = None
+    every_link: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.threshold.denominator > 10**6 or self.subset_size < 1:
@@ -182,7 +184,7 @@ class SizeAwareJoin:
             entries.discard()
             if not waiting.rows:
                 return links, labels
-            is_last = turns >= longest
+            is_last = self.every_link or turns >= longest
             scanners = save(waiting.distinct("set").df if is_last else _first_in_their_lists(waiting, turns), waiting)
             candidates = save(self._candidates(waiting, scanners), scanners)
             logger.debug("%d sets scanned %d entries for %d candidates", scanners.rows, waiting.rows, candidates.rows)

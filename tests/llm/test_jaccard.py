@@ -78,6 +78,15 @@ def test_any_boundary_gives_the_groups_of_brute_force(request, session, words, s
     assert all(1 > measured == float(likeness(sets[one], sets[other])) for one, other, measured in links)
 
 
+def test_every_link_between_different_sets_can_be_listed(spark):
+    rows = families(7)
+    classes = {frozenset(shingles_of(text, 5)): doc_id for doc_id, text in reversed(rows)}
+    pairs = (pair for pair in itertools.combinations(classes, 2) if likeness(*pair) >= Fraction(4, 5))
+    links = jaccard_join(samples.documents(spark, rows), boundary=40, every_link=True).links()
+    every_link = [(*sorted(map(classes.get, pair)), float(likeness(*pair))) for pair in pairs]
+    assert samples.in_order(links) == sorted(every_link)
+
+
 def test_threshold_is_met_exactly_and_empty_sets_stay_apart(spark):
     nine, other = [f"w{number}" for number in range(9)], [f"v{number}" for number in range(8)]
     texts = [nine, [*nine, "more"], other, [*other, "more"], [], []]
