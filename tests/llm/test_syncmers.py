@@ -5,6 +5,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from stakegraph.llm import neighbours
+from stakegraph.llm.neighbours import compare_with_neighbours
 from stakegraph.llm.syncmers import fingerprint_documents, likeness, syncmer_anchors
 from tests.llm import samples
 
@@ -69,3 +71,35 @@ def test_likeness_follows_the_shared_part_wherever_it_stands(spark):
     pairs = spark.createDataFrame([case[:2] for case in cases], "one string, other string")
     found = pairs.select(likeness(syncmer_anchors(F.col("one")), syncmer_anchors(F.col("other")))).collect()
     assert [row[0] for row in found] == pytest.approx([expected for *_, expected in cases], abs=0.07)
+
+
+def plain_likeness(one, other):
+    def traits(text):
+        anchors = [divmod(anchor, 2**32) for anchor in brute_force(text, 4, 2)]
+        spaced = {(content, before, at - start) for (before, start), (content, at) in zip(anchors, anchors[1:])}
+        return {content for content, _ in anchors} | spaced | {(anchors[0][0], "first")}
+
+    left, right = traits(one), traits(other)
+    return 2 * len(left & right) / (len(left) + len(right))
+
+
+def with_the_next_ones_start(text, next_text):
+    return F.concat_ws(" ", F.left(next_text, F.lit(200)), text)
+
+
+def test_neighbours_and_revisions_are_compared_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLES_PER_RANGE", 1)
+    rows = [(-7 * number, f"{samples.prose(number, 30)} {samples.prose(number // 3, 20)}") for number in range(400)]
+    compared = compare_with_neighbours(samples.documents(spark, rows), with_the_next_ones_start)
+    found = samples.by_id(compared, "revision", "near_revision", "near_next")
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        revision = f"{following[:200]} {text}"
+        assert found[doc_id] == (revision, plain_likeness(text, revision), plain_likeness(text, following))
+
+
+@pytest.mark.parametrize("ids", [[], [1], [None, None, 1, 1, 2]])
+def test_neighbours_in_tables_with_nulls_repeats_and_clashing_names(spark, ids):
+    clashing = {name: F.lit("given") for name in ("id", "range", "revision", "anchors")}
+    documents = samples.documents(spark, [(doc_id, None) for doc_id in ids]).withColumns(clashing)
+    found = compare_with_neighbours(documents, with_the_next_ones_start).collect()
+    assert [(row.text, row.near_revision, row.near_next) for row in found] == [("", 1, 1)] * len(ids)
