@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.control import distinct_pairs
 from stakegraph.operators.stakes import induced_subgraph, triplets
 from stakegraph.plans.joins import Links, fan_out, lookup
-from stakegraph.plans.sized import Pile, Rows, Sized, save, saved
+from stakegraph.plans.sized import Pile, Rows, Sized, save, save_alone, saved
+from stakegraph.plans.workspace import scratch
 
 # Trimming goes on while it removes at least this fraction of the links.
 TRIM_GAIN = 0.3
@@ -41,9 +44,7 @@ def connected_components(links: Sized) -> Sized:
         neighbours = links.df.selectExpr("stack(2, src, dst, dst, src) AS (id, other)")
         tops = chain_tops(save(summarize(neighbours, ["id"], parent="min(other)"), links))
         merges.append(tops)
-        between = triplets(links, tops).where("src_top <> dst_top")
-        merged = between.selectExpr("least(src_top, dst_top) AS src", "greatest(src_top, dst_top) AS dst")
-        previous, links = links, save(merged.distinct())
+        previous, links = links, save_alone(partial(_links_between_trees, links, tops))
         previous.discard()
     labels = merges.pop()
     for finer in reversed(merges):
@@ -53,6 +54,11 @@ def connected_components(links: Sized) -> Sized:
     return labels
 
 
+def _links_between_trees(links: Sized, tops: Sized) -> DataFrame:
+    between = triplets(links, tops).where("src_top <> dst_top")
+    return between.selectExpr("least(src_top, dst_top) AS src", "greatest(src_top, dst_top) AS dst").distinct()
+
+
 def circular_ownership(stakes: Rows) -> DataFrame:
     """List the companies that indirectly own themselves, with their ``circle`` and its share in them.
 
@@ -89,7 +95,7 @@ def _trim(links: Sized) -> Sized:
     while True:
         ends = links.df.selectExpr("stack(2, src, true, dst, false) AS (id, holds)")
         inner = summarize(ends, ["id"], has_both="min(holds) <> max(holds)").where("has_both")
-        previous, links = links, save(induced_subgraph(links, save(inner, links)), links)
+        previous, links = links, save_alone(partial(induced_subgraph, links, inner), links)
         previous.discard()
         if not links.rows or links.rows > (1 - TRIM_GAIN) * previous.rows:
             return links
@@ -108,10 +114,12 @@ def _pivots(links: Sized) -> Sized:
     while state.totals["fresh"]:
         listeners = neighbours.union(state.df.select(*key, "pivot"))
         news = state.only("fresh").select("downwards", "id AS speaker", "pivot")
-        heard = lookup(listeners, news, ["downwards", "speaker"]).selectExpr(*key, "pivot", "NULL AS old")
-        offers = heard.union(state.df.selectExpr(*key, "pivot", "pivot AS old"))
-        updated = summarize(offers, key, pivot=FIRST_RANKED, fresh=f"{FIRST_RANKED} <> max(old)")
-        previous, state = state, save(updated, state, flags=["fresh"])
+        with scratch() as keep:
+            heard = lookup(listeners, news, ["downwards", "speaker"]).selectExpr(*key, "pivot", "NULL AS old")
+            offers = heard.union(state.df.selectExpr(*key, "pivot", "pivot AS old"))
+            updated = summarize(offers, key, pivot=FIRST_RANKED, fresh=f"{FIRST_RANKED} <> max(old)")
+            previous, state = state, save(updated, state, flags=["fresh"])
+            keep(state.folder)
         previous.discard()
     sides = summarize(state.df, ["id"], above="max_by(pivot, downwards)", below="min_by(pivot, downwards)")
     return save(sides, state)
@@ -135,12 +143,12 @@ def ownership_distance(stakes: Rows, pairs: DataFrame) -> DataFrame:
     settled = Pile()
     with Links(links, ["forwards", "src"]) as index:
         while True:
-            reviewed = _review_pairs(asked, seen)
+            reviewed = save_alone(partial(_review_pairs, asked, seen), asked, flags=["open"])
             settled.add(reviewed.df.where("links IS NOT NULL").select("source", "target", "links"))
             asked = reviewed.only("open")
             if not asked.rows:
                 break
-            previous, seen = seen, _widen_searches(asked, seen, index)
+            previous, seen = seen, save_alone(partial(_widen_searches, asked, seen, index), flags=["fresh"])
             previous.discard()
     answered = lookup(pairs, save(settled.all()), ["source", "target"], "left")
     return answered.select(*pairs.columns, F.expr("if(source = target, 0, links) AS links"))
@@ -150,7 +158,7 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", "stack(2, true, source, false, target) AS (forwards, origin)")
 
 
-def _review_pairs(pairs: Sized, seen: Sized) -> Sized:
+def _review_pairs(pairs: Sized, seen: Sized) -> DataFrame:
     """Give each pair its ``links`` if its searches have met, and the stakes that each would follow next.
 
     They had not met a step ago, so any meeting involves the newest layer of both. The smaller one is looked up.
@@ -175,10 +183,10 @@ def _review_pairs(pairs: Sized, seen: Sized) -> Sized:
     met = summarize(lookup(probes, seen, [*SEARCH, "company"]), ["source", "target"], links="min(own_hops + hops)")
     still_open = "links IS NULL AND forward_cost IS NOT NULL AND backward_cost IS NOT NULL AS open"
     reviewed = lookup(sides, sides.narrowed(met), ["source", "target"], "left").drop(*SEARCH)
-    return save(reviewed.selectExpr("*", still_open), sides, flags=["open"])
+    return reviewed.selectExpr("*", still_open)
 
 
-def _widen_searches(pairs: Sized, seen: Sized, index: Links) -> Sized:
+def _widen_searches(pairs: Sized, seen: Sized, index: Links) -> DataFrame:
     """Add a layer to the searches for which a pair asks, and forget those that no pair needs any more."""
     affordable = f"if(forwards, forward_cost, backward_cost) <= least(forward_cost, backward_cost) + {SPARE_STAKES}"
     searches = save(summarize(_ends(pairs.df), SEARCH, widening=f"any({affordable})"), pairs)
@@ -187,5 +195,4 @@ def _widen_searches(pairs: Sized, seen: Sized, index: Links) -> Sized:
     frontier = frontier.select(*SEARCH, "company AS src", "hops")
     arrivals = index.follow(frontier).selectExpr(*SEARCH, "dst", "degree", "hops + 1", "true")
     visits = kept.df.selectExpr(*SEARCH, "company", "degree", "hops", "fresh AND NOT widening AS fresh").union(arrivals)
-    merged = summarize(visits, [*SEARCH, "company"], degree="max(degree)", hops="min(hops)", fresh="every(fresh)")
-    return save(merged, flags=["fresh"])
+    return summarize(visits, [*SEARCH, "company"], degree="max(degree)", hops="min(hops)", fresh="every(fresh)")

@@ -34,7 +34,7 @@ from stakegraph.operators.stakes import without_companies
 from stakegraph.operators.unravelling import pruning_rounds
 from stakegraph.plans.joins import can_broadcast, lookup
 from stakegraph.plans.ledger import Ledger
-from stakegraph.plans.sized import Sized, save, union_all
+from stakegraph.plans.sized import Sized, save, save_alone, union_all
 from stakegraph.plans.workspace import scratch
 
 # A step that touches more than one in this many stakes rewrites them all, which is then the cheaper way.
@@ -126,10 +126,7 @@ class Reducer:
 
     def _replace_stakes(self, remaining: Callable[[], DataFrame]) -> None:
         superseded = self._ledger
-        with scratch() as keep:
-            stakes = save(remaining(), self._base)
-            keep(stakes.folder)
-        self._lay_out(stakes, self._protected())
+        self._lay_out(save_alone(remaining, self._base), self._protected())
         superseded.discard()
 
     def _rewritten(self) -> DataFrame:

@@ -18,7 +18,7 @@ from stakegraph.plans.workspace import scratch
 
 # A step looks up the rows that it needs, instead of reading the whole state, once that has this many rows for
 # each one in the frontier. Up to SMALL_STATE_ROWS, it is quicker to take all rows of the running searches.
-LOOK_UP_AT_RATIO = 50
+LOOK_UP_AT_RATIO = 20
 SMALL_STATE_ROWS = 250_000
 # Building shortcuts costs about as much as this many steps, so a search takes as many without them.
 DEEP_STEPS = 20

@@ -7,7 +7,7 @@ job that writes a step also measures it, so stop tests and broadcast decisions c
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.plans.workspace import StepFolder, checkpoint_folder
+from stakegraph.plans.workspace import StepFolder, checkpoint_folder, scratch
 from stakegraph.session import default_settings
 
 # A checkpoint has the lower fixed cost and Parquet the lower cost per row; they break even here.
@@ -40,7 +40,8 @@ STEP_SETTINGS = {
 class Sized:
     """A DataFrame with measured upper bounds on its size.
 
-    ``totals`` has everything that was measured. The methods give lazy views that keep the bounds.
+    ``totals`` has everything that was measured, and a saved step has its ``folder`` or ``checkpoint``. The methods
+    give lazy views that keep the bounds.
     """
 
     df: DataFrame
@@ -110,6 +111,14 @@ def save(df: DataFrame, after: Sized | None = None, *, flags: Sequence[str] = ()
     return _in_few_tasks(replace(_sized(stored, observation.get), folder=folder, checkpoint=checkpoint))
 
 
+def save_alone(build: Callable[[], DataFrame], after: Sized | None = None, **measures: Any) -> Sized:
+    """Save what ``build`` returns, and free the tables that were saved on the way, such as a lookup's copy."""
+    with scratch() as keep:
+        step = save(build(), after, **measures)
+        keep(step.folder)
+    return step
+
+
 def measure(df: DataFrame, **totals: str) -> Sized:
     """Measure a DataFrame that is cheap to read again, such as an input table, without copying it."""
     return _sized(df, df.selectExpr(*_measures(df, (), totals)).first().asDict())

@@ -8,8 +8,10 @@ import pytest
 from stakegraph.functions.shares import as_share
 from stakegraph.operators import control
 from stakegraph.operators.growth import Growth, grow, own_groups
-from stakegraph.plans import frontier
+from stakegraph.plans import frontier, sized
 from stakegraph.plans.sized import save
+from stakegraph.plans.workspace import checkpoint_folder
+from stakegraph.sources.files import Files
 from tests.support import brute_force, data, plans
 from tests.support.data import rows_of
 
@@ -29,6 +31,15 @@ def test_step_writes_and_shuffles_only_the_positions_that_it_touches(spark, monk
     assert max(step_rows) <= 2 and 0 < max(shuffled) <= 4
 
 
+def test_growth_leaves_only_its_result_in_the_shared_folder(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(sized, "CHECKPOINT_ROWS", 0)
+    monkeypatch.setattr(frontier, "LOOK_UP_AT_RATIO", 0)
+    stakes, shared = save(pyramid(shuffling_spark, 7)), checkpoint_folder(shuffling_spark)
+    before = Files(shuffling_spark, shared).names(shared)
+    positions = grow(own_groups(data.ids(shuffling_spark, 1)), stakes)
+    assert len(set(Files(shuffling_spark, shared).names(shared)) - set(before)) == 1 and positions.df.count() == 7
+
+
 def test_rounds_along_a_long_chain_take_few_saved_steps(spark, step_rows):
     # Pooled stakes cut the chain short twice, which corrects the rounds that the jumps have found below them.
     chain = " ".join(f"{link},{link + 1},0.6 {link},-1,0.001" for link in range(1000))
