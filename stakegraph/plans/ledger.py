@@ -41,8 +41,6 @@ class Ledger:
         return self._whole
 
     def append(self, rows: Sized) -> None:
-        if not rows.rows:
-            return
         if len(self._layers) == MOST_LAYERS:
             by_size = sorted(self._layers, key=lambda layer: layer.table.rows)
             small, large = by_size[: MOST_LAYERS // 2 + 1], by_size[MOST_LAYERS // 2 + 1 :]
