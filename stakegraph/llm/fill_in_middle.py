@@ -12,6 +12,7 @@ A rotation is three reversals within the text's own buffer, so it needs no secon
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakegraph.llm.corpus import Columns, annotate, seeded_digest
+from stakegraph.llm.corpus import Columns, annotate, seeded_digest, unused_name
 from stakegraph.llm.texts import Texts
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"
@@ -54,16 +55,16 @@ class FillInMiddle:
         """Rearrange each ``text``, and add its ``form``, ``n_tokens``, ``prefix_chars`` and ``middle_chars``.
 
         A text stays ``plain``, with null lengths, if it is not drawn, is empty or already has a sentinel; a null
-        text becomes an empty one. Rows without an id share one draw.
+        text counts as empty and stays null. Rows without an id share one draw.
         """
-        return annotate(documents, self._transform, RESULT_SCHEMA, self._draws())
+        return _rewrite(documents, self._transform, RESULT_SCHEMA, self._draws())
 
     def restore(self, documents: DataFrame) -> DataFrame:
         """Give back the original of each ``text``, going by its ``form``.
 
         The result is null if the form is unknown, or the text does not have that form's sentinels, once each.
         """
-        return annotate(documents, self._restore, "text string", F.col("form"))
+        return _rewrite(documents, self._restore, "text string", F.col("form"))
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """Transform, and add the text ``restored`` from the output and its form, in one pass."""
@@ -72,7 +73,8 @@ class FillInMiddle:
             found = self._transform(texts, draws)
             return {**found, "restored": self._restore(Texts.of(found["text"]), pa.array(found["form"]))["text"]}
 
-        return annotate(documents, both, f"{RESULT_SCHEMA}, restored string", self._draws())
+        transformed = _rewrite(documents, both, f"{RESULT_SCHEMA}, restored string", self._draws())
+        return transformed.withColumn("restored", F.when(F.col("text").isNotNull(), F.col("restored")))
 
     def rearrange(self, buffer: bytearray, prefix_end: int, middle_end: int, form: str) -> None:
         """Turn a text with two cuts, given as byte offsets, into its ``psm`` or ``spm`` form."""
@@ -122,7 +124,7 @@ class FillInMiddle:
         prefix_chars, middle_chars = np.diff(bounds - np.searchsorted(continuations, bounds), axis=0)
         is_plain = np.array(forms) == PLAIN
         return {
-            "text": pa.array(buffers, pa.string()),
+            "text": _strings(buffers),
             "form": forms,
             "n_tokens": n_tokens,
             "prefix_chars": pa.array(prefix_chars, mask=is_plain),
@@ -131,7 +133,7 @@ class FillInMiddle:
 
     def _restore(self, texts: Texts, forms: pa.Array) -> Columns:
         rows = zip(_buffers(texts), forms.to_pylist())
-        return {"text": pa.array([buffer if self.undo(buffer, form) else None for buffer, form in rows], pa.string())}
+        return {"text": _strings([buffer if self.undo(buffer, form) else None for buffer, form in rows])}
 
 
 def rotate(buffer: bytearray, start: int, split: int) -> None:
@@ -149,6 +151,13 @@ def reverse(buffer: bytearray, start: int, end: int) -> None:
         start, end = start + width, end - width
 
 
+def _rewrite(documents: DataFrame, compute: Callable[..., Columns], schema: str, given: Column) -> DataFrame:
+    """Annotate with columns that replace the ``text``, unless that is null."""
+    has_text = unused_name(documents, "has_text")
+    rewritten = annotate(documents.withColumn(has_text, F.col("text").isNotNull()), compute, schema, given)
+    return rewritten.withColumn("text", F.when(F.col(has_text), F.col("text"))).drop(has_text)
+
+
 def _scan_cuts(texts: Texts, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count each text's tokens, and turn two draws into the byte offsets at which its prefix and middle end."""
     is_space = texts.is_space()
@@ -165,3 +174,8 @@ def _scan_cuts(texts: Texts, one: np.ndarray, other: np.ndarray) -> tuple[np.nda
 def _buffers(texts: Texts) -> list[bytearray]:
     content = memoryview(texts.data)
     return [bytearray(content[start:end]) for start, end in itertools.pairwise(texts.offsets.tolist())]
+
+
+def _strings(buffers: list[bytearray | None]) -> pa.Array:
+    """Hand the bytes back as they are, so that even a text that was not valid UTF-8 is restored."""
+    return pa.array(buffers, pa.binary()).view(pa.string())

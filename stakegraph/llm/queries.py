@@ -129,8 +129,8 @@ def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "form",
         "prefix_chars",
         "middle_chars",
-        F.sha2("text", 256).alias("output_sha256"),
-        F.sha2("restored", 256).alias("restored_sha256"),
+        F.sha2(text_bytes(), 256).alias("output_sha256"),
+        F.sha2(F.coalesce("restored", F.lit("")), 256).alias("restored_sha256"),
     )
 
 

@@ -21,8 +21,7 @@ def awkward_rows():
 
 
 def expected(doc_id, text, seed=42, percent=50, spm_percent=80, sentinels=("<P>", "<S>", "<M>")):
-    text = text or ""
-    tokens = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
+    tokens = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text or "")
     digest = hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
     one, other, chosen, order = (int(digest[start : start + 8], 16) for start in range(0, 32, 8))
     if not text or any(sentinel in text for sentinel in sentinels) or chosen % 100 >= percent:
@@ -48,7 +47,7 @@ def test_other_settings_match_plain_slicing_and_are_restored(spark):
     found = samples.by_id(transformed, "text", "form", "n_tokens", "prefix_chars", "middle_chars")
     assert found == {doc_id: expected(doc_id, text, 5, 90, 50, sentinels) for doc_id, text in rows}
     restored = infilling.restore(transformed.select("doc_id", "text", "form"))
-    assert samples.by_id(restored, "text") == {doc_id: text or "" for doc_id, text in rows}
+    assert samples.by_id(restored, "text") == dict(rows)
 
 
 def test_text_of_several_megabytes(spark):
@@ -57,10 +56,16 @@ def test_text_of_several_megabytes(spark):
     assert (row.text, row.restored) == (expected(1, text, percent=100)[0], text)
 
 
+def test_broken_utf8_is_restored(spark):
+    # The bytes are corrupted on purpose.
+    broken = spark.sql("SELECT 1L AS doc_id, string(X'80FF2061E220F0C3') AS text")
+    assert FillInMiddle(percent=100).round_trip(broken).selectExpr("hex(restored)").first()[0] == "80FF2061E220F0C3"
+
+
 def test_text_that_is_not_of_its_form_is_restored_as_null(spark):
     # These outputs are made up for the test, and all but the last two are deliberately broken.
     cases = [("<P>a<S>c", "psm"), ("<S>c<P>a<M>b", "psm"), ("x<S>c<P>a<M>b", "spm"), ("<P><P><S><M>", "psm")]
-    cases += [("abc", "other"), ("abc", None), (None, "spm"), ("<P>a<S>c<M>b", "psm"), (None, "plain")]
+    cases += [("abc", "other"), ("abc", None), (None, "spm"), ("<P>a<S>c<M>b", "psm"), ("", "plain")]
     outputs = spark.createDataFrame(cases, "text string, form string")
     assert [row.text for row in FillInMiddle().restore(outputs).collect()] == [None] * 7 + ["abc", ""]
 
