@@ -103,6 +103,16 @@ def test_large_groups_of_copies_are_not_compared_in_pairs(spark, step_rows):
     assert max(step_rows) < 20 * 3000 and joined.links().count() < 2 * 3000
 
 
+def test_many_waves_over_copies_around_the_threshold_lose_no_connection(spark, monkeypatch, caplog):
+    monkeypatch.setattr(set_join, "WAVE_GROWTH", 4)
+    rng, text = random.Random(3), samples.prose(3, 200)
+    rows = [(number, edited(text, rng, rng.randint(3, 5))) for number in range(300)]
+    with caplog.at_level("DEBUG", set_join.logger.name):
+        joined = jaccard_join(samples.documents(spark, rows), 3, 0.9)
+    found = samples.by_id(joined.groups(), "n_shingles", "component_id")
+    assert found == expected(rows, 3, "0.9") and caplog.text.count("sets scanned") >= 4
+
+
 def test_boundary_follows_the_cost(spark, caplog):
     def boundary(texts):
         with caplog.at_level("INFO", set_join.logger.name):
