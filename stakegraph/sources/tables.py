@@ -107,19 +107,19 @@ class Table(Output):
         # Spark stores an empty partition value as null; the partition columns here are never null.
         return stored.fillna("", self._partition_by).select(*schema.names)
 
-    def _write(self, df: DataFrame, whole: bool, label: str) -> Version:
+    def _write(self, df: DataFrame, whole: bool, label: str, since: int | None = None) -> Version:
         rows = df.select(*self._stored.names)
         if not self._bucket_by:
-            return self._write_folders(rows, self._partition_by, whole, label)
+            return self._write_folders(rows, self._partition_by, whole, label, since)
         measured = save(rows)
         count = min(1 << (measured.rows // BUCKET_ROWS).bit_length(), MOST_BUCKETS)
         bucketed = measured.df.selectExpr("*", f"concat({self._bucket_number(count)}, 'of{count}') AS {BUCKET}")
-        version = self._write_folders(bucketed, [BUCKET, *self._partition_by], whole, label)
+        version = self._write_folders(bucketed, [BUCKET, *self._partition_by], whole, label, since)
         measured.discard()
         return version
 
     def _write_folders(
-        self, rows: DataFrame, columns: Sequence[str], whole: bool, label: str, since: int | None = None
+        self, rows: DataFrame, columns: Sequence[str], whole: bool, label: str, since: int | None
     ) -> Version:
         if columns:
             # Rebalancing gives small partitions one file and still splits large ones over many tasks.
@@ -146,8 +146,7 @@ class Journal(Table):
         oldest = recent[0]
         if len(recent) < VERSIONS_PER_COMPACTION or oldest.number - oldest.since >= appended.number - oldest.number:
             return appended
-        rows = self.rows(recent).drop(VERSION).hint("rebalance")
-        return self._write_folders(rows, self._partition_by, oldest.whole, label, oldest.since)
+        return self._write(self.rows(recent).hint("rebalance"), oldest.whole, label, oldest.since)
 
 
 class PartitionReplacingTable(Table):
@@ -221,8 +220,9 @@ class KeyedTable(Table):
         current = summarize(rows, self._key, winner=winner).select(*self._key, "winner.*")
         return current.where("NOT deleted").select(*self.schema.names)
 
-    def _write(self, df: DataFrame, whole: bool, label: str) -> Version:
-        return super()._write(df if "deleted" in df.columns else df.selectExpr("*", "false AS deleted"), whole, label)
+    def _write(self, df: DataFrame, whole: bool, label: str, since: int | None = None) -> Version:
+        marked = df if "deleted" in df.columns else df.selectExpr("*", "false AS deleted")
+        return super()._write(marked, whole, label, since)
 
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
