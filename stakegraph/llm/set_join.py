@@ -200,8 +200,8 @@ class SizeAwareJoin:
     def _still_open(self, entries: Sized) -> tuple[Sized, int]:
         """Keep the entries that could match in lists whose sets are not all connected; also give the longest list."""
         is_open = "min(label) <> max(label) AND any(home)"
-        surveyed = summarize(entries.df, ["list"], smallest="min(size)", length="count(*)", is_open=is_open)
-        open_lists = save(surveyed.where("is_open").drop("is_open"), entries, longest="coalesce(max(length), 0)")
+        per_list = summarize(entries.df, ["list"], smallest="min(size)", length="count(*)", is_open=is_open)
+        open_lists = save(per_list.where("is_open").drop("is_open"), entries, longest="coalesce(max(length), 0)")
         waiting = lookup(entries, open_lists, ["list"]).where(self._similar("reach", "size + smallest"))
         return save(waiting.drop("smallest", "length")), open_lists.totals["longest"]
 

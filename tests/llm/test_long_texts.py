@@ -1,7 +1,7 @@
 """What a worker needs for a single very long text, which is never cut short."""
 
 import json
-import resource
+import re
 import subprocess
 import sys
 from concurrent.futures import ThreadPoolExecutor
@@ -39,13 +39,17 @@ CASES = {
 }
 
 
+def peak_megabytes():
+    """Unlike the figure of ``getrusage``, this one is not inherited from the process that started this one."""
+    return int(re.search(r"VmHWM:\s*(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+
 def measure(name):
     """Return a case's result, and by how many megabytes it raised the peak memory of this process."""
     chapter = np.frombuffer(f"{samples.prose(0, CHAPTER_WORDS)}\n".encode(), np.uint8)
     texts = Texts(np.tile(chapter, CHAPTERS), np.array([0, len(chapter) * CHAPTERS]))
-    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
-    result = CASES[name][0](texts)
-    return result, (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024
+    before = peak_megabytes()
+    return CASES[name][0](texts), peak_megabytes() - before
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +62,7 @@ def measured():
         return {name: pool.submit(in_own_process, name) for name in CASES}
 
 
-@pytest.mark.skipif(sys.platform != "linux", reason="peak memory is read in the units of Linux")
+@pytest.mark.skipif(sys.platform != "linux", reason="peak memory is read from /proc")
 @pytest.mark.parametrize("name", CASES)
 def test_one_long_text_fits_a_worker(measured, name):
     result, megabytes = measured[name].result()
