@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,15 @@ from stakegraph.operators.growth import MEMBER, SHORTCUT, Ancestry, Growth, grow
 from stakegraph.operators.reduction import fold_chains
 from stakegraph.operators.stakes import company_set, majority_holdings, merge_stakes, triplets
 from stakegraph.plans.joins import fan_out, lookup
-from stakegraph.plans.sized import Rows, Sized, frame, save, saved
+from stakegraph.plans.sized import Rows, Sized, frame, save, save_alone, saved
 
 DEFAULT_SOURCE = 1
 DEFAULT_TARGET = 11
 # The search upwards from a target may find this many companies before the source's group takes a step at all.
 ANCESTRY_HEAD_START = 2_000
+# Sifting aggregates the whole graph, which pays if that is large and has at most so many stakes for each question.
+SIFT_FROM_STAKES = 100_000
+SIFT_AT_RATIO = 200
 
 OPEN = "open"
 # What the direct stakes alone say about a pair. A fact that is null is false.
@@ -71,13 +76,15 @@ def control_pairs(stakes: Rows, pairs: Rows, threshold: Threshold = HALF) -> Dat
     """Add ``controls`` to every row of ``source`` and ``target``; it is null if either of them is.
 
     A target that is not held by a majority even in total is ruled out first. For the other pairs each
-    distinct source's group is grown once, and may stop as soon as it contains all its targets.
+    distinct source's group is grown once, and may stop as soon as it contains all its targets. Many questions
+    share one sifting of the graph, after which no group keeps a position that could not affect a verdict.
     """
     limit, stakes = majority(threshold), saved(stakes)
     distinct = save(distinct_pairs(frame(pairs)), stakes)
-    in_targets = lookup(stakes, distinct.distinct("target AS dst"), ["dst"], "semi")
-    controllable = summarize(in_targets, ["dst AS target"], in_share="sum(share)").where(f"in_share > {limit}")
-    undecided = lookup(distinct, distinct.narrowed(controllable), ["target"], "semi")
+    if SIFT_FROM_STAKES <= stakes.rows <= SIFT_AT_RATIO * distinct.rows:
+        stakes, undecided = _sift(stakes, distinct, limit)
+    else:
+        undecided = _with_controllable_target(stakes, distinct, limit)
     asked = undecided.selectExpr("source AS controller", "target AS company")
     growth = Growth(own_groups(asked, "controller"), stakes, needed=limit, targets=asked, skip_chains=True)
     found = growth.run().members().select("controller AS source", "company AS target", "true AS controls")
@@ -170,6 +177,39 @@ def common_controllers(stakes: Rows, pairs: DataFrame) -> DataFrame:
     return above_both.select("source", "target", "controller")
 
 
+def _with_controllable_target(stakes: Sized, pairs: Sized, limit: Decimal) -> DataFrame:
+    in_targets = lookup(stakes, pairs.distinct("target AS dst"), ["dst"], "semi")
+    controllable = summarize(in_targets, ["dst AS target"], in_share="sum(share)").where(f"in_share > {limit}")
+    return lookup(pairs, pairs.narrowed(controllable), ["target"], "semi")
+
+
+def _sift(stakes: Sized, pairs: Sized, limit: Decimal) -> tuple[Sized, DataFrame]:
+    """Return the stakes that can bear on a verdict, and the pairs whose verdict may be yes.
+
+    A company ``joins`` a group to any effect only if a majority of it is held, and it holds something or is a
+    target. A source ``leads`` others only if it has a majority of its own. Any other company's stakes never count.
+    """
+    of_stakes = stakes.df.selectExpr(
+        f"stack(2, dst, share, false, false, src, NULL, true, share > {limit}) AS (id, held, matters, has_majority)"
+    )
+    of_pairs = pairs.df.selectExpr("stack(2, source, true, false, target, false, true) AS (id, is_source, matters)")
+    roles = summarize(
+        of_stakes.unionByName(of_pairs, allowMissingColumns=True),
+        ["id"],
+        joins=f"(sum(held) > {limit} AND any(matters)) IS TRUE",
+        leads="(any(is_source) AND any(has_majority)) IS TRUE",
+    )
+    roles = save(roles.where("joins OR leads"), stakes, flags=["joins", "leads"])
+    joining, leading = roles.only("joins"), roles.only("leads")
+
+    def between_roles() -> DataFrame:
+        in_joining = stakes.narrowed(lookup(stakes, joining.select("id AS dst"), ["dst"], "semi"))
+        return lookup(in_joining, roles.select("id AS src"), ["src"], "semi")
+
+    of_leading = pairs.narrowed(lookup(pairs, leading.select("id AS source"), ["source"], "semi"))
+    return save_alone(between_roles, stakes), lookup(of_leading, joining.select("id AS target"), ["target"], "semi")
+
+
 def _controllers(stakes: Sized, companies: DataFrame) -> Sized:
     """Find the groups that contain each company, its own included.
 

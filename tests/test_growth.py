@@ -100,3 +100,32 @@ def test_group_that_is_under_way_goes_on_within_the_ancestry(spark, monkeypatch)
 def test_company_asked_about_itself_has_what_its_group_holds_in_it(spark):
     stakes = data.lots(spark, "1,2,0.6 2,3,0.6 3,1,0.25 4,1,0.3")
     assert rows_of(control.controls(stakes, 1, 1)) == {(1, 1, True, Decimal("0.25"))}
+
+
+@pytest.mark.parametrize(
+    ("session", "count", "threshold"), [("spark", 200, "0.5"), ("spark", 50, "0.6"), ("shuffling_spark", 5, "0.5")]
+)
+def test_sifted_graph_gives_the_verdicts_of_the_definition(request, monkeypatch, session, count, threshold):
+    monkeypatch.setattr(control, "SIFT_FROM_STAKES", 0)
+    spark, lots, verdicts = request.getfixturevalue(session), [], {(None, 1, None), (-7, -7, True), (-7, 1, False)}
+    for number in range(count):
+        rng, shift = random.Random(number), 100 * number
+        graph, _ = data.random_graph(rng)
+        lots += [(src + shift, dst + shift, share) for (src, dst), share in graph.items()]
+        companies = sorted({0, *(company for pair in graph for company in pair)})
+        for source, target in zip(rng.choices(companies, k=4), rng.choices(companies, k=4)):
+            group = brute_force.group(graph, source, Decimal(threshold))
+            verdicts.add((source + shift, target + shift, target in group))
+    asked = data.pairs(spark, *(verdict[:2] for verdict in verdicts))
+    assert rows_of(control.control_pairs(data.table(spark, lots, "holdings"), asked, threshold)) == verdicts
+
+
+def test_many_questions_keep_no_positions_that_cannot_affect_a_verdict(spark, step_rows):
+    # Five companies in a chain control a fund, whose 100,000 stakes are minorities or majorities that lead nowhere.
+    of_fund = spark.range(100, 100_100).selectExpr("5L AS src", "id AS dst", as_share("0.3 + id % 2 * 0.3"))
+    stakes = save(data.lots(spark, "0,1,0.6 1,2,0.6 2,3,0.6 3,4,0.6 4,5,0.6").union(of_fund))
+    asked = [(source, target) for source in range(5) for target in range(100, 300)]
+    step_rows.clear()
+    verdicts = control.control_pairs(stakes, data.pairs(spark, *asked))
+    assert rows_of(verdicts) == {(source, target, target % 2 == 1) for source, target in asked}
+    assert sum(step_rows) <= 3 * len(asked)
