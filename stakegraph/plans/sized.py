@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.plans.workspace import StepFolder, checkpoint_folder, scratch
@@ -149,6 +149,12 @@ def concatenated(parts: Sequence[Sized]) -> Sized:
     return _in_few_tasks(Sized(union_all(frames), rows, max(part.widest_row for part in parts), total_bytes))
 
 
+def row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for a row's size in memory: eight bytes a field, and whatever does not fit into those."""
+    extras = (_extra_bytes(f"{prefix}`{column.name.replace('`', '``')}`", column.dataType) for column in schema)
+    return " + ".join([f"{8 * (len(schema) + 1)}L", *filter(None, extras)])
+
+
 class Pile:
     """Gathers the output of a loop's steps while keeping the plan small, however long the loop runs."""
 
@@ -193,27 +199,24 @@ def _in_few_tasks(table: Sized) -> Sized:
 
 
 def _measures(df: DataFrame, flags: Sequence[str], totals: Mapping[str, str]) -> list[str]:
-    row_bytes = _row_bytes(df.schema)
+    width = row_bytes(df.schema)
     return [
         "count(*) AS row_count",
-        f"nvl(max({row_bytes}), 0) AS widest_row",
-        f"nvl(sum({row_bytes}), 0) AS total_bytes",
+        f"nvl(max({width}), 0) AS widest_row",
+        f"nvl(sum({width}), 0) AS total_bytes",
         *(f"count_if({flag}) AS {flag}" for flag in flags),
         *(f"{aggregate} AS {name}" for name, aggregate in totals.items()),
     ]
 
 
-def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    """SQL for a row's size in memory: eight bytes a field, and whatever does not fit into those."""
-    extras = (_extra_bytes(f"{prefix}`{column.name}`", column.dataType) for column in schema)
-    return " + ".join([f"{8 * (len(schema) + 1)}L", *filter(None, extras)])
-
-
 def _extra_bytes(value: str, kind: DataType) -> str | None:
     if isinstance(kind, (StringType, BinaryType)):
         return f"nvl(octet_length({value}), 0)"
     if isinstance(kind, StructType):
-        return _row_bytes(kind, f"{value}.")
+        return row_bytes(kind, f"{value}.")
+    if isinstance(kind, MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        return " + ".join(_extra_bytes(f"{side}({value})", ArrayType(element)) for side, element in sides.items())
     if not isinstance(kind, ArrayType):
         return None
     if each := _extra_bytes("element", kind.elementType):

@@ -113,7 +113,13 @@ def test_wide_rows_count_against_the_broadcast_limit(spark, capsys):
 
 @pytest.mark.parametrize(
     ("value", "least"),
-    [("sequence(1L, 1000L)", 8000), ("array_repeat(repeat('x', 100), 10)", 1000), ("struct(sequence(1, 50))", 400)],
+    [
+        ("sequence(1L, 1000L)", 8000),
+        ("array_repeat(repeat('x', 100), 10)", 1000),
+        ("struct(sequence(1, 50))", 400),
+        ("named_struct('odd`.name', repeat('x', 1000))", 1000),
+        ("map(repeat('k', 400), array(repeat('v', 600)))", 1000),
+    ],
 )
 def test_nested_values_count_with_their_content(spark, value, least):
     measured = measure(spark.range(3).selectExpr(f"if(id > 0, {value}, NULL) AS nested"))
