@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.llm.corpus import whole_text
 from stakegraph.plans.joins import HOT_KEY_LIMIT, shuffle_partitions
 from stakegraph.plans.shipping import ship_package
-from stakegraph.plans.sized import save
+from stakegraph.plans.sized import row_bytes, save
 from stakegraph.plans.windows import OrderedGroups
 from stakegraph.sources.files import literal_path
 
-# What a row is assumed to take in memory beside its text.
+# What a row is assumed to take in memory beside its values.
 ROW_OVERHEAD = 100
 # A small corpus gets this many buckets all the same, so that it is shuffled in parallel.
 MIN_BUCKETS = 64
@@ -43,15 +42,17 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0, bucket
     shuffle, and the buckets laid end to end are cut into shards whose row counts differ by one at most.
 
     Every row gets a place of its own, whether it has nulls, no text or repeats; with fewer rows than shards
-    the last shards are empty. The places depend on ids, texts and the seed alone, unless the repeats of one id
-    and text would fill half a bucket: those are scattered by their place in the input.
+    the last shards are empty. Every column counts towards a bucket's size, so wide rows make more buckets. The
+    places depend on the rows and the seed alone, unless the repeats of one id and text would fill half a bucket:
+    those are scattered by their place in the input.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
     ship_package(documents.sparkSession)
-    records = documents.drop("shard", "slot").select(
+    documents = documents.drop("shard", "slot")
+    records = documents.select(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-        (F.octet_length(whole_text()) + ROW_OVERHEAD).alias("size"),
+        (F.expr(row_bytes(documents.schema)) + ROW_OVERHEAD).alias("size"),
         F.struct("*").alias("record"),
     )
     records, draws, total_bytes = _split_crowded_draws(records, bucket_bytes // 2)

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from stakegraph.llm import queries
@@ -72,6 +73,15 @@ def test_tasks_stay_small_however_many_buckets_there_are(spark):
     assert max(loads.values()) < 1.25 * TASK_BUCKETS * bucket_rows
 
 
+@pytest.mark.parametrize("wide", ["repeat('x', 8000)", "sequence(1L, 1000L)", "map('html', repeat('x', 8000))"])
+def test_wide_column_beside_the_text_counts_towards_a_bucket(spark, wide):
+    bucket_rows = 50
+    table = spark.range(100 * bucket_rows).selectExpr("id AS doc_id", "'short' AS text", f"{wide} AS size")
+    shuffled = shuffle_into_shards(table, 3, bucket_bytes=bucket_rows * 8000)
+    loads = Counter(shuffled.select(F.spark_partition_id()).collect())
+    assert loads.total() == 100 * bucket_rows and max(loads.values()) < 1.25 * TASK_BUCKETS * bucket_rows
+
+
 def test_fewer_rows_than_shards(spark):
     shuffled = shuffle_into_shards(samples.documents(spark, [(1, "a"), (2, "b")]), 4)
     assert sorted((row.shard, row.slot) for row in shuffled.collect()) == [(0, 0), (1, 0)]
