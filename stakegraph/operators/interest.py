@@ -7,6 +7,8 @@ returning to the owner.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,19 @@ from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.stakes import company_set, stake_ends
 from stakegraph.operators.walks import walk_totals
 from stakegraph.plans.joins import fan_out, lookup
-from stakegraph.plans.sized import Rows, Sized, save, saved
+from stakegraph.plans.sized import Rows, Sized, save, save_alone, saved
 
 # Interests that are reported are right to within this fraction, and scores to within the second.
 INTEREST_TOLERANCE = 0.008
 INFLUENCE_TOLERANCE = 0.0008
 # Keeps the walks in a ring that wholly owns itself from adding up to infinity.
 LEAK = 1e-13
+# A stake is slight if it can bring no more than this part of a reportable interest, and so many make a hub.
+SLIGHT_PART = 1 / 16
+HUB_STAKES = 8
+# An owner with more stakes in hubs, or more weight there, walks alone. That bounds the cost and error of sharing.
+MOST_SHARED_STAKES = 32
+MOST_SHARED_WEIGHT = 0.1
 
 
 def look_through_ownership(stakes: Rows, owners: DataFrame, min_interest: float = 0.05) -> DataFrame:
@@ -45,13 +53,17 @@ def holder_influence(stakes: Rows, damping: float = 0.85) -> DataFrame:
     end there and the totals are scaled to sum to one.
     """
     stakes = saved(stakes)
+    visits = save_alone(partial(_visits_upwards, stakes, damping), stakes, overall="coalesce(sum(amount), 1)")
+    return visits.df.selectExpr("company AS id", f"amount / {visits.totals['overall']!r}D AS score")
+
+
+def _visits_upwards(stakes: Sized, damping: float) -> DataFrame:
     shares, held = _shares_and_totals(stakes)
     upwards = lookup(shares, held, ["dst"]).selectExpr(
         "dst AS src", "src AS dst", f"{damping!r}D * share / held AS weight", f"{INFLUENCE_TOLERANCE:e} AS floor"
     )
     everyone = stake_ends(stakes.df).selectExpr("0 AS origin", "id AS company", "1D AS amount").distinct()
-    visits = save(walk_totals(save(upwards), everyone), stakes, overall="coalesce(sum(amount), 1)")
-    return visits.df.selectExpr("company AS id", f"amount / {visits.totals['overall']!r}D AS score")
+    return walk_totals(save(upwards), everyone)
 
 
 def _shares_and_totals(stakes: Sized) -> tuple[Sized, Sized]:
@@ -65,23 +77,51 @@ def _interests(stakes: Sized, owners: DataFrame, smallest: float) -> DataFrame:
 
     Walks that do return to the owner multiply all its totals by its total at home, which divides out. The walks
     skip the companies with a sole holder, which get their part of an interest only once that is known to be large.
-    Many small holders are therefore never carried through a tree of subsidiaries.
+
+    The many slight holders of a hub share one walk from there. Slight stakes, however many, add no more to an
+    interest than the highest of their ceilings, so that walk is only consulted where an owner's other stakes
+    come close to ``smallest``. Small holders are therefore not carried through the subsidiaries of a hub.
     """
-    enough = f"{smallest * (1 - INTEREST_TOLERANCE):e}"
-    links = _weighted_links(stakes, INTEREST_TOLERANCE * smallest)
-    followed = save(lookup(owners, links.where(f"ceiling >= {enough}").distinct("src AS id"), ["id"], "semi"), stakes)
-    folded, core = _fold_sole_holdings(links, followed)
-    totals = walk_totals(core, followed.df.selectExpr("id AS origin", "id AS company", "1D AS amount"))
-    large = save(totals.where(f"amount >= {enough}"), stakes)
-    at_home = large.where("origin = company").select("origin", "amount AS at_home")
-    in_core = lookup(large, at_home, ["origin"]).selectExpr(
-        "origin AS owner", "company", "least(amount / at_home, 1) AS interest"
-    )
-    in_core = save(in_core.where(f"interest >= {enough}"), large)
-    below = fan_out(in_core, folded.where(f"factor >= {enough}").select("top AS company", "id", "factor"), ["company"])
+    enough = smallest * (1 - INTEREST_TOLERANCE)
+    links = _weighted_links(stakes, INTEREST_TOLERANCE * smallest / (1 + MOST_SHARED_WEIGHT))
+    followed = save(lookup(owners, links.where(f"ceiling >= {enough:e}").distinct("src AS id"), ["id"], "semi"), stakes)
+    shared = save_alone(partial(_slight_stakes_in_hubs, links, followed, SLIGHT_PART * enough), links)
+    starts = followed.df.selectExpr("id", "true AS owns").union(shared.df.selectExpr("dst", "false"))
+    origins = save(summarize(starts, ["id"], is_owner="any(owns)", is_hub="any(NOT owns)"), followed)
+    unshared = links.narrowed(lookup(links, shared.select("src", "dst"), ["src", "dst"], "anti"))
+    folded, core = _fold_sole_holdings(unshared, origins)
+    in_core = save_alone(partial(_core_interests, core, origins, shared, enough), stakes)
+    large_parts = folded.where(f"factor >= {enough:e}").select("top AS company", "id", "factor")
+    below = fan_out(in_core, large_parts, ["company"])
     return in_core.df.where("owner <> company").union(below.selectExpr("owner", "id", "interest * factor"))
 
 
+def _slight_stakes_in_hubs(links: Sized, owners: Sized, ceiling: float) -> DataFrame:
+    """Choose the stakes whose walks are shared. Nobody owns their holders, so no other walk passes through them."""
+    slight = links.where(f"NOT holder_owned AND ceiling <= {ceiling:e}").select("src", "dst", "weight")
+    slight = save(lookup(slight, owners.select("id AS src"), ["src"], "semi"), links)
+    hubs = slight.summarize(["dst"], is_hub=f"count(*) >= {HUB_STAKES}").where("is_hub")
+    in_hubs = slight.narrowed(lookup(slight, hubs, ["dst"], "semi"))
+    are_few = f"count(*) <= {MOST_SHARED_STAKES} AND sum(weight) <= {MOST_SHARED_WEIGHT}"
+    return lookup(in_hubs, in_hubs.summarize(["src"], are_few=are_few).where("are_few"), ["src"], "semi")
+
+
+def _core_interests(core: Sized, origins: Sized, shared: Sized, enough: float) -> DataFrame:
+    """Walk from owners and hubs, and add what an owner's ``shared`` stakes bring wherever that may be ``enough``."""
+    close = f"{(1 - SLIGHT_PART) * enough:e}"
+    totals = walk_totals(core, origins.df.selectExpr("id AS origin", "id AS company", "1D AS amount"))
+    totals = lookup(totals, origins.select("id AS origin", "is_owner", "is_hub"), ["origin"])
+    reached = save(totals.where(f"is_hub OR amount >= {close}"), core, flags=["is_hub"])
+    large = reached.where(f"is_owner AND amount >= {close}")
+    at_home = large.where("origin = company").select("origin", "amount AS at_home")
+    own = lookup(large, at_home, ["origin"]).selectExpr("origin AS owner", "company", "amount / at_home AS interest")
+    entries = shared.select("src AS owner", "dst AS origin", "weight")
+    asked = fan_out(large.select("origin AS owner", "company"), entries, ["owner"])
+    through_hubs = lookup(asked, reached.only("is_hub"), ["origin", "company"])
+    parts = own.union(through_hubs.selectExpr("owner", "company", "weight * amount"))
+    return summarize(parts, ["owner", "company"], interest="least(sum(interest), 1)").where(f"interest >= {enough:e}")
+
+
 def _fold_sole_holdings(links: Sized, owners: Sized) -> tuple[Sized, Sized]:
     """Fold each company that the owners can only reach through one holder, and that is no owner itself.
 

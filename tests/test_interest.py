@@ -27,3 +27,32 @@ def test_tight_rings_are_summed_in_full(spark):
     found = interest.look_through_ownership(consolidate_stakes(data.lots(spark, RINGS)), data.ids(spark, *owners))
     assert {(row.owner, row.company): row.interest for row in found.collect()} == pytest.approx(exact, rel=0.01)
     assert exact[1, 3] == pytest.approx(1)
+
+
+def joint_ventures(holders):
+    """Two hubs share as many companies as they have small holders, each of whom has a majority elsewhere."""
+    held = (f"{-n},1,0.001 {-n},2,0.001 {-n},{5000 + n},0.6" for n in range(1, holders + 1))
+    return " ".join([*held, *(f"1,{company},0.3 2,{company},0.3" for company in range(10, 10 + holders))])
+
+
+def test_small_holders_are_not_carried_through_joint_ventures(spark, step_rows):
+    found = interest.beneficial_owners(consolidate_stakes(data.lots(spark, joint_ventures(500))))
+    assert data.rows_of(found.selectExpr("company", "owner", "round(interest, 6)")) == {
+        (5000 + number, -number, 0.6) for number in range(1, 501)
+    }
+    assert max(step_rows) <= 2500
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_shared_walks_count_in_full_towards_a_large_interest(request, session):
+    spark = request.getfixturevalue(session)
+    # Owner -1 passes a quarter of 10 and its subsidiary only through both hubs, -2 stays short of it, and -3 is no
+    # slight holder. Hub 1 is asked about itself and lies on a ring, and owner -4 is owned.
+    text = f"""{joint_ventures(20)} -1,1,0.011 -1,2,0.014 -1,10,0.246 10,7,1 -2,11,0.24 -3,1,0.5 -3,12,0.15
+        13,1,0.2 2,-4,0.5 -4,14,0.3"""
+    owners = (1, *range(-20, 0))
+    exact = brute_force.interests(brute_force.stakes_of(data.parse_lots(text)), owners)
+    found = interest.look_through_ownership(consolidate_stakes(data.lots(spark, text)), data.ids(spark, *owners), 0.25)
+    large = {pair: value for pair, value in exact.items() if value >= 0.25}
+    assert {(row.owner, row.company): row.interest for row in found.collect()} == pytest.approx(large, rel=0.008)
+    assert (-1, 7) in large and (-2, 11) not in large
