@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.operators.stakes import merge_stakes
 from stakegraph.plans.joins import can_broadcast, lookup
-from stakegraph.plans.sized import Pile, Sized, save
+from stakegraph.plans.sized import Pile, Sized, save, save_alone
 from stakegraph.plans.workspace import scratch
 
 # One broadcast serves any number of lookups, so a small table is climbed this many times in each step.
@@ -66,9 +67,14 @@ def totals_below(parents: Sized, stakes: Sized) -> Sized:
 
     Each step doubles the number of generations that a company's totals cover.
     """
+    parents, stakes = parents.borrowed(), stakes.borrowed()
     while parents.rows and stakes.rows:
+        superseded = stakes, parents
         passed_up = lookup(stakes, parents.select("id AS src", "parent"), ["src"]).select("parent", "dst", "share")
         stakes, parents = save(merge_stakes(stakes.df.union(passed_up)), stakes), _grandparents(parents)
+        for step in superseded:
+            step.discard()
+    parents.discard()
     return stakes
 
 
@@ -83,11 +89,15 @@ def cycle_members(parents: Sized) -> DataFrame:
     Each step keeps the rows that something still points to and doubles their pointers. Once none drops
     out, the pointers are a permutation.
     """
-    others = [column for column in parents.df.columns if column != "parent"]
-    previous_rows = None
-    while parents.rows != previous_rows:
-        pointed_to = parents.narrowed(parents.df.selectExpr("parent AS id").distinct())
-        ahead = parents.select("id AS parent", "parent AS next_parent")
-        doubled = lookup(lookup(parents, pointed_to, ["id"], "semi"), ahead, ["parent"])
-        previous_rows, parents = parents.rows, save(doubled.selectExpr(*others, "next_parent AS parent"), parents)
-    return parents.df.select(*others)
+    parents = parents.borrowed()
+    while True:
+        previous, parents = parents, save_alone(partial(_pointed_to_and_doubled, parents), parents)
+        previous.discard()
+        if parents.rows == previous.rows:
+            return parents.df.drop("parent")
+
+
+def _pointed_to_and_doubled(parents: Sized) -> DataFrame:
+    pointed_to = parents.narrowed(lookup(parents, parents.distinct("parent AS id"), ["id"], "semi"))
+    doubled = lookup(pointed_to, parents.select("id AS parent", "parent AS next_parent"), ["parent"])
+    return doubled.selectExpr(*parents.df.drop("parent").columns, "next_parent AS parent")

@@ -16,8 +16,9 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.operators.sites import UNASSIGNED
 from stakegraph.operators.stakes import triplets
 from stakegraph.plans.joins import lookup
-from stakegraph.plans.sized import Rows, Sized, save, saved
+from stakegraph.plans.sized import Rows, Sized, save, save_alone, saved
 from stakegraph.plans.windows import row_numbers
+from stakegraph.plans.workspace import scratch
 
 # How much less a roster pulls on a company for each further member that is still elsewhere.
 PULL_PER_STRAY = 0.25
@@ -37,29 +38,40 @@ def reassign_sites(stakes: Rows, companies: DataFrame, sites: DataFrame, slack:
     names = sorted(row.site for row in sites.select("site").distinct().collect()) or [UNASSIGNED]
     named = companies.select("id", "site").union(stakes.df.selectExpr("explode(array(src, dst)) AS id", "NULL AS site"))
     homes = save(summarize(named, ["id"], site="max(site)"), stakes)
-    even_share = math.ceil(homes.rows / len(names))
+    with scratch() as keep:
+        placed, boundary = _place(stakes, homes, names, slack)
+        keep(placed.folder, boundary.folder)
+
+    compared = lookup(placed, homes.select("id", "site AS current_site"), ["id"])
+    return lookup(compared, boundary, ["id"], "left").selectExpr(
+        "id", "site", "current_site", "site IS DISTINCT FROM current_site AS moved", "boundary IS NOT NULL AS boundary"
+    )
+
 
+def _place(stakes: Sized, homes: Sized, names: list[str], slack: float) -> tuple[Sized, Sized]:
+    """Return the best placement found and its boundary. A turn frees its tables before the next begins."""
+    even_share = math.ceil(homes.rows / len(names))
     rosters = _rosters(stakes, even_share)
     attached = lookup(homes, rosters.summarize(["id"], looseness="-count(*)"), ["id"], "left")
     placed = _fill_evenly(save(attached.fillna(0, ["looseness"]), homes), names, even_share)
     boundary = _boundary(stakes, placed)
     for turn in count():
-        moved = _move_to_rosters(placed, rosters, names, math.floor(even_share * (1 + slack)), turn)
+        with scratch() as keep:
+            moved = _move_to_rosters(placed, rosters, names, math.floor(even_share * (1 + slack)), turn)
+            keep(moved.folder)
         if (after := _boundary(stakes, moved)).rows >= boundary.rows:
-            break
+            return placed, boundary
         placed.discard()
         boundary.discard()
         placed, boundary = moved, after
 
-    compared = lookup(placed, homes.select("id", "site AS current_site"), ["id"])
-    return lookup(compared, boundary, ["id"], "left").selectExpr(
-        "id", "site", "current_site", "site IS DISTINCT FROM current_site AS moved", "boundary IS NOT NULL AS boundary"
-    )
-
 
 def _boundary(stakes: Sized, placed: Sized) -> Sized:
-    crossing = triplets(stakes, placed).where("src_site <> dst_site")
-    return save(crossing.selectExpr("dst AS id", "true AS boundary").distinct(), placed)
+    def held_from_elsewhere() -> DataFrame:
+        crossing = triplets(stakes, placed).where("src_site <> dst_site")
+        return crossing.selectExpr("dst AS id", "true AS boundary").distinct()
+
+    return save_alone(held_from_elsewhere, placed)
 
 
 def _rosters(stakes: Sized, site_size: int) -> Sized:

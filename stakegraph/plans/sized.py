@@ -60,6 +60,10 @@ class Sized:
         """Give these bounds to ``df``, which has at most one row of like width per row here."""
         return replace(self, df=df, folder=None, checkpoint=None)
 
+    def borrowed(self) -> Sized:
+        """Return a view to start a loop from, which can then discard each state without harming its caller's table."""
+        return self.narrowed(self.df)
+
     def reshaped(self, *expressions: str) -> Sized:
         """Like ``select``, but the result takes over the right to discard the table."""
         return replace(self.select(*expressions), folder=self.folder)
@@ -141,7 +145,7 @@ def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
 def concatenated(parts: Sequence[Sized]) -> Sized:
     """Return a view of the rows of several tables."""
     if len(parts) == 1:
-        return parts[0].narrowed(parts[0].df)
+        return parts[0].borrowed()
     frames = [part.df for part in parts if part.checkpoint is None]
     if checkpoints := [part.checkpoint for part in parts if part.checkpoint is not None]:
         frames.append(_read_checkpoints(checkpoints))
