@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakegraph.llm.checksums import crc32_of_joined, crc32_of_ranges
 from stakegraph.llm.corpus import (
     KEY,
     PORTION_BYTES,
@@ -115,18 +116,17 @@ def _bucket_counts(corpus: DataFrame, target: DataFrame, buckets: int) -> np.nda
 def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the CRC-32 of all words and word pairs, in several lots, each with the number that every text has in it.
 
-    A pair's checksum goes on from that of its first word, so no pair is ever spelled out.
+    A pair's checksum follows from those of its words, so no word or pair is ever spelled out.
     """
     plain = Texts(np.frombuffer(texts.data.tobytes().translate(WORD_BYTES), np.uint8), texts.offsets)
     last_checksum, last_owner = np.zeros(1, np.uint32), np.full(1, -1)
     for piece, in_word in plain.pieces(plain.data != ord(" "), PORTION_BYTES):
-        spaced, spans = piece.words(in_word)
-        if not (words := spaced.data.tobytes().split()):
+        if not (spans := piece.runs(in_word)):
             continue
-        singles = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+        singles = crc32_of_ranges(piece.data, spans.starts, spans.ends)
         before = np.concatenate([last_checksum, singles[:-1]])
         with_space = (before >> 8) ^ SPACE_STEP[before & 0xFF]
-        pairs = np.fromiter(map(zlib.crc32, words, with_space.tolist()), np.uint32, len(words))
+        pairs = crc32_of_joined(with_space, singles, spans.lengths)
         in_one_text = spans.owners == np.concatenate([last_owner, spans.owners[:-1]])
         yield singles, spans.counts
         yield pairs[in_one_text], sums(in_one_text, spans.offsets)
