@@ -65,14 +65,14 @@ def circular_ownership(stakes: Rows) -> DataFrame:
     A circle is a strongly connected component of two or more companies, named by its smallest id.
     """
     stakes = saved(stakes)
-    members = save(_strong_components(stakes.select("src", "dst")), stakes)
+    members = save(strong_components(stakes.select("src", "dst")), stakes)
     inside = triplets(stakes, members).where("src_pivot = dst_pivot")
     held = summarize(inside, ["dst AS id", "dst_pivot AS pivot"], inside_share=total("share"))
     circles = members.summarize(["pivot"], circle="min(id)", circle_size="count(*)")
     return lookup(held, circles, ["pivot"]).select("id", "circle", "circle_size", "inside_share")
 
 
-def _strong_components(links: Sized) -> DataFrame:
+def strong_components(links: Sized) -> DataFrame:
     """Return ``id`` and ``pivot``, a member of its component, for at least every company on a cycle.
 
     Each company learns the first-ranked company above it and below it. If they are the same, it is in

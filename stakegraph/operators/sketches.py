@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import SMALLEST_SHARE, USABLE_LOT, as_share, billionths
+from stakegraph.operators.connectivity import strong_components
 from stakegraph.operators.sites import counted_rows, usable_rows
-from stakegraph.plans.frontier import Search
+from stakegraph.operators.stakes import triplets
+from stakegraph.plans.joins import lookup
 from stakegraph.plans.ledger import Ledger
-from stakegraph.plans.sized import Rows, Sized, save, saved
+from stakegraph.plans.sized import Pile, Rows, Sized, save, save_alone, saved
 
 # Sketch sizes as powers of two. They give standard errors of 0.8% and 4.4%.
 DISTINCT_COUNT_BITS = 14
@@ -68,41 +73,71 @@ def hub_companies(lots: DataFrame, min_fraction: float = 0.001) -> DataFrame:
 def downstream_reach(stakes: Rows) -> DataFrame:
     """Estimate how many other companies each holder reaches along stakes of any size.
 
-    Each holder keeps a theta sketch of what it reaches and passes it to its own holders whenever it has
-    grown. The sketch is exact up to 512 companies, and its estimate moves with every change, so the loop
-    ends exactly when all sketches are complete.
+    Each holder gets a theta sketch of what it reaches, which is exact up to 512 companies. Sketches are far wider
+    than stakes, so the order of the work is settled on the stakes alone. The companies of a circle all reach the
+    same ones and act as one holder. What is left has layers, and going up through them, every sketch is built once
+    and passes once along each stake in its company.
     """
-    sketches = _Sketches(saved(stakes)).run().latest()
-    return sketches.selectExpr("company AS id", "greatest(theta_sketch_estimate(sketch) - 1, 1) AS reach")
-
-
-class _Sketches(Search):
-    """A sketch may grow in every step, so the versions that later ones contain are dropped from time to time."""
-
-    carry = ("sketch",)
-    UNION = f"theta_union_agg(sketch, {REACH_BITS})"
-    VERSIONS_PER_HOLDER = 2
-
-    def __init__(self, stakes: Sized) -> None:
-        direct = stakes.df.selectExpr("src AS company", "explode(array(src, dst)) AS reached")
-        start = summarize(direct, ["company"], sketch=f"theta_sketch_agg(reached, {REACH_BITS})", fresh="true")
-        super().__init__(start, stakes.select("dst AS src", "src AS dst"), ())
-        self._holders = self.state.rows
-
-    def latest(self) -> DataFrame:
-        return summarize(self.state.whole.df, ["company"], sketch=self.UNION, fresh="false")
-
-    def step(self) -> None:
-        superseded = self.state
-        if superseded.rows > self.VERSIONS_PER_HOLDER * self._holders:
-            self.state = Ledger(save(self.latest()))
-        super().step()
-        if superseded is not self.state:
-            superseded.discard()
-
-    def advance(self, known: DataFrame, joined: DataFrame) -> DataFrame:
-        news = joined.selectExpr("dst AS company", "sketch", "false AS is_known")
-        both = news.union(known.selectExpr("company", "sketch", "true"))
-        merged = summarize(both, ["company"], sketch=self.UNION, old=f"{self.UNION} FILTER (WHERE is_known)")
-        grown = merged.where("theta_sketch_estimate(sketch) <> theta_sketch_estimate(old)")
-        return grown.selectExpr("company", "sketch", "true AS fresh")
+    stakes = saved(stakes)
+    return save_alone(partial(_reach_of_holders, stakes.select("src", "dst")), stakes).df
+
+
+def _reach_of_holders(stakes: Sized) -> DataFrame:
+    holders = save(stakes.distinct("src AS dst").df, stakes)
+    onward = save(lookup(stakes, holders, ["dst"], "semi"), stakes).select("src", "dst")
+    circles = save_alone(lambda: strong_components(onward).where("id <> pivot"), onward)
+    merged = triplets(onward, circles).selectExpr("nvl(src_pivot, src) AS src", "nvl(dst_pivot, dst) AS dst")
+    layers = _layers(save(merged.where("src <> dst"), onward))
+    held = lookup(stakes, circles.select("id AS src", "pivot"), ["src"], "left")
+    direct = held.selectExpr("nvl(pivot, src) AS company", "explode(array(src, dst)) AS reached")
+    reaches = _complete_sketches(_direct_sketches(direct, layers), layers).select("company AS pivot", "reach")
+    return lookup(circles, reaches, ["pivot"]).select("id", "reach").union(reaches.df)
+
+
+def _layers(links: Sized) -> list[Sized]:
+    """Split links without a cycle by their holder's *depth*, the length of the longest path that leads to it."""
+    layers = []
+    while links.rows:
+        marked = lookup(links, links.distinct("dst AS src", "true AS held"), ["src"], "left")
+        marked = marked.selectExpr("src", "dst", "held IS NULL AS on_top", "held IS NOT NULL AS deeper")
+        step = save(marked, links, flags=["on_top", "deeper"])
+        layers.append(step.only("on_top").select("src", "dst"))
+        links = step.only("deeper").select("src", "dst")
+    return layers
+
+
+def _direct_sketches(direct: DataFrame, layers: list[Sized]) -> Sized:
+    """Sketch what each company has ``reached`` by itself, beside its ``depth`` and those of its holders."""
+    facts = Pile()
+    for depth, layer in enumerate(layers):
+        facts.add(layer.df.selectExpr("dst AS company", "bigint(NULL) AS reached", f"{depth} AS holder_depth"))
+    direct = direct.selectExpr("*", "int(NULL) AS holder_depth")
+    sketches = summarize(
+        direct.union(facts.all()) if layers else direct,
+        ["company"],
+        sketch=f"theta_sketch_agg(reached, {REACH_BITS})",
+        holder_depths="collect_set(holder_depth)",
+        depth="nvl(max(holder_depth) + 1, 0)",
+    )
+    return save(sketches)
+
+
+def _complete_sketches(direct: Sized, layers: list[Sized]) -> Sized:
+    """Give each ``company`` its ``reach``, deepest first. A layer shuffles only the sketches of its own holdings."""
+
+    def own(depth: int) -> DataFrame:
+        return direct.df.where(f"depth = {depth}").drop("depth")
+
+    def estimated(sketches: DataFrame) -> Sized:
+        reach = "greatest(theta_sketch_estimate(sketch) - 1, 1) AS reach"
+        still_needed = "if(size(holder_depths) > 0, sketch, NULL) AS sketch"
+        return save(sketches.selectExpr("company", reach, still_needed, "holder_depths"))
+
+    complete = Ledger(estimated(own(len(layers))))
+    union = {"sketch": f"theta_union_agg(sketch, {REACH_BITS})", "holder_depths": "max(holder_depths)"}
+    for depth, layer in reversed(list(enumerate(layers))):
+        below = complete.whole.where(f"array_contains(holder_depths, {depth})").select("company AS dst", "sketch")
+        passed_up = lookup(layer, replace(below, rows=min(below.rows, layer.rows)), ["dst"])
+        parts = own(depth).union(passed_up.selectExpr("src", "sketch", "NULL"))
+        complete.append(estimated(summarize(parts, ["company"], **union)))
+    return complete.whole

@@ -42,3 +42,16 @@ def step_rows(monkeypatch):
     counts, measured = [], sized._sized
     monkeypatch.setattr(sized, "_sized", lambda df, totals: counts.append(totals["row_count"]) or measured(df, totals))
     return counts
+
+
+@pytest.fixture
+def saved_steps(monkeypatch):
+    """The columns and row count of each step that is saved during the test."""
+    steps, measured = [], sized._sized
+
+    def recorded(df, totals):
+        steps.append((set(df.columns), totals["row_count"]))
+        return measured(df, totals)
+
+    monkeypatch.setattr(sized, "_sized", recorded)
+    return steps
