@@ -9,20 +9,22 @@ from __future__ import annotations
 import math
 from itertools import accumulate, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.operators.sites import UNASSIGNED
-from stakegraph.operators.stakes import triplets
-from stakegraph.plans.joins import lookup
-from stakegraph.plans.sized import Rows, Sized, save, save_alone, saved
+from stakegraph.plans.joins import HotKeys, Links, lookup
+from stakegraph.plans.sized import Rows, Sized, concatenated, save, saved, union_all
 from stakegraph.plans.windows import row_numbers
 from stakegraph.plans.workspace import scratch
 
 # How much less a roster pulls on a company for each further member that is still elsewhere.
 PULL_PER_STRAY = 0.25
 SMALLEST_GAIN = 0.01
+# Looseness in a fixed number of steps. It only decides which claims have to be sorted, not which are granted.
+FIRMEST_GRADE = -512
+GRADE = f"greatest(floor(64 * looseness), {FIRMEST_GRADE})"
 
 
 def reassign_sites(stakes: Rows, companies: DataFrame, sites: DataFrame, slack: float = 0.05) -> DataFrame:
@@ -42,87 +44,137 @@ def reassign_sites(stakes: Rows, companies: DataFrame, sites: DataFrame, slack:
         placed, boundary = _place(stakes, homes, names, slack)
         keep(placed.folder, boundary.folder)
 
-    compared = lookup(placed, homes.select("id", "site AS current_site"), ["id"])
-    return lookup(compared, boundary, ["id"], "left").selectExpr(
+    compared = lookup(placed, homes.select("id", "site AS current_site"), ["id"], "inner", HotKeys.none)
+    return lookup(compared, boundary, ["id"], "left", HotKeys.none).selectExpr(
         "id", "site", "current_site", "site IS DISTINCT FROM current_site AS moved", "boundary IS NOT NULL AS boundary"
     )
 
 
 def _place(stakes: Sized, homes: Sized, names: list[str], slack: float) -> tuple[Sized, Sized]:
-    """Return the best placement found and its boundary. A turn frees its tables before the next begins."""
+    """Return the best placement found and its boundary. A turn frees its tables before the next begins.
+
+    Each company carries the list of its ``rosters``, so a turn joins nothing to them. One trip to the rosters and
+    back tells both which of them a placement has ``split`` and where each company wishes to go next.
+    """
     even_share = math.ceil(homes.rows / len(names))
-    rosters = _rosters(stakes, even_share)
-    attached = lookup(homes, rosters.summarize(["id"], looseness="-count(*)"), ["id"], "left")
-    placed = _fill_evenly(save(attached.fillna(0, ["looseness"]), homes), names, even_share)
-    boundary = _boundary(stakes, placed)
-    for turn in count():
-        with scratch() as keep:
-            moved = _move_to_rosters(placed, rosters, names, math.floor(even_share * (1 + slack)), turn)
-            keep(moved.folder)
-        if (after := _boundary(stakes, moved)).rows >= boundary.rows:
-            return placed, boundary
-        placed.discard()
-        boundary.discard()
-        placed, boundary = moved, after
-
-
-def _boundary(stakes: Sized, placed: Sized) -> Sized:
-    def held_from_elsewhere() -> DataFrame:
-        crossing = triplets(stakes, placed).where("src_site <> dst_site")
-        return crossing.selectExpr("dst AS id", "true AS boundary").distinct()
-
-    return save_alone(held_from_elsewhere, placed)
-
-
-def _rosters(stakes: Sized, site_size: int) -> Sized:
-    """One row per ``roster`` and member ``id``. A holder of more than a site can take splits its rosters anyway."""
-    giants = summarize(stakes.df, ["src"], giant=f"count(*) > {site_size}").where("giant")
-    flagged = lookup(stakes, save(giants, stakes), ["src"], "left")
-    sizes = summarize(flagged, ["dst"], size="count(*) + 1", giants="count(giant)")
-    savable = save(sizes.where("giants = 0").select("dst", "size"), stakes)
-    holders = lookup(stakes, savable, ["dst"]).selectExpr("dst AS roster", "src AS id", "size", "share")
-    return save(holders.union(savable.df.selectExpr("dst AS roster", "dst AS id", "size", "NULL AS share")))
+    giants = save(summarize(stakes.df, ["src AS id"], giant=f"count(*) > {even_share}").where("giant"), stakes)
+    members, beside_giants = _rosters(stakes, giants)
+    crowds = HotKeys.of(members, ["roster"])
+    lists = members.summarize(["id"], rosters="collect_list(roster)", looseness="-count(*)")
+    attached = lookup(homes.select("id", "site AS wish"), lists, ["id"], "left", HotKeys.none)
+    claims, united, smallest = save(attached.fillna(0, ["looseness"]), homes), None, math.inf
+    with Links(beside_giants, ["dst"]) as index:
+        for turn in count():
+            capacity = math.floor(even_share * (1 + slack)) if turn else even_share
+            with scratch() as keep:
+                placed = _fill_evenly(claims.select("id", "wish AS site", "rosters", "looseness"), names, capacity)
+                next_claims = save(_claims(placed.df, crowds, turn), placed, flags=["split"])
+                next_united = save(_united_with_giants(placed.select("id", "site"), giants, index), placed)
+                keep(next_claims.folder, next_united.folder)
+            # The boundary is this much larger than the fixed number of companies that giants hold.
+            if (size := next_claims.totals["split"] - next_united.rows) >= smallest:
+                break
+            for superseded in filter(None, (claims, united)):
+                superseded.discard()
+            claims, united, smallest = next_claims, next_united, size
+    apart = lookup(beside_giants.distinct("dst AS id"), united, ["id"], "anti", HotKeys.none)
+    boundary = claims.df.where("split").select("id").union(apart).selectExpr("id", "true AS boundary")
+    return save(claims.df.select("id", "site"), claims), save(boundary, claims)
+
+
+def _rosters(stakes: Sized, giants: Sized) -> tuple[Sized, Sized]:
+    """Return one row per ``roster`` and member ``id``, and apart from these the stakes in what ``giants`` hold.
+
+    A giant holds more companies than a site can take and so splits its rosters anyway. They pull nobody.
+    """
+    flagged = lookup(stakes, giants.select("id AS src", "giant"), ["src"], "left")
+    held = save(summarize(flagged, ["dst"], pulls="count(giant) = 0"), stakes, flags=["pulls"])
+    marked = lookup(stakes.select("src", "dst"), held, ["dst"]).selectExpr("*", "NOT pulls AS has_giant")
+    marked = save(marked, stakes, flags=["pulls", "has_giant"])
+    holders = marked.only("pulls").select("dst AS roster", "src AS id")
+    themselves = held.only("pulls").select("dst AS roster", "dst AS id")
+    return concatenated([holders, themselves]), marked.only("has_giant").select("src", "dst")
+
+
+def _united_with_giants(placed: Sized, giants: Sized, stakes: Links) -> DataFrame:
+    """Find the giants' companies that share a site with all their holders, which can only be a giant's site."""
+    sites = [row.site for row in lookup(placed, giants, ["id"], "semi").select("site").distinct().collect()]
+    near = save(placed.df.where(F.col("site").isin(sites)), placed)
+    held = save(stakes.follow(near.select("id AS dst", "site")), near)
+    compared = lookup(held, near.select("id AS src", "site AS src_site"), ["src"], "left")
+    return summarize(compared, ["dst AS id"], united="every(site <=> src_site)").where("united")
 
 
 def _fill_evenly(claims: Sized, names: list[str], capacity: int) -> Sized:
-    """Grant each site's claims by rising ``looseness``, and pour the rest, site by site, into the emptiest sites."""
-    order = ["looseness", "id"]
-    at_home = row_numbers(claims.where(F.col("site").isin(names)), ["site"], order, "position")
-    staying = save(at_home.where(f"position <= {capacity}").select("id", "site"), claims)
-    leaving = save(lookup(claims, staying.select("id"), ["id"], "anti").selectExpr("*", "0 AS queue"), claims)
-    room = dict(sorted(_room(staying, names, capacity).items(), key=lambda item: -item[1]))
+    """Grant each site's claims by rising ``looseness``, and pour the rest, site by site, into the emptiest sites.
+
+    A count per site and grade shows which grades fit whole. Only the claims beyond these are sorted.
+    """
+    grades = summarize(claims.df.where(F.col("site").isin(names)), ["site", f"{GRADE} AS grade"], claims="count(*)")
+    load, places_left, last_grade = (dict.fromkeys(names, start) for start in (0, capacity, FIRMEST_GRADE - 1))
+    for site, grade, claimed in sorted(grades.collect()):
+        load[site] += claimed
+        if load[site] <= capacity:
+            places_left[site], last_grade[site] = capacity - load[site], grade
+    fits = (F.expr(GRADE) <= _of_site(last_grade)).eqNullSafe(True)
+
+    order, columns = ["looseness", "id"], ["id", "site", "rosters"]
+    ranked = row_numbers(save(claims.df.where(~fits), claims), ["site"], order, "position")
+    stays = (F.col("position") <= _of_site(places_left)).eqNullSafe(True)
+    contested = save(ranked.withColumn("leaves", ~stays).drop("position"), claims, flags=["leaves"])
+    room = dict(sorted(((name, max(capacity - load[name], 0)) for name in names), key=lambda item: -item[1]))
     filled_before = F.size(F.filter(F.lit(list(accumulate(room.values()))), lambda end: end < F.col("position")))
-    queued = row_numbers(leaving, ["queue"], ["site", *order], "position")
-    return save(staying.df.union(queued.select("id", F.lit(list(room))[filled_before])), claims)
+    queued = row_numbers(contested.only("leaves").select("*", "0 AS queue"), ["queue"], ["site", *order], "position")
+    poured = save(queued.withColumn("site", F.lit(list(room))[filled_before]).select(columns), contested)
+    parts = claims.df.where(fits), contested.df.where("NOT leaves"), poured.df
+    return claims.narrowed(union_all(part.select(columns) for part in parts))
 
 
-def _move_to_rosters(placed: Sized, rosters: Sized, names: list[str], capacity: int, turn: int) -> Sized:
-    """Pull each company towards the ``centre`` of its rosters, the site that has most of their members.
+def _of_site(values: dict[str, int]) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), "site")
 
-    Ties fall differently each ``turn``, so a roster is not stuck waiting for a member that will not move.
-    """
-    members = lookup(rosters, placed, ["id"])
-    per_site = summarize(members, ["roster", "site"], members="count(*)")
-    centre = f"max_by(site, struct(members, xxhash64({turn}, roster, site)))"
-    centres = summarize(per_site, ["roster"], centre=centre, at_centre="max(members)")
-    other_strays = "size - at_centre - int(site <> centre)"
-    pull = f"round(sum(pow({PULL_PER_STRAY}, {other_strays})), 9)"
-    pulls = summarize(lookup(members, rosters.narrowed(centres), ["roster"]), ["id", "site", "centre"], pull=pull)
+
+def _claims(placed: DataFrame, crowds: HotKeys, turn: int) -> DataFrame:
+    """Pull each company towards the centres of its rosters, and give it the site of its ``wish``."""
+    members = _with_centres(placed.selectExpr("explode(rosters) AS roster", "id", "site"), crowds, turn)
+    pulls = summarize(
+        members.repartition("id"),
+        ["id", "site", "centre"],
+        pull=f"round(sum(pow({PULL_PER_STRAY}, other_strays)), 9)",
+        rosters="collect_list(roster)",
+        split="any(id = roster AND (other_strays > 0 OR site <> centre))",
+    )
     wishes = summarize(
         pulls,
-        ["id"],
+        ["id", "site"],
         wish="max_by(centre, struct(pull, centre))",
         best="max(pull)",
         own="max(if(centre = site, pull, 0))",
+        rosters="flatten(collect_list(rosters))",
+        split="any(split)",
     )
     # A newcomer claims its place with what it would gain, and a resident with what it would lose.
     moves = f"best - own > {SMALLEST_GAIN}"
-    claims = lookup(placed, placed.narrowed(wishes), ["id"], "left").selectExpr(
-        "id", "id AS bundle", f"if({moves}, wish, site) AS site", f"-if({moves}, best - own, nvl(own, 0)) AS looseness"
-    )
-    return _fill_evenly(save(claims), names, capacity)
+    claim = f"if({moves}, wish, site) AS wish", f"-if({moves}, best - own, own) AS looseness"
+    unattached = placed.where("rosters IS NULL").selectExpr("id", "site", "rosters", "false", "site AS wish", "0D")
+    return wishes.selectExpr("id", "site", "rosters", "split", *claim).union(unattached)
 
 
-def _room(placed: Sized, names: list[str], capacity: int) -> dict[str, int]:
-    load = dict(placed.df.groupBy("site").count().collect())
-    return {name: capacity - load.get(name, 0) for name in names}
+def _with_centres(members: DataFrame, crowds: HotKeys, turn: int) -> DataFrame:
+    """Add the roster's ``centre``, the site that has most of its members, and its ``other_strays`` elsewhere.
+
+    Ties fall differently each ``turn``, so a roster is not stuck waiting for a member that will not move.
+    The few ``crowds``, rosters too large for one task, are counted where their members lie.
+    """
+    vote = f"max(struct(members, xxhash64({turn}, roster, site), site))"
+    gathered = members.where(f"NOT {crowds.matches}").repartition("roster")
+    counted = gathered.selectExpr("*", "count(*) OVER (PARTITION BY roster, site) AS members")
+    whole = "OVER (PARTITION BY roster)"
+    voted = counted.selectExpr(*members.columns, f"{vote} {whole} AS vote", f"count(*) {whole} AS size")
+    if crowds:
+        crowded = members.where(crowds.matches)
+        per_site = summarize(crowded, ["roster", "site"], members="count(*)")
+        votes = summarize(per_site, ["roster"], vote=vote, size="sum(members)")
+        voted = voted.unionByName(crowded.join(F.broadcast(votes), "roster"))
+    other_strays = "size - vote.members - int(site <> vote.site) AS other_strays"
+    return voted.selectExpr(*members.columns, "vote.site AS centre", other_strays)
