@@ -16,7 +16,7 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.stakes import company_set, stake_ends
 from stakegraph.operators.walks import walk_totals
-from stakegraph.plans.joins import fan_out, lookup
+from stakegraph.plans.joins import HotKeys, fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, save, save_alone, saved
 
 # Interests that are reported are right to within this fraction, and scores to within the second.
@@ -84,10 +84,11 @@ def _interests(stakes: Sized, owners: DataFrame, smallest: float) -> DataFrame:
     """
     enough = smallest * (1 - INTEREST_TOLERANCE)
     links = _weighted_links(stakes, INTEREST_TOLERANCE * smallest / (1 + MOST_SHARED_WEIGHT))
-    followed = save(lookup(owners, links.where(f"ceiling >= {enough:e}").distinct("src AS id"), ["id"], "semi"), stakes)
+    strong_holders = links.where(f"ceiling >= {enough:e}").distinct("src AS id")
+    followed = save(lookup(owners, strong_holders, ["id"], "semi", HotKeys.none), stakes)
     shared = save_alone(partial(_slight_stakes_in_hubs, links, followed, SLIGHT_PART * enough), links)
     starts = followed.df.selectExpr("id", "true AS owns").union(shared.df.selectExpr("dst", "false"))
-    origins = save(summarize(starts, ["id"], is_owner="any(owns)", is_hub="any(NOT owns)"), followed)
+    origins = save(summarize(starts, ["id"], is_owner="any(owns)", is_hub="any(NOT owns)"), followed, flags=["is_hub"])
     unshared = links.narrowed(lookup(links, shared.select("src", "dst"), ["src", "dst"], "anti"))
     folded, core = _fold_sole_holdings(unshared, origins)
     in_core = save_alone(partial(_core_interests, core, origins, shared, enough), stakes)
@@ -110,7 +111,9 @@ def _core_interests(core: Sized, origins: Sized, shared: Sized, enough: float) -
     """Walk from owners and hubs, and add what an owner's ``shared`` stakes bring wherever that may be ``enough``."""
     close = f"{(1 - SLIGHT_PART) * enough:e}"
     totals = walk_totals(core, origins.df.selectExpr("id AS origin", "id AS company", "1D AS amount"))
-    totals = lookup(totals, origins.select("id AS origin", "is_owner", "is_hub"), ["origin"])
+    # Only hubs keep their small totals. Being few, they are told apart without moving the totals of the others.
+    hubs = origins.only("is_hub").select("id AS origin", "is_owner", "is_hub")
+    totals = lookup(totals, hubs, ["origin"], "left").fillna({"is_owner": True, "is_hub": False})
     reached = save(totals.where(f"is_hub OR amount >= {close}"), core, flags=["is_hub"])
     large = reached.where(f"is_owner AND amount >= {close}")
     at_home = large.where("origin = company").select("origin", "amount AS at_home")

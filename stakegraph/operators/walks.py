@@ -39,8 +39,8 @@ def walk_totals(links: Sized, start: DataFrame) -> DataFrame:
             circling.note(step, moving)
             step += 1
             allowance -= _spent_in(step)
-            moving = _move(index, moving, _spent_in(step))
-            if moving.totals["largest_in_floors"] <= allowance:
+            moving = _move(index, moving, _spent_in(step), allowance)
+            if not moving.totals["matters"]:
                 break
             if step % BLOCK_STEPS or (inside := circling.companies(moving)) is None:
                 continue
@@ -55,13 +55,13 @@ def walk_totals(links: Sized, start: DataFrame) -> DataFrame:
     return summarize(arrived.all(), ["origin", "company"], amount="sum(amount)")
 
 
-def _move(index: Links, amounts: Sized, droppable: float) -> Sized:
+def _move(index: Links, amounts: Sized, droppable: float, allowance: float) -> Sized:
     """Move the amounts on by one link, and drop those within the ``droppable`` part of their floor."""
     moved = index.follow(amounts.select("origin", "company AS src", "amount"))
     sums = summarize(moved, ["origin", "dst AS company"], amount="sum(amount * weight)", floor="max(floor)")
     kept = sums.selectExpr("*", f"amount / (floor + {VANISHING}) AS floors").where(f"floors > {droppable:e}")
-    step = save(kept.drop("floor"), amounts, largest_in_floors="coalesce(max(floors), 0)")
-    return step.select("origin", "company", "amount")
+    judged = kept.selectExpr("origin", "company", "amount", f"floors > {allowance!r}D AS matters")
+    return save(judged, amounts, flags=["matters"]).select("origin", "company", "amount")
 
 
 class _Circling:

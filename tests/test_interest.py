@@ -56,3 +56,10 @@ def test_shared_walks_count_in_full_towards_a_large_interest(request, session):
     large = {pair: value for pair, value in exact.items() if value >= 0.25}
     assert {(row.owner, row.company): row.interest for row in found.collect()} == pytest.approx(large, rel=0.008)
     assert (-1, 7) in large and (-2, 11) not in large
+
+
+def test_small_totals_are_dropped_before_they_are_saved(shuffling_spark, saved_steps):
+    ventures = " ".join(f"1,{company},0.1 2,{company},0.1" for company in range(10, 30))
+    found = interest.beneficial_owners(data.lots(shuffling_spark, f"1,3,0.6 2,4,0.6 {ventures}"))
+    assert data.rows_of(found.selectExpr("company", "owner", "round(interest, 6)")) == {(3, 1, 0.6), (4, 2, 0.6)}
+    assert [rows for columns, rows in saved_steps if "amount" in columns and rows > 2] == [40]
