@@ -24,14 +24,16 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import USABLE_LOT, as_share, total
 from stakegraph.learning.training import Learned, fit_probability
 from stakegraph.operators.stakes import consolidate_stakes, stake_ends
-from stakegraph.plans.joins import fan_out, lookup
+from stakegraph.plans.joins import HotKeys, can_broadcast, fan_out, lookup
 from stakegraph.plans.sized import Sized, measure, save, union_all
-from stakegraph.plans.windows import first_rows
+from stakegraph.plans.windows import PARTIAL_LIMIT, first_rows
 
 # The companies whose findings only serve to measure quality.
 HELD_OUT = "dst % 5 = 0"
 LEADS = GARBLED, OWNER, SISTER, SUBSIDIARY, REGULAR, STRANGER = range(6)
 LIST = ("lead", "origin")
+# A company's holdings are its own subsidiaries and one another's sisters, so one list serves both leads.
+STORED_LEAD = f"if(lead = {SUBSIDIARY}, {SISTER}, lead) AS lead"
 # A list as one company receives it, ``through`` a stake of this size.
 RECEIVER = (*LIST, "dst", "through", "recorded_share", "holders")
 STRENGTH = "ln(weight + 0.01)"
@@ -85,6 +87,7 @@ class Leads:
         self.stakes = stakes = save(consolidate_stakes(lots))
         recorded = summarize(stakes.df, ["dst"], recorded_share=total("share"), holders="count(*)")
         self.short = save(recorded.where(f"recorded_share > 0 AND recorded_share < {as_share(short_of)}"), stakes)
+        self._in_short = save(lookup(stakes, self.short, ["dst"]), stakes)
         mentions = stake_ends(stakes.df).selectExpr("id", "holder IS NULL AS holds")
         mentions = mentions.union(companies.selectExpr("id", "false")).where("id IS NOT NULL")
         self._ids = save(summarize(mentions, ["id AS src"], holdings="count_if(holds)"), stakes)
@@ -92,9 +95,10 @@ class Leads:
         homes = measure(companies.selectExpr("id AS dst", "site"))
         placed = lookup(stakes, homes, ["dst"], "left")
         at_sites = save(summarize(placed, ["xxhash64(site) AS origin", "src"], holdings="count(*)"), stakes)
-        regulars = lookup(at_sites, at_sites.summarize(["origin"], all_holdings="sum(holdings)"), ["origin"])
+        site_totals = save(summarize(at_sites.df, ["origin"], all_holdings="sum(holdings)"), at_sites)
+        regulars = lookup(at_sites, site_totals, ["origin"])
         garbled = lookup(lots.where(f"src <> dst AND ({USABLE_LOT}) IS NOT TRUE"), self._ids, ["src"], "semi")
-        by_stake = f"stack(3, {OWNER}, dst, src, {SISTER}, src, dst, {SUBSIDIARY}, src, dst) AS (lead, origin, src)"
+        by_stake = f"stack(2, {OWNER}, dst, src, {SISTER}, src, dst) AS (lead, origin, src)"
         ties = stakes.df.selectExpr(by_stake, "double(share) AS weight")
         ties = ties.union(garbled.selectExpr(str(GARBLED), "dst", "src", "1D").distinct())
         ties = ties.union(regulars.selectExpr(str(REGULAR), "origin", "src", "holdings / all_holdings"))
@@ -104,7 +108,7 @@ class Leads:
         of_holders = f"explode(array({OWNER}, {SISTER})) AS lead", "src AS origin", "double(share) AS through"
         own = f"stack(4, {GARBLED}, dst, {SUBSIDIARY}, dst, {REGULAR}, xxhash64(site), {STRANGER}, 0L)"
         receivers = (
-            lookup(stakes, self.short, ["dst"]).selectExpr("*", *of_holders),
+            self._in_short.df.selectExpr("*", *of_holders),
             lookup(self.short, homes, ["dst"], "left").selectExpr("*", f"{own} AS (lead, origin)", "1D AS through"),
         )
         self.receivers = save(union_all(rows.select(*RECEIVER) for rows in receivers), stakes)
@@ -115,10 +119,18 @@ class Leads:
 
     def heads(self, receivers: Sized, depth: int) -> Sized:
         """Return the first ``depth`` ties of these receivers' lists, with their ``place`` and the list's ``length``."""
-        ties = self.ties.narrowed(lookup(self.ties, receivers.distinct(*LIST), LIST, "semi"))
-        first = first_rows(ties.select("*", "-weight AS lightness"), LIST, ["lightness", "src"], depth, "place")
-        sized = lookup(ties.narrowed(first), save(summarize(ties.df, LIST, length="count(*)"), receivers), LIST, "left")
-        return save(sized.drop("lightness").selectExpr("*", f"place = {depth} AND length > {depth} AS goes_on"))
+        wanted = {"as_stored": f"any(lead <> {SUBSIDIARY})", "as_subsidiaries": f"any(lead = {SUBSIDIARY})"}
+        lists = save(summarize(receivers.df, [STORED_LEAD, "origin"], **wanted), receivers)
+        # Many lists are picked out only afterwards, when the ties are cut to their heads and shuffled anyway.
+        ties = self.ties.narrowed(lookup(self.ties, lists, LIST, "semi")) if can_broadcast(lists) else self.ties
+        lengths = save(lookup(summarize(ties.df, LIST, length="count(*)"), lists, LIST, "inner", HotKeys.none), lists)
+        ordered = ties.select(*LIST, "src", "-weight AS lightness")
+        first = first_rows(ordered, LIST, ["lightness", "src"], depth, "place")
+        leads = f"explode(array_compact(array(if(as_stored, lead, NULL), if(as_subsidiaries, {SUBSIDIARY}, NULL))))"
+        sized = lookup(first, lengths, LIST, "inner", HotKeys.none if depth <= PARTIAL_LIMIT else None).selectExpr(
+            f"{leads} AS lead", "origin", "src", "-lightness AS weight", "place", "length"
+        )
+        return save(sized.selectExpr("*", f"place = {depth} AND length > {depth} AS goes_on"), flags=["goes_on"])
 
     def offers(self, receivers: Sized, heads: Sized) -> DataFrame:
         """Give each receiver the candidates at the head of its list."""
@@ -134,9 +146,9 @@ class Leads:
         waiting = self.receivers.select("*", "1D AS bound", "true AS reads")
         depth = heads.df.agg(F.max("place")).first()[0] or 0
         while True:
-            ends = lookup(waiting, heads.where("goes_on"), LIST, "left")
+            ends = lookup(waiting, heads.only("goes_on"), LIST, "left")
             bound = F.when(~F.col("reads"), F.col("bound")).when(F.col("goes_on"), score)
-            bounded = waiting.narrowed(ends.select(*RECEIVER, bound.alias("bound")))
+            bounded = waiting.narrowed(ends.select(*RECEIVER, bound.alias("bound")).where("bound IS NOT NULL"))
             hopeful = lookup(bounded, best.where(f"rank = {count:d}").select("dst", "score AS bar"), ["dst"], "left")
             reads = f"bar IS NOT NULL OR lead = {STRANGER} AS reads"
             hopeful = hopeful.where("bound > coalesce(bar, -1)").selectExpr(*RECEIVER, "bound", reads)
@@ -149,7 +161,9 @@ class Leads:
             best = save(_top(best.df.select("dst", "src", "score").union(further), count), best)
 
     def _unreported(self, pairs: DataFrame) -> DataFrame:
-        return lookup(pairs.where("src <> dst"), self.stakes.select("src", "dst"), ["src", "dst"], "anti")
+        """A pair comes once per list at most, so the pairs need not be saved and sampled for hot keys."""
+        known = self._in_short.select("src", "dst")
+        return lookup(pairs.where("src <> dst"), known, ["src", "dst"], "anti", HotKeys.none)
 
 
 def _top(scored: DataFrame, count: int) -> DataFrame:

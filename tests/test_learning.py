@@ -7,7 +7,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from stakegraph.learning.missing_holders import Leads, suggest_missing_holdings
+from stakegraph.learning.missing_holders import SISTER, SUBSIDIARY, Leads, suggest_missing_holdings
 from stakegraph.learning.missing_shares import learn_missing_shares
 from stakegraph.learning.unusual_groups import group_traits
 from stakegraph.operators.groups import CorporateGroups
@@ -129,3 +129,12 @@ def test_held_out_shares_do_not_reach_the_estimates(spark):
         return rows_of(predictions.drop("share"))
 
     assert estimates("0.01") == estimates("0.99")
+
+
+def test_offers_are_saved_once_and_one_list_serves_sisters_and_subsidiaries(shuffling_spark, saved_steps):
+    lots = data.lots(shuffling_spark, "1,2,0.3 2,3,0.4 2,4,0.9")
+    leads = Leads(lots, data.table(shuffling_spark, [(2, "north")], "id bigint, site string"), short_of=0.85)
+    offers = leads.offers(leads.receivers, leads.heads(leads.receivers, 6))
+    by_holdings = offers.where(f"lead IN ({SISTER}, {SUBSIDIARY})").select("lead", "dst", "src", "place", "length")
+    assert rows_of(by_holdings) == {(SISTER, 3, 4, 1, 2), (SUBSIDIARY, 2, 4, 1, 2), (SUBSIDIARY, 2, 3, 2, 2)}
+    assert not any({"through", "place"} <= columns for columns, _ in saved_steps)
