@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from stakegraph.operators.control import DEFAULT_SOURCE, DEFAULT_TARGET, OPEN, control_pairs, one_pair, stop_test
 from stakegraph.operators.reduction import Stage, audit_reduction, phases_of, reduction_stages
-from stakegraph.operators.sites import merge_sites, questioned_companies, reduce_for_merge
+from stakegraph.operators.sites import SiteLayout, merge_sites, questioned_companies
 from stakegraph.plans.sized import union_all
 from stakegraph.sources.tables import publish_table
 
@@ -30,7 +30,8 @@ def decide_with_stop_test(
     """
     spark, steps = site_rows.sparkSession, []
     question = one_pair(spark, source, target)
-    for stage in reduction_stages(_merged_stage(site_rows, question, skip_pruning), phases_of(skip_pruning)):
+    merged = _merged_stage(SiteLayout(site_rows), question, skip_pruning)
+    for stage in reduction_stages(merged, phases_of(skip_pruning)):
         reason = stop_test(stage.stakes, source, target)
         steps.append(f"({len(steps)}, {stage.companies.rows}L, {stage.companies.totals['stakes']}L, '{reason}')")
         if reason != OPEN:
@@ -54,8 +55,8 @@ def audit_merged_reduction(
 
     Publishes ``merged_trace``, ``merged_counts`` and the remaining ``merged_stakes``, each with a ``pruning`` column.
     """
-    question = one_pair(site_rows.sparkSession, source, target)
-    audits = {on: audit_reduction(_merged_stage(site_rows, question, not on), phases_of(not on)) for on in pruning}
+    layout, question = SiteLayout(site_rows), one_pair(site_rows.sparkSession, source, target)
+    audits = {on: audit_reduction(_merged_stage(layout, question, not on), phases_of(not on)) for on in pruning}
 
     def publish(part: str) -> DataFrame:
         runs = (getattr(audit, part).selectExpr(f"{on} AS pruning", "*") for on, audit in audits.items())
@@ -66,6 +67,6 @@ def audit_merged_reduction(
     return publish("trace")
 
 
-def _merged_stage(site_rows: DataFrame, question: DataFrame, skip_pruning: bool) -> Stage:
+def _merged_stage(layout: SiteLayout, question: DataFrame, skip_pruning: bool) -> Stage:
     companies = questioned_companies(question)
-    return Stage.of(merge_sites(reduce_for_merge(site_rows, companies, skip_pruning)), companies)
+    return Stage.of(merge_sites(layout.reduce(companies, skip_pruning)), companies)

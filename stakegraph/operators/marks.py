@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, Threshold, as_share, majority
 from stakegraph.operators.stakes import PROFILE_TOTALS, stake_ends
+from stakegraph.plans.joins import lookup
+from stakegraph.plans.sized import Sized
 
 
 def mark_rule(threshold: Threshold = HALF) -> str:
@@ -28,19 +30,26 @@ def mark_rule(threshold: Threshold = HALF) -> str:
 
 
 def assess_companies(
-    stakes: DataFrame, protected: DataFrame | None = None, by: Sequence[str] = (), threshold: Threshold = HALF
+    stakes: DataFrame,
+    protected: DataFrame | None = None,
+    by: Sequence[str] = (),
+    threshold: Threshold = HALF,
+    among: Sized | None = None,
 ) -> DataFrame:
     """Give every company at either end of a stake its ``mark``, ``holders`` and ``parent``.
 
     A company has a parent if it is unprotected, one holder has a majority and all the others together
     do not. Whoever controls such a company must control its parent, even where it is over-allocated.
     ``protected`` has the ``by`` columns and ``id``; it enters the same aggregation, so no join is needed.
+    With ``among``, which has the same columns, only those companies are assessed.
     """
     limit = majority(threshold)
     ends = stake_ends(stakes, by).selectExpr("*", "false AS protected")
     if protected is not None:
         listed = protected.selectExpr(*by, "id", f"{as_share(0)} AS share", "true AS protected")
         ends = ends.unionByName(listed, allowMissingColumns=True)
+    if among is not None:
+        ends = lookup(ends, among, [*by, "id"], "semi")
     profile = summarize(
         ends,
         [*by, "id"],

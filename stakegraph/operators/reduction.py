@@ -32,6 +32,10 @@ CONTRACT = "contract"
 SIZES = ("companies", "stakes")
 # The step in which a stake or company goes that outlasts the pruning.
 NEVER = 2**31 - 1
+# A step that removes at most one in this many companies assesses only their neighbours again, unless the graph has
+# so few companies that it is quicker to assess them all.
+LOCAL_STEP_AT_ONE_IN = 12
+FEW_COMPANIES = 250_000
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +65,8 @@ class Stage:
         cls, stakes: Rows, protected: DataFrame | None = None, by: Sequence[str] = (), threshold: Threshold = HALF
     ) -> Stage:
         limit, stakes = majority(threshold), saved(stakes)
-        return cls(stakes.df, _assess(stakes.df, protected, by, limit, stakes), by, limit, stakes)
+        companies = _save_assessed(assess_companies(stakes.df, protected, by, limit), stakes)
+        return cls(stakes.df, companies, by, limit, stakes)
 
     def tops(self) -> Sized:
         """Return the top of the parent chain of every company that has a parent."""
@@ -99,7 +104,8 @@ class Stage:
         if halved or not can_broadcast(self.companies.only("kept")):
             base = save(stakes, self.companies)
             stakes = base.df
-        return self._next(PRUNE, self.companies.only("removable"), stakes, base)
+        removable = self.companies.only("removable")
+        return self._next(PRUNE, removable, stakes, base, self._few_touched(removable))
 
     def unravel(self) -> Stage:
         """Make all the passes of pruning that are due, and tell afterwards what each of them did."""
@@ -123,8 +129,13 @@ class Stage:
 
     def contract(self) -> Stage:
         folded = self.tops().where("id <> top")
-        base = save(self.contracted_stakes(folded), folded)
-        return self._next(CONTRACT, folded, base.df, base)
+        if (touched := self._few_touched(folded)) is None:
+            base = save(self.contracted_stakes(folded), self.saved_stakes)
+        else:
+            held, on = touched.select(*self.by, "id AS dst"), [*self.by, "dst"]
+            nearby = replace(self, stakes=lookup(self.stakes, held, on, "semi")).contracted_stakes(folded)
+            base = save(nearby.unionByName(lookup(self.stakes, held, on, "anti").select(nearby.columns)))
+        return self._next(CONTRACT, folded, base.df, base, touched)
 
     def step(self, phases: Sequence[str]) -> Stage | None:
         """Prune if possible, else contract. Every step removes a company, so in the end neither applies."""
@@ -134,17 +145,29 @@ class Stage:
             return self.contract()
         return None
 
-    def _next(self, phase: str, removed: Sized, stakes: DataFrame, base: Sized) -> Stage:
-        after = self.companies if base is self.saved_stakes else base
-        companies = _assess(stakes, self.companies.only("protected").df, self.by, self.threshold, after)
+    def _few_touched(self, removed: Sized) -> Sized | None:
+        """Return the ``removed`` companies and their neighbours, if those are few. No other's assessment changes."""
+        if self.companies.rows <= max(FEW_COMPANIES, LOCAL_STEP_AT_ONE_IN * removed.rows) or not can_broadcast(removed):
+            return None
+        ends = triplets(self.stakes, removed.select(*self.by, "id", "true AS goes"), self.by)
+        neighbours = ends.where("src_goes OR dst_goes").selectExpr(*self.by, "explode(array(src, dst)) AS id")
+        touched = save(neighbours.distinct(), removed)
+        return touched if can_broadcast(touched) else None
+
+    def _next(self, phase: str, removed: Sized, stakes: DataFrame, base: Sized, touched: Sized | None = None) -> Stage:
+        assessed = assess_companies(stakes, self.companies.only("protected").df, self.by, self.threshold, touched)
+        if touched is not None:
+            unchanged = lookup(self.companies, touched, [*self.by, "id"], "anti")
+            assessed = assessed.union(unchanged.select(assessed.columns))
+        companies = _save_assessed(assessed, self.companies if base is self.saved_stakes else base)
         logger.debug("%s left %d companies and %d stakes", phase, companies.rows, companies.totals["stakes"])
         number = self.number + 1
         numbered = removed.df.selectExpr(*self.by, f"{number} AS step", "id")
         return Stage(stakes, companies, self.by, self.threshold, base, phase, numbered, number)
 
 
-def _assess(stakes: DataFrame, protected: DataFrame | None, by: Sequence[str], limit: Decimal, after: Sized) -> Sized:
-    companies = assess_companies(stakes, protected, by, limit).selectExpr(
+def _save_assessed(assessed: DataFrame, after: Sized) -> Sized:
+    companies = assessed.selectExpr(
         "*",
         "mark = 'X' AS protected",
         "mark = 'R' AS removable",
