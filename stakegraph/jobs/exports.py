@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from stakegraph.operators.marks import classify_companies
 from stakegraph.operators.reduction import pruning_history
 from stakegraph.plans.sized import Rows, save, saved
-from stakegraph.sources.documents import GEXF, REPORT, gexf_lines, report_lines, write_document
+from stakegraph.sources.documents import (
+    GEXF,
+    GEXF_LINE,
+    REPORT,
+    gexf_elements,
+    gexf_lines,
+    report_lines,
+    write_document,
+)
 
 
 def export_graphs(stakes: Rows, protected: DataFrame | None, path: str, by: Sequence[str] = ()) -> DataFrame:
@@ -34,5 +42,5 @@ def export_pruning(stakes: Rows, protected: DataFrame | None, path: str) -> Data
     history, marks, passes = pruning_history(stakes, protected)
     # The last pass may leave nothing, and still gets its document.
     documents = history.sparkSession.range(passes + 1, numPartitions=1).selectExpr("int(id) AS round")
-    write_document(gexf_lines(history, marks, by=["round"]), GEXF, path, documents)
+    write_document(gexf_elements(history, marks, by=["round"]), GEXF, path, documents, GEXF_LINE)
     return history

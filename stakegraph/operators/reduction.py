@@ -334,13 +334,10 @@ def pruning_history(
 ) -> tuple[DataFrame, DataFrame, int]:
     """Return the stakes and the marks before pruning (``round`` 0) and after each pass, and the passes made."""
     first = Stage.of(stakes, protected, threshold=threshold)
-    pile, passes = Pile(), 0
+    history, marks, passes = Pile(), Pile(), 0
     for passes, stage in enumerate(reduction_stages(first, [PRUNE])):
-        pile.add(stage.companies.df.selectExpr(f"{passes} AS round", "id", "mark"))
-    marks = save(pile.all(), first.companies)
-    # A stake is there for exactly as long as both its companies are.
-    lifetimes = save(summarize(marks.df, ["id"], last_round="max(round)"), marks)
-    lasting = lookup(first.saved_stakes, lifetimes.select("id AS dst", "last_round AS dst_last"), ["dst"])
-    lasting = lookup(lasting, lifetimes.select("id AS src", "last_round AS src_last"), ["src"])
-    history = lasting.selectExpr("explode(sequence(0, least(src_last, dst_last))) AS round", "src", "dst", "share")
-    return history, marks.df, passes
+        # Left as filters, the rounds would all hold their broadcasts at once.
+        left = stage.stakes if stage.stakes is stage.saved_stakes.df else save(stage.stakes, stage.saved_stakes).df
+        history.add(left.selectExpr(f"{passes} AS round", "src", "dst", "share"))
+        marks.add(stage.companies.df.selectExpr(f"{passes} AS round", "id", "mark"))
+    return history.all(), marks.all(), passes

@@ -36,15 +36,23 @@ GEXF = Layout(
     },
     ending=["    </edges>", "  </graph>", "</gexf>"],
 )
+GEXF_LINE = f"""
+    if(section = 'node',
+       concat('      <node id="', src, '" label="', mark, '" />'),
+       concat('      <edge source="', src, '" target="', dst, '" label="', {share_text('share')}, '" />'))"""
 # The headings of the listing.
 REPORT = Layout(openings={"Edges": ["Edges:"], "Vertices": ["Vertices:"]})
 
 
 def gexf_lines(stakes: DataFrame, marks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One line per company, labelled with its mark, and per stake, labelled with its share."""
-    node = """concat('      <node id="', id, '" label="', mark, '" />')"""
-    edge = f"""concat('      <edge source="', src, '" target="', dst, '" label="', {share_text('share')}, '" />')"""
-    return _company_lines(marks, by, "node", node).union(_stake_lines(stakes, by, "edge", edge))
+    return gexf_elements(stakes, marks, by).selectExpr(*by, "section", "src", "dst", f"{GEXF_LINE} AS line")
+
+
+def gexf_elements(stakes: DataFrame, marks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The nodes and edges before they are spelled out by ``GEXF_LINE``, which makes them several times as wide."""
+    nodes = marks.selectExpr(*by, "'node' AS section", "id AS src", "mark")
+    return nodes.unionByName(stakes.selectExpr(*by, "'edge' AS section", "src", "dst", "share"), True)
 
 
 def report_lines(stakes: DataFrame, marks: DataFrame) -> DataFrame:
@@ -54,19 +62,23 @@ def report_lines(stakes: DataFrame, marks: DataFrame) -> DataFrame:
     return _stake_lines(stakes, (), "Edges", stake).union(_company_lines(marks, (), "Vertices", company))
 
 
-def write_document(lines: DataFrame, layout: Layout, path: str, documents: DataFrame | None = None) -> str:
+def write_document(
+    lines: DataFrame, layout: Layout, path: str, documents: DataFrame | None = None, text: str = "line"
+) -> str:
     """Publish ``lines`` within the frame of ``layout``, and return the folder of part files.
 
     With ``documents``, each of its rows gets its own subfolder and the lines that agree with it.
+    ``text`` is the SQL that spells a line. It is evaluated after the sort, so the text itself is never shuffled.
     """
     spark = lines.sparkSession
     by = documents.columns if documents is not None else []
     blocks = ["\n".join(block) for block in (*layout.openings.values(), layout.ending) if block]
     frame = (spark.range(1) if documents is None else documents).select(*by, F.posexplode(F.lit(blocks)))
     position = F.array_position(F.lit(list(layout.openings)), F.col("section"))
-    body = lines.select(*by, (2 * position - 1).alias("position"), "src", "dst", "line")
-    ordered = body.union(frame.selectExpr(*by, "2 * pos", "NULL", "NULL", "col")).orderBy(*by, "position", "src", "dst")
-    return Output(spark, path).publish(ordered.select(*by, "line").write.partitionBy(*by).text).path
+    body = lines.withColumn("position", 2 * position - 1)
+    framed = body.unionByName(frame.selectExpr(*by, "2 * pos AS position", "col AS block"), allowMissingColumns=True)
+    spelled = framed.orderBy(*by, "position", "src", "dst").selectExpr(*by, f"coalesce(block, {text}) AS line")
+    return Output(spark, path).publish(spelled.write.partitionBy(*by).text).path
 
 
 def _company_lines(marks: DataFrame, by: Sequence[str], section: str, line: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from stakegraph.operators import reduction
 from tests.support import data
 from tests.support.data import rows_of
-from tests.support.plans import watch_shuffles
+from tests.support.plans import plan_of, watch_shuffles
 
 RING = 1000
 
@@ -28,3 +28,9 @@ def test_late_steps_shuffle_only_the_neighbours(stakes, monkeypatch):
     assert rows_of(audit.counts) == {(0, 1003, 2004), (1, 1002, 2003), (2, 1001, 2002), (3, 1000, 2000)}
     assert rows_of(audit.stakes.where("share <> 0.3")) == {(5, 6, Decimal("0.4"))}
     assert 0 < max(shuffled) < 50
+
+
+def test_pruning_history_is_read_without_joining_the_stakes_again(stakes):
+    history, _, passes = reduction.pruning_history(stakes)
+    assert passes == 2 and rows_of(history.groupBy("round").count()) == {(0, 2004), (1, 2003), (2, 2002)}
+    assert "Join" not in plan_of(history)
