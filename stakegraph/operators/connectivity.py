@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from stakegraph.functions.shares import total
 from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.control import distinct_pairs
 from stakegraph.operators.stakes import induced_subgraph, triplets
-from stakegraph.plans.joins import Links, fan_out, lookup
-from stakegraph.plans.sized import Pile, Rows, Sized, save, save_alone, saved
+from stakegraph.plans.joins import HotKeys, Links, fan_out, lookup
+from stakegraph.plans.sized import Pile, Rows, Sized, concatenated, save, save_alone, saved
 from stakegraph.plans.workspace import scratch
 
 # Trimming goes on while it removes at least this fraction of the links.
@@ -133,8 +134,9 @@ def ownership_distance(stakes: Rows, pairs: DataFrame) -> DataFrame:
     it is settled when its searches meet or one dies out. A search lasts only as long as one of its pairs.
     """
     stakes = saved(stakes)
-    both_ways = stakes.df.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forwards, src, dst)")
-    degrees = save(summarize(both_ways, ["forwards", "src AS dst"], degree="count(*)"), stakes)
+    backwards = stakes.select("false AS forwards", "dst AS src", "src AS dst")
+    both_ways = concatenated([stakes.select("true AS forwards", "src", "dst"), backwards])
+    degrees = save(summarize(both_ways.df, ["forwards", "src AS dst"], degree="count(*)"), stakes)
     links = save(lookup(both_ways, degrees, ["forwards", "dst"], "left"))
     asked = save(distinct_pairs(pairs), stakes)
     starts = _ends(asked.df).selectExpr(*SEARCH, "origin AS company", "0 AS hops", "true AS fresh").distinct()
@@ -164,6 +166,8 @@ def _review_pairs(pairs: Sized, seen: Sized) -> DataFrame:
     They had not met a step ago, so any meeting involves the newest layer of both. The smaller one is looked up.
     """
     layers = seen.only("fresh").summarize(SEARCH, size="count(*)", cost="sum(degree)")
+    # However wide the layers are, a pair has only two searches.
+    layers = replace(layers, rows=min(layers.rows, 2 * pairs.rows))
     sides = summarize(
         lookup(_ends(pairs.df.select("source", "target")), layers, SEARCH, "left"),
         ["source", "target"],
@@ -182,7 +186,7 @@ def _review_pairs(pairs: Sized, seen: Sized) -> DataFrame:
     )
     met = summarize(lookup(probes, seen, [*SEARCH, "company"]), ["source", "target"], links="min(own_hops + hops)")
     still_open = "links IS NULL AND forward_cost IS NOT NULL AND backward_cost IS NOT NULL AS open"
-    reviewed = lookup(sides, sides.narrowed(met), ["source", "target"], "left").drop(*SEARCH)
+    reviewed = lookup(sides, sides.narrowed(met), ["source", "target"], "left", HotKeys.none).drop(*SEARCH)
     return reviewed.selectExpr("*", still_open)
 
 

@@ -21,7 +21,8 @@ DEFAULT_BROADCAST_BYTES = 48 * 1024 * 1024
 
 SALT = "_salt"
 SECOND_SALT = "_second_salt"
-KEY_SAMPLE_ROWS = 1_000_000
+# A key that fills half a partition shows some 250 times in a sample of this many rows per partition.
+SAMPLED_PER_PARTITION = 500
 HOT_KEY_LIMIT = 1_000
 SLICES_PER_PARTITION = 8
 
@@ -47,8 +48,9 @@ class HotKeys:
 
     @classmethod
     def of(cls, table: Sized, on: Sequence[str]) -> HotKeys:
-        sampled = min(table.rows, KEY_SAMPLE_ROWS)
-        partition_rows = max(sampled / shuffle_partitions(table.df.sparkSession), SLICES_PER_PARTITION)
+        partitions = shuffle_partitions(table.df.sparkSession)
+        sampled = min(table.rows, SAMPLED_PER_PARTITION * partitions)
+        partition_rows = max(sampled / partitions, SLICES_PER_PARTITION)
         hottest = (
             table.df.selectExpr(f"xxhash64({', '.join(on)}) AS key")
             .sample(sampled / max(table.rows, 1), seed=0)
