@@ -16,7 +16,7 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.stakes import company_set, stake_ends
 from stakegraph.operators.walks import walk_totals
-from stakegraph.plans.joins import HotKeys, fan_out, lookup
+from stakegraph.plans.joins import HotKeys, fan_out, hot_keys_of, lookup
 from stakegraph.plans.sized import Rows, Sized, save, save_alone, saved
 
 # Interests that are reported are right to within this fraction, and scores to within the second.
@@ -42,7 +42,7 @@ def beneficial_owners(stakes: Rows, min_interest: float = 0.25) -> DataFrame:
     """List each company's owners that nobody owns and whose ``interest`` is over ``min_interest``."""
     stakes = saved(stakes)
     unowned = summarize(stake_ends(stakes.df), ["id"], holders="count(holder)").where("holders = 0")
-    interests = _interests(stakes, unowned, min_interest)
+    interests = _interests(stakes, save(unowned.select("id"), stakes).df, min_interest)
     return interests.where(F.col("interest") > min_interest).select("company", "owner", "interest")
 
 
@@ -83,7 +83,7 @@ def _interests(stakes: Sized, owners: DataFrame, smallest: float) -> DataFrame:
     come close to ``smallest``. Small holders are therefore not carried through the subsidiaries of a hub.
     """
     enough = smallest * (1 - INTEREST_TOLERANCE)
-    links = _weighted_links(stakes, INTEREST_TOLERANCE * smallest / (1 + MOST_SHARED_WEIGHT))
+    links = _weighted_links(stakes, owners, INTEREST_TOLERANCE * smallest / (1 + MOST_SHARED_WEIGHT))
     strong_holders = links.where(f"ceiling >= {enough:e}").distinct("src AS id")
     followed = save(lookup(owners, strong_holders, ["id"], "semi", HotKeys.none), stakes)
     shared = save_alone(partial(_slight_stakes_in_hubs, links, followed, SLIGHT_PART * enough), links)
@@ -136,12 +136,12 @@ def _fold_sole_holdings(links: Sized, owners: Sized) -> tuple[Sized, Sized]:
     held = summarize(usable.df, ["dst AS id"], parent="min(src)", factor="min(weight)", holders="count(*)")
     folded = chain_tops(save(lookup(held.where("holders = 1"), owners, ["id"], "anti"), usable))
     staying = lookup(usable, folded.select("id AS dst"), ["dst"], "anti")
-    moved = lookup(staying, folded.select("id AS src", "top", "factor"), ["src"], "left")
+    moved = lookup(staying, folded.select("id AS src", "top", "factor"), ["src"], "left", hot_keys_of(usable))
     totals = {"weight": "sum(weight * coalesce(factor, 1))", "floor": "max(floor)"}
     return folded, save(summarize(moved, ["coalesce(top, src) AS src", "dst"], **totals))
 
 
-def _weighted_links(stakes: Sized, allowed_error: float) -> Sized:
+def _weighted_links(stakes: Sized, owners: DataFrame, allowed_error: float) -> Sized:
     """Weigh the stakes, with floors that keep every interest within ``allowed_error``.
 
     A tiny stake in a tight ring can be worth the whole ring, so one floor for all would not do. A
@@ -151,17 +151,22 @@ def _weighted_links(stakes: Sized, allowed_error: float) -> Sized:
     A company's interest is a weighted mean of its holders', so an owner's largest is in a company that it
     holds itself. There, only the part held by owned companies can add to its own stake, and that gives the
     stake's ``ceiling``: no interest of an owner exceeds the highest of its ceilings.
+
+    No walk passes a holder that is neither owned nor one of the ``owners``, so its stakes only count in the totals.
     """
     shares, held = _shares_and_totals(stakes)
-    with_holders = lookup(shares, held.select("dst AS src", "least(held, 1) AS holder_owned"), ["src"], "left")
+    passable = held.df.selectExpr("dst AS src", "least(held, 1) AS holder_owned").union(owners.selectExpr("id", "NULL"))
+    passable = save(summarize(passable, ["src"], holder_owned="max(holder_owned)"), held)
+    with_holders = save(lookup(shares, passable, ["src"]), stakes)
+    from_owned = with_holders.df.where("holder_owned IS NOT NULL").unionByName(held.df, allowMissingColumns=True)
     companies = summarize(
-        with_holders,
+        from_owned,
         ["dst"],
-        whole="greatest(sum(share), 1)",
+        whole="greatest(max(held), 1)",
         goes_on="coalesce(sum(share * holder_owned), 0)",
-        of_owned="sum(if(holder_owned IS NULL, 0, share))",
+        of_owned="coalesce(sum(share), 0)",
     )
-    links = lookup(shares.narrowed(with_holders), save(companies, held), ["dst"], "left").selectExpr(
+    links = lookup(with_holders, held.narrowed(companies), ["dst"], "left").selectExpr(
         "src",
         "dst",
         "holder_owned IS NOT NULL AS holder_owned",

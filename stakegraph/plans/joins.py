@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +118,11 @@ def lookup(
     return salted_join(rows.df, table.df, HotKeys.of(rows, on), how)
 
 
+def hot_keys_of(rows: Rows) -> Callable[[Sequence[str]], HotKeys] | None:
+    """For a chain of lookups that starts from a large table: its own hot keys serve all of them, without copies."""
+    return partial(HotKeys.of, rows) if isinstance(rows, Sized) and not can_broadcast(rows) else None
+
+
 def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str) -> DataFrame:
     """Join on the columns of ``hot``, spreading the left side's hot keys over several tasks."""
     if not hot:

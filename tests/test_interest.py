@@ -63,3 +63,10 @@ def test_small_totals_are_dropped_before_they_are_saved(shuffling_spark, saved_s
     found = interest.beneficial_owners(data.lots(shuffling_spark, f"1,3,0.6 2,4,0.6 {ventures}"))
     assert data.rows_of(found.selectExpr("company", "owner", "round(interest, 6)")) == {(3, 1, 0.6), (4, 2, 0.6)}
     assert [rows for columns, rows in saved_steps if "amount" in columns and rows > 2] == [40]
+
+
+def test_stakes_that_no_walk_passes_only_count_in_the_totals(spark, saved_steps):
+    bystanders = " ".join(f"{holder},3,0.1" for holder in range(10, 20))
+    found = interest.look_through_ownership(data.lots(spark, f"1,2,0.5 2,3,1 {bystanders}"), data.ids(spark, 1))
+    assert data.rows_of(found.selectExpr("owner", "company", "round(interest, 6)")) == {(1, 2, 0.5), (1, 3, 0.25)}
+    assert max(rows for columns, rows in saved_steps if "weight" in columns) == 2
