@@ -24,7 +24,7 @@ from stakegraph.operators.marks import assess_companies
 from stakegraph.operators.reducer import LONG_PRUNING, Reducer
 from stakegraph.operators.stakes import induced_subgraph, merge_stakes, triplets, without_companies
 from stakegraph.operators.unravelling import pruning_rounds
-from stakegraph.plans.joins import can_broadcast, lookup
+from stakegraph.plans.joins import can_broadcast, hot_keys_of, lookup
 from stakegraph.plans.sized import TASK_ROWS, Pile, Rows, Sized, save, saved, union_all
 
 PRUNE = "prune"
@@ -82,7 +82,8 @@ class Stage:
     def contracted_stakes(self, folded: Sized) -> DataFrame:
         stakes = self.saved_stakes.narrowed(self.stakes)
         staying = lookup(stakes, folded.select(*self.by, "id AS dst"), [*self.by, "dst"], "anti")
-        inherited = lookup(staying, folded.select(*self.by, "id AS src", "top"), [*self.by, "src"], "left")
+        tops = folded.select(*self.by, "id AS src", "top")
+        inherited = lookup(staying, tops, [*self.by, "src"], "left", hot_keys_of(self.saved_stakes))
         moved = inherited.selectExpr(*self.by, "coalesce(top, src) AS src", "dst", "share")
         return merge_stakes(moved.where("src <> dst"), self.by)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, LOT_STATUS, SHARE, USABLE_LOT, Threshold, as_share, majority, total
-from stakegraph.plans.joins import lookup
+from stakegraph.plans.joins import hot_keys_of, lookup
 from stakegraph.plans.sized import Rows, frame, saved
 
 # The aggregates that turn a company's stake ends into its profile.
@@ -105,7 +105,7 @@ def triplets(stakes: Rows, attributes: Rows, by: Sequence[str] = ()) -> DataFram
 
 
 def _filter_ends(stakes: Rows, companies: Rows, by: Sequence[str], how: str) -> DataFrame:
-    companies, columns = saved(companies), frame(stakes).columns
+    companies, columns, hot_keys = saved(companies), frame(stakes).columns, hot_keys_of(stakes)
     for end in ("dst", "src"):
-        stakes = lookup(stakes, companies.select(*by, f"id AS {end}"), [*by, end], how)
+        stakes = lookup(stakes, companies.select(*by, f"id AS {end}"), [*by, end], how, hot_keys)
     return stakes if stakes.columns == columns else stakes.select(*columns)

@@ -1,6 +1,7 @@
 """On the paths for large inputs, jobs do not copy their stakes just to join them. All lots are made up."""
 
 from stakegraph.operators.connectivity import ownership_distance
+from stakegraph.operators.reduction import reduction_trace
 from tests.support import data
 from tests.support.data import rows_of
 
@@ -10,3 +11,10 @@ def test_distance_saves_its_links_once(shuffling_spark, saved_steps):
     found = ownership_distance(stakes, data.pairs(shuffling_spark, (1, 3), (3, 1)))
     assert rows_of(found) == {(1, 3, 2), (3, 1, None)}
     assert [rows for columns, rows in saved_steps if {"forwards", "src", "dst"} <= columns] == [6]
+
+
+def test_each_step_of_a_trace_saves_the_stakes_once(shuffling_spark, saved_steps):
+    stakes = data.lots(shuffling_spark, "1,2,0.6 2,3,0.6 2,4,0.1")
+    trace = reduction_trace(stakes, data.ids(shuffling_spark, 1, 3))
+    assert rows_of(trace) == {(1, "prune", 4), (2, "contract", 2)}
+    assert [rows for columns, rows in saved_steps if "share" in columns] == [3, 2, 1]
