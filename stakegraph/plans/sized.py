@@ -34,6 +34,8 @@ STEP_SETTINGS = {
     "spark.sql.lightweightPlanChangeValidation": "false",
     "spark.sql.ui.explainMode": "simple",
 }
+# Steps are mostly ids and shares, whose few varying bytes Snappy cannot pack.
+STEP_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,7 @@ def save(df: DataFrame, after: Sized | None = None, *, flags: Sequence[str] = ()
             stored = _read_checkpoints([checkpoint])
         else:
             checkpoint, folder = None, StepFolder(spark)
-            observed.write.parquet(folder.path)
+            observed.write.options(**STEP_FORMAT).parquet(folder.path)
             stored = spark.read.schema(df.schema).parquet(folder.path)
     return _in_few_tasks(replace(_sized(stored, observation.get), folder=folder, checkpoint=checkpoint))
 

@@ -1,6 +1,8 @@
 """A loop leaves its result in the shared folder and none of its steps, and never frees its caller's tables."""
 
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -50,3 +52,8 @@ def test_placement_keeps_only_homes_proposal_and_boundary(spark, tables):
     proposal = placement.reassign_sites(stakes, companies, companies)
     assert before <= tables() and len(tables() - before) == 3
     assert rows_of(proposal.select("id", "moved", "boundary")) == {(company, False, False) for company in range(4)}
+
+
+def test_saved_ids_take_little_more_than_their_varying_bytes(spark):
+    ids = save(spark.range(100_000, numPartitions=1).selectExpr("7000000000 + pmod(xxhash64(id), 1 << 24) AS id"))
+    assert sum(Path(urlparse(file).path).stat().st_size for file in ids.df.inputFiles()) < 4.2 * ids.rows
