@@ -18,8 +18,8 @@ from stakegraph.operators.chains import cycle_members
 from stakegraph.operators.growth import MEMBER, grow, own_groups
 from stakegraph.operators.reduction import Stage
 from stakegraph.operators.sites import UNASSIGNED
-from stakegraph.operators.stakes import induced_subgraph, majority_holdings, merge_stakes, triplets
-from stakegraph.plans.joins import fan_out, lookup
+from stakegraph.operators.stakes import induced_subgraph, majority_holdings, merge_stakes
+from stakegraph.plans.joins import SALT, HotKeys, can_broadcast, fan_out, lookup
 from stakegraph.plans.sized import Rows, Sized, measure, save, saved
 
 ASSET_TOTAL = "CAST(coalesce(sum(assets), 0) AS decimal(38,2))"
@@ -81,10 +81,17 @@ class CorporateGroups:
 
     def intergroup_stakes(self) -> DataFrame:
         """Condense the stakes between different groups to one row per pair of heads."""
-        between = triplets(self.stakes, self.heads().select("id", "head")).where("src_head <> dst_head")
+        members = save(self.heads().where("id <> head").select("id", "head"), self._companies)
+        headed = lookup(self.stakes, members.select("id AS src", "head"), ["src"], "left")
+        # One shuffle by company, in which a group's stakes stay together, both pools them and finds the company's head.
+        widely_held = HotKeys.none(["dst"]) if can_broadcast(self.stakes) else HotKeys.of(self.stakes, ["dst"])
+        sliced = widely_held.spread(headed.selectExpr("nvl(head, src) AS src_head", "dst", "share"), by="src_head")
+        keys = ["dst", SALT]
+        pooled = summarize(sliced.repartition(*keys), [*keys, "src_head"], stakes="count(*)", pooled=total("share"))
+        placed = pooled.join(widely_held.copy(members.df.selectExpr("id AS dst", "head")), keys, "left")
+        between = placed.selectExpr("*", "nvl(head, dst) AS dst_head").where("src_head <> dst_head")
         heads = ["src_head", "dst_head"]
-        per_company = summarize(between, [*heads, "dst"], stakes="count(*)", pooled=total("share"))
-        return summarize(per_company, heads, stakes="sum(stakes)", companies="count(*)", max_pooled_share="max(pooled)")
+        return summarize(between, heads, stakes="sum(stakes)", companies="count(*)", max_pooled_share="max(pooled)")
 
     @cached_property
     def _clans(self) -> Sized:

@@ -74,9 +74,9 @@ class HotKeys:
         """SQL that is true for the rows of a hot key."""
         return f"{self._key} IN ({', '.join(f'{key}L' for key in self.slices)})" if self else "false"
 
-    def spread(self, df: DataFrame, name: str = SALT) -> DataFrame:
-        """Send each row to one slice of its key, by its content so that a retried task agrees."""
-        return df.selectExpr("*", f"int(pmod(xxhash64(*), {self._slice_count})) AS {name}")
+    def spread(self, df: DataFrame, name: str = SALT, by: str = "*") -> DataFrame:
+        """Send each row to one slice of its key, ``by`` its content so that a retried task agrees."""
+        return df.selectExpr("*", f"int(pmod(xxhash64({by}), {self._slice_count})) AS {name}")
 
     def copy(self, df: DataFrame, name: str = SALT) -> DataFrame:
         """Send each row to every slice of its key."""

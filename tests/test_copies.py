@@ -1,6 +1,9 @@
 """On the paths for large inputs, jobs do not copy their stakes just to join them. All lots are made up."""
 
+from decimal import Decimal
+
 from stakegraph.operators.connectivity import ownership_distance
+from stakegraph.operators.groups import CorporateGroups
 from stakegraph.operators.reduction import reduction_trace
 from tests.support import data
 from tests.support.data import rows_of
@@ -18,3 +21,11 @@ def test_each_step_of_a_trace_saves_the_stakes_once(shuffling_spark, saved_steps
     trace = reduction_trace(stakes, data.ids(shuffling_spark, 1, 3))
     assert rows_of(trace) == {(1, "prune", 4), (2, "contract", 2)}
     assert [rows for columns, rows in saved_steps if "share" in columns] == [3, 2, 1]
+
+
+def test_stakes_between_groups_pool_in_a_widely_held_company_without_a_copy(shuffling_spark, saved_steps):
+    crowd = " ".join(f"{holder},9,0.01" for holder in range(10, 30))
+    groups = CorporateGroups(data.lots(shuffling_spark, f"1,2,0.6 1,9,0.1 2,9,0.1 8,9,0.6 2,8,0.1 {crowd}"))
+    small = {(holder, 8, 1, 1, Decimal("0.01")) for holder in range(10, 30)}
+    assert rows_of(groups.intergroup_stakes()) == {(1, 8, 3, 2, Decimal("0.2")), *small}
+    assert not any("dst_head" in columns for columns, _ in saved_steps)
