@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import HALF, LOT_STATUS, SHARE, USABLE_LOT, Threshold, as_share, majority, total
-from stakegraph.plans.joins import hot_keys_of, lookup
-from stakegraph.plans.sized import Rows, frame, saved
+from stakegraph.plans.joins import SALT, HotKeys, hot_keys_of, lookup
+from stakegraph.plans.sized import Rows, frame, measure, saved
 
+# A task that adds up lots has a hash entry for nearly each of them, so it gets about this many at most.
+LOTS_PER_TASK = 500_000
 # The aggregates that turn a company's stake ends into its profile.
 PROFILE_TOTALS = {
     "in_share": total("share"),
@@ -40,6 +42,20 @@ def consolidate_stakes(lots: DataFrame, by: Sequence[str] = (), count_lots: bool
     return stakes if count_lots else stakes.drop("lots")
 
 
+def consolidate_by_company(lots: DataFrame) -> DataFrame:
+    """Like ``consolidate_stakes``, for a stored table of any size: more lots make more tasks, not larger ones.
+
+    The stakes in a company end up side by side, so that totals per company are complete before they are shuffled.
+    Only a company with too many lots for one task is split, by holder.
+    """
+    table = measure(lots)
+    if table.rows <= LOTS_PER_TASK:
+        return consolidate_stakes(lots)
+    tasks = max(table.rows // LOTS_PER_TASK + 1, lots.sparkSession.sparkContext.defaultParallelism)
+    sliced = HotKeys.of(table, ["dst"], tasks).spread(lots.where(USABLE_LOT), by="src")
+    return consolidate_stakes(sliced.repartition(tasks, "dst", SALT), [SALT]).drop(SALT)
+
+
 def merge_stakes(stakes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up stakes that have come to share a holder and a company."""
     return summarize(stakes, [*by, "src", "dst"], share=total("share"))

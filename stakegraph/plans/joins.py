@@ -47,8 +47,8 @@ class HotKeys:
     slices: Mapping[int, int]
 
     @classmethod
-    def of(cls, table: Sized, on: Sequence[str]) -> HotKeys:
-        partitions = shuffle_partitions(table.df.sparkSession)
+    def of(cls, table: Sized, on: Sequence[str], partitions: int | None = None) -> HotKeys:
+        partitions = partitions or shuffle_partitions(table.df.sparkSession)
         sampled = min(table.rows, SAMPLED_PER_PARTITION * partitions)
         partition_rows = max(sampled / partitions, SLICES_PER_PARTITION)
         hottest = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakegraph.functions.grouping import content_hash
 from stakegraph.functions.lines import SITE_ROW_SCHEMA
 from stakegraph.functions.shares import LOT_SCHEMA, SHARE
-from stakegraph.operators.stakes import consolidate_stakes
+from stakegraph.operators.stakes import consolidate_by_company
 from stakegraph.plans.workspace import new_folder
 from stakegraph.sources.files import STREAM_OPTIONS, literal_path
 from stakegraph.sources.site_files import write_site_files
@@ -45,7 +45,7 @@ class Inputs:
 
     def stakes(self) -> DataFrame:
         """Return the stakes of the central register."""
-        return consolidate_stakes(self.table("holdings"))
+        return consolidate_by_company(self.table("holdings"))
 
     def questions(self) -> DataFrame:
         """Return the control questions without the time at which they were asked."""
