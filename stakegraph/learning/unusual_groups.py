@@ -8,7 +8,7 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.operators.groups import CorporateGroups
 from stakegraph.operators.growth import MEMBER, grow, own_groups
 from stakegraph.operators.stakes import majority_holdings
-from stakegraph.plans.joins import lookup
+from stakegraph.plans.joins import hot_keys_of, lookup
 from stakegraph.plans.sized import Rows, Sized, measure, save
 from stakegraph.plans.windows import row_numbers
 
@@ -45,10 +45,12 @@ def group_traits(groups: CorporateGroups, companies: DataFrame) -> DataFrame:
     seeds = own_groups(majority_holdings(groups.stakes.df), "src").distinct()
     heads = save(groups.heads().where("head = id").selectExpr("id AS controller"))
     positions = grow(lookup(seeds, heads, ["controller"], "semi"), groups.stakes)
-    members = positions.where(MEMBER).select("controller AS head", "company AS id", "round", "pooled")
+    members = positions.df.where(MEMBER).selectExpr("controller AS head", "company AS id", "round", "pooled")
+    members = save(members, positions)
     majority_held = majority_holdings(groups.stakes.df).selectExpr("dst AS id", "true AS has_majority_holder")
+    hot_keys = hot_keys_of(members)
     for facts in (measure(companies.select("id", "site")), save(majority_held.distinct()), save(groups.rings())):
-        members = lookup(members, facts, ["id"], "left")
+        members = lookup(members, facts, ["id"], "left", hot_keys)
     return summarize(members, ["head"], companies="count(*)", **TRAITS)
 
 

@@ -19,7 +19,7 @@ from stakegraph.operators.growth import MEMBER, grow, own_groups
 from stakegraph.operators.reduction import Stage
 from stakegraph.operators.sites import UNASSIGNED
 from stakegraph.operators.stakes import induced_subgraph, majority_holdings, merge_stakes
-from stakegraph.plans.joins import SALT, HotKeys, can_broadcast, fan_out, lookup
+from stakegraph.plans.joins import SALT, HotKeys, can_broadcast, fan_out, hot_keys_of, lookup
 from stakegraph.plans.sized import Rows, Sized, measure, save, saved
 
 ASSET_TOTAL = "CAST(coalesce(sum(assets), 0) AS decimal(38,2))"
@@ -37,7 +37,7 @@ class CorporateGroups:
 
         # A group's stakes in its own root stay: they show where subsidiaries control the root in turn.
         in_roots = lookup(self.stakes, tops.select("id AS dst"), ["dst"], "anti")
-        inherited = lookup(in_roots, tops.select("id AS src", "top"), ["src"], "left")
+        inherited = lookup(in_roots, tops.select("id AS src", "top"), ["src"], "left", hot_keys_of(self.stakes))
         folded = save(merge_stakes(inherited.selectExpr("coalesce(top, src) AS src", "dst", "share")))
         positions = grow(own_groups(majority_holdings(folded.df), "src"), folded)
         self._root_groups = save(positions.df.where(MEMBER).select("controller", "company", "pooled"), positions)
@@ -118,10 +118,11 @@ class CorporateGroups:
         Such a ring contains a root in which its own group holds a majority, and the companies folded
         into that root that control it. Only these few groups are grown again, unfolded.
         """
-        bought_back = self._root_groups.where(f"controller = company AND pooled > {HALF}").select("controller")
+        bought_back = self._root_groups.df.where(f"controller = company AND pooled > {HALF}").select("controller")
+        bought_back = save(bought_back, self._root_groups)
         below = lookup(self._root_groups, bought_back, ["controller"], "semi").selectExpr("company AS root")
-        involved = lookup(self._companies, self._root_groups.narrowed(below.distinct()), ["root"], "semi")
-        stakes = save(induced_subgraph(self.stakes, self._companies.narrowed(involved)), self.stakes)
+        involved = lookup(self._companies, save(below.distinct(), bought_back), ["root"], "semi")
+        stakes = save(induced_subgraph(self.stakes, save(involved.select("id"), bought_back)), self.stakes)
 
         roots = lookup(self._clans, bought_back.select("controller AS root"), ["root"], "semi")
         candidates = save(lookup(self._companies, self._clans.narrowed(roots), ["root"]), self._clans)

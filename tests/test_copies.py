@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from stakegraph.learning.unusual_groups import group_traits
 from stakegraph.operators.connectivity import ownership_distance
 from stakegraph.operators.groups import CorporateGroups
 from stakegraph.operators.reduction import reduction_trace
@@ -29,3 +30,10 @@ def test_stakes_between_groups_pool_in_a_widely_held_company_without_a_copy(shuf
     small = {(holder, 8, 1, 1, Decimal("0.01")) for holder in range(10, 30)}
     assert rows_of(groups.intergroup_stakes()) == {(1, 8, 3, 2, Decimal("0.2")), *small}
     assert not any("dst_head" in columns for columns, _ in saved_steps)
+
+
+def test_members_are_not_copied_for_each_trait(shuffling_spark, saved_steps):
+    companies = data.table(shuffling_spark, [(1, "north"), (2, "south")], "id bigint, site string")
+    traits = group_traits(CorporateGroups(data.lots(shuffling_spark, "1,2,0.6")), companies)
+    assert rows_of(traits) == {(1, 2, 1, 0, 0, 2)}
+    assert not any({"head", "site"} <= columns for columns, _ in saved_steps)
