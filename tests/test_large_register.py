@@ -9,6 +9,7 @@ from stakegraph.operators import marks, stakes
 from stakegraph.sources.inputs import Inputs
 from tests.support import data
 from tests.support.data import rows_of
+from tests.support.plans import plan_of
 
 LOTS_PER_TASK = 1000
 
@@ -25,3 +26,9 @@ def test_companies_are_marked_from_tasks_of_bounded_size(inputs):
     assert rows_of(found) == rows_of(plain)
     assert rows_of(marks.classify_companies(found)) == rows_of(marks.classify_companies(plain))
     assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < LOTS_PER_TASK
+
+
+def test_profile_builds_no_hash_table_over_a_whole_input_split(inputs):
+    profile = stakes.ownership_profile(inputs.stakes())
+    assert "Aggregate" not in plan_of(profile).rpartition("Exchange")[2]
+    assert rows_of(profile) == rows_of(stakes.ownership_profile(stakes.consolidate_stakes(inputs.table("holdings"))))
