@@ -58,12 +58,16 @@ def holder_influence(stakes: Rows, damping: float = 0.85) -> DataFrame:
 
 
 def _visits_upwards(stakes: Sized, damping: float) -> DataFrame:
-    shares, held = _shares_and_totals(stakes)
-    upwards = lookup(shares, held, ["dst"]).selectExpr(
-        "dst AS src", "src AS dst", f"{damping!r}D * share / held AS weight", f"{INFLUENCE_TOLERANCE:e} AS floor"
+    ends = stake_ends(stakes.df)
+    companies = save(summarize(ends, ["id AS dst"], held="sum(double(share))", holds="any(holder IS NULL)"), stakes)
+    weighted = lookup(stakes.where("share > 0"), companies, ["dst"]).selectExpr(
+        "dst AS src", "src AS dst", f"{damping!r}D * double(share) / held AS weight", "holds"
     )
-    everyone = stake_ends(stakes.df).selectExpr("0 AS origin", "id AS company", "1D AS amount").distinct()
-    return walk_totals(save(upwards), everyone)
+    upwards, floor = save(weighted), f"{INFLUENCE_TOLERANCE:e} AS floor"
+    # Nothing arrives at a company without holdings, so its links are only needed in the first step.
+    onward = save(upwards.df.where("holds").drop("holds")).select("*", floor)
+    everyone = companies.df.selectExpr("0 AS origin", "dst AS company", "1D AS amount")
+    return walk_totals(onward, everyone, upwards.df.selectExpr("*", floor, "0 AS origin", "1D AS amount"))
 
 
 def _shares_and_totals(stakes: Sized) -> tuple[Sized, Sized]:

@@ -20,7 +20,7 @@ SETTLED = 3e-3
 VANISHING = 1e-30
 
 
-def walk_totals(links: Sized, start: DataFrame) -> DataFrame:
+def walk_totals(links: Sized, start: DataFrame, first_moves: DataFrame | None = None) -> DataFrame:
     """Return the total ``amount`` from each ``origin`` that ever arrives at each ``company``.
 
     The amounts in ``start`` move along ``links``, from ``src`` to ``dst`` and multiplied by ``weight``.
@@ -29,6 +29,9 @@ def walk_totals(links: Sized, start: DataFrame) -> DataFrame:
 
     In a tight ring an amount shrinks by very little per step, so moving it one link at a time could take
     millions of steps. The few companies in which amounts keep circling are settled by squaring instead.
+
+    A caller that has ``start`` joined to its links already passes that as ``first_moves``. Then ``links``, which
+    every further step reads, need only leave the companies at which something can arrive.
     """
     arrived, circling = Pile(), _Circling()
     moving = save(start, links)
@@ -39,7 +42,11 @@ def walk_totals(links: Sized, start: DataFrame) -> DataFrame:
             circling.note(step, moving)
             step += 1
             allowance -= _spent_in(step)
-            moving = _move(index, moving, _spent_in(step), allowance)
+            if step == 1 and first_moves is not None:
+                moved = first_moves
+            else:
+                moved = index.follow(moving.select("origin", "company AS src", "amount"))
+            moving = _arrivals(moved, moving, _spent_in(step), allowance)
             if not moving.totals["matters"]:
                 break
             if step % BLOCK_STEPS or (inside := circling.companies(moving)) is None:
@@ -55,9 +62,8 @@ def walk_totals(links: Sized, start: DataFrame) -> DataFrame:
     return summarize(arrived.all(), ["origin", "company"], amount="sum(amount)")
 
 
-def _move(index: Links, amounts: Sized, droppable: float, allowance: float) -> Sized:
-    """Move the amounts on by one link, and drop those within the ``droppable`` part of their floor."""
-    moved = index.follow(amounts.select("origin", "company AS src", "amount"))
+def _arrivals(moved: DataFrame, amounts: Sized, droppable: float, allowance: float) -> Sized:
+    """Add up the amounts that have ``moved`` by one link, and drop those within the ``droppable`` part of a floor."""
     sums = summarize(moved, ["origin", "dst AS company"], amount="sum(amount * weight)", floor="max(floor)")
     kept = sums.selectExpr("*", f"amount / (floor + {VANISHING}) AS floors").where(f"floors > {droppable:e}")
     judged = kept.selectExpr("origin", "company", "amount", f"floors > {allowance!r}D AS matters")

@@ -1,6 +1,6 @@
 import pytest
 
-from stakegraph.operators import interest
+from stakegraph.operators import interest, walks
 from stakegraph.operators.stakes import consolidate_stakes
 from tests.support import brute_force, data
 
@@ -70,3 +70,12 @@ def test_stakes_that_no_walk_passes_only_count_in_the_totals(spark, saved_steps)
     found = interest.look_through_ownership(data.lots(spark, f"1,2,0.5 2,3,1 {bystanders}"), data.ids(spark, 1))
     assert data.rows_of(found.selectExpr("owner", "company", "round(interest, 6)")) == {(1, 2, 0.5), (1, 3, 0.25)}
     assert max(rows for columns, rows in saved_steps if "weight" in columns) == 2
+
+
+def test_influence_follows_the_links_of_leaves_only_once(spark, monkeypatch):
+    followed, index = [], walks.Links
+    monkeypatch.setattr(walks, "Links", lambda links, on: followed.append(links.rows) or index(links, on))
+    scores = interest.holder_influence(data.lots(spark, "1,2,0.6 2,3,0.1 2,4,0.2 2,5,0.3 2,6,0"))
+    visits = {1: 1 + 0.85 * 3.55, 2: 3.55, 3: 1, 4: 1, 5: 1, 6: 1}
+    assert dict(scores.collect()) == pytest.approx({key: value / sum(visits.values()) for key, value in visits.items()})
+    assert followed == [1]
