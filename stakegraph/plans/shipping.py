@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Iterator
 from importlib import resources
@@ -16,11 +17,18 @@ from stakegraph.sources.files import Files
 PACKAGE = "stakegraph"
 ARCHIVE = f"{PACKAGE}-modules.zip"
 
+# Spark fails every later task if two threads each add their own archive under the one name.
+_shipping = threading.Lock()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send the package's modules to the executors through the shared folder, once per application."""
-    if any(path.endswith(f"/{ARCHIVE}") for path in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        if not any(path.endswith(f"/{ARCHIVE}") for path in spark.sparkContext.listFiles):
+            _add_archive(spark)
+
+
+def _add_archive(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(resources.files(PACKAGE), PACKAGE):
