@@ -17,7 +17,7 @@ from stakegraph.operators.chains import chain_tops
 from stakegraph.operators.stakes import company_set, stake_ends
 from stakegraph.operators.walks import walk_totals
 from stakegraph.plans.joins import HotKeys, fan_out, hot_keys_of, lookup
-from stakegraph.plans.sized import Rows, Sized, save, save_alone, saved
+from stakegraph.plans.sized import Rows, Sized, concatenated, save, save_alone, saved
 
 # Interests that are reported are right to within this fraction, and scores to within the second.
 INTEREST_TOLERANCE = 0.008
@@ -34,7 +34,8 @@ MOST_SHARED_WEIGHT = 0.1
 
 def look_through_ownership(stakes: Rows, owners: DataFrame, min_interest: float = 0.05) -> DataFrame:
     """List the companies in which each ``id`` has an ``interest`` of at least ``min_interest``."""
-    interests = _interests(saved(stakes), company_set(owners), min_interest)
+    stakes = saved(stakes)
+    interests = _interests(stakes, save(company_set(owners), stakes), min_interest)
     return interests.where(F.col("interest") >= min_interest * (1 - 1e3 * LEAK))
 
 
@@ -42,7 +43,7 @@ def beneficial_owners(stakes: Rows, min_interest: float = 0.25) -> DataFrame:
     """List each company's owners that nobody owns and whose ``interest`` is over ``min_interest``."""
     stakes = saved(stakes)
     unowned = summarize(stake_ends(stakes.df), ["id"], holders="count(holder)").where("holders = 0")
-    interests = _interests(stakes, save(unowned.select("id"), stakes).df, min_interest)
+    interests = _interests(stakes, save(unowned.select("id"), stakes), min_interest)
     return interests.where(F.col("interest") > min_interest).select("company", "owner", "interest")
 
 
@@ -76,7 +77,7 @@ def _shares_and_totals(stakes: Sized) -> tuple[Sized, Sized]:
     return shares, save(summarize(shares.df, ["dst"], held="sum(share)"), stakes)
 
 
-def _interests(stakes: Sized, owners: DataFrame, smallest: float) -> DataFrame:
+def _interests(stakes: Sized, owners: Sized, smallest: float) -> DataFrame:
     """Follow the owners that can have an interest as large as ``smallest`` at all.
 
     Walks that do return to the owner multiply all its totals by its total at home, which divides out. The walks
@@ -145,7 +146,7 @@ def _fold_sole_holdings(links: Sized, owners: Sized) -> tuple[Sized, Sized]:
     return folded, save(summarize(moved, ["coalesce(top, src) AS src", "dst"], **totals))
 
 
-def _weighted_links(stakes: Sized, owners: DataFrame, allowed_error: float) -> Sized:
+def _weighted_links(stakes: Sized, owners: Sized, allowed_error: float) -> Sized:
     """Weigh the stakes, with floors that keep every interest within ``allowed_error``.
 
     A tiny stake in a tight ring can be worth the whole ring, so one floor for all would not do. A
@@ -159,8 +160,9 @@ def _weighted_links(stakes: Sized, owners: DataFrame, allowed_error: float) -> S
     No walk passes a holder that is neither owned nor one of the ``owners``, so its stakes only count in the totals.
     """
     shares, held = _shares_and_totals(stakes)
-    passable = held.df.selectExpr("dst AS src", "least(held, 1) AS holder_owned").union(owners.selectExpr("id", "NULL"))
-    passable = save(summarize(passable, ["src"], holder_owned="max(holder_owned)"), held)
+    owned = held.select("dst AS src", "least(held, 1) AS holder_owned")
+    passable = concatenated([owned, owners.select("id AS src", "double(NULL) AS holder_owned")])
+    passable = passable.summarize(["src"], holder_owned="max(holder_owned)")
     with_holders = save(lookup(shares, passable, ["src"]), stakes)
     from_owned = with_holders.df.where("holder_owned IS NOT NULL").unionByName(held.df, allowMissingColumns=True)
     companies = summarize(
