@@ -9,7 +9,7 @@ from tests.support import data
 from tests.support.data import rows_of
 from tests.support.plans import plan_of, watch_shuffles
 
-RING = 1000
+RING = 20_000
 
 
 @pytest.fixture
@@ -25,12 +25,12 @@ def test_late_steps_shuffle_only_the_neighbours(stakes, monkeypatch):
     shuffled = watch_shuffles(monkeypatch, reduction)
     audit = reduction.audit_reduction(first)
     assert rows_of(audit.trace) == {(1, "prune", -2), (2, "prune", -1), (3, "contract", -3)}
-    assert rows_of(audit.counts) == {(0, 1003, 2004), (1, 1002, 2003), (2, 1001, 2002), (3, 1000, 2000)}
+    assert rows_of(audit.counts) == {(0, 20_003, 40_004), (1, 20_002, 40_003), (2, 20_001, 40_002), (3, 20_000, 40_000)}
     assert rows_of(audit.stakes.where("share <> 0.3")) == {(5, 6, Decimal("0.4"))}
     assert 0 < max(shuffled) < 50
 
 
 def test_pruning_history_is_read_without_joining_the_stakes_again(stakes):
     history, _, passes = reduction.pruning_history(stakes)
-    assert passes == 2 and rows_of(history.groupBy("round").count()) == {(0, 2004), (1, 2003), (2, 2002)}
+    assert passes == 2 and rows_of(history.groupBy("round").count()) == {(0, 40_004), (1, 40_003), (2, 40_002)}
     assert "Join" not in plan_of(history)
