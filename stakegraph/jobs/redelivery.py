@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakegraph.functions.grouping import content_hash, summarize
+from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import LOT_SCHEMA
 from stakegraph.jobs.site_index import SiteIndex, site_names
 from stakegraph.operators.control import control_pairs
@@ -97,4 +97,6 @@ class VerdictStore:
 
 def _signatures(stakes: Sized, protected: Sized) -> Sized:
     facts = stakes.df.unionByName(protected.df, allowMissingColumns=True)
-    return save(summarize(facts, BY_SITE, signature=content_hash("src, dst, share, id")), protected)
+    # No fact comes twice, so none cancels another.
+    signature = "concat_ws(' ', count(*), hex(bit_xor(xxhash64(id IS NULL, src, dst, share, id))))"
+    return save(summarize(facts, BY_SITE, signature=signature), protected)

@@ -30,7 +30,7 @@ class SiteIndex:
         schema = "id bigint, site string, staked boolean"
         self.company_sites = KeyedTable(spark, f"{path}/company_sites", schema, ["id", "site"], bucket_by=["id"])
         self._suspects = Table(spark, f"{path}/suspect_sites", "site string")
-        self._layouts: dict[tuple[str, ...], SiteLayout] = {}
+        self._layouts: dict[frozenset[str], SiteLayout] = {}
 
     def catch_up(self) -> list[str]:
         """Take in the versions of the site rows that are new to the index, and return all suspects."""
@@ -47,16 +47,19 @@ class SiteIndex:
         self._suspects.replace(self._suspects.rows([]))
 
     def layout(self, sites: Sequence[str]) -> SiteLayout:
-        """Lay out the current rows of some sites."""
-        if tuple(sites) not in self._layouts:
-            rows = self._site_rows.read_partitions(F.col("site").isin(list(sites)), self._site_rows.versions())
-            self._layouts[tuple(sites)] = SiteLayout(rows)
-        return self._layouts[tuple(sites)]
+        """Lay out the current rows of some sites. If part of them has been laid out, only the rest is read."""
+        wanted = frozenset(sites)
+        if wanted not in self._layouts:
+            done = max((known for known in self._layouts if known < wanted), key=len, default=frozenset())
+            is_missing = F.col("site").isin(sorted(wanted - done))
+            rows = self._site_rows.read_partitions(is_missing, self._site_rows.versions())
+            self._layouts[wanted] = SiteLayout(rows, self._layouts.get(done))
+        return self._layouts[wanted]
 
     def elsewhere(self, sites: Sequence[str]) -> DataFrame:
         """Return the ``id`` of those of these sites' companies that any further site has, once for each."""
         companies = self.layout(sites).companies.select("id")
-        return self.company_sites.matching(companies).where(~F.col("site").isin(list(sites))).select("id")
+        return self.company_sites.matching(companies, ~F.col("site").isin(list(sites))).select("id")
 
     def _rebuild(self, versions: Sequence[Version]) -> None:
         """Index everything: the store is new, or its rows were compacted since the index last saw them."""
@@ -68,7 +71,7 @@ class SiteIndex:
         """A company that enters or leaves a delivered site matters to another site only if no third one has it."""
         delivered = site_names(self._site_rows.rows(new))
         moves = self._moves(delivered, known)
-        others = self.company_sites.matching(moves.select("id")).where(~F.col("site").isin(delivered))
+        others = self.company_sites.matching(moves.select("id"), ~F.col("site").isin(delivered))
         sole_others = summarize(others, ["id"], site="min(site)", sites="count(*)").where("sites = 1")
         self._suspect([*delivered, *site_names(sole_others)])
         self.company_sites.upsert(moves.df.selectExpr("*", "NOT staked AS deleted"), _label(new))

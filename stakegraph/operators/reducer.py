@@ -130,8 +130,11 @@ class Reducer:
         superseded.discard()
 
     def _rewritten(self) -> DataFrame:
-        placed = self._with_heirs(self._ledger.whole.df.where("src <> dst"), self._fates())
-        moved = placed.where("heir IS NOT NULL").selectExpr(*self._by, "heir AS src", "dst", "share", "count")
+        stakes, fates, hot_keys = self._ledger.whole.df.where("src <> dst"), self._fates(), self._ledger.hot_keys
+        staying = lookup(stakes, fates.select(*self._by, "id AS dst"), ["dst", *self._by], "anti", hot_keys)
+        going = fates.select(*self._by, "id AS src", "top", "true AS goes")
+        placed = lookup(staying, going, ["src", *self._by], "left", hot_keys)
+        moved = placed.selectExpr(*self._by, "if(goes, top, src) AS src", "dst", "share", "count").where("src <> dst")
         return self._add_up(moved) if self._appended or self._latest.totals["foldable"] else moved.drop("count")
 
     def _unravelled(self) -> DataFrame:
@@ -157,18 +160,20 @@ class Reducer:
         if not self._pruning:
             return chain_tops(foldable, self._by).where("id <> top")
         climbs = 2 * foldable.rows > self._foldable_before
-        tops = chain_tops(foldable, self._by).df.union(due.df.where("parent IS NULL")) if climbs else due.df
+        tops = chain_tops(foldable, self._by) if climbs else foldable.select(*self._by, "id", "parent AS top")
         above = due.select(*self._by, "id AS top", "parent IS NOT NULL AS top_folds")
-        fates = lookup(due.narrowed(tops.toDF(*self._by, "id", "top")), above, [*self._by, "top"], "left")
+        fates = lookup(tops, above, ["top", *self._by], "left")
         fates = fates if climbs else fates.where("top_folds IS NOT TRUE")
         fates = fates.selectExpr(*self._by, "id", "if(top_folds IS NULL, top, NULL) AS top")
+        fates = fates.union(due.df.where("parent IS NULL"))
         return due.narrowed(fates) if can_broadcast(due) else save(fates, due)
 
     def _with_heirs(self, entries: DataFrame, fates: Sized) -> DataFrame:
         """Add the ``heir`` that holds each stake after these fates; it is null for a dropped stake or a profile."""
         for end in ("dst", "src"):
             going = fates.select(*self._by, f"id AS {end}", f"top AS {end}_top", f"true AS {end}_goes")
-            entries = lookup(entries, going, [*self._by, end], "left", self._ledger.hot_keys)
+            # A join sorts fastest if its first key tells the rows apart.
+            entries = lookup(entries, going, [end, *self._by], "left", self._ledger.hot_keys)
         heir = "if(dst_goes, NULL, nullif(if(src_goes, src_top, src), dst)) AS heir"
         return entries.selectExpr(*self._pair, *TOTALS, heir)
 
@@ -177,7 +182,7 @@ class Reducer:
         if can_broadcast(fates):
             entries = self._ledger.whole.df
         else:
-            at_ends = (fates.select(*self._by, f"id AS {end}") for end in ("src", "dst"))
+            at_ends = (fates.select(f"id AS {end}", *self._by) for end in ("src", "dst"))
             entries = union_all(map(self._ledger.matching, at_ends))
         changing = self._with_heirs(entries.where("src <> dst"), fates).where("heir IS DISTINCT FROM src")
         around = "stack(4, src, dst, coalesce(heir, src), dst, src, src, dst, dst) AS (src, dst)"

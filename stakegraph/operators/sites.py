@@ -7,6 +7,8 @@ is just a key column; a large one is spread over the cluster like any other rows
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from stakegraph.functions.grouping import summarize
@@ -15,8 +17,8 @@ from stakegraph.functions.shares import USABLE_LOT, as_share
 from stakegraph.operators.control import control_pairs
 from stakegraph.operators.reduction import contract, reduce_graph
 from stakegraph.operators.stakes import company_set, consolidate_stakes, merge_stakes, numbered_lots, triplets
-from stakegraph.plans.joins import HotKeys, lookup
-from stakegraph.plans.sized import Sized, measure, save
+from stakegraph.plans.joins import lookup
+from stakegraph.plans.sized import Sized, concatenated, measure, save
 
 BY_SITE = ("site",)
 UNASSIGNED = "unassigned"
@@ -80,9 +82,10 @@ class SiteLayout:
 
     ``stakes`` is the fixed table that every step of the sites' reduction reads. ``companies`` has each ``id``
     at either end of a site's stakes, and whether the site has ``declared`` it to be on its boundary.
+    The layout of other sites, given as ``beside``, becomes part of this one without being made or copied again.
     """
 
-    def __init__(self, site_rows: DataFrame) -> None:
+    def __init__(self, site_rows: DataFrame, beside: SiteLayout | None = None) -> None:
         # A company is filed as a stake in itself, which no usable row is.
         facts = "stack(3, src, dst, share, false, src, src, NULL, false, dst, dst, NULL, kind <> 'N')"
         rows = usable_rows(site_rows).selectExpr("site", "kind", f"{facts} AS (src, dst, share, declared)")
@@ -94,7 +97,11 @@ class SiteLayout:
             counted="any(kind <> 'I')",
         )
         kinds = totals.where("counted").selectExpr("*", "src <> dst AS is_stake", "src = dst AS is_company")
-        self._saved = save(kinds.drop("counted"), flags=["is_stake", "is_company"])
+        flags = ["is_stake", "is_company"]
+        self._saved = save(kinds.drop("counted"), flags=flags)
+        if beside is not None:
+            counts = {flag: self._saved.totals[flag] + beside._saved.totals[flag] for flag in flags}
+            self._saved = replace(concatenated([self._saved, beside._saved]), totals=counts)
         self.stakes = self._saved.only("is_stake").select("site", "src", "dst", "share")
         self.companies = self._saved.only("is_company").select("site", "src AS id", "declared")
 
@@ -106,11 +113,10 @@ class SiteLayout:
         occurs in another site's stakes, or ``elsewhere``, at a site that is not part of this layout.
         """
         wanted = listed.select("id") if elsewhere is None else listed.select("id").union(elsewhere.select("id"))
-        mentions = self.companies.df.selectExpr("id", "true AS here").union(wanted.selectExpr("id", "false"))
-        shared = summarize(mentions, ["id"], shared="any(here) AND count(*) > 1").where("shared")
+        mentions = self.companies.df.unionByName(company_set(wanted), allowMissingColumns=True)
         # A company has one row per site at most, so no key is hot.
-        marked = lookup(self.companies, self.companies.narrowed(shared), ["id"], "left", HotKeys.none)
-        return self.companies.narrowed(marked.where("declared OR shared").select("site", "id"))
+        marked = mentions.selectExpr("*", "count(*) OVER (PARTITION BY id) > 1 AS shared")
+        return self.companies.narrowed(marked.where("site IS NOT NULL AND (declared OR shared)").select("site", "id"))
 
     def reduce(self, listed: DataFrame, skip_pruning: bool = False) -> DataFrame:
         """Reduce each site in full and on its own, so that control between the listed companies survives the merge."""

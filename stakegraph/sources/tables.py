@@ -75,11 +75,12 @@ class Table(Output):
         """Return the stored rows of some versions, with an ``output_version`` column that sorts by age."""
         return self._scan([version.path for version in versions])
 
-    def _matching_rows(self, scope: Sized) -> DataFrame:
+    def _matching_rows(self, scope: Sized, among: Column | None = None) -> DataFrame:
         folders = [version.path for version in self.versions()]
         if self._bucket_by and set(self._bucket_by) <= set(scope.df.columns):
             folders = self._buckets_of(scope, folders)
-        return lookup(self._scan(folders), scope, scope.df.columns, "semi")
+        rows = self._scan(folders)
+        return lookup(rows if among is None else rows.where(among), scope, scope.df.columns, "semi")
 
     def _buckets_of(self, scope: Sized, versions: Sequence[str]) -> list[str]:
         """Return the folders, named like ``bucket=3of8``, that the keys in ``scope`` fall into."""
@@ -159,7 +160,9 @@ class PartitionReplacingTable(Table):
         """Return some partitions as these versions left them. The files of the others are not opened."""
         rows = self.rows(versions).where(wanted)
         if len(versions) > 1:
-            newest = save(rows.groupBy(*self._partition_by).agg(F.max(VERSION).alias(VERSION)))
+            # The greatest of some strings is found by sorting, so the repeats go first.
+            present = rows.select(*self._partition_by, VERSION).distinct()
+            newest = save(present.groupBy(*self._partition_by).agg(F.max(VERSION).alias(VERSION)))
             rows = lookup(rows, newest, newest.df.columns, "semi")
         return rows.select(*self.schema.names)
 
@@ -211,9 +214,12 @@ class KeyedTable(Table):
                 return unchanged.select(*self.schema.names).union(changed)
         return self._current(self.rows(versions))
 
-    def matching(self, scope: Sized) -> DataFrame:
-        """Return the rows that agree with a row of ``scope``, whose columns never change for a key."""
-        return self._current(self._matching_rows(scope))
+    def matching(self, scope: Sized, among: Column | None = None) -> DataFrame:
+        """Return the rows that agree with a row of ``scope``, whose columns never change for a key.
+
+        ``among`` is a condition on the key. The rows that fail it are neither copied nor shuffled.
+        """
+        return self._current(self._matching_rows(scope, among))
 
     def _current(self, rows: DataFrame) -> DataFrame:
         winner = f"max_by(struct({', '.join(self._values)}, deleted), struct({', '.join(self._order)}))"

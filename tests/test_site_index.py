@@ -63,3 +63,26 @@ def test_suspects_are_the_sites_for_which_a_company_starts_or_stops_being_shared
     assert rows_of(index.company_sites.read()) == expected
     site_rows.compact()
     assert index.catch_up() == sorted(companies) and rows_of(index.company_sites.read()) == expected
+
+
+def test_refresh_lays_out_each_affected_site_once(spark, tmp_path, saved_steps):
+    store = VerdictStore(spark, f"{tmp_path}/store")
+    sites = {"west": "1,2,0.6,N 2,3,0.6,N", "east": "5,6,0.6,N"}
+    store.open(data.site_rows(spark, sites), data.table(spark, [(1, 1, 6)], QUESTIONS))
+    saved_steps.clear()
+
+    verdicts = store.refresh(data.write_site_folder(tmp_path / "in", {"east": "3,6,0.6,N"}))
+
+    assert rows_of(verdicts) == {(1, 1, 6, True, True)}
+    # East has one stake and two companies, and west has two and three.
+    assert [rows for columns, rows in saved_steps if "is_stake" in columns] == [3, 5]
+
+
+def test_lookup_elsewhere_copies_only_the_entries_of_other_sites(shuffling_spark, tmp_path, saved_steps):
+    site_rows = PartitionReplacingTable(shuffling_spark, f"{tmp_path}/rows", SITE_ROW_SCHEMA, partition_by=["site"])
+    site_rows.replace(data.site_rows(shuffling_spark, {"a": "1,2,1,N 3,4,1,N 5,6,1,N", "b": "6,7,1,N"}))
+    index = SiteIndex(site_rows, str(tmp_path))
+    index.catch_up()
+    saved_steps.clear()
+    assert rows_of(index.elsewhere(["a"])) == {(6,)}
+    assert [rows for columns, rows in saved_steps if "staked" in columns] == [2]
