@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakegraph.functions.grouping import summarize
-from stakegraph.functions.shares import HALF, as_share, total
+from stakegraph.functions.shares import as_share, billionths, total
 from stakegraph.functions.times import utc_quarter
-from stakegraph.operators.filings import PAIR, stake_differences, stake_periods
-from stakegraph.operators.growth import MEMBER, Ancestry, Growth, grow, own_groups, reach
+from stakegraph.operators.comparison import control_differences
+from stakegraph.operators.filings import PAIR, last_changes, stake_differences, stake_periods
+from stakegraph.operators.growth import MEMBER, Growth, grow, own_groups, reach
 from stakegraph.plans.joins import fan_out, lookup
 from stakegraph.plans.sized import Sized, save
 from stakegraph.plans.windows import OrderedGroups
@@ -31,25 +32,14 @@ def _grow_on_both(stakes: Sized, controllers: DataFrame, flag: str, if_true: str
 
 
 def control_changes(changes: DataFrame) -> DataFrame:
-    """List every control relation that holds only before all filings (``lost``) or only after (``gained``).
-
-    A group can only change if it started out with the holder of a changed stake, so only the companies at
-    or above such a holder are grown. It can only change in the companies at or below a changed stake, so it
-    grows only within those and their ancestors.
-    """
-    closing_share = "max(struct(effective_at, filing_id, share)).share"
-    compared = summarize(changes, PAIR, opening=OPENING_SHARE, closing=closing_share)
-    ever_held = save(compared.selectExpr("*", "greatest(opening, closing) AS share").where("share > 0"))
-    below = reach(ever_held.df.where("opening <> closing").selectExpr("dst AS company"), ever_held.select(*PAIR))
-    stakes = save(Ancestry(below.df, ever_held).run().stakes().drop("share"))
-    filers = stakes.df.where("opening <> closing").selectExpr("src AS company")
-    above = reach(filers, stakes.where("opening > 0").select("dst AS src", "src AS dst"))
-    majority_holders = stakes.where(f"greatest(opening, closing) > {HALF}").select("src AS id")
-    holders = lookup(majority_holders, above.select("company AS id"), ["id"], "semi")
-    relations = _grow_on_both(stakes, holders, "afterwards", "closing", "opening")
-    effect = "if(bool_or(afterwards), 'gained', 'lost')"
-    counted = summarize(relations, ["controller", "company"], times="count(*)", effect=effect)
-    return counted.where("times = 1").drop("times")
+    """List every control relation that holds only before all filings (``lost``) or only after (``gained``)."""
+    # Only the filings have to be put in order.
+    filed = last_changes(changes.where("effective_at IS NOT NULL"))
+    closing = filed.selectExpr(*PAIR, f"{billionths('share')} AS closing")
+    opening = changes.where("filing_id IS NULL").selectExpr(*PAIR, f"{billionths('share')} AS opening")
+    both = opening.unionByName(closing, allowMissingColumns=True)
+    shares = {"opening": "coalesce(max(opening), 0)", "closing": "coalesce(max(closing), max(opening))"}
+    return control_differences(summarize(both, PAIR, **shares))
 
 
 def control_by_quarter(changes: DataFrame, controllers: DataFrame) -> DataFrame:
