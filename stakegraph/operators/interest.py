@@ -30,6 +30,8 @@ HUB_STAKES = 8
 # An owner with more stakes in hubs, or more weight there, walks alone. That bounds the cost and error of sharing.
 MOST_SHARED_STAKES = 32
 MOST_SHARED_WEIGHT = 0.1
+# From this many stakes on, the walks for influence leave out the holders that nobody owns.
+SET_TOPS_ASIDE_FROM = 1_000
 
 
 def look_through_ownership(stakes: Rows, owners: DataFrame, min_interest: float = 0.05) -> DataFrame:
@@ -59,16 +61,31 @@ def holder_influence(stakes: Rows, damping: float = 0.85) -> DataFrame:
 
 
 def _visits_upwards(stakes: Sized, damping: float) -> DataFrame:
+    """Walk only among the *inner* companies, which both hold and are held.
+
+    Nothing arrives at a company without holdings, so its links are followed once, before the walk. Nothing leaves
+    a company without holders, so the links to it are followed once, after the walk.
+    """
     ends = stake_ends(stakes.df)
-    companies = save(summarize(ends, ["id AS dst"], held="sum(double(share))", holds="any(holder IS NULL)"), stakes)
-    weighted = lookup(stakes.where("share > 0"), companies, ["dst"]).selectExpr(
+    roles = summarize(ends, ["id AS dst"], held="sum(double(share))", holds="any(holder IS NULL)")
+    is_inner = "holds" if stakes.rows < SET_TOPS_ASIDE_FROM else "(holds AND held > 0) IS TRUE"
+    companies = save(roles.selectExpr("*", f"{is_inner} AS is_inner"), stakes, flags=["is_inner"])
+    weighted = lookup(stakes.where("share > 0"), companies.select("dst", "held", "holds"), ["dst"]).selectExpr(
         "dst AS src", "src AS dst", f"{damping!r}D * double(share) / held AS weight", "holds"
     )
-    upwards, floor = save(weighted), f"{INFLUENCE_TOLERANCE:e} AS floor"
-    # Nothing arrives at a company without holdings, so its links are only needed in the first step.
-    onward = save(upwards.df.where("holds").drop("holds")).select("*", floor)
-    everyone = companies.df.selectExpr("0 AS origin", "dst AS company", "1D AS amount")
-    return walk_totals(onward, everyone, upwards.df.selectExpr("*", floor, "0 AS origin", "1D AS amount"))
+    upwards = save(weighted, flags=["holds"])
+    of_leaves = upwards.df.where("NOT holds").selectExpr("dst", "weight", "false AS is_inner")
+    credits = of_leaves.union(companies.df.selectExpr("dst", "1D", "is_inner"))
+    start = save(summarize(credits, ["dst AS company"], amount="sum(weight)", is_inner="any(is_inner)"), companies)
+
+    inner = companies.only("is_inner").select("dst", "is_inner")
+    onward = save(lookup(upwards.only("holds").select("src", "dst", "weight"), inner, ["dst"], "left"))
+    core = save(onward.df.where("is_inner").drop("is_inner")).select("*", f"{INFLUENCE_TOLERANCE:e} AS floor")
+    walked = walk_totals(core, start.df.where("is_inner").selectExpr("0 AS origin", "company", "amount"))
+    totals = save(walked.drop("origin"), inner)
+    leaving = lookup(onward.where("is_inner IS NULL"), totals.select("company AS src", "amount"), ["src"])
+    outside = start.df.where("NOT is_inner").drop("is_inner").union(leaving.selectExpr("dst", "amount * weight"))
+    return totals.df.union(summarize(outside, ["company"], amount="sum(amount)"))
 
 
 def _shares_and_totals(stakes: Sized) -> tuple[Sized, Sized]:

@@ -79,3 +79,18 @@ def test_influence_follows_the_links_of_leaves_only_once(spark, monkeypatch):
     visits = {1: 1 + 0.85 * 3.55, 2: 3.55, 3: 1, 4: 1, 5: 1, 6: 1}
     assert dict(scores.collect()) == pytest.approx({key: value / sum(visits.values()) for key, value in visits.items()})
     assert followed == [1]
+
+
+def test_influence_walks_only_among_companies_that_hold_and_are_held(spark, monkeypatch):
+    followed, index = [], walks.Links
+    monkeypatch.setattr(walks, "Links", lambda links, on: followed.append(links.rows) or index(links, on))
+    # Companies 1 and 2 form a ring, a thousand investors share half of 1, and 4 is held at 0 in total.
+    investors = range(100, 1100)
+    slight = " ".join(f"{investor},1,0.0005" for investor in investors)
+    scores = interest.holder_influence(data.lots(spark, f"1,2,0.6 2,1,0.5 2,3,0.2 4,3,0.2 5,4,0 {slight}"))
+    first = (1 + 0.85 * 1.425) / (1 - 0.85 * 0.425)
+    visits = {1: first, 2: 1.425 + 0.425 * first, 3: 1, 4: 1.425, 5: 1}
+    visits |= dict.fromkeys(investors, 1 + 0.85 * 0.0005 * first)
+    expected = {company: amount / sum(visits.values()) for company, amount in visits.items()}
+    assert dict(scores.collect()) == pytest.approx(expected, rel=1e-4)
+    assert followed == [2]
