Suffix-array dedup: send copied text to the shards in long pieces

Symptom: The repeated_passages query (suffix-array dedup) shuffled 7.08 times its input: 3,605 MB written and read for 0.51 GB.
Evidence: Every shared anchor sent its own overlapping passage to a shard picked by its hash, so copied text travelled several times over. The two passage shuffles took 621 and 617 MB, and the spans that came back 94 and 92 MB.
Fix: An anchor is now routed by the piece of text that holds its first occurrence, so neighbouring passages share a shard and are joined before they are sent. Pieces shrink as copies grow, to keep shards even. Passages of very common anchors are gathered up to one portion before they are cut into windows. Nothing new is broadcast.
Effect: at 0.6 GB of input CPU 1138 -> 1169 s, shuffle 5.23 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.88 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 15326 -> 11452 s, shuffle 76.79 -> 60.23 GB, spill 0.00 -> 0.00 GB, read 48.21 -> 50.42 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 210 -> 105 MB; with hot keys, at 0.6 GB of input CPU 807 -> 552 s, shuffle 1.71 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.37 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -5,9 +5,11 @@ them. So text is dealt to the shards by content, such that equal windows always
 
 1. Each window's *anchor* is its substring of half the length with the smallest hash. Equal windows have
    equal anchors, and neighbouring windows mostly share theirs.
-2. Only hashes are exchanged to find the anchors that occur in several documents.
-3. The passage around each such anchor goes to the anchor's shard. There, induced sorting and the permuted
-   common prefixes bring equal windows together. Bytes decide, so no hash collision changes a result.
+2. Only hashes are exchanged to find the anchors that occur in several documents. All occurrences of such an
+   anchor get one *route*, which the next anchors of a copied text mostly have too.
+3. The passages around these anchors go to the shard of their route, in one piece where they overlap. There,
+   induced sorting and the permuted common prefixes bring equal windows together. Bytes decide, so no hash
+   collision changes a result.
 """
 
 from __future__ import annotations
@@ -22,7 +24,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stakegraph.llm.corpus import KEY, NO_ID, Columns, annotate, attach, document_key, text_bytes, text_portions
+from stakegraph.llm.corpus import (
+    KEY,
+    NO_ID,
+    PORTION_BYTES,
+    Columns,
+    annotate,
+    attach,
+    document_key,
+    text_bytes,
+    text_portions,
+)
 from stakegraph.llm.suffix_array import permuted_common_prefixes, suffix_array
 from stakegraph.llm.texts import GOLDEN_GAMMA, Texts, covered, eight_byte_windows, lists, offsets_of, ranges, scramble
 from stakegraph.plans.joins import shuffle_partitions
@@ -33,6 +45,8 @@ from stakegraph.session import default_settings
 # What one task holds in memory at a time: a bucket of anchors, or a shard of passages.
 BUCKET_ANCHORS = 1 << 18
 SHARD_BYTES = 3 << 20
+# The anchors in a piece of this size share a route, unless they are frequent.
+PIECE_BYTES = 1 << 11
 # Anchors are found in stretches of this many windows, whose arrays fit the processor's cache.
 STRETCH_BITS = 15
 # An anchor with this many occurrences would swell its shard. Such anchors are estimated from one document
@@ -105,7 +119,7 @@ class _Windows:
         found = [self._stretch_anchors(content, start, min(stretch, count - start)) for start in starts]
         positions = np.concatenate([np.empty(0, np.int64), *found])
         rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(positions, texts.offsets)))
-        # A window that spans two texts adds a needless anchor, which does no harm if it lies within one.
+        # A window that spans two texts adds a needless anchor. If that lies within one, its passage has no window.
         inside = positions + self.anchor_bytes <= texts.offsets[rows + 1]
         return positions[inside], rows[inside]
 
@@ -116,7 +130,7 @@ class _Windows:
         """Return the hash of each of some sorted anchors, and the start and end of the windows that it stands for.
 
         A window around two neighbouring anchors is left to the one that it would choose, so it is sent once.
-        An anchor that this leaves without a window is omitted.
+        An anchor that this leaves without a window has a passage that is shorter than one.
         """
         weights = self._weights(texts, anchors)
         starts = np.maximum(anchors - self.slack, texts.offsets[rows])
@@ -124,8 +138,7 @@ class _Windows:
         next_wins = (weights[1:] & ~self._position_mask) < (weights[:-1] & ~self._position_mask)
         np.minimum(ends[:-1], anchors[1:] + self.anchor_bytes - 1, out=ends[:-1], where=next_wins)
         np.maximum(starts[1:], anchors[:-1] + 1, out=starts[1:], where=~next_wins)
-        has_window = ends - starts >= self.length
-        return scramble(weights[has_window]), starts[has_window], ends[has_window]
+        return scramble(weights), starts, ends
 
     @property
     def _position_mask(self) -> np.uint64:
@@ -179,14 +192,17 @@ def _is_among(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
 
 
 def _shared_anchors(texts: DataFrame, total_bytes: int, windows: _Windows, common: Broadcast) -> DataFrame:
-    """List, by ``digest``, the positions of each document's ``anchors`` that another document may have too."""
+    """List, by ``digest``, each document's ``anchors`` that another one may have too, and their ``routes``."""
     buckets = max(2 * total_bytes // windows.slack // BUCKET_ANCHORS, shuffle_partitions(texts.sparkSession))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_distinct_rows, text_portions(batches, 4 << 20)):
             portion = Texts.of(batch["text"])
             positions, rows = windows.anchors(portion)
-            hashes = windows.anchor_hashes(portion, positions)
+            hashes, starts, ends = windows.passages(portion, positions, rows)
+            # Needless anchors depend on the order of the rows, so a retried task would choose other routes.
+            needed = ends - starts >= windows.length
+            hashes, positions, rows = hashes[needed], positions[needed], rows[needed]
             digests, positions = batch["digest"].to_numpy()[rows], positions - portion.offsets[rows]
             tags = (hashes >> 32).astype(np.int32)
             # A common anchor is taken to be shared, so it need not meet its like and can go anywhere.
@@ -202,19 +218,38 @@ def _shared_anchors(texts: DataFrame, total_bytes: int, windows: _Windows, commo
         any_digest[groups] = digests
         is_shared[groups[(any_digest[groups] != digests) | (tags == COMMON_TAG)]] = True
         found = is_shared[groups]
-        return pa.table({"digest": digests[found], "position": positions[found]})
+        return _routed(groups[found], digests[found], positions[found], windows)
 
     bundles = texts.mapInArrow(scatter, "part bigint, tag array<int>, digest array<bigint>, position array<int>")
-    shared = _by_part(bundles).applyInArrow(match, "digest bigint, position int")
-    return shared.groupBy("digest").agg(F.collect_set("position").alias("anchors"))
+    shared = _by_part(bundles).applyInArrow(match, "digest bigint, position int, route int")
+    by_document = shared.groupBy("digest")
+    return by_document.agg(F.collect_list("position").alias("anchors"), F.collect_list("route").alias("routes"))
+
+
+def _routed(anchors: np.ndarray, digests: np.ndarray, positions: np.ndarray, windows: _Windows) -> pa.Table:
+    """Give the distinct occurrences of an anchor one ``route``: a hash of the piece of text with the first of them.
+
+    The first is that with the smallest digest and position. The more occurrences there are, the shorter the
+    piece, so that a route takes about as many passages at most as one anchor that is not yet common.
+    """
+    order = np.lexsort((positions, digests, anchors))
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (np.diff(digests[order]) != 0) | (np.diff(positions[order]) != 0) | (np.diff(anchors[order]) != 0)
+    anchors, digests, positions = (values[order[is_new]] for values in (anchors, digests, positions))
+    firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
+    counts = np.diff(firsts, append=len(anchors))
+    # Anchors lie about half the slack apart. With powers of two, like counts cut a text at the same places.
+    sizes = np.clip(COMMON_OCCURRENCES * windows.slack // 2 // counts, 1, PIECE_BYTES)
+    pieces = positions[firsts] - positions[firsts] % (1 << np.log2(sizes).astype(np.int64))
+    routes = (scramble((digests[firsts] + pieces).view(np.uint64)) >> 33).astype(np.int32)
+    return pa.table({"digest": digests, "position": positions, "route": np.repeat(routes, counts)})
 
 
 def _repeated_spans(texts: DataFrame, windows: _Windows, common: Broadcast, shards: range) -> DataFrame:
     """List the ``spans`` that some shards find in each document. They overlap, and each is ``start << 32 | end``."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(_distinct_rows, text_portions(batches)):
-            yield from _deal_passages(batch, windows, common.value, shards)
+        return _deal_passages(map(_distinct_rows, text_portions(batches)), windows, common.value, shards)
 
     def search(bundles: pa.Table) -> pa.Table:
         return _search_shard(bundles, windows.length)
@@ -226,39 +261,95 @@ def _repeated_spans(texts: DataFrame, windows: _Windows, common: Broadcast, shar
     return spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
 
 
+@dataclass(frozen=True)
+class _Excerpts:
+    """Texts, each with the key of its document and the offset at which it starts there."""
+
+    texts: Texts
+    ids: np.ndarray
+    digests: np.ndarray
+    origins: np.ndarray
+
+    def cut(self, starts: np.ndarray, ends: np.ndarray, settled: bool = False) -> Columns:
+        rows = np.searchsorted(self.texts.offsets, starts, "right") - 1
+        shifts = self.origins[rows] - self.texts.offsets[rows]
+        spans = (starts + shifts) << 32 | (ends + shifts)
+        passages = _slices(self.texts, starts, starts if settled else ends)
+        return {"id": self.ids[rows], "digest": self.digests[rows], "span": spans, "passage": passages}
+
+    def bundle(
+        self, shards: range, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, settled: bool = False
+    ) -> pa.RecordBatch:
+        """Address byte ranges to the shards of their ``hashes``, if those are among ``shards``."""
+        wanted = hashes % shards.stop % shards.step == shards.start
+        return _bundle(hashes[wanted] % shards.stop, **self.cut(starts[wanted], ends[wanted], settled))
+
+
 def _deal_passages(
-    batch: pa.RecordBatch, windows: _Windows, common: np.ndarray, shards: range
+    batches: Iterator[pa.RecordBatch], windows: _Windows, common: np.ndarray, shards: range
 ) -> Iterator[pa.RecordBatch]:
-    """Address the passage around each shared anchor to the anchor's shard, if that is among ``shards``.
+    """Address the passages around the shared anchors to the shards of their routes.
 
-    The passages of a common anchor are cut into single windows instead, which go by their own hash. Of those
-    that are equal within the batch only the earliest document's are sent, so that no number of copies can
-    swell a shard; the others are repeats already, and travel as spans without a passage.
+    Those of common anchors wait until they fill a portion, since the more of them meet, the fewer are sent.
     """
-    texts, ids, digests = Texts.of(batch["text"]), batch["id"].to_numpy(), batch["digest"].to_numpy()
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        texts, ids, digests = Texts.of(batch["text"]), batch["id"].to_numpy(), batch["digest"].to_numpy()
+        documents = _Excerpts(texts, ids, digests, np.zeros(len(texts), np.int64))
+        hashes, starts, ends = _listed_passages(texts, batch["anchors"], windows)
+        has_window, is_common = ends - starts >= windows.length, _is_among(hashes, common)
+        rare, frequent = has_window & ~is_common, has_window & is_common
+        routes = batch["routes"].flatten().to_numpy().astype(np.uint64)
+        yield documents.bundle(shards, *_joined(routes[rare], starts[rare], ends[rare]))
+
+        if frequent.any():
+            runs = texts.runs(covered(len(texts.data), starts[frequent], ends[frequent] - windows.length + 1))
+            passages = pa.record_batch(documents.cut(runs.starts, runs.ends + windows.length - 1))
+            if waiting and sum(part.nbytes for part in waiting) + passages.nbytes > PORTION_BYTES:
+                yield from _deal_windows(pa.concat_batches(waiting), windows.length, shards)
+                waiting.clear()
+            waiting.append(passages)
+    if waiting:
+        yield from _deal_windows(pa.concat_batches(waiting), windows.length, shards)
+
+
+def _listed_passages(texts: Texts, anchors: pa.Array, windows: _Windows) -> tuple[np.ndarray, ...]:
+    """Return the hash, start and end of the passage of each anchor that is listed for a text, in the lists' order."""
+    rows = anchors.value_parent_indices().to_numpy()
+    lower, upper = texts.offsets[rows], texts.offsets[rows + 1]
+    # Documents whose digests collide get each other's anchors, so these can lie past the end or be listed twice.
+    positions = np.minimum(lower + anchors.flatten().to_numpy(), upper - windows.anchor_bytes)
+    distinct, firsts, numbers = np.unique(positions, return_index=True, return_inverse=True)
+    return tuple(values[numbers] for values in windows.passages(texts, distinct, rows[firsts]))
 
-    def bundle(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, settled: bool = False) -> pa.RecordBatch:
-        wanted = hashes % shards.stop % shards.step == shards.start
-        parts, starts, ends = hashes[wanted] % shards.stop, starts[wanted], ends[wanted]
-        rows = np.searchsorted(texts.offsets, starts, "right") - 1
-        spans = (starts - texts.offsets[rows]) << 32 | (ends - texts.offsets[rows])
-        passages = _slices(texts, starts, starts if settled else ends)
-        return _bundle(parts, id=ids[rows], digest=digests[rows], span=spans, passage=passages)
 
-    rows = batch["anchors"].value_parent_indices().to_numpy()
-    lower, upper = texts.offsets[rows], texts.offsets[rows + 1]
-    anchors = np.sort(np.minimum(lower + batch["anchors"].flatten().to_numpy(), upper - windows.anchor_bytes))
-    hashes, starts, ends = windows.passages(texts, anchors, rows)
-    rare = ~_is_among(hashes, common)
-    yield bundle(hashes[rare], starts[rare], ends[rare])
-
-    starts = np.flatnonzero(covered(len(texts.data), starts[~rare], ends[~rare] - windows.length + 1))
-    ends, owners = starts + windows.length, ids[np.searchsorted(texts.offsets, starts, "right") - 1]
-    _, numbers, earliest = _distinct_passages(_slices(texts, starts, ends), owners)
+def _deal_windows(passages: pa.RecordBatch, length: int, shards: range) -> Iterator[pa.RecordBatch]:
+    """Cut the passages of common anchors into single windows, which go to the shards by their own hash.
+
+    Of equal windows only the earliest document's are sent, so that no number of copies can swell a shard;
+    the others are repeats already, and travel as spans without a passage.
+    """
+    texts, ids, digests = Texts.of(passages["passage"]), passages["id"].to_numpy(), passages["digest"].to_numpy()
+    excerpts, counts = _Excerpts(texts, ids, digests, passages["span"].to_numpy() >> 32), texts.lengths - length + 1
+    starts, owners = ranges(texts.offsets[:-1], counts), np.repeat(ids, counts)
+    ends = starts + length
+    _, numbers, earliest = _distinct_passages(_windows_at(texts, starts, length), owners)
     first = owners == earliest[numbers]
-    yield bundle(texts.hashes(starts[first], ends[first]), starts[first], ends[first])
+    yield excerpts.bundle(shards, texts.hashes(starts[first], ends[first]), starts[first], ends[first])
     repeats = texts.runs(covered(len(texts.data), starts[~first], ends[~first]))
-    yield bundle(digests[repeats.owners].view(np.uint64), repeats.starts, repeats.ends, settled=True)
+    yield excerpts.bundle(shards, digests[repeats.owners].view(np.uint64), repeats.starts, repeats.ends, settled=True)
+
+
+def _joined(routes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join the passages that have one route and overlap. Return the routes, starts and ends of the results."""
+    order = np.lexsort((starts, routes))
+    routes, starts, ends = routes[order], starts[order], ends[order]
+    opens = np.ones(len(routes), bool)
+    opens[1:] = (routes[1:] != routes[:-1]) | (starts[1:] >= ends[:-1])
+    # A text that repeats itself stays on one route however long it is, and would be slow to sort in one piece.
+    pieces = (starts - starts[opens][np.cumsum(opens) - 1]) // (2 * PIECE_BYTES)
+    opens[1:] |= pieces[1:] != pieces[:-1]
+    return routes[opens], starts[opens], np.maximum.reduceat(ends, np.flatnonzero(opens))
 
 
 def _search_shard(bundles: pa.Table, length: int) -> pa.Table:
@@ -309,11 +400,15 @@ def _cut(texts: Texts, spans: pa.Array) -> Columns:
 
 
 def _slices(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Copy short byte ranges, which may overlap."""
-    lengths = ends - starts
-    width = lengths.max(initial=1)
-    rows = sliding_window_view(np.append(texts.data, np.zeros(width, np.uint8)), width)[starts]
-    return Texts(rows[np.arange(width) < lengths[:, None]], offsets_of(lengths)).to_arrow()
+    """Copy byte ranges, which may overlap."""
+    content = texts.data.tobytes()
+    return pa.array((content[start:end] for start, end in zip(starts, ends)), pa.binary(), size=len(starts))
+
+
+def _windows_at(texts: Texts, starts: np.ndarray, length: int) -> pa.Array:
+    """Copy byte ranges of one length, of which there may be as many as bytes."""
+    content = sliding_window_view(texts.data, length)[starts].ravel()
+    return Texts(content, np.arange(len(starts) + 1) * length).to_arrow()
 
 
 def _distinct_rows(batch: pa.RecordBatch) -> pa.RecordBatch:

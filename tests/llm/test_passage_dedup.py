@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter, defaultdict
 from itertools import groupby
 from os.path import commonprefix
 
@@ -10,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stakegraph.llm import passage_dedup, queries
+from stakegraph.llm.corpus import document_key, text_bytes
 from stakegraph.llm.passage_dedup import remove_repeated_passages
 from stakegraph.llm.suffix_array import permuted_common_prefixes, suffix_array
 from stakegraph.llm.texts import Texts
+from stakegraph.plans.shipping import ship_package
 from tests.llm import samples
 
 
@@ -79,3 +82,84 @@ def test_every_window_is_sent_once_and_with_the_anchor_that_it_has_alone(text):
 
     sent = [(start, anchor) for anchor, first, end in passages(content) for start in range(first, end - 49)]
     assert sent == [(start, passages(content[start : start + 50])[0][0]) for start in range(len(content) - 49)]
+
+
+def sent_passages(spark, rows, common=()):
+    """Return the shard and the bytes of every passage that is sent for some documents, ten of them to a batch."""
+    windows, common = passage_dedup._Windows(50), spark.sparkContext.broadcast(np.sort(np.array(common, np.uint64)))
+    ship_package(spark)
+    texts = samples.documents(spark, rows).select(*document_key(), text_bytes().alias("text"))
+    shared = passage_dedup._shared_anchors(texts, sum(len(text) for _, text in rows), windows, common)
+    batches = texts.join(shared, "digest").toArrow().to_batches(10)
+    dealt = passage_dedup._deal_passages(iter(batches), windows, common.value, range(10_000))
+    return [(row["part"], passage) for bundles in dealt for row in bundles.to_pylist() for passage in row["passage"]]
+
+
+def test_windows_of_a_common_text_are_sent_once_for_many_batches(spark):
+    text, windows = samples.prose("common", 40), passage_dedup._Windows(50)
+    texts = Texts.of(pa.array([text]))
+    common = windows.anchor_hashes(texts, windows.anchors(texts)[0])
+    sent = [passage for _, passage in sent_passages(spark, [(number, text) for number in range(200)], common)]
+    assert Counter(map(len, sent)) == {50: len(texts.data) - 49, 0: 199}
+
+
+def test_copied_text_is_sent_in_long_pieces_with_little_overlap(spark):
+    text = samples.prose("copied", 3000)
+    rows = [(1, text), (2, f"{samples.prose('before', 30)} {text}"), (3, f"{text} {samples.prose('after', 30)}")]
+    lengths = [len(passage) for _, passage in sent_passages(spark, rows)]
+    assert 3 * len(text) <= sum(lengths) < 1.2 * 3 * len(text)
+
+
+def test_many_copies_of_a_text_are_spread_over_shards(spark):
+    text, loads = samples.prose("copied", 300), Counter()
+    for shard, passage in sent_passages(spark, [(number, text) for number in range(2000)]):
+        loads[shard] += len(passage)
+    assert max(loads.values()) < passage_dedup.COMMON_OCCURRENCES * passage_dedup._Windows(50).passage_bytes
+
+
+def test_text_that_repeats_itself_is_sent_in_bounded_pieces(spark):
+    lengths = [len(passage) for _, passage in sent_passages(spark, [(1, "a" * 50_000), (2, "ba" + "a" * 50)])]
+    assert sum(lengths) >= 50_000 and max(lengths) < 3 * passage_dedup.PIECE_BYTES
+
+
+def test_routes_do_not_depend_on_the_order_or_repeats_of_rows(spark):
+    windows, nothing = passage_dedup._Windows(50), spark.sparkContext.broadcast(np.empty(0, np.uint64))
+    ship_package(spark)
+
+    def routes(rows):
+        texts = samples.documents(spark, rows).select(*document_key(), text_bytes().alias("text"))
+        shared = passage_dedup._shared_anchors(texts, 1, windows, nothing).collect()
+        return sorted((row.digest, *anchor) for row in shared for anchor in zip(row.anchors, row.routes))
+
+    rows = patchwork(200)
+    assert routes(rows) == routes(rows[::-1] + rows[::3])
+
+
+def test_common_passages_may_fill_several_portions(monkeypatch):
+    monkeypatch.setattr(passage_dedup, "PORTION_BYTES", 2000)
+    rows, windows, batches, common = patchwork(100), passage_dedup._Windows(50), [], []
+    for doc_id, text in rows:
+        texts = Texts.of(pa.array([text]))
+        if len(anchors := windows.anchors(texts)[0]):
+            common.extend(windows.anchor_hashes(texts, anchors))
+            listed = {"anchors": [anchors], "routes": [np.zeros_like(anchors)]}
+            batches.append(pa.record_batch({"id": [doc_id], "digest": [doc_id], "text": [text], **listed}))
+    bundles = pa.Table.from_batches(passage_dedup._deal_passages(iter(batches), windows, np.sort(common), range(1)))
+    removed = defaultdict(set)
+    for row in passage_dedup._search_shard(bundles, 50).to_pylist():
+        removed[row["id"]].update(range(row["span"] >> 32, row["span"] & 0xFFFFFFFF))
+    assert [len(removed[doc_id]) for doc_id, _ in rows] == [found[1] for found in brute_force(rows).values()]
+
+
+def test_long_copies_among_null_and_repeated_rows(spark):
+    text, other = samples.prose("long", 1500), samples.prose("other", 600)
+    edited = f"{text[:3000]}#{text[3001:5000]}{other[:700]}{text[5000:]}"
+    rows = [(1, text), (2, other), (3, edited), (4, text[777:] * 2), (5, None), (6, "")]
+    rows += [(7, "ab" * 5000), (8, "ab" * 25)]
+    expected = brute_force([*rows, (9, other)])
+    expected[None] = expected.pop(9)
+    rows += [(None, other), (None, other), (1, text), (3, edited), (5, None)]
+    found = remove_repeated_passages(samples.documents(spark, rows)).collect()
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
+    for row in found:
+        assert (len(row.removed_spans), hashlib.sha256(row.kept_bytes).hexdigest()) == expected[row.doc_id][2:]
