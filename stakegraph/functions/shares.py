stream_company_marks: keep fewer and narrower running totals

Symptom: The stream's aggregations spill once a task's share of a batch outgrows its memory.
Evidence: Each lot became three entries with a text tag and a 28-digit decimal sum, and few of them share a key. On 3 million lots, a reading task held 185 MB and a task that updates the state 176 MB.
Fix: A lot now makes two entries, keyed by the two ids alone and added up exactly in whole billionths. That a company holds something is read off its stakes. The state has another schema, so a stream begun before this change must start again in a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1405 -> 1201 s, shuffle 2.47 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.61 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 839 -> 369 MB; at 6 GB of input CPU 8167 -> 4452 s, shuffle 11.83 -> 11.59 GB, spill 5.66 -> 1.89 GB, read 3.64 -> 3.66 GB, longest task 68 -> 37 s, peak JVM execution memory of a task 919 -> 1040 MB; with hot keys, at 1 GB of input CPU 1368 -> 1146 s, shuffle 2.19 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -27,8 +27,13 @@ def as_share(expression: object) -> str:
     return f"CAST({expression} AS {SHARE})"
 
 
-def total(expression: str) -> str:
-    """SQL for the exact sum of shares, 0 if there are none."""
+def total(expression: str, in_billionths: bool = False) -> str:
+    """SQL for the exact sum of shares, 0 if there are none.
+
+    Added up ``in_billionths``, the sum is the same, but a group holds a whole number instead of a wide decimal.
+    """
+    if in_billionths:
+        return as_share(f"coalesce(sum({billionths(as_share(expression))}), 0) * {SMALLEST_SHARE}")
     return as_share(f"coalesce(sum({expression}), 0)")
 
 

@@ -9,7 +9,7 @@ from stakegraph.functions.grouping import summarize
 from stakegraph.functions.shares import SHARE, USABLE_LOT, as_share, total
 from stakegraph.operators.control import control_pairs
 from stakegraph.operators.marks import mark_rule
-from stakegraph.operators.stakes import company_set
+from stakegraph.operators.stakes import company_set, stake_ends
 from stakegraph.plans.joins import lookup
 from stakegraph.plans.sized import Rows, save, saved
 from stakegraph.sources.tables import Journal, KeyedTable
@@ -21,8 +21,9 @@ PROFILE = ("in_share", "max_share", "has_holdings")
 class CompanyMarks(StreamJob):
     """Keeps every company's mark current while lots arrive.
 
-    Spark keeps the running totals and reports those that a batch has changed. Lots only ever add, so a
-    company's profile is the greatest value that each total has had.
+    Spark keeps the running totals and reports those that a batch has changed: one for each stake, and one
+    without a ``src`` for all that is held in a company. Lots only ever add, so a company's profile is the
+    greatest value that each total has had.
     """
 
     def __init__(self, protected: DataFrame, output: str) -> None:
@@ -32,19 +33,17 @@ class CompanyMarks(StreamJob):
         self.marks = KeyedTable(protected.sparkSession, f"{output}/marks", schema, ["id"], bucket_by=["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        entries = stream.where(USABLE_LOT).selectExpr(
-            "stack(3, 'stake', dst, src, 'held', dst, NULL, 'holds', src, NULL) AS (total, id, holder)",
-            "share",
-        )
-        share = total("if(total = 'holds', 0, share)")
-        return summarize(entries, ["total", "id", "holder"], share=share)
+        # Few entries share a key, so a task holds nearly all of its own at once, and they have to be narrow.
+        entries = stream.where(USABLE_LOT).selectExpr("stack(2, src, NULL) AS src", "dst", "share")
+        return summarize(entries, ["src", "dst"], share=total("share", in_billionths=True))
 
     def update(self, batch: DataFrame, label: str) -> None:
-        totals = batch.selectExpr(
+        ends = stake_ends(batch).where("id IS NOT NULL")
+        totals = ends.selectExpr(
             "id",
-            as_share("if(total = 'held', share, 0)") + " AS in_share",
-            as_share("if(total = 'stake', share, 0)") + " AS max_share",
-            "total = 'holds' AS has_holdings",
+            as_share("if(holder IS NULL, nvl(share, 0), 0)") + " AS in_share",
+            as_share("if(holder IS NULL, 0, share)") + " AS max_share",
+            "share IS NULL AS has_holdings",
         )
         changed = save(_greatest(totals))
         profile = _greatest(self.marks.matching(changed.select("id")).select("id", *PROFILE).union(changed.df))
